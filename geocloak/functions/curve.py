@@ -20,7 +20,7 @@ _RULE = (
 def hilbert_key(x: str = "x", y: str = "y", bits: int = _BITS) -> Column:
     """The place of a position in degrees along a Hilbert curve, by default in steps of about 4 cm."""
     rule = ", ".join(f"{4 * place + turn}L" for row in _RULE for place, turn in row)
-    cells = (f"least(long(({axis} + 180) / 360 * {1 << bits}), {(1 << bits) - 1})" for axis in (x, y))
+    cells = (f"least(bigint(({axis} + 180) / 360 * {1 << bits}), {(1 << bits) - 1})" for axis in (x, y))
     x_bit, y_bit = (f"getbit({cell}, bit)" for cell in cells)
     # The running value holds the key so far, followed by two bits for the orientation.
     step = f"shiftright(key, 2) * 16 + array({rule})[int((key & 3) * 4 + {x_bit} * 2 + {y_bit})]"

@@ -134,14 +134,14 @@ def squares_for(users: DataFrame, pois: DataFrame | Places, k: int | str, **sums
 
 
 def grow_squares_until(
-    anchors: DataFrame, pois: DataFrame | Places, k: int, last_round: int
+    anchors: DataFrame, pois: DataFrame | Places, k: int | str, last_round: int
 ) -> DataFrame:
     """Like `k_anonymous_squares`, but stops at `last_round` and tells who is `satisfied` by then."""
     pois = Places.of(pois)
     squares = _reachable(anchors, k, pois.n_points)
     return (
         _grow(squares, pois.index, k, limit=F.greatest(last_round - F.col("rounds"), F.lit(0.0)))
-        .withColumn("satisfied", F.col("n_candidates") >= k)
+        .withColumn("satisfied", F.col("n_candidates") >= as_column(k))
         .withColumn("rounds", F.expr(f"if(satisfied, rounds, greatest(rounds, {last_round:d}))"))
     )
 

@@ -18,8 +18,13 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A header that does not match the declared schema is an error, not a silent shift of the columns.
-READ_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false"}
+READ_OPTIONS = {
+    **CSV_DIALECT,
+    # A header that does not match the declared schema is an error, not a silent shift of the columns.
+    "enforceSchema": "false",
+    # A missing value is null in any case. By default, a quoted empty string would be null too.
+    "nullValue": "\0",
+}
 
 
 def read_nodes_csv(spark: SparkSession, path: str, schema: str | None = SCHEMAS["nodes"]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geocloak.sources.folders import complete_folders, list_paths, write_once
-from geocloak.sources.nodes_csv import CSV_DIALECT
+from geocloak.sources.nodes_csv import CSV_DIALECT, READ_OPTIONS
 
 _VERSIONS = "version-" + "[0-9]" * 6
 
@@ -23,7 +23,7 @@ def write_results(df: DataFrame, path: str, format: str = "parquet") -> DataFram
     """
     folder = next_version(df.sparkSession, path)
     flat = df.withColumns({name: F.to_json(name) for name in _as_json(df.schema, format)})
-    write_once(flat).save(folder, format, **_options(format))
+    write_once(flat).save(folder, format, **(CSV_DIALECT if format == "csv" else {}))
     return _read(df.sparkSession, folder, format, df.schema)
 
 
@@ -49,18 +49,15 @@ def next_version(spark: SparkSession, path: str) -> str:
 
 
 def _read(spark: SparkSession, folder: str, format: str, schema: T.StructType | None) -> DataFrame:
+    options = READ_OPTIONS if format == "csv" else {}
     if schema is None:
-        return spark.read.load(folder, format, **_options(format))
+        return spark.read.load(folder, format, **options)
     nested = _as_json(schema, format)
     stored = [T.StructField(f.name, T.StringType() if f.name in nested else f.dataType) for f in schema]
-    flat = spark.read.load(folder, format, T.StructType(stored), **_options(format))
+    flat = spark.read.load(folder, format, T.StructType(stored), **options)
     return flat.withColumns({name: F.from_json(name, schema[name].dataType) for name in nested})
 
 
 def _as_json(schema: T.StructType, format: str) -> list[str]:
     nested = (T.ArrayType, T.MapType, T.StructType)
     return [f.name for f in schema if format == "csv" and isinstance(f.dataType, nested)]
-
-
-def _options(format: str) -> dict[str, str]:
-    return CSV_DIALECT if format == "csv" else {}

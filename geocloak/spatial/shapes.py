@@ -84,11 +84,15 @@ class Discs(Balls):
 
 
 class Squares(ChebyshevBalls):
-    """Grades a point by the least r >= 0 with 2 * max(dx^2, dy^2) < d2 * 2^r around (cx, cy)."""
+    """Grades a point by the further doublings that the square around (cx, cy) needs to hold it.
+
+    The square holds the points with 2 * max(dx^2, dy^2) < d2 * 2^rounds.
+    """
 
     def __init__(self, probes: Columns, with_edges: bool = False):
         super().__init__(probes, ("cx", "cy"))
-        self.mantissa, self.exponent = np.frexp(probes["d2"])
+        self.mantissa, exponent = np.frexp(probes["d2"])
+        self.exponent = exponent + probes["rounds"]
         self.is_outside = np.greater if with_edges else np.greater_equal
 
     def measure(self, rows, offsets):
