@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import DataFrame
 
-_BITS = 30
+from geocloak.functions.literals import array_sql
+
+# The key is built from this many bits of either axis at a time. Six steps resolve about 4 cm.
+STEP_BITS = 5
+STEPS = 6
 
 # The Hilbert curve's rule. For each of its four orientations and each quadrant (2 * x bit + y bit):
 # the place of that quadrant along the curve, and the curve's orientation inside it.
@@ -17,11 +21,24 @@ _RULE = (
 )
 
 
-def hilbert_key(x: str = "x", y: str = "y", bits: int = _BITS) -> Column:
-    """The place of a position in degrees along a Hilbert curve, by default in steps of about 4 cm."""
-    rule = ", ".join(f"{4 * place + turn}L" for row in _RULE for place, turn in row)
-    cells = (f"least(bigint(({axis} + 180) / 360 * {1 << bits}), {(1 << bits) - 1})" for axis in (x, y))
-    x_bit, y_bit = (f"getbit({cell}, bit)" for cell in cells)
-    # The running value holds the key so far, followed by two bits for the orientation.
-    step = f"shiftright(key, 2) * 16 + array({rule})[int((key & 3) * 4 + {x_bit} * 2 + {y_bit})]"
-    return F.expr(f"shiftright(aggregate(sequence({bits - 1}, 0), 0L, (key, bit) -> {step}), 2)")
+def with_hilbert_key(df: DataFrame, steps: int = STEPS) -> DataFrame:
+    """Adds the place of the position `x`, `y`, in degrees, along a Hilbert curve as `key`."""
+    side, cells, table = 1 << STEP_BITS, 1 << (STEP_BITS * steps), array_sql(_step_table())
+    grid = (f"least(bigint(({a} + 180) / 360 * {cells}), {cells - 1}) AS cell_{a}" for a in "xy")
+    # The state holds the key so far, followed by two bits for the orientation.
+    keyed = df.selectExpr("*", *grid, "0L AS state")
+    for step in reversed(range(steps)):
+        x, y = (f"cell_{axis} div {side**step} % {side}" for axis in "xy")
+        entry = f"{table}[int((state % 4 * {side} + {x}) * {side} + {y})]"
+        keyed = keyed.selectExpr("* EXCEPT (state)", f"state div 4 * {4 * side**2} + {entry} AS state")
+    return keyed.selectExpr(*df.columns, "state div 4 AS key")
+
+
+def _step_table() -> np.ndarray:
+    """The rule applied `STEP_BITS` times, by orientation, x and y: 4 * place + new orientation."""
+    turn, x, y = np.indices((4, 1 << STEP_BITS, 1 << STEP_BITS)).reshape(3, -1)
+    place = 0
+    for bit in reversed(range(STEP_BITS)):
+        quadrant, turn = np.array(_RULE)[turn, 2 * (x >> bit & 1) + (y >> bit & 1)].T
+        place = 4 * place + quadrant
+    return 4 * place + turn

@@ -5,52 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geocloak.functions.randomness import random_fraction
 from geocloak.operators.knn import knn_join
-from geocloak.operators.ordering import first_per_group
 from geocloak.sources.scratch import materialize_and_measure
 
 VOTERS = 7
 
-# Each voter weighs this much of the next nearer one. At 0.5, the nearest decides alone.
-DECAYS = (0.5, 0.7, 0.85, 0.97)
+# Ways to weigh the votes: each voter counts this much of the next nearer one.
+DECAYS = {"nearest_decides": 0.5, "steep": 0.7, "gentle": 0.85, "nearly_equal": 0.97}
+
+# About this many labelled POIs are enough to tell which decay works best.
+VALIDATION_POIS = 20_000
 
 
 def predict_categories(labelled: DataFrame, unlabelled: DataFrame) -> tuple[DataFrame, float]:
-    """The `predicted_category` of each `id` in `unlabelled`, and the decay that was learnt.
+    """Adds the `predicted_category` to `unlabelled`, and also returns the decay that was learnt.
 
-    One search lets all `DECAYS` vote on all POIs. The decay that best predicts the `category` of the
-    labelled POIs from each other is used for the rest. Without labelled POIs, predictions are null.
+    One search lets all `DECAYS` vote, on the unlabelled POIs and on a validation set of labelled ones.
+    The decay that best predicts the `category` of the latter from their neighbours is used for the
+    former. Without labelled POIs, the predictions are null.
     """
     # Categories travel through the search as hashes. A voter's id leads back to the text.
     voters = labelled.selectExpr("id", "x", "y", "xxhash64(category) AS label")
-    asking = voters.unionByName(unlabelled.select("id", "x", "y"), allowMissingColumns=True)
-    others = knn_join(asking, voters, VOTERS + 1).where("query_id != target_id")
-    ballots = first_per_group(others, ["query_id"], ["d2", "target_id"], VOTERS)
-
-    def winner(decay: float) -> str:
-        return f"max(struct(support_{_name(decay)}, -rank, target_label, target_id)) AS {_name(decay)}"
+    validation = voters.where(random_fraction("validation", 0, "id") * voters.count() < VALIDATION_POIS)
+    asking = validation.unionByName(unlabelled.select("id", "x", "y"), allowMissingColumns=True)
 
-    def support(decay: float) -> str:
-        # Whole numbers add up to the same in any order.
-        return f"sum(bigint(1e6 * pow({decay}, rank))) AS support_{_name(decay)}"
-
-    elected = (
-        ballots.groupBy("query_id", "label", "target_label")
-        .agg(*map(F.expr, ["min(rank) AS rank", "min(target_id) AS target_id", *map(support, DECAYS)]))
-        .groupBy("query_id", "label")
-        .agg(*map(F.expr, map(winner, DECAYS)))
-    )
+    # Whole numbers add up to the same in any order.
+    support = (F.expr(f"sum(bigint(1e6 * pow({decay}, rank))) AS {name}") for name, decay in DECAYS.items())
+    winners = (F.expr(f"max(struct({name}, -rank, target_label, target_id)) AS {name}") for name in DECAYS)
     elected, correct = materialize_and_measure(
-        elected, **{_name(decay): f"count_if({_name(decay)}.target_label = label)" for decay in DECAYS}
+        knn_join(asking, voters, VOTERS, include_self=False)
+        .groupBy("query_id", "label", "target_label")
+        .agg(F.min("rank").alias("rank"), F.min("target_id").alias("target_id"), *support)
+        .groupBy("query_id", "label")
+        .agg(*winners),
+        **{name: f"count_if({name}.target_label = label)" for name in DECAYS},
     )
-    best = max(DECAYS, key=lambda decay: correct[_name(decay)])
+    best = max(DECAYS, key=correct.get)
     predictions = (
         elected.where("label IS NULL")
-        .selectExpr("query_id AS id", f"{_name(best)}.target_id")
+        .selectExpr("query_id AS id", f"{best}.target_id")
         .join(labelled.selectExpr("id AS target_id", "category AS predicted_category"), "target_id")
     )
-    return unlabelled.join(predictions.drop("target_id"), "id", "left"), best
-
-
-def _name(decay: float) -> str:
-    return f"decay_{round(100 * decay)}"
+    return unlabelled.join(predictions.drop("target_id"), "id", "left"), DECAYS[best]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocloak.functions.curve import hilbert_key
+from geocloak.functions.curve import with_hilbert_key
 from geocloak.operators.components import connected_components
 from geocloak.operators.ordering import with_position
 from geocloak.operators.places import Places
@@ -87,7 +87,7 @@ def cloaking_groups(users: DataFrame, k: int) -> DataFrame:
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    keyed = materialize(users.select("id", "x", "y", hilbert_key().alias("key")))
+    keyed = with_hilbert_key(users.select("id", "x", "y"))
     lined_up, total = with_position(keyed, ["key", "x", "y", "id"])
     run = Window.partitionBy(F.expr(f"least(position div {k:d}, {total // k - 1:d})"))
 

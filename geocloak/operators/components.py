@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocloak.functions.curve import hilbert_key
+from geocloak.functions.curve import with_hilbert_key
 from geocloak.functions.randomness import random_long
 from geocloak.sources.scratch import materialize, materialize_and_count
 from geocloak.spatial.linking import linker
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are contracted on their own first. That leaves only the few links between blocks, however long
     the chains are. The positions decide the speed, never the result.
     """
-    placed = materialize(edges.select("src", "dst", hilbert_key().alias("key")))
+    placed = materialize(with_hilbert_key(edges).select("src", "dst", "key"))
     blocks = placed.repartitionByRange("key", "src", "dst").sortWithinPartitions("key").drop("key")
     labels = blocks.mapInArrow(linker(MAX_BLOCK_EDGES), _LABELS)
     # An id has one label for each block that it occurs in.

@@ -1,4 +1,4 @@
-"""Exact nearest-neighbour searches, with no search radius."""
+"""Nearest-neighbour searches, with no search radius."""
 
 from __future__ import annotations
 
@@ -29,9 +29,10 @@ def knn_join(
     k: int,
     metric: Metric = "euclidean",
     ties: Ties = "id",
+    include_self: bool = True,
     within: str | None = None,
 ) -> DataFrame:
-    """The `k` nearest targets of every query point, or all if there are fewer.
+    """The exact `k` nearest targets of every query point, or all if there are fewer.
 
     Returns `query_id`, the query's extra columns, `target_id`, the target's `x` and `y`, its extra
     numeric columns as `target_<name>`, `distance`, its square `d2`, and `rank` from 1. Queries may
@@ -41,30 +42,34 @@ def knn_join(
         metric: "great_circle" takes x as latitude and gives kilometres; the others are planar.
         ties: "id" lets the lower target id win. "all" keeps every target with fewer than `k`
             strictly nearer ones, and gives equal distances equal ranks.
+        include_self: whether the target with the query's own id is eligible.
         within: an int column of both tables. Only rows that agree in it are neighbours, so many
             independent searches, such as one per day, run as a single job.
     """
     _check(k, ties)
     if metric not in _SHAPES:
         raise ValueError(f"metric must be one of {sorted(_SHAPES)}, not {metric!r}")
-    if ties == "all":
-        if within or metric == "great_circle" or _extras(targets):
-            raise ValueError("ties='all' needs a planar metric and targets with only id, x and y")
+    if ties == "all" and (within or metric == "great_circle" or _extras(targets)):
+        raise ValueError("ties='all' needs a planar metric and targets with only id, x and y")
+    if within and (within, "int") not in queries.dtypes:
+        raise ValueError(f"within must name an int column, not {within!r}")
+
+    need = k if include_self else k + 1
+    if ties == "id":
+        found, order = _candidates(queries, targets, need, metric, within), ["d2", "target_id"]
+    else:
         places = Places(targets)
-        found = places.expand(nearest_places(queries, places, k, metric)).drop("point_weight")
-        return _name_targets(found, []).withColumn("distance", F.sqrt("d2"))
-
-    found = _candidates(queries, targets, k, metric, within)
-    if metric == "great_circle":
-        found = found.withColumn("distance", great_circle_km("query_x", "query_y", "x", "y"))
-        found = found.drop("query_x", "query_y").withColumn("d2", F.expr("distance * distance"))
-    ranked = first_per_group(found, _query_key(queries), ["d2", "target_id"], k)
-    return ranked if metric == "great_circle" else ranked.withColumn("distance", F.sqrt("d2"))
+        expanded = places.expand(nearest_places(queries, places, need, metric)).drop("point_weight")
+        found, order = _name_targets(expanded, []), ["d2"]
+    if not include_self:
+        found = found.where("query_id != target_id").drop("rank")
+    if "rank" not in found.columns:
+        rank = F.rank().over(Window.partitionBy(*_query_key(queries)).orderBy(*order))
+        found = found.withColumn("rank", rank).where(f"rank <= {k:d}")
+    return found.selectExpr("*", "sqrt(d2) AS distance")
 
 
-def nearest_places(
-    queries: DataFrame, places: Places, k: int, metric: Metric = "euclidean"
-) -> DataFrame:
+def nearest_places(queries: DataFrame, places: Places, k: int, metric: Metric = "euclidean") -> DataFrame:
     """The places that hold each query's `k` nearest points and all points tied with the last.
 
     It describes a tie-inclusive list in a few rows, however many points share a location. Returns
@@ -88,13 +93,8 @@ def knn_self_join(
 
     A point is its own neighbour, at distance 0, unless `include_self` is false.
     """
-    _check(k, ties)
     targets = points.select("id", "x", "y", *_listed(within))
-    found = knn_join(points, targets, k if include_self else k + 1, ties=ties, within=within)
-    if not include_self:
-        order = ["d2", "target_id"] if ties == "id" else ["d2"]
-        rank = F.rank().over(Window.partitionBy(*_query_key(points)).orderBy(*order))
-        found = found.where("query_id != target_id").withColumn("rank", rank).where(f"rank <= {k:d}")
+    found = knn_join(points, targets, k, ties=ties, include_self=include_self, within=within)
     return as_neighbors(found, *_extras(points))
 
 
@@ -123,6 +123,7 @@ def neighbor_lists(points: DataFrame, k: int, within: str | None = None) -> Data
 
     `reach` is the distance to the last one listed, and null for an empty list.
     """
+    # Searching with self included gives even a lone point a row.
     neighbors = knn_self_join(points.select("id", "x", "y", *_listed(within)), k + 1, within=within)
     other = "if(nearest_neighbor_id != user_id, struct(rank, nearest_neighbor_id, distance), NULL)"
     return (
@@ -148,13 +149,12 @@ def knn_query(points: DataFrame, x: float, y: float, k: int, ties: Ties = "id")
     """The `k` points nearest to one location, with `distance` and `rank`. It needs no index."""
     _check(k, ties)
     measured = points.withColumn("d2", squared_distance("x", "y", float(x), float(y)))
+    # From here on there are at most k rows.
     nearest = measured.orderBy("d2", "id").limit(k)
     listed = nearest.agg(F.expr("sort_array(collect_list(struct(d2, id, struct(*) AS row))) AS rows"))
     ranked = listed.selectExpr("posexplode(rows)").selectExpr("col.row.*", "pos + 1 AS rank")
     if ties == "all":
-        # At most k rows.
-        ranks = F.broadcast(ranked.groupBy("d2").agg(F.min("rank").alias("rank")))
-        ranked = measured.join(ranks, "d2")
+        ranked = measured.join(F.broadcast(ranked.groupBy("d2").agg(F.min("rank").alias("rank"))), "d2")
     return ranked.select(*points.columns, F.sqrt("d2").alias("distance"), "rank")
 
 
@@ -184,7 +184,11 @@ def _candidates(
     probes = queries.withColumns(probe_columns | axes).drop("id")
     extras = [name for name in _extras(targets) if name != within]
     shape = partial(_SHAPES[metric], centre=list(axes))
-    return _name_targets(index.pairs(probes, shape, keep, ["id", "x", "y", *extras]), extras)
+    found = _name_targets(index.pairs(probes, shape, keep, ["id", "x", "y", *extras]), extras)
+    if metric != "great_circle":
+        return found
+    measured = found.withColumn("km", great_circle_km("query_x", "query_y", "x", "y"))
+    return measured.selectExpr("* EXCEPT (query_x, query_y, km, d2)", "km * km AS d2")
 
 
 def _name_targets(found: DataFrame, extras: list[str]) -> DataFrame:

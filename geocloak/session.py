@@ -14,6 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoints hold true positions, so Spark should drop them as soon as they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Without a byte limit, Spark need not measure an Arrow batch after each row. The row limit remains.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    # A row costs much more time than space here, so small partitions are still worth their own core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

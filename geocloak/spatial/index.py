@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from geocloak.functions.literals import array_sql
-from geocloak.sources.scratch import materialize_and_measure
-from geocloak.spatial import tasks
+from geocloak.sources.scratch import materialize, materialize_and_measure
+from geocloak.spatial import packs, tasks
 from geocloak.spatial.tiling import MIN_SAMPLE_PER_TILE, Tiling
 
 # Only a sample leaves the executors, and only it and the tiles' borders are sent back to them.
@@ -29,7 +29,7 @@ MAX_TILE_POINTS = 1 << 22
 
 # The probes of a busy tile are cut into slices of this size, and each slice gets a copy of the tile.
 MIN_SLICE_PROBES = 1 << 13
-MAX_SLICE_PROBES = 1 << 20
+MAX_SLICE_PROBES = 1 << 22
 BUSY_TILES_TRACKED = 1 << 13
 
 
@@ -69,15 +69,14 @@ class PointIndex:
         self._sample = tasks.Tile(sample, axes).tree if sample.num_rows else None
         coords = np.stack([sample[axis].to_numpy() for axis in axes])
         self._tiling = Tiling(coords, rate * usual, rate * min(2 * usual, MAX_TILE_POINTS))
-
-    @property
-    def n_tiles(self) -> int:
-        return int(self._tiling.n_tiles.sum())
+        self._packs: DataFrame | None = None
 
     def with_columns(self, **columns: Column) -> PointIndex:
         """The same index with more columns to sum or report, or with another `weight`."""
+        if not columns:
+            return self
         other = copy.copy(self)
-        other.points = self.points.withColumns(columns)
+        other.points, other._packs = self.points.withColumns(columns), None
         return other
 
     def pairs(
@@ -91,7 +90,7 @@ class PointIndex:
 
         It has the probe's columns `keep`, the `grade`, and the point's `columns` as `point_<name>`.
         """
-        fields = [T.StructField("grade", T.DoubleType()), *self._fields(columns, "point_")]
+        fields = [T.StructField("grade", T.DoubleType()), *_fields(self.points, columns, "point_")]
         return self._search(probes, shape, keep, tasks.list_points(columns), fields)
 
     def totals(
@@ -109,9 +108,9 @@ class PointIndex:
         a probe's rows, that with the least `clock` holds a uniform draw from them all.
         """
         draw = "ticket" in probes.columns
-        fields = [T.StructField("grade", T.IntegerType()), *self._fields(columns)]
+        fields = [T.StructField("grade", T.IntegerType()), *_fields(self.points, columns)]
         if draw:
-            fields += self._fields(("id", "x", "y"), "point_")
+            fields += _fields(self.points, ("id", "x", "y"), "point_")
             fields += [T.StructField("slot", T.LongType()), T.StructField("clock", T.DoubleType())]
         return self._search(probes, shape, keep, tasks.add_up(columns, draw), fields)
 
@@ -120,7 +119,7 @@ class PointIndex:
         if k > MIN_SAMPLE_PER_TILE:
             raise ValueError(f"a tile is only sure to hold {MIN_SAMPLE_PER_TILE} points, not {k}")
         schema = "id bigint, rank int, point_id bigint, grade double"
-        tiles = self._tiled_points().repartitionById(self.n_tiles, "tile")
+        tiles = self._pack_points().repartitionById(self._tiling.n_tiles, "tile")
         return tiles.mapInArrow(tasks.local_neighbors(self.axes, k), schema)
 
     def _search(
@@ -132,55 +131,49 @@ class PointIndex:
         fields: list[T.StructField],
     ) -> DataFrame:
         """Gives each task one tile and then streams a slice of that tile's probes past it."""
+        if self._packs is None:
+            self._packs = materialize(self._pack_points())
         routed, slices = self._route(probes, shape)
-        first_task, n_tasks = (f"{array_sql(a)}[tile]" for a in (np.cumsum(slices) - slices, slices))
-        point_rows = self._tiled_points().selectExpr(
-            f"explode(sequence({first_task}, {first_task} + {n_tasks} - 1)) AS task",
-            "point",
-            "NULL AS probe",
-        )
-        probe_rows = routed.selectExpr(
-            f"{first_task} + int(pmod(xxhash64({', '.join(keep)}), {n_tasks})) AS task",
-            "NULL AS point",
-            "struct(* EXCEPT (tile)) AS probe",
+        first, count = (f"{array_sql(a)}[tile]" for a in (np.cumsum(slices) - slices, slices))
+        to_every_slice = f"explode(sequence({first}, {first} + {count} - 1)) AS task"
+        to_one_slice = f"{first} + pmod(hash(rows[0]), {count}) AS task"
+        both = self._packs.selectExpr(to_every_slice, "1 AS turn", "rows AS points").unionByName(
+            routed.selectExpr(to_one_slice, "2 AS turn", "rows AS probes"), allowMissingColumns=True
         )
-        schema = T.StructType([*(routed.schema[name] for name in keep), *fields])
+        schema = T.StructType([*_fields(probes, keep), *fields])
         return (
-            point_rows.union(probe_rows)
-            .repartitionById(int(slices.sum()), "task")
-            .selectExpr("point IS NULL AS is_probe", "point", "probe")
-            .sortWithinPartitions("is_probe")
+            both.repartitionById(int(slices.sum()), "task")
+            .sortWithinPartitions("turn")
             .mapInArrow(tasks.searcher(self.axes, shape, list(keep), report), schema)
         )
 
+    def _pack_points(self) -> DataFrame:
+        schema = _pack_schema(_fields(self.points, self.points.columns))
+        return self.points.mapInArrow(tasks.locator(self._tiling, self.axes), schema)
+
     def _route(self, probes: DataFrame, shape: tasks.MakeShape) -> tuple[DataFrame, np.ndarray]:
-        """Repeats each probe for every `tile` that it reaches, and counts the slices of each tile."""
-        given = [T.StructField(f.name, f.dataType) for f in probes.schema if f.name != "limit"]
-        schema = T.StructType(given).add("limit", "double").add("sole", "boolean").add("tile", "integer")
+        """Packs each probe for every tile that it reaches, and counts the slices of each tile."""
+        fields = _fields(probes, [name for name in probes.columns if name != "limit"])
+        fields += [T.StructField("limit", T.DoubleType()), T.StructField("sole", T.BooleanType())]
+        # The sketch takes no weights, so a pack enters it with a chance in proportion to its size.
+        counted = f"if(pmod(xxhash64(rows[0]), {packs.PACK_ROWS}) < size(rows), tile, NULL)"
         routed, load = materialize_and_measure(
-            probes.mapInArrow(tasks.router(self._tiling, self._sample, shape), schema),
-            total="count(*)",
-            busy=f"to_json(approx_top_k(tile, {BUSY_TILES_TRACKED}, {BUSY_TILES_TRACKED}))",
+            probes.mapInArrow(tasks.router(self._tiling, self._sample, shape), _pack_schema(fields)),
+            total="coalesce(sum(size(rows)), 0)",
+            busy=f"to_json(approx_top_k({counted}, {BUSY_TILES_TRACKED}, {BUSY_TILES_TRACKED}))",
         )
-        by_tile = np.full(self.n_tiles, load["total"] / max(self.n_tiles, BUSY_TILES_TRACKED))
+        by_tile = np.zeros(self._tiling.n_tiles)
         for tile in json.loads(load["busy"] or "[]"):
-            by_tile[tile["item"]] = tile["count"]
+            if "item" in tile:
+                by_tile[tile["item"]] = tile["count"] * packs.PACK_ROWS
         fair_share = 1.5 * load["total"] / routed.sparkSession.sparkContext.defaultParallelism
         per_slice = min(max(fair_share, MIN_SLICE_PROBES), MAX_SLICE_PROBES)
         return routed, (by_tile // per_slice).astype(int) + 1
 
-    def _tiled_points(self) -> DataFrame:
-        """Each row as the struct `point`, with its `tile`."""
-        tiling = self._tiling
-        axis, value, lower, first_tile, n_tiles = (
-            f"{array_sql(column)}[node]"
-            for column in (tiling.axis, tiling.value, tiling.lower, tiling.first_tile, tiling.n_tiles)
-        )
-        step_down = f"{lower} + int(array({', '.join(self.axes)})[{axis}] >= {value})"
-        return self.points.selectExpr(
-            f"aggregate(array_repeat(0, {tiling.depth}), 0, (node, level) -> {step_down}) AS node",
-            "struct(*) AS point",
-        ).selectExpr(f"{first_tile} + pmod(hash(point.id), {n_tiles}) AS tile", "point")
-
-    def _fields(self, columns: Sequence[str], prefix: str = "") -> list[T.StructField]:
-        return [T.StructField(prefix + name, self.points.schema[name].dataType) for name in columns]
+
+def _fields(df: DataFrame, columns: Sequence[str], prefix: str = "") -> list[T.StructField]:
+    return [T.StructField(prefix + name, df.schema[name].dataType) for name in columns]
+
+
+def _pack_schema(fields: list[T.StructField]) -> T.StructType:
+    return T.StructType().add("tile", T.IntegerType()).add("rows", T.ArrayType(T.StructType(fields)))

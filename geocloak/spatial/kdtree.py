@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from geocloak.spatial.shapes import Shape
+from geocloak.spatial.shapes import Shape, gather
 
 LEAF_POINTS = 16
 # Only larger nodes are reported as a whole, so a small answer never depends on the tree's layout.
@@ -32,6 +32,13 @@ class Hits(NamedTuple):
     def take(self, rows) -> Hits:
         return Hits(self.probe[rows], self.node[rows], self.grade[rows])
 
+    def sorted(self) -> Hits:
+        # Several times faster than `lexsort`, since numpy sorts narrow integers by radix.
+        by_grade = np.argsort(self.grade)
+        probe = self.probe[by_grade] - self.probe.min()
+        narrow = probe.astype(np.min_scalar_type(probe.max()))
+        return self.take(by_grade[np.argsort(narrow, kind="stable")])
+
 
 class KdTree:
     """A balanced tree of bounding boxes that does not depend on the order of its input.
@@ -53,7 +60,7 @@ class KdTree:
 
         lows, highs, self._splits = [], [], []
         for level, edge in enumerate(edges):
-            placed = coords.take(order, axis=1)
+            placed = gather(coords, order)
             lows.append(np.minimum.reduceat(placed, edge[:-1], axis=1))
             highs.append(np.maximum.reduceat(placed, edge[:-1], axis=1))
             if level < self.depth:
@@ -74,6 +81,11 @@ class KdTree:
         """Adds up, for every node, values that are given in the tree's `order`."""
         return np.concatenate([np.add.reduceat(values, edge[:-1]) for edge in self._edges])
 
+    def single_points(self, hits: Hits) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The probe, the position in `order` and the grade of every point under the hits."""
+        sizes = self.size[hits.node]
+        return np.repeat(hits.probe, sizes), runs(self.start[hits.node], sizes), np.repeat(hits.grade, sizes)
+
     def search(self, shape: Shape, rows: np.ndarray) -> Iterator[Hits]:
         """Yields the hits of some probes at a time, and lowers `shape.limit` where a need is met."""
         pending = [rows[i : i + PROBES_AT_ONCE] for i in range(0, len(rows), PROBES_AT_ONCE)]
@@ -85,7 +97,7 @@ class KdTree:
             if hits is None:
                 pending += np.array_split(rows, min(len(rows), 4))
             elif len(hits.probe):
-                hits = hits.take(np.lexsort((hits.grade, hits.probe)))
+                hits = hits.sorted()
                 yield hits if shape.need is None else self._trim_to_need(shape, hits)
 
     def limit_by_home_node(self, shape: Shape, rows: np.ndarray) -> None:
@@ -104,7 +116,7 @@ class KdTree:
 
         width = n >> level
         points = (self.first_point + self._edges[level][node])[:, None] + np.arange(width)
-        grades = shape.grade(np.repeat(rows, width), self.low.take(points.ravel(), axis=1))
+        grades = shape.grade(np.repeat(rows, width), gather(self.low, points.ravel()))
         grades = np.sort(np.where(grades > shape.free_grade, grades, np.inf).reshape(-1, width))
         met = np.flatnonzero(need <= width)
         np.minimum.at(shape.limit, rows[met], grades[met, need[met] - 1])
@@ -114,7 +126,7 @@ class KdTree:
         probe, node = rows, np.zeros(len(rows), np.intp)
         found = []
         for level in range(self.depth + 1):
-            near, far = shape.span(probe, self.low.take(node, axis=1), self.high.take(node, axis=1))
+            near, far = shape.span(probe, gather(self.low, node), gather(self.high, node))
             if shape.need is not None:
                 enough = (self.weight[node] >= shape.need[probe]) & (near > shape.free_grade)
                 np.minimum.at(shape.limit, probe, np.where(enough, far, np.inf))
@@ -132,7 +144,7 @@ class KdTree:
 
         sizes = self.size[node]
         probe, node = np.repeat(probe, sizes), self.first_point + runs(self.start[node], sizes)
-        grade = shape.grade(probe, self.low.take(node, axis=1))
+        grade = shape.grade(probe, gather(self.low, node))
         found.append(Hits(probe, node, grade).take(np.flatnonzero(grade <= shape.limit[probe])))
         return Hits(*map(np.concatenate, zip(*found)))
 

@@ -1,31 +1,23 @@
 """The Arrow function that labels the connected pieces within blocks of edges."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 
+from geocloak.spatial.packs import Batches, in_blocks
+
 
 def linker(block_edges: int):
     """Makes the function from edges (`src`, `dst`) to the lowest id linked to each end in its block."""
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, size = [], 0
-        for batch in batches:
-            block.append(np.stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]))
-            size += batch.num_rows
-            if size >= block_edges:
-                yield _label(np.hstack(block))
-                block, size = [], 0
-        if block:
-            yield _label(np.hstack(block))
+    def link(batches: Batches) -> Batches:
+        return map(_label, in_blocks(batches, block_edges))
 
     return link
 
 
-def _label(edges: np.ndarray) -> pa.RecordBatch:
+def _label(edges: pa.Table) -> pa.RecordBatch:
     """Hooks every root to its lowest neighbouring root and flattens the trees, until none differ."""
-    ids, ends = np.unique(edges.ravel(), return_inverse=True)
+    ids, ends = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(ids))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

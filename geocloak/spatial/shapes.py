@@ -17,6 +17,13 @@ import numpy as np
 
 Columns = Mapping[str, np.ndarray]
 
+_MANTISSA_BITS = 52
+
+
+def gather(coords: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """`coords[:, columns]`, in the form that numpy runs fastest."""
+    return coords.take(columns, axis=1, mode="wrap")
+
 
 class Shape:
     """A batch of probes, made from their columns. `limit` and `need` are optional columns."""
@@ -49,10 +56,10 @@ class Balls(Shape):
         return (offsets * offsets).sum(axis=0)
 
     def grade(self, rows, coords):
-        return self.measure(rows, coords - self.centre.take(rows, axis=1))
+        return self.measure(rows, coords - gather(self.centre, rows))
 
     def span(self, rows, low, high):
-        centre = self.centre.take(rows, axis=1)
+        centre = gather(self.centre, rows)
         below, above = low - centre, centre - high
         nearest = np.maximum(np.maximum(below, above), 0.0)
         return self.measure(rows, nearest), self.measure(rows, np.minimum(below, above))
@@ -91,15 +98,20 @@ class Squares(ChebyshevBalls):
 
     def __init__(self, probes: Columns, with_edges: bool = False):
         super().__init__(probes, ("cx", "cy"))
-        self.mantissa, exponent = np.frexp(probes["d2"])
-        self.exponent = exponent + probes["rounds"]
-        self.is_outside = np.greater if with_edges else np.greater_equal
+        last_inside = self._bits(probes["d2"], 1.0) - (not with_edges)
+        self.edge = last_inside + (probes["rounds"].astype(np.int64) << _MANTISSA_BITS)
 
     def measure(self, rows, offsets):
-        # Doubling changes only the exponent of a double, so r follows without a logarithm.
-        mantissa, exponent = np.frexp(2.0 * super().measure(rows, offsets))
-        doublings = exponent - self.exponent[rows] + self.is_outside(mantissa, self.mantissa[rows])
-        return np.maximum(doublings * (mantissa > 0.0), 0.0)
+        shortfall = self.edge[rows] - self._bits(super().measure(rows, offsets), 2.0)
+        return np.maximum(-(shortfall >> _MANTISSA_BITS), 0).astype(float)
+
+    @staticmethod
+    def _bits(values: np.ndarray, factor: float) -> np.ndarray:
+        """Integers in the order of `values * factor`, to which doubling adds 2^52: an exact logarithm.
+
+        That holds for the bits of normal doubles, and the extra scaling makes tiny values normal.
+        """
+        return (values * (factor * 2.0**_MANTISSA_BITS)).view(np.int64)
 
 
 class Wedges(PuncturedBalls):
@@ -114,7 +126,7 @@ class Wedges(PuncturedBalls):
 
     def span(self, rows, low, high):
         near, far = super().span(rows, low, high)
-        centre = self.centre.take(rows, axis=1)
+        centre = gather(self.centre, rows)
         along, across = np.stack([low - centre, high - centre], axis=1)
         # Reflect every wedge onto the one with 0 <= across <= along.
         along = np.where(self.mirrored[rows], -along[::-1], along)
@@ -136,7 +148,7 @@ class Rectangles(Shape):
     def span(self, rows, low, high):
         near, far = np.zeros((2, len(rows)))
         for outline in self.outlines:
-            start, end = (corner.take(rows, axis=1) for corner in outline)
+            start, end = (gather(corner, rows) for corner in outline)
             near += ~((start < high) & (low < end)).all(axis=0)
             far += ~((start < low) & (high < end)).all(axis=0)
         return near, far

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from geocloak.spatial.kdtree import PAIRS_AT_ONCE, Hits, KdTree, runs
+from geocloak.spatial.packs import Batches, pack, unpack
 from geocloak.spatial.shapes import Balls, Columns, Shape
 from geocloak.spatial.tiling import Tiling
 
@@ -41,15 +42,27 @@ def to_columns(table: pa.Table | pa.RecordBatch) -> Columns:
     }
 
 
+def locator(tiling: Tiling, axes: Sequence[str]):
+    """Makes the function that packs points by their tile."""
+
+    def locate(batch: pa.RecordBatch) -> pa.RecordBatch:
+        points = to_columns(batch)
+        lots = (_scramble(points["id"]) >> 1).view(np.int64)
+        tile = tiling.locate(np.stack([points[axis] for axis in axes]), lots)
+        return batch.append_column("tile", pa.array(tile, pa.int32()))
+
+    return lambda batches: pack(map(locate, batches))
+
+
 def router(tiling: Tiling, sample: KdTree | None, make_shape: MakeShape):
-    """Makes the function that repeats each probe for every `tile` that it must visit.
+    """Makes the function that packs each probe once for every tile that it must visit.
 
     A need that the sample meets within some grade is met by all points within that grade too, which
     gives each probe a safe `limit` however empty its surroundings are. `sole` marks the probes that
     visit one tile only.
     """
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def route(batches: Batches) -> Batches:
         for batch in batches:
             shape = make_shape(to_columns(batch))
             if shape.need is not None and sample is not None:
@@ -57,27 +70,21 @@ def router(tiling: Tiling, sample: KdTree | None, make_shape: MakeShape):
                 # A quick limit keeps most probes at home. The others get the best that there is.
                 for _ in sample.search(shape, np.flatnonzero(tiling.leaves_home(shape))):
                     pass
-            probe, tile = tiling.reach(shape)
-            yield _extend(
-                batch.select([name for name in batch.schema.names if name != "limit"]),
-                probe,
-                {
-                    "limit": shape.limit[probe],
-                    "sole": np.bincount(probe)[probe] == 1,
-                    "tile": tile.astype(np.int32),
-                },
-            )
+            given = batch.select([name for name in batch.schema.names if name != "limit"])
+            for probe, tile in tiling.reach(shape):
+                sole = np.bincount(probe)[probe] == 1
+                yield _extend(given, probe, {"limit": shape.limit[probe], "sole": sole, "tile": tile})
 
-    return route
+    return lambda batches: pack(route(batches))
 
 
 def searcher(axes: Sequence[str], make_shape: MakeShape, keep: Sequence[str], report: Report):
-    """Makes the function that answers a partition: a tile's `point` rows, then its `probe` rows."""
+    """Makes the function that answers a partition: packs of a tile's `points`, then of `probes`."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Batches) -> Batches:
         point_batches, tile = [], None
         for batch in batches:
-            points, probes = _unpack(batch, "point"), _unpack(batch, "probe")
+            points, probes = unpack(batch["points"]), unpack(batch["probes"])
             if points.num_rows:
                 point_batches.append(points)
             if probes.num_rows and point_batches:
@@ -91,23 +98,24 @@ def searcher(axes: Sequence[str], make_shape: MakeShape, keep: Sequence[str], re
 
 
 def local_neighbors(axes: Sequence[str], k: int):
-    """Makes the function that ranks the `k` nearest of each `point` within its own partition."""
+    """Makes the function that ranks the `k` nearest of each point within a partition of packs."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        point_batches = [_unpack(batch, "point") for batch in batches]
+    def search(batches: Batches) -> Batches:
+        point_batches = [unpack(batch["rows"]) for batch in batches]
         if not point_batches:
             return
-        tile = Tile(pa.Table.from_batches(point_batches), axes)
-        tree, ids = tile.tree, tile.columns["id"]
-        shape = Balls({**tile.columns, "need": np.full(len(ids), k)}, axes)
-        for hits in tree.search(shape, np.arange(len(ids))):
-            # The points of a hit are equally near, so its first k are as good as any.
-            sizes = np.minimum(tree.size[hits.node], k)
-            found = ids[runs(tree.start[hits.node], sizes)]
-            probe, grade = np.repeat(hits.probe, sizes), np.repeat(hits.grade, sizes)
+        points = pa.Table.from_batches(point_batches).sort_by([(c, "ascending") for c in (*axes, "id")])
+        probes = {**to_columns(points), "need": np.full(points.num_rows, k)}
+        # A point with k others before it at its location is nobody's neighbour.
+        is_spare = np.zeros(points.num_rows, bool)
+        is_spare[k:] = np.all([probes[axis][k:] == probes[axis][:-k] for axis in axes], axis=0)
+        tile = Tile(points.filter(~is_spare), axes)
+        for hits in tile.tree.search(Balls(probes, axes), np.arange(points.num_rows)):
+            probe, row, grade = tile.tree.single_points(hits)
+            found = tile.columns["id"][row]
             found = found[np.lexsort((found, grade, probe))]
             rank = (np.arange(len(probe)) - np.searchsorted(probe, probe) + 1).astype(np.int32)
-            ranked = {"id": ids[probe], "rank": rank, "point_id": found, "grade": grade}
+            ranked = {"id": probes["id"][probe], "rank": rank, "point_id": found, "grade": grade}
             yield pa.record_batch(ranked).filter(rank <= k)
 
     return search
@@ -119,11 +127,8 @@ def list_points(columns: Sequence[str]) -> Report:
     def report(tile: Tile, probes: Columns, hits: Hits):
         batch = np.cumsum(tile.tree.size[hits.node]) // PAIRS_AT_ONCE
         for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(batch)) + 1):
-            probe, node, grade = hits.take(part)
-            sizes = tile.tree.size[node]
-            rows = runs(tile.tree.start[node], sizes)
-            found = {f"point_{name}": tile.columns[name][rows] for name in columns}
-            yield np.repeat(probe, sizes), {"grade": np.repeat(grade, sizes), **found}
+            probe, row, grade = tile.tree.single_points(hits.take(part))
+            yield probe, {"grade": grade} | {f"point_{name}": tile.columns[name][row] for name in columns}
 
     return report
 
@@ -173,10 +178,6 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> 31)
 
 
-def _unpack(batch: pa.RecordBatch, side: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(batch[side].drop_null())
-
-
 def _extend(batch: pa.RecordBatch, rows: np.ndarray, columns: dict) -> pa.RecordBatch:
     taken = batch.take(rows)
     return pa.record_batch({**dict(zip(taken.schema.names, taken.columns)), **columns})

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+
 import numpy as np
 
 from geocloak.spatial.kdtree import runs
-from geocloak.spatial.shapes import Shape
+from geocloak.spatial.shapes import Shape, gather
 
 MIN_SAMPLE_PER_TILE = 16
+# Bounds the memory of routing even if every probe reaches every tile.
+VISITS_AT_ONCE = 1 << 23
 # Stands in for an unbounded side. It is finite so that it can be squared and averaged.
 FAR_AWAY = 1e100
 
@@ -17,61 +22,67 @@ class Tiling:
 
     Dense districts get small boxes and empty country large ones. A box is normally one *tile*. No cut
     can divide a location with very many points, so its box is dealt into several tiles by id.
-
-    Node i of the tree of cuts sends a point to node `lower[i]`, or to the one after if its coordinate
-    `axis[i]` is at least `value[i]`. A final box sends points to itself, and has the `n_tiles[i]`
-    tiles from `first_tile[i]` on.
     """
 
     def __init__(self, sample: np.ndarray, usual_sample: float, max_sample: float):
         """A tile should hold `usual_sample` of the sample's points, and holds at most `max_sample`."""
         far = np.full(len(sample), FAR_AWAY)
-        boxes, nodes, waiting = [(-far, far)], [], {0: (sample, 0)}
+        boxes, nodes, waiting = [(-far, far)], [], deque([sample])
         while waiting:
-            points, self.depth = waiting.pop(len(nodes))
+            node, points = len(nodes), waiting.popleft()
             axis, value = _best_cut(points, round(points.shape[1] / usual_sample))
             if value == FAR_AWAY:
-                nodes.append((axis, value, len(nodes), int(points.shape[1] // max_sample) + 1))
+                nodes.append((axis, value, node, int(points.shape[1] // max_sample) + 1))
                 continue
             nodes.append((axis, value, len(boxes), 0))
-            is_upper = points[axis] >= value
-            waiting[len(boxes)] = points[:, ~is_upper], self.depth + 1
-            waiting[len(boxes) + 1] = points[:, is_upper], self.depth + 1
-            (low, high), on_axis = boxes[len(nodes) - 1], np.arange(len(sample)) == axis
+            waiting += [points[:, points[axis] < value], points[:, points[axis] >= value]]
+            (low, high), on_axis = boxes[node], np.arange(len(sample)) == axis
             boxes += [(low, np.where(on_axis, value, high)), (np.where(on_axis, value, low), high)]
 
-        self.axis, self.value, self.lower, self.n_tiles = map(np.array, zip(*nodes))
-        self.first_tile = np.cumsum(self.n_tiles) - self.n_tiles
+        # A node sends a point to its lower child, or to the node after that if the point's coordinate
+        # on the node's axis is at least the node's value. A final box has tiles and is its own child.
+        self._axis, self._value, self._lower, self._tiles = map(np.array, zip(*nodes))
+        self._first_tile = np.cumsum(self._tiles) - self._tiles
         self._low, self._high = (np.stack(corner, axis=1) for corner in zip(*boxes))
+        self.n_tiles = int(self._tiles.sum())
+
+    def locate(self, coords: np.ndarray, lots: np.ndarray) -> np.ndarray:
+        """The tile of each point. Its random lot decides among the tiles of one box."""
+        rows = np.arange(len(lots))
+        node = np.zeros_like(rows)
+        while not self._tiles[node].all():
+            node = self._lower[node] + (coords[self._axis[node], rows] >= self._value[node])
+        return self._first_tile[node] + lots % self._tiles[node]
 
     def leaves_home(self, shape: Shape) -> np.ndarray:
         """Tells for each probe whether it reaches beyond the box that holds its centre."""
         rows = np.arange(len(shape.limit))
         node, leaves = np.zeros_like(rows), np.zeros(len(rows), bool)
-        while (going := (self.n_tiles[node] == 0) & ~leaves[rows]).any():
+        while (going := (self._tiles[node] == 0) & ~leaves[rows]).any():
             rows, node = rows[going], node[going]
-            is_upper = shape.centre[self.axis[node], rows] >= self.value[node]
-            node, sibling = self.lower[node] + is_upper, self.lower[node] + ~is_upper
+            is_upper = shape.centre[self._axis[node], rows] >= self._value[node]
+            node, sibling = self._lower[node] + is_upper, self._lower[node] + ~is_upper
             leaves[rows] = self._is_reached(shape, rows, sibling)
         return leaves
 
-    def reach(self, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs every probe with the tiles that may hold a point within its limit."""
-        probe = np.arange(len(shape.limit))
-        node = np.zeros_like(probe)
-        probes, tiles = [probe[:0]], [node[:0]]
-        while len(probe):
-            live = self._is_reached(shape, probe, node)
-            probe, node = probe[live], node[live]
-            n_tiles = self.n_tiles[node]
-            probes.append(np.repeat(probe, n_tiles))
-            tiles.append(runs(self.first_tile[node], n_tiles))
-            probe, lower = probe[n_tiles == 0], self.lower[node[n_tiles == 0]]
-            probe, node = np.tile(probe, 2), np.concatenate([lower, lower + 1])
-        return np.concatenate(probes), np.concatenate(tiles)
+    def reach(self, shape: Shape) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs some probes at a time with all tiles that may hold a point within their limit."""
+        rows = np.arange(len(shape.limit))
+        for probe in np.array_split(rows, len(rows) * self.n_tiles // VISITS_AT_ONCE + 1):
+            node = np.zeros_like(probe)
+            probes, tiles = [probe[:0]], [node[:0]]
+            while len(probe):
+                live = self._is_reached(shape, probe, node)
+                probe, node = probe[live], node[live]
+                n_tiles = self._tiles[node]
+                probes.append(np.repeat(probe, n_tiles))
+                tiles.append(runs(self._first_tile[node], n_tiles))
+                probe, lower = probe[n_tiles == 0], self._lower[node[n_tiles == 0]]
+                probe, node = np.tile(probe, 2), np.concatenate([lower, lower + 1])
+            yield np.concatenate(probes), np.concatenate(tiles, dtype=np.int32)
 
     def _is_reached(self, shape: Shape, probe: np.ndarray, node: np.ndarray) -> np.ndarray:
-        near, _ = shape.span(probe, self._low.take(node, axis=1), self._high.take(node, axis=1))
+        near, _ = shape.span(probe, gather(self._low, node), gather(self._high, node))
         return near <= shape.limit[probe]
 
 

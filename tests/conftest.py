@@ -6,7 +6,7 @@ import pytest
 from geocloak.operators import places
 from geocloak.session import get_session
 from geocloak.sources import stored
-from geocloak.spatial import index
+from geocloak.spatial import index, packs
 from tests.awkward import write_awkward_tables
 
 # The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
@@ -46,6 +46,7 @@ def small_limits():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(index, "USUAL_TILE_POINTS", 70)
         patch.setattr(index, "MIN_SLICE_PROBES", 60)
+        patch.setattr(packs, "PACK_ROWS", 4)
         patch.setattr(places, "BUCKET_POINTS", 40)
         patch.setattr(stored, "STEPS_PER_FULL_COPY", 2)
         yield

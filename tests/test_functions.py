@@ -1,8 +1,9 @@
 """Column expressions and the row-by-row operators."""
 
+import numpy as np
 import pytest
 
-from geocloak.functions.curve import hilbert_key
+from geocloak.functions.curve import with_hilbert_key
 from geocloak.functions.geometry import great_circle_km
 from geocloak.operators.geometry import offset_points
 from geocloak.operators.points import points_from_wkt
@@ -35,7 +36,8 @@ def test_great_circle_distances(spark):
 
 
 def test_hilbert_curve_visits_every_cell_by_single_steps(spark):
-    cells = spark.range(256).selectExpr("(id div 16) * 22.5D - 170 AS x", "(id % 16) * 22.5D - 170 AS y")
-    path = rows(cells.select(hilbert_key(bits=4).alias("key"), "x", "y"))
-    assert [key for key, *_ in path] == list(range(256))
-    assert {abs(a[1] - b[1]) + abs(a[2] - b[2]) for a, b in zip(path, path[1:])} == {22.5}
+    cells = spark.range(1 << 20).selectExpr("id div 1024 AS i", "id % 1024 AS j")
+    centres = cells.selectExpr("*", "(i + 0.5D) * 360 / 1024 - 180 AS x", "(j + 0.5D) * 360 / 1024 - 180 AS y")
+    path = with_hilbert_key(centres, steps=2).select("key", "i", "j").toArrow().sort_by("key")
+    assert np.array_equal(path["key"], np.arange(1 << 20))
+    assert (np.abs(np.diff(path["i"])) + np.abs(np.diff(path["j"])) == 1).all()

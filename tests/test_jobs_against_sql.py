@@ -11,3 +11,9 @@ JOBS = {name: job for name, job in all_jobs().items() if sql_for(job)}
 @pytest.mark.parametrize("name", JOBS)
 def test_on_awkward_tables(spark, tables, name):
     assert_same(JOBS[name](spark, tables), run_sql(sql_for(JOBS[name]), tables))
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", JOBS)
+def test_on_sample_tables(spark, sample_dir, name):
+    assert_same(JOBS[name](spark, sample_dir), run_sql(sql_for(JOBS[name]), sample_dir))

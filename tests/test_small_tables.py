@@ -1,0 +1,37 @@
+"""Every job on tables with too few rows for a square or a neighbour, or with none."""
+
+import pytest
+
+from geocloak.plans.registry import all_jobs
+from tests.awkward import START, write_tables
+from tests.compare import assert_same, run_sql, sql_for
+
+TABLES = {
+    "empty": {},
+    "sparse": {
+        "nodes": [(1, 1, 1, START, 1, None, "POINT(1 2)")],
+        "pois": [(5, 1.0, 1.0, "shop"), (6, 1.0, 2.0, None), (7, 1.0, 2.0, None)],
+        "app_users": [(5, 1.0, 1.0, 2)],
+        "location_reports": [(1, 5, START, START, 1.0, 1.0, 0.0, 0.0)],
+        "friend_links": [(5, 5, None)],
+        "query_boxes": [(1, 0.0, 0.0, 3.0, 3.0)],
+        "poi_changes": [(1, 5, "delete", START, None, None, None)],
+        "service_areas": [(1, "only", 0.0, 0.0, 3.0, 3.0)],
+    },
+}
+
+NEED_K_POIS = ("private_nearest_neighbors", "private_neighbor_precision")
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", all_jobs())
+@pytest.mark.parametrize("size", TABLES)
+def test_job_copes(spark, tmp_path, size, name):
+    job, folder = all_jobs()[name], write_tables(tmp_path, **TABLES[size])
+    if name in NEED_K_POIS:
+        with pytest.raises(ValueError, match="number of POIs"):
+            job(spark, folder)
+    elif sql_for(job):
+        assert_same(job(spark, folder), run_sql(sql_for(job), folder))
+    else:
+        assert len(job(spark, folder).collect()) <= 12

@@ -61,19 +61,11 @@ def grade_everything(shape, coords, weights) -> set[tuple[int, int, float]]:
 
 def search(tree: KdTree, shape) -> list[tuple[int, int, float]]:
     found = []
-    for probe, node, grade in tree.search(shape, np.arange(len(shape.limit))):
-        sizes = tree.size[node]
-        found += zip(np.repeat(probe, sizes), tree.order[runs(tree.start[node], sizes)], np.repeat(grade, sizes))
+    for probe, position, grade in map(tree.single_points, tree.search(shape, np.arange(len(shape.limit)))):
+        found += zip(probe, tree.order[position], grade)
     return sorted(found)
 
 
-def locate(tiling: Tiling, coords: np.ndarray) -> np.ndarray:
-    node = np.zeros(coords.shape[1], int)
-    for _ in range(tiling.depth):
-        node = tiling.lower[node] + (np.choose(tiling.axis[node], coords) >= tiling.value[node])
-    return node
-
-
 @pytest.mark.parametrize("name", SHAPES)
 @settings(max_examples=40, deadline=None, database=None)
 @cases
@@ -95,9 +87,9 @@ def test_probes_reach_every_tile_with_a_wanted_point(name, seed, n, layout, prob
     shape = make_shape(probes)
     search(KdTree(coords[:, ::2], np.arange(n)[::2], ones[::2]), shape)
 
-    tiles = tiling.first_tile[locate(tiling, coords)]
+    tiles = tiling.locate(coords, np.arange(n))
     wanted = {(probe, tiles[point]) for probe, point, _ in grade_everything(make_shape(probes), coords, ones)}
-    assert wanted <= set(zip(*tiling.reach(shape)))
+    assert wanted <= {visit for visits in tiling.reach(shape) for visit in zip(*visits)}
 
 
 @given(offset=st.floats(-400, 400), d2=st.floats(1e-200, 1e5), with_edges=st.booleans())
@@ -138,6 +130,5 @@ def test_tiles_stay_small_around_a_dense_district_and_a_crowded_location():
     district, crowd = 47 + rng.normal(size=(2, 3000)) * 1e-9, np.full((2, 3000), 47.0)
     sample = np.hstack([LAYOUTS["scattered"](rng, 3000), district, crowd])
     tiling = Tiling(sample, 100, 200)
-    boxes, counts = np.unique(locate(tiling, sample), return_counts=True)
-    per_tile = counts / tiling.n_tiles[boxes]
+    per_tile = np.bincount(tiling.locate(sample, np.arange(9000)))
     assert MIN_SAMPLE_PER_TILE <= per_tile.min() and per_tile.max() <= 200
