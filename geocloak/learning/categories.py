@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geocloak.functions.randomness import random_fraction
 from geocloak.operators.knn import knn_join
+from geocloak.operators.skew import salted_join
 from geocloak.sources.scratch import materialize_and_measure
 
 VOTERS = 7
@@ -42,9 +43,7 @@ def predict_categories(labelled: DataFrame, unlabelled: DataFrame) -> tuple[Data
         **{name: f"count_if({name}.target_label = label)" for name in DECAYS},
     )
     best = max(DECAYS, key=correct.get)
-    predictions = (
-        elected.where("label IS NULL")
-        .selectExpr("query_id AS id", f"{best}.target_id")
-        .join(labelled.selectExpr("id AS target_id", "category AS predicted_category"), "target_id")
-    )
-    return unlabelled.join(predictions.drop("target_id"), "id", "left"), DECAYS[best]
+    chosen = elected.where("label IS NULL").selectExpr("query_id AS id", f"{best}.target_id")
+    texts = labelled.selectExpr("id AS target_id", "category AS predicted_category")
+    predictions = salted_join(chosen, texts, "target_id").drop("target_id")
+    return unlabelled.join(predictions, "id", "left"), DECAYS[best]

@@ -9,11 +9,12 @@ learns how far off a guess with given features tends to be, and the most promisi
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocloak.functions.geometry import great_circle_km
 from geocloak.learning.regression import fit_linear, prediction
+from geocloak.operators.skew import HotKeys, salted_join
 from geocloak.sources.scratch import materialize
 
 # Cell widths in degrees. They are no multiples of each other, so the grids cut in different places.
@@ -26,6 +27,8 @@ RESOLUTION_KM = 0.005
 # Coordinates are summed as whole multiples of this, so that sums do not depend on the row order.
 _UNIT = 1e-7
 
+_USER_REGION = ["user_id", "region"]
+
 FEATURES = {
     "own_reports": "ln(1 + n)",
     "own_share": "n / greatest(n_reports, 1)",
@@ -42,38 +45,22 @@ def propose_guesses(cloaked: DataFrame, links: DataFrame) -> DataFrame:
 
     `cloaked` has one row per report, with the `user_id` and the surrogate's `x` and `y`.
     """
-    widths = ", ".join(f"{width}D" for width in CLUSTER_DEGREES)
-    clusters = materialize(
-        cloaked.selectExpr("*", f"explode(array({widths})) AS width")
-        .groupBy("user_id", "width", F.expr("floor(x / width)"), F.expr("floor(y / width)"))
-        .agg(F.count("*").alias("n"), *_centre(), F.expr("max(x) - min(x) + max(y) - min(y) AS extent"))
-        .select("user_id", "x", "y", "n", "extent")
-    )
-    haunts = clusters.groupBy(F.col("user_id").alias("friend_id")).agg(
-        F.expr("max(struct(n, -extent, x, y)) AS haunt")
-    )
-    friend_regions = materialize(
-        links.where("user_id != friend_id")
-        .select("user_id", "friend_id")
-        .distinct()
-        .join(materialize(haunts.select("friend_id", "haunt.x", "haunt.y")), "friend_id")
-        .groupBy("user_id", _region())
-        .agg(F.count("*").alias("friends_here"), *_centre())
-    )
+    clusters = materialize(_own_clusters(cloaked))
+    friend_regions = materialize(_friends_by_region(clusters, links))
     totals = (
         cloaked.selectExpr("user_id", "1 AS reports", "0 AS friends_here")
         .unionByName(friend_regions.selectExpr("user_id", "0 AS reports", "friends_here"))
         .groupBy("user_id")
         .agg(F.sum("reports").alias("n_reports"), F.sum("friends_here").alias("n_friends"))
     )
-    return (
-        clusters.select("*", _region())
-        .join(friend_regions.drop("x", "y"), ["user_id", "region"], "left")
+    guesses = (
+        salted_join(clusters.select("*", _region()), friend_regions.drop("x", "y"), _USER_REGION, "left")
         .unionByName(friend_regions, allowMissingColumns=True)
         .fillna(0, ["n", "extent", "friends_here"])
-        .join(materialize(totals), "user_id")
-        .selectExpr("user_id", "x", "y", "n_reports", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
     )
+    features = (f"{sql} AS {name}" for name, sql in FEATURES.items())
+    described = HotKeys(clusters, "user_id").join(guesses, totals)
+    return described.selectExpr("user_id", "x", "y", "n_reports", *features)
 
 
 def train(guesses: DataFrame, known_users: DataFrame) -> PipelineModel | None:
@@ -87,24 +74,48 @@ def best_guesses(model: PipelineModel | None, guesses: DataFrame) -> DataFrame:
     """Each user's guess with the least predicted miss; without a model, their largest cluster."""
     expected_miss = -F.col("own_reports") if model is None else prediction(model)
     best = F.min(F.struct(expected_miss.alias("expected_miss"), "x", "y")).alias("best")
-    return guesses.groupBy("user_id", "n_reports").agg(best).select("user_id", "n_reports", "best.x", "best.y")
+    chosen = guesses.groupBy("user_id", "n_reports").agg(best)
+    return materialize(chosen.select("user_id", "n_reports", "best.x", "best.y"))
 
 
 def averaged_guesses(cloaked: DataFrame) -> DataFrame:
     """What an attacker gets without learning: the mean of each user's surrogates."""
-    return cloaked.groupBy("user_id").agg(*_centre())
+    return materialize(cloaked.groupBy("user_id").agg(*_centre()))
 
 
 def with_miss(guesses: DataFrame, users: DataFrame) -> DataFrame:
     """Keeps the guesses about `users`, and adds their distance from the truth as `miss_km`."""
     truth = users.selectExpr("id AS user_id", "x AS true_x", "y AS true_y")
     miss = great_circle_km("x", "y", "true_x", "true_y").alias("miss_km")
-    return guesses.join(truth, "user_id").select(*guesses.columns, miss)
+    return salted_join(guesses, truth, "user_id").select(*guesses.columns, miss)
+
+
+def _own_clusters(cloaked: DataFrame) -> DataFrame:
+    """The centre, count `n` and `extent` of each user's surrogates in every cell of every grid."""
+    widths = ", ".join(f"{width}D" for width in CLUSTER_DEGREES)
+    return (
+        cloaked.selectExpr("*", f"explode(array({widths})) AS width")
+        .groupBy("user_id", "width", F.expr("floor(x / width)"), F.expr("floor(y / width)"))
+        .agg(F.count("*").alias("n"), *_centre(), F.expr("max(x) - min(x) + max(y) - min(y) AS extent"))
+        .select("user_id", "x", "y", "n", "extent")
+    )
+
+
+def _friends_by_region(clusters: DataFrame, links: DataFrame) -> DataFrame:
+    """The number and centre of each user's friends per region, placing each at their largest cluster."""
+    haunts = (
+        clusters.groupBy(F.col("user_id").alias("friend_id"))
+        .agg(F.expr("max(struct(n, -extent, x, y)) AS haunt"))
+        .select("friend_id", "haunt.x", "haunt.y")
+    )
+    pairs = links.where("user_id != friend_id").select("user_id", "friend_id").distinct()
+    placed = HotKeys(links, "friend_id").join(pairs, haunts)
+    return placed.groupBy("user_id", _region()).agg(F.count("*").alias("friends_here"), *_centre())
 
 
-def _centre() -> list:
+def _centre() -> list[Column]:
     return [F.expr(f"avg(rint({axis} / {_UNIT})) * {_UNIT} AS {axis}") for axis in "xy"]
 
 
-def _region():
+def _region() -> Column:
     return F.expr(f"floor(x / {REGION_DEGREES}D) * 10000 + floor(y / {REGION_DEGREES}D) AS region")

@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 
 from geocloak.learning.regression import fit_linear, prediction
 from geocloak.operators.places import Places
+from geocloak.operators.skew import salted_join
+from geocloak.sources.scratch import materialize
 
-# POIs are counted in grids whose cells are 2^level degrees wide, from about 7 m to 28,000 km.
-LEVELS = range(-14, 9, 2)
+# Users who agree in these columns have the same first square, and so the same final one.
+START = ["cx", "cy", "d2"]
+
+# POIs are counted in grids whose cells are 2^level degrees wide, from about 0.4 m to 7,000 km.
+LEVELS = range(-18, 7, 2)
 
 # Each feature reads the density from the smallest cell with at least this multiple of k POIs.
 FEATURES = {"by_block": 0.5, "by_street": 1.0, "by_quarter": 3.0, "by_district": 10.0}
 
 
-def with_density_features(anchors: DataFrame, pois: Places, k: int) -> DataFrame:
-    """Adds the `FEATURES`: the doublings needed if POIs were spread evenly at each density.
+def describe_starts(users: DataFrame, pois: Places, k: int) -> DataFrame:
+    """One row per distinct `START` of the users, with its `FEATURES` and any `known_rounds`.
 
-    They use `cx`, `cy`, `d2` and grid counts only, so no square has to be grown.
+    A feature is the number of doublings needed if POIs were spread evenly at one of the densities
+    around the anchor. It comes from grid counts, so no square has to be grown.
     """
+    starts = materialize(users.groupBy(*START).agg(F.min("known_rounds").alias("known_rounds")))
     counts = (
         _in_grids(pois.index.points, "x", "y")
         .groupBy("level", "cell")
@@ -34,22 +41,27 @@ def with_density_features(anchors: DataFrame, pois: Places, k: int) -> DataFrame
         return f"greatest({log_area} - log2(2 * d2), 0D)"
 
     return (
-        _in_grids(anchors, "cx", "cy")
-        .join(counts, ["level", "cell"], "left")
-        .groupBy(*anchors.columns)
+        salted_join(_in_grids(starts, "cx", "cy"), counts, ["level", "cell"], "left")
+        .groupBy(*starts.columns)
         .agg(*(F.expr(doublings(multiple)).alias(name) for name, multiple in FEATURES.items()))
     )
 
 
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fits the true `rounds` of users with features. Without any, there is no model."""
-    return None if examples.isEmpty() else fit_linear(examples, list(FEATURES), "rounds")
+def train(starts: DataFrame) -> PipelineModel | None:
+    """Fits the `known_rounds`. If none are known, there is no model."""
+    examples = starts.where("known_rounds IS NOT NULL")
+    return None if examples.isEmpty() else fit_linear(examples, list(FEATURES), "known_rounds")
+
 
+def predict(model: PipelineModel | None, starts: DataFrame, users: DataFrame) -> DataFrame:
+    """Adds `predicted_rounds` to the users.
 
-def predict(model: PipelineModel | None, users: DataFrame) -> DataFrame:
-    """Adds `predicted_rounds`. Without a model, it is the plain estimate from the local density."""
-    estimate = F.col("by_street") if model is None else prediction(model)
-    return users.withColumn("predicted_rounds", F.greatest(estimate, F.lit(0.0)))
+    It is what a training user with the same start needed, or else the model's estimate. Without a
+    model, the plain estimate from the local density is used.
+    """
+    estimate = F.greatest(F.col("by_street") if model is None else prediction(model), F.lit(0.0))
+    forecasts = starts.select(*START, F.coalesce("known_rounds", estimate).alias("predicted_rounds"))
+    return salted_join(users, forecasts, START)
 
 
 def _in_grids(rows: DataFrame, x: str, y: str) -> DataFrame:

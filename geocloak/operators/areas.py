@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from geocloak.functions.geometry import Box, in_box
 
 CELL_DEGREES = 4
+MAX_BROADCAST_CELLS = 500_000
 
 
 def join_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
-    """Repeats each row for every `area_id` that strictly contains its position.
+    """Repeats each row for every `area_id` that strictly contains its position. Works on a stream.
 
     Areas are few and large, so an equi-join on a coarse grid suits them better than indexing the
-    points. Spark broadcasts the areas while they are small and shuffles otherwise.
+    points. Their cells are broadcast if a count shows that they fit, and shuffled otherwise.
     """
 
     def cell(value: str) -> str:
@@ -25,6 +26,7 @@ def join_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
         *Box(),
         *(f"explode(sequence({cell(f'min_{a}')}, {cell(f'max_{a}')})) AS cell_{a}" for a in "xy"),
     )
+    covered = covered.hint("broadcast" if covered.count() <= MAX_BROADCAST_CELLS else "merge")
     located = points.withColumns({f"cell_{axis}": F.expr(cell(axis)) for axis in "xy"})
     inside = located.join(covered, ["cell_x", "cell_y"]).where(in_box("x", "y", Box(), "exclude"))
     return inside.select("area_id", *points.columns)

@@ -12,15 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocloak.functions.geometry import great_circle_km, half_side, in_square
-from geocloak.operators.anonymity import (
-    SQUARE,
-    candidate_places,
-    count_in_squares,
-    squares_for,
-)
+from geocloak.operators.anonymity import SQUARE, candidate_places, count_in_squares, squares_for
 from geocloak.operators.areas import join_areas
 from geocloak.operators.ordering import lower_median
 from geocloak.operators.places import Places, group_by_place
+from geocloak.operators.skew import salted_join
 from geocloak.sources.scratch import materialize
 
 # A quantile's rank is off by at most the number of users divided by this.
@@ -183,4 +179,4 @@ def _candidates_by_place(users: DataFrame, pois: Places, k: int) -> DataFrame:
 
 def _for_each_user(users: DataFrame, by_place: DataFrame) -> DataFrame:
     located = users.selectExpr("id AS user_id", "x", "y")
-    return located.join(by_place.drop("id"), ["x", "y"]).drop("x", "y")
+    return salted_join(located, by_place.drop("id"), ["x", "y"]).drop("x", "y")

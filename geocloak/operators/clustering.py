@@ -9,6 +9,7 @@ from geocloak.functions.curve import with_hilbert_key
 from geocloak.operators.components import connected_components
 from geocloak.operators.ordering import with_position
 from geocloak.operators.places import Places
+from geocloak.operators.skew import salted_join
 from geocloak.operators.social import neighbor_links
 from geocloak.sources.scratch import materialize
 from geocloak.spatial.index import PointIndex
@@ -23,9 +24,8 @@ def mutual_neighbor_groups(users: DataFrame, nn: int) -> DataFrame:
     components = connected_components(neighbor_links(users, nn).where("lists_src AND lists_dst"))
     members = users.join(components, "id", "left")
     members = materialize(members.selectExpr("id AS user_id", "coalesce(component, id) AS group_id"))
-    # With both sides saved, Spark can split the join for a group that holds much of the table.
-    sizes = materialize(members.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    return members.join(sizes, "group_id").select("user_id", "group_id", "group_size")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return salted_join(members, sizes, "group_id").select("user_id", "group_id", "group_size")
 
 
 def density_clusters(points: DataFrame, radius2: float, min_points: int) -> DataFrame:
@@ -38,12 +38,12 @@ def density_clusters(points: DataFrame, radius2: float, min_points: int) -> Data
     places = materialize(_find_core_places(Places(points), radius2, min_points))
     clusters = materialize(connected_components(_core_edges(places.where("is_core"), radius2)))
     labelled = (
-        places.select("id", "x", "y", "is_core", F.explode("sources").alias("source"))
+        places.select("x", "y", "is_core", F.explode("sources").alias("source"))
         .join(clusters.withColumnRenamed("id", "source"), "source")
-        .groupBy("id", "x", "y", "is_core")
+        .groupBy("x", "y", "is_core")
         .agg(F.min("component").alias("cluster_id"))
     )
-    return points.join(labelled.drop("id"), ["x", "y"], "left").selectExpr(
+    return salted_join(points, labelled, ["x", "y"], "left").selectExpr(
         "id", "coalesce(is_core, false) AS is_core", "cluster_id"
     )
 

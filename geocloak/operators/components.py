@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geocloak.functions.curve import with_hilbert_key
 from geocloak.functions.randomness import random_long
+from geocloak.operators.skew import HotKeys, salted_join
 from geocloak.sources.scratch import materialize, materialize_and_count
 from geocloak.spatial.linking import linker
 
@@ -43,15 +44,16 @@ def _merge(edges: DataFrame, depth: int = 0) -> DataFrame:
     leaders = materialize(
         choices.groupBy("id").agg(F.min_by("leader", random_long("lead", depth, "leader")).alias("leader"))
     )
-    contracted = (
-        edges.join(leaders.selectExpr("id AS src", "leader AS a"), "src")
-        .join(leaders.selectExpr("id AS dst", "leader AS b"), "dst")
-        .where("a != b")
-        .selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
+    contracted = edges
+    for end in ("src", "dst"):
+        renamed = leaders.selectExpr(f"id AS {end}", f"leader AS new_{end}")
+        contracted = HotKeys(edges, end).join(contracted, renamed)
+    contracted = contracted.where("new_src != new_dst").selectExpr(
+        "least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst"
     )
     labels = materialize(_follow(leaders, _merge(contracted, depth + 1)))
-    lowest = materialize(labels.groupBy("component").agg(F.min("id").alias("lowest")))
-    return labels.join(lowest, "component").selectExpr("id", "lowest AS component")
+    lowest = labels.groupBy("component").agg(F.min("id").alias("lowest"))
+    return salted_join(labels, lowest, "component").selectExpr("id", "lowest AS component")
 
 
 def _follow(leaders: DataFrame, labels: DataFrame) -> DataFrame:

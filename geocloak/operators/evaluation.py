@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from geocloak.operators.knn import as_neighbors, knn_join, nearest_places
 from geocloak.operators.places import Places
+from geocloak.operators.skew import salted_join
 from geocloak.sources.scratch import materialize
 
 PAIR = ["user_id", "nearest_neighbor_id"]
@@ -122,4 +123,4 @@ def tie_inclusive_hits(surrogates: DataFrame, nn: int) -> DataFrame:
         .groupBy(F.col("query_id").alias("id"), "ground_size")
         .agg(F.sum("size").alias("hits"))
     )
-    return surrogates.join(cohorts.join(scores, "id").drop("id", "size"), both)
+    return salted_join(surrogates, cohorts.join(scores, "id").drop("id", "size"), both)

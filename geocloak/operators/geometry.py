@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocloak.functions.geometry import Value, as_column, great_circle_km, planar_distance
+from geocloak.operators.skew import HotKeys
 
 
 def offset_points(points: DataFrame, distance: Value, angle: Value) -> DataFrame:
@@ -36,18 +37,27 @@ def pad_boxes(boxes: DataFrame, margin: Value) -> DataFrame:
     return boxes.withColumns(lower | {name: F.col(name) + margin for name in ("max_x", "max_y")})
 
 
-def pair_distances(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def pair_distances(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], hot: HotKeys | None = None
+) -> DataFrame:
     """Joins two tables of positions and adds their planar `distance`.
 
-    The right position becomes `other_x` and `other_y`.
+    The right position becomes `other_x` and `other_y`. The keys of `left` may be skewed. Pass the
+    `hot` ones if there is a cheaper way to find them than reading `left` once more.
     """
-    paired = left.join(right.withColumnsRenamed({"x": "other_x", "y": "other_y"}), on)
+    others = right.withColumnsRenamed({"x": "other_x", "y": "other_y"})
+    paired = (hot or HotKeys(left, on)).join(left, others)
     return paired.withColumn("distance", planar_distance("x", "y", "other_x", "other_y"))
 
 
 def haversine_distances(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], lon: str = "y", lat: str = "x"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    lon: str = "y",
+    lat: str = "x",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Like `pair_distances`, with the great-circle `km` as well. `lon` and `lat` name the axes."""
     km = great_circle_km(lat, lon, f"other_{lat}", f"other_{lon}")
-    return pair_distances(left, right, on).withColumn("km", km)
+    return pair_distances(left, right, on, hot).withColumn("km", km)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geocloak.operators.skew import salted_join
 from geocloak.spatial.index import PointIndex
 
 # The points of a larger place are dealt into buckets of about this size.
-BUCKET_POINTS = 1 << 16
+BUCKET_POINTS = 1 << 13
 
 
 def group_by_place(points: DataFrame) -> DataFrame:
@@ -43,8 +44,8 @@ class Places:
         """
         if self.index.max_weight <= 1:
             return found
-        bucket = F.explode(F.sequence(F.lit(0), _buckets("point_weight") - 1))
-        return _identify(found.withColumn("bucket", bucket), self._members(), "bucket")
+        every_bucket = f"explode(sequence(0, {_buckets('point_weight')} - 1)) AS bucket"
+        return _identify(found.selectExpr("*", every_bucket), self._members(), "bucket")
 
     def pick(self, drawn: DataFrame) -> DataFrame:
         """Replaces the place `point_id` with the id of its point number `slot`, counted from 0."""
@@ -64,12 +65,13 @@ class Places:
     def _members(self) -> DataFrame:
         """The points of the shared places only, each in a `bucket` of its place."""
         shared = self.index.points.where("weight > 1").withColumnRenamed("id", "point_id")
-        members = self.points.withColumnRenamed("id", "member_id").join(shared, ["x", "y"])
-        return members.withColumn("bucket", F.pmod(F.xxhash64("member_id"), _buckets("weight")))
+        join = salted_join if self.index.max_weight > BUCKET_POINTS else DataFrame.join
+        members = join(self.points.withColumnRenamed("id", "member_id"), shared, ["x", "y"])
+        return members.selectExpr("*", f"pmod(xxhash64(member_id), {_buckets('weight')}) AS bucket")
 
 
-def _buckets(weight: str) -> Column:
-    return F.expr(f"({weight} - 1) div {BUCKET_POINTS} + 1")
+def _buckets(weight: str) -> str:
+    return f"(({weight} - 1) div {BUCKET_POINTS} + 1)"
 
 
 def _identify(rows: DataFrame, members: DataFrame, part: str) -> DataFrame:

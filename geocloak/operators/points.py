@@ -7,7 +7,7 @@ from fractions import Fraction
 from math import ceil
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocloak.functions.geometry import on_globe
@@ -34,10 +34,10 @@ def points_from_wkt(
     if on_error == "null":
         return parsed
     if on_error == "drop":
-        return parsed.where(is_finite)
+        return _keep(parsed, is_finite)
     if on_error == "fail":
         error = F.raise_error(F.expr("concat('node ', id, ' is not a finite two-dimensional point')"))
-        return parsed.where(F.when(is_finite, True).otherwise(error))
+        return _keep(parsed, F.when(is_finite, True).otherwise(error))
     raise ValueError(f"on_error must be 'fail', 'drop' or 'null', not {on_error!r}")
 
 
@@ -60,9 +60,13 @@ def check_nodes(nodes: DataFrame) -> DataFrame:
 def node_points(nodes: DataFrame, *columns: str) -> DataFrame:
     """The usable nodes as a point table with the extra `columns`. Repeated rows count once."""
     parsed = points_from_wkt(nodes.select("id", "geom", *columns).distinct(), on_error="null")
-    # A filter would be pushed below the shuffle, where it repeats the pattern for every comparison.
-    usable = F.when(on_globe(), F.array(F.struct("id", "x", "y", *columns)))
-    return flip_coordinates(parsed).select(F.inline(usable))
+    return _keep(flip_coordinates(parsed).select("id", "x", "y", *columns), on_globe())
+
+
+def rejected_nodes(nodes: DataFrame) -> DataFrame:
+    """Each unusable node once, with all its columns, the `reason` and the number of `copies` of its row."""
+    rejected = _keep(check_nodes(nodes).drop("x", "y"), F.isnotnull("reason"))
+    return rejected.groupBy(*rejected.columns).agg(F.count("*").alias("copies"))
 
 
 def select_by_id(points: DataFrame, max_id: int | None) -> DataFrame:
@@ -93,3 +97,8 @@ def shared_locations(points: DataFrame) -> DataFrame:
         )
         .where("n_nodes > 1")
     )
+
+
+def _keep(parsed: DataFrame, condition: Column) -> DataFrame:
+    """`where` for parsed columns. Spark would push a filter below the parsing, and so parse again."""
+    return parsed.select(F.inline(F.when(condition, F.expr("array(struct(*))"))))

@@ -84,13 +84,13 @@ def pad_boxes_until(
     Returns `box_id`, `n_steps`, the final bounds, `n_points` strictly inside and `satisfied`.
     One search counts the points that each step adds, so there is no loop.
     """
-    if step < 0 or max_steps < 0:
-        raise ValueError("step and max_steps must not be negative")
+    if k < 1 or step < 0 or max_steps < 0:
+        raise ValueError("k must be at least 1, and step and max_steps must not be negative")
     boxes = _bounds(boxes)
     shape = partial(Rectangles, margins=[steps * step for steps in range(max_steps + 1)])
-    parts = with_empty_parts(Places.of(points).index.totals(boxes, shape, boxes.columns), boxes)
+    parts = Places.of(points).index.totals(boxes.withColumn("need", F.lit(k)), shape, boxes.columns)
     grown = (
-        until_gathered(parts, ["box_id"], k)
+        until_gathered(with_empty_parts(parts, boxes), ["box_id"], k)
         .groupBy(*boxes.columns)
         .agg(F.max("grade").alias("last_step"), F.sum("weight").alias("n_points"))
         .withColumn("satisfied", F.col("n_points") >= k)

@@ -10,14 +10,16 @@ from geocloak.operators.geometry import haversine_distances
 from geocloak.operators.knn import knn_self_join
 from geocloak.operators.ordering import first_per_group
 from geocloak.operators.ranges import count_within_radius
+from geocloak.operators.skew import HotKeys
 from geocloak.sources.scratch import materialize
 
 
 def friend_distances(links: DataFrame, users: DataFrame) -> DataFrame:
     """Each distinct link between two of the users, with planar `distance`, its square `d2` and `km`."""
     pairs = links.select("user_id", "friend_id").distinct()
-    placed = pairs.join(users.selectExpr("id AS user_id", "x", "y"), "user_id")
-    measured = haversine_distances(placed, users.selectExpr("id AS friend_id", "x", "y"), "friend_id")
+    adders, friends = (users.selectExpr(f"id AS {end}", "x", "y") for end in ("user_id", "friend_id"))
+    placed = HotKeys(links, "user_id").join(pairs, adders)
+    measured = haversine_distances(placed, friends, "friend_id", hot=HotKeys(links, "friend_id"))
     d2 = squared_distance("x", "y", "other_x", "other_y").alias("d2")
     return measured.select("user_id", "friend_id", "km", "distance", d2)
 

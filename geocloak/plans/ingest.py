@@ -14,7 +14,7 @@ from geocloak.plans.inputs import export_nodes, output_folder, read_nodes, read_
 from geocloak.sources import database
 from geocloak.sources.nodes_csv import read_nodes_csv
 from geocloak.sources.results import write_results
-from geocloak.sources.scratch import materialize, materialize_and_measure
+from geocloak.sources.scratch import materialize
 from geocloak.sources.tables import read_table
 
 
@@ -44,16 +44,12 @@ def quarantine_bad_nodes(
     and rejected nodes at `<output>/counts`. If `strict`, any rejected node then raises ValueError.
     """
     output, nodes = output_folder(spark, output), read_table(spark, data_dir, "nodes")
-    checked, counts = materialize_and_measure(
-        points.check_nodes(nodes.groupBy(*nodes.columns).agg(F.count("*").alias("copies"))),
-        accepted="count(*) - count(reason)",
-        rejected="count(reason)",
-    )
-    rejected = write_results(checked.where("reason IS NOT NULL").drop("x", "y"), f"{output}/quarantine")
-    summary = spark.range(1).selectExpr(*(f"{count:d}L AS {name}" for name, count in counts.items()))
-    write_results(summary, f"{output}/counts")
-    if strict and counts["rejected"]:
-        raise ValueError(f"{counts['rejected']} nodes are unusable; see {output}/quarantine")
+    rejected = write_results(points.rejected_nodes(nodes), f"{output}/quarantine")
+    n_rejected = rejected.count()
+    counts = nodes.selectExpr(f"count(DISTINCT id) - {n_rejected} AS accepted", f"{n_rejected}L AS rejected")
+    write_results(counts, f"{output}/counts")
+    if strict and n_rejected:
+        raise ValueError(f"{n_rejected} nodes are unusable; see {output}/quarantine")
     return rejected.select("id", "geom", "reason", "copies")
 
 

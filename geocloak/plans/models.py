@@ -26,7 +26,9 @@ def learn_poi_categories(spark: SparkSession, data_dir: str, *, output: str | No
     predicted, decay = categories.predict_categories(pois.where(is_training), pois.where(~is_training))
     predicted = materialize(predicted.drop("x", "y"))
     score = predicted.where("category IS NOT NULL").selectExpr(
-        f"{decay}D AS decay", "count(*) AS n_held_out", "avg(int(category <=> predicted_category)) AS accuracy"
+        f"{decay}D AS decay",
+        "count(*) AS n_held_out",
+        "avg(int(category <=> predicted_category)) AS accuracy",
     )
     write_results(score, f"{output_folder(spark, output)}/score")
     return predicted.selectExpr("id AS poi_id", "category IS NOT NULL AS held_out", "predicted_category")
@@ -37,13 +39,14 @@ def learn_expansion_rounds(
 ) -> DataFrame:
     """Forecasts the doublings of the held-out users' squares, and saves the model at `<output>/model`."""
     output, pois = output_folder(spark, output), Places(read_pois(spark, data_dir))
-    squares = anonymity.squares_for(read_users(spark, data_dir), pois, k).select("id", *anonymity.SQUARE)
-    examples = materialize(square_growth.with_density_features(squares, pois, k))
-    model = square_growth.train(examples.where(~is_held_out()))
+    users = materialize(anonymity.squares_for(read_users(spark, data_dir), pois, k))
+    visible = users.select(*square_growth.START, F.when(~is_held_out(), users.rounds).alias("known_rounds"))
+    starts = materialize(square_growth.describe_starts(visible, pois, k))
+    model = square_growth.train(starts)
     if model:
         save_model(spark, model, f"{output}/model")
 
-    predicted = square_growth.predict(model, examples.where(is_held_out()))
+    predicted = square_growth.predict(model, starts, users.where(is_held_out()))
     error = "avg(abs(predicted_rounds - rounds)) AS mean_absolute_error"
     write_results(predicted.selectExpr("count(*) AS n_held_out", error), f"{output}/score")
     return predicted.selectExpr("id AS user_id", "rounds", "predicted_rounds")

@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 
 from geocloak.operators import sampling
+from geocloak.operators.skew import salted_join
 from geocloak.plans.inputs import SEED, output_folder, read_pois, read_reports
 from geocloak.sources.results import write_results
 from geocloak.sources.scratch import materialize
@@ -47,7 +48,7 @@ def sample_users_with_lookup(
     pois = read_pois(spark, data_dir)
     users = materialize(sampling.sample_users(pois, pois.count() if n is None else n, seed))
     lookup = write_results(sampling.location_lookup(users), f"{output_folder(spark, output)}/lookup")
-    return users.join(lookup, ["x", "y"]).select(*users.columns, "lookup_poi_id")
+    return salted_join(users, lookup, ["x", "y"]).select(*users.columns, "lookup_poi_id")
 
 
 def random_report_per_user(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:

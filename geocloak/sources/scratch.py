@@ -40,7 +40,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def materialize_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluates named SQL aggregates in the same pass over the rows."""
     observation = Observation()
-    columns = [F.expr(sql).alias(name) for name, sql in aggregates.items()]
+    columns = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
     return materialize(df.observe(observation, *columns)), observation.get
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from geocloak.functions.literals import array_sql
-from geocloak.sources.scratch import materialize, materialize_and_measure
+from geocloak.sources.scratch import materialize_and_measure
 from geocloak.spatial import packs, tasks
 from geocloak.spatial.tiling import MIN_SAMPLE_PER_TILE, Tiling
 
@@ -28,7 +28,7 @@ USUAL_TILE_POINTS = 1 << 18
 MAX_TILE_POINTS = 1 << 22
 
 # The probes of a busy tile are cut into slices of this size, and each slice gets a copy of the tile.
-MIN_SLICE_PROBES = 1 << 13
+MIN_SLICE_PROBES = 1 << 12
 MAX_SLICE_PROBES = 1 << 22
 BUSY_TILES_TRACKED = 1 << 13
 
@@ -131,14 +131,12 @@ class PointIndex:
         fields: list[T.StructField],
     ) -> DataFrame:
         """Gives each task one tile and then streams a slice of that tile's probes past it."""
-        if self._packs is None:
-            self._packs = materialize(self._pack_points())
         routed, slices = self._route(probes, shape)
         first, count = (f"{array_sql(a)}[tile]" for a in (np.cumsum(slices) - slices, slices))
         to_every_slice = f"explode(sequence({first}, {first} + {count} - 1)) AS task"
-        to_one_slice = f"{first} + pmod(hash(rows[0]), {count}) AS task"
-        both = self._packs.selectExpr(to_every_slice, "1 AS turn", "rows AS points").unionByName(
-            routed.selectExpr(to_one_slice, "2 AS turn", "rows AS probes"), allowMissingColumns=True
+        to_one_slice = f"{first} + pmod(hash(probes[0]), {count}) AS task"
+        both = self._packs.selectExpr(to_every_slice, "1 AS turn", "points").unionByName(
+            routed.selectExpr(to_one_slice, "2 AS turn", "probes"), allowMissingColumns=True
         )
         schema = T.StructType([*_fields(probes, keep), *fields])
         return (
@@ -148,32 +146,46 @@ class PointIndex:
         )
 
     def _pack_points(self) -> DataFrame:
-        schema = _pack_schema(_fields(self.points, self.points.columns))
+        schema = _pack_schema("points", _fields(self.points, self.points.columns))
         return self.points.mapInArrow(tasks.locator(self._tiling, self.axes), schema)
 
     def _route(self, probes: DataFrame, shape: tasks.MakeShape) -> tuple[DataFrame, np.ndarray]:
-        """Packs each probe for every tile that it reaches, and counts the slices of each tile."""
+        """Saves each probe in a pack for every tile that it reaches, and counts each tile's slices.
+
+        The first search packs the points in the same job, and later ones reuse those packs.
+        """
         fields = _fields(probes, [name for name in probes.columns if name != "limit"])
         fields += [T.StructField("limit", T.DoubleType()), T.StructField("sole", T.BooleanType())]
+        routed = probes.mapInArrow(
+            tasks.router(self._tiling, self._sample, shape), _pack_schema("probes", fields)
+        )
+        if self._packs is None:
+            routed = routed.unionByName(self._pack_points(), allowMissingColumns=True)
         # The sketch takes no weights, so a pack enters it with a chance in proportion to its size.
-        counted = f"if(pmod(xxhash64(rows[0]), {packs.PACK_ROWS}) < size(rows), tile, NULL)"
-        routed, load = materialize_and_measure(
-            probes.mapInArrow(tasks.router(self._tiling, self._sample, shape), _pack_schema(fields)),
-            total="coalesce(sum(size(rows)), 0)",
+        counted = f"if(pmod(xxhash64(probes[0]), {packs.PACK_ROWS}) < array_size(probes), tile, NULL)"
+        saved, load = materialize_and_measure(
+            routed,
+            total="coalesce(sum(array_size(probes)), 0)",
             busy=f"to_json(approx_top_k({counted}, {BUSY_TILES_TRACKED}, {BUSY_TILES_TRACKED}))",
         )
+        if self._packs is None:
+            self._packs = saved.where("points IS NOT NULL")
+        return saved.where("probes IS NOT NULL"), self._slices(load["total"], load["busy"])
+
+    def _slices(self, n_probes: int, busy_tiles: str | None) -> np.ndarray:
+        """Enough slices per tile that none has much more than one core's share of the probes."""
         by_tile = np.zeros(self._tiling.n_tiles)
-        for tile in json.loads(load["busy"] or "[]"):
-            if "item" in tile:
+        for tile in json.loads(busy_tiles or "[]"):
+            if tile.get("item") is not None:
                 by_tile[tile["item"]] = tile["count"] * packs.PACK_ROWS
-        fair_share = 1.5 * load["total"] / routed.sparkSession.sparkContext.defaultParallelism
-        per_slice = min(max(fair_share, MIN_SLICE_PROBES), MAX_SLICE_PROBES)
-        return routed, (by_tile // per_slice).astype(int) + 1
+        fair_share = n_probes / self.points.sparkSession.sparkContext.defaultParallelism
+        per_slice = min(max(1.5 * fair_share, MIN_SLICE_PROBES), MAX_SLICE_PROBES)
+        return (by_tile // per_slice).astype(int) + 1
 
 
 def _fields(df: DataFrame, columns: Sequence[str], prefix: str = "") -> list[T.StructField]:
     return [T.StructField(prefix + name, df.schema[name].dataType) for name in columns]
 
 
-def _pack_schema(fields: list[T.StructField]) -> T.StructType:
-    return T.StructType().add("tile", T.IntegerType()).add("rows", T.ArrayType(T.StructType(fields)))
+def _pack_schema(name: str, fields: list[T.StructField]) -> T.StructType:
+    return T.StructType().add("tile", T.IntegerType()).add(name, T.ArrayType(T.StructType(fields)))

@@ -1,7 +1,7 @@
 """Bundling the rows that go to one tile before they are shuffled.
 
 Spark's cost of checkpointing, shuffling and handing data to Python is mostly per row, so a search
-moves *packs*: rows of a `tile` and a short array of structs called `rows`.
+moves *packs*: rows of a `tile` and a short array of structs.
 """
 
 from collections.abc import Iterator
@@ -29,15 +29,15 @@ def in_blocks(batches: Batches, rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(block)
 
 
-def pack(batches: Batches) -> Batches:
-    """Turns rows with a `tile` column into packs of their other columns."""
+def pack(batches: Batches, name: str) -> Batches:
+    """Turns rows with a `tile` column into packs, whose array `name` holds the other columns."""
     for block in in_blocks(batches, BLOCK_ROWS):
         block = block.sort_by("tile")
         tile = block["tile"].to_numpy()
         starts = np.flatnonzero((np.arange(len(tile)) - np.searchsorted(tile, tile)) % PACK_ROWS == 0)
         rows = block.drop_columns("tile").to_struct_array().combine_chunks()
         offsets = np.append(starts, len(tile)).astype(np.int32)
-        yield pa.record_batch({"tile": tile[starts], "rows": pa.ListArray.from_arrays(offsets, rows)})
+        yield pa.record_batch({"tile": tile[starts], name: pa.ListArray.from_arrays(offsets, rows)})
 
 
 def unpack(packs: pa.ListArray) -> pa.RecordBatch:

@@ -31,8 +31,9 @@ class Shape:
     # Points up to this grade are found but do not count towards the need.
     free_grade = -1.0
 
-    def __init__(self, probes: Columns, size: int, top_grade: float):
-        self.limit = np.minimum(probes.get("limit", top_grade), np.full(size, top_grade, float))
+    def __init__(self, probes: Columns, centre: np.ndarray, top_grade: float):
+        self.centre = centre
+        self.limit = np.minimum(probes.get("limit", top_grade), np.full(centre.shape[1], top_grade, float))
         self.need = probes.get("need")
 
     def grade(self, rows: np.ndarray, coords: np.ndarray) -> np.ndarray:
@@ -48,8 +49,7 @@ class Balls(Shape):
     """Grades points by their squared planar distance from the probe."""
 
     def __init__(self, probes: Columns, centre: Sequence[str] = ("x", "y")):
-        self.centre = np.stack([probes[axis] for axis in centre])
-        super().__init__(probes, self.centre.shape[1], np.finfo(float).max)
+        super().__init__(probes, np.stack([probes[axis] for axis in centre]), np.finfo(float).max)
 
     def measure(self, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The grade at the given offsets from the centre. It never falls as an offset grows."""
@@ -143,14 +143,19 @@ class Rectangles(Shape):
         low = np.stack([probes["min_x"], probes["min_y"]])
         high = np.stack([probes["max_x"], probes["max_y"]])
         self.outlines = [(low - margin, high + margin) for margin in margins]
-        super().__init__(probes, low.shape[1], len(margins) - 1)
+        super().__init__(probes, (low + high) / 2.0, len(margins) - 1)
 
     def span(self, rows, low, high):
         near, far = np.zeros((2, len(rows)))
-        for outline in self.outlines:
-            start, end = (gather(corner, rows) for corner in outline)
-            near += ~((start < high) & (low < end)).all(axis=0)
-            far += ~((start < low) & (high < end)).all(axis=0)
+        # Grades beyond a probe's limit are all alike to it, so the counting stops there.
+        undecided = np.arange(len(rows))
+        for grade, (start, end) in enumerate(self.outlines):
+            start, end = gather(start, rows), gather(end, rows)
+            juts_out = ~((start < low) & (high < end)).all(axis=0)
+            near[undecided] += ~((start < high) & (low < end)).all(axis=0)
+            far[undecided] += juts_out
+            more = np.flatnonzero(juts_out & (grade < self.limit[rows]))
+            undecided, rows, low, high = undecided[more], rows[more], gather(low, more), gather(high, more)
         return near, far
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from geocloak.spatial.kdtree import PAIRS_AT_ONCE, Hits, KdTree, runs
+from geocloak.spatial.kdtree import PAIRS_AT_ONCE, Hits, KdTree
 from geocloak.spatial.packs import Batches, pack, unpack
 from geocloak.spatial.shapes import Balls, Columns, Shape
 from geocloak.spatial.tiling import Tiling
@@ -51,7 +51,7 @@ def locator(tiling: Tiling, axes: Sequence[str]):
         tile = tiling.locate(np.stack([points[axis] for axis in axes]), lots)
         return batch.append_column("tile", pa.array(tile, pa.int32()))
 
-    return lambda batches: pack(map(locate, batches))
+    return lambda batches: pack(map(locate, batches), "points")
 
 
 def router(tiling: Tiling, sample: KdTree | None, make_shape: MakeShape):
@@ -75,7 +75,7 @@ def router(tiling: Tiling, sample: KdTree | None, make_shape: MakeShape):
                 sole = np.bincount(probe)[probe] == 1
                 yield _extend(given, probe, {"limit": shape.limit[probe], "sole": sole, "tile": tile})
 
-    return lambda batches: pack(route(batches))
+    return lambda batches: pack(route(batches), "probes")
 
 
 def searcher(axes: Sequence[str], make_shape: MakeShape, keep: Sequence[str], report: Report):
@@ -101,7 +101,7 @@ def local_neighbors(axes: Sequence[str], k: int):
     """Makes the function that ranks the `k` nearest of each point within a partition of packs."""
 
     def search(batches: Batches) -> Batches:
-        point_batches = [unpack(batch["rows"]) for batch in batches]
+        point_batches = [unpack(batch["points"]) for batch in batches]
         if not point_batches:
             return
         points = pa.Table.from_batches(point_batches).sort_by([(c, "ascending") for c in (*axes, "id")])

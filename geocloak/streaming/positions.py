@@ -10,6 +10,7 @@ from geocloak.functions.times import utc_hour_start
 from geocloak.maintenance.squares import SquareTable
 from geocloak.operators.areas import join_areas
 from geocloak.operators.reports import latest_positions, square_exits, tracked_reports
+from geocloak.operators.skew import HotKeys, salted_join
 from geocloak.sources.scratch import materialize
 from geocloak.streaming.job import StreamJob, unseen
 
@@ -60,15 +61,13 @@ class AreaOccupancy(StreamJob):
         earlier = self._sightings.read(before=step)
         self._sightings.commit(step, unseen(batch, earlier, "report_id"))
 
-        fresh, visit = self._sightings.written_in(step), [*self._HOUR, "user_id"]
-        returning = earlier.join(fresh, visit, "left_semi").selectExpr(*visit, "true AS known").distinct()
-        added = (
-            fresh.groupBy(*visit)
-            .count()
-            .join(returning, visit, "left")
-            .selectExpr(*self._HOUR, "count AS n_reports", "bigint(known IS NULL) AS n_users")
+        visit = [*self._HOUR, "user_id"]
+        fresh = materialize(self._sightings.written_in(step).groupBy(*visit).count())
+        returning = earlier.select(*visit).distinct().join(fresh, visit, "left_semi")
+        added = fresh.join(returning.selectExpr("*", "true AS known"), visit, "left").selectExpr(
+            *self._HOUR, "count AS n_reports", "bigint(known IS NULL) AS n_users"
         )
-        so_far = self.counts.read(before=step).join(fresh, self._HOUR, "left_semi")
+        so_far = self.counts.read(before=step).join(fresh.select(*self._HOUR).distinct(), self._HOUR)
         totals = (F.sum(name).alias(name) for name in ("n_reports", "n_users"))
         self.counts.commit(step, so_far.unionByName(added).groupBy(*self._HOUR).agg(*totals))
 
@@ -96,25 +95,29 @@ class SquareExits(StreamJob):
         return tracked_reports(stream).select("report_id", "user_id", "reported_at", "x", "y")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        fresh = unseen(batch, self._visits.read(before=step), "report_id")
-        squares = self._squares.read().withColumnRenamed("id", "user_id")
-        self._visits.commit(step, fresh.join(squares, "user_id").withColumn("inside", in_square("x", "y")))
+        fresh = materialize(unseen(batch, self._visits.read(before=step), "report_id"))
+        placed = salted_join(fresh, self._squares.read().withColumnRenamed("id", "user_id"), "user_id")
+        self._visits.commit(step, placed.withColumn("inside", in_square("x", "y")))
+        self._correct_exits(step)
 
-        # Nothing changes before a user's earliest new report.
+    def result(self) -> DataFrame:
+        return self.exits.read()
+
+    def _correct_exits(self, step: int) -> None:
+        """Finds each user's exits anew from their earliest new report on. Nothing before it changes."""
         moment = "struct(reported_at, report_id)"
         starts = self._visits.written_in(step).groupBy("user_id").agg(F.expr(f"min({moment}) AS start"))
         starts, is_open = materialize(starts), F.expr(f"{moment} >= start")
-        visits = self._visits.read(before=step + 1).join(starts, "user_id")
+
+        visits = self._visits.read(before=step + 1)
+        by_user = HotKeys(visits, "user_id")
+        visits = by_user.join(visits, starts)
         last_settled = (
             visits.where(~is_open)
             .groupBy("user_id")
             .agg(F.expr("max(struct(reported_at, report_id, inside)) AS last"))
             .select("user_id", "last.*")
         )
-        sequence = materialize(visits.where(is_open).drop("start").unionByName(last_settled))
-
-        old = self.exits.read(before=step).join(starts, "user_id").where(is_open)
-        self.exits.commit_differences(step, self.exits.differences(old, square_exits(sequence)))
-
-    def result(self) -> DataFrame:
-        return self.exits.read()
+        new = square_exits(materialize(visits.where(is_open).drop("start").unionByName(last_settled)))
+        old = by_user.join(self.exits.read(before=step), starts).where(is_open)
+        self.exits.commit_differences(step, self.exits.differences(old, new))

@@ -38,7 +38,8 @@ BAD_GEOMETRIES = [
     "POINT(10 91)",
     "LINESTRING(" + "1 2," * 3000 + "1 2)",
 ]
-TAGS = [None, "", '"a"=>"b, c"', "ends in \\", '\\"', "two\nlines", "a\r\nb\rc", " x ", '""', "#", "λ" * 12000]
+TAGS = [None, "", '"a"=>"b, c"', "ends in \\", '\\"', "two\nlines", "a\r\nb\rc", " x "]
+TAGS += ['""', "#", "λ" * 12000]
 
 _TYPES = {
     "bigint": pa.int64(),
@@ -125,7 +126,8 @@ def _nodes(rng: random.Random, sites: list) -> list[tuple]:
 
 
 def _reports(rng: random.Random, users: list, sites: list) -> list[tuple]:
-    senders = [users[0]] * 200 + rng.choices(users, k=400) + [(None, *CROWDED, None), (999, 1.0, 1.0, None)] * 5
+    senders = [users[0]] * 200 + rng.choices(users, k=400)
+    senders += [(None, *CROWDED, None), (999, 1.0, 1.0, None)] * 5
     rows = []
     for report_id, (user_id, *home, _) in _with_ids(rng, senders):
         x, y = rng.choice([home, home, rng.choice(sites), rng.choice(sites + UNUSABLE * 9)])
@@ -133,7 +135,8 @@ def _reports(rng: random.Random, users: list, sites: list) -> list[tuple]:
         heading = rng.choice([None, math.inf, 0.0, 90.0, -45.0, 725.5, 180.0])
         speed = rng.choice([None, math.nan, 0.0, -0.001, 0.002, 3.0])
         rows.append((report_id, user_id, reported_at, _moment(rng), x, y, heading, speed))
-    rows.append((9_000_000_000, users[1][0], datetime(1969, 12, 31, 23, 30, tzinfo=UTC), START, 1.0, 1.0, 0.0, 0.0))
+    unset_clock = datetime(1969, 12, 31, 23, 30, tzinfo=UTC)
+    rows.append((9_000_000_000, users[1][0], unset_clock, START, 1.0, 1.0, 0.0, 0.0))
     return _with_repeats(rng, rows)
 
 

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from geocloak.operators import places
+from geocloak.operators import places, skew
 from geocloak.session import get_session
 from geocloak.sources import stored
 from geocloak.spatial import index, packs
@@ -48,6 +48,7 @@ def small_limits():
         patch.setattr(index, "MIN_SLICE_PROBES", 60)
         patch.setattr(packs, "PACK_ROWS", 4)
         patch.setattr(places, "BUCKET_POINTS", 40)
+        patch.setattr(skew, "MIN_HOT_ROWS", 10)
         patch.setattr(stored, "STEPS_PER_FULL_COPY", 2)
         yield
 

@@ -12,12 +12,8 @@ from tests.compare import rows
 
 pytestmark = pytest.mark.usefixtures("small_limits")
 
-TWELVE = dict(
-    enumerate(
-        [(0, 0), (10, 1), (3, 9), (21, 20), (2, 1), (3, 2), (11, 4), (5, 8), (18, 16), (13, 5), (6, 12), (12, 6)],
-        start=1,
-    )
-)
+TWELVE = {1: (0, 0), 2: (10, 1), 3: (3, 9), 4: (21, 20), 5: (2, 1), 6: (3, 2)}
+TWELVE |= {7: (11, 4), 8: (5, 8), 9: (18, 16), 10: (13, 5), 11: (6, 12), 12: (12, 6)}
 
 
 def test_four_users_among_twelve_points(spark):
@@ -26,7 +22,8 @@ def test_four_users_among_twelve_points(spark):
     squares = anonymity.squares_for(points.where("id <= 4"), pois, k=3)
     expected = [(1, 5, 5, 1), (2, 7, 10, 0), (3, 8, 5, 3), (4, 9, 25, 4)]
     assert rows(squares.select("id", "anchor_id", "d2", "rounds")) == expected
-    sets = anonymity.anonymity_sets(squares, pois).groupBy("user_id").agg(F.sort_array(F.collect_list("poi_id")))
+    sets = anonymity.anonymity_sets(squares, pois)
+    sets = sets.groupBy("user_id").agg(F.sort_array(F.collect_list("poi_id")))
     assert [ids for _, ids in rows(sets)] == [[1, 5, 6], [7, 10, 12], [3, 8, 11], [4, 7, 8, 9, 10, 11, 12]]
     assert [pending for *_, pending in rows(audits.expansion_profile(squares))] == [3, 2, 2, 1, 0]
 
@@ -66,7 +63,9 @@ def test_square_bounds(spark):
     assert rows(anonymity.expand_squares(first, 2).select(*Box())) == [(-2, -2, 2, 2)]
 
 
-@pytest.mark.parametrize(("boundary", "expected"), [("exclude", [(1, 2), (3, 1)]), ("include", [(1, 1), (3, 0)])])
+@pytest.mark.parametrize(
+    ("boundary", "expected"), [("exclude", [(1, 2), (3, 1)]), ("include", [(1, 1), (3, 0)])]
+)
 def test_points_on_an_edge_or_corner(spark, boundary, expected):
     pois = to_frame(spark, {1: (0, 0), 2: (2, 0), 3: (50, 50), 4: (51, 51)})
     drawn = anonymity.assign_surrogates(pois.where("id IN (1, 3)"), pois, 2, seed=1, boundary=boundary)

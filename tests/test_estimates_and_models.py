@@ -26,7 +26,8 @@ def squares(sample_dir):
 
 def kth_distances(points: brute.Points, k: int) -> dict[int, float]:
     x, y = np.array(list(points.values())).T.copy()
-    return {i: math.sqrt(np.partition((x - a) ** 2 + (y - b) ** 2, k - 1)[k - 1]) for i, (a, b) in points.items()}
+    squared = ((x - a) ** 2 + (y - b) ** 2 for a, b in points.values())
+    return {i: math.sqrt(np.partition(d2, k - 1)[k - 1]) for i, d2 in zip(points, squared)}
 
 
 def test_approximate_neighbors(spark, either_dir):
@@ -53,7 +54,10 @@ def test_box_estimates_err_only_near_the_edges(spark, either_dir):
 
 def test_size_quantiles(spark, sample_dir, squares):
     users, pois = brute.load(sample_dir, "users"), brute.load(sample_dir, "points")
-    sizes = sorted(math.dist(users[u], pois[s.anchor_id]) * 2 ** ((s.rounds - 1) / 2) for u, s in squares.items())
+    sizes = sorted(
+        math.dist(users[user], pois[square.anchor_id]) * 2 ** ((square.rounds - 1) / 2)
+        for user, square in squares.items()
+    )
     found = rows(audits.approx_square_size_quantiles(spark, sample_dir))
     assert [row[:2] for row in found] == [(pct, len(sizes)) for pct in audits.PERCENTS]
     for pct, n_users, half_side in found:
@@ -80,12 +84,14 @@ def test_categories_are_predicted_about_as_well_as_by_the_nearest_poi(spark, sam
     category = dict(rows(run_sql("SELECT poi_id, category FROM pois", sample_dir)))
     training = {poi: at for poi, at in pois.items() if category[poi] is not None and poi % 5}
     found = rows(models.learn_poi_categories(spark, sample_dir, output=str(tmp_path)))
-    assert [row[:2] for row in found] == [(p, category[p] is not None) for p in sorted(pois.keys() - training.keys())]
+    others = sorted(pois.keys() - training.keys())
+    assert [row[:2] for row in found] == [(poi, category[poi] is not None) for poi in others]
     assert {predicted for *_, predicted in found} <= {category[poi] for poi in training}
 
     accuracy = statistics.mean(category[poi] == predicted for poi, held_out, predicted in found if held_out)
     nearest = brute.neighbors({poi: pois[poi] for poi, held_out, _ in found if held_out}, training, 1)
-    assert accuracy >= 0.97 * statistics.mean(category[poi] == category[other] for poi, [other] in nearest.items())
+    by_nearest = statistics.mean(category[poi] == category[other] for poi, [other] in nearest.items())
+    assert accuracy >= 0.97 * by_nearest
     assert read_results(spark, f"{tmp_path}/score").first().accuracy == pytest.approx(accuracy)
 
 
@@ -105,9 +111,10 @@ def test_trained_attacker_beats_averaging(spark, sample_dir, tmp_path):
     found = models.learn_location_attack(spark, sample_dir, output=str(tmp_path)).collect()
     assert len({row.user_id for row in found}) == len(found) and all(row.user_id % 5 == 0 for row in found)
     for row in found:
-        assert row.miss_km == pytest.approx(brute.kilometres(users[row.user_id], (row.guess_x, row.guess_y)), abs=1e-9)
+        miss = brute.kilometres(users[row.user_id], (row.guess_x, row.guess_y))
+        assert row.miss_km == pytest.approx(miss, abs=1e-9)
     seen = [row for row in found if row.n_reports]
     assert len(seen) < len(found)
-    learnt, averaged = (statistics.median(row[name] for row in seen) for name in ("miss_km", "averaging_miss_km"))
-    assert learnt < 0.8 * averaged
+    averaged = statistics.median(row.averaging_miss_km for row in seen)
+    assert statistics.median(row.miss_km for row in seen) < 0.8 * averaged
     assert read_results(spark, f"{tmp_path}/score").count() == 2

@@ -37,7 +37,9 @@ def test_great_circle_distances(spark):
 
 def test_hilbert_curve_visits_every_cell_by_single_steps(spark):
     cells = spark.range(1 << 20).selectExpr("id div 1024 AS i", "id % 1024 AS j")
-    centres = cells.selectExpr("*", "(i + 0.5D) * 360 / 1024 - 180 AS x", "(j + 0.5D) * 360 / 1024 - 180 AS y")
+    centres = cells.selectExpr(
+        "*", "(i + 0.5D) * 360 / 1024 - 180 AS x", "(j + 0.5D) * 360 / 1024 - 180 AS y"
+    )
     path = with_hilbert_key(centres, steps=2).select("key", "i", "j").toArrow().sort_by("key")
     assert np.array_equal(path["key"], np.arange(1 << 20))
     assert (np.abs(np.diff(path["i"])) + np.abs(np.diff(path["j"])) == 1).all()

@@ -20,7 +20,8 @@ def test_order_operators_across_partitions(spark, many_partitions):
     assert total == 900 and rows(positioned.select("id", "position")) == [(i, 899 - i) for i in range(900)]
     assert rows(ordering.lower_median(table, "kind", "value", "id")) == [(0, -451), (1, -450)]
     lagged = table.selectExpr("id", "lag(id) OVER (PARTITION BY kind ORDER BY value) AS earlier")
-    assert rows(ordering.with_previous(table, "kind", ["value"]).selectExpr("id", "previous.id AS earlier")) == rows(lagged)
+    linked = ordering.with_previous(table, "kind", ["value"])
+    assert rows(linked.selectExpr("id", "previous.id AS earlier")) == rows(lagged)
 
 
 def test_sample_has_its_exact_size_and_true_coordinates(spark, tables):

@@ -22,7 +22,8 @@ def failing(df):
 
 @pytest.mark.parametrize("format", ["parquet", "orc", "json", "csv"])
 def test_results_come_back_unchanged(spark, tmp_path, format):
-    lists = spark.sql("""FROM VALUES (1L, array(2L, 3L), 0.1D, 'a,"b'), (2, array(), NULL, '') t(a, b, c, d)""")
+    values = [(1, [2, 3], 0.1, 'a,"b'), (2, [], None, "")]
+    lists = spark.createDataFrame(values, "id bigint, others array<bigint>, reach double, name string")
     assert rows(write_results(lists, str(tmp_path), format)) == rows(lists)
 
 
@@ -41,7 +42,7 @@ def test_a_rerun_replaces_a_result_and_a_failed_run_does_not(spark, tmp_path):
     ("job", "table", "key"),
     [(ingest.load_nodes_csv, "points", "id"), (neighbors.export_neighbor_lists, "lists", "user_id")],
 )
-def test_exports_are_sorted_within_and_across_files(spark, tables, tmp_path, many_partitions, job, table, key):
+def test_exports_are_sorted_across_files(spark, tables, tmp_path, many_partitions, job, table, key):
     job(spark, tables, output=str(tmp_path))
     files = sorted(Path(current_version(spark, f"{tmp_path}/{table}").removeprefix("file:")).glob("part-*"))
     keys = [value for file in files for value in pq.read_table(file)[key].to_pylist()]

@@ -41,9 +41,10 @@ def rough_ride(spark, tables, tmp_path):
             write(*arguments)
             raise RuntimeError("stopped on purpose")
 
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        with pytest.MonkeyPatch.context() as patch:
             patch.setattr(StoredTable, "_write", write_and_stop)
-            job.catch_up(inbox.stream())
+            with pytest.raises(StreamingQueryException, match="on purpose"):
+                job.catch_up(inbox.stream())
         job = make_job(str(tmp_path))
         job.catch_up(inbox.stream())
         return job

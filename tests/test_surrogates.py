@@ -90,7 +90,8 @@ def test_matched_pairs(spark, tables, users, drawn, moved):
 
 def test_account_precision(spark, tables, users, moved):
     hits, expected = sum(brute.hits(users, moved, 5).values()), 5 * len(users)
-    assert rows(studies.account_precision(spark, tables)) == [(expected, hits, pytest.approx(hits / expected))]
+    score = studies.account_precision(spark, tables)
+    assert rows(score) == [(expected, hits, pytest.approx(hits / expected))]
 
 
 def test_precision_without_self(spark, tables, users, moved):
@@ -115,7 +116,8 @@ def test_random_offsets(spark, tables, users):
     found = rows(studies.random_offset_precision(spark, tables))
     shifted = {user: (x, y) for user, x, y, *_ in found}
     assert [math.dist(users[user], shifted[user]) for user in users] == pytest.approx([0.001] * len(users))
-    brute.assert_uniform([2 * (x > users[u][0]) + (y > users[u][1]) for u, (x, y) in shifted.items()], range(4))
+    quadrants = [2 * (x > users[user][0]) + (y > users[user][1]) for user, (x, y) in shifted.items()]
+    brute.assert_uniform(quadrants, range(4))
     hits = brute.hits(users, shifted, 5)
     assert [row[3:] for row in found] == [(hits[user], hits[user] / 5) for user in sorted(users)]
 
@@ -129,7 +131,8 @@ def test_study_compares_tie_inclusive_lists(spark, tables, tmp_path, pois):
     hits, truth = brute.hits(homes, hidden, 5, all_ties=True), brute.neighbors(homes, homes, 5, all_ties=True)
     assert [(row[0], *row[3:]) for row in found] == [(u, hits[u], len(truth[u])) for u in range(300)]
     total, size = sum(hits.values()), sum(map(len, truth.values()))
-    assert rows(read_results(spark, f"{tmp_path}/score")) == [(300, total, size, 1500, total / 1500, total / size)]
+    score = read_results(spark, f"{tmp_path}/score")
+    assert rows(score) == [(300, total, size, 1500, total / 1500, total / size)]
 
 
 def test_precision_by_level_and_length(spark, tables, tmp_path, users, pois):

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from geocloak.spatial import kdtree, shapes
-from geocloak.spatial.kdtree import KdTree, runs
+from geocloak.spatial.kdtree import KdTree
 from geocloak.spatial.tiling import MIN_SAMPLE_PER_TILE, Tiling
 
 N_PROBES = 25
