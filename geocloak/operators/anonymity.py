@@ -51,8 +51,10 @@ def nearest_distinct_poi(
     found = Places.of(pois).index.pairs(
         users.withColumn("need", F.lit(1)), PuncturedBalls, users.columns, ("id", "x", "y", "weight")
     )
+    # A tile finds a row or two per user, which is not worth aggregating before the shuffle.
     anchors = (
-        found.groupBy(*users.columns)
+        found.repartition("id")
+        .groupBy(*users.columns)
         .agg(
             F.expr("min(struct(grade, point_id, point_x, point_y)) FILTER (WHERE grade > 0) AS best"),
             F.expr("sum(if(point_x = x AND point_y = y, point_weight, 0)) AS n_at_position"),

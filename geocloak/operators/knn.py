@@ -56,17 +56,24 @@ def knn_join(
 
     need = k if include_self else k + 1
     if ties == "id":
-        found, order = _candidates(queries, targets, need, metric, within), ["d2", "target_id"]
+        found = _candidates(queries, targets, need, metric, within)
     else:
         places = Places(targets)
-        expanded = places.expand(nearest_places(queries, places, need, metric)).drop("point_weight")
-        found, order = _name_targets(expanded, []), ["d2"]
-    if not include_self:
-        found = found.where("query_id != target_id").drop("rank")
-    if "rank" not in found.columns:
-        rank = F.rank().over(Window.partitionBy(*_query_key(queries)).orderBy(*order))
-        found = found.withColumn("rank", rank).where(f"rank <= {k:d}")
-    return found.selectExpr("*", "sqrt(d2) AS distance")
+        expanded = places.expand(nearest_places(queries, places, need, metric))
+        found = _name_targets(expanded.drop("point_weight"), [])
+    found = found.selectExpr("*", "sqrt(d2) AS distance")
+    if ties == "all" and include_self:
+        return found
+
+    by_query = Window.partitionBy(*_query_key(queries))
+    if ties == "id":
+        rank = F.row_number().over(by_query.orderBy("d2", "target_id"))
+    else:
+        rank = F.rank().over(by_query.orderBy("d2"))
+    eligible = found if include_self else found.where("query_id != target_id")
+    # The tiles have cut their lists already. Shuffling first spares Spark's attempt to do so again,
+    # and lets later steps group by the query without another shuffle.
+    return eligible.repartition("query_id").withColumn("rank", rank).where(f"rank <= {k:d}")
 
 
 def nearest_places(queries: DataFrame, places: Places, k: int, metric: Metric = "euclidean") -> DataFrame:

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoints hold true positions, so Spark should drop them as soon as they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams keep state for every user, which need not fit into memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Without a byte limit, Spark need not measure an Arrow batch after each row. The row limit remains.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     # A row costs much more time than space here, so small partitions are still worth their own core.

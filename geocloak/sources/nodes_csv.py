@@ -9,7 +9,7 @@ from geocloak.sources.tables import SCHEMAS
 
 # Standard CSV: a quote is escaped by doubling it, and a quoted value may span lines. A backslash is
 # an ordinary character, and white space belongs to the value.
-CSV_DIALECT = {
+_DIALECT = {
     "header": "true",
     "sep": ",",
     "escape": '"',
@@ -18,8 +18,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+WRITE_OPTIONS = {**_DIALECT, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 READ_OPTIONS = {
-    **CSV_DIALECT,
+    **_DIALECT,
     # A header that does not match the declared schema is an error, not a silent shift of the columns.
     "enforceSchema": "false",
     # A missing value is null in any case. By default, a quoted empty string would be null too.
@@ -39,8 +41,11 @@ def read_nodes_csv(spark: SparkSession, path: str, schema: str | None = SCHEMAS[
 
 
 def write_nodes_csv(nodes: DataFrame, path: str) -> None:
-    """Exports nodes to a new folder, in enough files for every core to read one."""
+    """Exports nodes to a new folder, in enough files for every core to read one.
+
+    Every value survives the trip, except that Spark's CSV writer leaves out NUL characters.
+    """
     cores = nodes.sparkSession.sparkContext.defaultParallelism
     if nodes.rdd.getNumPartitions() < cores:
         nodes = nodes.repartition(cores)
-    write_once(nodes).save(path, "csv", compression="gzip", **CSV_DIALECT)
+    write_once(nodes).save(path, "csv", compression="gzip", **WRITE_OPTIONS)

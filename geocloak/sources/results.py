@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geocloak.sources.folders import complete_folders, list_paths, write_once
-from geocloak.sources.nodes_csv import CSV_DIALECT, READ_OPTIONS
+from geocloak.sources.nodes_csv import READ_OPTIONS, WRITE_OPTIONS
 
 _VERSIONS = "version-" + "[0-9]" * 6
 
@@ -23,7 +23,7 @@ def write_results(df: DataFrame, path: str, format: str = "parquet") -> DataFram
     """
     folder = next_version(df.sparkSession, path)
     flat = df.withColumns({name: F.to_json(name) for name in _as_json(df.schema, format)})
-    write_once(flat).save(folder, format, **(CSV_DIALECT if format == "csv" else {}))
+    write_once(flat).save(folder, format, **(WRITE_OPTIONS if format == "csv" else {}))
     return _read(df.sparkSession, folder, format, df.schema)
 
 

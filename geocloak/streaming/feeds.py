@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,6 @@ def backfill(job: StreamJob, inbox: Inbox, history: DataFrame, arrival: str, bat
     shares = [batch / batches for batch in range(1, batches)]
     cuts = history.select(order.alias("order")).approxQuantile("order", shares, 0.01)
     edges = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    for start, end in zip(edges, edges[1:]):
+    for start, end in pairwise(edges):
         inbox.deliver(history.where((order > start) & (order <= end)))
         job.catch_up(inbox.stream())

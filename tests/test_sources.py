@@ -1,5 +1,6 @@
 """Files, databases, published results and stored tables."""
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 
 from geocloak.plans import ingest, neighbors
 from geocloak.sources import database
-from geocloak.sources.nodes_csv import read_nodes_csv
+from geocloak.sources.nodes_csv import read_nodes_csv, write_nodes_csv
 from geocloak.sources.results import current_version, read_results, write_results
 from geocloak.sources.stored import StoredTable
+from geocloak.sources.tables import SCHEMAS
 from tests import brute
-from tests.awkward import BAD_GEOMETRIES
-from tests.compare import rows
+from tests.awkward import BAD_GEOMETRIES, START
+from tests.compare import assert_same, rows
 
 
 def failing(df):
@@ -57,6 +59,19 @@ def test_strict_validation_fails_after_reporting(spark, tables, tmp_path):
     assert {"tags", "tstamp", "reason"} <= set(read_results(spark, f"{tmp_path}/quarantine").columns)
 
 
+def test_any_mix_of_special_characters_survives_the_export(spark, tmp_path):
+    rng = random.Random(1)
+
+    def made_up_text() -> str:
+        return "".join(rng.choices('"",\\\n\r \t#a\ufeff\u2028', k=rng.randint(0, 6)))
+
+    instant = START.replace(microsecond=123456)
+    records = [(i, 1, None, instant, 1, made_up_text(), made_up_text()) for i in range(5000)]
+    nodes = spark.createDataFrame(records, SCHEMAS["nodes"])
+    write_nodes_csv(nodes, f"{tmp_path}/export")
+    assert_same(read_nodes_csv(spark, f"{tmp_path}/export"), nodes)
+
+
 def test_a_header_that_contradicts_the_schema_is_an_error(spark, tmp_path):
     (tmp_path / "nodes.csv").write_text("geom,id\nPOINT(1 2),3\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
