@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from geocloak.functions.randomness import random_fraction
 from geocloak.operators.knn import knn_join
-from geocloak.operators.skew import salted_join
 from geocloak.sources.scratch import materialize_and_measure
 
 VOTERS = 7
@@ -26,24 +25,21 @@ def predict_categories(labelled: DataFrame, unlabelled: DataFrame) -> tuple[Data
     The decay that best predicts the `category` of the latter from their neighbours is used for the
     former. Without labelled POIs, the predictions are null.
     """
-    # Categories travel through the search as hashes. A voter's id leads back to the text.
-    voters = labelled.selectExpr("id", "x", "y", "xxhash64(category) AS label")
+    voters = labelled.select("id", "x", "y", "category")
     validation = voters.where(random_fraction("validation", 0, "id") * voters.count() < VALIDATION_POIS)
     asking = validation.unionByName(unlabelled.select("id", "x", "y"), allowMissingColumns=True)
 
     # Whole numbers add up to the same in any order.
     support = (F.expr(f"sum(bigint(1e6 * pow({decay}, rank))) AS {name}") for name, decay in DECAYS.items())
-    winners = (F.expr(f"max(struct({name}, -rank, target_label, target_id)) AS {name}") for name in DECAYS)
+    winners = (F.expr(f"max_by(target_category, struct({name}, -rank)) AS {name}") for name in DECAYS)
     elected, correct = materialize_and_measure(
         knn_join(asking, voters, VOTERS, include_self=False)
-        .groupBy("query_id", "label", "target_label")
-        .agg(F.min("rank").alias("rank"), F.min("target_id").alias("target_id"), *support)
-        .groupBy("query_id", "label")
+        .groupBy("query_id", "category", "target_category")
+        .agg(F.min("rank").alias("rank"), *support)
+        .groupBy("query_id", "category")
         .agg(*winners),
-        **{name: f"count_if({name}.target_label = label)" for name in DECAYS},
+        **{name: f"count_if({name} = category)" for name in DECAYS},
     )
     best = max(DECAYS, key=correct.get)
-    chosen = elected.where("label IS NULL").selectExpr("query_id AS id", f"{best}.target_id")
-    texts = labelled.selectExpr("id AS target_id", "category AS predicted_category")
-    predictions = salted_join(chosen, texts, "target_id").drop("target_id")
+    predictions = elected.selectExpr("query_id AS id", f"{best} AS predicted_category")
     return unlabelled.join(predictions, "id", "left"), DECAYS[best]

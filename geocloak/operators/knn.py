@@ -35,15 +35,15 @@ def knn_join(
     """The exact `k` nearest targets of every query point, or all if there are fewer.
 
     Returns `query_id`, the query's extra columns, `target_id`, the target's `x` and `y`, its extra
-    numeric columns as `target_<name>`, `distance`, its square `d2`, and `rank` from 1. Queries may
-    share an id if an extra column of type int or string tells them apart.
+    columns as `target_<name>`, `distance`, its square `d2`, and `rank` from 1. Queries may
+    share an id if their extra columns tell them apart.
 
     Args:
         metric: "great_circle" takes x as latitude and gives kilometres; the others are planar.
         ties: "id" lets the lower target id win. "all" keeps every target with fewer than `k`
             strictly nearer ones, and gives equal distances equal ranks.
         include_self: whether the target with the query's own id is eligible.
-        within: an int column of both tables. Only rows that agree in it are neighbours, so many
+        within: an integer column of both tables. Only rows that agree in it are neighbours, so many
             independent searches, such as one per day, run as a single job.
     """
     _check(k, ties)
@@ -51,8 +51,6 @@ def knn_join(
         raise ValueError(f"metric must be one of {sorted(_SHAPES)}, not {metric!r}")
     if ties == "all" and (within or metric == "great_circle" or _extras(targets)):
         raise ValueError("ties='all' needs a planar metric and targets with only id, x and y")
-    if within and (within, "int") not in queries.dtypes:
-        raise ValueError(f"within must name an int column, not {within!r}")
 
     need = k if include_self else k + 1
     if ties == "id":
@@ -60,12 +58,12 @@ def knn_join(
     else:
         places = Places(targets)
         expanded = places.expand(nearest_places(queries, places, need, metric))
-        found = _name_targets(expanded.drop("point_weight"), [])
+        found = _name_targets(expanded.drop("point_weight"))
     found = found.selectExpr("*", "sqrt(d2) AS distance")
     if ties == "all" and include_self:
         return found
 
-    by_query = Window.partitionBy(*_query_key(queries))
+    by_query = Window.partitionBy("query_id", *_extras(queries))
     if ties == "id":
         rank = F.row_number().over(by_query.orderBy("d2", "target_id"))
     else:
@@ -86,7 +84,7 @@ def nearest_places(queries: DataFrame, places: Places, k: int, metric: Metric =
     probes = queries.withColumnRenamed("id", "query_id").withColumn("need", F.lit(k))
     keep = ["query_id", *_extras(queries)]
     found = places.index.pairs(probes, _SHAPES[metric], keep, ("id", "x", "y", "weight"))
-    outwards = Window.partitionBy(*_query_key(queries)).orderBy("grade")
+    outwards = Window.partitionBy(*keep).orderBy("grade")
     weight = F.sum("point_weight")
     nearer = weight.over(outwards) - weight.over(outwards.rangeBetween(0, 0))
     ranked = found.withColumn("rank", nearer + 1).where(f"rank <= {k:d}")
@@ -187,31 +185,27 @@ def _candidates(
 
     # Of the targets at one location, only the k lowest ids can be anyone's neighbours.
     eligible = first_per_group(targets, ["x", "y", *_listed(within)], ["id"], k).drop("rank")
-    index = PointIndex(eligible.withColumns(axes), list(axes))
+    extras = {name: f"target_{name}" for name in _extras(targets) if name != within}
+    index = PointIndex(eligible.withColumns(axes).withColumnsRenamed(extras), list(axes))
     probes = queries.withColumns(probe_columns | axes).drop("id")
-    extras = [name for name in _extras(targets) if name != within]
     shape = partial(_SHAPES[metric], centre=list(axes))
-    found = _name_targets(index.pairs(probes, shape, keep, ["id", "x", "y", *extras]), extras)
+    found = _name_targets(index.pairs(probes, shape, keep, ["id", "x", "y", *extras.values()]))
     if metric != "great_circle":
         return found
     measured = found.withColumn("km", great_circle_km("query_x", "query_y", "x", "y"))
     return measured.selectExpr("* EXCEPT (query_x, query_y, km, d2)", "km * km AS d2")
 
 
-def _name_targets(found: DataFrame, extras: list[str]) -> DataFrame:
-    names = {"grade": "d2", "point_x": "x", "point_y": "y"}
-    return found.withColumnsRenamed(names | {f"point_{c}": f"target_{c}" for c in ("id", *extras)})
+def _name_targets(found: DataFrame) -> DataFrame:
+    extras = {name: name.removeprefix("point_") for name in found.columns if name.startswith("point_target_")}
+    names = {"grade": "d2", "point_id": "target_id", "point_x": "x", "point_y": "y"}
+    return found.withColumnsRenamed(names | extras)
 
 
 def _extras(points: DataFrame) -> list[str]:
     return [name for name in points.columns if name not in ("id", "x", "y")]
 
 
-def _query_key(queries: DataFrame) -> list[str]:
-    labels = [name for name, kind in queries.dtypes if kind in ("int", "string")]
-    return ["query_id", *(name for name in labels if name != "id")]
-
-
 def _listed(column: str | None) -> list[str]:
     return [column] if column else []
 

@@ -30,7 +30,7 @@ def range_count(points: DataFrame, box: Box) -> DataFrame:
 
 
 def containment_join(boxes: DataFrame, points: DataFrame, boundary: Boundary = "exclude") -> DataFrame:
-    """Pairs every box with every point inside it: `box_id` and the point's numeric columns."""
+    """Pairs every box with every point inside it: `box_id` and the point's columns."""
     shape = ClosedRectangles if includes_edges(boundary) else Rectangles
     found = PointIndex(points).pairs(_bounds(boxes), shape, ["box_id"], points.columns)
     return found.selectExpr("box_id", *(f"point_{name} AS {name}" for name in points.columns))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-# A key is hot if it has more than this many rows and more than 1 / MAX_HOT_KEYS of all rows.
+# Up to MAX_HOT_KEYS of the keys with more than MIN_HOT_ROWS rows are salted.
 MIN_HOT_ROWS = 1 << 11
-MAX_HOT_KEYS = 1 << 12
+MAX_HOT_KEYS = 256
 MAX_SALTS = 1 << 14
 
+# Keys are counted in a sample that holds about this many rows of a barely hot key.
+_SAMPLED_ROWS = 16
+
 
 class HotKeys:
-    """The most frequent join keys of a table, found with one pass of a sketch of bounded size.
+    """The most frequent join keys of a table. They decide how a join is spread, never its result.
 
     Adaptive execution splits a skewed join only in some plan shapes; salting works in all of them.
     """
@@ -22,17 +26,14 @@ class HotKeys:
         self._on = [on] if isinstance(on, str) else list(on)
         types = dict(rows.dtypes)
         key = f"xxhash64({', '.join(f'CAST({name} AS {types[name]})' for name in self._on)})"
-        sketch = f"approx_top_k({key}, {MAX_HOT_KEYS}, {8 * MAX_HOT_KEYS})"
-        threshold = f"greatest(count(*) / {MAX_HOT_KEYS}, {MIN_HOT_ROWS})"
-        hot = (
-            rows.selectExpr(f"{sketch} AS keys", f"{threshold} AS threshold")
-            .selectExpr("inline(filter(keys, key -> key.count > threshold))")
-            .collect()
-        )
-        self._salts = None
-        if hot:
-            count = min(4 * max(row["count"] for row in hot) // MIN_HOT_ROWS, MAX_SALTS)
-            self._salts = f"if({key} IN ({', '.join(str(row.item) for row in hot)}), {count}, 1)"
+        sample = rows.selectExpr(f"{key} AS key").sample(min(_SAMPLED_ROWS / MIN_HOT_ROWS, 1.0), seed=0)
+        frequent = sample.groupBy("key").count().where(f"count > {_SAMPLED_ROWS}")
+
+        by_salts = defaultdict(list)
+        for hot_key, count in frequent.orderBy("count", ascending=False).limit(MAX_HOT_KEYS).collect():
+            by_salts[min(1 << count.bit_length(), MAX_SALTS)].append(str(hot_key))
+        cases = " ".join(f"WHEN {key} IN ({', '.join(keys)}) THEN {n}" for n, keys in by_salts.items())
+        self._salts = f"CASE {cases} ELSE 1 END" if cases else None
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join that spreads the `rows` of each hot key and copies its `lookup` rows."""

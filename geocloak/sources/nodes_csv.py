@@ -41,11 +41,8 @@ def read_nodes_csv(spark: SparkSession, path: str, schema: str | None = SCHEMAS[
 
 
 def write_nodes_csv(nodes: DataFrame, path: str) -> None:
-    """Exports nodes to a new folder, in enough files for every core to read one.
+    """Exports nodes to a new folder, in files of similar size that can be read in parallel.
 
     Every value survives the trip, except that Spark's CSV writer leaves out NUL characters.
     """
-    cores = nodes.sparkSession.sparkContext.defaultParallelism
-    if nodes.rdd.getNumPartitions() < cores:
-        nodes = nodes.repartition(cores)
-    write_once(nodes).save(path, "csv", compression="gzip", **WRITE_OPTIONS)
+    write_once(nodes.hint("rebalance")).save(path, "csv", compression="gzip", **WRITE_OPTIONS)

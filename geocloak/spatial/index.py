@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import copy
-import json
 import math
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geocloak.functions.literals import array_sql
-from geocloak.sources.scratch import materialize_and_measure
-from geocloak.spatial import packs, tasks
+from geocloak.sources.scratch import materialize, materialize_and_measure
+from geocloak.spatial import tasks
 from geocloak.spatial.tiling import MIN_SAMPLE_PER_TILE, Tiling
 
 # Only a sample leaves the executors, and only it and the tiles' borders are sent back to them.
@@ -30,7 +31,8 @@ MAX_TILE_POINTS = 1 << 22
 # The probes of a busy tile are cut into slices of this size, and each slice gets a copy of the tile.
 MIN_SLICE_PROBES = 1 << 12
 MAX_SLICE_PROBES = 1 << 22
-BUSY_TILES_TRACKED = 1 << 13
+
+_RESERVED = {"need", "limit", "ticket", "sole", "tile", "grade"}
 
 
 def tile_points(rows: int) -> float:
@@ -44,7 +46,7 @@ class PointIndex:
 
     `points` has distinct rows with a long `id` and finite double coordinates in the columns `axes`.
     A long column `weight`, at least 1, tells how many points a row stands for; it is 1 if absent.
-    Other columns must be numbers and not null.
+    Other columns can be reported, or summed if they are numbers and never null.
 
     Probes are the rows of any DataFrame with the columns that their shape reads. A probe's answer
     comes in parts, one from each tile that it reaches. If the probe has a `need`, the parts together
@@ -52,20 +54,24 @@ class PointIndex:
     """
 
     def __init__(self, points: DataFrame, axes: Sequence[str] = ("x", "y")):
-        if "weight" not in points.columns:
-            points = points.selectExpr("*", "1L AS weight")
+        wanted = {("id", "bigint"), *((axis, "double") for axis in axes)}
+        if not wanted <= set(points.dtypes):
+            raise ValueError(f"a point table needs the columns {sorted(wanted)}, not {points.dtypes}")
         self.axes = tuple(axes)
         self.points, totals = materialize_and_measure(
-            points, rows="count(*)", weight="sum(weight)", max_weight="max(weight)"
+            points if "weight" in points.columns else points.selectExpr("*", "1L AS weight"),
+            rows="count(*)",
+            usable=f"count_if(id IS NOT NULL AND abs({' + '.join(axes)}) < double('inf'))",
+            weight="coalesce(sum(weight), 0)",
+            max_weight="coalesce(max(weight), 0)",
         )
-        self.rows = totals["rows"]
-        self.weight, self.max_weight = totals["weight"] or 0, totals["max_weight"] or 0
+        self.rows, self.weight, self.max_weight = totals["rows"], totals["weight"], totals["max_weight"]
+        if totals["usable"] < self.rows:
+            raise ValueError("every point needs an id and finite coordinates; see `valid_points`")
 
         usual = tile_points(self.rows)
         rate = min(SAMPLE_PER_TILE / usual, MAX_SAMPLE / max(self.rows, 1), 0.5)
-        lot = f"shiftrightunsigned(xxhash64(id, {', '.join(axes)}), 1)"
-        sample = self.points.where(f"{lot} < {int(rate * 2**63)}").selectExpr("id", "1L AS weight", *axes)
-        sample = sample.toArrow()
+        sample = self._collect_sample(rate)
         self._sample = tasks.Tile(sample, axes).tree if sample.num_rows else None
         coords = np.stack([sample[axis].to_numpy() for axis in axes])
         self._tiling = Tiling(coords, rate * usual, rate * min(2 * usual, MAX_TILE_POINTS))
@@ -122,6 +128,12 @@ class PointIndex:
         tiles = self._pack_points().repartitionById(self._tiling.n_tiles, "tile")
         return tiles.mapInArrow(tasks.local_neighbors(self.axes, k), schema)
 
+    def _collect_sample(self, rate: float) -> pa.Table:
+        """About `rate` of the points, chosen by hash so that their order does not matter."""
+        lot = f"shiftrightunsigned(xxhash64(id, {', '.join(self.axes)}), 1)"
+        chosen = self.points.where(f"{lot} < {int(rate * 2**63)}")
+        return chosen.selectExpr("id", "1L AS weight", *self.axes).toArrow()
+
     def _search(
         self,
         probes: DataFrame,
@@ -131,16 +143,21 @@ class PointIndex:
         fields: list[T.StructField],
     ) -> DataFrame:
         """Gives each task one tile and then streams a slice of that tile's probes past it."""
-        routed, slices = self._route(probes, shape)
+        if clashes := _RESERVED.intersection(keep):
+            raise ValueError(f"the search uses the column names {sorted(clashes)} itself; rename them")
+        routed = self._route(probes, shape)
+        slices = self._count_slices(routed)
         first, count = (f"{array_sql(a)}[tile]" for a in (np.cumsum(slices) - slices, slices))
-        to_every_slice = f"explode(sequence({first}, {first} + {count} - 1)) AS task"
-        to_one_slice = f"{first} + pmod(hash(probes[0]), {count}) AS task"
-        both = self._packs.selectExpr(to_every_slice, "1 AS turn", "points").unionByName(
-            routed.selectExpr(to_one_slice, "2 AS turn", "probes"), allowMissingColumns=True
+        points_for_every_slice = self._packs.where(f"{count} > 0").selectExpr(
+            f"explode(sequence({first}, {first} + {count} - 1)) AS task", "1 AS turn", "points"
+        )
+        probes_for_one_slice = routed.selectExpr(
+            f"{first} + pmod(hash(probes[0]), {count}) AS task", "2 AS turn", "probes"
         )
         schema = T.StructType([*_fields(probes, keep), *fields])
         return (
-            both.repartitionById(int(slices.sum()), "task")
+            points_for_every_slice.unionByName(probes_for_one_slice, allowMissingColumns=True)
+            .repartitionById(max(int(slices.sum()), 1), "task")
             .sortWithinPartitions("turn")
             .mapInArrow(tasks.searcher(self.axes, shape, list(keep), report), schema)
         )
@@ -149,38 +166,32 @@ class PointIndex:
         schema = _pack_schema("points", _fields(self.points, self.points.columns))
         return self.points.mapInArrow(tasks.locator(self._tiling, self.axes), schema)
 
-    def _route(self, probes: DataFrame, shape: tasks.MakeShape) -> tuple[DataFrame, np.ndarray]:
-        """Saves each probe in a pack for every tile that it reaches, and counts each tile's slices.
+    def _route(self, probes: DataFrame, shape: tasks.MakeShape) -> DataFrame:
+        """Saves each probe in a pack for every tile that it reaches.
 
         The first search packs the points in the same job, and later ones reuse those packs.
         """
         fields = _fields(probes, [name for name in probes.columns if name != "limit"])
         fields += [T.StructField("limit", T.DoubleType()), T.StructField("sole", T.BooleanType())]
-        routed = probes.mapInArrow(
-            tasks.router(self._tiling, self._sample, shape), _pack_schema("probes", fields)
-        )
-        if self._packs is None:
-            routed = routed.unionByName(self._pack_points(), allowMissingColumns=True)
-        # The sketch takes no weights, so a pack enters it with a chance in proportion to its size.
-        counted = f"if(pmod(xxhash64(probes[0]), {packs.PACK_ROWS}) < array_size(probes), tile, NULL)"
-        saved, load = materialize_and_measure(
-            routed,
-            total="coalesce(sum(array_size(probes)), 0)",
-            busy=f"to_json(approx_top_k({counted}, {BUSY_TILES_TRACKED}, {BUSY_TILES_TRACKED}))",
-        )
-        if self._packs is None:
-            self._packs = saved.where("points IS NOT NULL")
-        return saved.where("probes IS NOT NULL"), self._slices(load["total"], load["busy"])
-
-    def _slices(self, n_probes: int, busy_tiles: str | None) -> np.ndarray:
-        """Enough slices per tile that none has much more than one core's share of the probes."""
-        by_tile = np.zeros(self._tiling.n_tiles)
-        for tile in json.loads(busy_tiles or "[]"):
-            if tile.get("item") is not None:
-                by_tile[tile["item"]] = tile["count"] * packs.PACK_ROWS
-        fair_share = n_probes / self.points.sparkSession.sparkContext.defaultParallelism
+        route = tasks.router(self._tiling, self._sample, shape)
+        routed = probes.mapInArrow(route, _pack_schema("probes", fields))
+        if self._packs is not None:
+            return materialize(routed)
+        both = materialize(routed.unionByName(self._pack_points(), allowMissingColumns=True))
+        self._packs = both.where("points IS NOT NULL")
+        return both.where("probes IS NOT NULL")
+
+    def _count_slices(self, routed: DataFrame) -> np.ndarray:
+        """Enough slices per tile that none has much more than one core's share of the probes.
+
+        A tile without probes gets none, so its points are not shuffled at all.
+        """
+        loads = routed.groupBy("tile").agg(F.expr("sum(size(probes)) AS n")).toArrow()
+        fair_share = loads["n"].to_numpy().sum() / routed.sparkSession.sparkContext.defaultParallelism
         per_slice = min(max(1.5 * fair_share, MIN_SLICE_PROBES), MAX_SLICE_PROBES)
-        return (by_tile // per_slice).astype(int) + 1
+        slices = np.zeros(self._tiling.n_tiles, int)
+        slices[loads["tile"].to_numpy()] = np.ceil(loads["n"].to_numpy() / per_slice)
+        return slices
 
 
 def _fields(df: DataFrame, columns: Sequence[str], prefix: str = "") -> list[T.StructField]:

@@ -32,6 +32,8 @@ class Shape:
     free_grade = -1.0
 
     def __init__(self, probes: Columns, centre: np.ndarray, top_grade: float):
+        if not np.isfinite(centre).all():
+            raise ValueError("every probe needs finite coordinates")
         self.centre = centre
         self.limit = np.minimum(probes.get("limit", top_grade), np.full(centre.shape[1], top_grade, float))
         self.need = probes.get("need")

@@ -12,12 +12,13 @@ from geocloak.spatial.tiling import Tiling
 
 
 class Tile:
-    """Points with `id`, `weight` and coordinates, as a tree and as `columns` in the tree's order."""
+    """Points with `id`, `weight` and coordinates, as a `tree` and as `rows` and `columns` in its order."""
 
     def __init__(self, points: pa.Table, axes: Sequence[str]):
         given = to_columns(points)
         self.tree = KdTree(np.stack([given[axis] for axis in axes]), given["id"], given["weight"])
-        self.columns = {name: values[self.tree.order] for name, values in given.items()}
+        [self.rows] = points.take(self.tree.order).combine_chunks().to_batches()
+        self.columns = to_columns(self.rows)
         self.weight_before = np.cumsum(self.columns["weight"]) - self.columns["weight"]
         self._sums = {"weight": self.tree.weight}
 
@@ -34,11 +35,11 @@ Report = Callable[[Tile, Columns, Hits], Iterator[tuple[np.ndarray, dict]]]
 
 
 def to_columns(table: pa.Table | pa.RecordBatch) -> Columns:
-    """The columns that a search can use: those of a fixed width and without nulls."""
+    """The columns that a search can use: those of a fixed width. A null number becomes NaN."""
     return {
         name: column.to_numpy(zero_copy_only=False)
         for name, column in zip(table.schema.names, table.columns)
-        if pa.types.is_primitive(column.type) and not column.null_count
+        if pa.types.is_primitive(column.type)
     }
 
 
@@ -128,7 +129,7 @@ def list_points(columns: Sequence[str]) -> Report:
         batch = np.cumsum(tile.tree.size[hits.node]) // PAIRS_AT_ONCE
         for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(batch)) + 1):
             probe, row, grade = tile.tree.single_points(hits.take(part))
-            yield probe, {"grade": grade} | {f"point_{name}": tile.columns[name][row] for name in columns}
+            yield probe, {"grade": grade} | {f"point_{name}": tile.rows[name].take(row) for name in columns}
 
     return report
 

@@ -59,7 +59,7 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
-def write_awkward_tables(folder: Path, seed: int = 1) -> None:
+def write_awkward_tables(folder: Path, seed: int) -> None:
     rng = random.Random(seed)
     sites = _sites(rng)
     poi_places = sites + rng.sample(sites, 20) + [CROWDED] * 150 + UNUSABLE

@@ -13,6 +13,10 @@ from tests.awkward import write_awkward_tables
 JAVA_OPTIONS = "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
+def pytest_addoption(parser):
+    parser.addoption("--tables-seed", type=int, default=1, help="draws other awkward tables")
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -34,9 +38,9 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward_dir(tmp_path_factory, pytestconfig) -> str:
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(folder)
+    write_awkward_tables(folder, pytestconfig.getoption("--tables-seed"))
     return str(folder)
 
 

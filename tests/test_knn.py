@@ -1,6 +1,7 @@
 """Nearest-neighbour options that the SQL comparisons do not reach."""
 
 import pytest
+from pyspark.errors import PythonException
 
 from geocloak.operators import evaluation, knn
 from geocloak.plans import neighbors
@@ -52,6 +53,25 @@ def test_bad_options_are_refused(spark, options):
         knn.knn_join(to_frame(spark, CROSS), to_frame(spark, CROSS), **options)
 
 
+def test_extra_columns_of_any_type_pass_through(spark):
+    origin = to_frame(spark, {0: (0, 0)}).selectExpr("*", "array('a') AS tags")
+    targets = to_frame(spark, CROSS).selectExpr("*", "if(id = 1, 'kiosk', NULL) AS name", "9L AS weight")
+    found = knn.knn_join(origin, targets, 4).select("target_id", "tags", "target_name", "target_weight")
+    assert rows(found) == [(i, ["a"], "kiosk" if i == 1 else None, 9) for i in CROSS]
+
+
+def test_unusable_input_is_refused_instead_of_giving_wrong_neighbours(spark):
+    good, bad = to_frame(spark, CROSS), to_frame(spark, CROSS | {5: (float("nan"), 0)})
+    with pytest.raises(ValueError, match="finite coordinates"):
+        knn.knn_join(good, bad, 1)
+    with pytest.raises(PythonException, match="finite coordinates"):
+        knn.knn_join(bad, good, 1)
+    with pytest.raises(ValueError, match="needs the columns"):
+        knn.knn_join(good, good.selectExpr("int(id) AS id", "x", "y"), 1)
+    with pytest.raises(ValueError, match="rename"):
+        knn.knn_join(good.selectExpr("*", "0 AS limit"), good, 1)
+
+
 def test_gaps_between_user_ids_lower_precision_but_not_recall(spark):
     pairs = spark.sql("SELECT id AS user_id, id AS nearest_neighbor_id FROM VALUES (1), (2), (4) t(id)")
     assert rows(evaluation.compare_neighbors(pairs, pairs, n_users=4, nn=1)) == [(3, 3, 4, 0.75, 1.0)]

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from geocloak.operators.skew import salted_join
 from geocloak.plans import boxes, neighbors, squares
 from geocloak.spatial.index import PointIndex
 from geocloak.spatial.shapes import Balls, Rectangles
@@ -46,3 +47,11 @@ def test_points_at_one_location_spread_over_tasks(spark, small_limits):
     index = PointIndex(to_frame(spark, dict.fromkeys(range(1500), (1, 1))))
     box = spark.sql("SELECT 1 AS box_id, 0D AS min_x, 0D AS min_y, 2D AS max_x, 2D AS max_y")
     assert max(task_shares(index.pairs(box, Rectangles, ["box_id"]))) < 0.15
+
+
+def test_a_hot_join_key_spreads_over_tasks(spark, many_partitions):
+    reports = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS user_id")
+    users = spark.range(50_000).selectExpr("id AS user_id", "-id AS home").hint("merge")
+    joined = salted_join(reports, users, "user_id", "left")
+    assert max(task_shares(joined)) < 0.25
+    assert rows(joined) == rows(reports.join(users, "user_id", "left"))
