@@ -9,13 +9,15 @@ import sys
 import time
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from geocloak.plans.private_search import Search, run_private_search, run_scored_search
-from geocloak.plans.registry import all_jobs
+from geocloak.plans.registry import all_jobs, job_options
 from geocloak.plans.surrogates import publish_surrogates
 from geocloak.session import get_session
 from geocloak.sources.database import DatabaseError
 from geocloak.sources.nodes_csv import read_nodes_csv
-from geocloak.sources.results import write_results
+from geocloak.sources.results import read_results, write_results
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -24,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     started = time.monotonic()
     try:
         args.command(args)
-    except (ValueError, DatabaseError) as error:
+    except (ValueError, DatabaseError, AnalysisException) as error:
         print(f"geocloak: {error}", file=sys.stderr)
         return 1
     if "output" in args:
@@ -35,10 +37,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _search(args: argparse.Namespace) -> None:
     search = Search(args.u, args.k, args.p, args.parts, args.nn)
     nodes = read_nodes_csv(get_session(), args.nodes, schema=None)
-    if args.no_score:
-        run_private_search(nodes, args.output, search, args.seed)
-    else:
-        run_scored_search(nodes, args.output, search, args.seed).show()
+    run = run_private_search if args.no_score else run_scored_search
+    result = run(nodes, args.output, search, args.seed)
+    read_results(nodes.sparkSession, f"{args.output}/private_neighbors").show()
+    if not args.no_score:
+        result.show()
 
 
 def _cloak(args: argparse.Namespace) -> None:
@@ -47,19 +50,23 @@ def _cloak(args: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     job, options = all_jobs()[args.job], dict(args.set)
-    signature = inspect.signature(job)
-    if "output" in signature.parameters:
+    defaults = job_options(job)
+    for name, value in options.items():
+        if name not in defaults:
+            raise ValueError(f"{args.job} has no option {name!r}; it has {', '.join(defaults) or 'none'}")
+        if isinstance(value, str) and not isinstance(defaults[name], str | None):
+            raise ValueError(f"{name} must be a value like {defaults[name]!r}, not {value!r}")
+    if "output" in defaults:
         options["output"] = args.output
-    try:
-        signature.bind(None, args.data, **options)
-    except TypeError as error:
-        raise ValueError(f"{args.job}: {error}") from error
-    write_results(job(get_session(), args.data, **options), f"{args.output}/result", args.format)
+    write_results(job(get_session(), args.data, **options), f"{args.output}/result", args.format).show()
 
 
 def _list(_: argparse.Namespace) -> None:
+    lines = []
     for name, job in all_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+        options = (f"{option}={value!r}" for option, value in job_options(job).items() if option != "output")
+        lines += [" ".join([name, *options]), f"    {inspect.getdoc(job).splitlines()[0]}"]
+    sys.stdout.write("\n".join(lines) + "\n")
 
 
 def _option(text: str) -> tuple[str, object]:

@@ -16,8 +16,8 @@ from geocloak.operators.evaluation import neighbor_precision
 from geocloak.operators.knn import knn_self_join
 from geocloak.operators.places import Places
 from geocloak.operators.points import node_points, select_by_id
-from geocloak.plans.inputs import NN, SEED, K, export_nodes, output_folder
-from geocloak.sources.nodes_csv import read_nodes_csv
+from geocloak.plans.ingest import exported_nodes
+from geocloak.plans.inputs import NN, SEED, K, output_folder
 from geocloak.sources.results import write_results
 from geocloak.sources.scratch import materialize
 
@@ -68,7 +68,11 @@ def run_true_search(nodes: DataFrame, output: str, search: Search) -> DataFrame:
 
 
 def run_scored_search(nodes: DataFrame, output: str, search: Search, seed: int) -> DataFrame:
-    """Publishes both neighbour tables, and at `<output>/score` their overlap with the parameters."""
+    """Publishes both neighbour tables, and at `<output>/score` their overlap with the parameters.
+
+    `precision` expects nn pairs from each user. `precision_per_id` expects them from each id up to
+    `u` instead, so gaps between the ids lower it.
+    """
     pois = _load_pois(nodes, search)
     users, surrogates = select_by_id(pois, search.u), _cloak(pois, search, seed)
     private = knn_self_join(surrogates.select("id", "x", "y"), search.nn)
@@ -79,31 +83,56 @@ def run_scored_search(nodes: DataFrame, output: str, search: Search, seed: int)
     score = neighbor_precision(private, truth, n_users, search.nn).select(
         *(F.lit(value).cast("bigint").alias(name) for name, value in context.items()), "*"
     )
+    score = score.selectExpr("*", "float(try_divide(hits, double(u) * nn)) AS precision_per_id")
     return write_results(score, f"{output}/score")
 
 
 def private_nearest_neighbors(
-    spark: SparkSession, data_dir: str, *, seed: int = SEED, output: str | None = None, **search: int
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    u: int | None = None,
+    k: int = K,
+    p: int | None = None,
+    parts: int | None = None,
+    nn: int = NN,
+    seed: int = SEED,
+    output: str | None = None,
 ) -> DataFrame:
     """Hides each node behind a random nearby POI and finds its nearest users by those surrogates."""
-    nodes = read_nodes_csv(spark, export_nodes(spark, data_dir))
-    return run_private_search(nodes, output_folder(spark, output), Search(**search), seed)
+    search = Search(u, k, p, parts, nn)
+    return run_private_search(exported_nodes(spark, data_dir), output_folder(spark, output), search, seed)
 
 
 def ground_truth_neighbors(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, **search: int
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    u: int | None = None,
+    p: int | None = None,
+    nn: int = NN,
+    output: str | None = None,
 ) -> DataFrame:
     """Finds each node's nearest users by true location: the yardstick for a private answer."""
-    nodes = read_nodes_csv(spark, export_nodes(spark, data_dir))
-    return run_true_search(nodes, output_folder(spark, output), Search(**search))
+    search = Search(u=u, p=p, nn=nn)
+    return run_true_search(exported_nodes(spark, data_dir), output_folder(spark, output), search)
 
 
 def private_neighbor_precision(
-    spark: SparkSession, data_dir: str, *, seed: int = SEED, output: str | None = None, **search: int
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    u: int | None = None,
+    k: int = K,
+    p: int | None = None,
+    parts: int | None = None,
+    nn: int = NN,
+    seed: int = SEED,
+    output: str | None = None,
 ) -> DataFrame:
     """Scores the private search on the nodes: the share of true neighbours that it also finds."""
-    nodes = read_nodes_csv(spark, export_nodes(spark, data_dir))
-    score = run_scored_search(nodes, output_folder(spark, output), Search(**search), seed)
+    search = Search(u, k, p, parts, nn)
+    score = run_scored_search(exported_nodes(spark, data_dir), output_folder(spark, output), search, seed)
     return score.select("n_users", "n_cloaked", "expected", "hits", "precision")
 
 

@@ -51,6 +51,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def job_options(job: Callable[..., DataFrame]) -> dict[str, object]:
+    """A job's options with their defaults."""
+    return dict(job.__kwdefaults__ or {})
+
+
 def _required(function: Callable) -> list[str]:
     parameters = inspect.signature(function).parameters.values()
-    return [p.name for p in parameters if p.default is p.empty and p.kind is not p.VAR_KEYWORD]
+    return [p.name for p in parameters if p.default is p.empty]

@@ -59,7 +59,7 @@ def test_command_line_scores_a_file_with_its_own_columns(spark, tmp_path, capsys
     paths = ["--nodes", f"{tmp_path}/nodes.csv.gz", "--output", f"{tmp_path}/out", "--seed", "5"]
     assert cli.main(["search", "4", "1", "9", "2", "4", *paths]) == 0
     assert "precision" in capsys.readouterr().out
-    assert rows(read_results(spark, f"{tmp_path}/out/score")) == [(4, 1, 9, 2, 4, 4, 4, 16, 16, 1.0)]
+    assert rows(read_results(spark, f"{tmp_path}/out/score")) == [(4, 1, 9, 2, 4, 4, 4, 16, 16, 1.0, 1.0)]
 
     assert cli.main(["search", "4", "10", "9", "2", "4", *paths]) == 1
     assert "number of POIs (9)" in capsys.readouterr().err
@@ -70,5 +70,7 @@ def test_command_line_runs_a_job_with_options(spark, tables, tmp_path, capsys):
     assert cli.main(["run", "knn_query", "--set", "nn=3", *paths]) == 0
     assert read_results(spark, f"{tmp_path}/result").count() == 3
     assert cli.main(["run", "knn_query", "--set", "colour=red", *paths]) == 1
+    assert cli.main(["run", "knn_query", "--set", "nn=many", *paths]) == 1
+    assert cli.main(["run", "knn_query", "--data", f"{tmp_path}/absent", "--output", str(tmp_path)]) == 1
     assert cli.main(["list"]) == 0
     assert "stream_square_exits" in capsys.readouterr().out
