@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from geocloak.operators.skew import salted_join
 from geocloak.spatial.index import PointIndex
 
-# The points of a larger place are dealt into buckets of about this size.
+# The points of a larger place are numbered in buckets of about this size.
 BUCKET_POINTS = 1 << 13
 
+# To be listed, they are dealt into much smaller buckets, since many rows may each ask for them all.
+LISTING_BUCKET_POINTS = 1 << 8
+
 
 def group_by_place(points: DataFrame) -> DataFrame:
     """One point per location. It has the lowest `id` there and the number of points as `weight`."""
@@ -44,14 +47,19 @@ class Places:
         """
         if self.index.max_weight <= 1:
             return found
-        every_bucket = f"explode(sequence(0, {_buckets('point_weight')} - 1)) AS bucket"
-        return _identify(found.selectExpr("*", every_bucket), self._members(), "bucket")
+        last_bucket = f"(point_weight - 1) div {LISTING_BUCKET_POINTS}"
+        asking = found.selectExpr("*", f"explode(sequence(0, {last_bucket})) AS bucket")
+        if self.index.max_weight > 8 * LISTING_BUCKET_POINTS:
+            # Few rows become very many here, so their partitions must not be merged by size.
+            partitions = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            asking = asking.repartition(partitions, "point_id", "bucket")
+        return _identify(asking, self._members(LISTING_BUCKET_POINTS), "bucket")
 
     def pick(self, drawn: DataFrame) -> DataFrame:
         """Replaces the place `point_id` with the id of its point number `slot`, counted from 0."""
         if self.index.max_weight <= 1:
             return drawn.drop("slot")
-        members = self._members()
+        members = self._members(BUCKET_POINTS)
         in_bucket = Window.partitionBy("point_id", "bucket").orderBy("member_id")
         numbered = members.withColumn("slot", F.row_number().over(in_bucket) - 1)
         if self.index.max_weight > BUCKET_POINTS:
@@ -62,16 +70,13 @@ class Places:
             numbered = numbered.withColumn("slot", F.expr("start + slot"))
         return _identify(drawn, numbered, "slot")
 
-    def _members(self) -> DataFrame:
+    def _members(self, bucket_points: int) -> DataFrame:
         """The points of the shared places only, each in a `bucket` of its place."""
         shared = self.index.points.where("weight > 1").withColumnRenamed("id", "point_id")
         join = salted_join if self.index.max_weight > BUCKET_POINTS else DataFrame.join
         members = join(self.points.withColumnRenamed("id", "member_id"), shared, ["x", "y"])
-        return members.selectExpr("*", f"pmod(xxhash64(member_id), {_buckets('weight')}) AS bucket")
-
-
-def _buckets(weight: str) -> str:
-    return f"(({weight} - 1) div {BUCKET_POINTS} + 1)"
+        buckets = f"(weight - 1) div {bucket_points} + 1"
+        return members.selectExpr("*", f"pmod(xxhash64(member_id), {buckets}) AS bucket")
 
 
 def _identify(rows: DataFrame, members: DataFrame, part: str) -> DataFrame:

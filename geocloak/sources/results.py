@@ -6,6 +6,8 @@ replaces the result in one step, and a failed run leaves the earlier result in p
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,8 @@ from geocloak.sources.nodes_csv import READ_OPTIONS, WRITE_OPTIONS
 
 _VERSIONS = "version-" + "[0-9]" * 6
 
+_log = logging.getLogger(__name__)
+
 
 def write_results(df: DataFrame, path: str, format: str = "parquet") -> DataFrame:
     """Publishes a table and returns it as read back. Sorted rows stay sorted across the files.
@@ -24,6 +28,7 @@ def write_results(df: DataFrame, path: str, format: str = "parquet") -> DataFram
     folder = next_version(df.sparkSession, path)
     flat = df.withColumns({name: F.to_json(name) for name in _as_json(df.schema, format)})
     write_once(flat).save(folder, format, **(WRITE_OPTIONS if format == "csv" else {}))
+    _log.info("published %s", folder)
     return _read(df.sparkSession, folder, format, df.schema)
 
 

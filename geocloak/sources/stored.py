@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from geocloak.sources.folders import complete_folders, write_once
 # A keyed table is written out in full after this many steps, which keeps reading it cheap.
 STEPS_PER_FULL_COPY = 16
 
+_log = logging.getLogger(__name__)
+
 
 class StoredTable:
     """A table with one writer. Each step adds a folder with only the rows that changed.
@@ -78,6 +81,7 @@ class StoredTable:
         # Every attempt gets its own folder, so the remains of a stopped one are never in the way.
         folder = f"{self._path}/{kind}-{step:010d}-{uuid.uuid4().hex}"
         write_once(rows.selectExpr("*", f"{step:d}L AS _step")).parquet(folder)
+        _log.info("stored %s", folder)
 
     def _folders(self, kind: str, step: str = "*") -> dict[int, str]:
         folders = complete_folders(self._spark, f"{self._path}/{kind}-{step}-*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import logging
 import math
 from collections.abc import Sequence
 
@@ -34,6 +35,8 @@ MAX_SLICE_PROBES = 1 << 22
 
 _RESERVED = {"need", "limit", "ticket", "sole", "tile", "grade"}
 
+_log = logging.getLogger(__name__)
+
 
 def tile_points(rows: int) -> float:
     """The points per box. It follows from the row count alone, so no result depends on the cluster."""
@@ -76,6 +79,7 @@ class PointIndex:
         coords = np.stack([sample[axis].to_numpy() for axis in axes])
         self._tiling = Tiling(coords, rate * usual, rate * min(2 * usual, MAX_TILE_POINTS))
         self._packs: DataFrame | None = None
+        _log.info("indexed %d points in %d tiles", self.rows, self._tiling.n_tiles)
 
     def with_columns(self, **columns: Column) -> PointIndex:
         """The same index with more columns to sum or report, or with another `weight`."""
@@ -187,10 +191,12 @@ class PointIndex:
         A tile without probes gets none, so its points are not shuffled at all.
         """
         loads = routed.groupBy("tile").agg(F.expr("sum(size(probes)) AS n")).toArrow()
-        fair_share = loads["n"].to_numpy().sum() / routed.sparkSession.sparkContext.defaultParallelism
+        tiles, visits = loads["tile"].to_numpy(), loads["n"].to_numpy()
+        fair_share = visits.sum() / routed.sparkSession.sparkContext.defaultParallelism
         per_slice = min(max(1.5 * fair_share, MIN_SLICE_PROBES), MAX_SLICE_PROBES)
         slices = np.zeros(self._tiling.n_tiles, int)
-        slices[loads["tile"].to_numpy()] = np.ceil(loads["n"].to_numpy() / per_slice)
+        slices[tiles] = np.ceil(visits / per_slice)
+        _log.info("%d visits to %d tiles take %d tasks", visits.sum(), len(tiles), slices.sum())
         return slices
 
 

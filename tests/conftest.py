@@ -52,6 +52,7 @@ def small_limits():
         patch.setattr(index, "MIN_SLICE_PROBES", 60)
         patch.setattr(packs, "PACK_ROWS", 4)
         patch.setattr(places, "BUCKET_POINTS", 40)
+        patch.setattr(places, "LISTING_BUCKET_POINTS", 10)
         patch.setattr(skew, "MIN_HOT_ROWS", 10)
         patch.setattr(stored, "STEPS_PER_FULL_COPY", 2)
         yield
