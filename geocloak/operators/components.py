@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the chains are. The positions decide the speed, never the result.
     """
     placed = materialize(with_hilbert_key(edges).select("src", "dst", "key"))
-    blocks = placed.repartitionByRange("key", "src", "dst").sortWithinPartitions("key").drop("key")
+    # The order is total, so that a retried task forms the same blocks.
+    blocks = placed.orderBy("key", "src", "dst").drop("key")
     labels = blocks.mapInArrow(linker(MAX_BLOCK_EDGES), _LABELS)
     # An id has one label for each block that it occurs in.
     labels = materialize(labels.withColumn("leader", F.min("component").over(Window.partitionBy("id"))))

@@ -18,7 +18,8 @@ PAIR = ["user_id", "nearest_neighbor_id"]
 
 def match_neighbors(method: DataFrame, ground: DataFrame) -> DataFrame:
     """The rows of the neighbour table `method` whose pair is also in `ground`, at any rank."""
-    return method.join(ground, PAIR, "left_semi")
+    # The tables are equally large, so broadcasting one is never a gain, however well it compresses.
+    return method.join(ground.hint("merge"), PAIR, "left_semi")
 
 
 def neighbor_precision(method: DataFrame, ground: DataFrame, n_users: int, nn: int) -> DataFrame:

@@ -6,6 +6,8 @@ their location with another POI gets no surrogate here, which lowers the precisi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ from geocloak.sources.scratch import materialize
 # What is published about neighbours. It holds neither positions nor anchors.
 PUBLISHED = ("user_id", "nearest_neighbor_id", "distance")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Search:
@@ -33,7 +37,7 @@ class Search:
         u: the highest user id, or None for no limit.
         k: the number of POIs that each anonymity square must hold.
         p: the highest POI id, or None for no limit.
-        parts: the number of partitions of the loaded nodes, or None to let Spark choose.
+        parts: the partitions of the loaded nodes and of the shuffles, or None for the session's setting.
         nn: the length of each neighbour list, in which users count themselves.
     """
 
@@ -49,6 +53,16 @@ class Search:
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
 
+    @contextmanager
+    def partitioning(self, spark: SparkSession) -> Iterator[None]:
+        """Makes `parts` the session's number of shuffle partitions for the duration of the block."""
+        before = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.parts or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
 
 def run_private_search(nodes: DataFrame, output: str, search: Search, seed: int) -> DataFrame:
     """Publishes each user's nearest users by surrogate location at `<output>/private_neighbors`.
@@ -56,15 +70,17 @@ def run_private_search(nodes: DataFrame, output: str, search: Search, seed: int)
     Returns those rows with their `rank` and the user's `anchor_id`, `n_candidates` and `surrogate_id`.
     Raises ValueError if there are fewer than k POIs.
     """
-    surrogates = _cloak(_load_pois(nodes, search), search, seed)
-    neighbors = materialize(knn_self_join(surrogates, search.nn))
+    with search.partitioning(nodes.sparkSession):
+        surrogates = _cloak(_load_pois(nodes, search), search, seed)
+        neighbors = materialize(knn_self_join(surrogates, search.nn))
     write_results(neighbors.select(*PUBLISHED), f"{output}/private_neighbors")
     return neighbors
 
 
 def run_true_search(nodes: DataFrame, output: str, search: Search) -> DataFrame:
     """Publishes and returns each user's nearest users by true location, at `<output>/true_neighbors`."""
-    return _publish_truth(select_by_id(_load_pois(nodes, search), search.u), output, search)
+    with search.partitioning(nodes.sparkSession):
+        return _publish_truth(select_by_id(_load_pois(nodes, search), search.u), output, search)
 
 
 def run_scored_search(nodes: DataFrame, output: str, search: Search, seed: int) -> DataFrame:
@@ -73,18 +89,19 @@ def run_scored_search(nodes: DataFrame, output: str, search: Search, seed: int)
     `precision` expects nn pairs from each user. `precision_per_id` expects them from each id up to
     `u` instead, so gaps between the ids lower it.
     """
-    pois = _load_pois(nodes, search)
-    users, surrogates = select_by_id(pois, search.u), _cloak(pois, search, seed)
-    private = knn_self_join(surrogates.select("id", "x", "y"), search.nn)
-    private = write_results(private.select(*PUBLISHED), f"{output}/private_neighbors")
-    truth, n_users = _publish_truth(users, output, search), users.count()
-
-    context = {**asdict(search), "n_users": n_users, "n_cloaked": surrogates.count()}
-    score = neighbor_precision(private, truth, n_users, search.nn).select(
-        *(F.lit(value).cast("bigint").alias(name) for name, value in context.items()), "*"
-    )
-    score = score.selectExpr("*", "float(try_divide(hits, double(u) * nn)) AS precision_per_id")
-    return write_results(score, f"{output}/score")
+    with search.partitioning(nodes.sparkSession):
+        pois = _load_pois(nodes, search)
+        users, surrogates = select_by_id(pois, search.u), _cloak(pois, search, seed)
+        private = knn_self_join(surrogates.select("id", "x", "y"), search.nn)
+        private = write_results(private.select(*PUBLISHED), f"{output}/private_neighbors")
+        truth = _publish_truth(users, output, search)
+
+        context = {**asdict(search), "n_users": users.count(), "n_cloaked": surrogates.count()}
+        score = neighbor_precision(private, truth, context["n_users"], search.nn).select(
+            *(F.lit(value).cast("bigint").alias(name) for name, value in context.items()), "*"
+        )
+        score = score.selectExpr("*", "float(try_divide(hits, double(u) * nn)) AS precision_per_id")
+        return write_results(score, f"{output}/score")
 
 
 def private_nearest_neighbors(

@@ -192,14 +192,14 @@ def precision_by_population(
     thresholds = id_thresholds(nodes, [Fraction(percent, 100) for percent in percents])
     last_id, size = (dict(zip(percents, values)) for values in zip(*thresholds))
 
-    def cloak_among(poi_pct: int) -> DataFrame:
-        users, pois = (select_by_id(nodes, last_id[pct]) for pct in (max(user_percents), poi_pct))
-        shares = F.array(*(F.when(F.col("id") <= last_id[pct], pct) for pct in user_percents))
-        drawn = anonymity.assign_surrogates(users, pois, k, seed, colocated="drop")
-        return drawn.withColumns({"user_pct": F.explode(F.array_compact(shares)), "poi_pct": F.lit(poi_pct)})
-
-    drawn = reduce(DataFrame.unionByName, map(cloak_among, poi_percents))
-    drawn = _publish_scored(drawn, output, "user_pct", "poi_pct")
+    user_thresholds = {pct: last_id[pct] for pct in user_percents}
+    by_poi_set = (
+        _cloak_user_sets(select_by_id(nodes, last_id[pct]), user_thresholds, k, seed).selectExpr(
+            "*", f"{pct:d} AS poi_pct"
+        )
+        for pct in poi_percents
+    )
+    drawn = _publish_scored(reduce(DataFrame.unionByName, by_poi_set), output, "user_pct", "poi_pct")
 
     settings = list(product(user_percents, poi_percents))
     layouts = {f"true_{u}": select_by_id(nodes, last_id[u]) for u in user_percents}
@@ -220,6 +220,14 @@ def precision_by_population(
     )
 
 
+def _cloak_user_sets(pois: DataFrame, last_ids: dict[int, int | None], k: int, seed: int) -> DataFrame:
+    """Cloaks the largest of some nested user sets, and repeats each user for every `user_pct` they are in."""
+    users = select_by_id(pois, last_ids[max(last_ids)])
+    sets = F.array_compact(F.array(*(F.when(F.col("id") <= last, pct) for pct, last in last_ids.items())))
+    drawn = anonymity.assign_surrogates(users, pois, k, seed, colocated="drop")
+    return drawn.withColumn("user_pct", F.explode(sets))
+
+
 def _both_tables(users: DataFrame, nn: int, include_self: bool) -> tuple[DataFrame, DataFrame]:
     """The private and the true neighbour table of cloaked users."""
     private = knn_self_join(anonymity.surrogate_lookup(users), nn, include_self)

@@ -51,31 +51,13 @@ class KdTree:
         n = len(ids)
         self.depth = ((n - 1) // LEAF_POINTS).bit_length()
         self.first_point = (2 << self.depth) - 1
-        edges = [(np.arange((1 << level) + 1) * n) >> level for level in range(self.depth + 1)]
-
-        order = np.lexsort((ids, *coords[::-1]))
-        by_axis = np.stack([order[np.argsort(axis[order], kind="stable")] for axis in coords])
-        ranks = np.empty_like(by_axis)
-        np.put_along_axis(ranks, by_axis, np.arange(n), axis=1)
-
-        lows, highs, self._splits = [], [], []
-        for level, edge in enumerate(edges):
-            placed = gather(coords, order)
-            lows.append(np.minimum.reduceat(placed, edge[:-1], axis=1))
-            highs.append(np.maximum.reduceat(placed, edge[:-1], axis=1))
-            if level < self.depth:
-                widest = np.argmax(highs[-1] - lows[-1], axis=0)
-                axis = np.repeat(widest * n, np.diff(edge))
-                node = np.repeat(np.arange(1 << level) * n, np.diff(edge))
-                order = by_axis.take(np.sort(node + ranks.take(axis + order)) - node + axis)
-                self._splits.append((widest, coords[:, order[edges[level + 1][1::2]]]))
-
-        self._edges = [*edges, np.arange(n + 1)]
-        self.order = order
-        self.low, self.high = np.hstack([*lows, placed]), np.hstack([*highs, placed])
+        # For each level, the positions in `order` at which its nodes begin and end.
+        self._edges = [(np.arange((1 << level) + 1) * n) >> level for level in range(self.depth + 1)]
+        self._edges.append(np.arange(n + 1))
         self.start = np.concatenate([edge[:-1] for edge in self._edges])
         self.size = np.concatenate([np.diff(edge) for edge in self._edges])
-        self.weight = self.sums(weights[order])
+        self._arrange(coords, ids)
+        self.weight = self.sums(weights[self.order])
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Adds up, for every node, values that are given in the tree's `order`."""
@@ -121,6 +103,30 @@ class KdTree:
         met = np.flatnonzero(need <= width)
         np.minimum.at(shape.limit, rows[met], grades[met, need[met] - 1])
 
+    def _arrange(self, coords: np.ndarray, ids: np.ndarray) -> None:
+        """Finds `order` and the boxes by halving every node along its widest axis, a level at a time."""
+        n = len(ids)
+        # Ties along an axis go by the other axes and then by id, so every point has one rank per axis.
+        order = np.lexsort((ids, *coords[::-1]))
+        by_rank = np.stack([order[np.argsort(axis[order], kind="stable")] for axis in coords])
+        rank_of = np.empty_like(by_rank)
+        np.put_along_axis(rank_of, by_rank, np.arange(n), axis=1)
+
+        lows, highs, self._splits = [], [], []
+        for level, edge in enumerate(self._edges[:-1]):
+            placed = gather(coords, order)
+            lows.append(np.minimum.reduceat(placed, edge[:-1], axis=1))
+            highs.append(np.maximum.reduceat(placed, edge[:-1], axis=1))
+            if level < self.depth:
+                widest = np.argmax(highs[-1] - lows[-1], axis=0)
+                node = np.repeat(np.arange(1 << level), np.diff(edge))
+                axis = widest[node]
+                # Sorting by node and then rank orders all nodes of the level at once.
+                order = by_rank[axis, np.sort(node * n + rank_of[axis, order]) - node * n]
+                first_of_upper_half = order[self._edges[level + 1][1::2]]
+                self._splits.append((widest, gather(coords, first_of_upper_half)))
+        self.order, self.low, self.high = order, np.hstack([*lows, placed]), np.hstack([*highs, placed])
+
     def _descend(self, shape: Shape, rows: np.ndarray) -> Hits | None:
         """Walks down with all probes level by level. Gives None if they are too many to hold."""
         probe, node = rows, np.zeros(len(rows), np.intp)
@@ -128,10 +134,12 @@ class KdTree:
         for level in range(self.depth + 1):
             near, far = shape.span(probe, gather(self.low, node), gather(self.high, node))
             if shape.need is not None:
+                # A node that meets the need alone rules out everything beyond its farthest corner.
                 enough = (self.weight[node] >= shape.need[probe]) & (near > shape.free_grade)
                 np.minimum.at(shape.limit, probe, np.where(enough, far, np.inf))
             live = near <= shape.limit[probe]
             if len(self.order) >> level > WHOLE_NODE_POINTS:
+                # A node whose points all have one grade need not be opened.
                 whole = np.flatnonzero(live & (near == far))
                 found.append(Hits(probe, node, near).take(whole))
                 live[whole] = False

@@ -10,7 +10,7 @@ from geocloak.operators.knn import as_neighbors, knn_join, within_reach
 from geocloak.operators.places import Places
 from geocloak.operators.points import valid_points
 from geocloak.operators.reports import latest_positions
-from geocloak.sources.scratch import materialize
+from geocloak.sources.scratch import materialize, materialize_and_count
 from geocloak.streaming.job import StreamJob, unseen
 
 
@@ -52,7 +52,7 @@ class PrivateNeighbors(StreamJob):
     """Keeps each user's surrogate and their `nn` nearest users by surrogate current.
 
     The draw belongs to the user, so reporting the same position again reveals no second surrogate.
-    A batch searches anew only for the users who moved and those within whose list's reach anyone did.
+    A batch searches anew only for the users who moved and those near them, and writes what changed.
     """
 
     output_mode = "update"
@@ -75,30 +75,34 @@ class PrivateNeighbors(StreamJob):
         return latest_positions(stream).selectExpr("user_id AS id", "x", "y")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        drawn = assign_surrogates(self.detach(batch), self._pois, self._k, self._seed)
-        self.surrogates.commit(step, surrogate_lookup(drawn, "anchor_id", "surrogate_id"))
-
-        everyone = materialize(self.surrogates.read(before=step + 1).select("id", "x", "y"))
-        # Users never leave, so lists never shrink and replacing them rank by rank is enough.
-        found = knn_join(self._with_stale_lists(everyone, step), everyone, self._nn)
-        self.neighbors.commit(step, as_neighbors(found))
+        reported = self.detach(batch)
+        drawn = assign_surrogates(reported, self._pois, self._k, self._seed)
+        earlier = self.surrogates.read(before=step).join(reported, "id", "left_semi")
+        moves, n_moves = materialize_and_count(
+            self.surrogates.differences(earlier, surrogate_lookup(drawn, "anchor_id", "surrogate_id"))
+        )
+        self.surrogates.commit_differences(step, moves)
+
+        positions = self.surrogates.read(before=step + 1).select("id", "x", "y")
+        everyone, n_users = materialize_and_count(positions)
+        asking, old_lists = everyone, self.neighbors.read(before=step)
+        # Many moves touch most lists, and then finding the others would cost more than it saves.
+        if n_moves * self._nn < n_users:
+            settled = materialize(self._undisturbed(everyone, moves, old_lists))
+            asking = everyone.join(settled, "id", "left_anti")
+            old_lists = old_lists.join(settled.selectExpr("id AS user_id"), "user_id", "left_anti")
+        new_lists = as_neighbors(knn_join(asking, everyone, self._nn))
+        self.neighbors.commit_differences(step, self.neighbors.differences(old_lists, new_lists))
 
     def result(self) -> DataFrame:
+        """The neighbour table, with each user's `anchor_id` and `surrogate_id`."""
         surrogates = self.surrogates.read().withColumnRenamed("id", "user_id")
-        return self.neighbors.read().join(surrogates, "user_id").select(
-            "user_id", "rank", "anchor_id", "surrogate_id", "nearest_neighbor_id", "distance"
-        )
-
-    def _with_stale_lists(self, everyone: DataFrame, step: int) -> DataFrame:
-        moved = self.surrogates.written_in(step)
-        if moved.count() * self._nn >= everyone.count():
-            # So many moves touch most lists, and finding the others would cost more than it saves.
-            return everyone
-        vacated = self.surrogates.read(before=step).join(moved, "id", "left_semi")
-        full_lists = self.neighbors.read(before=step).where(F.col("rank") == self._nn)
-        settled = everyone.join(moved, "id", "left_anti").join(
-            full_lists.selectExpr("user_id AS id", "distance AS reach"), "id"
-        )
-        settled = materialize(settled)
-        disturbed = within_reach(settled, moved.unionByName(vacated))
-        return everyone.join(settled.join(disturbed, "id", "left_anti"), "id", "left_anti")
+        both = self.neighbors.read().join(surrogates, "user_id")
+        return both.select("user_id", "rank", "anchor_id", "surrogate_id", "nearest_neighbor_id", "distance")
+
+    def _undisturbed(self, everyone: DataFrame, moves: DataFrame, lists: DataFrame) -> DataFrame:
+        """The `id` of each user who stayed, has a full list, and saw nobody enter or leave its reach."""
+        reach = lists.where(F.col("rank") == self._nn).selectExpr("user_id AS id", "distance AS reach")
+        stayed = materialize(everyone.join(moves, "id", "left_anti").join(reach, "id"))
+        left_or_taken = moves.selectExpr("inline(array_compact(array(old, new)))")
+        return stayed.join(within_reach(stayed, left_or_taken), "id", "left_anti").select("id")

@@ -127,3 +127,12 @@ def test_private_neighbors_follow_many_moves_and_few(spark, tables, tmp_path):
     job.catch_up(inbox.stream())
     check(job.result())
     assert job.neighbors.written_in(3).count() < job.neighbors.read().count()
+
+
+def test_a_user_who_loses_their_square_leaves_all_lists(spark, tmp_path):
+    only_address = (1.0, 1.0)
+    pois = brute.to_frame(spark, {1: only_address, 2: only_address})
+    job = PrivateNeighbors(spark, str(tmp_path), pois, k=2, nn=5, seed=1)
+    job.apply(brute.to_frame(spark, {7: (0, 0), 8: (2, 2)}), step=1)
+    job.apply(brute.to_frame(spark, {7: only_address}), step=2)
+    assert rows(job.neighbors.read()) == [(8, 1, 8, 0.0)]
