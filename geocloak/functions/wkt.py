@@ -1,4 +1,4 @@
-"""Reading points from well-known text (WKT)."""
+"""Points and boxes as well-known text (WKT), which puts longitude first."""
 
 from __future__ import annotations
 
@@ -19,3 +19,14 @@ def point_coordinates(geom: Column | str) -> tuple[Column, Column]:
 def is_blank(geom: Column | str) -> Column:
     """Whether the text is null, empty or only ASCII white space."""
     return ~F.coalesce(F.regexp_like(geom, F.lit(r"\S")), F.lit(False))
+
+
+def point_text(lat: str, lon: str) -> Column:
+    """The position as a WKT point."""
+    return F.format_string("POINT(%s %s)", lon, lat)
+
+
+def box_text() -> Column:
+    """The row's bounds as a WKT polygon, anticlockwise on a map."""
+    ring = "POLYGON((%1$s %2$s, %3$s %2$s, %3$s %4$s, %1$s %4$s, %1$s %2$s))"
+    return F.format_string(ring, "min_y", "min_x", "max_y", "max_x")

@@ -17,7 +17,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocloak.functions.geometry import Boundary, Value, as_column, half_side, includes_edges
+from geocloak.functions.geometry import Boundary, Value, as_column, half_side, in_square, includes_edges
 from geocloak.functions.randomness import random_long
 from geocloak.operators.places import Places
 from geocloak.sources.scratch import materialize
@@ -155,6 +155,18 @@ def distinct_place_squares(anchors: DataFrame, pois: DataFrame | Places, k: int)
     return grown.withColumnRenamed("n_candidates", "n_places")
 
 
+def populated_squares(squares: DataFrame, users: DataFrame | Places, people: int) -> DataFrame:
+    """Grows squares on until they hold their own user and `people` users in all, counted in `n_users`.
+
+    A square with many POIs but nobody else in it still points at its user.
+    """
+    sized = squares.select("id", "x", "y", *SQUARE)
+    # At the latest, the second doubling takes in the user.
+    for _ in range(2):
+        sized = sized.withColumn("rounds", F.col("rounds") + (~in_square("x", "y")).cast("int"))
+    return k_anonymous_squares(sized, users, people).withColumnRenamed("n_candidates", "n_users")
+
+
 def candidate_places(squares: DataFrame, pois: DataFrame | Places) -> DataFrame:
     """One row per square and location inside: `point_id`, `point_x`, `point_y`, `point_weight`.
 

@@ -114,6 +114,14 @@ def distinct_place_squares(spark: SparkSession, data_dir: str, *, k: int = K) ->
     )
 
 
+def populated_squares(spark: SparkSession, data_dir: str, *, k: int = K, people: int = 5) -> DataFrame:
+    """Grows each square until it holds `k` POIs, its own user and enough others to make `people`."""
+    users = read_users(spark, data_dir)
+    by_pois = anonymity.squares_for(users, read_pois(spark, data_dir), k)
+    grown = anonymity.populated_squares(by_pois, users, people).withColumn("half_side", half_side())
+    return grown.selectExpr(_USER, "rounds", "n_users", "half_side")
+
+
 def resume_square_expansion(
     spark: SparkSession, data_dir: str, *, k: int = K, pause_after: int = 3, output: str | None = None
 ) -> DataFrame:

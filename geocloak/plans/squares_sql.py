@@ -55,6 +55,15 @@ SELECT s.id AS user_id, s.rounds, s.n_candidates AS n_places, count(*) AS n_poin
 FROM {squares_of("anchors", "places")} s JOIN squares usual USING (id)
 JOIN points p ON {in_square("s", "p")} GROUP BY ALL"""
 
+POPULATED_SQUARES = f"""WITH {SQUARES},
+sizes AS (
+    SELECT s.id, s.cx, s.cy, s.d2, min(r.range)::INT AS rounds
+    FROM squares s JOIN {squares_of("anchors", "users", 5)} by_users USING (id), range(900) r
+    WHERE r.range >= greatest(s.rounds, by_users.rounds) AND {extent("s", "s")} < s.d2 * pow(2, r.range)
+    GROUP BY ALL)
+SELECT s.id AS user_id, rounds, count(*) AS n_users, sqrt(d2 * pow(2, rounds) / 2) AS half_side
+FROM sizes s JOIN users u ON {in_square("s", "u")} GROUP BY ALL"""
+
 RESUME_SQUARE_EXPANSION = f"""WITH {SQUARES}
 SELECT id AS user_id, rounds, n_candidates, CASE WHEN rounds <= 3 THEN 1 ELSE 2 END AS finished_in_run
 FROM squares"""

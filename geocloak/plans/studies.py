@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from geocloak.functions.geometry import squared_distance
 from geocloak.functions.randomness import random_fraction
 from geocloak.operators import anonymity, evaluation
+from geocloak.operators.areas import join_areas
 from geocloak.operators.geometry import offset_points
 from geocloak.operators.knn import knn_join, knn_self_join
 from geocloak.operators.places import Places
@@ -26,6 +27,7 @@ from geocloak.plans.samples import study_users
 from geocloak.plans.surrogates import cloak_accounts
 from geocloak.sources.results import write_results
 from geocloak.sources.scratch import materialize
+from geocloak.sources.tables import read_table
 
 
 def match_neighbors(
@@ -57,6 +59,21 @@ def precision_without_self(
     return evaluation.compare_neighbors(*_both_tables(users, nn, False), users.count(), nn)
 
 
+def precision_by_area(
+    spark: SparkSession, data_dir: str, *, k: int = K, nn: int = NN, seed: int = SEED
+) -> DataFrame:
+    """Scores the private search for the users of each service area. Neighbours may live outside it."""
+    users, areas = cloak_accounts(spark, data_dir, k, seed), read_table(spark, data_dir, "service_areas")
+    residents = join_areas(users, areas).selectExpr("area_id", "id AS user_id")
+    totals = (
+        residents.join(evaluation.hits_per_user(users, anonymity.surrogate_lookup(users), nn), "user_id")
+        .groupBy("area_id")
+        .agg(F.count("*").alias("n_users"), F.sum("hits").alias("hits"))
+        .withColumn("precision", F.col("hits") / (nn * F.col("n_users")))
+    )
+    return areas.select("area_id").join(totals, "area_id", "left").fillna(0, ["n_users", "hits"])
+
+
 def approx_precision_from_sample(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocloak.functions.geometry import planar_distance
+from geocloak.functions.wkt import box_text, point_text
 from geocloak.operators import anonymity, social
 from geocloak.operators.knn import knn_join
 from geocloak.plans.inputs import (
@@ -56,6 +57,22 @@ def personal_surrogate_lookup(
     return anonymity.surrogate_lookup(drawn).withColumnRenamed("id", "user_id")
 
 
+def cloaking_map_layers(spark: SparkSession, data_dir: str, *, k: int = K, seed: int = SEED) -> DataFrame:
+    """Gives each user's position, anchor, square and surrogate as WKT, for inspection in a map tool.
+
+    It holds true positions, so it is not for publication.
+    """
+    drawn = anonymity.assign_surrogates(read_users(spark, data_dir), read_pois(spark, data_dir), k, seed)
+    layers = {
+        "position": point_text("x", "y"),
+        "anchor": point_text("cx", "cy"),
+        "square": box_text(),
+        "surrogate": point_text("surrogate_x", "surrogate_y"),
+    }
+    shapes = anonymity.with_bounds(drawn).withColumns(layers).withColumnRenamed("id", "user_id")
+    return shapes.unpivot("user_id", list(layers), "layer", "geom")
+
+
 def private_nearest_friends(
     spark: SparkSession, data_dir: str, *, k: int = K, nn: int = NN, seed: int = SEED
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from geocloak.plans import studies, surrogates
+from geocloak.plans.squares_sql import K_ANONYMOUS_SQUARES
 from geocloak.sources.results import read_results
 from tests import brute
 from tests.compare import rows, run_sql
@@ -53,6 +54,19 @@ def test_personal_lookup_uses_each_users_own_level(spark, tables, users, pois):
     assert not found
 
 
+def test_map_layers_give_back_the_exact_geometry(spark, tables, users, pois, moved):
+    found = {
+        (user, layer): [tuple(map(float, pair.split()))[::-1] for pair in geom.strip("POINTLYG()").split(",")]
+        for user, layer, geom in rows(surrogates.cloaking_map_layers(spark, tables))
+    }
+    expected = {}
+    for user, anchor, _, _, south, west, north, east in rows(run_sql(K_ANONYMOUS_SQUARES, tables)):
+        expected[user, "position"], expected[user, "anchor"] = [users[user]], [pois[anchor]]
+        expected[user, "square"] = [(south, west), (south, east), (north, east), (north, west), (south, west)]
+        expected[user, "surrogate"] = [moved[user]]
+    assert found == expected
+
+
 def test_nearest_friends(spark, tables, drawn, moved):
     friends = defaultdict(dict)
     for user, friend in rows(run_sql("SELECT user_id, friend_id FROM friend_links", tables)):
@@ -104,6 +118,14 @@ def test_precision_without_self(spark, tables, users, moved):
     assert rows(studies.precision_without_self(spark, tables)) == [expected]
 
 
+def test_precision_by_area(spark, tables, users, moved):
+    hits, expected = brute.hits(users, moved, 5), []
+    for area, _, south, west, north, east in rows(run_sql("FROM service_areas", tables)):
+        scores = [hits[user] for user, (x, y) in users.items() if south < x < north and west < y < east]
+        expected.append((area, len(scores), sum(scores), sum(scores) / (5 * len(scores)) if scores else None))
+    assert rows(studies.precision_by_area(spark, tables)) == expected
+
+
 def test_sampled_precision_searches_among_all_users(spark, tables, tmp_path, users, moved):
     [score] = rows(studies.approx_precision_from_sample(spark, tables, output=str(tmp_path)))
     sample = dict(rows(read_results(spark, f"{tmp_path}/sample")))
