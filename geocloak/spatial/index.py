@@ -30,7 +30,7 @@ USUAL_TILE_POINTS = 1 << 18
 MAX_TILE_POINTS = 1 << 22
 
 # The probes of a busy tile are cut into slices of this size, and each slice gets a copy of the tile.
-MIN_SLICE_PROBES = 1 << 12
+MIN_SLICE_PROBES = 1 << 14
 MAX_SLICE_PROBES = 1 << 22
 
 _RESERVED = {"need", "limit", "ticket", "sole", "tile", "grade"}
@@ -186,14 +186,14 @@ class PointIndex:
         return both.where("probes IS NOT NULL")
 
     def _count_slices(self, routed: DataFrame) -> np.ndarray:
-        """Enough slices per tile that none has much more than one core's share of the probes.
+        """Enough slices per tile that none holds up the stage: a core gets several of them.
 
         A tile without probes gets none, so its points are not shuffled at all.
         """
         loads = routed.groupBy("tile").agg(F.expr("sum(size(probes)) AS n")).toArrow()
         tiles, visits = loads["tile"].to_numpy(), loads["n"].to_numpy()
-        fair_share = visits.sum() / routed.sparkSession.sparkContext.defaultParallelism
-        per_slice = min(max(1.5 * fair_share, MIN_SLICE_PROBES), MAX_SLICE_PROBES)
+        per_core = visits.sum() / routed.sparkSession.sparkContext.defaultParallelism
+        per_slice = min(MIN_SLICE_PROBES + per_core / 4, MAX_SLICE_PROBES)
         slices = np.zeros(self._tiling.n_tiles, int)
         slices[tiles] = np.ceil(visits / per_slice)
         _log.info("%d visits to %d tiles take %d tasks", visits.sum(), len(tiles), slices.sum())
