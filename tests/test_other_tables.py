@@ -1,4 +1,4 @@
-"""Every job on tables with too few rows for a square or a neighbour, or with none."""
+"""Every job again: on realistic tables, on tables with too few rows for a square, and on empty ones."""
 
 import pytest
 
@@ -6,6 +6,8 @@ from geocloak.plans.registry import all_jobs
 from tests.awkward import START, write_tables
 from tests.compare import assert_same, run_sql, sql_for
 
+pytestmark = pytest.mark.slow
+
 TABLES = {
     "empty": {},
     "sparse": {
@@ -23,10 +25,15 @@ TABLES = {
 NEED_K_POIS = ("private_nearest_neighbors", "private_neighbor_precision")
 
 
-@pytest.mark.slow
+@pytest.mark.parametrize("name", [name for name, job in all_jobs().items() if sql_for(job)])
+def test_on_sample_tables(spark, sample_dir, name):
+    job = all_jobs()[name]
+    assert_same(job(spark, sample_dir), run_sql(sql_for(job), sample_dir))
+
+
 @pytest.mark.parametrize("name", all_jobs())
 @pytest.mark.parametrize("size", TABLES)
-def test_job_copes(spark, tmp_path, size, name):
+def test_on_tiny_tables(spark, tmp_path, size, name):
     job, folder = all_jobs()[name], write_tables(tmp_path, **TABLES[size])
     if name in NEED_K_POIS:
         with pytest.raises(ValueError, match="number of POIs"):
