@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-No record is too late to count, so there are no watermarks. State that is bounded by the number of
-users lives in Spark's state store. What grows with every record, such as the ids seen so far, lives
-in the stored tables instead.
+No record is too late to count, so there are no watermarks. Spark's state store therefore holds only
+the latest positions, of which there is one per user. Everything else that a job must remember, such as
+the ids seen so far, lives in its stored tables.
 """

@@ -53,15 +53,15 @@ class PrivateNeighbors(StreamJob):
 
     The draw belongs to the user, so reporting the same position again reveals no second surrogate.
     A batch searches anew only for the users who moved and those near them, and writes what changed.
+    True positions are not stored: to recognise a late report, the time of the latest one is enough.
     """
 
-    output_mode = "update"
-
     def __init__(
         self, spark: SparkSession, output: str, pois: DataFrame | Places, k: int, nn: int, seed: int
     ):
         super().__init__(spark, output)
         self._pois, self._k, self._nn, self._seed = Places.of(pois), k, nn, seed
+        self._latest = self.table("latest", "id bigint, reported_at timestamp, report_id bigint", ["id"])
         self.surrogates = self.table(
             "surrogates", "id bigint, x double, y double, anchor_id bigint, surrogate_id bigint", ["id"]
         )
@@ -71,11 +71,8 @@ class PrivateNeighbors(StreamJob):
             key=["user_id", "rank"],
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return latest_positions(stream).selectExpr("user_id AS id", "x", "y")
-
     def apply(self, batch: DataFrame, step: int) -> None:
-        reported = self.detach(batch)
+        reported = self._newer_positions(batch, step)
         drawn = assign_surrogates(reported, self._pois, self._k, self._seed)
         earlier = self.surrogates.read(before=step).join(reported, "id", "left_semi")
         moves, n_moves = materialize_and_count(
@@ -100,6 +97,18 @@ class PrivateNeighbors(StreamJob):
         both = self.neighbors.read().join(surrogates, "user_id")
         return both.select("user_id", "rank", "anchor_id", "surrogate_id", "nearest_neighbor_id", "distance")
 
+    def _newer_positions(self, batch: DataFrame, step: int) -> DataFrame:
+        """The point table of the users whose latest report so far is in this batch."""
+        moment = "struct(reported_at, report_id)"
+        newer = materialize(
+            latest_positions(batch)
+            .withColumnRenamed("user_id", "id")
+            .join(self._latest.read(before=step).selectExpr("id", f"{moment} AS known"), "id", "left")
+            .where(f"known IS NULL OR {moment} > known")
+        )
+        self._latest.commit(step, newer)
+        return newer.select("id", "x", "y")
+
     def _undisturbed(self, everyone: DataFrame, moves: DataFrame, lists: DataFrame) -> DataFrame:
         """The `id` of each user who stayed, has a full list, and saw nobody enter or leave its reach."""
         reach = lists.where(F.col("rank") == self._nn).selectExpr("user_id AS id", "distance AS reach")

@@ -6,7 +6,9 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from geocloak.operators.anonymity import assign_surrogates
+from geocloak.operators.anonymity import assign_surrogates, surrogate_lookup
+from geocloak.operators.knn import knn_self_join
+from geocloak.operators.reports import latest_positions
 from geocloak.plans import streams, streams_sql
 from geocloak.plans.inputs import read_boxes, read_pois, read_reports, read_users
 from geocloak.sources.stored import StoredTable
@@ -52,6 +54,12 @@ def rough_ride(spark, tables, tmp_path):
     return ride
 
 
+def reports_of(spark, positions: brute.Points, day: int):
+    moment = START + timedelta(days=day)
+    reports = [(day * 10**12 + user, user, moment, moment, *at, 0.0, 0.0) for user, at in positions.items()]
+    return spark.createDataFrame(reports, SCHEMAS["location_reports"])
+
+
 def test_node_ingest(spark, tables, rough_ride):
     job = rough_ride(lambda output: NodeIngest(spark, output), "nodes")
     assert_same(job.result(), run_sql(streams_sql.STREAM_NODE_INGEST, tables))
@@ -119,20 +127,26 @@ def test_private_neighbors_follow_many_moves_and_few(spark, tables, tmp_path):
 
     moves = {min(users): (10.0, 20.001), max(users): CROWDED, -999: (47.25, -31.5), -998: (0.0, 1.0)}
     users |= moves
-    later = START + timedelta(days=30)
-    reports = [(10**12 + n, user, later, later, *at, 0.0, 0.0) for n, (user, at) in enumerate(moves.items())]
     inbox = Inbox(spark, f"{tmp_path}/inbox", "location_reports")
-    inbox.deliver(spark.createDataFrame(reports, SCHEMAS["location_reports"]))
+    inbox.deliver(reports_of(spark, moves, day=30))
     job = PrivateNeighbors(spark, str(tmp_path), read_pois(spark, tables), 10, 5, 5)
     job.catch_up(inbox.stream())
     check(job.result())
     assert job.neighbors.written_in(3).count() < job.neighbors.read().count()
 
 
+def test_private_neighbors_do_not_depend_on_batching(spark, tables, rough_ride):
+    pois = read_pois(spark, tables)
+    job = rough_ride(lambda output: PrivateNeighbors(spark, output, pois, 10, 5, 5), "location_reports")
+    users = latest_positions(read_table(spark, tables, "location_reports")).withColumnRenamed("user_id", "id")
+    at_once = surrogate_lookup(assign_surrogates(users, pois, 10, 5)).checkpoint()
+    assert_same(job.neighbors.read(), knn_self_join(at_once, 5))
+
+
 def test_a_user_who_loses_their_square_leaves_all_lists(spark, tmp_path):
     only_address = (1.0, 1.0)
     pois = brute.to_frame(spark, {1: only_address, 2: only_address})
     job = PrivateNeighbors(spark, str(tmp_path), pois, k=2, nn=5, seed=1)
-    job.apply(brute.to_frame(spark, {7: (0, 0), 8: (2, 2)}), step=1)
-    job.apply(brute.to_frame(spark, {7: only_address}), step=2)
+    job.apply(reports_of(spark, {7: (0.0, 0.0), 8: (2.0, 2.0)}, day=1), step=1)
+    job.apply(reports_of(spark, {7: only_address}, day=2), step=2)
     assert rows(job.neighbors.read()) == [(8, 1, 8, 0.0)]
