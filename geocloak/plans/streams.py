@@ -1,6 +1,7 @@
 """Backfills: each runs a streaming job over a table's whole history and returns its result.
 
 The job's tables, checkpoint and inbox lie under `output`, where it can go on with live deliveries.
+The inbox keeps the raw rows, true positions included.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Checkpoints hold true positions, so Spark should drop them as soon as they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The streams keep state for every user, which need not fit into memory.
+    # The stream of latest positions keeps state for every user, which need not fit into memory.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -17,8 +17,8 @@ from geocloak.streaming.job import StreamJob, unseen
 class CloakReports(StreamJob):
     """Replaces the position of every report with a surrogate POI before it is stored.
 
-    `cloaked` can be shared: it has neither true positions nor anchors. Those who check the cloaking
-    need `audit` too, which is as sensitive as the true positions because it names the anchors.
+    `cloaked` has neither true positions nor anchors, though many reports from one place still give it
+    away roughly. `audit` is for checking the cloaking, and is sensitive because it names the anchors.
     """
 
     def __init__(self, spark: SparkSession, output: str, pois: DataFrame | Places, k: int, seed: int):
@@ -53,7 +53,7 @@ class PrivateNeighbors(StreamJob):
 
     The draw belongs to the user, so reporting the same position again reveals no second surrogate.
     A batch searches anew only for the users who moved and those near them, and writes what changed.
-    True positions are not stored: to recognise a late report, the time of the latest one is enough.
+    True positions are not stored, but `surrogates` names the anchors, so only `neighbors` is for serving.
     """
 
     def __init__(

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from geocloak.plans import ingest, neighbors
 from geocloak.sources import database
 from geocloak.sources.nodes_csv import read_nodes_csv, write_nodes_csv
 from geocloak.sources.results import current_version, read_results, write_results
+from geocloak.sources.scratch import shared_folder
 from geocloak.sources.stored import StoredTable
 from geocloak.sources.tables import SCHEMAS
 from tests import brute
@@ -93,6 +95,17 @@ def test_database_read_is_balanced_despite_gaps_between_ids(spark):
         database.read_nodes_jdbc(spark, url, "nodes")
 
 
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    session = Mock(**{"sparkContext.master": master, "sparkContext.getCheckpointDir.return_value": None})
+    session.conf = {}
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.conf = {"spark.checkpoint.dir": "hdfs:///scratch"}
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+
+
 def test_stored_table_upserts_deletes_and_survives_a_stopped_step(spark, tmp_path, small_limits):
     table = StoredTable(spark, str(tmp_path), "id bigint, value int", key=["id"])
 
