@@ -1,4 +1,4 @@
-"""Connected components of a graph whose edges mostly join nearby points."""
+"""Connected components, by contracting blocks of edges and then merging the blocks."""
 
 from __future__ import annotations
 
@@ -26,9 +26,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     placed = materialize(with_hilbert_key(edges).select("src", "dst", "key"))
     # The order is total, so that a retried task forms the same blocks.
-    blocks = placed.orderBy("key", "src", "dst").drop("key")
-    labels = blocks.mapInArrow(linker(MAX_BLOCK_EDGES), _LABELS)
-    # An id has one label for each block that it occurs in.
+    return _join_blocks(_label_blocks(placed.orderBy("key", "src", "dst")))
+
+
+def graph_components(edges: DataFrame) -> DataFrame:
+    """Like `connected_components`, for edges without positions. The blocks are the edges as they lie."""
+    # Saved, because a retried task might form other blocks.
+    return _join_blocks(materialize(_label_blocks(edges)))
+
+
+def _label_blocks(edges: DataFrame) -> DataFrame:
+    return edges.select("src", "dst").mapInArrow(linker(MAX_BLOCK_EDGES), _LABELS)
+
+
+def _join_blocks(labels: DataFrame) -> DataFrame:
+    """An id has one label for each block that it occurs in, and those labels belong together."""
     labels = materialize(labels.withColumn("leader", F.min("component").over(Window.partitionBy("id"))))
     links = labels.where("component != leader").selectExpr("leader AS src", "component AS dst")
     return _follow(labels.select("id", "leader").distinct(), _merge(links))
@@ -38,7 +50,7 @@ def _merge(edges: DataFrame, depth: int = 0) -> DataFrame:
     """Components by random contraction, which shrinks any graph by a steady share in each pass."""
     edges, count = materialize_and_count(edges.distinct())
     if count <= MAX_BLOCK_EDGES:
-        return edges.coalesce(1).mapInArrow(linker(MAX_BLOCK_EDGES), _LABELS)
+        return _label_blocks(edges.coalesce(1))
 
     # Every vertex joins the one that drew the lowest lot among itself and its neighbours.
     choices = edges.selectExpr("explode(array(src, dst)) AS id", "explode(array(src, dst)) AS leader")

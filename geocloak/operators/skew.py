@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Up to MAX_HOT_KEYS of the keys with more than MIN_HOT_ROWS rows are salted.
+from geocloak.sources.scratch import materialize_and_measure
+
+# A key is hot if it has more than this many rows, and more than this share of the rows of all such keys.
+# The share bounds the number of hot keys, so that their table can be broadcast.
 MIN_HOT_ROWS = 1 << 11
-MAX_HOT_KEYS = 256
+MIN_HOT_SHARE = 1e-6
 MAX_SALTS = 1 << 14
 
 # Keys are counted in a sample that holds about this many rows of a barely hot key.
@@ -17,7 +20,7 @@ _SAMPLED_ROWS = 16
 
 
 class HotKeys:
-    """The most frequent join keys of a table. They decide how a join is spread, never its result.
+    """The frequent join keys of a table. They decide how a join is spread, never its result.
 
     Adaptive execution splits a skewed join only in some plan shapes; salting works in all of them.
     """
@@ -25,23 +28,30 @@ class HotKeys:
     def __init__(self, rows: DataFrame, on: str | Sequence[str]):
         self._on = [on] if isinstance(on, str) else list(on)
         types = dict(rows.dtypes)
-        key = f"xxhash64({', '.join(f'CAST({name} AS {types[name]})' for name in self._on)})"
-        sample = rows.selectExpr(f"{key} AS key").sample(min(_SAMPLED_ROWS / MIN_HOT_ROWS, 1.0), seed=0)
-        frequent = sample.groupBy("key").count().where(f"count > {_SAMPLED_ROWS}")
+        self._hash = F.xxhash64(*(F.col(name).cast(types[name]) for name in self._on)).alias("key_hash")
+        sample = rows.select(self._hash).sample(min(_SAMPLED_ROWS / MIN_HOT_ROWS, 1.0), seed=0)
+        frequent = sample.groupBy("key_hash").count().where(f"count > {_SAMPLED_ROWS}")
+        frequent, measures = materialize_and_measure(frequent, total="sum(count)")
 
-        by_salts = defaultdict(list)
-        for hot_key, count in frequent.orderBy("count", ascending=False).limit(MAX_HOT_KEYS).collect():
-            by_salts[min(1 << count.bit_length(), MAX_SALTS)].append(str(hot_key))
-        cases = " ".join(f"WHEN {key} IN ({', '.join(keys)}) THEN {n}" for n, keys in by_salts.items())
-        self._salts = f"CASE {cases} ELSE 1 END" if cases else None
+        self._salts = None
+        if measures["total"]:
+            hot = frequent.where(F.col("count") > MIN_HOT_SHARE * measures["total"])
+            self._salts = hot.selectExpr("key_hash", f"least(count, {MAX_SALTS}) AS salts")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join that spreads the `rows` of each hot key and copies its `lookup` rows."""
         if self._salts is None:
             return rows.join(lookup, self._on, how)
-        spread = rows.selectExpr("*", f"pmod(hash(*), {self._salts}) AS salt")
-        copied = lookup.selectExpr("*", f"explode(sequence(0, {self._salts} - 1)) AS salt")
-        return spread.join(copied, [*self._on, "salt"], how).drop("salt")
+        copied = self._salted(lookup, "explode(sequence(0, salts - 1))")
+        return self.spread(rows).join(copied, [*self._on, "salt"], how).drop("salt")
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Adds the `salt` that splits the rows of a hot key. There must be such a key."""
+        return self._salted(rows, "pmod(hash(*), salts)")
+
+    def _salted(self, df: DataFrame, salt: str) -> DataFrame:
+        counted = df.select("*", self._hash).join(F.broadcast(self._salts), "key_hash", "left")
+        return counted.fillna({"salts": 1}).selectExpr("*", f"{salt} AS salt").drop("key_hash", "salts")
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
