@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from geocloak.llm.arrays import Ragged
 from geocloak.llm.byte_bpe import ByteBpe
+from geocloak.llm.embedding_dedup import embedding_groups
+from geocloak.llm.html_extraction import declared_main_text, extract_main_text, fit_extractor, training_sample
+from geocloak.llm.jaccard_join import jaccard_groups
 from geocloak.llm.labels import is_held_out, quality_model, toxicity_model
 from geocloak.llm.packing import ID_TYPE, pack_documents
 from geocloak.llm.secrets import STRONG_KINDS, scan_secrets
 from geocloak.llm.tables import read_corpus_table
 from geocloak.llm.token_counts import count_word_pieces
+from geocloak.llm.top_k import top_k_search
 from geocloak.llm.vocabularies import read_ranks, read_word_pieces, tokenizer_file
 
 TOXIC_FROM = 0.3
@@ -30,6 +34,29 @@ SEQUENCE_LENGTH = 2048
 END_ID = 1
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: its number of links at a cosine of 0.9 or more, its group, and whether it is the one kept."""
+    return embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches among all vectors, for each vector whose id is divisible by 50."""
+    return top_k_search(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text. The model learns from a sample of the pages that mark their own article."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    model = fit_extractor(training_sample(pages).withColumn("text", declared_main_text("html")))
+    texts = pages.select("page_id", "url", extract_main_text("html", model).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles, and its group at a Jaccard similarity of 0.75."""
+    return jaccard_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the number of strong spans of each kind, their digest, and all `spans` as text."""
 

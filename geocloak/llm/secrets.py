@@ -91,16 +91,22 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     return found.select("doc_id", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]", length_column: str | None = None
+) -> DataFrame:
     """The same rows and columns, with `mask` in place of each run of overlapping spans in `text`.
 
-    Other texts, null included, stay exactly as they are. Only texts that may hold a secret are shuffled.
+    A changed text has its new length put in `length_column`. Other rows, those with null texts included, stay
+    exactly as they are. Only texts that may hold a secret are shuffled.
     """
     suspects = _suspects(docs)
     rows = suspects.select(F.struct("*").alias("row"), *_document_keys())
     found = rows.join(_spans(suspects, reach), _DOCUMENT, "left")
-    text = F.coalesce(_masked(whole_text("row.text"), F.col("spans"), mask), "row.text")
-    redacted = found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    masked = found.withColumn("masked", _masked(whole_text("row.text"), F.col("spans"), mask))
+    changed = F.col("row").withField("text", F.col("masked"))
+    if length_column:
+        changed = changed.withField(length_column, F.length("masked").cast(docs.schema[length_column].dataType))
+    redacted = masked.select(F.nvl2("masked", changed, "row").alias("row")).select("row.*")
     return docs.where(~_may_hold_secret()).union(redacted)
 
 

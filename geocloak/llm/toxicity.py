@@ -5,8 +5,8 @@ the loss on clean text can still be estimated: it is the loss on unlabelled text
 on toxic text. Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017), keep this
 estimate from going below zero, which is how a model would otherwise overfit it.
 
-The model is linear in the counts of words and word stems. Spark picks those that are much more common among
-the toxic examples, so that the numpy training sees a small sparse matrix.
+The model is linear in the counts of terms, which are words and word stems. Spark picks the terms that are
+much more common among the toxic examples, so that the numpy training sees a small sparse matrix.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocloak.llm.arrays import Ragged, run_starts, scramble, sigmoid
+from geocloak.llm.descent import adam
 from geocloak.llm.tables import saved, whole_text
 from geocloak.llm.texts import Words, map_texts, text_blocks
 
@@ -27,34 +28,32 @@ from geocloak.llm.texts import Words, map_texts, text_blocks
 STEM_BYTES = (4, 5, 6, 7, 8)
 MAX_TERMS = 1 << 12
 
-# A term is picked if the odds that chance alone made it this common among toxic texts are below e^-12.
-_MIN_SURPRISE = 12.0
+# A term is picked if it is over three times as common in toxic text, with a log-likelihood ratio of 4.
+_MIN_ENRICHMENT, _MIN_EVIDENCE = 3, 4
 # Counts are divided by the root of the number of words plus this, so that one word does not decide a line.
 _PSEUDO_WORDS = 50
-_STEPS, _LEARNING_RATE, _SPARSITY = 600, 0.1, 1e-4
+_STEPS, _LEARNING_RATE, _L1_PENALTY = 600, 0.2, 2e-5
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_FILTER_BITS = 20
+_BITMAP_SHIFT = 44
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights for the sorted hashes of some terms."""
+    """The hashes of some terms, the most telling first, and their weights."""
 
     terms: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, higher for toxic text. It depends on the whole text, of any length, and on nothing else.
+        """From 0 to 1, higher for toxic text. It depends on the whole text, however long, and on that alone.
 
         Null and empty texts get the lowest score, that of a text without any of the terms.
         """
 
         def probabilities(texts: pa.Array) -> np.ndarray:
-            columns, values = _features(texts, self.terms)
-            evidence = np.bincount(columns.owners, self.weights[columns.values] * values, len(texts))
-            return sigmoid(evidence + self.bias)
+            return _predict(*_features(texts, self.terms), self.weights, self.bias)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -80,7 +79,7 @@ def fit_toxicity(examples: DataFrame, prior: float) -> ToxicityModel:
     n_confirmed, n_unlabelled = examples.agg(F.count_if("confirmed"), F.count_if("unlabelled")).first()
     if not (n_confirmed and n_unlabelled and prior):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-    terms = _pick_terms(examples, n_confirmed, n_unlabelled, prior)
+    terms = _pick_terms(examples)
 
     def vectorize(batches):
         for block in text_blocks(batches):
@@ -99,89 +98,93 @@ def fit_toxicity(examples: DataFrame, prior: float) -> ToxicityModel:
         prior * np.asarray(confirmed) / n_confirmed,
         np.asarray(unlabelled) / n_unlabelled,
     )
-    return ToxicityModel(terms[weights > 0], weights[weights > 0], bias)
+    return ToxicityModel(terms, weights, bias)
 
 
 def minimize_risk(
     columns: Ragged, values: np.ndarray, n_terms: int, toxic_mass: np.ndarray, corpus_mass: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Adam on the non-negative risk with the logistic loss. Returns weights, none negative, and a bias.
+    """Minimizes the non-negative risk under the sigmoid loss. Returns weights, none negative, and a bias.
 
-    The risk is `toxic_mass @ loss(toxic) + max(0, (corpus_mass - toxic_mass) @ loss(clean))`.
+    The risk is `toxic_mass @ (1 - scores) + max(0, (corpus_mass - toxic_mass) @ scores)`.
     """
     rows, clean_mass = columns.owners, corpus_mass - toxic_mass
-    parameters, mean, square = np.zeros((3, n_terms + 1))
-    for step in range(1, _STEPS + 1):
-        logits = np.bincount(rows, parameters[columns.values] * values, len(columns)) + parameters[-1]
-        toxic = sigmoid(logits)
-        if clean_mass @ np.logaddexp(0, logits) >= 0:
-            slopes = toxic_mass * (toxic - 1) + clean_mass * toxic
-        else:
-            slopes = -clean_mass * toxic
-        gradient = np.append(np.bincount(columns.values, slopes[rows] * values, n_terms) + _SPARSITY, slopes.sum())
-        mean += 0.1 * (gradient - mean)
-        square += 0.01 * (gradient**2 - square)
-        rate = _LEARNING_RATE * min(1.0, 4 * (1 - step / _STEPS)) / (1 - 0.9**step)
-        parameters -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-        parameters[:-1] = np.maximum(parameters[:-1], 0)
+
+    def gradient(parameters):
+        scores = _predict(columns, values, parameters[:-1], parameters[-1])
+        clean_risk_counts = clean_mass @ scores >= 0
+        slopes = (clean_risk_counts * clean_mass - toxic_mass) * scores * (1 - scores)
+        by_term = np.bincount(columns.values, slopes[rows] * values, n_terms)
+        return np.append(by_term + _L1_PENALTY, slopes.sum())
+
+    lowest = np.append(np.zeros(n_terms), -np.inf)
+    parameters = adam(gradient, np.zeros(n_terms + 1), _STEPS, _LEARNING_RATE, lowest)
     return parameters[:-1], float(parameters[-1])
 
 
-def _pick_terms(examples: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float) -> np.ndarray:
-    """The terms that occur in far more toxic texts than their share of the other texts explains."""
+def _predict(columns: Ragged, values: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+    return sigmoid(np.bincount(columns.owners, weights[columns.values] * values, len(columns)) + bias)
+
+
+def _pick_terms(examples: DataFrame) -> np.ndarray:
+    """The terms that are enriched in toxic texts, best first. A word counts once for each text."""
 
     def count(batches):
         for block in text_blocks(batches):
-            present = _terms(block["text"]).distinct()
-            terms, which = np.unique(present.values, return_inverse=True)
-            toxic = np.asarray(block["confirmed"])[present.owners]
+            words = _words(block["text"])
+            hashes = words.hashes()
+            _, firsts = np.unique(hashes.values + hashes.owners.view(np.uint64), return_index=True)
+            table = _terms(words)[firsts]
+            toxic = np.repeat(np.asarray(block["confirmed"])[hashes.owners[firsts]], np.count_nonzero(table, 1))
+            terms, which = np.unique(table[table != 0], return_inverse=True)
             counts = [np.bincount(which[side], minlength=len(terms)) for side in (toxic, ~toxic)]
             yield pa.record_batch([terms.view(np.int64), *counts], ["term", "toxic", "other"])
 
-    counts = examples.mapInArrow(count, "term long, toxic long, other long")
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    share = n_confirmed / (examples.count() + 1)
+    sums = [F.sum("toxic").alias("toxic"), F.sum("other").alias("other")]
+    counts = saved(examples.mapInArrow(count, "term long, toxic long, other long").groupBy("term").agg(*sums))
+    all_toxic, all_other = (total or 1 for total in counts.agg(*sums).first())
+    share = _MIN_ENRICHMENT * all_toxic / (_MIN_ENRICHMENT * all_toxic + all_other)
 
-    def deviance(column, expected_share):
+    def log_ratio(column, expected_share):
         ratio = F.col(column) / (F.col("toxic") + F.col("other")) / expected_share
         return F.coalesce(F.col(column) * F.log(ratio), F.lit(0))
 
-    enriched = totals.where(F.col("toxic") * (1 - share) > F.col("other") * share)
-    scored = enriched.withColumn("surprise", deviance("toxic", share) + deviance("other", 1 - share))
-    best = scored.where(F.col("surprise") >= _MIN_SURPRISE).orderBy(F.desc("surprise"), "term").limit(MAX_TERMS)
-    return np.sort(best.toArrow()["term"].to_numpy().view(np.uint64))
+    evidence = log_ratio("toxic", share) + log_ratio("other", 1 - share)
+    enriched = F.col("toxic") * (1 - share) > F.col("other") * share
+    best = counts.where(enriched & (evidence >= _MIN_EVIDENCE)).orderBy(-evidence, "term").limit(MAX_TERMS)
+    return np.array([row.term for row in best.collect()], np.int64).view(np.uint64)
 
 
 def _words(texts: pa.Array) -> Words:
+    """Runs of letters and digits, in lower case."""
     spaced = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]", " ")
     return Words.split(spaced, _SEPARATORS)
 
 
-def _terms(texts: pa.Array) -> Ragged:
-    return _terms_of(_words(texts))
-
-
-def _terms_of(words: Words) -> Ragged:
-    """For each text, the hashes of its words and of their stems."""
+def _terms(words: Words) -> np.ndarray:
+    """One row for each word: its hash and those of its stems, or 0 where it is too short for a stem."""
     heads = words.heads(8)
-    stems = [scramble((heads << np.uint64(64 - 8 * n)) + np.uint64(n)) for n in STEM_BYTES]
-    exists = words.lengths[:, None] >= np.array([1, *STEM_BYTES])
-    per_text = words.starts.with_values(exists.sum(axis=1)).sums()
-    return Ragged.of_lengths(np.column_stack([words.hashes().values, *stems])[exists], per_text)
+    stems = [scramble((heads << (64 - 8 * n)) + n) * (words.lengths >= n) for n in STEM_BYTES]
+    return np.column_stack([words.hashes().values, *stems])
 
 
 def _features(texts: pa.Array, known: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """A sparse matrix: the numbers of each text's known terms, and their scaled counts."""
+    """A sparse matrix: the numbers of each text's terms, and their scaled counts.
+
+    A word counts for the best of its terms only, so that a long word does not outweigh a short one.
+    """
     words = _words(texts)
-    terms = _terms_of(words)
+    table = _terms(words)
     # A bitmap rules out nearly all terms much faster than a binary search.
-    bitmap = np.zeros(1 << _FILTER_BITS, bool)
-    bitmap[known >> (64 - _FILTER_BITS)] = True
-    hits = np.flatnonzero(bitmap[terms.values >> (64 - _FILTER_BITS)])
-    hits = hits[np.isin(terms.values[hits], known)]
-    rows, columns = np.searchsorted(terms.offsets, hits, "right") - 1, np.searchsorted(known, terms.values[hits])
-    columns = columns[np.lexsort((columns, rows))]
-    cells = run_starts(rows, columns)
+    bitmap = np.zeros(1 << (64 - _BITMAP_SHIFT), bool)
+    bitmap[known >> _BITMAP_SHIFT] = True
+    hits = np.flatnonzero(bitmap[table >> _BITMAP_SHIFT])
+    hits = hits[np.isin(table.flat[hits], known)]
+    by_hash = np.argsort(known)
+    columns = by_hash[np.searchsorted(known, table.flat[hits], sorter=by_hash)]
+    firsts = run_starts(hits // table.shape[1])
+    rows = np.searchsorted(words.starts.offsets, hits[firsts] // table.shape[1], "right") - 1
+    cells, counts = np.unique(rows * MAX_TERMS + np.minimum.reduceat(columns, firsts), return_counts=True)
+    rows, columns = np.divmod(cells, MAX_TERMS)
     scale = np.sqrt(_PSEUDO_WORDS / (words.starts.lengths + _PSEUDO_WORDS))
-    matrix = Ragged.of_lengths(columns[cells], np.bincount(rows[cells], minlength=len(texts)))
-    return matrix, np.diff(cells, append=len(rows)) * scale[rows[cells]]
+    return Ragged.of_lengths(columns, np.bincount(rows, minlength=len(texts))), counts * scale[rows]
