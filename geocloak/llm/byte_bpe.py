@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -120,18 +120,23 @@ class _MergeFold:
         self._id_mask = self._no_rank = (1 << id_bits) - 1
 
     def run(self, ids: Column) -> Column:
-        return F.aggregate(ids, self._start(ids), self._step, self._ids).cast("array<int>")
+        """A fold cannot stop early, so that of a long word is nested and skips idle steps in bulk."""
+
+        def step(merge):
+            return self._until_done(lambda s: let(self._position(F.array_min(s)), lambda at: merge(s, at)))
+
+        one_by_one = F.aggregate(ids, self._start(ids), step(self._merge_at))
+        steps = F.sequence(F.lit(0), F.sqrt(F.least(F.size(ids), F.lit(self._no_rank))).cast("int"))
+        many_steps = self._until_done(lambda state: F.aggregate(steps, state, step(self._merge_everywhere)))
+        pair_by_pair = F.aggregate(steps, self._start(ids), many_steps)
+        return self._ids(F.when(F.size(ids) <= LONG_WORD, one_by_one).otherwise(pair_by_pair))
 
     def _start(self, ids: Column) -> Column:
         return F.transform(ids, lambda left, at: self._entry(at, left, F.get(ids, at + 1)))
 
-    def _step(self, state: Column, _: Column) -> Column:
-        def merge(at):
-            short = F.size(state) <= LONG_WORD
-            return F.when(short, self._merge_at(state, at)).otherwise(self._merge_everywhere(state, at))
-
-        best = F.array_min(state)
-        return F.when(self._rank(best) == self._no_rank, state).otherwise(let(self._position(best), merge))
+    def _until_done(self, advance: Callable[[Column], Column]) -> Callable[[Column, Column], Column]:
+        done = self._no_rank << self._rank_shift
+        return lambda state, _: F.when(F.array_min(state) >= done, state).otherwise(advance(state))
 
     def _merge_at(self, state: Column, at: Column) -> Column:
         """Only the two pairs beside the new token need their ranks looked up."""
@@ -207,7 +212,7 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             doc_ids, part_ids, *recipes = (column[row].values for column in batch.columns)
             word_parts, chunk_words, text_chunks = map(_unpacked, recipes)
-            word_ids = word_parts.substitute(Ragged.from_lists(part_ids))
+            word_ids = word_parts.substitute(Ragged.from_lists(part_ids.cast(pa.list_(pa.int32()))))
             for rows, ids in spell_out(word_ids, chunk_words, text_chunks):
                 yield pa.record_batch({"doc_id": doc_ids[rows], "ids": ids.to_lists()})
 

@@ -139,6 +139,9 @@ def audited_beam(graph: SmallWorld, queries: np.ndarray, min_cosine: float, min_
 
 def _link(graphs: pa.Table, min_cosine: float, min_recall: float) -> pa.Table:
     """For each vector that has links between two shards, or within one: their number, and an edge."""
+    if graphs["other"][0] not in graphs["shard"]:
+        # The other shard has no vector of this length.
+        return pa.table(dict.fromkeys(("src", "dst", "n_links"), np.zeros(0, np.int64)))
     shards = [_Shard(row) for row in graphs.sort_by("shard").to_pylist()]
     left, right = shards[0], shards[-1]
     found = right.near(left, min_cosine, min_recall)

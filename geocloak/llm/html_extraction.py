@@ -25,7 +25,7 @@ BLOCK_SEPARATOR = "\n\n"
 
 # The features of a node, with the weights that they have before any training.
 _PRIOR_WEIGHTS = {
-    "is_element": -1.0,
+    "is_element": -0.5,
     "is_text": -1.0,
     "in_article": 2.0,
     "beside_article": -4.0,
