@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocloak.llm.arrays import Ragged
-from geocloak.llm.expressions import concatenate_bytes, let
+from geocloak.llm.expressions import let
 from geocloak.llm.tables import whole_text
 from geocloak.llm.texts import text_blocks
 from geocloak.llm.vocabularies import BLOCK_BYTES, distinct_words, spell_out
@@ -73,9 +73,11 @@ class ByteBpe:
         pieces = [None] * (max(self._ranks.values()) + 1)
         for token, rank in self._ranks.items():
             pieces[rank] = base64.b64encode(token).decode()
-        table = _literal(pieces, "array<binary>")
+        # Only strings can be joined in linear time. The casts leave all bytes as they are.
+        table = _literal(pieces, "array<binary>").cast("array<string>")
         unknown = F.raise_error("a token id is not in the vocabulary")
-        return concatenate_bytes(F.transform(ids, lambda id_: F.coalesce(F.get(table, id_), unknown)))
+        spelled = F.transform(ids, lambda id_: F.coalesce(F.get(table, id_), unknown))
+        return F.array_join(spelled, "").cast("binary")
 
     def _rank_buckets(self) -> list[dict[int, int]]:
         """The rank of every pair of tokens that spells a token.
@@ -184,7 +186,7 @@ def _split(batches: Iterator[pa.RecordBatch], joinable: np.ndarray) -> Iterator[
     """One row for each block of documents: its distinct words, and how to put the texts together again."""
     for block in text_blocks(batches, BLOCK_BYTES):
         words, chunk_words, text_chunks = distinct_words(block["text"])
-        parts, word_parts = _cut_long_words(Ragged.from_binary(words), joinable)
+        parts, word_parts = _distinct_parts(Ragged.from_binary(words), joinable)
         columns = {
             "doc_ids": block["doc_id"],
             "parts": parts.to_lists(),
@@ -195,16 +197,16 @@ def _split(batches: Iterator[pa.RecordBatch], joinable: np.ndarray) -> Iterator[
         yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(c)], c) for name, c in columns.items()})
 
 
-def _cut_long_words(words: Ragged, joinable: np.ndarray) -> tuple[Ragged, Ragged]:
-    """Cuts long words between bytes that no merge can join. Returns the parts, and each word's parts."""
-    data = words.values
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = np.repeat(words.lengths > LONG_WORD, words.lengths)[1:]
-    inside = np.flatnonzero(cut)
-    cut[inside] = ~joinable[data[inside - 1], data[inside]]
+def _distinct_parts(words: Ragged, joinable: np.ndarray) -> tuple[Ragged, Ragged]:
+    """Cuts words between bytes that no merge can join. Returns the distinct parts, and each word's parts."""
+    cut = np.ones(len(words.values) + 1, bool)
+    cut[1:-1] = ~joinable[words.values[:-1], words.values[1:]]
     cut[words.offsets] = True
-    parts = Ragged(data.astype(np.int32), np.flatnonzero(cut))
-    return parts, Ragged(np.arange(len(parts)), np.searchsorted(parts.offsets, words.offsets))
+    borders = np.flatnonzero(cut)
+    encoded = Ragged(words.values, borders).to_binary().dictionary_encode()
+    parts = Ragged.from_binary(encoded.dictionary)
+    word_parts = Ragged(encoded.indices.to_numpy(), np.searchsorted(borders, words.offsets))
+    return parts.with_values(parts.values.astype(np.int32)), word_parts
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,8 +22,3 @@ def running_sums(numbers: Column) -> Column:
         )
 
     return let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, add_earlier))
-
-
-def concatenate_bytes(pieces: Column) -> Column:
-    """Joins an array of binary values in linear time. The casts leave all bytes as they are."""
-    return F.array_join(pieces.cast("array<string>"), "").cast("binary")

@@ -33,6 +33,8 @@ _MIN_ENRICHMENT, _MIN_EVIDENCE = 3, 4
 # Counts are divided by the root of the number of words plus this, so that one word does not decide a line.
 _PSEUDO_WORDS = 50
 _STEPS, _LEARNING_RATE, _L1_PENALTY = 600, 0.2, 2e-5
+# A negative estimate of the clean loss earns nothing, and is pulled back to zero with this weight.
+_PULL_BACK = 0.1
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _BITMAP_SHIFT = 44
@@ -112,8 +114,8 @@ def minimize_risk(
 
     def gradient(parameters):
         scores = _predict(columns, values, parameters[:-1], parameters[-1])
-        clean_risk_counts = clean_mass @ scores >= 0
-        slopes = (clean_risk_counts * clean_mass - toxic_mass) * scores * (1 - scores)
+        clean_weight = 1 if clean_mass @ scores >= 0 else -_PULL_BACK
+        slopes = (clean_weight * clean_mass - toxic_mass) * scores * (1 - scores)
         by_term = np.bincount(columns.values, slopes[rows] * values, n_terms)
         return np.append(by_term + _L1_PENALTY, slopes.sum())
 
