@@ -119,13 +119,13 @@ def _screen(texts: DataFrame, n_shingles: int, similarity: Similarity) -> DataFr
                 yield _key_packs(ids, sets, similarity, n_shards)
 
     packs = texts.mapInArrow(scatter, "shard int, keys binary, doc_ids binary, sketches binary")
-    shared = packs.repartitionById(n_shards, "shard").mapInArrow(_count_shared, "doc_id long, sketch long, n long")
-    totals = shared.groupBy("doc_id", "sketch").agg(F.sum("n").alias("n"))
-    return totals.where(F.col("n") >= F.shiftright("sketch", _BAND_BITS)).select("doc_id").distinct()
+    shared = packs.repartitionById(n_shards, "shard").mapInArrow(_shared_keys, "doc_id long, sketch long")
+    totals = shared.groupBy("doc_id", "sketch").count()
+    return totals.where(F.col("count") >= F.shiftright("sketch", _BAND_BITS)).select("doc_id").distinct()
 
 
 def _key_packs(ids: np.ndarray, sets: Ragged, similarity: Similarity, n_shards: int) -> pa.RecordBatch:
-    """One row per shard, with a block's keys and the sketch that each belongs to."""
+    """One row per shard, with a block's keys and their holders: an id, and `needed` with the band as `sketch`."""
     sketches = segment_keys(sets, similarity)
     keys, owners = sketches.keys.values, sketches.keys.owners
     # A key that repeats here may be hot. Its holders meet under a salted key, and one stands in for them all.
@@ -147,16 +147,14 @@ def _key_packs(ids: np.ndarray, sets: Ragged, similarity: Similarity, n_shards:
     return pa.record_batch({"shard": shards[order[starts]].astype(np.int32), **packs})
 
 
-def _count_shared(batches):
-    """For each sketch, how many of its keys in this shard occur more than once."""
+def _shared_keys(batches):
+    """The holder of each key that occurs more than once in this shard."""
     if batches := list(batches):
         packs = pa.Table.from_batches(batches)
         keys, ids, sketches = (Ragged.from_binary(packs[name], kind).values for name, kind in _PACK_TYPES.items())
         _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
         shared = counts[which] > 1
-        holders = pa.table({"doc_id": ids[shared], "sketch": sketches[shared].astype(np.int64)})
-        totals = holders.group_by(["doc_id", "sketch"], use_threads=False).aggregate([([], "count_all")])
-        yield from totals.rename_columns({"count_all": "n"}).to_batches()
+        yield pa.record_batch({"doc_id": ids[shared], "sketch": sketches[shared].astype(np.int64)})
 
 
 def _rarest_keys(sets: DataFrame, similarity: Similarity) -> DataFrame:
