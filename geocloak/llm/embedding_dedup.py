@@ -36,6 +36,7 @@ _ANGLE_MARGIN = 1e-7
 _PRODUCTS_AT_ONCE = 1 << 22
 
 _GRAPH = "shard int, dim int, ids binary, vectors binary, nodes binary, layers array<binary>"
+_LINKS = "src long, dst long, n_links long"
 
 
 def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.9, min_recall: float = 0.95) -> DataFrame:
@@ -53,7 +54,8 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.9, min_recall:
         raise ValueError("min_cosine must be above 0, and neither it nor min_recall can be above 1")
     vectors, n_components = usable_vectors(embeddings)
     n_shards = max(n_components // SHARD_COMPONENTS + 1, MIN_SHARDS)
-    dealt = vectors.where("exists(embedding, x -> x != 0)").withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(n_shards)))
+    nonzero = vectors.where("exists(embedding, x -> x != 0)")
+    dealt = nonzero.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(n_shards)))
     shards = dealt.repartitionById(n_shards, "shard").groupBy("shard", "dim")
     graphs = saved(shards.applyInArrow(lambda rows: _index(rows, min_cosine), _GRAPH))
 
@@ -61,7 +63,7 @@ def embedding_groups(embeddings: DataFrame, min_cosine: float = 0.9, min_recall:
     paired = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
     tiles = paired.withColumn("tile", F.expr(f"int({high} * ({high} + 1L) div 2 + {low})"))
     tiles = tiles.repartitionById(n_shards * (n_shards + 1) // 2, "tile").groupBy("tile", "dim")
-    links = saved(tiles.applyInArrow(lambda two: _link(two, min_cosine, min_recall), "src long, dst long, n_links long"))
+    links = saved(tiles.applyInArrow(lambda two: _link(two, min_cosine, min_recall), _LINKS))
 
     counts = links.groupBy(F.col("src").alias("vec_id")).agg(F.sum("n_links").alias("n_links"))
     labels = graph_components(links.where("src != dst")).withColumnRenamed("id", "vec_id")

@@ -21,4 +21,7 @@ def running_sums(numbers: Column) -> Column:
             sums, lambda own, at: own + F.coalesce(F.get(sums, at - F.pow(2, power).cast("int")), F.lit(0))
         )
 
-    return let(numbers, lambda start: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, add_earlier))
+    def scan(start):
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, add_earlier)
+
+    return let(numbers, scan)

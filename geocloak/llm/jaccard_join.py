@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from geocloak.llm.arrays import Ragged, run_starts, scramble
 from geocloak.llm.parity_sketches import Similarity, link_sets, segment_keys, set_digests, shingle_sets
-from geocloak.llm.tables import join_narrow, saved, shuffle_partitions
+from geocloak.llm.tables import join_narrow, saved
 from geocloak.llm.texts import text_blocks, text_slices
 from geocloak.operators.components import graph_components
 from geocloak.operators.skew import salted_join
+from geocloak.session import shuffle_partitions
 
 # One task of the screen sorts the keys of about this many shingles.
 SCREEN_SHINGLES = 1 << 22
@@ -110,7 +111,7 @@ def _screen(texts: DataFrame, n_shingles: int, similarity: Similarity) -> DataFr
 
     This is the one shuffle that grows with the words of the corpus, so keys travel in packs, cut to 32 bits.
     """
-    n_shards = max(shuffle_partitions(texts), n_shingles // SCREEN_SHINGLES + 1)
+    n_shards = max(shuffle_partitions(texts.sparkSession), n_shingles // SCREEN_SHINGLES + 1)
 
     def scatter(batches):
         for block in text_blocks(batches, _SCREEN_BYTES):
@@ -253,4 +254,6 @@ def _compare(
         return pa.table({"src": before[before != after], "dst": after[before != after]})
 
     seated = join_narrow(sets, seats, "doc_id").select("tile", "side", "label", "shingles")
-    return seated.repartition(shuffle_partitions(sets), "tile").groupBy("tile").applyInArrow(compare, "src long, dst long")
+    # A tile costs far more time than space, so the partitions must not be merged by size.
+    by_tile = seated.repartition(shuffle_partitions(sets.sparkSession), "tile").groupBy("tile")
+    return by_tile.applyInArrow(compare, "src long, dst long")

@@ -37,7 +37,3 @@ def join_narrow(wide: DataFrame, narrow: DataFrame, on: str | Sequence[str], how
     """
     fits = narrow.count() <= MAX_BROADCAST_ROWS
     return wide.join(F.broadcast(narrow) if fits else narrow, on, how)
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocloak.llm.tables import shuffle_partitions
 from geocloak.llm.vectors import as_matrix, usable_vectors
 from geocloak.operators.ordering import first_per_group
+from geocloak.session import shuffle_partitions
 
 # A shard, and a block of queries, has about this many components at most.
 SHARD_COMPONENTS = 1 << 21
@@ -39,7 +39,7 @@ def top_k_search(embeddings: DataFrame, is_query: Column, k: int, scale: float =
     vectors, n_components = usable_vectors(embeddings)
     queries = vectors.where(is_query)
     n_blocks = (queries.agg(F.sum("dim")).first()[0] or 0) // SHARD_COMPONENTS + 1
-    n_shards = max(n_components // SHARD_COMPONENTS + 1, shuffle_partitions(vectors) // n_blocks)
+    n_shards = max(n_components // SHARD_COMPONENTS + 1, shuffle_partitions(vectors.sparkSession) // n_blocks)
 
     def dealt(rows, tile):
         return rows.withColumn("tile", F.expr(f"explode({tile})")).repartitionById(n_shards * n_blocks, "tile")
@@ -59,7 +59,8 @@ def top_k_search(embeddings: DataFrame, is_query: Column, k: int, scale: float =
 
     tiles = blocks.groupBy("tile", "dim").cogroup(shards.groupBy("tile", "dim"))
     partial = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
-    return first_per_group(partial, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    ranked = first_per_group(partial, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 class SortedLists:
@@ -88,7 +89,8 @@ class SortedLists:
             for rows in np.split(new, range(_VECTORS_AT_ONCE, len(new), _VECTORS_AT_ONCE)):
                 scores = self._exact_scores(queries[active], rows)
                 scores[query_ids[active, None] == self._ids[rows]] = _LONG.min
-                best_rows[active], best_scores[active] = _keep_best(best_rows[active], best_scores[active], rows, scores)
+                so_far = best_rows[active], best_scores[active]
+                best_rows[active], best_scores[active] = _keep_best(*so_far, rows, scores)
 
             highest, lowest = self._vectors[self._ascending[[-depth, depth - 1]], dimensions]
             terms = queries[active] * np.where(positive, highest, lowest)

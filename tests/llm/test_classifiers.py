@@ -39,7 +39,8 @@ def corpus(spark):
 @pytest.mark.parametrize(("train", "column", "threshold"), [(quality_model, 2, 0.7), (toxicity_model, 3, 0.3)])
 def test_unseen_labels_are_predicted_and_have_no_influence(corpus, train, column, threshold):
     examples, docs, labels = corpus
-    flipped = labels.withColumns({c: F.when(is_held_out(), 1 - F.col(c)).otherwise(F.col(c)) for c in ("quality", "toxic")})
+    flip = is_held_out().cast("int")
+    flipped = labels.withColumns({name: F.col(name).bitwiseXOR(flip) for name in ("quality", "toxic")})
     scores = docs.select("doc_id", train(docs, labels).score("text"), train(docs, flipped).score("text")).collect()
     assert len(scores) == docs.count()
     assert all(0 <= score <= 1 and score == pytest.approx(other, abs=1e-6) for _, score, other in scores)

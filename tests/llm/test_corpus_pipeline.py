@@ -11,7 +11,8 @@ from tests.llm.made_up import documents
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
-    labelled = read_corpus_table(spark, sample_dir, "documents").join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, sample_dir, "labels")
+    labelled = read_corpus_table(spark, sample_dir, "documents").join(labels, "doc_id")
     english = labelled.where("lang = 'en' AND quality = 1 AND length(text) > 2000").orderBy("doc_id")
     (first,), (second,), (third,) = english.where("toxic = 0").select("text").take(3)
     toxic = english.where("toxic = 1").first().text

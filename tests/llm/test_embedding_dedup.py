@@ -49,7 +49,8 @@ def test_odd_rows(spark):
     at_threshold = [(30, [1, 0, 0, 0]), (31, [9, 3, 3, 1]), (32, [9, -3, -3, -1.001])]
     found = embedding_groups(embeddings(spark, [*enumerate(alone), *chain, *at_threshold, (None, [1, 0])]))
     expected = [(i, 0, i, True) for i in [*range(len(alone)), 32, None]]
-    expected += [(20, 1, -22, False)] * 2 + [(21, 2, -22, False), (-22, 1, -22, True), (30, 1, 30, True), (31, 1, 30, False)]
+    expected += [(20, 1, -22, False)] * 2 + [(21, 2, -22, False), (-22, 1, -22, True)]
+    expected += [(30, 1, 30, True), (31, 1, 30, False)]
     assert in_any_order(found.collect()) == in_any_order(expected)
 
 

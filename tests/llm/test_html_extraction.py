@@ -25,13 +25,15 @@ LAYOUTS = {
     f"<div class='with-sidebar'><div class=cookieNotice>{B}</div><div class=post><h1>T</h1><p>{C}</p>"
     f"<p hidden>{A}</p><p>see <a href=x>this</a></div></div>": f"T\n\n{C}\n\nsee this",
     f"<div>{LINKS}</div><div><p>{A}</p><p>No.</p><p>{B}</p></div><div>{LINKS}</div>": f"{A}\n\nNo.\n\n{B}",
-    "<article><p>a&amp;b &lt;i&gt; &#233;&#x1F600;&nbsp; x\n\ty<b>z</b><br>w<script>'</p>'</script>!": "a&b <i> é😀 x yz w!",
+    "<article><p>a&amp;b &lt;i&gt; &#233;&#x1F600;&nbsp; x\n\ty": "a&b <i> é😀 x y",
+    "<article><p>y<b>z</b><br>w<script>'</p>'</script>!": "yz w!",
     "<article>" + f"<p>{A}" * 5000: "\n\n".join([A] * 5000),
     "<article>" + "<div>" * 5000 + A: A,
     f"<nav>{LINKS}</nav><script>{A}": "",
     "": "",
     None: "",
 }
+FRAGMENTS = [*"<>/&#;='\" x9", "<p", "</p>", "<div>", "</div>", "<!--", "<svg>", "&#" + "9" * 5000]
 
 
 def pages(spark, htmls):
@@ -47,7 +49,8 @@ def test_marginals_equal_those_of_all_assignments():
     weights = np.exp(states @ features @ model.node_weights + edges)
     own, joint = model.marginals(Forest(parents, depths), features, kinds)
     assert own == pytest.approx(weights @ states / weights.sum())
-    assert joint[depths > 0, 1, 1] == pytest.approx((weights @ (states & states[:, parents]))[depths > 0] / weights.sum())
+    with_parent = weights @ (states & states[:, parents]) / weights.sum()
+    assert joint[depths > 0, 1, 1] == pytest.approx(with_parent[depths > 0])
 
 
 @pytest.mark.parametrize("n_training_pages", [0, 200])
@@ -64,13 +67,14 @@ def test_labels_decide_what_is_content(spark):
     def page(n):
         return f"<article><p>{prose(n, 30)}</p><div>{prose(-n, 30)}</div><p>End.</p></article>"
 
-    labelled = table(spark, [(page(n), f"{prose(n, 30)}\n\nEnd.") for n in range(1, 9)], html=pa.string(), text=pa.string())
+    examples = [(page(n), f"{prose(n, 30)}\n\nEnd.") for n in range(1, 9)]
+    labelled = table(spark, examples, html=pa.string(), text=pa.string())
     trained, untrained = (extract_main_text("html", fit_extractor(rows)) for rows in (labelled, labelled.limit(0)))
     texts = pages(spark, [page(99)]).select(trained, untrained).first()
     assert [text.count("\n\n") + 1 for text in texts] == [2, 3]
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;='\" x9", "<p", "</p>", "<div>", "</div>", "<!--", "<svg>", "&#" + "9" * 5000])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_a_tree(fragments):
     tree = parse_page("".join(fragments))
     assert all(parent < node for node, parent in enumerate(tree.parents) if node)

@@ -48,9 +48,10 @@ def test_groups_equal_brute_force(spark, small_limits, many_partitions, monkeypa
     quoting = [f"{prose(2, 90)} {prose(100 + n, n)}" for n in range(60)]
     across_bands = [prose(3, n) for n in (196, 260, 345, 459, 610, 900)]
     chain = [counting(10_000 + shift, 10_100 + shift) for shift in range(0, 200, 12)]
-    at_threshold = [counting(0, 7), counting(0, 8), counting(100, 179), counting(100, 204), counting(300, 378), counting(300, 404)]
+    at_threshold = [counting(*span) for span in ((0, 7), (0, 8), (100, 179), (100, 204), (300, 378), (300, 404))]
     short = ["a b", "A\tB", "b a", "É b", "é b", "a b c d e", "a b c d", "z " * 9, "z " * 99]
-    rows = odd_documents(*crowd, *quoting, *across_bands, *chain, *at_threshold, *short, edited(prose(0, 60_000), 0, 900), "no id")
+    very_long = edited(prose(0, 60_000), 0, 900)
+    rows = odd_documents(*crowd, *quoting, *across_bands, *chain, *at_threshold, *short, very_long, "no id")
     found = jaccard_groups(documents(spark, rows), similarity).collect()
     assert in_any_order(found) == in_any_order(brute_groups(rows, similarity))
 
