@@ -11,6 +11,7 @@ Users are a point table, and their extra columns pass through every step.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import Literal
 
@@ -29,6 +30,7 @@ Colocated = Literal["skip", "drop"]
 
 # The columns that fix a square exactly. Its rounded bounds are only for display.
 SQUARE = ("cx", "cy", "d2", "rounds")
+PLACE = ("id", "x", "y", "weight")
 
 
 def require_reachable_k(k: int, pois: Places) -> None:
@@ -167,13 +169,14 @@ def populated_squares(squares: DataFrame, users: DataFrame | Places, people: int
     return k_anonymous_squares(sized, users, people).withColumnRenamed("n_candidates", "n_users")
 
 
-def candidate_places(squares: DataFrame, pois: DataFrame | Places) -> DataFrame:
-    """One row per square and location inside: `point_id`, `point_x`, `point_y`, `point_weight`.
+def candidate_places(
+    squares: DataFrame, pois: DataFrame | Places, columns: Sequence[str] = PLACE
+) -> DataFrame:
+    """One row per square and location inside, with the place's `columns` as `point_<name>`.
 
     The columns of `squares` that do not describe the square itself come first.
     """
     keep = [name for name in squares.columns if name not in SQUARE]
-    columns = ("id", "x", "y", "weight")
     return Places.of(pois).index.pairs(_as_they_are(squares), Squares, keep, columns).drop("grade")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocloak.functions.geometry import great_circle_km, half_side, in_square
-from geocloak.operators.anonymity import SQUARE, candidate_places, count_in_squares, squares_for
+from geocloak.operators.anonymity import PLACE, SQUARE, candidate_places, count_in_squares, squares_for
 from geocloak.operators.areas import join_areas
 from geocloak.operators.ordering import lower_median
 from geocloak.operators.places import Places, group_by_place
@@ -86,11 +86,21 @@ def category_diversity(users: DataFrame, pois: DataFrame, k: int) -> DataFrame:
     """For each `user_id`, the candidates' `n_categories`, their `top_category` and its `top_share`.
 
     `pois` has a `category`. A null is no category, but its POI counts towards the share's total.
+    Each place carries its category counts through the search, so the pairs are summed before any shuffle.
     """
-    kinds = pois.groupBy(F.col("x").alias("point_x"), F.col("y").alias("point_y"), "category").count()
+    places = (
+        pois.groupBy("x", "y", "category")
+        .agg(F.min("id").alias("id"), F.count("*").alias("count"))
+        .groupBy("x", "y")
+        .agg(
+            F.min("id").alias("id"),
+            F.sum("count").alias("weight"),
+            F.collect_list(F.struct("category", "count")).alias("kinds"),
+        )
+    )
     by_place = (
-        _candidates_by_place(users, Places(pois), k)
-        .join(kinds, ["point_x", "point_y"])
+        _candidates_by_place(users, Places(pois, places), k, ["kinds"])
+        .select("id", "x", "y", F.inline("point_kinds"))
         .groupBy("id", "x", "y", "category")
         .agg(F.sum("count").alias("n"))
         .groupBy("id", "x", "y")
@@ -170,11 +180,11 @@ def area_privacy_report(squares: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def _candidates_by_place(users: DataFrame, pois: Places, k: int) -> DataFrame:
+def _candidates_by_place(users: DataFrame, pois: Places, k: int, columns: Sequence[str] = PLACE) -> DataFrame:
     """Pairs each user location, with its `n_users` and their lowest `id`, with its candidate places."""
     crowds = group_by_place(users).withColumnRenamed("weight", "n_users")
     squares = squares_for(crowds, pois, k)
-    return candidate_places(squares.select(*crowds.columns, "n_candidates", *SQUARE), pois)
+    return candidate_places(squares.select(*crowds.columns, "n_candidates", *SQUARE), pois, columns)
 
 
 def _for_each_user(users: DataFrame, by_place: DataFrame) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from geocloak.functions.geometry import great_circle_km, squared_distance, unit_vector
 from geocloak.operators.ordering import first_per_group
 from geocloak.operators.places import Places
+from geocloak.sources.scratch import materialize
 from geocloak.spatial.index import PointIndex
 from geocloak.spatial.shapes import Balls, ChebyshevBalls
+from geocloak.spatial.tiling import MIN_SAMPLE_PER_TILE
 
 Metric = Literal["euclidean", "chebyshev", "great_circle"]
 Ties = Literal["id", "all"]
@@ -107,13 +109,20 @@ def approximate_self_join(points: DataFrame, k: int) -> DataFrame:
     """Like `knn_self_join`, but each point looks only inside its own tile: one shuffle, no merge.
 
     Only points near a tile's border can miss a neighbour. Tiles hold thousands of points or more, so
-    for a small `k` over 95% of the rows are within the true k-th distance.
+    for a small `k` over 95% of the rows are within the true k-th distance. The points of a tile that is too
+    small for full lists get the exact search.
     """
     _check(k, "id")
-    found = PointIndex(points.select("id", "x", "y")).nearest_in_tile(k)
-    return found.selectExpr(
+    index = PointIndex(points.select("id", "x", "y"))
+    found = index.nearest_in_tile(k).selectExpr(
         "id AS user_id", "rank", "point_id AS nearest_neighbor_id", "sqrt(grade) AS distance"
     )
+    if k <= MIN_SAMPLE_PER_TILE:
+        return found
+    found, everyone = materialize(found), index.points.drop("weight")
+    full = found.where(F.col("rank") == k).select("user_id")
+    short = everyone.join(full.toDF("id"), "id", "left_anti")
+    return found.join(full, "user_id", "left_semi").unionByName(as_neighbors(knn_join(short, everyone, k)))
 
 
 def as_neighbors(pairs: DataFrame, *columns: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geocloak.operators.skew import salted_join
+from geocloak.operators.skew import HotKeys, salted_join
+from geocloak.sources.scratch import materialize
 from geocloak.spatial.index import PointIndex
 
 # The points of a larger place are numbered in buckets of about this size.
@@ -13,6 +14,10 @@ BUCKET_POINTS = 1 << 13
 
 # To be listed, they are dealt into much smaller buckets, since many rows may each ask for them all.
 LISTING_BUCKET_POINTS = 1 << 8
+_LISTING_FAN_OUT = 64
+
+# The points of all shared places are broadcast if they are at most this many.
+MAX_BROADCAST_POINTS = 1 << 20
 
 
 def group_by_place(points: DataFrame) -> DataFrame:
@@ -25,12 +30,12 @@ class Places:
 
     Operators that search POIs take either a point table or its `Places`. Pass the latter to share
     one index among several calls. `points` is read again whenever single ids are asked for, so
-    materialize it first if it is costly.
+    materialize it first if it is costly. `grouped` may give `group_by_place(points)` with further columns.
     """
 
-    def __init__(self, points: DataFrame):
+    def __init__(self, points: DataFrame, grouped: DataFrame | None = None):
         self.points = points.select("id", "x", "y")
-        self.index = PointIndex(group_by_place(points))
+        self.index = PointIndex(group_by_place(points) if grouped is None else grouped)
 
     @classmethod
     def of(cls, points: DataFrame | Places) -> Places:
@@ -49,16 +54,13 @@ class Places:
             return found
         last_bucket = f"(point_weight - 1) div {LISTING_BUCKET_POINTS}"
         asking = found.selectExpr("*", f"explode(sequence(0, {last_bucket})) AS bucket")
-        if self.index.max_weight > 8 * LISTING_BUCKET_POINTS:
-            # Few rows become very many here, so their partitions must not be merged by size.
-            partitions = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            asking = asking.repartition(partitions, "point_id", "bucket")
-        return _identify(asking, self._members(LISTING_BUCKET_POINTS), "bucket")
+        fan_out = _LISTING_FAN_OUT if self.index.max_weight > 8 * LISTING_BUCKET_POINTS else 1
+        return self._identify(asking, self._members(LISTING_BUCKET_POINTS), "bucket", fan_out)
 
     def pick(self, drawn: DataFrame) -> DataFrame:
-        """Replaces the place `point_id` with the id of its point number `slot`, counted from 0."""
+        """Replaces the place `point_id` with the id of its point number `slot`, below its `point_weight`."""
         if self.index.max_weight <= 1:
-            return drawn.drop("slot")
+            return drawn.drop("slot", "point_weight")
         members = self._members(BUCKET_POINTS)
         in_bucket = Window.partitionBy("point_id", "bucket").orderBy("member_id")
         numbered = members.withColumn("slot", F.row_number().over(in_bucket) - 1)
@@ -68,7 +70,7 @@ class Places:
             starts = sizes.select("point_id", "bucket", (earlier - F.col("count")).alias("start"))
             numbered = numbered.join(starts, ["point_id", "bucket"])
             numbered = numbered.withColumn("slot", F.expr("start + slot"))
-        return _identify(drawn, numbered, "slot")
+        return self._identify(drawn, numbered, "slot").drop("point_weight")
 
     def _members(self, bucket_points: int) -> DataFrame:
         """The points of the shared places only, each in a `bucket` of its place."""
@@ -78,8 +80,18 @@ class Places:
         buckets = f"(weight - 1) div {bucket_points} + 1"
         return members.selectExpr("*", f"pmod(xxhash64(member_id), {buckets}) AS bucket")
 
+    def _identify(self, rows: DataFrame, members: DataFrame, part: str, fan_out: int = 1) -> DataFrame:
+        """A lone point's rows carry its id already, and are never shuffled.
 
-def _identify(rows: DataFrame, members: DataFrame, part: str) -> DataFrame:
-    """A place without members has a single point, whose id it already carries."""
-    joined = rows.join(members.select("point_id", part, "member_id"), ["point_id", part], "left")
-    return joined.withColumn("point_id", F.coalesce("member_id", "point_id")).drop(part, "member_id")
+        A crowd of users asks for the same few places, so the join of the other rows is salted by row.
+        """
+        key = ["point_id", part]
+        members = members.select(*key, "member_id")
+        most_members = 2 * (self.index.weight - self.index.rows)
+        if most_members <= MAX_BROADCAST_POINTS and fan_out == 1:
+            joined = rows.join(F.broadcast(members), key, "left")
+        else:
+            shared = materialize(rows.where("point_weight > 1"))
+            joined = HotKeys(shared, key, fan_out).join(shared, members)
+            joined = joined.unionByName(rows.where("point_weight = 1"), allowMissingColumns=True)
+        return joined.withColumn("point_id", F.coalesce("member_id", "point_id")).drop(part, "member_id")

@@ -13,7 +13,7 @@ from geocloak.operators.geometry import pad_boxes
 from geocloak.operators.places import Places
 from geocloak.spatial.index import PointIndex
 from geocloak.spatial.merge import until_gathered, winning_draw, with_empty_parts
-from geocloak.spatial.shapes import ClosedRectangles, Discs, FuzzyRectangles, Rectangles
+from geocloak.spatial.shapes import ClosedRectangles, Discs, Rectangles
 
 
 def range_query(points: DataFrame, box: Box, boundary: Boundary) -> DataFrame:
@@ -56,17 +56,42 @@ def sum_in_boxes(boxes: DataFrame, points: DataFrame, value: str) -> DataFrame:
     return parts.groupBy("box_id").agg(F.sum(value).alias(value))
 
 
-def estimate_in_boxes(boxes: DataFrame, points: DataFrame | Places, tolerance: float) -> DataFrame:
-    """A quick `estimate` of the points in every `box_id`.
+def estimate_in_boxes(boxes: DataFrame, points: DataFrame, tolerance: float) -> DataFrame:
+    """A quick `estimate` of the points in every `box_id`, from grid counts and without an index.
 
-    Only points nearer to an edge than `tolerance` times the box's longer side can be miscounted.
-    In return, the work for a box depends on the tolerance and not on how dense the points are.
+    Only points nearer to an edge than `tolerance` times the box's longer side can be miscounted. A box uses
+    the coarsest grid that moves no point farther than that, and adds up the cells whose centres it holds. So
+    its work depends on the tolerance and not on how dense the points are.
     """
-    slack = F.expr("greatest(max_x - min_x, max_y - min_y)") * (tolerance / 2)
-    probes = _bounds(boxes).withColumn("slack", slack)
-    parts = Places.of(points).index.totals(probes, FuzzyRectangles, ["box_id"])
-    parts = with_empty_parts(parts, boxes.select("box_id"))
-    return parts.groupBy("box_id").agg(F.sum("weight").alias("estimate"))
+    if tolerance <= 0:
+        raise ValueError(f"the tolerance must be positive, not {tolerance}")
+    widest_cell = F.expr("greatest(max_x - min_x, max_y - min_y)") * (1.99 * tolerance)
+    width = F.pow(4.0, F.floor(F.log(4.0, widest_cell)))
+    sized = _bounds(boxes).withColumn("width", width).where("width > 0 AND min_x < max_x AND min_y < max_y")
+    # At most one for each power of four that a double can hold.
+    widths = F.lit([row.width for row in sized.select("width").distinct().collect()]).cast("array<double>")
+
+    def centre(coordinate: str) -> str:
+        return f"rint({coordinate} / width) * width"
+
+    def block(coordinate: str) -> str:
+        """Cells are joined in blocks about as large as a box."""
+        return f"rint({coordinate} / width / {1 / tolerance}D)"
+
+    def blocks(axis: str) -> str:
+        first, last = block(f"min_{axis}"), block(f"max_{axis}")
+        return f"explode(array_distinct(transform(sequence(0, int({last} - {first})), i -> {first} + i)))"
+
+    cells = (
+        points.select("x", "y", F.explode(widths).alias("width"))
+        .groupBy("width", *(F.expr(centre(axis)).alias(axis) for axis in "xy"))
+        .count()
+        .selectExpr("*", *(f"{block(axis)} AS block_{axis}" for axis in "xy"))
+    )
+    covered = sized.selectExpr("*", *(f"{blocks(axis)} AS block_{axis}" for axis in "xy"))
+    inside = "x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y"
+    parts = covered.join(cells, ["width", "block_x", "block_y"]).where(inside).select("box_id", "count")
+    return parts.union(boxes.selectExpr("box_id", "0L")).groupBy("box_id").agg(F.sum("count").alias("estimate"))
 
 
 def count_within_radius(centres: DataFrame, points: DataFrame | Places, radius2: float) -> DataFrame:

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocloak.sources.scratch import materialize_and_measure
+from geocloak.session import shuffle_partitions
+from geocloak.sources.scratch import materialize
 
 # A key is hot if it has more than this many rows, and more than this share of the rows of all such keys.
 # The share bounds the number of hot keys, so that their table can be broadcast.
 MIN_HOT_ROWS = 1 << 11
 MIN_HOT_SHARE = 1e-6
-MAX_SALTS = 1 << 14
 
 # Keys are counted in a sample that holds about this many rows of a barely hot key.
 _SAMPLED_ROWS = 16
@@ -23,31 +23,32 @@ class HotKeys:
     """The frequent join keys of a table. They decide how a join is spread, never its result.
 
     Adaptive execution splits a skewed join only in some plan shapes; salting works in all of them.
+    `fan_out` is how many times a row may outweigh an ordinary one, because it finds many matches.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
-        self._on = [on] if isinstance(on, str) else list(on)
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], fan_out: int = 1):
+        self._on, self._fan_out = [on] if isinstance(on, str) else list(on), fan_out
+        self._partitions = shuffle_partitions(rows.sparkSession)
         types = dict(rows.dtypes)
         self._hash = F.xxhash64(*(F.col(name).cast(types[name]) for name in self._on)).alias("key_hash")
-        sample = rows.select(self._hash).sample(min(_SAMPLED_ROWS / MIN_HOT_ROWS, 1.0), seed=0)
+        sample = rows.select(self._hash).sample(min(fan_out * _SAMPLED_ROWS / MIN_HOT_ROWS, 1.0), seed=0)
         frequent = sample.groupBy("key_hash").count().where(f"count > {_SAMPLED_ROWS}")
-        frequent, measures = materialize_and_measure(frequent, total="sum(count)")
 
         self._salts = None
-        if measures["total"]:
-            hot = frequent.where(F.col("count") > MIN_HOT_SHARE * measures["total"])
-            self._salts = hot.selectExpr("key_hash", f"least(count, {MAX_SALTS}) AS salts")
+        if total := frequent.agg(F.sum("count")).first()[0]:
+            hot = frequent.where(F.col("count") > MIN_HOT_SHARE * total)
+            self._salts = materialize(hot.selectExpr("key_hash", f"least(count, {8 * self._partitions}) AS salts"))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join that spreads the `rows` of each hot key and copies its `lookup` rows."""
-        if self._salts is None:
-            return rows.join(lookup, self._on, how)
-        copied = self._salted(lookup, "explode(sequence(0, salts - 1))")
-        return self.spread(rows).join(copied, [*self._on, "salt"], how).drop("salt")
-
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Adds the `salt` that splits the rows of a hot key. There must be such a key."""
-        return self._salted(rows, "pmod(hash(*), salts)")
+        on = self._on
+        if self._salts is not None:
+            rows = self._salted(rows, "pmod(hash(*), salts)")
+            lookup, on = self._salted(lookup, "explode(sequence(0, salts - 1))"), [*on, "salt"]
+        if self._fan_out > 1:
+            # Few rows become very many, so their partitions must not be merged by size.
+            rows = rows.repartition(self._partitions, *on)
+        return rows.join(lookup, on, how).drop("salt")
 
     def _salted(self, df: DataFrame, salt: str) -> DataFrame:
         counted = df.select("*", self._hash).join(F.broadcast(self._salts), "key_hash", "left")

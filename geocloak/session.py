@@ -33,3 +33,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Starts or returns the session. Leave `master` out when `spark-submit` names it."""
     builder = SparkSession.builder.appName("geocloak").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

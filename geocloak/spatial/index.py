@@ -6,17 +6,20 @@ import copy
 import logging
 import math
 from collections.abc import Sequence
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geocloak.functions.literals import array_sql
+from geocloak.session import shuffle_partitions
 from geocloak.sources.scratch import materialize, materialize_and_measure
 from geocloak.spatial import tasks
-from geocloak.spatial.tiling import MIN_SAMPLE_PER_TILE, Tiling
+from geocloak.spatial.tiling import Tiling
 
 # Only a sample leaves the executors, and only it and the tiles' borders are sent back to them.
 # These bounds hold for a table of any size.
@@ -75,7 +78,8 @@ class PointIndex:
         usual = tile_points(self.rows)
         rate = min(SAMPLE_PER_TILE / usual, MAX_SAMPLE / max(self.rows, 1), 0.5)
         sample = self._collect_sample(rate)
-        self._sample = tasks.Tile(sample, axes).tree if sample.num_rows else None
+        # Built and shipped when the first search needs it. Copies of this index share it.
+        self._sample_tree = cache(partial(_broadcast_tree, points.sparkSession, sample, axes))
         coords = np.stack([sample[axis].to_numpy() for axis in axes])
         self._tiling = Tiling(coords, rate * usual, rate * min(2 * usual, MAX_TILE_POINTS))
         self._packs: DataFrame | None = None
@@ -113,21 +117,21 @@ class PointIndex:
         """Partial sums of the points' `columns` by probe and whole-numbered `grade`.
 
         The points are never listed, so the work follows the outline of a region, not its content.
-        If the probes have a random long `ticket`, each row also draws one of the units of weight
-        that it sums: unit number `slot` of the point `point_id`, `point_x`, `point_y`. Among any of
-        a probe's rows, that with the least `clock` holds a uniform draw from them all.
+
+        If the probes have a random long `ticket`, each row also draws one of the units of weight that it
+        sums: unit number `slot` of the point `point_id`, `point_x`, `point_y`, `point_weight`. Among any of
+        a probe's rows, that with the least `clock` holds a uniform draw from them all. This costs one hash
+        for each point in the region, within the task.
         """
         draw = "ticket" in probes.columns
         fields = [T.StructField("grade", T.IntegerType()), *_fields(self.points, columns)]
         if draw:
-            fields += _fields(self.points, ("id", "x", "y"), "point_")
+            fields += _fields(self.points, ("id", "x", "y", "weight"), "point_")
             fields += [T.StructField("slot", T.LongType()), T.StructField("clock", T.DoubleType())]
         return self._search(probes, shape, keep, tasks.add_up(columns, draw), fields)
 
     def nearest_in_tile(self, k: int) -> DataFrame:
-        """For each point `id`, the `k` nearest of its own tile: `rank`, `point_id` and `grade`."""
-        if k > MIN_SAMPLE_PER_TILE:
-            raise ValueError(f"a tile is only sure to hold {MIN_SAMPLE_PER_TILE} points, not {k}")
+        """For each point `id`, up to `k` nearest of its own tile: `rank`, `point_id` and `grade`."""
         schema = "id bigint, rank int, point_id bigint, grade double"
         tiles = self._pack_points().repartitionById(self._tiling.n_tiles, "tile")
         return tiles.mapInArrow(tasks.local_neighbors(self.axes, k), schema)
@@ -177,7 +181,7 @@ class PointIndex:
         """
         fields = _fields(probes, [name for name in probes.columns if name != "limit"])
         fields += [T.StructField("limit", T.DoubleType()), T.StructField("sole", T.BooleanType())]
-        route = tasks.router(self._tiling, self._sample, shape)
+        route = tasks.router(self._tiling, self._sample_tree() if "need" in probes.columns else None, shape)
         routed = probes.mapInArrow(route, _pack_schema("probes", fields))
         if self._packs is not None:
             return materialize(routed)
@@ -186,20 +190,27 @@ class PointIndex:
         return both.where("probes IS NOT NULL")
 
     def _count_slices(self, routed: DataFrame) -> np.ndarray:
-        """Enough slices per tile that none holds up the stage: a core gets several of them.
+        """Enough slices per tile that none holds up the stage: several for each shuffle partition.
 
         A tile without probes gets none, so its points are not shuffled at all.
         """
         loads = routed.groupBy("tile").agg(F.expr("sum(size(probes)) AS n")).toArrow()
         tiles, visits = loads["tile"].to_numpy(), loads["n"].to_numpy()
-        per_core = visits.sum() / routed.sparkSession.sparkContext.defaultParallelism
-        per_slice = min(MIN_SLICE_PROBES + per_core / 4, MAX_SLICE_PROBES)
+        per_partition = visits.sum() / shuffle_partitions(routed.sparkSession)
+        per_slice = min(MIN_SLICE_PROBES + per_partition / 4, MAX_SLICE_PROBES)
         slices = np.zeros(self._tiling.n_tiles, int)
         slices[tiles] = np.ceil(visits / per_slice)
         _log.info("%d visits to %d tiles take %d tasks", visits.sum(), len(tiles), slices.sum())
         return slices
 
 
+def _broadcast_tree(spark: SparkSession, sample: pa.Table, axes: Sequence[str]) -> Broadcast | None:
+    """Pickled here, because a plain broadcast would need this package on the executors."""
+    if not sample.num_rows:
+        return None
+    return spark.sparkContext.broadcast(cloudpickle.dumps(tasks.Tile(sample, axes).tree))
+
+
 def _fields(df: DataFrame, columns: Sequence[str], prefix: str = "") -> list[T.StructField]:
     return [T.StructField(prefix + name, df.schema[name].dataType) for name in columns]
 

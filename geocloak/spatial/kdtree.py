@@ -10,7 +10,7 @@ import numpy as np
 from geocloak.spatial.shapes import Shape, gather
 
 LEAF_POINTS = 16
-# Only larger nodes are reported as a whole, so a small answer never depends on the tree's layout.
+# Only larger nodes are worth reporting as a whole.
 WHOLE_NODE_POINTS = 32
 # These two bound the memory of a search.
 PROBES_AT_ONCE = 4096

@@ -22,4 +22,5 @@ def until_gathered(parts: DataFrame, key: Sequence[str], need: int | str) -> Dat
 
 def winning_draw() -> list[Column]:
     """Aggregates that choose among the draws of a probe's parts in proportion to their weight."""
-    return [F.expr(f"min_by({name}, clock) AS {name}") for name in ("point_id", "slot", "point_x", "point_y")]
+    columns = ("point_id", "slot", "point_x", "point_y", "point_weight")
+    return [F.expr(f"min_by({name}, clock) AS {name}") for name in columns]

@@ -168,15 +168,3 @@ class ClosedRectangles(Rectangles):
         super().__init__(probes, margins=(0.0, 0.0))
         low, high = self.outlines[1]
         self.outlines[1] = np.nextafter(low, -np.inf), np.nextafter(high, np.inf)
-
-
-class FuzzyRectangles(Rectangles):
-    """Boxes that take or leave a cluster as a whole if that errs by at most `slack` at an edge."""
-
-    def __init__(self, probes: Columns):
-        super().__init__(probes)
-        self.slack = probes["slack"]
-
-    def span(self, rows, low, high):
-        middle, slack = (low + high) / 2.0, self.slack[rows]
-        return super().span(rows, np.minimum(low + slack, middle), np.maximum(high - slack, middle))

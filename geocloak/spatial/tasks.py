@@ -1,9 +1,11 @@
 """The Arrow functions that Spark runs for a spatial search: routing probes and answering them."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
 from geocloak.spatial.kdtree import PAIRS_AT_ONCE, Hits, KdTree
 from geocloak.spatial.packs import Batches, pack, unpack
@@ -19,7 +21,7 @@ class Tile:
         self.tree = KdTree(np.stack([given[axis] for axis in axes]), given["id"], given["weight"])
         [self.rows] = points.take(self.tree.order).combine_chunks().to_batches()
         self.columns = to_columns(self.rows)
-        self.weight_before = np.cumsum(self.columns["weight"]) - self.columns["weight"]
+        self.lots = _scramble(self.columns["id"])
         self._sums = {"weight": self.tree.weight}
 
     def sums(self, name: str) -> np.ndarray:
@@ -55,21 +57,22 @@ def locator(tiling: Tiling, axes: Sequence[str]):
     return lambda batches: pack(map(locate, batches), "points")
 
 
-def router(tiling: Tiling, sample: KdTree | None, make_shape: MakeShape):
+def router(tiling: Tiling, sample: Broadcast | None, make_shape: MakeShape):
     """Makes the function that packs each probe once for every tile that it must visit.
 
     A need that the sample meets within some grade is met by all points within that grade too, which
     gives each probe a safe `limit` however empty its surroundings are. `sole` marks the probes that
-    visit one tile only.
+    visit one tile only. `sample` holds the pickled tree of the sample.
     """
 
     def route(batches: Batches) -> Batches:
+        tree = sample and pickle.loads(sample.value)
         for batch in batches:
             shape = make_shape(to_columns(batch))
-            if shape.need is not None and sample is not None:
-                sample.limit_by_home_node(shape, np.arange(batch.num_rows))
+            if tree is not None:
+                tree.limit_by_home_node(shape, np.arange(batch.num_rows))
                 # A quick limit keeps most probes at home. The others get the best that there is.
-                for _ in sample.search(shape, np.flatnonzero(tiling.leaves_home(shape))):
+                for _ in tree.search(shape, np.flatnonzero(tiling.leaves_home(shape))):
                     pass
             given = batch.select([name for name in batch.schema.names if name != "limit"])
             for probe, tile in tiling.reach(shape):
@@ -126,9 +129,8 @@ def list_points(columns: Sequence[str]) -> Report:
     """Reports one row for every probe and point found."""
 
     def report(tile: Tile, probes: Columns, hits: Hits):
-        batch = np.cumsum(tile.tree.size[hits.node]) // PAIRS_AT_ONCE
-        for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(batch)) + 1):
-            probe, row, grade = tile.tree.single_points(hits.take(part))
+        for part in _in_parts(tile, hits):
+            probe, row, grade = tile.tree.single_points(part)
             yield probe, {"grade": grade} | {f"point_{name}": tile.rows[name].take(row) for name in columns}
 
     return report
@@ -151,24 +153,40 @@ def add_up(columns: Sequence[str], draw: bool) -> Report:
     return report
 
 
+def _in_parts(tile: Tile, hits: Hits) -> Iterator[Hits]:
+    """Cuts hits into runs whose single points fit into memory."""
+    part = np.cumsum(tile.tree.size[hits.node]) // PAIRS_AT_ONCE
+    return map(hits.take, np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1))
+
+
 def _draw(tile: Tile, tickets: np.ndarray, hits: Hits, starts: np.ndarray) -> dict:
     """Draws one unit of weight uniformly from each run of hits.
 
-    Every hit enters a race with an exponential time whose rate is its weight. The least `clock`
-    wins, here and again when the winners of several grades and tiles meet.
+    Every point enters a race with an exponential time whose rate is its weight. The least `clock` wins, here
+    and again when the winners of several grades and tiles meet. A time follows from the ticket and the point
+    alone, so neither the tree nor the tiling has any say.
     """
-    first, weight = tile.tree.start[hits.node], tile.tree.weight[hits.node]
-    noise = _scramble(tickets[hits.probe].view(np.uint64) + _scramble(tile.columns["id"][first]))
-    clock = -np.log(((noise >> 12) + 0.5) / 2.0**52) / weight
-    best = np.minimum.reduceat(clock, starts)
-    winners = np.flatnonzero(clock == np.repeat(best, np.diff(starts, append=len(clock))))
-    winners = winners[np.searchsorted(winners, starts)]
-
-    offset = (_scramble(noise[winners]) >> 1).view(np.int64) % weight[winners]
-    unit = tile.weight_before[first[winners]] + offset
-    row = np.searchsorted(tile.weight_before, unit, side="right") - 1
-    drawn = {f"point_{name}": tile.columns[name][row] for name in ("id", "x", "y")}
-    return {**drawn, "slot": unit - tile.weight_before[row], "clock": best}
+    weight, lots = tile.columns["weight"], tile.lots
+
+    def race(part: Hits):
+        probe, row, _ = tile.tree.single_points(part)
+        noise = _scramble(tickets[probe].view(np.uint64) + lots[row])
+        clock = -np.log(((noise >> 12) + 0.5) / 2.0**52) / weight[row]
+        sizes = tile.tree.size[part.node]
+        winners = _least_of_runs(clock, np.cumsum(sizes) - sizes)
+        return row[winners], noise[winners], clock[winners]
+
+    row, noise, clock = map(np.concatenate, zip(*map(race, _in_parts(tile, hits))))
+    winners = _least_of_runs(clock, starts)
+    drawn = {f"point_{name}": tile.columns[name][row[winners]] for name in ("id", "x", "y", "weight")}
+    slot = (_scramble(noise[winners]) >> 1).view(np.int64) % drawn["point_weight"]
+    return {**drawn, "slot": slot, "clock": clock[winners]}
+
+
+def _least_of_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    least = np.repeat(np.minimum.reduceat(values, starts), np.diff(starts, append=len(values)))
+    positions = np.flatnonzero(values == least)
+    return positions[np.searchsorted(positions, starts)]
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:

@@ -88,12 +88,13 @@ def test_a_crowd_draws_uniformly_across_tiles_and_shared_locations(spark):
     brute.assert_uniform([poi for poi, *_ in drawn], brute.squares({0: crowd[0]}, pois, 500)[0].candidates)
 
 
-def test_draws_follow_the_seed_and_not_the_partitioning_or_distant_pois(spark):
+@pytest.mark.parametrize("k", [5, 100])
+def test_draws_follow_the_seed_and_not_the_partitioning_or_distant_pois(spark, k):
     town = {i: (i * 7 % 31, i * 11 % 37) for i in range(200)}
 
     def draw(pois, parts, seed):
         users, pois = to_frame(spark, town).repartition(parts), to_frame(spark, pois).repartition(parts)
-        return rows(anonymity.assign_surrogates(users, pois, 5, seed).select("id", "surrogate_id"))
+        return rows(anonymity.assign_surrogates(users, pois, k, seed).select("id", "surrogate_id"))
 
     first = draw(town, 1, seed=5)
     assert draw(town | {500 + i: (80, i / 2) for i in range(300)}, 7, seed=5) == first

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from geocloak.operators.places import Places
 from geocloak.operators.skew import salted_join
 from geocloak.plans import boxes, neighbors, squares
 from geocloak.spatial.index import PointIndex
@@ -55,3 +56,24 @@ def test_a_hot_join_key_spreads_over_tasks(spark, many_partitions):
     joined = salted_join(reports, users, "user_id", "left")
     assert max(task_shares(joined)) < 0.25
     assert rows(joined) == rows(reports.join(users, "user_id", "left"))
+
+
+def test_each_of_a_thousand_hot_keys_is_split(spark, small_limits, many_partitions):
+    reports = spark.range(40_000).selectExpr("id", "id % 1000 AS user_id")
+    joined = salted_join(reports, spark.range(1000).toDF("user_id").hint("merge"), "user_id")
+    tasks = joined.select("user_id", F.spark_partition_id()).distinct().groupBy("user_id").count()
+    assert tasks.where("count > 1").count() == 1000
+
+
+@pytest.mark.parametrize("weight", [1, 2])
+def test_a_crowd_that_asks_for_one_place_spreads_over_tasks(spark, small_limits, many_partitions, weight):
+    elsewhere = dict.fromkeys(range(100, 3100), (9, 9))
+    places = Places(to_frame(spark, dict.fromkeys(range(weight), (1, 1)) | elsewhere))
+    crowd = spark.range(8000, numPartitions=8).selectExpr("id", "0L AS point_id", f"{weight}L AS point_weight")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for found, each in ((places.expand(crowd), weight), (places.pick(crowd.selectExpr("*", "0L AS slot")), 1)):
+            assert max(task_shares(found)) <= 3 / 8
+            assert rows(found.select("id", "point_id")) == [(i, poi) for i in range(8000) for poi in range(each)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
