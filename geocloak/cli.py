@@ -59,6 +59,8 @@ def _run(args: argparse.Namespace) -> None:
             raise ValueError(f"{args.job} has no option {name!r}; it has {', '.join(defaults) or 'none'}")
         if isinstance(value, str) and not isinstance(defaults[name], str | None):
             raise ValueError(f"{name} must be a value like {defaults[name]!r}, not {value!r}")
+    if "seed" in defaults and "seed" not in options:
+        raise ValueError(f"{args.job} publishes random draws, so give it a secret seed: --set seed=NUMBER")
     if "output" in defaults:
         options["output"] = args.output
     write_results(job(get_session(), args.data, **options), f"{args.output}/result", args.format).show()

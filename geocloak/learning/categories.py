@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geocloak.functions.randomness import random_fraction
 from geocloak.operators.knn import knn_join
 from geocloak.sources.scratch import materialize_and_measure
 
@@ -14,20 +13,16 @@ VOTERS = 7
 # Ways to weigh the votes: each voter counts this much of the next nearer one.
 DECAYS = {"nearest_decides": 0.5, "steep": 0.7, "gentle": 0.85, "nearly_equal": 0.97}
 
-# About this many labelled POIs are enough to tell which decay works best.
-VALIDATION_POIS = 20_000
-
 
 def predict_categories(labelled: DataFrame, unlabelled: DataFrame) -> tuple[DataFrame, float]:
     """Adds the `predicted_category` to `unlabelled`, and also returns the decay that was learnt.
 
-    One search lets all `DECAYS` vote, on the unlabelled POIs and on a validation set of labelled ones.
+    One search lets all `DECAYS` vote, on the unlabelled POIs and on all labelled ones.
     The decay that best predicts the `category` of the latter from their neighbours is used for the
     former. Without labelled POIs, the predictions are null.
     """
     voters = labelled.select("id", "x", "y", "category")
-    validation = voters.where(random_fraction("validation", 0, "id") * voters.count() < VALIDATION_POIS)
-    asking = validation.unionByName(unlabelled.select("id", "x", "y"), allowMissingColumns=True)
+    asking = voters.unionByName(unlabelled.select("id", "x", "y"), allowMissingColumns=True)
 
     # Whole numbers add up to the same in any order.
     support = (F.expr(f"sum(bigint(1e6 * pow({decay}, rank))) AS {name}") for name, decay in DECAYS.items())

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocloak.sources.results import next_version
+from geocloak.sources.results import publish
 
 # Training adds up partitions in any order. Rounding removes that noise, so reruns predict the same.
 _DIGITS = 6
@@ -30,8 +30,6 @@ def prediction(model: PipelineModel) -> Column:
     return F.expr(" + ".join(f"{name} * {weight:.{_DIGITS}f}D" for name, weight in terms))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
-    """Saves a new version of the model, and returns the folder for `PipelineModel.load`."""
-    folder = next_version(spark, path)
-    model.save(folder)
-    return folder
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Publishes the model at `path`, for `PipelineModel.load`."""
+    publish(spark, path, model.save)

@@ -54,13 +54,9 @@ def train(starts: DataFrame) -> PipelineModel | None:
 
 
 def predict(model: PipelineModel | None, starts: DataFrame, users: DataFrame) -> DataFrame:
-    """Adds `predicted_rounds` to the users.
-
-    It is what a training user with the same start needed, or else the model's estimate. Without a
-    model, the plain estimate from the local density is used.
-    """
+    """Adds the model's `predicted_rounds` to the users, or without one the estimate from the local density."""
     estimate = F.greatest(F.col("by_street") if model is None else prediction(model), F.lit(0.0))
-    forecasts = starts.select(*START, F.coalesce("known_rounds", estimate).alias("predicted_rounds"))
+    forecasts = starts.select(*START, estimate.alias("predicted_rounds"))
     return salted_join(users, forecasts, START)
 
 

@@ -1,7 +1,8 @@
 """The main job: from a raw node file to private neighbour lists and their precision.
 
 Every usable node up to id `p` is a POI, and those up to id `u` are users as well. A user who shares
-their location with another POI gets no surrogate here, which lowers the precision.
+their location with another POI gets no surrogate here, which lowers the precision. A private search also
+publishes, at `<output>/expansion_profile`, how many squares were still too small after each doubling.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocloak.operators import anonymity
+from geocloak.operators.audits import expansion_profile
 from geocloak.operators.evaluation import neighbor_precision
 from geocloak.operators.knn import knn_self_join
 from geocloak.operators.places import Places
@@ -71,7 +73,7 @@ def run_private_search(nodes: DataFrame, output: str, search: Search, seed: int)
     Raises ValueError if there are fewer than k POIs.
     """
     with search.partitioning(nodes.sparkSession):
-        surrogates = _cloak(_load_pois(nodes, search), search, seed)
+        surrogates = _cloak(_load_pois(nodes, search), output, search, seed)
         neighbors = materialize(knn_self_join(surrogates, search.nn))
     write_results(neighbors.select(*PUBLISHED), f"{output}/private_neighbors")
     return neighbors
@@ -91,7 +93,7 @@ def run_scored_search(nodes: DataFrame, output: str, search: Search, seed: int)
     """
     with search.partitioning(nodes.sparkSession):
         pois = _load_pois(nodes, search)
-        users, surrogates = select_by_id(pois, search.u), _cloak(pois, search, seed)
+        users, surrogates = select_by_id(pois, search.u), _cloak(pois, output, search, seed)
         private = knn_self_join(surrogates.select("id", "x", "y"), search.nn)
         private = write_results(private.select(*PUBLISHED), f"{output}/private_neighbors")
         truth = _publish_truth(users, output, search)
@@ -158,12 +160,14 @@ def _load_pois(nodes: DataFrame, search: Search) -> DataFrame:
     return materialize(pois.repartition(search.parts, "id") if search.parts else pois)
 
 
-def _cloak(pois: DataFrame, search: Search, seed: int) -> DataFrame:
+def _cloak(pois: DataFrame, output: str, search: Search, seed: int) -> DataFrame:
     places = Places(pois)
     anonymity.require_reachable_k(search.k, places)
     users = select_by_id(pois, search.u)
     drawn = anonymity.assign_surrogates(users, places, search.k, seed, colocated="drop")
-    return materialize(anonymity.surrogate_lookup(drawn, "anchor_id", "n_candidates", "surrogate_id"))
+    lookup = materialize(anonymity.surrogate_lookup(drawn, "anchor_id", "n_candidates", "surrogate_id", "rounds"))
+    write_results(expansion_profile(lookup), f"{output}/expansion_profile")
+    return lookup.drop("rounds")
 
 
 def _publish_truth(users: DataFrame, output: str, search: Search) -> DataFrame:

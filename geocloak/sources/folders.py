@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
@@ -25,3 +24,20 @@ def write_once(df: DataFrame) -> DataFrameWriter:
     """A writer that refuses an existing folder and marks the new one as complete."""
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
     return df.write.mode("errorifexists").option(marker, "true")
+
+
+def create_marker(spark: SparkSession, file: str) -> None:
+    file_system, path = _resolve(spark, file)
+    file_system.createNewFile(path)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Renames a folder to a path that does not exist yet."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _resolve(spark: SparkSession, text: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(text)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,21 +1,24 @@
 """Published result tables.
 
-Each run writes `<path>/version-<number>`, and the table is the newest complete version. A rerun thus
-replaces the result in one step, and a failed run leaves the earlier result in place.
+A table's folder holds the files of the newest result and nothing else, so any reader can load it. A run
+writes into `<path>.history` first, and two renames then swap the result in and keep the earlier one there.
+So a failed run leaves the earlier result in place, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geocloak.sources.folders import complete_folders, list_paths, write_once
+from geocloak.sources.folders import create_marker, list_paths, move_folder, write_once
 from geocloak.sources.nodes_csv import READ_OPTIONS, WRITE_OPTIONS
 
-_VERSIONS = "version-" + "[0-9]" * 6
+_MARKER = "_PUBLISHED"
 
 _log = logging.getLogger(__name__)
 
@@ -25,32 +28,39 @@ def write_results(df: DataFrame, path: str, format: str = "parquet") -> DataFram
 
     CSV has no nested values, so arrays and structs are written there as JSON text.
     """
-    folder = next_version(df.sparkSession, path)
     flat = df.withColumns({name: F.to_json(name) for name in _as_json(df.schema, format)})
-    write_once(flat).save(folder, format, **(WRITE_OPTIONS if format == "csv" else {}))
-    _log.info("published %s", folder)
-    return _read(df.sparkSession, folder, format, df.schema)
+    writer = write_once(flat).format(format).options(**(WRITE_OPTIONS if format == "csv" else {}))
+    publish(df.sparkSession, path, writer.save)
+    return _read(df.sparkSession, path, format, df.schema)
 
 
 def read_results(
     spark: SparkSession, path: str, format: str = "parquet", schema: T.StructType | None = None
 ) -> DataFrame:
     """The table last published at `path`. Text formats need the `schema` to restore their types."""
-    return _read(spark, current_version(spark, path), format, schema)
+    # After a stop between the two renames, the last result is the newest one in the history.
+    markers = list_paths(spark, f"{path}/{_MARKER}") or list_paths(spark, f"{_history(path)}/replaced-*/{_MARKER}")
+    if not markers:
+        raise FileNotFoundError(f"no complete result has been published at {path}")
+    return _read(spark, markers[-1].removesuffix(_MARKER), format, schema)
 
 
-def current_version(spark: SparkSession, path: str) -> str:
-    """The folder with the files of the table last published at `path`."""
-    versions = complete_folders(spark, f"{path}/{_VERSIONS}")
-    if not versions:
-        raise FileNotFoundError(f"no complete result has been published at {path}")
-    return versions[-1]
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Has `write` fill a new folder, and puts that at `path`. It refuses a path that holds anything else."""
+    if list_paths(spark, f"{path}/*") and not list_paths(spark, f"{path}/{_MARKER}"):
+        raise ValueError(f"{path} holds files that are not a published result")
+    staged = f"{_history(path)}/staged-{uuid.uuid4().hex}"
+    write(staged)
+    create_marker(spark, f"{staged}/{_MARKER}")
+    if list_paths(spark, path):
+        used = [int(folder[-6:]) for folder in list_paths(spark, f"{_history(path)}/replaced-*")]
+        move_folder(spark, path, f"{_history(path)}/replaced-{max(used, default=0) + 1:06d}")
+    move_folder(spark, staged, path)
+    _log.info("published %s", path)
 
 
-def next_version(spark: SparkSession, path: str) -> str:
-    """The first folder after all versions at `path`, complete or not."""
-    used = [int(folder[-6:]) for folder in list_paths(spark, f"{path}/{_VERSIONS}")]
-    return f"{path}/version-{max(used, default=0) + 1:06d}"
+def _history(path: str) -> str:
+    return f"{path.rstrip('/')}.history"
 
 
 def _read(spark: SparkSession, folder: str, format: str, schema: T.StructType | None) -> DataFrame:

@@ -8,8 +8,16 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from geocloak.learning import square_growth
+from geocloak.operators.anonymity import nearest_distinct_poi
+from geocloak.operators.knn import approximate_self_join
+from geocloak.operators.places import Places
 from geocloak.plans import audits, boxes, boxes_sql, models, neighbors
+from geocloak.plans.inputs import read_pois, read_users
 from geocloak.sources.results import read_results
+from geocloak.sources.scratch import materialize
+from geocloak.sources.tables import read_table
+from geocloak.spatial import index
 from tests import brute
 from tests.compare import rows, run_sql
 
@@ -40,6 +48,14 @@ def test_approximate_neighbors(spark, either_dir):
     assert statistics.mean(distance <= reach[user] for user, _, _, distance in found) > 0.95
 
 
+def test_approximate_lists_are_full_even_if_longer_than_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(index, "USUAL_TILE_POINTS", 50)
+    points = brute.to_frame(spark, {i: (i * 7 % 31, i * 11 % 37) for i in range(300)})
+    found = rows(approximate_self_join(points, 50))
+    assert [row[:2] for row in found] == [(user, rank) for user in range(300) for rank in range(1, 51)]
+    assert len({(user, other) for user, _, other, _ in found}) == len(found)
+
+
 def test_box_estimates_err_only_near_the_edges(spark, either_dir):
     coords = np.array(list(brute.load(either_dir, "points").values()))
     estimates = dict(rows(boxes.approx_box_counts(spark, either_dir)))
@@ -94,6 +110,12 @@ def test_categories_are_predicted_about_as_well_as_by_the_nearest_poi(spark, sam
     assert accuracy >= 0.97 * by_nearest
     assert read_results(spark, f"{tmp_path}/score").first().accuracy == pytest.approx(accuracy)
 
+    other_labels = "if(poi_id % 5 = 0 AND category IS NOT NULL, 'changed', category) AS category"
+    read_table(spark, sample_dir, "pois").selectExpr("poi_id", "x", "y", other_labels).write.parquet(
+        f"{tmp_path}/pois.parquet"
+    )
+    assert rows(models.learn_poi_categories(spark, str(tmp_path))) == found
+
 
 def test_forecast_of_doublings_beats_the_median(spark, sample_dir, tmp_path, squares):
     found = rows(models.learn_expansion_rounds(spark, sample_dir, output=str(tmp_path)))
@@ -103,7 +125,14 @@ def test_forecast_of_doublings_beats_the_median(spark, sample_dir, tmp_path, squ
     assert error <= 0.65 * statistics.mean(abs(rounds - median) for _, rounds, _ in found)
     assert min(predicted for *_, predicted in found) >= 0
     assert read_results(spark, f"{tmp_path}/score").first().mean_absolute_error == pytest.approx(error)
-    assert PipelineModel.load(f"{tmp_path}/model/version-000001").stages[-1].numFeatures == 4
+    assert rows(models.learn_expansion_rounds(spark, sample_dir)) == found
+
+    # The saved model gives the same forecasts from the held-out users' anchors, without any label.
+    pois = Places(read_pois(spark, sample_dir))
+    anchors = materialize(nearest_distinct_poi(read_users(spark, sample_dir).where("id % 5 = 0"), pois))
+    starts = square_growth.describe_starts(anchors.selectExpr("*", "int(NULL) AS known_rounds"), pois, 10)
+    again = square_growth.predict(PipelineModel.load(f"{tmp_path}/model"), starts, anchors)
+    assert dict(rows(again.select("id", "predicted_rounds"))) == {user: value for user, _, value in found}
 
 
 def test_trained_attacker_beats_averaging(spark, sample_dir, tmp_path):

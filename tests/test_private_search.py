@@ -30,6 +30,9 @@ def test_private_lists_and_their_score_match_brute_force(spark, tables, tmp_path
         assert surrogate in squares[user].candidates
     published = read_results(spark, f"{tmp_path}/lists/private_neighbors")
     assert rows(published) == sorted((user, other, distance) for user, _, other, distance, *_ in found)
+    profile = rows(read_results(spark, f"{tmp_path}/lists/expansion_profile").select("round", "pending"))
+    rounds = [square.rounds for square in squares.values()]
+    assert profile == [(done, sum(needed > done for needed in rounds)) for done in range(max(rounds) + 1)]
 
     # The scored run partitions its input differently, and must still make the same draws.
     score = private_search.private_neighbor_precision(spark, tables, parts=3, output=f"{tmp_path}/scored")
@@ -72,5 +75,7 @@ def test_command_line_runs_a_job_with_options(spark, tables, tmp_path, capsys):
     assert cli.main(["run", "knn_query", "--set", "colour=red", *paths]) == 1
     assert cli.main(["run", "knn_query", "--set", "nn=many", *paths]) == 1
     assert cli.main(["run", "knn_query", "--data", f"{tmp_path}/absent", "--output", str(tmp_path)]) == 1
+    assert cli.main(["run", "assign_surrogates", *paths]) == 1
+    assert "secret seed" in capsys.readouterr().err
     assert cli.main(["list"]) == 0
     assert "stream_square_exits" in capsys.readouterr().out

@@ -73,3 +73,7 @@ def test_one_uniform_pick_per_group(spark, tables):
     sent = {(user, report, *valid[report]) for user, report in sent if report in valid}
     found = rows(samples.random_report_per_user(spark, tables))
     assert set(found) <= sent and [row[0] for row in found] == sorted({row[0] for row in sent})
+
+
+def test_a_study_draws_one_user_for_every_thirty_pois_or_part_of_them(spark, tables):
+    assert samples.study_users(spark, tables).count() == math.ceil(len(brute.load(tables, "points")) / 30)
