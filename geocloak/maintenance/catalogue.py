@@ -36,7 +36,7 @@ class PoiCatalogue:
     def merge(self, changes: DataFrame, step: int | None = None) -> None:
         """Applies the changes that are newer than what is stored, as the given or the next step."""
         step = self._table.next_step() if step is None else step
-        stored = self._table.read(before=step).where("change_id IS NOT NULL")
+        stored = self._table.lookup(changes.select("poi_id"), before=step).where("change_id IS NOT NULL")
         newer = (
             latest_changes(changes)
             .join(stored.selectExpr("poi_id", "struct(changed_at, change_id) AS stored"), "poi_id", "left")
@@ -54,6 +54,6 @@ class PoiCatalogue:
     def moves(self, first: int, last: int) -> DataFrame:
         """The valid positions that some merges emptied (`delta` -1) and filled (+1), by POI `id`."""
         arrived = self._table.written_in(first, last)
-        left = self._table.read(before=first).join(arrived, "poi_id", "left_semi")
+        left = self._table.lookup(arrived.select("poi_id"), before=first)
         both = left.selectExpr("*", "-1L AS delta").unionByName(arrived.selectExpr("*", "1L AS delta"))
         return valid_points(both.where("NOT removed"), "poi_id", "delta")

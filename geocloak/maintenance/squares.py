@@ -47,6 +47,9 @@ class SquareExpansion:
         run = f"if(n_candidates >= k, {step + 1:d}, NULL) AS finished_in_run"
         self._table.commit(step, grown.selectExpr("*", run))
 
+    def has_begun(self) -> bool:
+        return self._table.has(0)
+
     def finished(self) -> DataFrame:
         """The final squares so far, each with the run, counted from 1, that `finished_in_run` it."""
         return self._table.read().where("finished_in_run IS NOT NULL")
@@ -71,6 +74,10 @@ class SquareTable:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def of_users(self, ids: DataFrame) -> DataFrame:
+        """The squares of the users with these `id`s."""
+        return self._table.lookup(ids)
+
     def follow(self, catalogue: PoiCatalogue) -> DataFrame:
         """Upserts the squares so that they match the catalogue, recomputing only those near an edit.
 

@@ -123,18 +123,27 @@ def populated_squares(spark: SparkSession, data_dir: str, *, k: int = K, people:
 
 
 def resume_square_expansion(
-    spark: SparkSession, data_dir: str, *, k: int = K, pause_after: int = 3, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = K,
+    pause_after: int = 3,
+    stop_at_pause: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Grows the squares in two runs with a saved state between them, at `<output>/squares`.
 
-    The first run stops after `pause_after` doublings. Calling the job again changes nothing.
+    The first run ends after `pause_after` doublings, and with `stop_at_pause` so does the job. The next call
+    goes on with the second run. Once that is done, calling the job again changes nothing.
     """
-    path = f"{output_folder(spark, output)}/squares"
-    users, pois = read_users(spark, data_dir), Places(read_pois(spark, data_dir))
-    SquareExpansion(spark, path).run(users, pois, k, last_round=pause_after)
-    resumed = SquareExpansion(spark, path)
-    resumed.run(users, pois, k)
-    return resumed.finished().selectExpr(_USER, "rounds", "n_candidates", "finished_in_run")
+    expansion = SquareExpansion(spark, f"{output_folder(spark, output)}/squares")
+    users, pois = read_users(spark, data_dir), read_pois(spark, data_dir)
+    if not expansion.has_begun():
+        pois = Places(pois)
+        expansion.run(users, pois, k, last_round=pause_after)
+    if not stop_at_pause:
+        expansion.run(users, pois, k)
+    return expansion.finished().selectExpr(_USER, "rounds", "n_candidates", "finished_in_run")
 
 
 def refresh_squares_after_changes(

@@ -1,7 +1,7 @@
 """Backfills: each runs a streaming job over a table's whole history and returns its result.
 
-The job's tables, checkpoint and inbox lie under `output`, where it can go on with live deliveries.
-The inbox keeps the raw rows, true positions included.
+The job's tables and checkpoint lie under `output`. The raw rows, true positions included, arrive in the
+separate folder `inbox`, by default `<output>.inbox`, where live deliveries can follow.
 """
 
 from __future__ import annotations
@@ -24,18 +24,28 @@ _ARRIVAL = {"nodes": "id", "location_reports": "received_at", "poi_changes": "ch
 
 
 def stream_node_ingest(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = BATCHES,
+    inbox: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Loads arriving node files into a point table and a quarantine, each node once."""
-    return _backfill(NodeIngest(spark, output_folder(spark, output)), data_dir, "nodes", batches)
+    return _backfill(NodeIngest(spark, output_folder(spark, output)), data_dir, "nodes", batches, inbox)
 
 
 def stream_latest_positions(
-    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batches: int = BATCHES,
+    inbox: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Keeps each user's current position, so that late reports never replace newer ones."""
     job = LatestPositions(spark, output_folder(spark, output))
-    return _backfill(job, data_dir, "location_reports", batches)
+    return _backfill(job, data_dir, "location_reports", batches, inbox)
 
 
 def stream_cloak_reports(
@@ -45,11 +55,12 @@ def stream_cloak_reports(
     k: int = K,
     seed: int = SEED,
     batches: int = BATCHES,
+    inbox: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Replaces the position in every arriving report with a surrogate POI before it is stored."""
     job = CloakReports(spark, output_folder(spark, output), read_pois(spark, data_dir), k, seed)
-    return _backfill(job, data_dir, "location_reports", batches)
+    return _backfill(job, data_dir, "location_reports", batches, inbox)
 
 
 def stream_private_neighbors(
@@ -60,41 +71,60 @@ def stream_private_neighbors(
     nn: int = NN,
     seed: int = SEED,
     batches: int = BATCHES,
+    inbox: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Keeps every user's private neighbour list current as reports arrive."""
     job = PrivateNeighbors(spark, output_folder(spark, output), read_pois(spark, data_dir), k, nn, seed)
-    return _backfill(job, data_dir, "location_reports", batches)
+    return _backfill(job, data_dir, "location_reports", batches, inbox)
 
 
 def stream_area_occupancy(
-    spark: SparkSession, data_dir: str, *, k: int = K, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = K,
+    batches: int = BATCHES,
+    inbox: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Counts active users per service area and hour, and flags the hours with fewer than `k`."""
     areas = read_table(spark, data_dir, "service_areas")
     job = AreaOccupancy(spark, output_folder(spark, output), areas, k)
-    return _backfill(job, data_dir, "location_reports", batches)
+    return _backfill(job, data_dir, "location_reports", batches, inbox)
 
 
 def stream_square_exits(
-    spark: SparkSession, data_dir: str, *, k: int = K, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = K,
+    batches: int = BATCHES,
+    inbox: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Detects when users leave their anonymity square and so need a new surrogate."""
     users, pois = read_users(spark, data_dir), read_pois(spark, data_dir)
     job = SquareExits(spark, output_folder(spark, output), users, pois, k)
-    return _backfill(job, data_dir, "location_reports", batches)
+    return _backfill(job, data_dir, "location_reports", batches, inbox)
 
 
 def stream_box_anonymity(
-    spark: SparkSession, data_dir: str, *, k: int = K, batches: int = BATCHES, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = K,
+    batches: int = BATCHES,
+    inbox: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Keeps each rectangle's POI count current under the change feed, and flags a fall below `k`."""
     boxes, pois = read_boxes(spark, data_dir), read_table(spark, data_dir, "pois")
     job = BoxAnonymity(spark, output_folder(spark, output), boxes, pois, k)
-    return _backfill(job, data_dir, "poi_changes", batches)
+    return _backfill(job, data_dir, "poi_changes", batches, inbox)
 
 
-def _backfill(job: StreamJob, data_dir: str, table: str, batches: int) -> DataFrame:
-    inbox = Inbox(job.spark, f"{job.output}/inbox", table)
-    backfill(job, inbox, read_table(job.spark, data_dir, table), _ARRIVAL[table], batches)
+def _backfill(job: StreamJob, data_dir: str, table: str, batches: int, inbox: str | None) -> DataFrame:
+    deliveries = Inbox(job.spark, inbox or f"{job.output.rstrip('/')}.inbox", table)
+    backfill(job, deliveries, read_table(job.spark, data_dir, table), _ARRIVAL[table], batches)
     return job.result()

@@ -12,8 +12,15 @@ from pyspark.sql import types as T
 
 from geocloak.sources.folders import complete_folders, write_once
 
-# A keyed table is written out in full after this many steps, which keeps reading it cheap.
-STEPS_PER_FULL_COPY = 16
+# This many steps are merged into one folder, then this many such folders, and so on. So a table has few
+# folders to read, and a row is rewritten only a few times however long the job runs.
+MERGE_FAN_IN = 8
+
+# A lookup of up to this many keys names them to the Parquet reader. A larger one only gives their range.
+MAX_NAMED_KEYS = 1 << 13
+
+# The reader skips whole pages, so a key costs about this many rows in each folder.
+PAGE_ROWS = 1 << 10
 
 _log = logging.getLogger(__name__)
 
@@ -24,10 +31,15 @@ class StoredTable:
     A step is either complete or invisible, and repeating a complete one does nothing. A job that
     derives step n from the tables `before` n can therefore stop anywhere and simply run it again.
     With a `key`, a row replaces the earlier one with that key; without, rows are only appended.
+
+    Each file is sorted by the columns `order`, or else by the key or the first column.
+    That lets `lookup` skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
-        self._spark, self._path, self._key = spark, path, list(key)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), order: Sequence[str] = ()
+    ):
+        self._spark, self._path, self._key, self._order = spark, path, list(key), list(order or key)
         self._stored_schema = T.StructType.fromDDL(f"{schema}, _step bigint, _deleted boolean")
         self.columns = self._stored_schema.names[:-2]
 
@@ -57,6 +69,10 @@ class StoredTable:
         values = (name if name in self._key else f"new.{name}" for name in self.columns)
         self._commit(step, differences.selectExpr(*values, "new IS NULL AS _deleted"))
 
+    def replace(self, step: int, old: DataFrame, new: DataFrame) -> None:
+        """Puts the rows `new` in the place of the stored rows `old`, writing only what differs."""
+        self.commit_differences(step, self.differences(old, new))
+
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a step."""
         folders = self._live_folders(before)
@@ -65,6 +81,17 @@ class StoredTable:
         unchanged = self._load(folders[:1]).join(self._load(folders[1:]), self._key, "left_anti")
         return self._live_rows(unchanged.unionByName(self._newest(folders[1:])))
 
+    def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of `read` that equal a row of `keys` in all its columns, which are integers or times.
+
+        `keys` is read several times, so it should be cheap or saved.
+        """
+        return self.around(keys, before).join(keys.distinct(), keys.columns, "left_semi").select(*self.columns)
+
+    def around(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of `lookup` and maybe others. It has no join, so a key may hold much of the table."""
+        return self.read(before).where(" AND ".join(_covering(keys, column) for column in keys.columns))
+
     def written_in(self, first: int, last: int | None = None) -> DataFrame:
         """The rows that one step, or all from `first` to `last` together, added or replaced."""
         wanted = range(first, (first if last is None else last) + 1)
@@ -74,26 +101,28 @@ class StoredTable:
     def _commit(self, step: int, changes: DataFrame) -> None:
         if not self.has(step):
             self._write("step", step, changes)
-            if self._key and len(self._live_folders(None)) > STEPS_PER_FULL_COPY:
-                self._write("full", step, self.read().selectExpr("*", "false AS _deleted"))
+            if (span := _merged_steps(step)) > 1:
+                self._write("merged", step, self._newest(self._live_folders(step + 1, step - span)).drop("_step"))
 
     def _write(self, kind: str, step: int, rows: DataFrame) -> None:
         # Every attempt gets its own folder, so the remains of a stopped one are never in the way.
         folder = f"{self._path}/{kind}-{step:010d}-{uuid.uuid4().hex}"
-        write_once(rows.selectExpr("*", f"{step:d}L AS _step")).parquet(folder)
+        ordered = rows.selectExpr("*", f"{step:d}L AS _step").sortWithinPartitions(self._order or self.columns[0])
+        write_once(ordered).option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder)
         _log.info("stored %s", folder)
 
     def _folders(self, kind: str, step: str = "*") -> dict[int, str]:
         folders = complete_folders(self._spark, f"{self._path}/{kind}-{step}-*")
         return {int(folder.split("-")[-2]): folder for folder in folders}
 
-    def _live_folders(self, before: int | None) -> list[str]:
-        """The last full copy and the steps since."""
-        end = float("inf") if before is None else before
-        copies = [(step, folder) for step, folder in self._folders("full").items() if step < end]
-        start = copies[-1][0] if copies else -1
-        steps = [folder for step, folder in self._folders("step").items() if start < step < end]
-        return [folder for _, folder in copies[-1:]] + steps
+    def _live_folders(self, before: int | None, after: int = -1) -> list[str]:
+        """The fewest folders that hold the steps between the two bounds, oldest first."""
+        merged, folders = self._folders("merged"), []
+        for step, folder in reversed(self._folders("step").items()):
+            if after < step and (before is None or step < before):
+                folders.insert(0, merged.get(step, folder))
+                before = step + 1 - (_merged_steps(step) if step in merged else 1)
+        return folders
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -109,3 +138,23 @@ class StoredTable:
 
     def _live_rows(self, stored: DataFrame) -> DataFrame:
         return stored.where("NOT _deleted").select(*self.columns)
+
+
+def _merged_steps(step: int) -> int:
+    """How many steps, up to this one, are merged after it. Step 0, the first load, is never rewritten."""
+    span = 1
+    while step and step % (span * MERGE_FAN_IN) == 0:
+        span *= MERGE_FAN_IN
+    return span
+
+
+def _covering(keys: DataFrame, column: str) -> str:
+    """A condition that holds for all values of a column, and that the Parquet reader can use."""
+    is_time = isinstance(keys.schema[column].dataType, T.TimestampType)
+    numbers = keys.select((F.unix_micros(column) if is_time else F.col(column)).alias("number")).dropna()
+    literal = ("timestamp_micros({:d}L)" if is_time else "{:d}L").format
+    named = numbers.distinct().limit(MAX_NAMED_KEYS + 1).collect()
+    if len(named) <= MAX_NAMED_KEYS:
+        return f"{column} IN ({', '.join(literal(number) for (number,) in named)})" if named else "false"
+    low, high = numbers.agg(F.min("number"), F.max("number")).first()
+    return f"{column} BETWEEN {literal(low)} AND {literal(high)}"

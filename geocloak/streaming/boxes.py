@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from geocloak.functions.zones import zone_for_reach, zones_near
 from geocloak.maintenance.catalogue import PoiCatalogue
 from geocloak.operators.points import valid_points
 from geocloak.operators.ranges import count_in_boxes, sum_in_boxes
+from geocloak.sources.scratch import materialize
 from geocloak.streaming.job import StreamJob
 
 
 class BoxAnonymity(StreamJob):
     """Keeps the number of POIs strictly inside each box current.
 
-    The catalogue is counted once. After that, a batch only adds and subtracts the POIs that it moved.
+    The catalogue is counted once. After that, a batch reads only the POIs that it moved and the boxes near them.
     `pois` is the raw catalogue, since a change may repair a POI whose position was unusable.
     """
 
     def __init__(self, spark: SparkSession, output: str, boxes: DataFrame, pois: DataFrame, k: int):
         super().__init__(spark, output)
-        self._boxes, self._k = boxes, k
+        self._k = k
+        bounds = "min_x double, min_y double, max_x double, max_y double"
+        self._boxes = self.table("boxes", f"zone bigint, box_id bigint, {bounds}", order=["zone"])
+        side = F.expr("greatest(max_x - min_x, max_y - min_y)")
+        self._boxes.commit(0, boxes.withColumn("zone", zone_for_reach(side, "min_x", "min_y")))
         self.catalogue = PoiCatalogue(spark, f"{output}/catalogue")
         self.catalogue.load(pois)
         self.counts = self.table("counts", "box_id bigint, n_before bigint, n_after bigint", ["box_id"])
@@ -29,8 +36,10 @@ class BoxAnonymity(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         self.catalogue.merge(batch, step)
-        deltas = sum_in_boxes(self._boxes, self.catalogue.moves(step, step), "delta").where("delta != 0")
-        changed = self.counts.read(before=step).join(deltas, "box_id")
+        moves = materialize(self.catalogue.moves(step, step))
+        nearby = self._boxes.lookup(zones_near(moves))
+        deltas = materialize(sum_in_boxes(nearby, moves, "delta").where("delta != 0"))
+        changed = self.counts.lookup(deltas.select("box_id"), before=step).join(deltas, "box_id")
         self.counts.commit(step, changed.selectExpr("box_id", "n_before", "n_after + delta AS n_after"))
 
     def result(self) -> DataFrame:

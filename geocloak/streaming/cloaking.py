@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocloak.functions.zones import LEVELS, safe_reach, zone, zone_for_reach, zones_near
 from geocloak.operators.anonymity import assign_surrogates, surrogate_lookup
 from geocloak.operators.knn import as_neighbors, knn_join, within_reach
 from geocloak.operators.places import Places
@@ -13,6 +16,9 @@ from geocloak.operators.reports import latest_positions
 from geocloak.sources.scratch import materialize, materialize_and_count
 from geocloak.streaming.job import StreamJob, unseen
 
+# More moves than this touch more zones than a lookup can name, so their batch searches among all users.
+FEW_MOVES = 256
+
 
 class CloakReports(StreamJob):
     """Replaces the position of every report with a surrogate POI before it is stored.
@@ -32,10 +38,10 @@ class CloakReports(StreamJob):
         self.audit = self.table("audit", "report_id bigint, anchor_id bigint, n_candidates bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_points(stream, "report_id", "user_id", "reported_at")
+        return valid_points(stream, "report_id", "report_id", "user_id", "reported_at")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        fresh = unseen(batch, self.cloaked.read(before=step).selectExpr("report_id AS id"), "id")
+        fresh = unseen(batch, ["report_id"], step, self.cloaked).drop("report_id")
         drawn = assign_surrogates(fresh, self._pois, self._k, self._seed)
         drawn = drawn.withColumnRenamed("id", "report_id")
         drawn = materialize(drawn.select(*self.cloaked.columns, "anchor_id", "n_candidates"))
@@ -53,6 +59,7 @@ class PrivateNeighbors(StreamJob):
 
     The draw belongs to the user, so reporting the same position again reveals no second surrogate.
     A batch searches anew only for the users who moved and those near them, and writes what changed.
+    A small one also reads only their surroundings.
     True positions are not stored, but `surrogates` names the anchors, so only `neighbors` is for serving.
     """
 
@@ -70,26 +77,29 @@ class PrivateNeighbors(StreamJob):
             "user_id bigint, rank int, nearest_neighbor_id bigint, distance double",
             key=["user_id", "rank"],
         )
+        # Each user under their zone of every level, and under the one zone that suits the reach of their list.
+        located = "zone bigint, id bigint, x double, y double"
+        self._residents = self.table("residents", located, ["zone", "id"])
+        self._watchers = self.table("watchers", f"{located}, reach double", ["zone", "id"])
 
     def apply(self, batch: DataFrame, step: int) -> None:
         reported = self._newer_positions(batch, step)
         drawn = assign_surrogates(reported, self._pois, self._k, self._seed)
-        earlier = self.surrogates.read(before=step).join(reported, "id", "left_semi")
+        earlier = self.surrogates.lookup(reported.select("id"), before=step)
         moves, n_moves = materialize_and_count(
             self.surrogates.differences(earlier, surrogate_lookup(drawn, "anchor_id", "surrogate_id"))
         )
         self.surrogates.commit_differences(step, moves)
+        left, taken = (moves.select("id", f"{side}.x", f"{side}.y").dropna() for side in ("old", "new"))
+        zones = F.explode(F.array(*map(zone, LEVELS)))
+        self._residents.replace(step, left.withColumn("zone", zones), taken.withColumn("zone", zones))
 
-        positions = self.surrogates.read(before=step + 1).select("id", "x", "y")
-        everyone, n_users = materialize_and_count(positions)
-        asking, old_lists = everyone, self.neighbors.read(before=step)
-        # Many moves touch most lists, and then finding the others would cost more than it saves.
-        if n_moves * self._nn < n_users:
-            settled = materialize(self._undisturbed(everyone, moves, old_lists))
-            asking = everyone.join(settled, "id", "left_anti")
-            old_lists = old_lists.join(settled.selectExpr("id AS user_id"), "user_id", "left_anti")
-        new_lists = as_neighbors(knn_join(asking, everyone, self._nn))
-        self.neighbors.commit_differences(step, self.neighbors.differences(old_lists, new_lists))
+        disturbed = materialize(self._disturbed(left.union(taken), step).join(moves, "id", "left_anti"))
+        before, after = disturbed.union(left), disturbed.union(taken)
+        old_lists = self.neighbors.lookup(before.selectExpr("id AS user_id"), before=step)
+        new_lists = self._search(after, LEVELS if n_moves <= FEW_MOVES else LEVELS[-1:], step)
+        self.neighbors.replace(step, old_lists, new_lists)
+        self._watchers.replace(step, self._watching(before, old_lists), self._watching(after, new_lists))
 
     def result(self) -> DataFrame:
         """The neighbour table, with each user's `anchor_id` and `surrogate_id`."""
@@ -100,18 +110,34 @@ class PrivateNeighbors(StreamJob):
     def _newer_positions(self, batch: DataFrame, step: int) -> DataFrame:
         """The point table of the users whose latest report so far is in this batch."""
         moment = "struct(reported_at, report_id)"
+        known = self._latest.lookup(batch.selectExpr("user_id AS id"), before=step)
         newer = materialize(
             latest_positions(batch)
             .withColumnRenamed("user_id", "id")
-            .join(self._latest.read(before=step).selectExpr("id", f"{moment} AS known"), "id", "left")
+            .join(known.selectExpr("id", f"{moment} AS known"), "id", "left")
             .where(f"known IS NULL OR {moment} > known")
         )
         self._latest.commit(step, newer)
         return newer.select("id", "x", "y")
 
-    def _undisturbed(self, everyone: DataFrame, moves: DataFrame, lists: DataFrame) -> DataFrame:
-        """The `id` of each user who stayed, has a full list, and saw nobody enter or leave its reach."""
+    def _disturbed(self, changed: DataFrame, step: int) -> DataFrame:
+        """The users whose list was short, or reached as far as one of the `changed` positions."""
+        near = materialize(self._watchers.lookup(zones_near(changed), before=step))
+        reached = near.join(within_reach(near.dropna(), changed), "id", "left_semi")
+        return reached.unionByName(near.where("reach IS NULL")).select("id", "x", "y")
+
+    def _search(self, asking: DataFrame, levels: Sequence[int], step: int) -> DataFrame:
+        """Searches among the users in the nearest zones, and then in wider ones where that is not enough."""
+        level, *wider = levels
+        near = self._residents.around(zones_near(asking, [level]), before=step + 1).drop("zone")
+        lists = materialize(as_neighbors(knn_join(asking, near, self._nn)))
+        is_sure = (F.col("rank") == self._nn) & (F.col("distance") <= safe_reach(level))
+        sure = lists.where(is_sure).select("user_id")
+        unsure = asking.join(sure.toDF("id"), "id", "left_anti")
+        if not wider or unsure.isEmpty():
+            return lists
+        return lists.join(sure, "user_id", "left_semi").union(self._search(materialize(unsure), wider, step))
+
+    def _watching(self, users: DataFrame, lists: DataFrame) -> DataFrame:
         reach = lists.where(F.col("rank") == self._nn).selectExpr("user_id AS id", "distance AS reach")
-        stayed = materialize(everyone.join(moves, "id", "left_anti").join(reach, "id"))
-        left_or_taken = moves.selectExpr("inline(array_compact(array(old, new)))")
-        return stayed.join(within_reach(stayed, left_or_taken), "id", "left_anti").select("id")
+        return users.join(reach, "id", "left").withColumn("zone", zone_for_reach(F.col("reach")))

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocloak.sources.folders import list_paths, write_once
+from geocloak.sources.folders import complete_folders, list_paths, write_once
 from geocloak.sources.nodes_csv import READ_OPTIONS, write_nodes_csv
 from geocloak.sources.tables import SCHEMAS
 from geocloak.streaming.job import StreamJob
 
+# A longer backlog is worked off in several batches.
+MAX_BATCH_BYTES = 1 << 32
+
 
 class Inbox:
     """A folder that gets a new subfolder with each delivery of one of the service's tables.
@@ -25,12 +30,17 @@ class Inbox:
     def stream(self) -> DataFrame:
         """The delivered rows as a stream with the table's declared schema."""
         reader = self._spark.readStream.schema(SCHEMAS[self._table])
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         if self._table == "nodes":
             return reader.options(**READ_OPTIONS).csv(f"{self._path}/*")
         return reader.parquet(f"{self._path}/*")
 
-    def deliver(self, rows: DataFrame) -> None:
-        folder = f"{self._path}/delivery-{len(list_paths(self._spark, f'{self._path}/*')):06d}"
+    def has(self, name: str) -> bool:
+        """Whether a delivery of this name is complete."""
+        return bool(complete_folders(self._spark, f"{self._path}/{name}-*"))
+
+    def deliver(self, rows: DataFrame, name: str = "delivery") -> None:
+        folder = f"{self._path}/{name}-{len(list_paths(self._spark, f'{self._path}/*')):06d}"
         if self._table == "nodes":
             write_nodes_csv(rows, folder)
         else:
@@ -41,12 +51,16 @@ def backfill(job: StreamJob, inbox: Inbox, history: DataFrame, arrival: str, bat
     """Feeds a stored history to a job in about equal batches, ordered by the column `arrival`.
 
     The job stops after each delivery and resumes from its checkpoint, as it does under a scheduler.
-    Afterwards it can go on with live deliveries to the same inbox.
+    Afterwards it can go on with live deliveries to the same inbox. The cuts between the batches are saved,
+    so a restarted backfill delivers only what is missing.
     """
-    order = F.col(arrival).cast("double")
-    shares = [batch / batches for batch in range(1, batches)]
-    cuts = history.select(order.alias("order")).approxQuantile("order", shares, 0.01)
-    edges = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    for start, end in pairwise(edges):
-        inbox.deliver(history.where((order > start) & (order <= end)))
+    order, saved_cuts = F.col(arrival).cast("double"), job.table("backfill_cuts", "cut double")
+    if not saved_cuts.has(0):
+        shares = [batch / batches for batch in range(1, batches)]
+        cuts = history.select(order.alias("order")).approxQuantile("order", shares, 0.01)
+        saved_cuts.commit(0, job.spark.createDataFrame(pa.table({"cut": [-math.inf, *cuts, math.inf]})))
+    edges = sorted({cut for (cut,) in saved_cuts.read().collect()})
+    for number, (start, end) in enumerate(pairwise(edges)):
+        if not inbox.has(name := f"backfill-{number:06d}"):
+            inbox.deliver(history.where((order > start) & (order <= end)), name)
         job.catch_up(inbox.stream())

@@ -6,10 +6,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geocloak.sources.scratch import materialize_and_measure
+from geocloak.sources.scratch import materialize
 from geocloak.sources.stored import StoredTable
 
 
@@ -52,16 +51,13 @@ class StreamJob(ABC):
         """Processes everything that has arrived, and stops."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output}/{name}", schema, key)
+    def table(self, name: str, schema: str, key: Sequence[str] = (), order: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, f"{self.output}/{name}", schema, key, order)
 
 
-def unseen(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The distinct rows of a batch whose integer `key` is not in the history.
-
-    Only the batch's range of keys is read from the history, and only its matches are kept for the
-    anti-join, so a small batch does not shuffle a long history.
-    """
-    batch, span = materialize_and_measure(batch.distinct(), low=f"min({key})", high=f"max({key})")
-    nearby = history.select(key).where(F.col(key).between(span["low"], span["high"]))
-    return batch.join(nearby.join(batch, key, "left_semi"), key, "left_anti")
+def unseen(batch: DataFrame, key: Sequence[str], step: int, *tables: StoredTable) -> DataFrame:
+    """The distinct rows of a batch whose `key` none of the tables held before this step."""
+    fresh = batch = materialize(batch.distinct())
+    for table in tables:
+        fresh = fresh.join(table.lookup(batch.select(*key), before=step), list(key), "left_anti")
+    return fresh

@@ -19,15 +19,12 @@ class NodeIngest(StreamJob):
         self.quarantine = self.table("quarantine", f"{SCHEMAS['nodes']}, reason string")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        checked = materialize(check_nodes(unseen(batch, self._all_nodes(before=step), "id")))
+        checked = materialize(check_nodes(unseen(batch, ["id"], step, self.points, self.quarantine)))
         self.points.commit(step, checked.where("reason IS NULL"))
         self.quarantine.commit(step, checked.where("reason IS NOT NULL"))
 
     def result(self) -> DataFrame:
         """Every node's `id`, whether it was `accepted`, and its `x` and `y` if so."""
-        return self._all_nodes(before=None)
-
-    def _all_nodes(self, before: int | None) -> DataFrame:
-        accepted = self.points.read(before).selectExpr("id", "true AS accepted", "x", "y")
-        rejected = self.quarantine.read(before).selectExpr("id", "false AS accepted")
+        accepted = self.points.read().selectExpr("id", "true AS accepted", "x", "y")
+        rejected = self.quarantine.read().selectExpr("id", "false AS accepted")
         return accepted.unionByName(rejected, allowMissingColumns=True)

@@ -40,7 +40,7 @@ class AreaOccupancy(StreamJob):
     """Counts the distinct reports and users per service area and UTC hour.
 
     A batch adds only the reports and visitors that are new, so late reports correct an hour without
-    a recount.
+    a recount. It reads only what its own users did in its own hours.
     """
 
     _HOUR = ["area_id", "hour_start"]
@@ -49,7 +49,9 @@ class AreaOccupancy(StreamJob):
         super().__init__(spark, output)
         self._areas, self._k = areas, k
         hour = "area_id bigint, hour_start timestamp"
-        self._sightings = self.table("sightings", f"{hour}, user_id bigint, report_id bigint")
+        sighting = f"{hour}, user_id bigint, report_id bigint"
+        self._sightings = self.table("sightings", sighting, order=["report_id"])
+        self._visitors = self.table("visitors", f"{hour}, user_id bigint", order=["hour_start", "user_id"])
         self.counts = self.table("counts", f"{hour}, n_reports bigint, n_users bigint", self._HOUR)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,16 +60,17 @@ class AreaOccupancy(StreamJob):
         return hourly.select(*self._sightings.columns)
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        earlier = self._sightings.read(before=step)
-        self._sightings.commit(step, unseen(batch, earlier, "report_id"))
+        self._sightings.commit(step, unseen(batch, ["report_id"], step, self._sightings))
 
-        visit = [*self._HOUR, "user_id"]
+        visit = self._visitors.columns
         fresh = materialize(self._sightings.written_in(step).groupBy(*visit).count())
-        returning = earlier.select(*visit).distinct().join(fresh, visit, "left_semi")
-        added = fresh.join(returning.selectExpr("*", "true AS known"), visit, "left").selectExpr(
-            *self._HOUR, "count AS n_reports", "bigint(known IS NULL) AS n_users"
+        returning = self._visitors.lookup(fresh.select("hour_start", "user_id"), before=step)
+        self._visitors.commit(step, fresh.join(returning, visit, "left_anti"))
+
+        added = fresh.selectExpr(*self._HOUR, "count AS n_reports", "0L AS n_users").union(
+            self._visitors.written_in(step).selectExpr(*self._HOUR, "0L", "1L")
         )
-        so_far = self.counts.read(before=step).join(fresh.select(*self._HOUR).distinct(), self._HOUR)
+        so_far = self.counts.lookup(fresh.select(*self._HOUR), before=step)
         totals = (F.sum(name).alias(name) for name in ("n_reports", "n_users"))
         self.counts.commit(step, so_far.unionByName(added).groupBy(*self._HOUR).agg(*totals))
 
@@ -80,7 +83,8 @@ class SquareExits(StreamJob):
     """Finds the reports with which users leave the fixed square around their account's position.
 
     Of each report, only its time and whether it was inside are stored. A late report takes its place
-    in the user's sequence, which may add an exit or withdraw one.
+    in the user's sequence, which may add an exit or withdraw one. Only then is that user's history read;
+    reports in order need just the user's last visit.
     """
 
     def __init__(self, spark: SparkSession, output: str, users: DataFrame, pois: DataFrame, k: int):
@@ -88,15 +92,19 @@ class SquareExits(StreamJob):
         self._squares = SquareTable(spark, f"{output}/squares", users, k)
         self._squares.build(pois)
         report = "report_id bigint, user_id bigint, reported_at timestamp"
-        self._visits = self.table("visits", f"{report}, inside boolean")
-        self.exits = self.table("exits", f"{report}, previous_report_id bigint", key=["report_id"])
+        self._seen = self.table("seen", "report_id bigint")
+        self._visits = self.table("visits", f"{report}, inside boolean", order=["user_id"])
+        self._last_visits = self.table("last_visits", f"{report}, inside boolean", key=["user_id"])
+        self.exits = self.table("exits", f"{report}, previous_report_id bigint", ["user_id", "report_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return tracked_reports(stream).select("report_id", "user_id", "reported_at", "x", "y")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        fresh = materialize(unseen(batch, self._visits.read(before=step), "report_id"))
-        placed = salted_join(fresh, self._squares.read().withColumnRenamed("id", "user_id"), "user_id")
+        fresh = materialize(unseen(batch, ["report_id"], step, self._seen))
+        self._seen.commit(step, fresh)
+        squares = self._squares.of_users(fresh.selectExpr("user_id AS id"))
+        placed = salted_join(fresh, squares.withColumnRenamed("id", "user_id"), "user_id")
         self._visits.commit(step, placed.withColumn("inside", in_square("x", "y")))
         self._correct_exits(step)
 
@@ -106,18 +114,24 @@ class SquareExits(StreamJob):
     def _correct_exits(self, step: int) -> None:
         """Finds each user's exits anew from their earliest new report on. Nothing before it changes."""
         moment = "struct(reported_at, report_id)"
-        starts = self._visits.written_in(step).groupBy("user_id").agg(F.expr(f"min({moment}) AS start"))
-        starts, is_open = materialize(starts), F.expr(f"{moment} >= start")
-
-        visits = self._visits.read(before=step + 1)
-        by_user = HotKeys(visits, "user_id")
-        visits = by_user.join(visits, starts)
-        last_settled = (
-            visits.where(~is_open)
-            .groupBy("user_id")
-            .agg(F.expr("max(struct(reported_at, report_id, inside)) AS last"))
-            .select("user_id", "last.*")
-        )
-        new = square_exits(materialize(visits.where(is_open).drop("start").unionByName(last_settled)))
-        old = by_user.join(self.exits.read(before=step), starts).where(is_open)
-        self.exits.commit_differences(step, self.exits.differences(old, new))
+        arrived = self._visits.written_in(step)
+        last = materialize(self._last_visits.lookup(arrived.select("user_id"), before=step))
+        self._last_visits.commit(step, _last_visits(arrived.unionByName(last)))
+
+        starts = arrived.groupBy("user_id").agg(F.expr(f"min({moment}) AS start"))
+        is_open = F.expr(f"{moment} >= start")
+        late = materialize(starts.join(last, "user_id").where(is_open).select("user_id", "start"))
+        history = self._visits.around(late.select("user_id"), before=step)
+        by_user = HotKeys(history, "user_id")
+        history = by_user.join(history, late)
+        settled = _last_visits(history.where(~is_open)).unionByName(last.join(late, "user_id", "left_anti"))
+        reopened = history.where(is_open).drop("start")
+
+        new = square_exits(materialize(arrived.unionByName(reopened).unionByName(settled)))
+        old = by_user.join(self.exits.around(late.select("user_id"), before=step), late).where(is_open)
+        self.exits.replace(step, old, new)
+
+
+def _last_visits(visits: DataFrame) -> DataFrame:
+    last = F.expr("max(struct(reported_at, report_id, inside)) AS last")
+    return visits.groupBy("user_id").agg(last).select("user_id", "last.*")

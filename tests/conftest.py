@@ -34,6 +34,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with 10,000 POIs."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -53,8 +55,10 @@ def small_limits():
         patch.setattr(packs, "PACK_ROWS", 4)
         patch.setattr(places, "BUCKET_POINTS", 40)
         patch.setattr(places, "LISTING_BUCKET_POINTS", 10)
+        patch.setattr(places, "MAX_BROADCAST_POINTS", 20)
         patch.setattr(skew, "MIN_HOT_ROWS", 10)
-        patch.setattr(stored, "STEPS_PER_FULL_COPY", 2)
+        patch.setattr(stored, "MERGE_FAN_IN", 2)
+        patch.setattr(stored, "MAX_NAMED_KEYS", 200)
         yield
 
 

@@ -6,8 +6,9 @@ from geocloak.maintenance.catalogue import PoiCatalogue
 from geocloak.maintenance.squares import SquareExpansion, SquareTable
 from geocloak.operators.anonymity import squares_for
 from geocloak.operators.points import valid_points
-from geocloak.plans import ingest_sql
+from geocloak.plans import ingest_sql, squares_sql
 from geocloak.plans.inputs import read_pois, read_users
+from geocloak.plans.squares import resume_square_expansion
 from geocloak.sources.tables import SCHEMAS, read_table
 from tests.awkward import START
 from tests.brute import to_frame
@@ -44,6 +45,16 @@ def test_a_resumed_expansion_leaves_finished_squares_untouched(spark, tables, tm
     assert files(tmp_path) == complete
 
 
+def test_the_job_goes_on_after_a_real_stop(spark, tables, tmp_path):
+    paused = resume_square_expansion(spark, tables, stop_at_pause=True, output=str(tmp_path))
+    assert rows(paused.selectExpr("max(rounds)", "max(finished_in_run)")) == [(3, 1)]
+    resumed = resume_square_expansion(spark, tables, output=str(tmp_path))
+    assert_same(resumed, run_sql(squares_sql.RESUME_SQUARE_EXPANSION, tables))
+    complete = files(tmp_path)
+    resume_square_expansion(spark, tables, output=str(tmp_path))
+    assert files(tmp_path) == complete
+
+
 def test_squares_follow_edits_even_when_they_vanish_and_return(spark, tmp_path):
     pois = to_frame(spark, {1: (0, 0), 2: (1, 0), 3: (50, 50), 4: (51, 50)})
     users = to_frame(spark, {7: (-2, 0), 8: (50, 51)})

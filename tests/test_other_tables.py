@@ -1,13 +1,13 @@
 """Every job again: on realistic tables, on tables with too few rows for a square, and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from geocloak.plans.registry import all_jobs
 from tests.awkward import START, write_tables
 from tests.compare import assert_same, run_sql, sql_for
 
-pytestmark = pytest.mark.slow
-
 TABLES = {
     "empty": {},
     "sparse": {
@@ -25,20 +25,31 @@ TABLES = {
 NEED_K_POIS = ("private_nearest_neighbors", "private_neighbor_precision")
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize("name", [name for name, job in all_jobs().items() if sql_for(job)])
 def test_on_sample_tables(spark, sample_dir, name):
     job = all_jobs()[name]
     assert_same(job(spark, sample_dir), run_sql(sql_for(job), sample_dir))
 
 
+@pytest.fixture(scope="module", params=["empty", pytest.param("sparse", marks=pytest.mark.slow)])
+def tiny(request, spark, tmp_path_factory):
+    """A data folder, and the selected jobs' results as futures. The jobs mostly wait, so several run at once."""
+    folder = write_tables(tmp_path_factory.mktemp(request.param), **TABLES[request.param])
+    selected = [item for item in request.session.items if item.originalname == "test_on_tiny_tables"]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(6) as pool:
+        yield folder, {name: pool.submit(lambda job: job(spark, folder).toArrow(), all_jobs()[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", all_jobs())
-@pytest.mark.parametrize("size", TABLES)
-def test_on_tiny_tables(spark, tmp_path, size, name):
-    job, folder = all_jobs()[name], write_tables(tmp_path, **TABLES[size])
+def test_on_tiny_tables(tiny, name):
+    folder, results = tiny
     if name in NEED_K_POIS:
         with pytest.raises(ValueError, match="number of POIs"):
-            job(spark, folder)
-    elif sql_for(job):
-        assert_same(job(spark, folder), run_sql(sql_for(job), folder))
+            results[name].result()
+    elif sql := sql_for(all_jobs()[name]):
+        assert_same(results[name].result(), run_sql(sql, folder))
     else:
-        assert len(job(spark, folder).collect()) <= 12
+        assert results[name].result().num_rows <= 12

@@ -1,7 +1,6 @@
 """Files, databases, published results and stored tables."""
 
 import random
-from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -9,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from geocloak.plans import ingest, neighbors
-from geocloak.sources import database
+from geocloak.sources import database, results
 from geocloak.sources.nodes_csv import read_nodes_csv, write_nodes_csv
-from geocloak.sources.results import current_version, read_results, write_results
+from geocloak.sources.results import read_results, write_results
 from geocloak.sources.scratch import shared_folder
 from geocloak.sources.stored import StoredTable
 from geocloak.sources.tables import SCHEMAS
@@ -39,16 +38,37 @@ def test_a_rerun_replaces_a_result_and_a_failed_run_does_not(spark, tmp_path):
     with pytest.raises(Exception, match="is not true"):
         write_results(failing(spark.range(9)), str(tmp_path))
     assert rows(read_results(spark, str(tmp_path))) == [(0,), (1,)]
+    assert rows(spark.read.parquet(str(tmp_path))) == rows(pq.read_table(tmp_path)) == [(0,), (1,)]
     assert rows(write_results(spark.range(1), str(tmp_path))) == [(0,)]
 
 
+def test_a_stop_between_the_renames_loses_no_result(spark, tmp_path, monkeypatch):
+    write_results(spark.range(2), str(tmp_path))
+    moves = iter([results.move_folder, Mock(side_effect=OSError)])
+    monkeypatch.setattr(results, "move_folder", lambda *arguments: next(moves)(*arguments))
+    with pytest.raises(OSError):
+        write_results(spark.range(3), str(tmp_path))
+    assert rows(read_results(spark, str(tmp_path))) == [(0,), (1,)]
+
+
+def test_other_peoples_files_are_not_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(ValueError, match="not a published result"):
+        write_results(spark.range(1), str(tmp_path))
+
+
+def test_pois_come_in_id_order(spark, tables, many_partitions):
+    ids = [row[0] for row in ingest.pois_in_id_order(spark, tables).collect()]
+    assert ids == sorted(brute.load(tables, "points"))
+
+
 @pytest.mark.parametrize(
     ("job", "table", "key"),
     [(ingest.load_nodes_csv, "points", "id"), (neighbors.export_neighbor_lists, "lists", "user_id")],
 )
 def test_exports_are_sorted_across_files(spark, tables, tmp_path, many_partitions, job, table, key):
     job(spark, tables, output=str(tmp_path))
-    files = sorted(Path(current_version(spark, f"{tmp_path}/{table}").removeprefix("file:")).glob("part-*"))
+    files = sorted((tmp_path / table).glob("part-*"))
     keys = [value for file in files for value in pq.read_table(file)[key].to_pylist()]
     assert len(files) > 1 and keys == sorted(set(keys))
 
@@ -89,6 +109,9 @@ def test_database_read_is_balanced_despite_gaps_between_ids(spark):
         assert rows(fetched) == rows(points)
         sizes = [size for _, size in rows(fetched.groupBy(F.spark_partition_id().alias("part")).count())]
         assert len(sizes) >= 3 and max(sizes) <= len(ids) / 2
+        swapped = '(SELECT "id", "y" AS "x", -"x" AS "y" FROM nodes WHERE "id" > 0) extracted'
+        expected = points.where("id > 0").selectExpr("id", "y", "-x")
+        assert rows(database.read_nodes_jdbc(spark, url, swapped, parts=2)) == rows(expected)
         with pytest.raises(database.DatabaseError, match="absent"):
             database.read_nodes_jdbc(spark, url, "absent")
     with pytest.raises(database.DatabaseError, match="nodes"):
@@ -126,4 +149,4 @@ def test_stored_table_upserts_deletes_and_survives_a_stopped_step(spark, tmp_pat
     assert rows(table.read(before=2)) == [(0, 0), (1, 0), (2, 1), (3, 1), (4, 1)]
     assert rows(table.read(before=0)) == []
     assert rows(table.written_in(1, 2)) == [(3, 2), (4, 1)]
-    assert len(list(tmp_path.glob("full-*"))) == 1
+    assert len(list(tmp_path.glob("merged-*"))) == 1

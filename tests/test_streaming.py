@@ -3,6 +3,7 @@
 import math
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -123,7 +124,7 @@ def test_private_neighbors_follow_many_moves_and_few(spark, tables, tmp_path):
             for rank, v in enumerate(others, 1)
         ]
 
-    check(streams.stream_private_neighbors(spark, tables, batches=2, output=str(tmp_path)))
+    check(streams.stream_private_neighbors(spark, tables, batches=2, inbox=f"{tmp_path}/inbox", output=str(tmp_path)))
 
     moves = {min(users): (10.0, 20.001), max(users): CROWDED, -999: (47.25, -31.5), -998: (0.0, 1.0)}
     users |= moves
@@ -150,3 +151,30 @@ def test_a_user_who_loses_their_square_leaves_all_lists(spark, tmp_path):
     job.apply(reports_of(spark, {7: (0.0, 0.0), 8: (2.0, 2.0)}, day=1), step=1)
     job.apply(reports_of(spark, {7: only_address}, day=2), step=2)
     assert rows(job.neighbors.read()) == [(8, 1, 8, 0.0)]
+
+
+def test_a_backfill_keeps_raw_reports_out_of_its_output_and_delivers_them_once(spark, tables, tmp_path):
+    output, inbox = tmp_path / "cloaked", tmp_path / "cloaked.inbox"
+    first = rows(streams.stream_cloak_reports(spark, tables, batches=1, output=str(output)))
+    assert not any("x" in pq.read_schema(file).names for file in output.rglob("*.parquet"))
+    delivered = sorted(inbox.iterdir())
+    assert rows(streams.stream_cloak_reports(spark, tables, batches=2, output=str(output))) == first
+    assert sorted(inbox.iterdir()) == delivered
+
+
+def scanned_rows(df) -> int:
+    """The rows that the Parquet readers of a plan without shuffles hand to Spark."""
+    df.collect()
+    leaves = df._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+
+def test_ten_keys_cost_as_much_after_ten_times_the_history(spark, tmp_path):
+    def cost(n_rows):
+        table = StoredTable(spark, f"{tmp_path}/{n_rows}", "id bigint, value int", key=["id"])
+        table.commit(0, spark.range(n_rows).selectExpr("id", "1 AS value").repartition(2))
+        keys = spark.range(0, n_rows, n_rows // 10)
+        assert rows(table.lookup(keys).select("id")) == rows(keys)
+        return scanned_rows(table.around(keys))
+
+    assert cost(1_000_000) <= 1.2 * cost(100_000)
