@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert docs.where("n_chars != length(text)").isEmpty()
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir).where("doc_id = 7").orderBy("start").collect()
-    ids = np.frombuffer(b"".join(piece.ids for piece in pieces), ID_TYPE).tolist()
+    *ids, end = np.frombuffer(b"".join(piece.ids for piece in pieces), ID_TYPE).tolist()
+    assert end == jobs.END_ID
     assert Tokenizer.from_file(tokenizer_file(jobs.BPE_TOKENIZER)).decode(ids) == second + " [REDACTED]"
 
 
