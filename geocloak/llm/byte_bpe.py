@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from geocloak.llm.arrays import Ragged
 from geocloak.llm.expressions import let
 from geocloak.llm.tables import whole_text
-from geocloak.llm.texts import text_blocks
-from geocloak.llm.vocabularies import BLOCK_BYTES, distinct_words, spell_out
+from geocloak.llm.texts import dictionary_encoded, text_blocks
+from geocloak.llm.vocabularies import BLOCK_BYTES, ID_TYPE, distinct_words, spell_out
 
 # One merge at a time takes quadratic time, which matters for words of more bytes than this.
 LONG_WORD = 64
@@ -30,7 +30,7 @@ LONG_WORD = 64
 _SPREAD = 1021
 
 _BLOCK = (
-    "doc_ids array<long>, parts array<array<int>>, "
+    "doc_ids array<long>, parts array<array<smallint>>, "
     "word_parts array<binary>, chunk_words array<binary>, text_chunks array<binary>"
 )
 
@@ -45,8 +45,9 @@ class ByteBpe:
         self._id_bits = (max(ranks.values()) + 1).bit_length()
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """For each row of `docs` (`doc_id`, `text`): `doc_id` and the array of its token `ids`.
+        """For each row of `docs` (`doc_id`, `text`): `doc_id`, its token `ids`, and those as `id_bytes`.
 
+        The latter is the form for storage, see ID_TYPE.
         Null and empty texts have no ids, and there are no special tokens. Texts and words may have any
         length. Of pairs with equal ranks the leftmost merges first. Repeated rows and rows with a null id
         are encoded like any other, and no rows give no rows.
@@ -55,7 +56,7 @@ class ByteBpe:
         joinable = self._joinable_bytes()
         blocks = texts.mapInArrow(lambda batches: _split(batches, joinable), _BLOCK)
         merged = blocks.withColumn("parts", self.encode_words(F.col("parts")))
-        return merged.mapInArrow(_assemble, "doc_id long, ids array<int>")
+        return merged.mapInArrow(_assemble, "doc_id long, ids array<int>, id_bytes binary")
 
     def encode_words(self, words: Column) -> Column:
         """Turns an array of words, each an array of one or more bytes from 0 to 255, into arrays of ids."""
@@ -183,18 +184,23 @@ class _MergeFold:
 
 
 def _split(batches: Iterator[pa.RecordBatch], joinable: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each block of documents: its distinct words, and how to put the texts together again."""
     for block in text_blocks(batches, BLOCK_BYTES):
-        words, chunk_words, text_chunks = distinct_words(block["text"])
-        parts, word_parts = _distinct_parts(Ragged.from_binary(words), joinable)
-        columns = {
-            "doc_ids": block["doc_id"],
-            "parts": parts.to_lists(),
-            "word_parts": _packed(word_parts),
-            "chunk_words": _packed(chunk_words),
-            "text_chunks": _packed(text_chunks),
-        }
-        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(c)], c) for name, c in columns.items()})
+        yield _block_row(block, joinable)
+        pa.default_memory_pool().release_unused()
+
+
+def _block_row(block: pa.RecordBatch, joinable: np.ndarray) -> pa.RecordBatch:
+    """One row for a block of documents: its distinct words, and how to put the texts together again."""
+    words, chunk_words, text_chunks = distinct_words(block["text"])
+    parts, word_parts = _distinct_parts(Ragged.from_binary(words), joinable)
+    columns = {
+        "doc_ids": block["doc_id"],
+        "parts": parts.to_lists(),
+        "word_parts": _packed(word_parts),
+        "chunk_words": _packed(chunk_words),
+        "text_chunks": _packed(text_chunks),
+    }
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(c)], c) for name, c in columns.items()})
 
 
 def _distinct_parts(words: Ragged, joinable: np.ndarray) -> tuple[Ragged, Ragged]:
@@ -203,10 +209,10 @@ def _distinct_parts(words: Ragged, joinable: np.ndarray) -> tuple[Ragged, Ragged
     cut[1:-1] = ~joinable[words.values[:-1], words.values[1:]]
     cut[words.offsets] = True
     borders = np.flatnonzero(cut)
-    encoded = Ragged(words.values, borders).to_binary().dictionary_encode()
+    encoded = dictionary_encoded([Ragged(words.values, borders).to_binary()], pa.binary())
     parts = Ragged.from_binary(encoded.dictionary)
     word_parts = Ragged(encoded.indices.to_numpy(), np.searchsorted(borders, words.offsets))
-    return parts.with_values(parts.values.astype(np.int32)), word_parts
+    return parts.with_values(parts.values.astype(np.int16)), word_parts
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,12 +222,14 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             word_parts, chunk_words, text_chunks = map(_unpacked, recipes)
             word_ids = word_parts.substitute(Ragged.from_lists(part_ids.cast(pa.list_(pa.int32()))))
             for rows, ids in spell_out(word_ids, chunk_words, text_chunks):
-                yield pa.record_batch({"doc_id": doc_ids[rows], "ids": ids.to_lists()})
+                stored = ids.with_values(ids.values.astype(ID_TYPE)).to_binary()
+                yield pa.record_batch({"doc_id": doc_ids[rows], "ids": ids.to_lists(), "id_bytes": stored})
 
 
 def _packed(rows: Ragged) -> pa.Array:
     """Two binary values, which pass through Spark much faster than an array of numbers."""
-    return pa.array([numbers.astype("<i4").tobytes() for numbers in (rows.values, rows.offsets)], pa.binary())
+    both = np.concatenate([rows.values, rows.offsets], dtype="<i4")
+    return Ragged.of_lengths(both, [len(rows.values), len(rows.offsets)]).to_binary()
 
 
 def _unpacked(packed: pa.Array) -> Ragged:

@@ -5,19 +5,15 @@ The jobs return audit rows: scores, counts and digests. The operators return the
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocloak.llm.arrays import Ragged
 from geocloak.llm.byte_bpe import ByteBpe
 from geocloak.llm.embedding_dedup import embedding_groups
 from geocloak.llm.html_extraction import declared_main_text, extract_main_text, fit_extractor, training_sample
 from geocloak.llm.jaccard_join import jaccard_groups
 from geocloak.llm.labels import is_held_out, quality_model, toxicity_model
-from geocloak.llm.packing import ID_TYPE, pack_documents
+from geocloak.llm.packing import pack_documents
 from geocloak.llm.secrets import STRONG_KINDS, scan_secrets
 from geocloak.llm.tables import read_corpus_table
 from geocloak.llm.token_counts import count_word_pieces
@@ -91,17 +87,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: the number of its byte-level tokens, and digests of their ids and of what they decode to."""
-
-    @F.arrow_udf("string")
-    def digest(ids: pa.Array) -> pa.Array:
-        rows = Ragged.from_lists(ids)
-        return pa.array([hashlib.sha256(rows[i].astype(ID_TYPE)).hexdigest() for i in range(len(rows))])
-
     bpe = ByteBpe(read_ranks(tokenizer_file(BPE_RANKS, tokenizer_dir)))
     return bpe.encode(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
     )
 

@@ -21,10 +21,7 @@ from tokenizers import Tokenizer
 from geocloak.llm.arrays import Ragged, offsets_of
 from geocloak.llm.tables import saved, whole_text
 from geocloak.llm.texts import text_blocks, text_slices
-from geocloak.llm.vocabularies import BLOCK_BYTES, distinct_words, spell_out
-
-# Token ids are stored as little-endian unsigned 32-bit integers.
-ID_TYPE = np.dtype("<u4")
+from geocloak.llm.vocabularies import BLOCK_BYTES, ID_TYPE, distinct_words, spell_out
 
 # A byte-level vocabulary writes these bytes as themselves, and the others as U+0100 and up.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -75,6 +75,14 @@ class Words:
         return at_every_byte[positions] & _LOW_BYTES[n_bytes]
 
 
+def dictionary_encoded(arrays: list[pa.Array], kind: pa.DataType) -> pa.DictionaryArray:
+    """The distinct values of several arrays, and the number of each value among them."""
+    encoded = pa.chunked_array(arrays, kind).dictionary_encode().combine_chunks()
+    # Arrow would hold on to the large hash table's memory for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
+    return encoded
+
+
 def distinct_chunks(texts: pa.Array) -> tuple[pa.StringArray, Ragged]:
     """Cuts texts before a space that ends a word. Returns the distinct chunks and each text's chunk numbers.
 
@@ -93,6 +101,6 @@ def distinct_chunks(texts: pa.Array) -> tuple[pa.StringArray, Ragged]:
         borders = np.flatnonzero(cut)
         chunks.append(Ragged(data, borders).to_binary())
         counts.append(np.diff(np.searchsorted(borders, text.offsets)))
-    encoded = pa.chunked_array(chunks, pa.binary()).dictionary_encode().combine_chunks()
+    encoded = dictionary_encoded(chunks, pa.binary())
     numbers = Ragged.of_lengths(encoded.indices.to_numpy(), np.concatenate(counts))
     return encoded.dictionary.cast(pa.string()), numbers

@@ -8,19 +8,26 @@ from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
 
 from geocloak.llm.arrays import Ragged, slices_by_weight
-from geocloak.llm.texts import distinct_chunks, text_slices
+from geocloak.llm.texts import dictionary_encoded, distinct_chunks, text_slices
 
 # The split pattern of the byte-level vocabularies. Each match is a word, and is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Token ids are stored as little-endian unsigned 32-bit integers.
+ID_TYPE = np.dtype("<u4")
+
 # A word is encoded once for each block of this much text.
 BLOCK_BYTES = 1 << 25
 
+# Bounds the temporary objects within a block: bytes when splitting, chunks when putting texts together.
+_AT_ONCE = 1 << 16
+
 # Marks a word piece that cannot begin a word.
 CONTINUATION = "##"
 
@@ -51,16 +58,15 @@ def distinct_words(texts: pa.Array) -> tuple[pa.StringArray, Ragged, Ragged]:
     chunks, text_chunks = distinct_chunks(texts)
     find_words = regex.compile(SPLIT_PATTERN).findall
     words, counts = [], []
-    for rows in text_slices(chunks):
+    for rows in text_slices(chunks, _AT_ONCE):
         found = list(map(find_words, chunks[rows].to_numpy(zero_copy_only=False)))
         words.append(pa.array(list(chain.from_iterable(found)), pa.string()))
         counts.extend(map(len, found))
-    encoded = pa.chunked_array(words, pa.string()).dictionary_encode().combine_chunks()
+    encoded = dictionary_encoded(words, pa.string())
     return encoded.dictionary, Ragged.of_lengths(encoded.indices.to_numpy(), counts), text_chunks
 
 
 def spell_out(word_ids: Ragged, chunk_words: Ragged, text_chunks: Ragged) -> Iterator[tuple[slice, Ragged]]:
     """Undoes `distinct_words` once the words are encoded. Yields a few texts at a time, with their ids."""
-    chunk_ids = chunk_words.substitute(word_ids)
-    for rows in slices_by_weight(text_chunks.lengths + 1, 1 << 18):
-        yield rows, text_chunks.take(rows).substitute(chunk_ids)
+    for rows in slices_by_weight(text_chunks.lengths + 1, _AT_ONCE):
+        yield rows, text_chunks.take(rows).substitute(chunk_words).substitute(word_ids)

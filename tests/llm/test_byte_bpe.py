@@ -28,7 +28,7 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark, monkeypatch, name):
     rows = odd_documents(*long_words, *runs, every_token)
 
     bpe, encode = ByteBpe(ranks), library_encoder(ranks).encode_ordinary
-    found = bpe.encode(documents(spark, rows)).withColumn("decoded", bpe.decode("ids")).collect()
+    found = bpe.encode(documents(spark, rows)).select("doc_id", "ids", bpe.decode("ids").alias("text")).collect()
     assert in_any_order(found) == in_any_order((i, encode(t or ""), (t or "").encode()) for i, t in rows)
 
 

@@ -4,9 +4,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from geocloak.llm import jobs
-from geocloak.llm.packing import ID_TYPE
 from geocloak.llm.tables import read_corpus_table, saved
-from geocloak.llm.vocabularies import tokenizer_file
+from geocloak.llm.vocabularies import ID_TYPE, tokenizer_file
 from tests.llm.made_up import documents
 
 

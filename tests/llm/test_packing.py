@@ -6,8 +6,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from geocloak.llm import jobs, packing
-from geocloak.llm.packing import ID_TYPE, assemble_sequences, pack_documents
-from geocloak.llm.vocabularies import tokenizer_file
+from geocloak.llm.packing import assemble_sequences, pack_documents
+from geocloak.llm.vocabularies import ID_TYPE, tokenizer_file
 from tests.llm.made_up import documents, in_any_order, odd_documents, prose
 
 
