@@ -37,6 +37,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def is_stored(df: DataFrame) -> bool:
+    """Whether a table only filters and projects files or a checkpoint, so that reading it again is cheap."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() in ("LogicalRelation", "LogicalRDD")
+
+
 def materialize_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluates named SQL aggregates in the same pass over the rows."""
     observation = Observation()

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from geocloak.functions.literals import array_sql
 from geocloak.session import shuffle_partitions
-from geocloak.sources.scratch import materialize, materialize_and_measure
+from geocloak.sources.scratch import is_stored, materialize, materialize_and_measure
 from geocloak.spatial import tasks
 from geocloak.spatial.tiling import Tiling
 
@@ -35,6 +35,8 @@ MAX_TILE_POINTS = 1 << 22
 # The probes of a busy tile are cut into slices of this size, and each slice gets a copy of the tile.
 MIN_SLICE_PROBES = 1 << 14
 MAX_SLICE_PROBES = 1 << 22
+# The load of a tile is estimated from a sample that has this many probes of the smallest slice.
+SAMPLE_PER_SLICE = 256
 
 _RESERVED = {"need", "limit", "ticket", "sole", "tile", "grade"}
 
@@ -82,7 +84,7 @@ class PointIndex:
         self._sample_tree = cache(partial(_broadcast_tree, points.sparkSession, sample, axes))
         coords = np.stack([sample[axis].to_numpy() for axis in axes])
         self._tiling = Tiling(coords, rate * usual, rate * min(2 * usual, MAX_TILE_POINTS))
-        self._packs: DataFrame | None = None
+        self._packs, self._searches = self._pack_points(), 0
         _log.info("indexed %d points in %d tiles", self.rows, self._tiling.n_tiles)
 
     def with_columns(self, **columns: Column) -> PointIndex:
@@ -90,7 +92,8 @@ class PointIndex:
         if not columns:
             return self
         other = copy.copy(self)
-        other.points, other._packs = self.points.withColumns(columns), None
+        other.points = self.points.withColumns(columns)
+        other._packs, other._searches = other._pack_points(), 0
         return other
 
     def pairs(
@@ -133,7 +136,7 @@ class PointIndex:
     def nearest_in_tile(self, k: int) -> DataFrame:
         """For each point `id`, up to `k` nearest of its own tile: `rank`, `point_id` and `grade`."""
         schema = "id bigint, rank int, point_id bigint, grade double"
-        tiles = self._pack_points().repartitionById(self._tiling.n_tiles, "tile")
+        tiles = self._packs.repartitionById(self._tiling.n_tiles, "tile")
         return tiles.mapInArrow(tasks.local_neighbors(self.axes, k), schema)
 
     def _collect_sample(self, rate: float) -> pa.Table:
@@ -153,8 +156,12 @@ class PointIndex:
         """Gives each task one tile and then streams a slice of that tile's probes past it."""
         if clashes := _RESERVED.intersection(keep):
             raise ValueError(f"the search uses the column names {sorted(clashes)} itself; rename them")
-        routed = self._route(probes, shape)
-        slices = self._count_slices(routed)
+        self._searches += 1
+        if self._searches == 3:
+            # An index that lives this long is worth a second copy of its points, already packed.
+            self._packs = materialize(self._packs)
+        routed, visits = self._route_and_count(probes, shape)
+        slices = _count_slices(visits, shuffle_partitions(probes.sparkSession))
         first, count = (f"{array_sql(a)}[tile]" for a in (np.cumsum(slices) - slices, slices))
         points_for_every_slice = self._packs.where(f"{count} > 0").selectExpr(
             f"explode(sequence({first}, {first} + {count} - 1)) AS task", "1 AS turn", "points"
@@ -174,34 +181,41 @@ class PointIndex:
         schema = _pack_schema("points", _fields(self.points, self.points.columns))
         return self.points.mapInArrow(tasks.locator(self._tiling, self.axes), schema)
 
-    def _route(self, probes: DataFrame, shape: tasks.MakeShape) -> DataFrame:
-        """Saves each probe in a pack for every tile that it reaches.
+    def _route_and_count(self, probes: DataFrame, shape: tasks.MakeShape) -> tuple[DataFrame, np.ndarray]:
+        """Packs each probe for every tile that it reaches. Also returns about how many visit each tile.
 
-        The first search packs the points in the same job, and later ones reuse those packs.
+        Many stored probes are counted from a sample. Others are saved and counted exactly, so that a costly
+        input is computed once, and a few probes shuffle only the tiles that they visit.
         """
         fields = _fields(probes, [name for name in probes.columns if name != "limit"])
         fields += [T.StructField("limit", T.DoubleType()), T.StructField("sole", T.BooleanType())]
-        route = tasks.router(self._tiling, self._sample_tree() if "need" in probes.columns else None, shape)
-        routed = probes.mapInArrow(route, _pack_schema("probes", fields))
-        if self._packs is not None:
-            return materialize(routed)
-        both = materialize(routed.unionByName(self._pack_points(), allowMissingColumns=True))
-        self._packs = both.where("points IS NOT NULL")
-        return both.where("probes IS NOT NULL")
-
-    def _count_slices(self, routed: DataFrame) -> np.ndarray:
-        """Enough slices per tile that none holds up the stage: several for each shuffle partition.
-
-        A tile without probes gets none, so its points are not shuffled at all.
-        """
+        router = tasks.router(self._tiling, self._sample_tree() if "need" in probes.columns else None, shape)
+
+        def route(rows: DataFrame) -> DataFrame:
+            return rows.mapInArrow(router, _pack_schema("probes", fields))
+
+        if is_stored(probes):
+            rate = min(SAMPLE_PER_SLICE / MIN_SLICE_PROBES, 1.0)
+            sampled = self._visits(route(probes.sample(rate, seed=0)))
+            if sampled.sum() >= len(sampled):
+                return route(probes), np.maximum(sampled, 1) / rate
+        routed = materialize(route(probes))
+        return routed, self._visits(routed)
+
+    def _visits(self, routed: DataFrame) -> np.ndarray:
         loads = routed.groupBy("tile").agg(F.expr("sum(size(probes)) AS n")).toArrow()
-        tiles, visits = loads["tile"].to_numpy(), loads["n"].to_numpy()
-        per_partition = visits.sum() / shuffle_partitions(routed.sparkSession)
-        per_slice = min(MIN_SLICE_PROBES + per_partition / 4, MAX_SLICE_PROBES)
-        slices = np.zeros(self._tiling.n_tiles, int)
-        slices[tiles] = np.ceil(visits / per_slice)
-        _log.info("%d visits to %d tiles take %d tasks", visits.sum(), len(tiles), slices.sum())
-        return slices
+        return np.bincount(loads["tile"].to_numpy(), loads["n"].to_numpy(), self._tiling.n_tiles)
+
+
+def _count_slices(visits: np.ndarray, partitions: int) -> np.ndarray:
+    """Enough slices per tile that none holds up the stage: several for each shuffle partition.
+
+    A tile without probes gets none, so its points are not shuffled at all.
+    """
+    per_slice = min(MIN_SLICE_PROBES + visits.sum() / partitions / 4, MAX_SLICE_PROBES)
+    slices = np.ceil(visits / per_slice).astype(int)
+    _log.info("%d visits to %d tiles take %d tasks", visits.sum(), np.count_nonzero(visits), slices.sum())
+    return slices
 
 
 def _broadcast_tree(spark: SparkSession, sample: pa.Table, axes: Sequence[str]) -> Broadcast | None:
