@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 
-from geocloak.plans.private_search import Search, run_private_search, run_scored_search
+from geocloak.plans.private_search import Search, run_recorded_search, run_scored_search
 from geocloak.plans.registry import all_jobs, job_options
 from geocloak.plans.surrogates import publish_surrogates
 from geocloak.session import get_session
@@ -40,11 +40,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _search(args: argparse.Namespace) -> None:
     search = Search(args.u, args.k, args.p, args.parts, args.nn)
     nodes = read_nodes_csv(get_session(), args.nodes, schema=None)
-    run = run_private_search if args.no_score else run_scored_search
+    run = run_recorded_search if args.no_score else run_scored_search
     result = run(nodes, args.output, search, args.seed)
     read_results(nodes.sparkSession, f"{args.output}/private_neighbors").show()
-    if not args.no_score:
-        result.show()
+    result.show()
 
 
 def _cloak(args: argparse.Namespace) -> None:

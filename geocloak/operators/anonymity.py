@@ -188,16 +188,22 @@ def anonymity_sets(squares: DataFrame, pois: DataFrame | Places) -> DataFrame:
 
 
 def draw_surrogates(
-    anchors: DataFrame, pois: DataFrame | Places, k: int | str, seed: int, boundary: Boundary = "exclude"
+    anchors: DataFrame,
+    pois: DataFrame | Places,
+    k: int | str,
+    seed: int,
+    boundary: Boundary = "exclude",
+    sums: tuple[str, ...] = (),
 ) -> DataFrame:
     """Like `k_anonymous_squares`, and adds `surrogate_id`, `surrogate_x` and `surrogate_y`.
 
     The draw is made during the search, without listing the candidates. It follows from the seed, the
-    user's id, k and the POIs alone. Keep the seed secret: whoever knows it can replay the draws.
+    user's id, k and the candidates alone. Keep the seed secret: whoever knows it can replay the draws.
+    `sums` names further columns of the places to add up over the candidates.
     """
     pois = Places.of(pois)
     ticket = random_long("surrogate", seed, "id", as_column(k))
-    drawn = _grow(_reachable(anchors, k, pois.n_points), pois.index, k, boundary, ticket=ticket)
+    drawn = _grow(_reachable(anchors, k, pois.n_points), pois.index, k, boundary, sums, ticket=ticket)
     return pois.pick(drawn).withColumnsRenamed({f"point_{c}": f"surrogate_{c}" for c in ("id", "x", "y")})
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocloak.operators.skew import HotKeys, salted_join
@@ -20,9 +20,9 @@ _LISTING_FAN_OUT = 64
 MAX_BROADCAST_POINTS = 1 << 20
 
 
-def group_by_place(points: DataFrame) -> DataFrame:
-    """One point per location. It has the lowest `id` there and the number of points as `weight`."""
-    return points.groupBy("x", "y").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+def group_by_place(points: DataFrame, *aggregates: Column) -> DataFrame:
+    """One point per location, with the lowest `id` there, the number of points as `weight`, and `aggregates`."""
+    return points.groupBy("x", "y").agg(F.min("id").alias("id"), F.count("*").alias("weight"), *aggregates)
 
 
 class Places:

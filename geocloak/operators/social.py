@@ -10,7 +10,7 @@ from geocloak.operators.geometry import haversine_distances
 from geocloak.operators.knn import knn_self_join
 from geocloak.operators.ordering import first_per_group
 from geocloak.operators.ranges import count_within_radius
-from geocloak.operators.skew import HotKeys
+from geocloak.operators.skew import HotKeys, salted_join
 from geocloak.sources.scratch import materialize
 
 
@@ -50,6 +50,24 @@ def company_within_radius(users: DataFrame, links: DataFrame, radius2: float) ->
     )
 
 
+def mutual_friends(links: DataFrame) -> DataFrame:
+    """Each pair `user_id` < `friend_id` of which both have added the other."""
+    ends = F.least("user_id", "friend_id").alias("low"), F.greatest("user_id", "friend_id").alias("high")
+    both_ways = F.expr("any(user_id < friend_id) AND any(user_id > friend_id) AS mutual")
+    return links.groupBy(*ends).agg(both_ways).where("mutual").selectExpr("low AS user_id", "high AS friend_id")
+
+
+def friends_present_together(links: DataFrame, presence: DataFrame, period: str) -> DataFrame:
+    """Pairs the rows of mutual friends within each `period`, as the structs `own` and `friend`.
+
+    `presence` has one row per `user_id` and period, and is read twice.
+    """
+    pairs, row = materialize(mutual_friends(links)), F.struct(*presence.columns)
+    started = materialize(salted_join(pairs, presence.select("user_id", period, row.alias("own")), "user_id"))
+    friends = presence.select(F.col("user_id").alias("friend_id"), period, row.alias("friend"))
+    return salted_join(started, friends, ["friend_id", period])
+
+
 def neighbor_links(users: DataFrame, nn: int) -> DataFrame:
     """One row per pair `src` < `dst` of which one is among the other's `nn` nearest others.
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geocloak.operators import audits
 from geocloak.operators.anonymity import squares_for
-from geocloak.plans.inputs import K, read_pois, read_reports, read_users
+from geocloak.operators.density import density_map
+from geocloak.plans.inputs import K, output_folder, read_pois, read_reports, read_users
+from geocloak.sources.results import write_results
 from geocloak.sources.tables import read_table
 
 PERCENTS = (10, 25, 50, 75, 90, 95, 99)
@@ -17,6 +19,13 @@ def expansion_profile(spark: SparkSession, data_dir: str, *, k: int = K) -> Data
     return audits.expansion_profile(_squares(spark, data_dir, k))
 
 
+def anonymous_density_map(spark: SparkSession, data_dir: str, *, k: int = K, output: str | None = None) -> DataFrame:
+    """Publishes at `<output>/map` where the users are, in cells that each count at least `k` of them."""
+    cells = density_map(read_users(spark, data_dir), k).withColumnRenamed("n_points", "n_users")
+    published = write_results(cells, f"{output_folder(spark, output)}/map")
+    return published.select("level", "cell_x", "cell_y", "n_users")
+
+
 def approx_square_size_quantiles(
     spark: SparkSession, data_dir: str, *, k: int = K, percents: tuple[int, ...] = PERCENTS
 ) -> DataFrame:

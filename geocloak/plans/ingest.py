@@ -13,10 +13,17 @@ from geocloak.operators.ordering import order_by_id
 from geocloak.plans.inputs import export_nodes, output_folder, read_nodes, read_pois
 from geocloak.sources import database
 from geocloak.sources.nodes_csv import read_nodes_csv
+from geocloak.sources.regions import RegionStore
 from geocloak.sources.results import write_results
 from geocloak.sources.scratch import materialize
 from geocloak.sources.tables import read_table
 
+# Takes the coordinates out of 'POINT(y x)' in Derby's dialect. PostGIS would use ST_Y and ST_X.
+COORDINATES_FROM_WKT = """
+    SELECT "id", DOUBLE(SUBSTR("geom", gap + 1, LENGTH("geom") - gap - 1)) AS "x",
+           DOUBLE(SUBSTR("geom", 7, gap - 7)) AS "y"
+    FROM (SELECT "id", "geom", LOCATE(' ', "geom") AS gap FROM nodes) located"""
+
 
 def exported_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads every row and column back from the nodes' gzip CSV export, as a receiver would see it."""
@@ -115,6 +122,31 @@ def load_nodes_from_database(
     return points.valid_points(_fetch(read_nodes(spark, data_dir), url, table, "id"), "id")
 
 
+def extract_coordinates_in_database(
+    spark: SparkSession, data_dir: str, *, url: str | None = None, query: str | None = None
+) -> DataFrame:
+    """Fetches node positions from a table of geometries, with a `query` that gives `id`, `x` and `y`.
+
+    Without a JDBC `url`, an embedded database is filled from the data folder, which needs a local session.
+    """
+    subquery = f"({query or COORDINATES_FROM_WKT}) extracted"
+    if url:
+        return points.valid_points(database.read_nodes_jdbc(spark, url, subquery), "id")
+    with database.embedded_database(spark) as embedded:
+        database.write_geometries_jdbc(read_nodes(spark, data_dir), embedded, "nodes")
+        return materialize(database.read_nodes_jdbc(spark, embedded, subquery))
+
+
+def store_nodes_by_region(
+    spark: SparkSession, data_dir: str, *, parts: int = 16, output: str | None = None
+) -> DataFrame:
+    """Stores the nodes in `parts` balanced map regions, at `<output>/points` with `<output>/manifest`."""
+    store = RegionStore(spark, output_folder(spark, output))
+    store.write(materialize(read_nodes(spark, data_dir)), parts)
+    # The manifest has one row per region.
+    return store.read().join(F.broadcast(store.manifest()), "region").select("id", "x", "y", "region", "region_size")
+
+
 def merge_poi_changes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Applies the change feed to the catalogue stored at `<output>/catalogue`, and returns that."""
     catalogue = PoiCatalogue(spark, f"{output_folder(spark, output)}/catalogue")

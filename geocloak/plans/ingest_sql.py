@@ -8,6 +8,8 @@ LOAD_NODES_CSV = f"WITH {NODES} SELECT id, x, y FROM usable"
 
 LOAD_NODES_FROM_DATABASE = LOAD_NODES_CSV
 
+EXTRACT_COORDINATES_IN_DATABASE = LOAD_NODES_CSV
+
 QUARANTINE_BAD_NODES = f"""WITH {NODES}
 SELECT id, geom,
        CASE WHEN is_blank THEN 'missing' WHEN x IS NULL THEN 'malformed' ELSE 'out_of_range' END

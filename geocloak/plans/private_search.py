@@ -7,11 +7,12 @@ publishes, at `<output>/expansion_profile`, how many squares were still too smal
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocloak.operators import anonymity
@@ -22,7 +23,7 @@ from geocloak.operators.places import Places
 from geocloak.operators.points import node_points, select_by_id
 from geocloak.plans.ingest import exported_nodes
 from geocloak.plans.inputs import NN, SEED, K, output_folder
-from geocloak.sources.results import write_results
+from geocloak.sources.results import read_results, write_results
 from geocloak.sources.scratch import materialize
 
 # What is published about neighbours. It holds neither positions nor anchors.
@@ -73,10 +74,28 @@ def run_private_search(nodes: DataFrame, output: str, search: Search, seed: int)
     Raises ValueError if there are fewer than k POIs.
     """
     with search.partitioning(nodes.sparkSession):
-        surrogates = _cloak(_load_pois(nodes, search), output, search, seed)
-        neighbors = materialize(knn_self_join(surrogates, search.nn))
-    write_results(neighbors.select(*PUBLISHED), f"{output}/private_neighbors")
-    return neighbors
+        return _publish_private(_cloak(_load_pois(nodes, search), output, search, seed), output, search)
+
+
+def run_recorded_search(nodes: DataFrame, output: str, search: Search, seed: int) -> DataFrame:
+    """Like `run_private_search`, and publishes its parameters, totals and duration at `<output>/run`.
+
+    Returns the squares `pending` after each `round`, each time with the totals.
+    """
+    spark, started = nodes.sparkSession, time.monotonic()
+    with search.partitioning(spark):
+        pois = _load_pois(nodes, search)
+        surrogates = _cloak(pois, output, search, seed)
+        neighbors = _publish_private(surrogates, output, search)
+    counted = {"n_users": select_by_id(pois, search.u), "n_cloaked": surrogates, "n_pairs": neighbors}
+    totals = _as_columns({name: rows.count() for name, rows in counted.items()})
+    elapsed = F.lit(time.monotonic() - started).alias("elapsed_seconds")
+    write_results(spark.range(1).select(*_as_columns(asdict(search)), *totals, elapsed), f"{output}/run")
+
+    profile = read_results(spark, f"{output}/expansion_profile")
+    if profile.isEmpty():
+        profile = spark.sql("SELECT 0 AS round, 0L AS pending")
+    return profile.select("round", "pending", *totals)
 
 
 def run_true_search(nodes: DataFrame, output: str, search: Search) -> DataFrame:
@@ -99,9 +118,7 @@ def run_scored_search(nodes: DataFrame, output: str, search: Search, seed: int)
         truth = _publish_truth(users, output, search)
 
         context = {**asdict(search), "n_users": users.count(), "n_cloaked": surrogates.count()}
-        score = neighbor_precision(private, truth, context["n_users"], search.nn).select(
-            *(F.lit(value).cast("bigint").alias(name) for name, value in context.items()), "*"
-        )
+        score = neighbor_precision(private, truth, context["n_users"], search.nn).select(*_as_columns(context), "*")
         score = score.selectExpr("*", "float(try_divide(hits, double(u) * nn)) AS precision_per_id")
         return write_results(score, f"{output}/score")
 
@@ -123,6 +140,23 @@ def private_nearest_neighbors(
     return run_private_search(exported_nodes(spark, data_dir), output_folder(spark, output), search, seed)
 
 
+def private_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    u: int | None = None,
+    k: int = K,
+    p: int | None = None,
+    parts: int | None = None,
+    nn: int = NN,
+    seed: int = SEED,
+    output: str | None = None,
+) -> DataFrame:
+    """Runs the private search on the nodes, and reports the squares pending per round and the run's totals."""
+    search = Search(u, k, p, parts, nn)
+    return run_recorded_search(exported_nodes(spark, data_dir), output_folder(spark, output), search, seed)
+
+
 def ground_truth_neighbors(
     spark: SparkSession,
     data_dir: str,
@@ -170,5 +204,15 @@ def _cloak(pois: DataFrame, output: str, search: Search, seed: int) -> DataFrame
     return lookup.drop("rounds")
 
 
+def _publish_private(surrogates: DataFrame, output: str, search: Search) -> DataFrame:
+    neighbors = materialize(knn_self_join(surrogates, search.nn))
+    write_results(neighbors.select(*PUBLISHED), f"{output}/private_neighbors")
+    return neighbors
+
+
 def _publish_truth(users: DataFrame, output: str, search: Search) -> DataFrame:
     return write_results(knn_self_join(users, search.nn), f"{output}/true_neighbors")
+
+
+def _as_columns(numbers: dict[str, int | None]) -> list[Column]:
+    return [F.lit(value).cast("bigint").alias(name) for name, value in numbers.items()]

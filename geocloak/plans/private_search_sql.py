@@ -1,8 +1,16 @@
 """Brute-force DuckDB SQL for the jobs of `private_search` that involve no draw."""
 
 from geocloak.plans.inputs import NN
-from geocloak.plans.inputs_sql import NODES, nearest
+from geocloak.plans.inputs_sql import NODES, anchors_of, nearest, squares_of
 
 GROUND_TRUTH_NEIGHBORS = f"""WITH {NODES}
 SELECT user_id, rank, id AS nearest_neighbor_id, sqrt(d2) AS distance
 FROM {nearest("usable", "usable", NN)}"""
+
+PRIVATE_RUN_REPORT = f"""WITH {NODES},
+alone AS (SELECT id, x, y FROM usable QUALIFY count(*) OVER (PARTITION BY x, y) = 1),
+anchors AS {anchors_of("alone", "usable")}, squares AS {squares_of("anchors", "usable")},
+totals AS (SELECT count(*) AS n_cloaked, coalesce(max(rounds), 0) AS last_round FROM squares)
+SELECT r.range::INT AS round, (SELECT count(*) FROM squares WHERE rounds > r.range) AS pending,
+       (SELECT count(*) FROM usable) AS n_users, n_cloaked, n_cloaked * least({NN}, n_cloaked) AS n_pairs
+FROM totals, range(900) r WHERE r.range <= last_round"""

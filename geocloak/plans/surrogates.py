@@ -5,10 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocloak.functions.geometry import planar_distance
+from geocloak.functions.geometry import planar_distance, squared_distance
+from geocloak.functions.times import utc_hour_start
 from geocloak.functions.wkt import box_text, point_text
+from geocloak.maintenance.catalogue import PoiCatalogue
+from geocloak.maintenance.surrogates import PublishedSurrogates
 from geocloak.operators import anonymity, social
 from geocloak.operators.knn import knn_join
+from geocloak.operators.points import valid_points
+from geocloak.operators.reports import latest_positions
 from geocloak.plans.inputs import (
     NN,
     SEED,
@@ -48,6 +53,78 @@ def assign_surrogates(
     return publish_surrogates(spark, data_dir, output_folder(spark, output), k, seed)
 
 
+def republish_after_poi_changes(
+    spark: SparkSession, data_dir: str, *, k: int = K, nn: int = NN, seed: int = SEED, output: str | None = None
+) -> DataFrame:
+    """Carries the published surrogates and neighbour lists over the POI change feed.
+
+    Only users whose candidates changed are `redrawn`. Lists every user's surrogate before and after, and
+    their new neighbours. The tables are `<output>/lookup` and `<output>/neighbors`.
+    """
+    output = output_folder(spark, output)
+    published = PublishedSurrogates(spark, output, read_users(spark, data_dir), k, nn, seed)
+    published.follow(read_pois(spark, data_dir), step=0)
+
+    catalogue = PoiCatalogue(spark, f"{output}/catalogue")
+    catalogue.load(read_table(spark, data_dir, "pois"))
+    catalogue.merge(read_table(spark, data_dir, "poi_changes"))
+    published.follow(materialize(valid_points(catalogue.read(), "poi_id")), catalogue.last_step())
+
+    in_order = F.expr("sort_array(collect_list(struct(rank, nearest_neighbor_id))).nearest_neighbor_id")
+    lists = published.neighbors().groupBy(F.col("user_id").alias("id")).agg(in_order.alias("neighbor_ids"))
+    both = published.draws.read().alias("new").join(published.draws.read(before=1).alias("old"), "id", "left")
+    return both.join(lists, "id").selectExpr(
+        "id AS user_id",
+        "NOT old.fingerprint <=> new.fingerprint AS redrawn",
+        "old.surrogate_id AS old_surrogate_id",
+        "new.surrogate_id AS new_surrogate_id",
+        "neighbor_ids",
+    )
+
+
+def private_friend_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = K,
+    radius2: float = 2.5e-5,
+    seed: int = SEED,
+    output: str | None = None,
+) -> DataFrame:
+    """Alerts mutual friends whose surrogates are near in the same UTC hour, and shows who was `truly_near`.
+
+    Near is a squared distance of at most `radius2`. Publishes the raised alerts at `<output>/alerts`, and at
+    `<output>/score` how many of them cloaking got right, lost and invented.
+    """
+    output, reports = output_folder(spark, output), read_table(spark, data_dir, "location_reports")
+    hourly = latest_positions(reports.withColumn("hour_start", utc_hour_start("reported_at")), "hour_start")
+    hourly = hourly.selectExpr("report_id AS id", "x", "y", "user_id", "hour_start")
+    drawn = anonymity.assign_surrogates(hourly, read_pois(spark, data_dir), k, seed)
+    presence = materialize(drawn.select(*hourly.columns[1:], "surrogate_id", "surrogate_x", "surrogate_y"))
+
+    def is_near(prefix: str):
+        return squared_distance(*(f"{side}.{prefix}{axis}" for side in ("own", "friend") for axis in "xy")) <= radius2
+
+    key = ["hour_start", "user_id", "friend_id"]
+    pairs = materialize(
+        social.friends_present_together(read_table(spark, data_dir, "friend_links"), presence, "hour_start").select(
+            *key,
+            F.col("own.surrogate_id").alias("user_surrogate_id"),
+            F.col("friend.surrogate_id").alias("friend_surrogate_id"),
+            is_near("surrogate_").alias("alert"),
+            is_near("").alias("truly_near"),
+        )
+    )
+    write_results(pairs.where("alert").select(*key), f"{output}/alerts")
+    score = pairs.selectExpr(
+        "count_if(alert AND truly_near) AS n_right",
+        "count_if(NOT alert AND truly_near) AS n_lost",
+        "count_if(alert AND NOT truly_near) AS n_invented",
+    )
+    write_results(score, f"{output}/score")
+    return pairs
+
+
 def personal_surrogate_lookup(
     spark: SparkSession, data_dir: str, *, default_k: int = K, seed: int = SEED
 ) -> DataFrame:
