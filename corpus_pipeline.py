@@ -9,6 +9,8 @@ results that their operators in `geocloak.llm` state.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from geocloak.llm.packing import pack_documents
 from geocloak.llm.secrets import redact_secrets
 from geocloak.llm.tables import read_corpus_table, saved
 from geocloak.llm.vocabularies import tokenizer_file
+from geocloak.session import get_session
+from geocloak.sources.results import write_results
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _training_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_corpus_table(spark, sf_dir, "documents"), read_corpus_table(spark, sf_dir, "labels")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder that holds the tables documents and labels")
+    parser.add_argument("--output", required=True, help="folder at which the packed pieces are published")
+    args = parser.parse_args()
+    write_results(run(get_session(), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
