@@ -200,7 +200,7 @@ def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
     large = saved(_neighbourhoods(members).where("blocks > 1"))
     chain = large.selectExpr("home", "explode(sequence(1, blocks - 1)) AS block")
     chain = chain.selectExpr("home", "block", "home AS other_home", "block - 1 AS other_block")
-    first_links = saved(_compare(sets, members.withColumn("label", F.col("doc_id")), large, chain, similarity))
+    first_links = _compare(sets, members.withColumn("label", F.col("doc_id")), large, chain, similarity)
 
     found = graph_components(first_links).toDF("doc_id", "label")
     labelled = saved(members.join(found, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
@@ -256,4 +256,4 @@ def _compare(
     seated = join_narrow(sets, seats, "doc_id").select("tile", "side", "label", "shingles")
     # A tile costs far more time than space, so the partitions must not be merged by size.
     by_tile = seated.repartition(shuffle_partitions(sets.sparkSession), "tile").groupBy("tile")
-    return by_tile.applyInArrow(compare, "src long, dst long")
+    return saved(by_tile.applyInArrow(compare, "src long, dst long"))

@@ -8,6 +8,7 @@ is shuffled, and only the last sequence of the corpus needs padding.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -133,11 +134,12 @@ def _encode_distinct_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tu
     """The same ids as `_encode_whole_texts`, several times faster."""
     words, chunk_words, text_chunks = distinct_words(texts)
     tokenize = tokenizer.model.tokenize
-    ids, offsets = [], [0]
-    for word in _in_byte_alphabet(words):
-        ids += [token.id for token in tokenize(word)]
-        offsets.append(len(ids))
-    return spell_out(Ragged(np.array(ids, ID_TYPE), np.array(offsets)), chunk_words, text_chunks)
+    ids, offsets = array("I"), array("q", [0])
+    for rows in text_slices(words, 1 << 16):
+        for word in _in_byte_alphabet(words[rows]):
+            ids.fromlist([token.id for token in tokenize(word)])
+            offsets.append(len(ids))
+    return spell_out(Ragged(np.asarray(ids, ID_TYPE), np.asarray(offsets)), chunk_words, text_chunks)
 
 
 def _in_byte_alphabet(words: pa.Array) -> Iterator[str]:

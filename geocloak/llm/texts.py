@@ -19,6 +19,11 @@ WHITE_SPACE = b" \t\n\v\f\r"
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+def release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep the most memory that it ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, max_bytes: int = WORK_BYTES) -> Iterator[slice]:
     """Slices of whole texts that hold about `max_bytes` each."""
     return slices_by_weight(pc.binary_length(texts).fill_null(0).to_numpy() + 1, max_bytes)
@@ -29,13 +34,16 @@ def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = WORK_BYTES)
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
+        release_memory()
 
 
 def map_texts(
     function: Callable[[pa.Array], np.ndarray], texts: pa.Array, max_bytes: int = WORK_BYTES
 ) -> np.ndarray:
     """Applies `function` slice by slice to one or more texts, and joins its results."""
-    return np.concatenate([function(texts[rows]) for rows in text_slices(texts, max_bytes)])
+    results = np.concatenate([function(texts[rows]) for rows in text_slices(texts, max_bytes)])
+    release_memory()
+    return results
 
 
 @dataclass(frozen=True)
@@ -78,8 +86,7 @@ class Words:
 def dictionary_encoded(arrays: list[pa.Array], kind: pa.DataType) -> pa.DictionaryArray:
     """The distinct values of several arrays, and the number of each value among them."""
     encoded = pa.chunked_array(arrays, kind).dictionary_encode().combine_chunks()
-    # Arrow would hold on to the large hash table's memory for as long as the worker lives.
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return encoded
 
 
