@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from geocloak.llm.arrays import Ragged
 from geocloak.llm.expressions import let
 from geocloak.llm.tables import whole_text
-from geocloak.llm.texts import dictionary_encoded, text_blocks
+from geocloak.llm.texts import dictionary_encoded, release_memory, text_blocks
 from geocloak.llm.vocabularies import BLOCK_BYTES, ID_TYPE, distinct_words, spell_out
 
 # One merge at a time takes quadratic time, which matters for words of more bytes than this.
@@ -186,7 +186,6 @@ class _MergeFold:
 def _split(batches: Iterator[pa.RecordBatch], joinable: np.ndarray) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, BLOCK_BYTES):
         yield _block_row(block, joinable)
-        pa.default_memory_pool().release_unused()
 
 
 def _block_row(block: pa.RecordBatch, joinable: np.ndarray) -> pa.RecordBatch:
@@ -218,12 +217,16 @@ def _distinct_parts(words: Ragged, joinable: np.ndarray) -> tuple[Ragged, Ragged
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
-            doc_ids, part_ids, *recipes = (column[row].values for column in batch.columns)
-            word_parts, chunk_words, text_chunks = map(_unpacked, recipes)
-            word_ids = word_parts.substitute(Ragged.from_lists(part_ids.cast(pa.list_(pa.int32()))))
-            for rows, ids in spell_out(word_ids, chunk_words, text_chunks):
-                stored = ids.with_values(ids.values.astype(ID_TYPE)).to_binary()
-                yield pa.record_batch({"doc_id": doc_ids[rows], "ids": ids.to_lists(), "id_bytes": stored})
+            yield from _documents(*(column[row].values for column in batch.columns))
+            release_memory()
+
+
+def _documents(doc_ids: pa.Array, part_ids: pa.Array, *recipes: pa.Array) -> Iterator[pa.RecordBatch]:
+    word_parts, chunk_words, text_chunks = map(_unpacked, recipes)
+    for rows, ids in spell_out(text_chunks, chunk_words, word_parts, Ragged.from_lists(part_ids)):
+        ids = ids.with_values(ids.values.astype(ID_TYPE))
+        lists = ids.to_lists().cast(pa.list_(pa.int32()))
+        yield pa.record_batch({"doc_id": doc_ids[rows], "ids": lists, "id_bytes": ids.to_binary()})
 
 
 def _packed(rows: Ragged) -> pa.Array:

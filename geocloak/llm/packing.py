@@ -139,7 +139,7 @@ def _encode_distinct_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tu
         for word in _in_byte_alphabet(words[rows]):
             ids.fromlist([token.id for token in tokenize(word)])
             offsets.append(len(ids))
-    return spell_out(Ragged(np.asarray(ids, ID_TYPE), np.asarray(offsets)), chunk_words, text_chunks)
+    return spell_out(text_chunks, chunk_words, Ragged(np.asarray(ids, ID_TYPE), np.asarray(offsets)))
 
 
 def _in_byte_alphabet(words: pa.Array) -> Iterator[str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
@@ -66,7 +67,7 @@ def distinct_words(texts: pa.Array) -> tuple[pa.StringArray, Ragged, Ragged]:
     return encoded.dictionary, Ragged.of_lengths(encoded.indices.to_numpy(), counts), text_chunks
 
 
-def spell_out(word_ids: Ragged, chunk_words: Ragged, text_chunks: Ragged) -> Iterator[tuple[slice, Ragged]]:
-    """Undoes `distinct_words` once the words are encoded. Yields a few texts at a time, with their ids."""
+def spell_out(text_chunks: Ragged, *tables: Ragged) -> Iterator[tuple[slice, Ragged]]:
+    """Undoes `distinct_words` with `tables` that lead from chunks to ids. Yields a few texts at a time."""
     for rows in slices_by_weight(text_chunks.lengths + 1, _AT_ONCE):
-        yield rows, text_chunks.take(rows).substitute(chunk_words).substitute(word_ids)
+        yield rows, reduce(Ragged.substitute, tables, text_chunks.take(rows))
