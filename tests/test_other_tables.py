@@ -22,7 +22,7 @@ TABLES = {
     },
 }
 
-NEED_K_POIS = ("private_nearest_neighbors", "private_neighbor_precision")
+NEED_K_POIS = ("private_nearest_neighbors", "private_neighbor_precision", "private_run_report")
 
 
 @pytest.mark.slow
