@@ -47,10 +47,9 @@ class ByteBpe:
     def encode(self, docs: DataFrame) -> DataFrame:
         """For each row of `docs` (`doc_id`, `text`): `doc_id`, its token `ids`, and those as `id_bytes`.
 
-        The latter is the form for storage, see ID_TYPE.
         Null and empty texts have no ids, and there are no special tokens. Texts and words may have any
         length. Of pairs with equal ranks the leftmost merges first. Repeated rows and rows with a null id
-        are encoded like any other, and no rows give no rows.
+        are encoded like any other, and no rows give no rows. `id_bytes` is for storage, see ID_TYPE.
         """
         texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
         joinable = self._joinable_bytes()

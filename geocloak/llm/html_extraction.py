@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from geocloak.llm.arrays import offsets_of
 from geocloak.llm.page_trees import ARTICLE_HINT, CLUTTER_HINT, NO_HINT, PARAGRAPHS, PageTree, parse_page
-from geocloak.llm.tables import whole_text
+from geocloak.llm.tables import bounded_sample, whole_text
 from geocloak.llm.texts import text_slices
 from geocloak.llm.tree_model import Forest, TreeModel, fit_tree_model
 
@@ -58,8 +58,7 @@ def declared_main_text(html: Column | str) -> Column:
 
 def training_sample(pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 1 << 18) -> DataFrame:
     """A repeatable draw of up to `max_pages` rows whose `html` has at most `max_page_bytes`."""
-    fitting = pages.where(F.octet_length("html") <= max_page_bytes)
-    return fitting.orderBy(F.xxhash64(*pages.columns)).limit(max_pages)
+    return bounded_sample(pages.where(F.octet_length("html") <= max_page_bytes), max_pages, "pages")
 
 
 def fit_extractor(labelled: DataFrame) -> TreeModel:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocloak.functions.randomness import random_long
 from geocloak.llm.quality import QualityModel, fit_quality
-from geocloak.llm.tables import join_narrow, saved
+from geocloak.llm.tables import bounded_sample, join_narrow, saved
 from geocloak.llm.toxicity import ToxicityModel, fit_toxicity
 
 
@@ -47,5 +46,4 @@ def _training_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def _draw(rows: DataFrame, flag: str, n: int) -> DataFrame:
-    ids = rows.select("doc_id").dropna().distinct()
-    return ids.orderBy(random_long(flag, 0, "doc_id")).limit(n).withColumn(flag, F.lit(True))
+    return bounded_sample(rows.select("doc_id").dropna().distinct(), n, flag).withColumn(flag, F.lit(True))

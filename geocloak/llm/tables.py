@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geocloak.functions.randomness import random_fraction
 from geocloak.sources.scratch import new_scratch_folder
 
 # A table of a few numbers per row is broadcast up to this many rows, which is about 100 MB.
@@ -37,3 +38,9 @@ def join_narrow(wide: DataFrame, narrow: DataFrame, on: str | Sequence[str], how
     """
     fits = narrow.count() <= MAX_BROADCAST_ROWS
     return wide.join(F.broadcast(narrow) if fits else narrow, on, how)
+
+
+def bounded_sample(rows: DataFrame, n: int, purpose: str) -> DataFrame:
+    """A repeatable draw of `n` rows, or all if there are fewer. Only about twice as many reach the final sort."""
+    lot = random_fraction(purpose, 0, *rows.columns)
+    return rows.where(lot * rows.count() < 2 * n + 100).orderBy(lot).limit(n)
