@@ -9,13 +9,15 @@ from geocloak.functions.geometry import Box, in_box
 
 CELL_DEGREES = 4
 MAX_BROADCAST_CELLS = 500_000
+SALTS = 256
 
 
 def join_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     """Repeats each row for every `area_id` that strictly contains its position. Works on a stream.
 
     Areas are few and large, so an equi-join on a coarse grid suits them better than indexing the
-    points. Their cells are broadcast if a count shows that they fit, and shuffled otherwise.
+    points. Their cells are broadcast if a count shows that they fit, and otherwise shuffled with a salt,
+    because one cell may hold a capital.
     """
 
     def cell(value: str) -> str:
@@ -26,7 +28,11 @@ def join_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
         *Box(),
         *(f"explode(sequence({cell(f'min_{a}')}, {cell(f'max_{a}')})) AS cell_{a}" for a in "xy"),
     )
-    covered = covered.hint("broadcast" if covered.count() <= MAX_BROADCAST_CELLS else "merge")
     located = points.withColumns({f"cell_{axis}": F.expr(cell(axis)) for axis in "xy"})
-    inside = located.join(covered, ["cell_x", "cell_y"]).where(in_box("x", "y", Box(), "exclude"))
+    if covered.count() <= MAX_BROADCAST_CELLS:
+        joined = located.join(F.broadcast(covered), ["cell_x", "cell_y"])
+    else:
+        copies = covered.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt").hint("merge")
+        joined = located.selectExpr("*", f"pmod(hash(*), {SALTS}) AS salt").join(copies, ["cell_x", "cell_y", "salt"])
+    inside = joined.where(in_box("x", "y", Box(), "exclude"))
     return inside.select("area_id", *points.columns)

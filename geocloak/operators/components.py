@@ -71,5 +71,5 @@ def _merge(edges: DataFrame, depth: int = 0) -> DataFrame:
 
 def _follow(leaders: DataFrame, labels: DataFrame) -> DataFrame:
     """Gives each id its leader's component. A leader without one stands for itself."""
-    joined = leaders.join(labels.withColumnRenamed("id", "leader"), "leader", "left")
+    joined = salted_join(leaders, labels.withColumnRenamed("id", "leader"), "leader", "left")
     return joined.selectExpr("id", "coalesce(component, leader) AS component")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from geocloak.operators import areas
 from geocloak.operators.places import Places
 from geocloak.operators.skew import salted_join
 from geocloak.plans import boxes, neighbors, squares
@@ -77,3 +78,10 @@ def test_a_crowd_that_asks_for_one_place_spreads_over_tasks(spark, small_limits,
             assert rows(found.select("id", "point_id")) == [(i, poi) for i in range(8000) for poi in range(each)]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_capital_spreads_over_tasks_when_the_areas_are_too_many_to_broadcast(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(areas, "MAX_BROADCAST_CELLS", 0)
+    area = spark.sql("SELECT 1 AS area_id, 0D AS min_x, 0D AS min_y, 9D AS max_x, 9D AS max_y")
+    inside = areas.join_areas(spark.range(4000).selectExpr("id", "1D AS x", "1D AS y"), area)
+    assert inside.count() == 4000 and max(task_shares(inside)) < 0.25
