@@ -57,7 +57,7 @@ def backfill(job: StreamJob, inbox: Inbox, history: DataFrame, arrival: str, bat
     order, saved_cuts = F.col(arrival).cast("double"), job.table("backfill_cuts", "cut double")
     if not saved_cuts.has(0):
         shares = [batch / batches for batch in range(1, batches)]
-        cuts = history.select(order.alias("order")).approxQuantile("order", shares, 0.01)
+        cuts = history.select(order.alias("order")).approxQuantile("order", shares, 0.01) if shares else []
         saved_cuts.commit(0, job.spark.createDataFrame(pa.table({"cut": [-math.inf, *cuts, math.inf]})))
     edges = sorted({cut for (cut,) in saved_cuts.read().collect()})
     for number, (start, end) in enumerate(pairwise(edges)):

@@ -15,6 +15,14 @@ from tests.brute import to_frame
 from tests.compare import rows
 
 
+@pytest.fixture
+def shuffled_joins(spark, many_partitions):
+    """Plans small tables like large ones: nothing is broadcast unless the library asks for it."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def plan(df, capsys) -> str:
     df.explain("formatted")
     return capsys.readouterr().out
@@ -51,33 +59,29 @@ def test_points_at_one_location_spread_over_tasks(spark, small_limits):
     assert max(task_shares(index.pairs(box, Rectangles, ["box_id"]))) < 0.15
 
 
-def test_a_hot_join_key_spreads_over_tasks(spark, many_partitions):
+def test_a_hot_join_key_spreads_over_tasks(spark, shuffled_joins):
     reports = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS user_id")
-    users = spark.range(50_000).selectExpr("id AS user_id", "-id AS home").hint("merge")
+    users = spark.range(50_000).selectExpr("id AS user_id", "-id AS home")
     joined = salted_join(reports, users, "user_id", "left")
     assert max(task_shares(joined)) < 0.25
     assert rows(joined) == rows(reports.join(users, "user_id", "left"))
 
 
-def test_each_of_a_thousand_hot_keys_is_split(spark, small_limits, many_partitions):
+def test_each_of_a_thousand_hot_keys_is_split(spark, small_limits, shuffled_joins):
     reports = spark.range(40_000).selectExpr("id", "id % 1000 AS user_id")
-    joined = salted_join(reports, spark.range(1000).toDF("user_id").hint("merge"), "user_id")
+    joined = salted_join(reports, spark.range(1000).toDF("user_id"), "user_id")
     tasks = joined.select("user_id", F.spark_partition_id()).distinct().groupBy("user_id").count()
     assert tasks.where("count > 1").count() == 1000
 
 
 @pytest.mark.parametrize("weight", [1, 2])
-def test_a_crowd_that_asks_for_one_place_spreads_over_tasks(spark, small_limits, many_partitions, weight):
+def test_a_crowd_that_asks_for_one_place_spreads_over_tasks(spark, small_limits, shuffled_joins, weight):
     elsewhere = dict.fromkeys(range(100, 3100), (9, 9))
     places = Places(to_frame(spark, dict.fromkeys(range(weight), (1, 1)) | elsewhere))
     crowd = spark.range(8000, numPartitions=8).selectExpr("id", "0L AS point_id", f"{weight}L AS point_weight")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    try:
-        for found, each in ((places.expand(crowd), weight), (places.pick(crowd.selectExpr("*", "0L AS slot")), 1)):
-            assert max(task_shares(found)) <= 3 / 8
-            assert rows(found.select("id", "point_id")) == [(i, poi) for i in range(8000) for poi in range(each)]
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for found, each in ((places.expand(crowd), weight), (places.pick(crowd.selectExpr("*", "0L AS slot")), 1)):
+        assert max(task_shares(found)) <= 3 / 8
+        assert rows(found.select("id", "point_id")) == [(i, poi) for i in range(8000) for poi in range(each)]
 
 
 def test_a_capital_spreads_over_tasks_when_the_areas_are_too_many_to_broadcast(spark, many_partitions, monkeypatch):
