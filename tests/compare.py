@@ -4,18 +4,17 @@ import importlib
 import importlib.util
 import math
 from collections.abc import Callable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from geocloak.sources.tables import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str, **more_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE TABLE {name} AS FROM '{data_dir}/{name}.parquet'")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE TABLE {file.stem} AS FROM '{file}'")
         for name, table in more_tables.items():
             connection.register(name, table)
         return pa.table(connection.sql(sql))
