@@ -20,6 +20,11 @@ def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [path.removesuffix("/_SUCCESS") for path in list_paths(spark, f"{pattern}/_SUCCESS")]
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def write_once(df: DataFrame) -> DataFrameWriter:
     """A writer that refuses an existing folder and marks the new one as complete."""
     marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"

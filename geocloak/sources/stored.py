@@ -5,12 +5,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geocloak.sources.folders import complete_folders, write_once
+from geocloak.sources.folders import complete_folders, folder_bytes, write_once
 
 # This many steps are merged into one folder, then this many such folders, and so on. So a table has few
 # folders to read, and a row is rewritten only a few times however long the job runs.
@@ -19,6 +20,9 @@ MERGE_FAN_IN = 8
 # A lookup of up to this many keys names them to the Parquet reader. A larger one only gives their range.
 MAX_NAMED_KEYS = 1 << 13
 
+# A table of up to this size is read whole, which is quicker than first asking Spark for the keys.
+WHOLE_SCAN_BYTES = 1 << 22
+
 # The reader skips whole pages, so a key costs about this many rows in each folder.
 PAGE_ROWS = 1 << 10
 
@@ -75,11 +79,7 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a step."""
-        folders = self._live_folders(before)
-        if not self._key or len(folders) <= 1:
-            return self._live_rows(self._load(folders))
-        unchanged = self._load(folders[:1]).join(self._load(folders[1:]), self._key, "left_anti")
-        return self._live_rows(unchanged.unionByName(self._newest(folders[1:])))
+        return self._current(self._live_folders(before))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of `read` that equal a row of `keys` in all its columns, which are integers or times.
@@ -90,7 +90,11 @@ class StoredTable:
 
     def around(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of `lookup` and maybe others. It has no join, so a key may hold much of the table."""
-        return self.read(before).where(" AND ".join(_covering(keys, column) for column in keys.columns))
+        folders = self._live_folders(before)
+        sizes_so_far = accumulate(folder_bytes(self._spark, folder) for folder in folders)
+        if all(size <= WHOLE_SCAN_BYTES for size in sizes_so_far):
+            return self._current(folders)
+        return self._current(folders).where(" AND ".join(_covering(keys, column) for column in keys.columns))
 
     def written_in(self, first: int, last: int | None = None) -> DataFrame:
         """The rows that one step, or all from `first` to `last` together, added or replaced."""
@@ -129,6 +133,12 @@ class StoredTable:
             return self._spark.createDataFrame([], self._stored_schema).limit(0)
         return self._spark.read.schema(self._stored_schema).parquet(*folders)
 
+    def _current(self, folders: list[str]) -> DataFrame:
+        if not self._key or len(folders) <= 1:
+            return self._live_rows(self._load(folders))
+        unchanged = self._load(folders[:1]).join(self._load(folders[1:]), self._key, "left_anti")
+        return self._live_rows(unchanged.unionByName(self._newest(folders[1:])))
+
     def _newest(self, folders: list[str]) -> DataFrame:
         rows = self._load(folders)
         if not self._key or len(folders) <= 1:

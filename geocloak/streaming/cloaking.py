@@ -129,7 +129,8 @@ class PrivateNeighbors(StreamJob):
     def _search(self, asking: DataFrame, levels: Sequence[int], step: int) -> DataFrame:
         """Searches among the users in the nearest zones, and then in wider ones where that is not enough."""
         level, *wider = levels
-        near = self._residents.around(zones_near(asking, [level]), before=step + 1).drop("zone")
+        near = self._residents.around(zones_near(asking, [level]), before=step + 1)
+        near = near.where(F.col("zone") == zone(level)).drop("zone")
         lists = materialize(as_neighbors(knn_join(asking, near, self._nn)))
         is_sure = (F.col("rank") == self._nn) & (F.col("distance") <= safe_reach(level))
         sure = lists.where(is_sure).select("user_id")

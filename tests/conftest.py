@@ -59,6 +59,7 @@ def small_limits():
         patch.setattr(skew, "MIN_HOT_ROWS", 10)
         patch.setattr(stored, "MERGE_FAN_IN", 2)
         patch.setattr(stored, "MAX_NAMED_KEYS", 200)
+        patch.setattr(stored, "WHOLE_SCAN_BYTES", 0)
         yield
 
 

@@ -12,6 +12,7 @@ from geocloak.operators.knn import knn_self_join
 from geocloak.operators.reports import latest_positions
 from geocloak.plans import streams, streams_sql
 from geocloak.plans.inputs import read_boxes, read_pois, read_reports, read_users
+from geocloak.sources import stored
 from geocloak.sources.stored import StoredTable
 from geocloak.sources.tables import SCHEMAS, read_table
 from geocloak.streaming.boxes import BoxAnonymity
@@ -144,7 +145,9 @@ def test_private_neighbors_do_not_depend_on_batching(spark, tables, rough_ride):
     assert_same(job.neighbors.read(), knn_self_join(at_once, 5))
 
 
-def test_a_user_who_loses_their_square_leaves_all_lists(spark, tmp_path):
+@pytest.mark.parametrize("whole_scan_bytes", [0, 1 << 20])
+def test_a_user_who_loses_their_square_leaves_all_lists(spark, tmp_path, monkeypatch, whole_scan_bytes):
+    monkeypatch.setattr(stored, "WHOLE_SCAN_BYTES", whole_scan_bytes)
     only_address = (1.0, 1.0)
     pois = brute.to_frame(spark, {1: only_address, 2: only_address})
     job = PrivateNeighbors(spark, str(tmp_path), pois, k=2, nn=5, seed=1)
@@ -169,7 +172,7 @@ def scanned_rows(df) -> int:
     return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
 
 
-def test_ten_keys_cost_as_much_after_ten_times_the_history(spark, tmp_path):
+def test_ten_keys_cost_as_much_after_ten_times_the_history(spark, small_limits, tmp_path):
     def cost(n_rows):
         table = StoredTable(spark, f"{tmp_path}/{n_rows}", "id bigint, value int", key=["id"])
         table.commit(0, spark.range(n_rows).selectExpr("id", "1 AS value").repartition(2))
@@ -178,3 +181,13 @@ def test_ten_keys_cost_as_much_after_ten_times_the_history(spark, tmp_path):
         return scanned_rows(table.around(keys))
 
     assert cost(1_000_000) <= 1.2 * cost(100_000)
+
+
+def test_a_small_table_is_looked_up_without_first_computing_the_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "WHOLE_SCAN_BYTES", 1 << 20)
+    table = StoredTable(spark, str(tmp_path), "id bigint, value int", key=["id"])
+    table.commit(0, spark.range(100).selectExpr("id", "1 AS value"))
+    table.commit(1, spark.range(2).selectExpr("id", "2 AS value"))
+    assert table.around(spark.range(1).selectExpr("bigint(raise_error('computed')) AS id")).count() == 100
+    assert rows(table.lookup(spark.range(1, 3))) == [(1, 2), (2, 1)]
+    assert rows(table.lookup(spark.range(1, 3), before=0)) == []
