@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geocloak.operators.skew import HotKeys, salted_join
-from geocloak.sources.scratch import materialize
+from geocloak.sources.scratch import is_stored, materialize
 from geocloak.spatial.index import PointIndex
 
 # The points of a larger place are numbered in buckets of about this size.
@@ -70,8 +70,16 @@ class Places:
             starts = sizes.select("point_id", "bucket", (earlier - F.col("count")).alias("start"))
             numbered = numbered.join(starts, ["point_id", "bucket"])
             numbered = numbered.withColumn("slot", F.expr("start + slot"))
+        if not self._members_are_few:
+            # Lone and shared places then go separate ways, and the search behind the draws should run once.
+            drawn = materialize(drawn)
         return self._identify(drawn, numbered, "slot").drop("point_weight")
 
+    @property
+    def _members_are_few(self) -> bool:
+        """A shared place has at most two points for each one that it has in surplus."""
+        return 2 * (self.index.weight - self.index.rows) <= MAX_BROADCAST_POINTS
+
     def _members(self, bucket_points: int) -> DataFrame:
         """The points of the shared places only, each in a `bucket` of its place."""
         shared = self.index.points.where("weight > 1").withColumnRenamed("id", "point_id")
@@ -87,11 +95,11 @@ class Places:
         """
         key = ["point_id", part]
         members = members.select(*key, "member_id")
-        most_members = 2 * (self.index.weight - self.index.rows)
-        if most_members <= MAX_BROADCAST_POINTS and fan_out == 1:
+        if self._members_are_few and fan_out == 1:
             joined = rows.join(F.broadcast(members), key, "left")
         else:
-            shared = materialize(rows.where("point_weight > 1"))
+            shared = rows.where("point_weight > 1")
+            shared = shared if is_stored(shared) else materialize(shared)
             joined = HotKeys(shared, key, fan_out).join(shared, members)
             joined = joined.unionByName(rows.where("point_weight = 1"), allowMissingColumns=True)
         return joined.withColumn("point_id", F.coalesce("member_id", "point_id")).drop(part, "member_id")

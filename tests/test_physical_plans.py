@@ -89,3 +89,16 @@ def test_a_capital_spreads_over_tasks_when_the_areas_are_too_many_to_broadcast(s
     area = spark.sql("SELECT 1 AS area_id, 0D AS min_x, 0D AS min_y, 9D AS max_x, 9D AS max_y")
     inside = areas.join_areas(spark.range(4000).selectExpr("id", "1D AS x", "1D AS y"), area)
     assert inside.count() == 4000 and max(task_shares(inside)) < 0.25
+
+
+def test_draws_are_computed_once_when_the_shared_places_are_too_many_to_broadcast(spark, small_limits):
+    places = Places(to_frame(spark, {0: (1, 1)} | dict.fromkeys(range(100, 130), (9, 9))))
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    drawn = spark.range(50).selectExpr("id % 2 * 100 AS point_id", "id % 2 * 29 + 1 AS point_weight", "0L AS slot")
+    assert len(rows(places.pick(drawn.mapInArrow(count, drawn.schema)))) == computed.value == 50
