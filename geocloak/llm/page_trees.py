@@ -29,8 +29,9 @@ _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": _CELLS, "t
 
 # Words that are customary in class names, ids and roles.
 _ARTICLE_WORDS = frozenset("article main content post entry story".split())
-_CLUTTER_WORDS = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner "
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsored".split())
+_CLUTTER_WORDS = _ADVERT_WORDS | frozenset(
+    "sponsor promo banner "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar "
     "header masthead footer contentinfo copyright legal "
     "sidebar side aside complementary widget related recommended share social "
@@ -46,7 +47,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as `tag-legal` or `has-sidebar` tells what an element is about or holds, and not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:tag|category|topic|has|with|without|no)[-_][\w-]*+")
+# Letters after a digit are no word of their own, so that a generated name such as `css-1ad2f` means nothing.
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d[\da-z]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=\d{8})0*+(\d{0,8})\d*")
 
@@ -93,20 +97,21 @@ class _TreeBuilder:
         self.tree = PageTree()
         self._open, self._open_tags = [0], Counter()
         self._pieces, self._linked_chars, self._in_link = [], 0, False
-        self._unshown_tag, self._unshown_depth = "", 0
+        # The element whose content is being skipped, and the open elements from it inwards.
+        self._unshown_tag, self._unshown = "", Counter()
 
     def text(self, text: str) -> None:
-        if not self._unshown_depth:
+        if not self._unshown:
             if "&" in text:
                 text = entities.unescape(_LONG_REFERENCE.sub(r"&#0\1", text))
             self._pieces.append(text)
             self._linked_chars += self._in_link * len(text)
 
     def start(self, tag: str, attributes: str) -> None:
-        if self._unshown_depth:
-            self._unshown_depth += tag == self._unshown_tag
+        if self._unshown:
+            self._unshown[tag] += 1
             return
-        hint, hidden = _read_attributes(attributes) if attributes else (NO_HINT, False)
+        words, hidden = _read_attributes(attributes)
         if tag == "hr":
             self.end_block()
         elif tag in _VOID:
@@ -115,22 +120,25 @@ class _TreeBuilder:
             self.end_block()
             while (current := self.tree.tags[self._open[-1]]) == "p" or current in _ENDS.get(tag, ()):
                 self._close()
-            by_tag = CLUTTER_HINT if hidden or tag in _CLUTTER_TAGS else ARTICLE_HINT * (tag in _ARTICLE_TAGS)
-            self._open.append(self.tree.add(self._open[-1], tag, max(hint, by_tag)))
+            self._open.append(self.tree.add(self._open[-1], tag, CLUTTER_HINT if hidden else _hint(tag, words)))
             self._open_tags[tag] += 1
-        elif tag in _UNSHOWN_BLOCKS or (hidden and tag not in ("html", "body")):
-            self._unshown_tag, self._unshown_depth = tag, int(not attributes.endswith("/"))
+        elif tag in _UNSHOWN_BLOCKS or ((hidden or words & _ADVERT_WORDS) and tag not in ("html", "body")):
+            if not attributes.endswith("/"):
+                self._unshown_tag, self._unshown[tag] = tag, 1
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
 
     def end(self, tag: str) -> None:
-        if self._open_tags.get(tag):
+        if self._unshown.get(tag):
+            self._unshown[tag] -= 1
+            if not self._unshown[self._unshown_tag]:
+                self._unshown.clear()
+        elif self._open_tags.get(tag):
             self.end_block()
             while self._close() != tag:
                 pass
-            self._in_link, self._unshown_depth = False, 0
-        elif self._unshown_depth:
-            self._unshown_depth -= tag == self._unshown_tag
+            self._in_link = False
+            self._unshown.clear()
         elif tag == "a":
             self._in_link = False
         elif tag == "p":
@@ -148,15 +156,19 @@ class _TreeBuilder:
         return tag
 
 
-def _read_attributes(attributes: str) -> tuple[int, bool]:
-    """The hint in an element's names, and whether it is hidden."""
+def _read_attributes(attributes: str) -> tuple[set[str], bool]:
+    """The words in an element's names, and whether it is hidden."""
     words, hidden = set(), False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            words.update(map(str.lower, _NAME_WORD.findall(value)))
+            words.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", value))))
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             hidden = True
-    if not words.isdisjoint(_CLUTTER_WORDS):
-        return CLUTTER_HINT, hidden
-    return NO_HINT if words.isdisjoint(_ARTICLE_WORDS) else ARTICLE_HINT, hidden
+    return words, hidden
+
+
+def _hint(tag: str, words: set[str]) -> int:
+    if tag in _CLUTTER_TAGS or words & _CLUTTER_WORDS:
+        return CLUTTER_HINT
+    return ARTICLE_HINT if tag in _ARTICLE_TAGS or words & _ARTICLE_WORDS else NO_HINT

@@ -25,6 +25,9 @@ LAYOUTS = {
     f"<div class='with-sidebar'><div class=cookieNotice>{B}</div><div class=post><h1>T</h1><p>{C}</p>"
     f"<p hidden>{A}</p><p>see <a href=x>this</a></div></div>": f"T\n\n{C}\n\nsee this",
     f"<div>{LINKS}</div><div><p>{A}</p><p>No.</p><p>{B}</p></div><div>{LINKS}</div>": f"{A}\n\nNo.\n\n{B}",
+    f"<article class='post tag-legal has-comments'><h2>T</h2><p>{A}</article><div id=comments><p>{C}": f"T\n\n{A}",
+    f"<article><p>{A} <span class=ad>Buy <span>this</span> now</span><p class=css-1ad2f>{B}": f"{A}\n\n{B}",
+    f"<div class=post><p>{A}</p><button><div>Like</div> it</button><p>{B}</p></div><p>{C}": f"{A}\n\n{B}",
     "<article><p>a&amp;b &lt;i&gt; &#233;&#x1F600;&nbsp; x\n\ty": "a&b <i> é😀 x y",
     "<article><p>y<b>z</b><br>w<script>'</p>'</script>!": "yz w!",
     "<article>" + f"<p>{A}" * 5000: "\n\n".join([A] * 5000),
