@@ -9,16 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocloak.llm.byte_bpe import ByteBpe
+from geocloak.llm.digests import digest_of_ids
 from geocloak.llm.embedding_dedup import embedding_groups
 from geocloak.llm.html_extraction import declared_main_text, extract_main_text, fit_extractor, training_sample
+from geocloak.llm.importance_resampling import resample
 from geocloak.llm.jaccard_join import jaccard_groups
 from geocloak.llm.labels import is_held_out, quality_model, toxicity_model
 from geocloak.llm.packing import pack_documents
+from geocloak.llm.prefix_trie import PrefixTrie, build_prefix_trie
 from geocloak.llm.secrets import STRONG_KINDS, scan_secrets
 from geocloak.llm.tables import read_corpus_table
 from geocloak.llm.token_counts import count_word_pieces
 from geocloak.llm.top_k import top_k_search
 from geocloak.llm.vocabularies import read_ranks, read_word_pieces, tokenizer_file
+from geocloak.llm.winnowing import fingerprint_documents
 
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.7
@@ -109,6 +113,29 @@ def word_piece_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str
     return count_word_pieces(read_corpus_table(spark, data_dir, "documents"), pieces)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the positions and hashes that winnowing marks in it."""
+    return fingerprint_documents(read_corpus_table(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str, *, seed: int = 42) -> DataFrame:
+    """Per document: how much it resembles the benchmark texts, and its rank among the 5% that are drawn for that."""
+    docs, target = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, seed)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per beginning of a conversation: who shares it, what follows, and how many words the sharing saves."""
+    return prefix_report(build_prefix_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def prefix_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with the digest `ends_sha256` of the conversations that end there."""
+    nodes = trie.nodes().join(digest_of_ids(trie.ends, "node_id", "conv_id"), "node_id", "left")
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256))
+    return nodes.withColumn("ends_sha256", digest).drop("node_id", "parent_id", "sha256")
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -13,7 +13,7 @@ from tests.llm.made_up import odd_documents, prose
 
 @pytest.fixture(scope="module")
 def made_up_dir(tmp_path_factory) -> str:
-    """Made-up texts with a chain of near copies, and made-up vectors with ties and unusable rows."""
+    """Made-up texts with a chain of near copies, vectors with ties and unusable rows, and chat turns with ties."""
     folder, draw, words = tmp_path_factory.mktemp("corpus"), random.Random(0), prose(1, 200).split()
     ids, texts = zip(*odd_documents(*(" ".join(words[start : start + 100]) for start in (0, 10, 20, 30, 60))))
     pq.write_table(pa.table({"doc_id": ids, "text": texts}), folder / "documents.parquet")
@@ -23,11 +23,18 @@ def made_up_dir(tmp_path_factory) -> str:
     ids, components = zip(*vectors)
     embedding = pa.array(components, pa.list_(pa.float32()))
     pq.write_table(pa.table({"vec_id": ids, "embedding": embedding}), folder / "embeddings.parquet")
+
+    pq.write_table(pa.table({"text": [prose(2, 300), None]}), folder / "benchmark.parquet")
+    choices = {"conv_id": range(40), "turn": [None, 0, 1, 2], "role": ["user", None], "text": ["a b", "", None]}
+    turns = pa.table({name: draw.choices(values, k=150) for name, values in choices.items()})
+    pq.write_table(turns, folder / "conversations.parquet")
     return str(folder)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "made_up_dir"])
-@pytest.mark.parametrize("job", [jobs.best_inner_products, jobs.text_near_duplicates])
+@pytest.mark.parametrize(
+    "job", [jobs.best_inner_products, jobs.text_near_duplicates, jobs.resampled_documents, jobs.conversation_prefixes]
+)
 def test_a_job_equals_its_sql(spark, request, job, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), run_sql(sql_for(job), data_dir))
