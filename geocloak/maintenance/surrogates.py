@@ -52,6 +52,5 @@ class PublishedSurrogates:
     def _draw(self, pois: DataFrame) -> DataFrame:
         sums = (F.sum(F.shiftright(random_long(name, 0, "id", "x", "y"), 40)).alias(name) for name in _HASHES)
         places = Places(pois, group_by_place(pois, *sums))
-        anchors = anonymity.nearest_distinct_poi(self._users, places)
-        drawn = anonymity.draw_surrogates(anchors, places, self._k, self._seed, sums=_HASHES)
+        drawn = anonymity.assign_surrogates(self._users, places, self._k, self._seed, sums=_HASHES)
         return anonymity.surrogate_lookup(drawn, "surrogate_id", f"array({', '.join(_HASHES)}) AS fingerprint")

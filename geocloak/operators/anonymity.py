@@ -11,7 +11,7 @@ Users are a point table, and their extra columns pass through every step.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import Literal
 
@@ -23,14 +23,15 @@ from geocloak.functions.randomness import random_long
 from geocloak.operators.places import Places
 from geocloak.sources.scratch import materialize
 from geocloak.spatial.index import PointIndex
-from geocloak.spatial.merge import until_gathered, winning_draw, with_empty_parts
+from geocloak.spatial.merge import DRAWN, add_up, until_gathered, with_empty_parts
+from geocloak.spatial.reports import PLACE, NearestElsewhere, NearestWithSquare, Sums
+from geocloak.spatial.search import Found
 from geocloak.spatial.shapes import PuncturedBalls, Squares
 
 Colocated = Literal["skip", "drop"]
 
 # The columns that fix a square exactly. Its rounded bounds are only for display.
 SQUARE = ("cx", "cy", "d2", "rounds")
-PLACE = ("id", "x", "y", "weight")
 
 
 def require_reachable_k(k: int, pois: Places) -> None:
@@ -48,30 +49,9 @@ def nearest_distinct_poi(
     passes over any number of them. With "drop", a user who stands on more than one POI gets no row.
     Neither does a user for whom no POI lies elsewhere.
     """
-    if colocated not in ("skip", "drop"):
-        raise ValueError(f"colocated must be 'skip' or 'drop', not {colocated!r}")
-    found = Places.of(pois).index.pairs(
-        users.withColumn("need", F.lit(1)), PuncturedBalls, users.columns, ("id", "x", "y", "weight")
-    )
-    # A tile finds a row or two per user, which is not worth aggregating before the shuffle.
-    anchors = (
-        found.repartition("id")
-        .groupBy(*users.columns)
-        .agg(
-            F.expr("min(struct(grade, point_id, point_x, point_y)) FILTER (WHERE grade > 0) AS best"),
-            F.expr("sum(if(point_x = x AND point_y = y, point_weight, 0)) AS n_at_position"),
-        )
-        .where("best IS NOT NULL")
-        .selectExpr(
-            *users.columns,
-            "best.point_id AS anchor_id",
-            "best.point_x AS cx",
-            "best.point_y AS cy",
-            "best.grade AS d2",
-            "n_at_position",
-        )
-    )
-    return anchors.where("n_at_position <= 1") if colocated == "drop" else anchors
+    probes = users.withColumn("need", F.lit(1))
+    found = Places.of(pois).index.search(probes, PuncturedBalls, users.columns, NearestElsewhere())
+    return _anchors(found.merged(partial(_nearest_part, keep=users.columns)), users.columns, colocated)
 
 
 def anchor_coordinates(pairs: DataFrame) -> DataFrame:
@@ -126,15 +106,13 @@ def k_anonymous_squares(
 
     The squares of one user share a centre, so a single search tells when each POI enters: no loop.
     """
-    pois = Places.of(pois)
-    index = pois.index.with_columns(**{name: F.col("weight") * sums[name] for name in sums})
-    return _grow(_reachable(anchors, k, pois.n_points), index, k, sums=tuple(sums))
+    index = _with_sums(Places.of(pois).index, sums)
+    return _grow(_reachable(anchors, k, index.weight), index.search, k, Sums(("weight", *sums)))
 
 
 def squares_for(users: DataFrame, pois: DataFrame | Places, k: int | str, **sums: Column) -> DataFrame:
     """The first two steps: every user with their anchor and final square."""
-    pois = Places.of(pois)
-    return k_anonymous_squares(nearest_distinct_poi(users, pois), pois, k, **sums)
+    return _cloak(users, _with_sums(Places.of(pois).index, sums), k, Sums(("weight", *sums)))
 
 
 def grow_squares_until(
@@ -144,7 +122,7 @@ def grow_squares_until(
     pois = Places.of(pois)
     squares = _reachable(anchors, k, pois.n_points)
     return (
-        _grow(squares, pois.index, k, limit=F.greatest(last_round - F.col("rounds"), F.lit(0.0)))
+        _grow(squares, pois.index.search, k, limit=F.greatest(last_round - F.col("rounds"), F.lit(0.0)))
         .withColumn("satisfied", F.col("n_candidates") >= as_column(k))
         .withColumn("rounds", F.expr(f"if(satisfied, rounds, greatest(rounds, {last_round:d}))"))
     )
@@ -153,7 +131,7 @@ def grow_squares_until(
 def distinct_place_squares(anchors: DataFrame, pois: DataFrame | Places, k: int) -> DataFrame:
     """Grows squares until they hold `k` different locations. Adds `rounds`, `n_places`, `n_points`."""
     index = Places.of(pois).index.with_columns(n_points=F.col("weight"), weight=F.expr("1L"))
-    grown = _grow(_reachable(anchors, k, index.rows), index, k, sums=("n_points",))
+    grown = _grow(_reachable(anchors, k, index.rows), index.search, k, Sums(("weight", "n_points")))
     return grown.withColumnRenamed("n_candidates", "n_places")
 
 
@@ -187,39 +165,26 @@ def anonymity_sets(squares: DataFrame, pois: DataFrame | Places) -> DataFrame:
     return found.selectExpr("id AS user_id", "point_id AS poi_id", "point_x AS x", "point_y AS y")
 
 
-def draw_surrogates(
-    anchors: DataFrame,
+def assign_surrogates(
+    users: DataFrame,
     pois: DataFrame | Places,
     k: int | str,
     seed: int,
+    colocated: Colocated = "skip",
     boundary: Boundary = "exclude",
-    sums: tuple[str, ...] = (),
+    sums: Sequence[str] = (),
 ) -> DataFrame:
-    """Like `k_anonymous_squares`, and adds `surrogate_id`, `surrogate_x` and `surrogate_y`.
+    """All three steps: every user with their anchor, their square, `surrogate_id`, `surrogate_x` and `surrogate_y`.
 
-    The draw is made during the search, without listing the candidates. It follows from the seed, the
-    user's id, k and the candidates alone. Keep the seed secret: whoever knows it can replay the draws.
+    The draw descends a fixed quadtree by counts during the search, without listing the candidates. It follows from
+    the seed, the user's id, k and the candidates alone. Keep the seed secret: whoever knows it can replay the draws.
     `sums` names further columns of the places to add up over the candidates.
     """
-    pois = Places.of(pois)
-    ticket = random_long("surrogate", seed, "id", as_column(k))
-    drawn = _grow(_reachable(anchors, k, pois.n_points), pois.index, k, boundary, sums, ticket=ticket)
+    pois, ticket = Places.of(pois), random_long("surrogate", seed, "id", as_column(k))
+    drawn = _cloak(users, pois.index, k, Sums(("weight", *sums), draws=True), colocated, boundary, ticket=ticket)
     return pois.pick(drawn).withColumnsRenamed({f"point_{c}": f"surrogate_{c}" for c in ("id", "x", "y")})
 
 
-def assign_surrogates(
-    users: DataFrame,
-    pois: DataFrame | Places,
-    k: int | str,
-    seed: int,
-    colocated: Colocated = "skip",
-    boundary: Boundary = "exclude",
-) -> DataFrame:
-    """All three steps: every user with their anchor, square and surrogate."""
-    pois = Places.of(pois)
-    return draw_surrogates(nearest_distinct_poi(users, pois, colocated), pois, k, seed, boundary)
-
-
 def surrogate_lookup(surrogates: DataFrame, *columns: str) -> DataFrame:
     """The point table of the users at their surrogates, with the extra `columns`."""
     return surrogates.selectExpr("id", "surrogate_x AS x", "surrogate_y AS y", *columns)
@@ -230,35 +195,74 @@ def _as_they_are(squares: DataFrame) -> DataFrame:
     return squares.withColumn("limit", F.lit(0.0))
 
 
-def _reachable(anchors: DataFrame, k: int | str, available: int) -> DataFrame:
-    """The starting squares of those users for whom there are enough POIs."""
+def _with_sums(index: PointIndex, sums: dict[str, Column]) -> PointIndex:
+    return index.with_columns(**{name: F.col("weight") * value for name, value in sums.items()})
+
+
+def _reachable(users: DataFrame, k: int | str, available: int) -> DataFrame:
+    """Those users for whom there are enough POIs."""
     if isinstance(k, int) and k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    squares = anchors if "rounds" in anchors.columns else anchors.withColumn("rounds", F.lit(0))
-    return squares.where(as_column(k).between(1, available))
+    return users.where(f"{k} BETWEEN 1 AND {available:d}")
+
+
+def _nearest_part(parts: DataFrame, keep: Sequence[str], more: Sequence[str] = ()) -> DataFrame:
+    """Each user's nearest place among those of several tiles, with `more` of its columns."""
+    nearest = ", ".join(["grade", "point_id", "point_x", "point_y", *more])
+    best = F.expr(f"min(struct({nearest})) FILTER (WHERE grade > 0) AS best")
+    totals = parts.groupBy(*keep).agg(best, F.expr("sum(weight_here) AS weight_here"))
+    return totals.selectExpr(*keep, "best.*", "weight_here")
+
+
+def _anchors(nearest: DataFrame, keep: Sequence[str], colocated: Colocated, *more: str) -> DataFrame:
+    if colocated not in ("skip", "drop"):
+        raise ValueError(f"colocated must be 'skip' or 'drop', not {colocated!r}")
+    anchor = ("point_id AS anchor_id", "point_x AS cx", "point_y AS cy", "grade AS d2", "weight_here AS n_at_position")
+    usable = nearest.where("grade > 0 AND weight_here <= 1" if colocated == "drop" else "grade > 0")
+    return usable.selectExpr(*keep, *anchor, *more)
+
+
+def _cloak(
+    users: DataFrame,
+    index: PointIndex,
+    k: int | str,
+    sums: Sums,
+    colocated: Colocated = "skip",
+    boundary: Boundary = "exclude",
+    **ticket: Column,
+) -> DataFrame:
+    """Anchors and final squares. One visit to the home tile does both, unless either reaches its border."""
+    keep, report = users.columns, NearestWithSquare(partial(Squares, with_edges=includes_edges(boundary)), sums)
+    probes = _reachable(users, k, index.weight).withColumns({"need": F.lit(1), "level": as_column(k), **ticket})
+    parts, settled = index.search(probes, PuncturedBalls, keep, report)
+    square = (f"square.{name}" for name in ("grade", *sums.columns, *DRAWN * sums.draws))
+    inland = _with_final_rounds(_anchors(settled.where("is_finished"), keep, colocated, "0 AS rounds", *square))
+    if parts is None:
+        return inland
+
+    unfinished = Found(parts, settled.where("NOT is_finished"))
+    nearest = unfinished.merged(partial(_nearest_part, keep=keep, more=["square_limit"]))
+    border = _anchors(nearest, keep, colocated, "square_limit")
+    border = _grow(border, index.search_at_once, k, sums, boundary, limit=F.col("square_limit"), **ticket)
+    return inland.unionByName(border.drop("square_limit"))
 
 
 def _grow(
     squares: DataFrame,
-    index: PointIndex,
+    search: Callable[..., Found],
     k: int | str,
+    sums: Sums = Sums(),
     boundary: Boundary = "exclude",
-    sums: tuple[str, ...] = (),
     **probe_columns: Column,
 ) -> DataFrame:
     """Counts what each further doubling adds, and sums up to the first that reaches `k`."""
-    probes = squares.withColumns({"need": as_column(k), **probe_columns})
-    shape = partial(Squares, with_edges=includes_edges(boundary))
-    parts = index.totals(probes, shape, squares.columns, ("weight", *sums))
-    return (
-        until_gathered(parts, ["id", k] if isinstance(k, str) else ["id"], k)
-        .groupBy(*squares.columns)
-        .agg(
-            F.max("grade").alias("grade"),
-            F.sum("weight").alias("n_candidates"),
-            *(F.sum(name).alias(name) for name in sums),
-            *(winning_draw() if "ticket" in probe_columns else ()),
-        )
-        .withColumn("rounds", F.expr("rounds + grade"))
-        .drop("grade")
-    )
+    squares = squares if "rounds" in squares.columns else squares.selectExpr("*", "0 AS rounds")
+    probes, key = squares.withColumns({"need": as_column(k), **probe_columns}), ["id", *[k] * isinstance(k, str)]
+    found = search(probes, partial(Squares, with_edges=includes_edges(boundary)), squares.columns, sums)
+    grown = found.merged(lambda parts: add_up(until_gathered(parts, key, k), squares.columns, sums.columns))
+    return _with_final_rounds(grown)
+
+
+def _with_final_rounds(grown: DataFrame) -> DataFrame:
+    changed = {"rounds": "rounds + grade AS rounds", "weight": "weight AS n_candidates"}
+    return grown.selectExpr(*(changed.get(name, name) for name in grown.columns if name != "grade"))

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from geocloak.functions.geometry import great_circle_km, squared_distance, unit_vector
 from geocloak.operators.ordering import first_per_group
 from geocloak.operators.places import Places
+from geocloak.sources.regions import RegionStore
 from geocloak.sources.scratch import materialize
 from geocloak.spatial.index import PointIndex
+from geocloak.spatial.reports import Nearest
 from geocloak.spatial.shapes import Balls, ChebyshevBalls
 from geocloak.spatial.tiling import MIN_SAMPLE_PER_TILE
 
@@ -27,12 +29,13 @@ _LAYER_GAP = 2.0**100
 
 def knn_join(
     queries: DataFrame,
-    targets: DataFrame,
+    targets: DataFrame | Places,
     k: int,
     metric: Metric = "euclidean",
     ties: Ties = "id",
     include_self: bool = True,
     within: str | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """The exact `k` nearest targets of every query point, or all if there are fewer.
 
@@ -47,33 +50,25 @@ def knn_join(
         include_self: whether the target with the query's own id is eligible.
         within: an integer column of both tables. Only rows that agree in it are neighbours, so many
             independent searches, such as one per day, run as a single job.
+        parts: the number of tasks that search a point table. By default it follows the work.
     """
     _check(k, ties)
     if metric not in _SHAPES:
         raise ValueError(f"metric must be one of {sorted(_SHAPES)}, not {metric!r}")
-    if ties == "all" and (within or metric == "great_circle" or _extras(targets)):
-        raise ValueError("ties='all' needs a planar metric and targets with only id, x and y")
-
-    need = k if include_self else k + 1
-    if ties == "id":
-        found = _candidates(queries, targets, need, metric, within)
-    else:
-        places = Places(targets)
-        expanded = places.expand(nearest_places(queries, places, need, metric))
-        found = _name_targets(expanded.drop("point_weight"))
-    found = found.selectExpr("*", "sqrt(d2) AS distance")
+    if ties == "id" and isinstance(targets, DataFrame):
+        return _nearest_points(queries, targets, k, metric, include_self, within, parts)
+    if within or metric == "great_circle" or (isinstance(targets, DataFrame) and _extras(targets)):
+        raise ValueError("ties='all' and `Places` need a planar metric and targets with only id, x and y")
+
+    places, need = targets if isinstance(targets, Places) else Places(targets, parts=parts), k + (not include_self)
+    expanded = places.expand(nearest_places(queries, places, need, metric), at_most=need if ties == "id" else None)
+    found = _name_targets(expanded.drop("point_weight")).selectExpr("*", "sqrt(d2) AS distance")
     if ties == "all" and include_self:
         return found
-
-    by_query = Window.partitionBy("query_id", *_extras(queries))
-    if ties == "id":
-        rank = F.row_number().over(by_query.orderBy("d2", "target_id"))
-    else:
-        rank = F.rank().over(by_query.orderBy("d2"))
     eligible = found if include_self else found.where("query_id != target_id")
-    # The tiles have cut their lists already. Shuffling first spares Spark's attempt to do so again,
-    # and lets later steps group by the query without another shuffle.
-    return eligible.repartition("query_id").withColumn("rank", rank).where(f"rank <= {k:d}")
+    by_query = Window.partitionBy("query_id", *_extras(queries))
+    rank = F.rank().over(by_query.orderBy("d2", "target_id") if ties == "id" else by_query.orderBy("d2"))
+    return eligible.withColumn("rank", rank).where(f"rank <= {k:d}")
 
 
 def nearest_places(queries: DataFrame, places: Places, k: int, metric: Metric = "euclidean") -> DataFrame:
@@ -94,14 +89,25 @@ def nearest_places(queries: DataFrame, places: Places, k: int, metric: Metric =
 
 
 def knn_self_join(
-    points: DataFrame, k: int, include_self: bool = True, ties: Ties = "id", within: str | None = None
+    points: DataFrame,
+    k: int,
+    include_self: bool = True,
+    ties: Ties = "id",
+    within: str | None = None,
+    parts: int | None = None,
 ) -> DataFrame:
     """The neighbour table of a set of points, followed by the extra columns of `user_id`.
 
     A point is its own neighbour, at distance 0, unless `include_self` is false.
+
+    Each point travels once, to its tile, as both query and target. Tiles then exchange only their borders: the
+    points whose k-th distance crosses one, and the rim of points that can be a neighbour from outside.
     """
+    _check(k, ties)
+    if ties == "id":
+        return _among_themselves(points, k, include_self, within, parts)
     targets = points.select("id", "x", "y", *_listed(within))
-    found = knn_join(points, targets, k, ties=ties, include_self=include_self, within=within)
+    found = knn_join(points, targets, k, ties=ties, include_self=include_self, within=within, parts=parts)
     return as_neighbors(found, *_extras(points))
 
 
@@ -113,13 +119,11 @@ def approximate_self_join(points: DataFrame, k: int) -> DataFrame:
     small for full lists get the exact search.
     """
     _check(k, "id")
-    index = PointIndex(points.select("id", "x", "y"))
-    found = index.nearest_in_tile(k).selectExpr(
-        "id AS user_id", "rank", "point_id AS nearest_neighbor_id", "sqrt(grade) AS distance"
-    )
+    everyone = materialize(points.select("id", "x", "y"))
+    found = _among_themselves(everyone, k, exact=False)
     if k <= MIN_SAMPLE_PER_TILE:
         return found
-    found, everyone = materialize(found), index.points.drop("weight")
+    found = materialize(found)
     full = found.where(F.col("rank") == k).select("user_id")
     short = everyone.join(full.toDF("id"), "id", "left_anti")
     return found.join(full, "user_id", "left_semi").unionByName(as_neighbors(knn_join(short, everyone, k)))
@@ -159,9 +163,13 @@ def within_reach(queries: DataFrame, targets: DataFrame) -> DataFrame:
     return found.where("sqrt(grade) <= reach").select("id").distinct()
 
 
-def knn_query(points: DataFrame, x: float, y: float, k: int, ties: Ties = "id") -> DataFrame:
-    """The `k` points nearest to one location, with `distance` and `rank`. It needs no index."""
+def knn_query(points: DataFrame | RegionStore, x: float, y: float, k: int, ties: Ties = "id") -> DataFrame:
+    """The `k` points nearest to one location, with `distance` and `rank`.
+
+    A table is scanned without an index. Of a store, only the tiles that are no farther than the k-th point are read.
+    """
     _check(k, ties)
+    points = points.read_nearest(x, y, k) if isinstance(points, RegionStore) else points
     measured = points.withColumn("d2", squared_distance("x", "y", float(x), float(y)))
     # From here on there are at most k rows.
     nearest = measured.orderBy("d2", "id").limit(k)
@@ -177,32 +185,67 @@ def drop_zero_distance(pairs: DataFrame) -> DataFrame:
     return pairs.where("d2 > 0")
 
 
-def _candidates(
-    queries: DataFrame, targets: DataFrame, k: int, metric: Metric, within: str | None
+def _nearest_points(
+    queries: DataFrame,
+    targets: DataFrame,
+    k: int,
+    metric: Metric,
+    include_self: bool,
+    within: str | None,
+    parts: int | None,
 ) -> DataFrame:
-    """The k nearest targets in every tile that a query reaches."""
-    keep = ["query_id", *_extras(queries)]
-    probe_columns = {"query_id": F.col("id"), "need": F.lit(k)}
-    axes: dict[str, Column] = {"x": F.col("x"), "y": F.col("y")}
+    axes, need, key = _axes(metric, within), k + (not include_self), ["id", *_extras(queries)]
+    extras = {name: f"target_{name}" for name in _extras(targets) if name != within}
+    index = PointIndex(targets.withColumns(axes).withColumnsRenamed(extras), list(axes), copies=need, parts=parts)
+    probes, shape = queries.withColumns(axes | _wishes(need, within)), partial(_SHAPES[metric], centre=list(axes))
+    report = Nearest(k, ["id", "x", "y", *extras.values()], not include_self, metric == "euclidean" and not within)
+    if metric == "great_circle":
+        km = great_circle_km("x", "y", "point_x", "point_y")
+        found = index.search(probes, shape, [*key, "x", "y"], report).merged()
+        ranked = _ranked(found.withColumn("grade", km * km).drop("x", "y"), key, k)
+    else:
+        ranked = index.search(probes, shape, key, report).merged(partial(_ranked, key=key, k=k))
+    named = _name_targets(ranked.withColumnRenamed("id", "query_id"))
+    return named.selectExpr("* EXCEPT (rank)", "sqrt(d2) AS distance", "rank")
+
+
+def _among_themselves(
+    points: DataFrame,
+    k: int,
+    include_self: bool = True,
+    within: str | None = None,
+    parts: int | None = None,
+    exact: bool = True,
+) -> DataFrame:
+    axes, need = _axes("euclidean", within), k + (not include_self)
+    own = [F.col(name).alias(f"own_{name}") for name in _extras(points)]
+    asking = points.select("id", *own, *(value.alias(name) for name, value in (axes | _wishes(need, within)).items()))
+    key, report = asking.columns[: 1 + len(own)], Nearest(k, ["id"], not include_self, has_rim=not within)
+    index = PointIndex(asking, list(axes), copies=need, parts=parts)
+    found = index.search_from_points(partial(Balls, centre=list(axes)), key, report, exact)
+    return found.merged(partial(_ranked, key=key, k=k)).selectExpr(
+        "id AS user_id",
+        "rank",
+        "point_id AS nearest_neighbor_id",
+        "sqrt(grade) AS distance",
+        *(f"own_{name} AS {name}" for name in _extras(points)),
+    )
+
+
+def _axes(metric: Metric, within: str | None) -> dict[str, Column]:
+    axes = {"x": F.col("x"), "y": F.col("y")}
     if metric == "great_circle":
         axes = dict(zip(("sphere_x", "sphere_y", "sphere_z"), unit_vector("x", "y")))
-        probe_columns |= {"query_x": F.col("x"), "query_y": F.col("y")}
-        keep += ["query_x", "query_y"]
-    if within:
-        axes["layer_axis"] = F.col(within) * _LAYER_GAP
-        probe_columns["limit"] = F.lit((_LAYER_GAP / 4) ** 2)
-
-    # Of the targets at one location, only the k lowest ids can be anyone's neighbours.
-    eligible = first_per_group(targets, ["x", "y", *_listed(within)], ["id"], k).drop("rank")
-    extras = {name: f"target_{name}" for name in _extras(targets) if name != within}
-    index = PointIndex(eligible.withColumns(axes).withColumnsRenamed(extras), list(axes))
-    probes = queries.withColumns(probe_columns | axes).drop("id")
-    shape = partial(_SHAPES[metric], centre=list(axes))
-    found = _name_targets(index.pairs(probes, shape, keep, ["id", "x", "y", *extras.values()]))
-    if metric != "great_circle":
-        return found
-    measured = found.withColumn("km", great_circle_km("query_x", "query_y", "x", "y"))
-    return measured.selectExpr("* EXCEPT (query_x, query_y, km, d2)", "km * km AS d2")
+    return axes | ({"layer_axis": F.col(within) * _LAYER_GAP} if within else {})
+
+
+def _wishes(need: int, within: str | None) -> dict[str, Column]:
+    return {"need": F.lit(need)} | ({"limit": F.lit((_LAYER_GAP / 4) ** 2)} if within else {})
+
+
+def _ranked(parts: DataFrame, key: list[str], k: int) -> DataFrame:
+    # The tiles have cut their lists already. Shuffling first spares Spark's attempt to do so again.
+    return first_per_group(parts.repartition("id"), key, ["grade", "point_id"], k)
 
 
 def _name_targets(found: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geocloak.operators.ordering import first_per_group
 from geocloak.operators.skew import HotKeys, salted_join
 from geocloak.sources.scratch import is_stored, materialize
 from geocloak.spatial.index import PointIndex
@@ -30,12 +31,14 @@ class Places:
 
     Operators that search POIs take either a point table or its `Places`. Pass the latter to share
     one index among several calls. `points` is read again whenever single ids are asked for, so
-    materialize it first if it is costly. `grouped` may give `group_by_place(points)` with further columns.
+    materialize it first if it is costly. `grouped` may give `group_by_place(points)` with further columns, or its
+    index. `parts` fixes the number of tasks of every search.
     """
 
-    def __init__(self, points: DataFrame, grouped: DataFrame | None = None):
+    def __init__(self, points: DataFrame, grouped: DataFrame | PointIndex | None = None, parts: int | None = None):
         self.points = points.select("id", "x", "y")
-        self.index = PointIndex(group_by_place(points) if grouped is None else grouped)
+        grouped = group_by_place(points) if grouped is None else grouped
+        self.index = grouped if isinstance(grouped, PointIndex) else PointIndex(grouped, distinct=True, parts=parts)
 
     @classmethod
     def of(cls, points: DataFrame | Places) -> Places:
@@ -45,23 +48,29 @@ class Places:
     def n_points(self) -> int:
         return self.index.weight
 
-    def expand(self, found: DataFrame) -> DataFrame:
+    def expand(self, found: DataFrame, at_most: int | None = None) -> DataFrame:
         """Repeats each row for every point of the place `point_id`, which becomes that point's id.
 
-        `found` also needs the place's `point_weight`.
+        `found` also needs the place's `point_weight`. `at_most` asks for only that many of a place's lowest ids.
         """
         if self.index.max_weight <= 1:
             return found
+        found, members = self._shared_points(found)
+        if at_most:
+            lowest = first_per_group(members, ["point_id"], ["member_id"], at_most)
+            asking = found.selectExpr("*", f"explode(sequence(1, int(least(point_weight, {at_most:d})))) AS copy")
+            return self._identify(asking, lowest.withColumnRenamed("rank", "copy"), "copy")
         last_bucket = f"(point_weight - 1) div {LISTING_BUCKET_POINTS}"
         asking = found.selectExpr("*", f"explode(sequence(0, {last_bucket})) AS bucket")
         fan_out = _LISTING_FAN_OUT if self.index.max_weight > 8 * LISTING_BUCKET_POINTS else 1
-        return self._identify(asking, self._members(LISTING_BUCKET_POINTS), "bucket", fan_out)
+        return self._identify(asking, _in_buckets(members, LISTING_BUCKET_POINTS), "bucket", fan_out)
 
     def pick(self, drawn: DataFrame) -> DataFrame:
         """Replaces the place `point_id` with the id of its point number `slot`, below its `point_weight`."""
         if self.index.max_weight <= 1:
             return drawn.drop("slot", "point_weight")
-        members = self._members(BUCKET_POINTS)
+        drawn, members = self._shared_points(drawn)
+        members = _in_buckets(members, BUCKET_POINTS)
         in_bucket = Window.partitionBy("point_id", "bucket").orderBy("member_id")
         numbered = members.withColumn("slot", F.row_number().over(in_bucket) - 1)
         if self.index.max_weight > BUCKET_POINTS:
@@ -70,7 +79,7 @@ class Places:
             starts = sizes.select("point_id", "bucket", (earlier - F.col("count")).alias("start"))
             numbered = numbered.join(starts, ["point_id", "bucket"])
             numbered = numbered.withColumn("slot", F.expr("start + slot"))
-        if not self._members_are_few:
+        if not (self._members_are_few or is_stored(drawn)):
             # Lone and shared places then go separate ways, and the search behind the draws should run once.
             drawn = materialize(drawn)
         return self._identify(drawn, numbered, "slot").drop("point_weight")
@@ -80,13 +89,11 @@ class Places:
         """A shared place has at most two points for each one that it has in surplus."""
         return 2 * (self.index.weight - self.index.rows) <= MAX_BROADCAST_POINTS
 
-    def _members(self, bucket_points: int) -> DataFrame:
-        """The points of the shared places only, each in a `bucket` of its place."""
+    def _shared_points(self, asking: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that ask for places, and the `member_id`s of at least the shared ones, by `point_id`."""
         shared = self.index.points.where("weight > 1").withColumnRenamed("id", "point_id")
         join = salted_join if self.index.max_weight > BUCKET_POINTS else DataFrame.join
-        members = join(self.points.withColumnRenamed("id", "member_id"), shared, ["x", "y"])
-        buckets = f"(weight - 1) div {bucket_points} + 1"
-        return members.selectExpr("*", f"pmod(xxhash64(member_id), {buckets}) AS bucket")
+        return asking, join(self.points.withColumnRenamed("id", "member_id"), shared, ["x", "y"])
 
     def _identify(self, rows: DataFrame, members: DataFrame, part: str, fan_out: int = 1) -> DataFrame:
         """A lone point's rows carry its id already, and are never shuffled.
@@ -103,3 +110,7 @@ class Places:
             joined = HotKeys(shared, key, fan_out).join(shared, members)
             joined = joined.unionByName(rows.where("point_weight = 1"), allowMissingColumns=True)
         return joined.withColumn("point_id", F.coalesce("member_id", "point_id")).drop(part, "member_id")
+
+
+def _in_buckets(members: DataFrame, bucket_points: int) -> DataFrame:
+    return members.selectExpr("*", f"pmod(xxhash64(member_id), (weight - 1) div {bucket_points} + 1) AS bucket")

@@ -11,34 +11,46 @@ from geocloak.functions.geometry import Boundary, Box, in_box, includes_edges
 from geocloak.functions.randomness import random_long
 from geocloak.operators.geometry import pad_boxes
 from geocloak.operators.places import Places
+from geocloak.sources.regions import RegionStore
 from geocloak.spatial.index import PointIndex
-from geocloak.spatial.merge import until_gathered, winning_draw, with_empty_parts
+from geocloak.spatial.merge import add_up, until_gathered, with_empty_parts
+from geocloak.spatial.reports import PLACE, Sums
+from geocloak.spatial.search import PointScan
 from geocloak.spatial.shapes import ClosedRectangles, Discs, Rectangles
 
 
-def range_query(points: DataFrame, box: Box, boundary: Boundary) -> DataFrame:
+def range_query(points: DataFrame | RegionStore, box: Box, boundary: Boundary) -> DataFrame:
     """The points inside one rectangle. `boundary` tells whether its edges belong to it."""
+    points = points.read_box(box).drop("region") if isinstance(points, RegionStore) else points
     return points.where(in_box("x", "y", box, boundary))
 
 
-def range_count(points: DataFrame, box: Box) -> DataFrame:
-    """One row with the number of points in a rectangle: `n_with_edges` and `n_inside`."""
+def range_count(points: DataFrame | RegionStore, box: Box) -> DataFrame:
+    """One row with the number of points in a rectangle: `n_with_edges` and `n_inside`.
+
+    Of a store, only the tiles on the rectangle's edge are read. It knows the counts of those inside.
+    """
+    points, n_covered = points.read_edge(box) if isinstance(points, RegionStore) else (points, 0)
     return range_query(points, box, "include").agg(
-        F.count("*").alias("n_with_edges"),
-        F.count_if(in_box("x", "y", box, "exclude")).alias("n_inside"),
+        (F.count("*") + n_covered).alias("n_with_edges"),
+        (F.count_if(in_box("x", "y", box, "exclude")) + n_covered).alias("n_inside"),
     )
 
 
-def containment_join(boxes: DataFrame, points: DataFrame, boundary: Boundary = "exclude") -> DataFrame:
+def containment_join(boxes: DataFrame, points: DataFrame | Places, boundary: Boundary = "exclude") -> DataFrame:
     """Pairs every box with every point inside it: `box_id` and the point's columns."""
-    shape = ClosedRectangles if includes_edges(boundary) else Rectangles
-    found = PointIndex(points).pairs(_bounds(boxes), shape, ["box_id"], points.columns)
+    boxes, shape = _bounds(boxes), ClosedRectangles if includes_edges(boundary) else Rectangles
+    if isinstance(points, Places):
+        found, points = points.expand(points.index.pairs(boxes, shape, ["box_id"], PLACE)), points.points
+    else:
+        found = (_scan_for(boxes, points) or PointIndex(points)).pairs(boxes, shape, ["box_id"], points.columns)
     return found.selectExpr("box_id", *(f"point_{name} AS {name}" for name in points.columns))
 
 
 def count_in_boxes(boxes: DataFrame, points: DataFrame | Places) -> DataFrame:
     """For every `box_id`, even an empty one: `n_points` strictly inside, and `n_with_edges`."""
-    parts = Places.of(points).index.totals(_bounds(boxes), ClosedRectangles, ["box_id"])
+    scan = isinstance(points, DataFrame) and _scan_for(_bounds(boxes), points.select("id", "x", "y"))
+    parts = (scan or Places.of(points).index).totals(_bounds(boxes), ClosedRectangles, ["box_id"])
     return (
         with_empty_parts(parts, boxes.select("box_id"))
         .groupBy("box_id")
@@ -129,15 +141,18 @@ def random_point_per_box(boxes: DataFrame, points: DataFrame | Places, seed: int
     """Draws one of the `n_points` strictly inside each box, uniformly, as `id`, `x` and `y`."""
     places = Places.of(points)
     probes = _bounds(boxes).withColumn("ticket", random_long("box", seed, "box_id"))
-    drawn = (
-        places.index.totals(probes, Rectangles, ["box_id"])
-        .groupBy("box_id")
-        .agg(F.sum("weight").alias("n_points"), *winning_draw())
-    )
+    drawn = add_up(places.index.search(probes, Rectangles, ["box_id"], Sums(draws=True)).merged(), ["box_id"])
     return places.pick(drawn).selectExpr(
-        "box_id", "n_points", "point_id AS id", "point_x AS x", "point_y AS y"
+        "box_id", "weight AS n_points", "point_id AS id", "point_x AS x", "point_y AS y"
     )
 
 
+def _scan_for(boxes: DataFrame, points: DataFrame) -> PointScan | None:
+    """A scan of the points around the boxes, if those are few enough to be sent to every task."""
+    hull = (F.expr(f"{name[:3]}({name})") for name in Box())
+    n_boxes, *hull = boxes.agg(F.count("*"), *hull).collect()[0]
+    return PointScan(range_query(points, Box(*hull), "include")) if PointScan.suits(n_boxes) else None
+
+
 def _bounds(boxes: DataFrame) -> DataFrame:
     return boxes.select("box_id", *Box())

@@ -142,7 +142,7 @@ def store_nodes_by_region(
 ) -> DataFrame:
     """Stores the nodes in `parts` balanced map regions, at `<output>/points` with `<output>/manifest`."""
     store = RegionStore(spark, output_folder(spark, output))
-    store.write(materialize(read_nodes(spark, data_dir)), parts)
+    store.write(read_nodes(spark, data_dir), parts)
     # The manifest has one row per region.
     return store.read().join(F.broadcast(store.manifest()), "region").select("id", "x", "y", "region", "region_size")
 

@@ -40,7 +40,7 @@ class Search:
         u: the highest user id, or None for no limit.
         k: the number of POIs that each anonymity square must hold.
         p: the highest POI id, or None for no limit.
-        parts: the partitions of the loaded nodes and of the shuffles, or None for the session's setting.
+        parts: the tasks of every search and the partitions of the nodes and the shuffles, or None to let the work decide.
         nn: the length of each neighbour list, in which users count themselves.
     """
 
@@ -113,7 +113,7 @@ def run_scored_search(nodes: DataFrame, output: str, search: Search, seed: int)
     with search.partitioning(nodes.sparkSession):
         pois = _load_pois(nodes, search)
         users, surrogates = select_by_id(pois, search.u), _cloak(pois, output, search, seed)
-        private = knn_self_join(surrogates.select("id", "x", "y"), search.nn)
+        private = knn_self_join(surrogates.select("id", "x", "y"), search.nn, parts=search.parts)
         private = write_results(private.select(*PUBLISHED), f"{output}/private_neighbors")
         truth = _publish_truth(users, output, search)
 
@@ -195,7 +195,7 @@ def _load_pois(nodes: DataFrame, search: Search) -> DataFrame:
 
 
 def _cloak(pois: DataFrame, output: str, search: Search, seed: int) -> DataFrame:
-    places = Places(pois)
+    places = Places(pois, parts=search.parts)
     anonymity.require_reachable_k(search.k, places)
     users = select_by_id(pois, search.u)
     drawn = anonymity.assign_surrogates(users, places, search.k, seed, colocated="drop")
@@ -205,13 +205,13 @@ def _cloak(pois: DataFrame, output: str, search: Search, seed: int) -> DataFrame
 
 
 def _publish_private(surrogates: DataFrame, output: str, search: Search) -> DataFrame:
-    neighbors = materialize(knn_self_join(surrogates, search.nn))
+    neighbors = knn_self_join(surrogates, search.nn, parts=search.parts)
     write_results(neighbors.select(*PUBLISHED), f"{output}/private_neighbors")
     return neighbors
 
 
 def _publish_truth(users: DataFrame, output: str, search: Search) -> DataFrame:
-    return write_results(knn_self_join(users, search.nn), f"{output}/true_neighbors")
+    return write_results(knn_self_join(users, search.nn, parts=search.parts), f"{output}/true_neighbors")
 
 
 def _as_columns(numbers: dict[str, int | None]) -> list[Column]:

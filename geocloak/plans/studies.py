@@ -19,7 +19,6 @@ from geocloak.operators import anonymity, evaluation
 from geocloak.operators.areas import join_areas
 from geocloak.operators.geometry import offset_points
 from geocloak.operators.knn import knn_join, knn_self_join
-from geocloak.operators.places import Places
 from geocloak.operators.points import id_thresholds, select_by_id
 from geocloak.operators.sampling import sample_points
 from geocloak.plans.inputs import NN, SEED, K, output_folder, read_nodes, read_pois, read_users
@@ -165,14 +164,13 @@ def precision_by_k_and_nn(
     All levels share one cloaking pass and one search at the greatest length, whose ranks answer the
     shorter ones. The scored surrogates are published at `<output>/surrogates`.
     """
-    pois = Places(read_pois(spark, data_dir))
-    anchors = materialize(anonymity.nearest_distinct_poi(read_users(spark, data_dir), pois))
-    wishes = anchors.select("id", "cx", "cy", "d2", F.explode(F.lit(list(levels))).alias("k"))
-    drawn = anonymity.draw_surrogates(wishes, pois, "k", seed)
+    users = read_users(spark, data_dir)
+    wishes = users.withColumn("k", F.explode(F.lit(list(levels))))
+    drawn = anonymity.assign_surrogates(wishes, read_pois(spark, data_dir), "k", seed)
     drawn = _publish_scored(drawn, output, "k", "n_candidates")
 
     layouts = {f"rank_{k}": drawn.where(F.col("k") == k) for k in levels}
-    ranks = evaluation.neighbor_ranks({"true_rank": anchors, **layouts}, max(lengths))
+    ranks = evaluation.neighbor_ranks({"true_rank": users, **layouts}, max(lengths))
     hits = _unpivot(
         ranks,
         [

@@ -1,67 +1,183 @@
-"""A point table stored in balanced map regions, so that a search opens only the regions that it needs."""
+"""A point table stored by map region, so that a later search opens only the regions that it needs."""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocloak.functions.geometry import Box, in_box
-from geocloak.functions.randomness import random_fraction
-from geocloak.sources.folders import write_once
+from geocloak.functions.geometry import Box, in_box, squared_distance
+from geocloak.functions.literals import array_sql
+from geocloak.operators.places import Places, group_by_place
+from geocloak.operators.skew import salted_join
+from geocloak.sources.folders import complete_folders, write_once
 from geocloak.sources.results import publish, read_results, write_results
+from geocloak.sources.scratch import is_stored, materialize
+from geocloak.spatial.index import measure_points, plan_tiles
+from geocloak.spatial.reports import to_columns
+from geocloak.spatial.shapes import Balls, ClosedRectangles, Shape
+from geocloak.spatial.stored import StoredIndex
+from geocloak.spatial.tasks import Placement
+from geocloak.spatial.tiling import Tiling
 
-# The borders come from a sample of about this many points per region, which balances them to a few percent.
-SAMPLE_PER_REGION = 2048
-MAX_REGIONS = 1024
-
-_SCHEMA = "id bigint, x double, y double, region int"
+# `place_id` is the lowest id at a point's location, and `weight` the number of points there.
+_STORED = "id bigint, x double, y double, place_id bigint, weight bigint, tile int"
+# Readers of the points pass over a folder with this name, and one rename publishes both.
+_CUTS = "_cuts"
 
 
 class RegionStore:
-    """`<path>/points` has one subfolder per `region`, and `<path>/manifest` their sizes and tight bounds."""
+    """`<path>/points` has one subfolder per `region`, and `<path>/manifest` their sizes and tight bounds.
+
+    A region's files are sorted by *tile*, a part that one task can hold. The table of cuts beside them has every
+    tile's exact count and bounds, and is read once. So open the store anew after someone else has replaced it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-
-    def write(self, points: DataFrame, parts: int) -> None:
-        """Replaces the store with at most `parts` regions. `points` is read three times, so save it first."""
-        if not 1 <= parts <= MAX_REGIONS:
-            raise ValueError(f"parts must be from 1 to {MAX_REGIONS}, not {parts}")
-        is_sampled = random_fraction("region", 0, "id") * points.count() < SAMPLE_PER_REGION * parts
-        sample = points.where(is_sampled).select("x", "y").toArrow()
-        region = _region_sql({axis: sample[axis].to_numpy() for axis in "xy"}, range(parts))
-        # A region may be far too large for one task, and rebalancing splits it.
-        placed = points.selectExpr("id", "x", "y", f"{region} AS region").hint("rebalance", "region")
-        publish(self._spark, f"{self._path}/points", write_once(placed).partitionBy("region").parquet)
-
-        bounds = (F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in "xy")
-        manifest = self.read().groupBy("region").agg(F.count("*").alias("region_size"), *bounds)
-        write_results(manifest, f"{self._path}/manifest")
+        self._spark, self._path, self._opened = spark, path, None
+
+    def exists(self) -> bool:
+        return bool(complete_folders(self._spark, f"{self._path}/points/{_CUTS}"))
+
+    def write(self, points: DataFrame, parts: int | None = None) -> None:
+        """Replaces the store with at most `parts` balanced regions.
+
+        Without `parts`, regions are runs of quadtree cells about as large as one tile. Only such a store can draw.
+        """
+        if parts is not None and parts < 1:
+            raise ValueError(f"parts must be at least 1, not {parts}")
+        weighted, totals = measure_points(points.selectExpr("id", "x", "y", "1L AS weight"), ("x", "y"))
+        tiling = plan_tiles(weighted, ("x", "y"), totals, quadtree=not parts, regions=parts or 1)
+        placed = _placed(weighted.drop("weight"), tiling)
+
+        def write_points_and_cuts(folder: str) -> None:
+            write_once(placed).partitionBy("region").parquet(folder)
+            tiles = to_columns(_measure_tiles(self._load(folder, folder)).toArrow())
+            self._opened = tiling.fitted(tiles), int(tiles["max_weight"].max(initial=0))
+            cuts = self._spark.createDataFrame(self.tiling.to_arrow()).withColumn("max_weight", F.lit(self._opened[1]))
+            write_once(cuts.coalesce(1)).parquet(f"{folder}/{_CUTS}")
+
+        publish(self._spark, f"{self._path}/points", write_points_and_cuts)
+        write_results(self._spark.createDataFrame(_manifest(self.tiling)).coalesce(1), f"{self._path}/manifest")
+
+    @property
+    def tiling(self) -> Tiling:
+        return self._open()[0]
 
     def manifest(self) -> DataFrame:
         return read_results(self._spark, f"{self._path}/manifest")
 
+    def places(self, parts: int | None = None) -> Places:
+        """The store as a catalogue for the joins, squares and draws, which read only the tiles that they visit."""
+
+        def read_places(is_wanted: np.ndarray) -> DataFrame:
+            return self.read_tiles(is_wanted).where("id = place_id").select("id", "x", "y", "weight")
+
+        return _StoredPlaces(self, StoredIndex(read_places, *self._open(), parts))
+
     def read(self) -> DataFrame:
-        return self._spark.read.schema(_SCHEMA).parquet(f"{self._path}/points")
+        """All points with their `region`."""
+        return self.read_tiles(np.ones(self.tiling.n_tiles, bool)).select("id", "x", "y", "region")
+
+    def read_tiles(self, is_wanted: np.ndarray) -> DataFrame:
+        """The stored rows of some tiles. No other region is listed or opened, and the reader skips other tiles."""
+        root, boxes = f"{self._path}/points", self.tiling.boxes
+        if is_wanted.all():
+            return self._load(root, root)
+        tiles = np.flatnonzero(is_wanted & (self.tiling.known[boxes] > 0))
+        folders = (f"{root}/region={region}" for region in np.unique(self.tiling.region[boxes[tiles]]))
+        return self._load(root, *folders).where(f"tile IN ({', '.join(map(str, [-1, *tiles]))})")
 
     def read_box(self, box: Box) -> DataFrame:
-        """The points in or on a rectangle. Only the regions whose bounds meet it are opened."""
-        apart = (F.col("max_x") < box.min_x) | (F.col("min_x") > box.max_x)
-        apart |= (F.col("max_y") < box.min_y) | (F.col("min_y") > box.max_y)
-        regions = [row.region for row in self.manifest().where(~apart).collect()]
-        return self.read().where(F.col("region").isin(regions) & in_box("x", "y", box, "include"))
-
-
-def _region_sql(sample: dict[str, np.ndarray], regions: range) -> str:
-    """Halves the sample along its wider axis until each part is one region. A location is never cut."""
-    if len(regions) == 1 or not len(sample["x"]):
-        return str(regions[0])
-    axis, other = sorted(sample, key=lambda name: -np.ptp(sample[name]))
-    order, half = np.lexsort((sample[other], sample[axis])), len(regions) // 2
-    pivot = order[len(order) * half // len(regions)]
-    at, tie = sample[axis][pivot], sample[other][pivot]
-    is_lower = (sample[axis] < at) | ((sample[axis] == at) & (sample[other] < tie))
-    lower = _region_sql({name: values[is_lower] for name, values in sample.items()}, regions[:half])
-    upper = _region_sql({name: values[~is_lower] for name, values in sample.items()}, regions[half:])
-    return f"if({axis} < {at}D OR {axis} = {at}D AND {other} < {tie}D, {lower}, {upper})"
+        """The points in or on a rectangle, with their `region`. Only the regions whose bounds meet it are opened."""
+        meets, _ = self._tiles_at(box)
+        return self.read_tiles(meets).where(in_box("x", "y", box, "include")).select("id", "x", "y", "region")
+
+    def read_edge(self, box: Box) -> tuple[DataFrame, int]:
+        """The points of the tiles on a rectangle's edge, and the number of those in tiles strictly inside it."""
+        meets, is_covered = self._tiles_at(box)
+        return self.read_tiles(meets & ~is_covered), int(self.tiling.weight[self.tiling.boxes[is_covered]].sum())
+
+    def read_nearest(self, x: float, y: float, k: int) -> DataFrame:
+        """Some points, among them the `k` nearest to a position and all that tie with the last.
+
+        Tiles are opened nearest first, and none that is farther than the k-th point. A step opens every tile that
+        must be opened whatever the tiles before it turn out to hold.
+        """
+        near, _ = self._span(Balls({"x": np.array([x], float), "y": np.array([y], float)}))
+        weights = self.tiling.weight[self.tiling.boxes]
+        is_opened, waiting, best = np.zeros(len(near), bool), np.argsort(near)[: np.count_nonzero(weights)], np.zeros(0)
+        while True:
+            maybe_nearer = np.searchsorted(best, near[waiting]) + np.cumsum(weights[waiting]) - weights[waiting]
+            step, waiting = np.isin(np.arange(len(near)), waiting[maybe_nearer < k]), waiting[maybe_nearer >= k]
+            is_opened |= step
+            if not (step.any() and len(waiting)):
+                return self.read_tiles(is_opened).select("id", "x", "y")
+            distances = self.read_tiles(step).select(squared_distance("x", "y", float(x), float(y)).alias("d2"))
+            best = np.sort(np.append(best, distances.orderBy("d2").limit(k).toArrow()["d2"]))[:k]
+
+    def _open(self) -> tuple[Tiling, int]:
+        if self._opened is None:
+            if not self.exists():
+                raise ValueError(f"no points have been stored at {self._path}")
+            cuts = self._spark.read.parquet(f"{self._path}/points/{_CUTS}/*.parquet").toArrow()
+            self._opened = Tiling.from_arrow(cuts), cuts["max_weight"][0].as_py()
+        return self._opened
+
+    def _load(self, root: str, *folders: str) -> DataFrame:
+        return self._spark.read.schema(f"{_STORED}, region int").option("basePath", root).parquet(*folders)
+
+    def _tiles_at(self, box: Box) -> tuple[np.ndarray, np.ndarray]:
+        """Tells which tiles meet a rectangle, and which lie strictly inside."""
+        near, far = self._span(ClosedRectangles({name: np.array([value], float) for name, value in zip(Box(), box)}))
+        return near <= 1, far == 0
+
+    def _span(self, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+        return self.tiling.span(shape, np.zeros(self.tiling.n_tiles, int), self.tiling.boxes)
+
+
+class _StoredPlaces(Places):
+    def __init__(self, store: RegionStore, index: StoredIndex):
+        super().__init__(store.read(), index)
+        self._store = store
+
+    def _shared_points(self, asking: DataFrame) -> tuple[DataFrame, DataFrame]:
+        tiling = self.index.tiling
+        is_wanted = np.ones(tiling.n_tiles, bool)
+        if tiling.region.any() and "point_x" in asking.columns:
+            asking = asking if is_stored(asking) else materialize(asking)
+            places = asking.where("point_weight > 1").selectExpr("point_id AS id", "point_x AS x", "point_y AS y")
+            tiles = _with_tile(places, tiling).select("tile").distinct().toArrow()
+            is_wanted = np.isin(np.arange(tiling.n_tiles), tiles["tile"])
+        shared = self._store.read_tiles(is_wanted).where("weight > 1")
+        return asking, shared.selectExpr("place_id AS point_id", "id AS member_id", "weight")
+
+
+def _with_tile(points: DataFrame, tiling: Tiling) -> DataFrame:
+    locate = Placement(tiling, ("x", "y")).locate
+    return points.mapInArrow(lambda batches: map(locate, batches), points.selectExpr("*", "0 AS tile").schema)
+
+
+def _placed(points: DataFrame, tiling: Tiling) -> DataFrame:
+    shared = group_by_place(points).where("weight > 1").withColumnRenamed("id", "place_id")
+    with_places = salted_join(points, shared, ["x", "y"], "left").selectExpr(
+        "id", "x", "y", "coalesce(place_id, id) AS place_id", "coalesce(weight, 1) AS weight"
+    )
+    tiled = _with_tile(with_places, tiling).selectExpr("*", f"{array_sql(tiling.region[tiling.boxes])}[tile] AS region")
+    # A crowded location may be far too large for one task, and rebalancing splits it.
+    return tiled.hint("rebalance", "tile").sortWithinPartitions("region", "tile", "x", "y")
+
+
+def _measure_tiles(stored: DataFrame) -> DataFrame:
+    totals = ["count_if(id = place_id) AS rows", "count(*) AS weight", "max(weight) AS max_weight"]
+    bounds = [f"{end}({axis}) AS {end}_{axis}" for end in ("min", "max") for axis in "xy"]
+    return stored.groupBy("tile").agg(*map(F.expr, [*totals, *bounds, "min_by(x, id) AS x", "min_by(y, id) AS y"]))
+
+
+def _manifest(tiling: Tiling) -> pa.Table:
+    box = tiling.boxes[tiling.known[tiling.boxes] > 0]
+    corners = dict(zip(Box(), [*tiling.known_low[:, box], *tiling.known_high[:, box]]))
+    tiles = pa.table({"region": tiling.region[box].astype(np.int32), "size": tiling.weight[box]} | corners)
+    regions = tiles.group_by("region").aggregate([("size", "sum"), *((name, name[:3]) for name in corners)])
+    return regions.rename_columns(["region", "region_size", *corners])

@@ -45,6 +45,11 @@ def is_stored(df: DataFrame) -> bool:
     return plan.nodeName() in ("LogicalRelation", "LogicalRDD")
 
 
+def stored_partitions(df: DataFrame) -> int | None:
+    """The number of tasks that read a stored table. For any other, Spark would have to run a job to tell."""
+    return df._jdf.queryExecution().toRdd().getNumPartitions() if is_stored(df) else None
+
+
 def materialize_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """Like `materialize`, and evaluates named SQL aggregates in the same pass over the rows."""
     observation = Observation()
@@ -52,6 +57,13 @@ def materialize_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame
     return materialize(df.observe(observation, *columns)), observation.get
 
 
+def measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Like `materialize_and_measure`, but makes no second copy of a table that is stored already."""
+    if not is_stored(df):
+        return materialize_and_measure(df, **aggregates)
+    return df, df.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()[0].asDict()
+
+
 def materialize_and_count(df: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and counts the rows in the same pass."""
     saved, measures = materialize_and_measure(df, rows="count(*)")

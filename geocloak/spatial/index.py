@@ -5,23 +5,24 @@ from __future__ import annotations
 import copy
 import logging
 import math
-from collections.abc import Sequence
-from functools import cache, partial
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from geocloak.functions.literals import array_sql
 from geocloak.session import shuffle_partitions
-from geocloak.sources.scratch import is_stored, materialize, materialize_and_measure
-from geocloak.spatial import tasks
+from geocloak.sources.scratch import is_stored, materialize, measure, stored_partitions
+from geocloak.spatial.packs import Batches, map_to_packs
+from geocloak.spatial.reports import Report, fields_of
+from geocloak.spatial.search import Found, PointSearch
+from geocloak.spatial.tasks import MakeShape, Placement, Question, Search
 from geocloak.spatial.tiling import Tiling
 
-# Only a sample leaves the executors, and only it and the tiles' borders are sent back to them.
+# Only a sample leaves the executors, and only the table of cuts is sent back to them.
 # These bounds hold for a table of any size.
 SAMPLE_PER_TILE = 1024
 MAX_SAMPLE = 1 << 21
@@ -31,61 +32,102 @@ MAX_BOXES = 1 << 16
 MIN_TILE_POINTS = 1 << 12
 USUAL_TILE_POINTS = 1 << 18
 MAX_TILE_POINTS = 1 << 22
+# A table of numbers that is no larger than a usual tile is not cut up, but sent whole to the probes.
+MAX_BROADCAST_ROWS = 1 << 18
 
-# The probes of a busy tile are cut into slices of this size, and each slice gets a copy of the tile.
-MIN_SLICE_PROBES = 1 << 14
-MAX_SLICE_PROBES = 1 << 22
-# The load of a tile is estimated from a sample that has this many probes of the smallest slice.
-SAMPLE_PER_SLICE = 256
-
-_RESERVED = {"need", "limit", "ticket", "sole", "tile", "grade"}
+# Work is counted in plain lookups. Unless a number of tasks is asked for, each gets between these amounts.
+MIN_TASK_WORK = 1 << 15
+MAX_TASK_WORK = 1 << 22
+WORK_PER_POINT = 0.25
+# The work for each tile is estimated from a sample that has this many probes of the smallest task.
+SAMPLE_PER_TASK = 512
 
 _log = logging.getLogger(__name__)
 
 
-def tile_points(rows: int) -> float:
-    """The points per box. It follows from the row count alone, so no result depends on the cluster."""
-    preferred = min(max(40 * math.sqrt(rows), MIN_TILE_POINTS), USUAL_TILE_POINTS)
-    return max(preferred, rows / MAX_BOXES)
+def measure_points(points: DataFrame, axes: Sequence[str]) -> tuple[DataFrame, dict]:
+    """A table with weights in a form that is cheap to read again, and its totals and extent."""
+    points, totals = measure(
+        points,
+        rows="count(*)",
+        usable=f"count_if(id IS NOT NULL AND abs({' + '.join(axes)}) < double('inf'))",
+        weight="coalesce(sum(weight), 0)",
+        max_weight="coalesce(max(weight), 0)",
+        **{f"{end}_{axis}": f"{end}({axis})" for end in ("min", "max") for axis in axes},
+    )
+    if totals["usable"] < totals["rows"]:
+        raise ValueError("every point needs an id and finite coordinates; see `valid_points`")
+    return points, totals
+
+
+def plan_tiles(
+    points: DataFrame, axes: Sequence[str], totals: dict, quadtree: bool = False, dealt: bool = False, regions: int = 1
+) -> Tiling:
+    """Cuts space for measured points. The cuts follow from the rows alone, so no result depends on the cluster.
+
+    With `dealt`, a crowded location becomes several tiles. Balancing `regions` takes a sample of SAMPLE_PER_TILE
+    points for each of them.
+    """
+    rows = totals["rows"]
+    usual = max(min(max(40 * math.sqrt(rows), MIN_TILE_POINTS), USUAL_TILE_POINTS), rows / MAX_BOXES)
+    rate = min(SAMPLE_PER_TILE / usual, MAX_SAMPLE / max(rows, 1), 0.5)
+    if regions > 1:
+        rate = min(max(rate, SAMPLE_PER_TILE * regions / max(rows, 1)), 1.0)
+    is_sampled = f"shiftrightunsigned(xxhash64(id, {', '.join(axes)}), 11) < {int(rate * 2**53)}"
+    sampled = points.where(is_sampled).select(*axes).toArrow().sort_by(axes[0])
+    sample = np.stack([column.to_numpy() for column in sampled.columns])
+    if quadtree:
+        extent = np.array([[totals[f"{end}_{axis}"] for axis in axes] for end in ("min", "max")], float)
+        tiling = Tiling.of_quadtree(sample, rate, usual, extent)
+    else:
+        tiling = Tiling.balanced(sample, rate, usual, min(2 * usual, MAX_TILE_POINTS) if dealt else math.inf, regions)
+    _log.info("%d points fall into %d tiles", rows, tiling.n_tiles)
+    return tiling
+
+
+def fits_broadcast(rows: int) -> bool:
+    return rows <= MAX_BROADCAST_ROWS
+
+
+def share_out(work: np.ndarray, n_tasks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first task of each tile and its number of tasks, so that all tasks get about the same work.
+
+    Light tiles in a row share a task. A heavy one gets several, and one without work gets none.
+    """
+    shares = work * n_tasks / max(work.sum(), 1.0)
+    count = np.where(work > 0, np.maximum(np.rint(shares), 1), 0).astype(int)
+    first = np.rint(np.cumsum(shares) - (shares + count) / 2).astype(int)
+    return np.clip(first, 0, n_tasks - count), count
+
 
+class PointIndex(PointSearch):
+    """Saved points and the tiles that they fall into. Build it once and search it often.
 
-class PointIndex:
-    """Checkpointed points and the tiles that they fall into. Build it once and search it often.
+    Probes with a `need` are searched in two phases. Their home tile gives them a limit, and settles most of them
+    for good. Only those whose limit crosses its border go on to the other tiles, and have parts to merge.
 
-    `points` has distinct rows with a long `id` and finite double coordinates in the columns `axes`.
-    A long column `weight`, at least 1, tells how many points a row stands for; it is 1 if absent.
-    Other columns can be reported, or summed if they are numbers and never null.
+    A small table has no `tiling`. It is broadcast as a single tile, and answers all probes where they are.
 
-    Probes are the rows of any DataFrame with the columns that their shape reads. A probe's answer
-    comes in parts, one from each tile that it reaches. If the probe has a `need`, the parts together
-    hold at least the answer, and the caller cuts them down with a window over the probe's key.
+    Args:
+        distinct: whether no two rows share a location. The tiles are then quadtree cells, and probes can draw.
+        copies: how many of the lowest ids at one location can be part of an answer, if not all.
+        parts: the number of tasks of every search. By default it follows the work.
     """
 
-    def __init__(self, points: DataFrame, axes: Sequence[str] = ("x", "y")):
-        wanted = {("id", "bigint"), *((axis, "double") for axis in axes)}
-        if not wanted <= set(points.dtypes):
-            raise ValueError(f"a point table needs the columns {sorted(wanted)}, not {points.dtypes}")
-        self.axes = tuple(axes)
-        self.points, totals = materialize_and_measure(
-            points if "weight" in points.columns else points.selectExpr("*", "1L AS weight"),
-            rows="count(*)",
-            usable=f"count_if(id IS NOT NULL AND abs({' + '.join(axes)}) < double('inf'))",
-            weight="coalesce(sum(weight), 0)",
-            max_weight="coalesce(max(weight), 0)",
-        )
+    def __init__(
+        self,
+        points: DataFrame,
+        axes: Sequence[str] = ("x", "y"),
+        *,
+        distinct: bool = False,
+        copies: int | None = None,
+        parts: int | None = None,
+    ):
+        super().__init__(points, axes)
+        self.points, totals = self._measure()
         self.rows, self.weight, self.max_weight = totals["rows"], totals["weight"], totals["max_weight"]
-        if totals["usable"] < self.rows:
-            raise ValueError("every point needs an id and finite coordinates; see `valid_points`")
-
-        usual = tile_points(self.rows)
-        rate = min(SAMPLE_PER_TILE / usual, MAX_SAMPLE / max(self.rows, 1), 0.5)
-        sample = self._collect_sample(rate)
-        # Built and shipped when the first search needs it. Copies of this index share it.
-        self._sample_tree = cache(partial(_broadcast_tree, points.sparkSession, sample, axes))
-        coords = np.stack([sample[axis].to_numpy() for axis in axes])
-        self._tiling = Tiling(coords, rate * usual, rate * min(2 * usual, MAX_TILE_POINTS))
-        self._packs, self._searches = self._pack_points(), 0
-        _log.info("indexed %d points in %d tiles", self.rows, self._tiling.n_tiles)
+        self.tiling = self._plan(totals, quadtree=distinct, dealt=not copies)
+        self._placement, self._parts = Placement(self.tiling, self.axes, copies), parts
 
     def with_columns(self, **columns: Column) -> PointIndex:
         """The same index with more columns to sum or report, or with another `weight`."""
@@ -93,141 +135,134 @@ class PointIndex:
             return self
         other = copy.copy(self)
         other.points = self.points.withColumns(columns)
-        other._packs, other._searches = other._pack_points(), 0
         return other
 
-    def pairs(
-        self,
-        probes: DataFrame,
-        shape: tasks.MakeShape,
-        keep: Sequence[str],
-        columns: Sequence[str] = ("id", "x", "y"),
-    ) -> DataFrame:
-        """One row per probe and point found.
-
-        It has the probe's columns `keep`, the `grade`, and the point's `columns` as `point_<name>`.
-        """
-        fields = [T.StructField("grade", T.DoubleType()), *_fields(self.points, columns, "point_")]
-        return self._search(probes, shape, keep, tasks.list_points(columns), fields)
+    def search_at_once(self, probes: DataFrame, shape: MakeShape, keep: Sequence[str], report: Report) -> Found:
+        """Like `search` without its first phase, for probes that are known to leave their home tile."""
+        return self._search_at_once(probes, *self._question(probes, shape, keep, report))
 
-    def totals(
-        self,
-        probes: DataFrame,
-        shape: tasks.MakeShape,
-        keep: Sequence[str],
-        columns: Sequence[str] = ("weight",),
-    ) -> DataFrame:
-        """Partial sums of the points' `columns` by probe and whole-numbered `grade`.
-
-        The points are never listed, so the work follows the outline of a region, not its content.
-
-        If the probes have a random long `ticket`, each row also draws one of the units of weight that it
-        sums: unit number `slot` of the point `point_id`, `point_x`, `point_y`, `point_weight`. Among any of
-        a probe's rows, that with the least `clock` holds a uniform draw from them all. This costs one hash
-        for each point in the region, within the task.
+    def search_from_points(self, shape: MakeShape, keep: Sequence[str], report: Report, exact: bool = True) -> Found:
+        """Like `search` with the points, which need a `need`, as the probes. A point travels home once, as both.
+
+        Unless the search is to be `exact`, it ends there.
         """
-        draw = "ticket" in probes.columns
-        fields = [T.StructField("grade", T.IntegerType()), *_fields(self.points, columns)]
-        if draw:
-            fields += _fields(self.points, ("id", "x", "y", "weight"), "point_")
-            fields += [T.StructField("slot", T.LongType()), T.StructField("clock", T.DoubleType())]
-        return self._search(probes, shape, keep, tasks.add_up(columns, draw), fields)
-
-    def nearest_in_tile(self, k: int) -> DataFrame:
-        """For each point `id`, up to `k` nearest of its own tile: `rank`, `point_id` and `grade`."""
-        schema = "id bigint, rank int, point_id bigint, grade double"
-        tiles = self._packs.repartitionById(self._tiling.n_tiles, "tile")
-        return tiles.mapInArrow(tasks.local_neighbors(self.axes, k), schema)
-
-    def _collect_sample(self, rate: float) -> pa.Table:
-        """About `rate` of the points, chosen by hash so that their order does not matter."""
-        lot = f"shiftrightunsigned(xxhash64(id, {', '.join(self.axes)}), 1)"
-        chosen = self.points.where(f"{lot} < {int(rate * 2**63)}")
-        return chosen.selectExpr("id", "1L AS weight", *self.axes).toArrow()
-
-    def _search(
-        self,
-        probes: DataFrame,
-        shape: tasks.MakeShape,
-        keep: Sequence[str],
-        report: tasks.Report,
-        fields: list[T.StructField],
-    ) -> DataFrame:
-        """Gives each task one tile and then streams a slice of that tile's probes past it."""
-        if clashes := _RESERVED.intersection(keep):
-            raise ValueError(f"the search uses the column names {sorted(clashes)} itself; rename them")
-        self._searches += 1
-        if self._searches == 3:
-            # An index that lives this long is worth a second copy of its points, already packed.
-            self._packs = materialize(self._packs)
-        routed, visits = self._route_and_count(probes, shape)
-        slices = _count_slices(visits, shuffle_partitions(probes.sparkSession))
-        first, count = (f"{array_sql(a)}[tile]" for a in (np.cumsum(slices) - slices, slices))
-        points_for_every_slice = self._packs.where(f"{count} > 0").selectExpr(
-            f"explode(sequence({first}, {first} + {count} - 1)) AS task", "1 AS turn", "points"
-        )
-        probes_for_one_slice = routed.selectExpr(
-            f"{first} + pmod(hash(probes[0]), {count}) AS task", "2 AS turn", "probes"
-        )
-        schema = T.StructType([*_fields(probes, keep), *fields])
+        question, schema = self._question(self.points, shape, keep, report)
+        if self.tiling is None:
+            return self._search_in_place(self.points, question, schema)
+        search, fields = Search(self._placement, question), self.points.schema.fields
+        pack_both = partial(self._placement.pack_points, spare_as_probes=True)
+        packs, everywhere = map_to_packs(self.points, pack_both, points=fields, probes=fields), self._sizes >= 0
+        work = 1 + self._sizes * report.effort(np.zeros(1), np.zeros(1, bool))
+        at_home = self._to_tasks(packs, work, everywhere, asks=True)
+        if not exact or self.tiling.n_tiles == 1:
+            return Found(settled=at_home.mapInArrow(search.answer, schema))
+        return self._search_in_two_phases(at_home, everywhere, self.points.schema, search, schema)
+
+    @property
+    def _sizes(self) -> np.ndarray:
+        return self.tiling.size[self.tiling.boxes]
+
+    def _measure(self) -> tuple[DataFrame, dict]:
+        return measure_points(self.points, self.axes)
+
+    def _plan(self, totals: dict, **layout: bool) -> Tiling | None:
+        if fits_broadcast(self.rows) and all(isinstance(f.dataType, T.NumericType) for f in self.points.schema):
+            return None
+        return plan_tiles(self.points, self.axes, totals, **layout)
+
+    def _points_for(self, is_visited: np.ndarray, is_opened: np.ndarray) -> DataFrame:
+        """At least the points of the visited tiles. Those that are not opened only have their weight added up."""
+        return self.points
+
+    def _search(self, probes, question, schema):
+        if self.tiling is None:
+            return self._search_in_place(probes, question, schema)
+        if "need" not in probes.columns:
+            return self._search_at_once(probes, question, schema)
+        search = Search(self._placement, question)
+        sent, is_visited, work = self._send(probes, search.send_home, probes.schema.fields)
+        at_home = self._meet(sent, is_visited, work)
+        return self._search_in_two_phases(at_home, is_visited, probes.schema, search, schema)
+
+    def _search_in_place(self, probes: DataFrame, question: Question, schema: T.StructType) -> Found:
+        cores = probes.sparkSession.sparkContext.defaultParallelism
+        # Probes are dealt out if they would leave cores idle. Without a need, a few of them may hold most points.
+        if self._parts or "need" not in probes.columns or (stored_partitions(probes) or cores) < cores / 2:
+            probes = probes.repartition(self._parts or cores)
+        answer = partial(Search(self._placement, question).answer_from, self.points.toArrow())
+        return Found(settled=probes.mapInArrow(answer, schema))
+
+    def _search_at_once(self, probes: DataFrame, question: Question, schema: T.StructType) -> Found:
+        search = Search(self._placement, question)
+        sent = self._send(probes, search.send_everywhere, _with_limit(probes.schema))
+        return Found(self._meet(*sent).mapInArrow(search.answer, schema))
+
+    def _search_in_two_phases(
+        self, at_home: DataFrame, is_searched: np.ndarray, probes: T.StructType, search: Search, schema: T.StructType
+    ) -> Found:
+        kinds = {"settled": schema, "parts": schema, "probes": _with_limit(probes), "points": self.points.schema}
+        home = materialize(map_to_packs(at_home, search.answer_at_home, **kinds))
+        parts, onward = home.select(F.inline("parts")), home.where("settled IS NULL AND parts IS NULL")
+        if self.tiling.n_tiles > 1:
+            is_visited, work = self._loads(onward)
+            if is_visited.any():
+                has_rim = is_searched & search.question.report.has_rim
+                away = self._meet(onward.drop("settled", "parts"), is_visited, work, has_rim)
+                parts = parts.union(away.mapInArrow(search.answer, schema))
+        return Found(parts, home.select(F.inline("settled")))
+
+    def _send(
+        self, probes: DataFrame, send: Callable[[Batches], Batches], fields: Sequence[T.StructField]
+    ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+        """Packs the probes. Also returns which tiles they may visit, and about how much work they cause in each.
+
+        Many stored probes are judged from a sample. Others are saved and counted exactly, so that a costly
+        input is computed once, and a few probes shuffle or read only the tiles that they visit.
+        """
+        if "ticket" in probes.columns and not self.tiling.follows_quadtree:
+            raise ValueError("draws need distinct places in quadtree cells; store them without `parts`")
+        if is_stored(probes) and not self.tiling.is_exact:
+            rate = min(SAMPLE_PER_TASK / MIN_TASK_WORK, 1.0)
+            _, work = self._loads(map_to_packs(probes.sample(rate, seed=0), send, probes=fields))
+            if work.sum() >= len(work):
+                return map_to_packs(probes, send, probes=fields), np.ones(len(work), bool), np.maximum(work, 1) / rate
+        sent = materialize(map_to_packs(probes, send, probes=fields))
+        return sent, *self._loads(sent)
+
+    def _loads(self, packs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        loads = packs.where("probes IS NOT NULL").groupBy("tile").sum("work").toArrow()
+        tile, work = (column.to_numpy() for column in loads.columns)
+        return np.bincount(tile, minlength=self.tiling.n_tiles) > 0, np.bincount(tile, work, self.tiling.n_tiles)
+
+    def _meet(self, packs: DataFrame, is_visited: np.ndarray, work: np.ndarray, has_rim=np.False_) -> DataFrame:
+        """Adds the points of the visited tiles that have no rim among the packs, and shares out everything."""
+        is_missing = is_visited & ~has_rim
+        if is_missing.any() or "points" not in packs.columns:
+            wanted = self._points_for(is_missing, is_missing & (work > 0))
+            points = map_to_packs(wanted, self._placement.pack_points, points=self.points.schema)
+            points = points.where(f"{array_sql(is_missing.astype(int))}[tile] = 1" if is_missing.any() else "false")
+            packs = points.unionByName(packs, allowMissingColumns=True)
+        return self._to_tasks(packs, is_visited + work, is_missing)
+
+    def _to_tasks(self, packs: DataFrame, work: np.ndarray, is_whole: np.ndarray, asks: bool = False) -> DataFrame:
+        """Every task of a tile gets its rim or, if it `is_whole`, all its points, and then a share of its probes."""
+        work = work + WORK_PER_POINT * self._sizes * is_whole
+        # Several tasks for each shuffle partition, so that none holds up the stage.
+        per_task = min(MIN_TASK_WORK + work.sum() / shuffle_partitions(packs.sparkSession) / 2, MAX_TASK_WORK)
+        n_tasks = self._parts or max(math.ceil(work.sum() / per_task), int(np.count_nonzero(self._sizes[is_whole])), 2)
+        _log.info("work of %d lookups in %d tiles takes %d tasks", work.sum(), np.count_nonzero(work), n_tasks)
+        first, count = (f"{array_sql(numbers)}[tile]" for numbers in share_out(work, n_tasks))
         return (
-            points_for_every_slice.unionByName(probes_for_one_slice, allowMissingColumns=True)
-            .repartitionById(max(int(slices.sum()), 1), "task")
-            .sortWithinPartitions("turn")
-            .mapInArrow(tasks.searcher(self.axes, shape, list(keep), report), schema)
+            packs.selectExpr("*", f"{first} AS first", f"{count} AS count")
+            .where("count > 0")
+            .selectExpr("*", "first + pmod(hash(points[0], probes[0]), count) AS own")
+            .selectExpr("*", "explode(if(points IS NULL, array(own), sequence(first, first + count - 1))) AS task")
+            .selectExpr("task", "tile", "points", "probes", f"{asks} AND task = own AS asks", "task = first AS leads")
+            .repartitionById(n_tasks, "task")
+            .sortWithinPartitions("tile", F.isnull("points"))
         )
 
-    def _pack_points(self) -> DataFrame:
-        schema = _pack_schema("points", _fields(self.points, self.points.columns))
-        return self.points.mapInArrow(tasks.locator(self._tiling, self.axes), schema)
-
-    def _route_and_count(self, probes: DataFrame, shape: tasks.MakeShape) -> tuple[DataFrame, np.ndarray]:
-        """Packs each probe for every tile that it reaches. Also returns about how many visit each tile.
-
-        Many stored probes are counted from a sample. Others are saved and counted exactly, so that a costly
-        input is computed once, and a few probes shuffle only the tiles that they visit.
-        """
-        fields = _fields(probes, [name for name in probes.columns if name != "limit"])
-        fields += [T.StructField("limit", T.DoubleType()), T.StructField("sole", T.BooleanType())]
-        router = tasks.router(self._tiling, self._sample_tree() if "need" in probes.columns else None, shape)
-
-        def route(rows: DataFrame) -> DataFrame:
-            return rows.mapInArrow(router, _pack_schema("probes", fields))
-
-        if is_stored(probes):
-            rate = min(SAMPLE_PER_SLICE / MIN_SLICE_PROBES, 1.0)
-            sampled = self._visits(route(probes.sample(rate, seed=0)))
-            if sampled.sum() >= len(sampled):
-                return route(probes), np.maximum(sampled, 1) / rate
-        routed = materialize(route(probes))
-        return routed, self._visits(routed)
-
-    def _visits(self, routed: DataFrame) -> np.ndarray:
-        loads = routed.groupBy("tile").agg(F.expr("sum(size(probes)) AS n")).toArrow()
-        return np.bincount(loads["tile"].to_numpy(), loads["n"].to_numpy(), self._tiling.n_tiles)
-
-
-def _count_slices(visits: np.ndarray, partitions: int) -> np.ndarray:
-    """Enough slices per tile that none holds up the stage: several for each shuffle partition.
-
-    A tile without probes gets none, so its points are not shuffled at all.
-    """
-    per_slice = min(MIN_SLICE_PROBES + visits.sum() / partitions / 4, MAX_SLICE_PROBES)
-    slices = np.ceil(visits / per_slice).astype(int)
-    _log.info("%d visits to %d tiles take %d tasks", visits.sum(), np.count_nonzero(visits), slices.sum())
-    return slices
-
-
-def _broadcast_tree(spark: SparkSession, sample: pa.Table, axes: Sequence[str]) -> Broadcast | None:
-    """Pickled here, because a plain broadcast would need this package on the executors."""
-    if not sample.num_rows:
-        return None
-    return spark.sparkContext.broadcast(cloudpickle.dumps(tasks.Tile(sample, axes).tree))
-
-
-def _fields(df: DataFrame, columns: Sequence[str], prefix: str = "") -> list[T.StructField]:
-    return [T.StructField(prefix + name, df.schema[name].dataType) for name in columns]
-
 
-def _pack_schema(name: str, fields: list[T.StructField]) -> T.StructType:
-    return T.StructType().add("tile", T.IntegerType()).add(name, T.ArrayType(T.StructType(fields)))
+def _with_limit(probes: T.StructType) -> list[T.StructField]:
+    others = [name for name in probes.names if name != "limit"]
+    return [*fields_of(probes, others), T.StructField("limit", T.DoubleType())]

@@ -44,7 +44,7 @@ class KdTree:
     """A balanced tree of bounding boxes that does not depend on the order of its input.
 
     Node i has the children 2i + 1 and 2i + 2 and holds the input rows `order[start : start + size]`.
-    The single points follow the leaves as nodes of their own.
+    The single points, whose `coords` are in that order too, follow the leaves as nodes of their own.
     """
 
     def __init__(self, coords: np.ndarray, ids: np.ndarray, weights: np.ndarray):
@@ -59,6 +59,12 @@ class KdTree:
         self._arrange(coords, ids)
         self.weight = self.sums(weights[self.order])
 
+    def children(self, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many children each node has, and all of them. A leaf's children are its points."""
+        is_leaf = 2 * node + 1 >= self.first_point
+        counts = np.where(is_leaf, self.size[node], 2)
+        return counts, runs(np.where(is_leaf, self.first_point + self.start[node], 2 * node + 1), counts)
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Adds up, for every node, values that are given in the tree's `order`."""
         return np.concatenate([np.add.reduceat(values, edge[:-1]) for edge in self._edges])
@@ -125,7 +131,8 @@ class KdTree:
                 order = by_rank[axis, np.sort(node * n + rank_of[axis, order]) - node * n]
                 first_of_upper_half = order[self._edges[level + 1][1::2]]
                 self._splits.append((widest, gather(coords, first_of_upper_half)))
-        self.order, self.low, self.high = order, np.hstack([*lows, placed]), np.hstack([*highs, placed])
+        self.order, self.coords = order, placed
+        self.low, self.high = np.hstack([*lows, placed]), np.hstack([*highs, placed])
 
     def _descend(self, shape: Shape, rows: np.ndarray) -> Hits | None:
         """Walks down with all probes level by level. Gives None if they are too many to hold."""

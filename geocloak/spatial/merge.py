@@ -1,12 +1,22 @@
-"""Putting together the partial sums that `PointIndex.totals` returns from different tiles."""
+"""Putting together the partial sums that a search returns from different tiles."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geocloak.functions.geometry import Box
+from geocloak.spatial import outlines, quadtree
+from geocloak.spatial.kdtree import KdTree
+from geocloak.spatial.packs import unpack
+from geocloak.spatial.reports import to_columns
+
+DRAWN = ("point_id", "slot", "point_x", "point_y", "point_weight")
+
 
 def with_empty_parts(parts: DataFrame, probes: DataFrame) -> DataFrame:
     """Adds a part of weight 0 for every probe, so that one that found nothing keeps its row."""
@@ -20,7 +30,43 @@ def until_gathered(parts: DataFrame, key: Sequence[str], need: int | str) -> Dat
     return gathered.where(f"gathered < {need}")
 
 
-def winning_draw() -> list[Column]:
-    """Aggregates that choose among the draws of a probe's parts in proportion to their weight."""
-    columns = ("point_id", "slot", "point_x", "point_y", "point_weight")
-    return [F.expr(f"min_by({name}, clock) AS {name}") for name in columns]
+def add_up(parts: DataFrame, keep: Sequence[str], columns: Sequence[str] = ("weight",)) -> DataFrame:
+    """One row per probe, with its highest `grade` and the sums of `columns`.
+
+    If the parts have draws, the tiles' last ones are the finalists of a draw that gives the `point_` columns and
+    the `slot`. A probe has at most one finalist per tile.
+    """
+    totals = [F.max("grade").alias("grade"), *(F.sum(name).alias(name) for name in columns)]
+    if "ticket" not in parts.columns:
+        return parts.groupBy(*keep).agg(*totals)
+    draws = f"collect_list(struct({', '.join(DRAWN)}, ticket, pool, next_grade)) AS draws"
+    summed = parts.groupBy(*keep).agg(*totals, F.expr(draws))
+    summed = summed.withColumn("draws", F.expr("filter(draws, draw -> draw.next_grade > grade)"))
+    decided = summed.withColumn("draws", F.get("draws", F.arrow_udf(_winners, "int")("draws")))
+    return decided.select(*keep, "grade", *columns, *(f"draws.{name}" for name in DRAWN))
+
+
+def nearest_on_outline(parts: DataFrame) -> DataFrame:
+    """Of the places that some tile found nearest on the outline of a `box_id`, those that are so among them all."""
+    place = F.struct("point_id", "point_x", "point_y", "is_inside")
+    listed = parts.groupBy("box_id", *Box()).agg(F.collect_list(place).alias("places"))
+    winners = F.arrow_udf(_outline_winners, listed.schema["places"].dataType.toNullable())
+    return listed.select("box_id", F.inline(winners("places", F.array(*Box()))))
+
+
+def _outline_winners(places: pa.Array, bounds: pa.Array) -> pa.Array:
+    entries, owner = to_columns(unpack(places)), np.repeat(np.arange(len(places)), places.value_lengths())
+    sides = outlines.sides(*bounds.flatten().to_numpy().reshape(-1, 2, 2).transpose(1, 2, 0))
+    side = (owner + len(places) * np.arange(4)[:, None]).ravel()
+    wins, _ = outlines.nearest_along(*sides, side, np.tile([entries["point_x"], entries["point_y"]], 4))
+    wins = wins.reshape(4, -1).any(axis=0)
+    offsets = np.searchsorted(owner[wins], np.arange(len(places) + 1))
+    return pa.ListArray.from_arrays(offsets, places.flatten().filter(wins))
+
+
+def _winners(finalists: pa.Array) -> pa.Array:
+    entries, counts = to_columns(unpack(finalists)), finalists.value_lengths().to_numpy()
+    firsts = np.cumsum(counts) - counts
+    tree = KdTree(np.stack([entries["point_x"], entries["point_y"]]), entries["point_id"], entries["pool"])
+    drawn = quadtree.draw(tree, entries["ticket"][firsts], counts, tree.first_point + np.argsort(tree.order))
+    return pa.array(tree.order[drawn] - firsts, pa.int32())

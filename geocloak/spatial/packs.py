@@ -1,22 +1,27 @@
 """Bundling the rows that go to one tile before they are shuffled.
 
 Spark's cost of checkpointing, shuffling and handing data to Python is mostly per row, so a search
-moves *packs*: rows of a `tile` and a short array of structs.
+moves *packs*: rows of a `tile`, the estimated `work` that they cause there, and a short array of structs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 PACK_ROWS = 256
+# Costly probes travel in smaller packs, so that a few of them can still be spread over tasks.
+PACK_WORK = 1 << 13
 # A task gathers this many rows before it packs them, so that packs fill up even with many tiles.
 BLOCK_ROWS = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def in_blocks(batches: Batches, rows: int) -> Iterator[pa.Table]:
+def in_blocks(batches: Batches, rows: int = BLOCK_ROWS) -> Iterator[pa.Table]:
     """Joins batches until they have the given number of rows."""
     block, size = [], 0
     for batch in batches:
@@ -29,17 +34,34 @@ def in_blocks(batches: Batches, rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(block)
 
 
-def pack(batches: Batches, name: str) -> Batches:
-    """Turns rows with a `tile` column into packs, whose array `name` holds the other columns."""
-    for block in in_blocks(batches, BLOCK_ROWS):
-        block = block.sort_by("tile")
-        tile = block["tile"].to_numpy()
-        starts = np.flatnonzero((np.arange(len(tile)) - np.searchsorted(tile, tile)) % PACK_ROWS == 0)
-        rows = block.drop_columns("tile").to_struct_array().combine_chunks()
-        offsets = np.append(starts, len(tile)).astype(np.int32)
-        yield pa.record_batch({"tile": tile[starts], name: pa.ListArray.from_arrays(offsets, rows)})
+def pack(rows: pa.Table | pa.RecordBatch, name: str) -> Batches:
+    """Turns rows with a `tile`, and maybe their `work`, into packs whose array `name` holds the other columns."""
+    if not rows.num_rows:
+        return
+    rows = pa.table(rows).sort_by("tile")
+    tile = rows["tile"].to_numpy()
+    work = rows["work"].to_numpy() if "work" in rows.column_names else np.zeros(len(tile))
+    is_first = (np.arange(len(tile)) - np.searchsorted(tile, tile)) % PACK_ROWS == 0
+    starts = np.flatnonzero(is_first | (np.diff(np.cumsum(work) // PACK_WORK, prepend=0) > 0))
+    content = rows.select([column for column in rows.column_names if column not in ("tile", "work")])
+    lists = pa.ListArray.from_arrays(np.append(starts, len(tile)), content.to_struct_array().combine_chunks())
+    yield pa.record_batch({"tile": tile[starts], "work": np.add.reduceat(work, starts), name: lists})
 
 
 def unpack(packs: pa.ListArray) -> pa.RecordBatch:
     """The rows inside a column of arrays of structs. Nulls hold none."""
     return pa.RecordBatch.from_struct_array(packs.flatten())
+
+
+def map_to_packs(df: DataFrame, function: Callable[[Batches], Batches], **kinds: Sequence[T.StructField]) -> DataFrame:
+    """Applies a function that yields packs of several `kinds`. Each kind is a column, null in the others' rows."""
+    schema = T.StructType().add("tile", T.IntegerType()).add("work", T.DoubleType())
+    for name, fields in kinds.items():
+        schema.add(name, T.ArrayType(T.StructType(list(fields)).toNullable()))
+    layout = to_arrow_schema(schema)
+
+    def widen(packs: pa.RecordBatch) -> pa.RecordBatch:
+        given = dict(zip(packs.column_names, packs.columns))
+        return pa.record_batch([given.get(f.name) or pa.nulls(packs.num_rows, f.type) for f in layout], layout)
+
+    return df.mapInArrow(lambda batches: map(widen, function(batches)), schema)

@@ -17,7 +17,7 @@ import numpy as np
 
 Columns = Mapping[str, np.ndarray]
 
-_MANTISSA_BITS = 52
+MANTISSA_BITS = 52
 
 
 def gather(coords: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -101,11 +101,11 @@ class Squares(ChebyshevBalls):
     def __init__(self, probes: Columns, with_edges: bool = False):
         super().__init__(probes, ("cx", "cy"))
         last_inside = self._bits(probes["d2"], 1.0) - (not with_edges)
-        self.edge = last_inside + (probes["rounds"].astype(np.int64) << _MANTISSA_BITS)
+        self.edge = last_inside + (probes["rounds"].astype(np.int64) << MANTISSA_BITS)
 
     def measure(self, rows, offsets):
         shortfall = self.edge[rows] - self._bits(super().measure(rows, offsets), 2.0)
-        return np.maximum(-(shortfall >> _MANTISSA_BITS), 0).astype(float)
+        return np.maximum(-(shortfall >> MANTISSA_BITS), 0).astype(float)
 
     @staticmethod
     def _bits(values: np.ndarray, factor: float) -> np.ndarray:
@@ -113,7 +113,7 @@ class Squares(ChebyshevBalls):
 
         That holds for the bits of normal doubles, and the extra scaling makes tiny values normal.
         """
-        return (values * (factor * 2.0**_MANTISSA_BITS)).view(np.int64)
+        return (values * (factor * 2.0**MANTISSA_BITS)).view(np.int64)
 
 
 class Wedges(PuncturedBalls):
@@ -168,3 +168,21 @@ class ClosedRectangles(Rectangles):
         super().__init__(probes, margins=(0.0, 0.0))
         low, high = self.outlines[1]
         self.outlines[1] = np.nextafter(low, -np.inf), np.nextafter(high, np.inf)
+
+
+class Surroundings(Shape):
+    """Rectangles that ask for the nearest points of all their positions at once.
+
+    A box's lowest grade is its squared distance from the rectangle, and its highest is that between their farthest
+    corners. So the limit is one that suffices at every position.
+    """
+
+    def __init__(self, probes: Columns):
+        self.low = np.stack([probes["min_x"], probes["min_y"]])
+        self.high = np.stack([probes["max_x"], probes["max_y"]])
+        super().__init__(probes, (self.low + self.high) / 2.0, np.finfo(float).max)
+
+    def span(self, rows, low, high):
+        below, above = low - gather(self.high, rows), gather(self.low, rows) - high
+        nearest, farthest = np.maximum(np.maximum(below, above), 0.0), np.minimum(below, above)
+        return (nearest * nearest).sum(axis=0), (farthest * farthest).sum(axis=0)

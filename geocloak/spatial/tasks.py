@@ -1,200 +1,197 @@
-"""The Arrow functions that Spark runs for a spatial search: routing probes and answering them."""
+"""The Arrow functions that Spark runs for a spatial search: placing points and probes, and answering them."""
+
+from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain, groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 
-from geocloak.spatial.kdtree import PAIRS_AT_ONCE, Hits, KdTree
-from geocloak.spatial.packs import Batches, pack, unpack
-from geocloak.spatial.shapes import Balls, Columns, Shape
+from geocloak.spatial.packs import Batches, in_blocks, pack, unpack
+from geocloak.spatial.quadtree import scramble
+from geocloak.spatial.reports import Report, Tile, Visit, all_settled, none_settled, to_columns
+from geocloak.spatial.shapes import Columns, Shape
 from geocloak.spatial.tiling import Tiling
 
-
-class Tile:
-    """Points with `id`, `weight` and coordinates, as a `tree` and as `rows` and `columns` in its order."""
-
-    def __init__(self, points: pa.Table, axes: Sequence[str]):
-        given = to_columns(points)
-        self.tree = KdTree(np.stack([given[axis] for axis in axes]), given["id"], given["weight"])
-        [self.rows] = points.take(self.tree.order).combine_chunks().to_batches()
-        self.columns = to_columns(self.rows)
-        self.lots = _scramble(self.columns["id"])
-        self._sums = {"weight": self.tree.weight}
-
-    def sums(self, name: str) -> np.ndarray:
-        """The sum of a column under every node of the tree."""
-        if name not in self._sums:
-            self._sums[name] = self.tree.sums(self.columns[name])
-        return self._sums[name]
-
-
 MakeShape = Callable[[Columns], Shape]
-# Turns the hits of a batch of probes into output: the probe of each row, and the rows' new columns.
-Report = Callable[[Tile, Columns, Hits], Iterator[tuple[np.ndarray, dict]]]
-
-
-def to_columns(table: pa.Table | pa.RecordBatch) -> Columns:
-    """The columns that a search can use: those of a fixed width. A null number becomes NaN."""
-    return {
-        name: column.to_numpy(zero_copy_only=False)
-        for name, column in zip(table.schema.names, table.columns)
-        if pa.types.is_primitive(column.type)
-    }
-
-
-def locator(tiling: Tiling, axes: Sequence[str]):
-    """Makes the function that packs points by their tile."""
-
-    def locate(batch: pa.RecordBatch) -> pa.RecordBatch:
-        points = to_columns(batch)
-        lots = (_scramble(points["id"]) >> 1).view(np.int64)
-        tile = tiling.locate(np.stack([points[axis] for axis in axes]), lots)
-        return batch.append_column("tile", pa.array(tile, pa.int32()))
-
-    return lambda batches: pack(map(locate, batches), "points")
-
-
-def router(tiling: Tiling, sample: Broadcast | None, make_shape: MakeShape):
-    """Makes the function that packs each probe once for every tile that it must visit.
-
-    A need that the sample meets within some grade is met by all points within that grade too, which
-    gives each probe a safe `limit` however empty its surroundings are. `sole` marks the probes that
-    visit one tile only. `sample` holds the pickled tree of the sample.
-    """
-
-    def route(batches: Batches) -> Batches:
-        tree = sample and pickle.loads(sample.value)
-        for batch in batches:
-            shape = make_shape(to_columns(batch))
-            if tree is not None:
-                tree.limit_by_home_node(shape, np.arange(batch.num_rows))
-                # A quick limit keeps most probes at home. The others get the best that there is.
-                for _ in tree.search(shape, np.flatnonzero(tiling.leaves_home(shape))):
-                    pass
-            given = batch.select([name for name in batch.schema.names if name != "limit"])
-            for probe, tile in tiling.reach(shape):
-                sole = np.bincount(probe)[probe] == 1
-                yield _extend(given, probe, {"limit": shape.limit[probe], "sole": sole, "tile": tile})
-
-    return lambda batches: pack(route(batches), "probes")
-
-
-def searcher(axes: Sequence[str], make_shape: MakeShape, keep: Sequence[str], report: Report):
-    """Makes the function that answers a partition: packs of a tile's `points`, then of `probes`."""
-
-    def search(batches: Batches) -> Batches:
-        point_batches, tile = [], None
-        for batch in batches:
-            points, probes = unpack(batch["points"]), unpack(batch["probes"])
-            if points.num_rows:
-                point_batches.append(points)
-            if probes.num_rows and point_batches:
-                tile = tile or Tile(pa.Table.from_batches(point_batches), axes)
-                columns = to_columns(probes)
-                for hits in tile.tree.search(make_shape(columns), np.arange(probes.num_rows)):
-                    for rows, found in report(tile, columns, hits):
-                        yield _extend(probes.select(keep), rows, found)
-
-    return search
-
-
-def local_neighbors(axes: Sequence[str], k: int):
-    """Makes the function that ranks the `k` nearest of each point within a partition of packs."""
-
-    def search(batches: Batches) -> Batches:
-        point_batches = [unpack(batch["points"]) for batch in batches]
-        if not point_batches:
-            return
-        points = pa.Table.from_batches(point_batches).sort_by([(c, "ascending") for c in (*axes, "id")])
-        probes = {**to_columns(points), "need": np.full(points.num_rows, k)}
-        # A point with k others before it at its location is nobody's neighbour.
-        is_spare = np.zeros(points.num_rows, bool)
-        is_spare[k:] = np.all([probes[axis][k:] == probes[axis][:-k] for axis in axes], axis=0)
-        tile = Tile(points.filter(~is_spare), axes)
-        for hits in tile.tree.search(Balls(probes, axes), np.arange(points.num_rows)):
-            probe, row, grade = tile.tree.single_points(hits)
-            found = tile.columns["id"][row]
-            found = found[np.lexsort((found, grade, probe))]
-            rank = (np.arange(len(probe)) - np.searchsorted(probe, probe) + 1).astype(np.int32)
-            ranked = {"id": probes["id"][probe], "rank": rank, "point_id": found, "grade": grade}
-            yield pa.record_batch(ranked).filter(rank <= k)
-
-    return search
-
-
-def list_points(columns: Sequence[str]) -> Report:
-    """Reports one row for every probe and point found."""
-
-    def report(tile: Tile, probes: Columns, hits: Hits):
-        for part in _in_parts(tile, hits):
-            probe, row, grade = tile.tree.single_points(part)
-            yield probe, {"grade": grade} | {f"point_{name}": tile.rows[name].take(row) for name in columns}
-
-    return report
-
-
-def add_up(columns: Sequence[str], draw: bool) -> Report:
-    """Reports the sums of `columns` for every probe and grade, and optionally a random point.
 
-    A probe with a need that visits no other tile has its final answer, so it gets a single row.
-    """
-
-    def report(tile: Tile, probes: Columns, hits: Hits):
-        is_final = probes["sole"][hits.probe] & ("need" in probes)
-        next_grade = (np.diff(hits.grade, prepend=-1.0) != 0) & ~is_final
-        starts = np.flatnonzero((np.diff(hits.probe, prepend=-1) != 0) | next_grade)
-        found = {"grade": np.maximum.reduceat(hits.grade, starts).astype(np.int32)}
-        found |= {name: np.add.reduceat(tile.sums(name)[hits.node], starts) for name in columns}
-        yield hits.probe[starts], found | (_draw(tile, probes["ticket"], hits, starts) if draw else {})
-
-    return report
-
-
-def _in_parts(tile: Tile, hits: Hits) -> Iterator[Hits]:
-    """Cuts hits into runs whose single points fit into memory."""
-    part = np.cumsum(tile.tree.size[hits.node]) // PAIRS_AT_ONCE
-    return map(hits.take, np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1))
-
-
-def _draw(tile: Tile, tickets: np.ndarray, hits: Hits, starts: np.ndarray) -> dict:
-    """Draws one unit of weight uniformly from each run of hits.
-
-    Every point enters a race with an exponential time whose rate is its weight. The least `clock` wins, here
-    and again when the winners of several grades and tiles meet. A time follows from the ticket and the point
-    alone, so neither the tree nor the tiling has any say.
-    """
-    weight, lots = tile.columns["weight"], tile.lots
-
-    def race(part: Hits):
-        probe, row, _ = tile.tree.single_points(part)
-        noise = _scramble(tickets[probe].view(np.uint64) + lots[row])
-        clock = -np.log(((noise >> 12) + 0.5) / 2.0**52) / weight[row]
-        sizes = tile.tree.size[part.node]
-        winners = _least_of_runs(clock, np.cumsum(sizes) - sizes)
-        return row[winners], noise[winners], clock[winners]
-
-    row, noise, clock = map(np.concatenate, zip(*map(race, _in_parts(tile, hits))))
-    winners = _least_of_runs(clock, starts)
-    drawn = {f"point_{name}": tile.columns[name][row[winners]] for name in ("id", "x", "y", "weight")}
-    slot = (_scramble(noise[winners]) >> 1).view(np.int64) % drawn["point_weight"]
-    return {**drawn, "slot": slot, "clock": clock[winners]}
-
-
-def _least_of_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    least = np.repeat(np.minimum.reduceat(values, starts), np.diff(starts, append=len(values)))
-    positions = np.flatnonzero(values == least)
-    return positions[np.searchsorted(positions, starts)]
-
-
-def _scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 output function."""
-    bits = values.view(np.uint64) + 0x9E3779B97F4A7C15
-    bits = (bits ^ (bits >> 30)) * 0xBF58476D1CE4E5B9
-    bits = (bits ^ (bits >> 27)) * 0x94D049BB133111EB
-    return bits ^ (bits >> 31)
+# A smaller tile is sent whole, since finding its rim would take longer.
+MIN_RIM_POINTS = 1 << 11
+
+
+class Share(NamedTuple):
+    """A tile, None if it has no points, and some of its probes. Of the tasks that share a tile, one `leads`."""
+
+    number: int
+    tile: Tile | None
+    asking: Batches
+    leads: bool
+
+
+@dataclass(frozen=True)
+class Placement:
+    """How points go to tiles. With `copies`, only that many of the lowest ids at a location are searched."""
+
+    tiling: Tiling | None
+    axes: Sequence[str]
+    copies: int | None = None
+
+    def locate(self, points: pa.RecordBatch) -> pa.RecordBatch:
+        """Adds each point's `tile`."""
+        columns = to_columns(points)
+        lots = (scramble(columns["id"]) >> 1).view(np.int64)
+        tile = self.tiling.locate(np.stack([columns[axis] for axis in self.axes]), lots)
+        return points.append_column("tile", pa.array(tile))
+
+    def pack_points(self, batches: Batches, spare_as_probes: bool = False) -> Batches:
+        for block in in_blocks(map(self.locate, batches)):
+            is_spare = self._is_spare(block)
+            yield from pack(block.filter(~is_spare), "points")
+            if spare_as_probes:
+                yield from pack(block.filter(is_spare), "probes")
+
+    def tiles(self, batches: Batches) -> Iterator[Share]:
+        """A task's share of each of its tiles, from packs sorted by tile, `points` before `probes`.
+
+        The points of a pack that `asks` are probes as well.
+        """
+        for number, stretches in groupby(_stretches(batches), lambda packs: packs["tile"][0].as_py()):
+            points, probes = [], []
+            for packs in stretches:
+                if packs["points"].null_count:
+                    probes.append(unpack(packs["probes"]))
+                    break
+                points.append(unpack(packs["points"]))
+                probes.append(unpack(packs["points"].filter(packs["asks"])))
+            tile = self.tile(pa.Table.from_batches(points)) if points else None
+            asking = filter(len, chain(probes, (unpack(later["probes"]) for later in stretches)))
+            yield Share(number, tile, asking, packs["leads"][0].as_py())
+
+    def tile(self, points: pa.Table) -> Tile:
+        return Tile(points.filter(~self._is_spare(points)), self.axes)
+
+    def _is_spare(self, points: pa.Table) -> np.ndarray:
+        is_spare = np.zeros(points.num_rows, bool)
+        if self.copies:
+            columns = to_columns(points)
+            coords = np.stack([columns[axis] + 0.0 for axis in self.axes])
+            # Counting by hash leaves few points to sort.
+            slots = (scramble(scramble(coords[0]) + coords[1].view(np.uint64)) % len(is_spare)).view(np.int64)
+            crowded = np.flatnonzero(np.bincount(slots)[slots] > self.copies)
+            order = crowded[np.lexsort((columns["id"][crowded], *coords[:, crowded]))]
+            later, earlier = order[self.copies :], order[: -self.copies]
+            is_spare[later] = (coords[:, later] == coords[:, earlier]).all(axis=0)
+        return is_spare
+
+
+@dataclass(frozen=True)
+class Question:
+    """What probes ask: the region of each, the columns to `keep` of it, and what to `report` about the points."""
+
+    make_shape: MakeShape
+    keep: Sequence[str]
+    report: Report
+
+    def answer(self, tile: Tile, probes: pa.RecordBatch, is_settled=none_settled) -> Batches:
+        columns = to_columns(probes)
+        for rows, found in self.report.answer(Visit(tile, columns, self.make_shape(columns), is_settled)):
+            yield _extend(probes.select(list(self.keep)), rows, found)
+
+
+@dataclass(frozen=True)
+class Search:
+    """The steps of putting a question to placed points."""
+
+    placement: Placement
+    question: Question
+
+    @property
+    def _tiling(self) -> Tiling:
+        return self.placement.tiling
+
+    def send_home(self, batches: Batches) -> Batches:
+        """Packs each probe for the tile that holds its centre."""
+
+        def address(probes: pa.RecordBatch) -> pa.RecordBatch:
+            shape, rows = self.question.make_shape(to_columns(probes)), np.arange(probes.num_rows)
+            tile = self._tiling.locate(shape.centre, rows)
+            in_reach = np.minimum(shape.need, self._tiling.size[self._tiling.boxes[tile]])
+            work = self.question.report.effort(in_reach, np.zeros(len(rows), bool))
+            return _extend(probes, rows, {"tile": tile, "work": work})
+
+        for block in in_blocks(map(address, batches)):
+            yield from pack(block, "probes")
+
+    def send_everywhere(self, batches: Batches) -> Batches:
+        """Packs each probe once for every tile that it reaches."""
+
+        def address(probes: pa.RecordBatch) -> Batches:
+            shape, rows = self.question.make_shape(to_columns(probes)), np.arange(probes.num_rows)
+            home = self._tiling.locate(shape.centre)
+            stays = self._tiling.stays_home(shape, rows, home) & (not self._tiling.is_exact)
+            for probe, tile in chain([(rows[stays], home[stays])], self._tiling.reach(shape, rows[~stays])):
+                yield self._addressed(probes, shape, probe, tile)
+
+        for block in in_blocks(chain.from_iterable(map(address, batches))):
+            yield from pack(block, "probes")
+
+    def answer(self, batches: Batches) -> Batches:
+        """Gives each probe the part of its answer that lies in the tile to which it was sent."""
+        for _, tile, asking, _ in self.placement.tiles(batches):
+            for probes in asking if tile else ():
+                yield from self.question.answer(tile, probes)
+
+    def answer_from(self, points: pa.Table, batches: Batches) -> Batches:
+        """Answers probes from a table of all points. That settles every probe with a need."""
+        tile = None
+        for probes in batches if points.num_rows else ():
+            tile = tile or self.placement.tile(points)
+            yield from self.question.answer(tile, probes, all_settled if "need" in probes.schema.names else none_settled)
+
+    def answer_at_home(self, batches: Batches) -> Batches:
+        """Answers probes from their home tiles, which gives each a limit. Yields packs of four kinds.
+
+        `settled` has the whole answers of the probes that this limit keeps at home. For the others, `parts` has the
+        home tile's share, and `probes` sends them on. `points` has each tile's rim, if the report needs no more.
+        """
+        report = self.question.report
+        for number, tile, asking, leads in self.placement.tiles(batches):
+            for probes in asking:
+                yield from self._visit_home(number, tile, probes)
+            if tile and leads and report.has_rim:
+                rim = report.rim(tile) if tile.rows.num_rows >= MIN_RIM_POINTS else tile.rows
+                yield from pack(rim.append_column("tile", pa.repeat(number, rim.num_rows)), "points")
+
+    def _visit_home(self, number: int, tile: Tile | None, probes: pa.RecordBatch) -> Batches:
+        columns, stays_home = to_columns(probes), partial(self._tiling.stays_home, tile=number)
+        shape, leaves = self.question.make_shape(columns), np.ones(probes.num_rows, bool)
+        for rows, found in self.question.report.answer(Visit(tile, columns, shape, stays_home)) if tile else ():
+            answered = rows[np.diff(rows, prepend=-1) != 0]
+            leaves[answered] = ~stays_home(shape, answered)
+            answers = _extend(probes.select(list(self.question.keep)), rows, found | {"tile": np.zeros_like(rows)})
+            yield from pack(answers.filter(~leaves[rows]), "settled")
+            yield from pack(answers.filter(leaves[rows]), "parts")
+        for probe, other in self._tiling.reach(shape, np.flatnonzero(leaves)):
+            yield from pack(self._addressed(probes, shape, probe[other != number], other[other != number]), "probes")
+
+    def _addressed(self, probes: pa.RecordBatch, shape: Shape, probe: np.ndarray, tile: np.ndarray) -> pa.RecordBatch:
+        box = self._tiling.boxes[tile]
+        near, far = self._tiling.span(shape, probe, box)
+        work = self.question.report.effort(self._tiling.guess_in_reach(shape, probe, box), near == far)
+        given = probes.select([name for name in probes.column_names if name != "limit"])
+        return _extend(given, probe, {"limit": shape.limit[probe], "tile": tile, "work": work})
+
+
+def _stretches(batches: Batches) -> Batches:
+    """Cuts batches of packs where the tile or the kind changes."""
+    for packs in batches:
+        kind = 2 * packs["tile"].to_numpy() + packs["points"].is_null().to_numpy(zero_copy_only=False)
+        for start, stop in pairwise(np.flatnonzero(np.diff(kind, prepend=-1, append=-1))):
+            yield packs[start:stop]
 
 
 def _extend(batch: pa.RecordBatch, rows: np.ndarray, columns: dict) -> pa.RecordBatch:

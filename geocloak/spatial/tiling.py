@@ -1,93 +1,273 @@
-"""Cuts space into boxes that hold about equally many points: range partitioning in several axes."""
+"""Cuts space into boxes that one task can hold: range partitioning in several axes."""
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from geocloak.spatial.kdtree import runs
-from geocloak.spatial.shapes import Shape, gather
+from geocloak.spatial.quadtree import first_cuts
+from geocloak.spatial.shapes import Columns, Shape, gather
 
 MIN_SAMPLE_PER_TILE = 16
 # Bounds the memory of routing even if every probe reaches every tile.
 VISITS_AT_ONCE = 1 << 23
 # Stands in for an unbounded side. It is finite so that it can be squared and averaged.
 FAR_AWAY = 1e100
+# A box keeps this many quantiles of each axis, by which to guess how much of it a probe holds.
+_QUANTILES = 5
+# Multiples of these numbers, one for each axis, spread evenly between whole numbers.
+_IRRATIONALS = np.sqrt([2.0, 3.0, 5.0, 7.0])
 
 
+class Cut(NamedTuple):
+    """Points beyond `value` on the `axis` are above the cut. So are those on it that reach `tie` on the other axis."""
+
+    axis: int
+    value: float
+    tie: float = -math.inf
+
+
+# Given a box's sample and its two corners, a rule tells where to cut it, if at all.
+Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], Cut | None]
+
+
+@dataclass(frozen=True)
 class Tiling:
-    """Nested cuts through a sample of the points. The resulting boxes cover all of space.
+    """A table of nested cuts, chosen from a sample of the points. The final boxes cover all of space.
 
-    Dense districts get small boxes and empty country large ones. A box is normally one *tile*. No cut
-    can divide a location with very many points, so its box is dealt into several tiles by id.
+    Dense districts get small boxes and empty country large ones. A final box is normally one *tile*. No cut
+    can divide a location with very many points, so its box may be dealt into several tiles by id. Tiles with
+    close numbers lie close together, and a *region* is a run of tiles that are stored together.
+
+    Every array has one entry per box along its last axis.
+
+    Attributes:
+        axis, value, tie: the box's cut.
+        lower: the box below the cut. The one above follows it. A final box is its own.
+        n_dealt, first_tile, region: a final box's tiles.
+        low, high: the box's corners.
+        size: about how many rows each of its tiles holds.
+        known, known_low, known_high: so many of its rows are known to lie within these corners.
+        quantiles: where its rows lie along each axis.
+        weight, member: if the tiling `is_exact`, the weight of its rows and the position of one.
+        follows_quadtree: whether every tile is a cell of the fixed quadtree, as draws require.
+        is_exact: whether all rows are known.
     """
 
-    def __init__(self, sample: np.ndarray, usual_sample: float, max_sample: float):
-        """A tile should hold `usual_sample` of the sample's points, and holds at most `max_sample`."""
-        far = np.full(len(sample), FAR_AWAY)
-        boxes, nodes, waiting = [(-far, far)], [], deque([sample])
-        while waiting:
-            node, points = len(nodes), waiting.popleft()
-            axis, value = _best_cut(points, round(points.shape[1] / usual_sample))
-            if value == FAR_AWAY:
-                nodes.append((axis, value, node, int(points.shape[1] // max_sample) + 1))
-                continue
-            nodes.append((axis, value, len(boxes), 0))
-            waiting += [points[:, points[axis] < value], points[:, points[axis] >= value]]
-            (low, high), on_axis = boxes[node], np.arange(len(sample)) == axis
-            boxes += [(low, np.where(on_axis, value, high)), (np.where(on_axis, value, low), high)]
-
-        # A node sends a point to its lower child, or to the node after that if the point's coordinate
-        # on the node's axis is at least the node's value. A final box has tiles and is its own child.
-        self._axis, self._value, self._lower, self._tiles = map(np.array, zip(*nodes))
-        self._first_tile = np.cumsum(self._tiles) - self._tiles
-        self._low, self._high = (np.stack(corner, axis=1) for corner in zip(*boxes))
-        self.n_tiles = int(self._tiles.sum())
-
-    def locate(self, coords: np.ndarray, lots: np.ndarray) -> np.ndarray:
-        """The tile of each point. Its random lot decides among the tiles of one box."""
-        rows = np.arange(len(lots))
-        node = np.zeros_like(rows)
-        while not self._tiles[node].all():
-            node = self._lower[node] + (coords[self._axis[node], rows] >= self._value[node])
-        return self._first_tile[node] + lots % self._tiles[node]
-
-    def leaves_home(self, shape: Shape) -> np.ndarray:
-        """Tells for each probe whether it reaches beyond the box that holds its centre."""
-        rows = np.arange(len(shape.limit))
-        node, leaves = np.zeros_like(rows), np.zeros(len(rows), bool)
-        while (going := (self._tiles[node] == 0) & ~leaves[rows]).any():
-            rows, node = rows[going], node[going]
-            is_upper = shape.centre[self._axis[node], rows] >= self._value[node]
-            node, sibling = self._lower[node] + is_upper, self._lower[node] + ~is_upper
-            leaves[rows] = self._is_reached(shape, rows, sibling)
-        return leaves
-
-    def reach(self, shape: Shape) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs some probes at a time with all tiles that may hold a point within their limit."""
-        rows = np.arange(len(shape.limit))
+    axis: np.ndarray
+    value: np.ndarray
+    tie: np.ndarray
+    lower: np.ndarray
+    n_dealt: np.ndarray
+    first_tile: np.ndarray
+    region: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    size: np.ndarray
+    known: np.ndarray
+    known_low: np.ndarray
+    known_high: np.ndarray
+    quantiles: np.ndarray
+    weight: np.ndarray
+    member: np.ndarray
+    follows_quadtree: bool = False
+    is_exact: bool = False
+
+    @classmethod
+    def balanced(cls, sample: np.ndarray, rate: float, usual: float, most: float, regions: int = 1) -> Tiling:
+        """Equal `regions`, cut into tiles of the `usual` number of points. A box with more than `most` is dealt.
+
+        `sample` is a share `rate` of the points.
+        """
+
+        def rule(points: np.ndarray, *_: np.ndarray) -> Cut | None:
+            return _cut_in_gap(points, round(points.shape[1] / rate / usual))
+
+        return cls(**_grow(sample, rate, rule, most, regions))
+
+    @classmethod
+    def of_quadtree(cls, sample: np.ndarray, rate: float, usual: float, extent: np.ndarray) -> Tiling:
+        """Cells of the fixed quadtree with up to twice the `usual` number of points. `extent` bounds all points."""
+
+        def rule(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> Cut | None:
+            if points.shape[1] <= 2 * rate * usual or not np.ptp(points, axis=1).any():
+                return None
+            [axis], [value], _ = first_cuts(*np.clip([low, high], *extent)[:, :, None])
+            return Cut(axis, value)
+
+        tiling = cls(**_grow(sample, rate, rule, math.inf, 1), follows_quadtree=True)
+        sizes = tiling.size[tiling.boxes]
+        tiling.region[tiling.boxes] = np.unique((np.cumsum(sizes) - sizes / 2) // usual, return_inverse=True)[1]
+        return tiling
+
+    @classmethod
+    def from_arrow(cls, table: pa.Table) -> Tiling:
+        def restore(column: pa.Array):
+            if pa.types.is_list(column.type):
+                return column.flatten().to_numpy().reshape(len(column), -1).T.copy()
+            return column[0].as_py() if pa.types.is_boolean(column.type) else column.to_numpy()
+
+        table = table.sort_by("box")
+        return cls(**{field.name: restore(table[field.name].combine_chunks()) for field in fields(cls)})
+
+    def to_arrow(self) -> pa.Table:
+        """One row per `box`."""
+
+        def column(values):
+            return list(values.T) if np.ndim(values) == 2 else np.full(len(self.axis), values)
+
+        columns = {field.name: column(getattr(self, field.name)) for field in fields(self)}
+        return pa.table({"box": np.arange(len(self.axis))} | columns)
+
+    def fitted(self, tiles: Columns) -> Tiling:
+        """The exact tiling, given for each `tile` with `rows` their `weight`, their bounds and one's `x` and `y`."""
+        box, (known, weight) = self.boxes[tiles["tile"]], np.zeros((2, len(self.axis)), np.int64)
+        low, high = np.full_like(self.low, FAR_AWAY), np.full_like(self.low, -FAR_AWAY)
+        known[box], weight[box] = tiles["rows"], tiles["weight"]
+        low[:, box], high[:, box] = (tiles["min_x"], tiles["min_y"]), (tiles["max_x"], tiles["max_y"])
+        for outer in np.flatnonzero(self.n_dealt == 0)[::-1]:
+            inner = slice(self.lower[outer], self.lower[outer] + 2)
+            known[outer], weight[outer] = known[inner].sum(), weight[inner].sum()
+            low[:, outer], high[:, outer] = low[:, inner].min(axis=1), high[:, inner].max(axis=1)
+        member = np.zeros_like(self.low)
+        member[:, box] = tiles["x"], tiles["y"]
+        counts = {"size": known, "known": known, "weight": weight}
+        return replace(self, **counts, known_low=low, known_high=high, member=member, is_exact=True)
+
+    @cached_property
+    def boxes(self) -> np.ndarray:
+        """The box of each tile."""
+        final = np.flatnonzero(self.n_dealt)
+        final = final[np.argsort(self.first_tile[final])]
+        return np.repeat(final, self.n_dealt[final])
+
+    @property
+    def n_tiles(self) -> int:
+        return len(self.boxes)
+
+    def locate(self, coords: np.ndarray, lots: np.ndarray | int = 0) -> np.ndarray:
+        """The *home* tile of each position. Its random lot decides among the tiles of one box."""
+        rows = np.arange(coords.shape[1])
+        homes, box = np.zeros_like(rows), np.zeros_like(rows)
+        while len(going := np.flatnonzero(self.n_dealt[box] == 0)):
+            if 2 * len(going) < len(rows):
+                rows, box, coords = rows[going], box[going], gather(coords, going)
+            homes[rows] = box = self.lower[box] + _is_above(coords, self.axis[box], self.value[box], self.tie[box])
+        return (self.first_tile[homes] + lots % self.n_dealt[homes]).astype(np.int32)
+
+    def stays_home(self, shape: Shape, rows: np.ndarray, tile: np.ndarray | int) -> np.ndarray:
+        """Tells for some probes whether their limit keeps them from every tile but the given one."""
+        box = self.boxes[np.broadcast_to(tile, rows.shape)]
+        stays = self.n_dealt[box] == 1
+        for axis in range(len(self.low)):
+            for corner, border in ((1, self.low[axis, box]), (0, self.high[axis, box])):
+                beyond = np.multiply.outer([-FAR_AWAY, FAR_AWAY], np.ones((len(self.low), len(rows))))
+                beyond[corner, axis] = border
+                stays &= (np.abs(border) == FAR_AWAY) | (shape.span(rows, *beyond)[0] > shape.limit[rows])
+        return stays
+
+    def reach(self, shape: Shape, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs some probes at a time with all tiles that may hold a point within their limit.
+
+        A box whose known rows meet a probe's need lowers that limit, however empty the probe's surroundings are.
+        """
         for probe in np.array_split(rows, len(rows) * self.n_tiles // VISITS_AT_ONCE + 1):
-            node = np.zeros_like(probe)
-            probes, tiles = [probe[:0]], [node[:0]]
+            box = np.zeros_like(probe)
+            found = [(probe[:0], box[:0])]
             while len(probe):
-                live = self._is_reached(shape, probe, node)
-                probe, node = probe[live], node[live]
-                n_tiles = self._tiles[node]
-                probes.append(np.repeat(probe, n_tiles))
-                tiles.append(runs(self._first_tile[node], n_tiles))
-                probe, lower = probe[n_tiles == 0], self._lower[node[n_tiles == 0]]
-                probe, node = np.tile(probe, 2), np.concatenate([lower, lower + 1])
-            yield np.concatenate(probes), np.concatenate(tiles, dtype=np.int32)
-
-    def _is_reached(self, shape: Shape, probe: np.ndarray, node: np.ndarray) -> np.ndarray:
-        near, _ = shape.span(probe, gather(self._low, node), gather(self._high, node))
-        return near <= shape.limit[probe]
-
-
-def _best_cut(points: np.ndarray, tiles: int) -> tuple[int, float]:
-    """The axis and value that share out the points among `tiles`; far away if none is possible."""
+                if shape.need is not None:
+                    near, far = shape.span(probe, gather(self.known_low, box), gather(self.known_high, box))
+                    enough = (self.known[box] >= shape.need[probe]) & (near > shape.free_grade)
+                    np.minimum.at(shape.limit, probe, np.where(enough, far, np.inf))
+                probe, box = self._reached(shape, probe, box)
+                is_final = self.n_dealt[box] > 0
+                found.append((probe[is_final], box[is_final]))
+                probe, lower = probe[~is_final], self.lower[box[~is_final]]
+                probe, box = np.tile(probe, 2), np.concatenate([lower, lower + 1])
+            probe, box = self._reached(shape, *map(np.concatenate, zip(*found)))
+            yield np.repeat(probe, self.n_dealt[box]), runs(self.first_tile[box], self.n_dealt[box]).astype(np.int32)
+
+    def span(self, shape: Shape, probe: np.ndarray, box: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest grade that a point of each box can have."""
+        low, high = (self.known_low, self.known_high) if self.is_exact else (self.low, self.high)
+        return shape.span(probe, gather(low, box), gather(high, box))
+
+    def guess_in_reach(self, shape: Shape, probe: np.ndarray, box: np.ndarray) -> np.ndarray:
+        """How many rows of each box lie within the probe's limit, judged by one made-up row for each probe.
+
+        Single guesses are all or nothing, but their sum over a crowd is about right.
+        """
+        axis = np.arange(len(self.low))[:, None]
+        step, share = np.divmod((probe + 1) * _IRRATIONALS[axis] % 1.0 * (_QUANTILES - 1), 1.0)
+        start, end = (self.quantiles[_QUANTILES * axis + step.astype(int) + later, box] for later in (0, 1))
+        return self.size[box] * (shape.grade(probe, start + share * (end - start)) <= shape.limit[probe])
+
+    def _reached(self, shape: Shape, probe: np.ndarray, box: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        live = np.flatnonzero(self.span(shape, probe, box)[0] <= shape.limit[probe])
+        return probe[live], box[live]
+
+
+def _grow(sample: np.ndarray, rate: float, rule: Rule, most: float, n_regions: int) -> Columns:
+    """Cuts depth first, which numbers the tiles in the order of the cuts."""
+    far = np.full(len(sample), FAR_AWAY)
+    boxes, n_tiles, waiting = [{}], 0, [(0, sample, -far, far, range(n_regions))]
+    while waiting:
+        number, points, low, high, regions = waiting.pop()
+        n, half = points.shape[1], len(regions) // 2
+        cut = _cut_at_rank(points, n * half // len(regions)) if n and half else rule(points, low, high)
+        n_dealt = 0 if cut else int(n / rate // most) + 1
+        boxes[number] = {
+            **(cut or Cut(0, math.inf))._asdict(),
+            "lower": len(boxes) if cut else number,
+            "n_dealt": n_dealt,
+            "first_tile": n_tiles,
+            "region": regions[0],
+            "low": low,
+            "high": high,
+            "size": n / rate / max(n_dealt, 1),
+            "known": n,
+            "known_low": points.min(axis=1, initial=FAR_AWAY),
+            "known_high": points.max(axis=1, initial=-FAR_AWAY),
+            "quantiles": _quantiles(points if n and not cut else low[:, None]),
+            "weight": 0,
+            "member": low,
+        }
+        n_tiles += n_dealt
+        if cut:
+            is_above, on_axis = _is_above(points, *cut), np.arange(len(sample)) == cut.axis
+            last_below = np.nextafter(cut.value, -math.inf) if cut.tie == -math.inf else cut.value
+            above = points[:, is_above], np.where(on_axis, cut.value, low), high, regions[half:]
+            below = points[:, ~is_above], low, np.where(on_axis, last_below, high), regions[: half or 1]
+            waiting += [(len(boxes) + 1, *above), (len(boxes), *below)]
+            boxes += [{}, {}]
+    return {name: np.array([box[name] for box in boxes]).T.copy() for name in boxes[0]}
+
+
+def _quantiles(points: np.ndarray) -> np.ndarray:
+    return np.sort(points)[:, np.linspace(0, points.shape[1] - 1, _QUANTILES).astype(int)].ravel()
+
+
+def _is_above(coords: np.ndarray, axis, value, tie) -> np.ndarray:
+    own = coords[axis, np.arange(coords.shape[1])]
+    return (own > value) | ((own == value) & (np.where(axis == 0, coords[1], coords[0]) >= tie))
+
+
+def _cut_at_rank(points: np.ndarray, rank: int) -> Cut:
+    """Leaves `rank` points below it along the wider of two axes, or fewer where it would divide a location."""
+    axis = int(np.argmax(np.ptp(points, axis=1)))
+    pivot = np.lexsort((points[1 - axis], points[axis]))[rank]
+    return Cut(axis, points[axis, pivot], points[1 - axis, pivot])
+
+
+def _cut_in_gap(points: np.ndarray, tiles: int) -> Cut | None:
+    """The cut between two coordinates that best shares out the points among `tiles`."""
     n = points.shape[1]
     if tiles > 1:
         for axis in np.argsort(-np.ptp(points, axis=1), kind="stable"):
@@ -97,5 +277,5 @@ def _best_cut(points: np.ndarray, tiles: int) -> tuple[int, float]:
             if len(gaps):
                 gap = gaps[np.argmin(np.abs(gaps - n * (tiles // 2) / tiles))]
                 below, above = values[gap - 1], values[gap]
-                return axis, max((below + above) / 2.0, np.nextafter(below, above))
-    return 0, FAR_AWAY
+                return Cut(axis, max((below + above) / 2.0, np.nextafter(below, above)))
+    return None

@@ -6,7 +6,7 @@ import pytest
 from geocloak.operators import places, skew
 from geocloak.session import get_session
 from geocloak.sources import stored
-from geocloak.spatial import index, packs
+from geocloak.spatial import index, packs, search, tasks
 from tests.awkward import write_awkward_tables
 
 # The tables are tiny, so the JVM's optimising compiler would cost more time than it saves.
@@ -51,7 +51,11 @@ def small_limits():
     """Makes a few hundred rows take the paths that are meant for billions."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(index, "USUAL_TILE_POINTS", 70)
-        patch.setattr(index, "MIN_SLICE_PROBES", 60)
+        patch.setattr(index, "MAX_BROADCAST_ROWS", 5)
+        patch.setattr(index, "MIN_TASK_WORK", 60)
+        patch.setattr(search, "MAX_BROADCAST_PROBES", 10)
+        patch.setattr(search, "SCAN_BLOCK_POINTS", 100)
+        patch.setattr(tasks, "MIN_RIM_POINTS", 30)
         patch.setattr(packs, "PACK_ROWS", 4)
         patch.setattr(places, "BUCKET_POINTS", 40)
         patch.setattr(places, "LISTING_BUCKET_POINTS", 10)

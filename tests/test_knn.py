@@ -65,7 +65,7 @@ def test_unusable_input_is_refused_instead_of_giving_wrong_neighbours(spark):
     with pytest.raises(ValueError, match="finite coordinates"):
         knn.knn_join(good, bad, 1)
     with pytest.raises(PythonException, match="finite coordinates"):
-        knn.knn_join(bad, good, 1)
+        knn.knn_join(bad, good, 1).collect()
     with pytest.raises(ValueError, match="needs the columns"):
         knn.knn_join(good, good.selectExpr("int(id) AS id", "x", "y"), 1)
     with pytest.raises(ValueError, match="rename"):

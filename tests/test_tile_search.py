@@ -5,7 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from geocloak.spatial import kdtree, shapes
+from geocloak.spatial import kdtree, outlines, shapes
+from geocloak.spatial.index import share_out
 from geocloak.spatial.kdtree import KdTree
 from geocloak.spatial.tiling import MIN_SAMPLE_PER_TILE, Tiling
 
@@ -82,14 +83,45 @@ def test_tree_finds_exactly_the_wanted_points(name, seed, n, layout, probe_layou
 @cases
 def test_probes_reach_every_tile_with_a_wanted_point(name, seed, n, layout, probe_layout):
     rng, (make_shape, has_need) = np.random.default_rng(seed), SHAPES[name]
-    coords, ones = LAYOUTS[layout](rng, n), np.ones(n, int)
-    probes, tiling = make_probes(rng, probe_layout, has_need), Tiling(coords[:, ::2], 20, 40)
-    shape = make_shape(probes)
-    search(KdTree(coords[:, ::2], np.arange(n)[::2], ones[::2]), shape)
+    coords, probes, everyone = LAYOUTS[layout](rng, n), make_probes(rng, probe_layout, has_need), np.arange(N_PROBES)
+    sample, extent = coords[:, ::2], np.array([coords.min(axis=1), coords.max(axis=1)])
+    found = grade_everything(make_shape(probes), coords, np.ones(n, int))
+    for tiling in (Tiling.balanced(sample, 0.5, 40, 80, seed % 5 + 1), Tiling.of_quadtree(sample, 0.5, 20, extent)):
+        tiling, shape = Tiling.from_arrow(tiling.to_arrow()), make_shape(probes)
+        tiles = tiling.locate(coords, np.arange(n))
+        wanted = {(probe, tiles[point]) for probe, point, _ in found}
+        assert wanted <= {visit for visits in tiling.reach(shape, everyone) for visit in zip(*visits)}
+        homes = tiling.locate(shape.centre)
+        stays = tiling.stays_home(shape, everyone, homes)
+        assert all(tile == homes[probe] for probe, tile in wanted if stays[probe])
+
+
+@pytest.mark.parametrize("k", [1, 5])
+@settings(max_examples=40, deadline=None, database=None)
+@cases
+def test_the_rim_holds_the_nearest_points_of_any_place_outside(k, seed, n, layout, probe_layout):
+    rng = np.random.default_rng(seed)
+    tree = KdTree(LAYOUTS[layout](rng, n), np.arange(n), rng.choice([1, 50], n))
+    start, end = (np.tile(ends, 100) for ends in outlines.sides(tree.low[:, :1], tree.high[:, :1]))
+    places = np.hstack([LAYOUTS[probe_layout](rng, 200), start + rng.random(400) * (end - start)])
+    places = places[:, ~((tree.low[:, :1] < places) & (places < tree.high[:, :1])).all(axis=0)]
+    d2 = ((places[:, :, None] - tree.coords[:, None, :]) ** 2).sum(axis=0)
+    nearest = np.flatnonzero((d2 <= np.sort(d2)[:, :k].max(axis=1, keepdims=True)).any(axis=0))
+    assert set(nearest) <= set(outlines.rim(tree, k))
+
 
-    tiles = tiling.locate(coords, np.arange(n))
-    wanted = {(probe, tiles[point]) for probe, point, _ in grade_everything(make_shape(probes), coords, ones)}
-    assert wanted <= {visit for visits in tiling.reach(shape) for visit in zip(*visits)}
+def test_the_rim_is_a_small_part_of_a_large_tile():
+    coords = LAYOUTS["scattered"](np.random.default_rng(0), 100_000)
+    assert len(outlines.rim(KdTree(coords, np.arange(100_000), np.ones(100_000, int)), 5)) < 4000
+
+
+@given(st.lists(st.sampled_from([0.0, 1.0, 40.0, 3000.0]), min_size=1), st.integers(1, 70))
+@settings(database=None)
+def test_tasks_get_equal_shares_of_the_work(work, n_tasks):
+    loads = np.zeros(n_tasks)
+    for own, first, count in zip(work, *share_out(np.array(work), n_tasks)):
+        loads[np.arange(first, first + count)] += own / max(count, 1)
+    assert loads.sum() == pytest.approx(sum(work)) and loads.max() <= 2.5 * sum(work) / n_tasks
 
 
 @given(offset=st.floats(-400, 400), d2=st.floats(1e-200, 1e5), with_edges=st.booleans())
@@ -129,6 +161,6 @@ def test_tiles_stay_small_around_a_dense_district_and_a_crowded_location():
     rng = np.random.default_rng(3)
     district, crowd = 47 + rng.normal(size=(2, 3000)) * 1e-9, np.full((2, 3000), 47.0)
     sample = np.hstack([LAYOUTS["scattered"](rng, 3000), district, crowd])
-    tiling = Tiling(sample, 100, 200)
+    tiling = Tiling.balanced(sample, 1.0, 100, 200)
     per_tile = np.bincount(tiling.locate(sample, np.arange(9000)))
     assert MIN_SAMPLE_PER_TILE <= per_tile.min() and per_tile.max() <= 200
