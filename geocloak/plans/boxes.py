@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 
 from geocloak.functions.geometry import Box, in_box
 from geocloak.operators import ranges
-from geocloak.plans.inputs import SEED, K, read_boxes, read_pois
+from geocloak.operators.range_nearest import possible_nearest
+from geocloak.plans.inputs import SEED, K, open_catalogue, open_pois, read_boxes, read_pois
 
 # The rectangle that single-box questions are about unless they are given another.
 CAPITAL_QUARTER = Box(47.25, -31.5625, 47.3125, -31.5)
 
 
-def range_query(spark: SparkSession, data_dir: str, *, box: Box = CAPITAL_QUARTER) -> DataFrame:
+def range_query(
+    spark: SparkSession, data_dir: str, *, box: Box = CAPITAL_QUARTER, store: str | None = None
+) -> DataFrame:
     """Lists the POIs inside or on one rectangle, and tells which are `on_edge`."""
-    found = ranges.range_query(read_pois(spark, data_dir), box, "include")
+    found = ranges.range_query(open_pois(spark, data_dir, store), box, "include")
     return found.withColumnRenamed("id", "poi_id").withColumn("on_edge", ~in_box("x", "y", box, "exclude"))
 
 
-def range_count(spark: SparkSession, data_dir: str, *, box: Box = CAPITAL_QUARTER) -> DataFrame:
+def range_count(
+    spark: SparkSession, data_dir: str, *, box: Box = CAPITAL_QUARTER, store: str | None = None
+) -> DataFrame:
     """Counts the POIs in one rectangle, with and without its edges."""
-    return ranges.range_count(read_pois(spark, data_dir), box)
+    return ranges.range_count(open_pois(spark, data_dir, store), box)
 
 
 def boxes_from_corners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,15 +34,15 @@ def boxes_from_corners(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_boxes(spark, data_dir).selectExpr("*", "(max_x - min_x) * (max_y - min_y) AS area")
 
 
-def containment_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def containment_join(spark: SparkSession, data_dir: str, *, store: str | None = None) -> DataFrame:
     """Pairs every rectangle with every POI strictly inside it."""
-    pairs = ranges.containment_join(read_boxes(spark, data_dir), read_pois(spark, data_dir))
+    pairs = ranges.containment_join(read_boxes(spark, data_dir), open_catalogue(spark, data_dir, store))
     return pairs.withColumnRenamed("id", "poi_id")
 
 
-def count_in_boxes(spark: SparkSession, data_dir: str, *, k: int = K) -> DataFrame:
+def count_in_boxes(spark: SparkSession, data_dir: str, *, k: int = K, store: str | None = None) -> DataFrame:
     """Counts the POIs in every rectangle, and tells which are `satisfied` by holding `k` inside."""
-    counts = ranges.count_in_boxes(read_boxes(spark, data_dir), read_pois(spark, data_dir))
+    counts = ranges.count_in_boxes(read_boxes(spark, data_dir), open_catalogue(spark, data_dir, store))
     return counts.withColumn("satisfied", F.col("n_points") >= k)
 
 
@@ -58,3 +63,12 @@ def random_poi_per_box(spark: SparkSession, data_dir: str, *, seed: int = SEED)
     """Draws one POI from each rectangle that holds any, as the surrogate for a hand-drawn region."""
     drawn = ranges.random_point_per_box(read_boxes(spark, data_dir), read_pois(spark, data_dir), seed)
     return drawn.withColumnRenamed("id", "poi_id")
+
+
+def possible_nearest_pois(spark: SparkSession, data_dir: str, *, category: str = "pharmacy") -> DataFrame:
+    """Lists for each rectangle every POI of a `category` that is the nearest to some position in it.
+
+    A device that sends a rectangle in place of its position finds its exact answer among these.
+    """
+    targets = read_pois(spark, data_dir, "category").where(F.col("category") == category)
+    return possible_nearest(read_boxes(spark, data_dir), targets).withColumnRenamed("id", "poi_id")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geocloak.functions.geometry import on_globe
 from geocloak.operators.geometry import make_boxes
+from geocloak.operators.places import Places
 from geocloak.operators.points import node_points, valid_points
 from geocloak.sources.nodes_csv import write_nodes_csv
+from geocloak.sources.regions import RegionStore
 from geocloak.sources.scratch import new_scratch_folder
 from geocloak.sources.tables import read_table
 
@@ -34,6 +36,16 @@ def read_pois(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return valid_points(read_table(spark, data_dir, "pois"), "poi_id", *columns)
 
 
+def open_pois(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame | RegionStore:
+    """The POIs for a single question: those in the folder `store` if one is named, or else the data folder's."""
+    return RegionStore(spark, store) if store else read_pois(spark, data_dir)
+
+
+def open_catalogue(spark: SparkSession, data_dir: str, store: str | None) -> DataFrame | Places:
+    """Like `open_pois`, for the joins."""
+    return RegionStore(spark, store).places() if store else read_pois(spark, data_dir)
+
+
 def read_reports(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each report with a valid position once, as a point table with the extra `columns`."""
     reports = read_table(spark, data_dir, "location_reports")

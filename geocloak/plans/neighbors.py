@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geocloak.operators import clustering, knn, social
 from geocloak.operators.ordering import order_by_id
-from geocloak.plans.inputs import NN, K, output_folder, read_nodes, read_pois, read_users
+from geocloak.plans.inputs import NN, K, open_catalogue, open_pois, output_folder, read_nodes, read_pois, read_users
 from geocloak.sources.results import write_results
 from geocloak.sources.scratch import materialize
 from geocloak.sources.tables import read_table
@@ -15,16 +15,16 @@ _USER, _POI = "query_id AS user_id", "target_id AS poi_id"
 
 
 def knn_query(
-    spark: SparkSession, data_dir: str, *, x: float = 47.25, y: float = -31.5, nn: int = 50
+    spark: SparkSession, data_dir: str, *, x: float = 47.25, y: float = -31.5, nn: int = 50, store: str | None = None
 ) -> DataFrame:
     """Finds the POIs nearest to one location, by default the centre of the capital."""
-    nearest = knn.knn_query(read_pois(spark, data_dir), x, y, nn)
+    nearest = knn.knn_query(open_pois(spark, data_dir, store), x, y, nn)
     return nearest.selectExpr("rank", "id AS poi_id", "distance")
 
 
-def knn_join(spark: SparkSession, data_dir: str, *, nn: int = NN) -> DataFrame:
+def knn_join(spark: SparkSession, data_dir: str, *, nn: int = NN, store: str | None = None) -> DataFrame:
     """Finds the exact nearest POIs of every user. Ties go to the lower id."""
-    return _nearest_pois(spark, data_dir, nn).selectExpr(_USER, "rank", _POI, "distance")
+    return _nearest_pois(spark, data_dir, nn, store).selectExpr(_USER, "rank", _POI, "distance")
 
 
 def knn_join_all_ties(spark: SparkSession, data_dir: str, *, nn: int = NN) -> DataFrame:
@@ -94,5 +94,5 @@ def poi_density_clusters(
     return clusters.withColumnRenamed("id", "poi_id")
 
 
-def _nearest_pois(spark: SparkSession, data_dir: str, nn: int, **options: str) -> DataFrame:
-    return knn.knn_join(read_users(spark, data_dir), read_pois(spark, data_dir), nn, **options)
+def _nearest_pois(spark: SparkSession, data_dir: str, nn: int, store: str | None = None, **options: str) -> DataFrame:
+    return knn.knn_join(read_users(spark, data_dir), open_catalogue(spark, data_dir, store), nn, **options)

@@ -17,6 +17,7 @@ from geocloak.plans import (
     private_search,
     samples,
     squares,
+    stores,
     streams,
     studies,
     surrogates,

@@ -11,6 +11,7 @@ from geocloak.operators import anonymity, knn
 from geocloak.operators.places import Places
 from geocloak.plans.inputs import (
     K,
+    open_catalogue,
     output_folder,
     read_nodes,
     read_pois,
@@ -71,9 +72,9 @@ def fixed_blur_anonymity(spark: SparkSession, data_dir: str, *, k: int = K, roun
     return checked.selectExpr(_USER, "n_points", "satisfied")
 
 
-def k_anonymous_squares(spark: SparkSession, data_dir: str, *, k: int = K) -> DataFrame:
+def k_anonymous_squares(spark: SparkSession, data_dir: str, *, k: int = K, store: str | None = None) -> DataFrame:
     """Doubles the area of each user's square until it holds `k` POIs."""
-    squares = anonymity.squares_for(read_users(spark, data_dir), read_pois(spark, data_dir), k)
+    squares = anonymity.squares_for(read_users(spark, data_dir), open_catalogue(spark, data_dir, store), k)
     return anonymity.with_bounds(squares).selectExpr(_USER, "anchor_id", "rounds", "n_candidates", *Box())
 
 
