@@ -5,20 +5,24 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
-from itertools import accumulate
+from functools import cache, partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from geocloak.sources.folders import complete_folders, folder_bytes, write_once
+from geocloak.sources.folders import complete_folders, folder_bytes, list_paths, write_once
 
 # This many steps are merged into one folder, then this many such folders, and so on. So a table has few
 # folders to read, and a row is rewritten only a few times however long the job runs.
 MERGE_FAN_IN = 8
 
-# A lookup of up to this many keys names them to the Parquet reader. A larger one only gives their range.
+# A lookup tells the Parquet reader this many ranges that hold its keys, leaving out the widest gaps between them.
+MAX_KEY_RANGES = 1 << 6
+# Up to this many keys are also named one by one, and up to this many are collected to find those gaps.
 MAX_NAMED_KEYS = 1 << 13
+MAX_COLLECTED_KEYS = 1 << 20
 
 # A table of up to this size is read whole, which is quicker than first asking Spark for the keys.
 WHOLE_SCAN_BYTES = 1 << 22
@@ -37,7 +41,8 @@ class StoredTable:
     With a `key`, a row replaces the earlier one with that key; without, rows are only appended.
 
     Each file is sorted by the columns `order`, or else by the key or the first column.
-    That lets `lookup` skip most of it.
+    That lets `lookup` skip most of it. A read `before` a step asks for its few folders by name, so it takes no
+    longer after many steps.
     """
 
     def __init__(
@@ -46,16 +51,23 @@ class StoredTable:
         self._spark, self._path, self._key, self._order = spark, path, list(key), list(order or key)
         self._stored_schema = T.StructType.fromDDL(f"{schema}, _step bigint, _deleted boolean")
         self.columns = self._stored_schema.names[:-2]
+        # A complete folder never changes, so what is once known about it stays true.
+        self._complete: dict[tuple[str, int], str] = {}
+        self._bytes = cache(partial(folder_bytes, spark))
 
     def steps(self) -> list[int]:
         """The complete steps, in order."""
-        return list(self._folders("step"))
+        return list(filter(self.has, self._begun_steps()))
 
     def next_step(self) -> int:
-        return max(self.steps(), default=-1) + 1
+        return self._last_step(None) + 1
 
     def has(self, step: int) -> bool:
-        return bool(self._folders("step", f"{step:010d}"))
+        return self._folder("step", step) is not None
+
+    def is_small(self, before: int | None = None) -> bool:
+        """Whether the table is read whole, whatever is looked up."""
+        return sum(map(self._bytes, self._live_folders(before))) <= WHOLE_SCAN_BYTES
 
     def commit(self, step: int, rows: DataFrame) -> None:
         """Adds or replaces `rows`, unless this step is already complete."""
@@ -90,16 +102,13 @@ class StoredTable:
 
     def around(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of `lookup` and maybe others. It has no join, so a key may hold much of the table."""
-        folders = self._live_folders(before)
-        sizes_so_far = accumulate(folder_bytes(self._spark, folder) for folder in folders)
-        if all(size <= WHOLE_SCAN_BYTES for size in sizes_so_far):
-            return self._current(folders)
-        return self._current(folders).where(" AND ".join(_covering(keys, column) for column in keys.columns))
+        rows = self.read(before)
+        return rows if self.is_small(before) else rows.where(" AND ".join(_covering(keys, c) for c in keys.columns))
 
     def written_in(self, first: int, last: int | None = None) -> DataFrame:
         """The rows that one step, or all from `first` to `last` together, added or replaced."""
         wanted = range(first, (first if last is None else last) + 1)
-        folders = [folder for step, folder in self._folders("step").items() if step in wanted]
+        folders = [self._folder("step", step) for step in wanted if self.has(step)]
         return self._live_rows(self._newest(folders))
 
     def _commit(self, step: int, changes: DataFrame) -> None:
@@ -110,22 +119,34 @@ class StoredTable:
 
     def _write(self, kind: str, step: int, rows: DataFrame) -> None:
         # Every attempt gets its own folder, so the remains of a stopped one are never in the way.
-        folder = f"{self._path}/{kind}-{step:010d}-{uuid.uuid4().hex}"
+        folder = f"{self._path}/{kind}-{step:010d}/{uuid.uuid4().hex}"
         ordered = rows.selectExpr("*", f"{step:d}L AS _step").sortWithinPartitions(self._order or self.columns[0])
         write_once(ordered).option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder)
         _log.info("stored %s", folder)
 
-    def _folders(self, kind: str, step: str = "*") -> dict[int, str]:
-        folders = complete_folders(self._spark, f"{self._path}/{kind}-{step}-*")
-        return {int(folder.split("-")[-2]): folder for folder in folders}
+    def _folder(self, kind: str, step: int) -> str | None:
+        if (kind, step) not in self._complete:
+            for attempt in complete_folders(self._spark, f"{self._path}/{kind}-{step:010d}/*"):
+                self._complete[kind, step] = attempt
+        return self._complete.get((kind, step))
+
+    def _begun_steps(self) -> list[int]:
+        return [int(folder.rpartition("-")[2]) for folder in list_paths(self._spark, f"{self._path}/step-*")]
+
+    def _last_step(self, before: int | None) -> int:
+        """The last complete step before another, or -1. Only a gap between the steps makes it list them all."""
+        if before is not None and (before <= 1 or self.has(before - 1)):
+            return before - 1 if before > 0 and self.has(before - 1) else -1
+        earlier = (step for step in reversed(self._begun_steps()) if before is None or step < before)
+        return next(filter(self.has, earlier), -1)
 
     def _live_folders(self, before: int | None, after: int = -1) -> list[str]:
         """The fewest folders that hold the steps between the two bounds, oldest first."""
-        merged, folders = self._folders("merged"), []
-        for step, folder in reversed(self._folders("step").items()):
-            if after < step and (before is None or step < before):
-                folders.insert(0, merged.get(step, folder))
-                before = step + 1 - (_merged_steps(step) if step in merged else 1)
+        folders = []
+        while (step := self._last_step(before)) > after:
+            merged = _merged_steps(step) > 1 and self._folder("merged", step)
+            folders.insert(0, merged or self._folder("step", step))
+            before = step + 1 - (_merged_steps(step) if merged else 1)
         return folders
 
     def _load(self, folders: list[str]) -> DataFrame:
@@ -163,8 +184,15 @@ def _covering(keys: DataFrame, column: str) -> str:
     is_time = isinstance(keys.schema[column].dataType, T.TimestampType)
     numbers = keys.select((F.unix_micros(column) if is_time else F.col(column)).alias("number")).dropna()
     literal = ("timestamp_micros({:d}L)" if is_time else "{:d}L").format
-    named = numbers.distinct().limit(MAX_NAMED_KEYS + 1).collect()
-    if len(named) <= MAX_NAMED_KEYS:
-        return f"{column} IN ({', '.join(literal(number) for (number,) in named)})" if named else "false"
-    low, high = numbers.agg(F.min("number"), F.max("number")).first()
-    return f"{column} BETWEEN {literal(low)} AND {literal(high)}"
+    for bits in range(0, 64, 8):
+        [blocks] = numbers.select(F.shiftright("number", bits)).distinct().limit(MAX_COLLECTED_KEYS + 1).toArrow()
+        if len(blocks) <= MAX_COLLECTED_KEYS:
+            break
+    if not len(blocks := np.sort(blocks)):
+        return "false"
+    gaps = np.sort(np.argsort(-np.diff(blocks.astype(float)))[: MAX_KEY_RANGES - 1])
+    firsts, lasts = blocks[np.append(0, gaps + 1)] << bits, blocks[np.append(gaps, -1)] << bits | (1 << bits) - 1
+    ranges = " OR ".join(f"{column} >= {literal(a)} AND {column} <= {literal(b)}" for a, b in zip(firsts, lasts))
+    if bits or not MAX_KEY_RANGES < len(blocks) <= MAX_NAMED_KEYS:
+        return f"({ranges})"
+    return f"({ranges}) AND {column} IN ({', '.join(map(literal, blocks))})"

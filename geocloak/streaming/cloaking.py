@@ -13,11 +13,20 @@ from geocloak.operators.knn import as_neighbors, knn_join, within_reach
 from geocloak.operators.places import Places
 from geocloak.operators.points import valid_points
 from geocloak.operators.reports import latest_positions
-from geocloak.sources.scratch import materialize, materialize_and_count
+from geocloak.sources.regions import RegionStore
+from geocloak.sources.scratch import materialize
+from geocloak.spatial.index import fits_broadcast
 from geocloak.streaming.job import StreamJob, unseen
 
-# More moves than this touch more zones than a lookup can name, so their batch searches among all users.
-FEW_MOVES = 256
+
+def _catalogue(job: StreamJob, pois: DataFrame | Places) -> Places:
+    """POIs that are too many to broadcast are stored once, at `<output>.pois`, so that a batch reads only its tiles."""
+    store = RegionStore(job.spark, f"{job.output.rstrip('/')}.pois")
+    if isinstance(pois, Places) or (not store.exists() and fits_broadcast(pois.count())):
+        return Places.of(pois)
+    if not store.exists():
+        store.write(pois)
+    return store.places()
 
 
 class CloakReports(StreamJob):
@@ -29,7 +38,7 @@ class CloakReports(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, pois: DataFrame | Places, k: int, seed: int):
         super().__init__(spark, output)
-        self._pois, self._k, self._seed = Places.of(pois), k, seed
+        self._pois, self._k, self._seed = _catalogue(self, pois), k, seed
         self.cloaked = self.table(
             "cloaked",
             "report_id bigint, user_id bigint, reported_at timestamp, "
@@ -59,7 +68,7 @@ class PrivateNeighbors(StreamJob):
 
     The draw belongs to the user, so reporting the same position again reveals no second surrogate.
     A batch searches anew only for the users who moved and those near them, and writes what changed.
-    A small one also reads only their surroundings.
+    It looks for their neighbours in their own zones first.
     True positions are not stored, but `surrogates` names the anchors, so only `neighbors` is for serving.
     """
 
@@ -67,7 +76,7 @@ class PrivateNeighbors(StreamJob):
         self, spark: SparkSession, output: str, pois: DataFrame | Places, k: int, nn: int, seed: int
     ):
         super().__init__(spark, output)
-        self._pois, self._k, self._nn, self._seed = Places.of(pois), k, nn, seed
+        self._pois, self._k, self._nn, self._seed = _catalogue(self, pois), k, nn, seed
         self._latest = self.table("latest", "id bigint, reported_at timestamp, report_id bigint", ["id"])
         self.surrogates = self.table(
             "surrogates", "id bigint, x double, y double, anchor_id bigint, surrogate_id bigint", ["id"]
@@ -86,9 +95,7 @@ class PrivateNeighbors(StreamJob):
         reported = self._newer_positions(batch, step)
         drawn = assign_surrogates(reported, self._pois, self._k, self._seed)
         earlier = self.surrogates.lookup(reported.select("id"), before=step)
-        moves, n_moves = materialize_and_count(
-            self.surrogates.differences(earlier, surrogate_lookup(drawn, "anchor_id", "surrogate_id"))
-        )
+        moves = materialize(self.surrogates.differences(earlier, surrogate_lookup(drawn, "anchor_id", "surrogate_id")))
         self.surrogates.commit_differences(step, moves)
         left, taken = (moves.select("id", f"{side}.x", f"{side}.y").dropna() for side in ("old", "new"))
         zones = F.explode(F.array(*map(zone, LEVELS)))
@@ -97,7 +104,7 @@ class PrivateNeighbors(StreamJob):
         disturbed = materialize(self._disturbed(left.union(taken), step).join(moves, "id", "left_anti"))
         before, after = disturbed.union(left), disturbed.union(taken)
         old_lists = self.neighbors.lookup(before.selectExpr("id AS user_id"), before=step)
-        new_lists = self._search(after, LEVELS if n_moves <= FEW_MOVES else LEVELS[-1:], step)
+        new_lists = self._search(after, LEVELS[-1:] if self._residents.is_small(step + 1) else LEVELS, step)
         self.neighbors.replace(step, old_lists, new_lists)
         self._watchers.replace(step, self._watching(before, old_lists), self._watching(after, new_lists))
 

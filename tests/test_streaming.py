@@ -1,7 +1,9 @@
 """Streaming jobs under late and repeated deliveries and a stop in the middle of a batch."""
 
 import math
+import shutil
 from datetime import timedelta
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -183,6 +185,39 @@ def test_ten_keys_cost_as_much_after_ten_times_the_history(spark, small_limits,
     assert cost(1_000_000) <= 1.2 * cost(100_000)
 
 
+@pytest.mark.parametrize("collected", [1 << 20, 500])
+def test_twenty_thousand_keys_in_scattered_runs_read_little_of_a_long_history(
+    spark, small_limits, tmp_path, monkeypatch, collected
+):
+    monkeypatch.setattr(stored, "MAX_COLLECTED_KEYS", collected)
+    table = StoredTable(spark, str(tmp_path), "id bigint, value int", key=["id"])
+    table.commit(0, spark.range(-500_000, 500_000).selectExpr("id", "1 AS value").repartition(2))
+    keys = spark.range(-500_000, 500_000).where("pmod(id, 50000) < 1000")
+    assert table.lookup(keys).count() == 20_000 and scanned_rows(table.around(keys)) < 80_000
+
+
+def test_a_read_before_a_step_asks_for_few_folders_and_lists_none(spark, tmp_path, monkeypatch):
+    StoredTable(spark, str(tmp_path), "id bigint").commit(1, spark.range(1).coalesce(1))
+    for step in range(2, 1000):
+        for kind in ("step", "merged")[: 1 + (step % stored.MERGE_FAN_IN == 0)]:
+            shutil.copytree(tmp_path / "step-0000000001", tmp_path / f"{kind}-{step:010d}")
+    asked = Mock(wraps=stored.complete_folders)
+    monkeypatch.setattr(stored, "complete_folders", asked)
+    monkeypatch.setattr(stored, "list_paths", Mock(side_effect=AssertionError))
+    assert 5 < StoredTable(spark, str(tmp_path), "id bigint").read(before=1000).count() < asked.call_count < 40
+
+
+def test_a_batch_of_reports_from_one_town_reads_only_its_pois(spark, small_limits, tmp_path):
+    towns = {i: (i % 2 * 50 + i // 40 / 100, i // 2 % 20 / 100) for i in range(800)}
+    CloakReports(spark, f"{tmp_path}/job", brute.to_frame(spark, towns), 10, 5)
+    far = [file for file in tmp_path.glob("job.pois/points/region=*/*.parquet") if pq.read_table(file)["x"][0].as_py() > 9]
+    for file in far:
+        file.write_bytes(b"deliberately corrupted")
+    restarted = CloakReports(spark, f"{tmp_path}/job", brute.to_frame(spark, {}), 10, 5)
+    restarted.apply(restarted.prepare(reports_of(spark, {7: (0.031, 0.032), 8: (0.05, 0.05)}, day=1)), step=1)
+    assert far and [poi % 2 for (poi,) in rows(restarted.cloaked.read().select("surrogate_id"))] == [0, 0]
+
+
 def test_a_small_table_is_looked_up_without_first_computing_the_keys(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "WHOLE_SCAN_BYTES", 1 << 20)
     table = StoredTable(spark, str(tmp_path), "id bigint, value int", key=["id"])
