@@ -1,14 +1,15 @@
 """The main text of web pages, found with a graphical model over each page's tree.
 
-Every element and block of text either belongs to the main content or does not. Node potentials weigh what a
-node looks like, and parent-child potentials make neighbours agree, so that a one-word paragraph within an
+Every element and block of text either belongs to the main content or does not. Node potentials weigh what a node
+itself looks like: its tag, its names, the text below it and its place among its siblings. Nothing about its
+ancestors is a feature. Parent-child potentials alone spread their evidence, so that a one-word paragraph within an
 article stays and a wordy notice outside it goes. A block is kept if its marginal is above one half.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import chain, compress, pairwise
+from collections.abc import Callable, Sequence
+from itertools import batched, chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,76 +17,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocloak.llm.arrays import offsets_of
-from geocloak.llm.page_trees import ARTICLE_HINT, CLUTTER_HINT, NO_HINT, PARAGRAPHS, PageTree, parse_page
+from geocloak.llm.page_layouts import BLOCK_SEPARATOR, composed_page
+from geocloak.llm.page_trees import TAG_GROUPS, PageTree, parse_page
 from geocloak.llm.tables import bounded_sample, whole_text
 from geocloak.llm.texts import text_slices
-from geocloak.llm.tree_model import Forest, TreeModel, fit_tree_model
+from geocloak.llm.tree_model import Examples, Forest, TreeModel, fit_tree_model
 
-BLOCK_SEPARATOR = "\n\n"
-
-# The features of a node, with the weights that they have before any training.
-_PRIOR_WEIGHTS = {
-    "is_element": -0.5,
-    "is_text": -1.0,
-    "in_article": 2.0,
-    "beside_article": -4.0,
-    "in_clutter": -8.0,
-    "link_share": -2.0,
-    "text_length": 1.0,
-    "text_is_paragraph": 1.0,
-    "share_of_page": 2.0,
-}
-_PRIOR = TreeModel(np.array(list(_PRIOR_WEIGHTS.values())), np.array([np.eye(2), np.eye(2)]))
+_PAGES_PER_STEP = 100
+_GROUP_NUMBERS = {tag: number for number, tags in enumerate(TAG_GROUPS.values()) for tag in tags}
 
 
 def extract_main_text(html: Column | str, model: TreeModel) -> Column:
     """The main blocks of a page in page order, joined by BLOCK_SEPARATOR.
 
-    The result depends on the page alone. It is empty for a page that is null, empty or all clutter. Pages
+    The result depends on the page alone, so repeated rows get equal texts, no rows give none, and other columns play
+    no part. It is empty for a page that is null, empty or all clutter, and a block at exactly one half goes. Pages
     may be of any size and depth, and broken markup is read as a browser roughly would.
     """
-
-    def is_content(pages: _Pages) -> np.ndarray:
-        return model.marginals(pages.forest, pages.features(), pages.kinds)[0] > 0.5
-
-    return _select_blocks(html, is_content)
+    return _select_blocks(html, lambda pages: pages.content(model))
 
 
 def declared_main_text(html: Column | str) -> Column:
-    """The text that a page itself marks as its article, less marked clutter. It labels pages for free."""
-    return _select_blocks(html, lambda pages: pages.in_article & ~pages.in_clutter)
+    """The text of a page's `article` element, if it has just one and that holds only plain text elements.
+
+    Such a page labels itself. For any other, the result is empty.
+    """
+    return _select_blocks(html, Pages.declared_content)
 
 
-def training_sample(pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 1 << 18) -> DataFrame:
-    """A repeatable draw of up to `max_pages` rows whose `html` has at most `max_page_bytes`."""
-    return bounded_sample(pages.where(F.octet_length("html") <= max_page_bytes), max_pages, "pages")
+def training_sample(pages: DataFrame, max_pages: int = 200) -> DataFrame:
+    """A repeatable draw of up to `max_pages` rows, of any size."""
+    return bounded_sample(pages, max_pages, "pages")
 
 
-def fit_extractor(labelled: DataFrame) -> TreeModel:
-    """Trains on pages (`html`) with their main `text`. They are collected, so pass a `training_sample`.
+def fit_extractor(labelled: DataFrame, n_composed: int = 2000) -> TreeModel:
+    """Trains on pages (`html`) with their main `text`, and on `n_composed` pages in random layouts.
 
-    Each page is also seen without its article hints and without any hints, so that the model learns to manage
-    on pages that have none. Pages without a main text are left out; if none remains, the prior model applies.
+    Both sets weigh the same. Pages without a main text are left out. Some fifty numbers for each node of the others
+    are collected, so pass a `training_sample`.
     """
-    rows = labelled.select(whole_text("html").alias("html"), "text").collect()
-    trees, texts = [], []
-    for html, text in (row for row in rows if row.text):
-        for hidden in ((), (ARTICLE_HINT,), (ARTICLE_HINT, CLUTTER_HINT)):
-            trees.append(tree := parse_page(html))
-            tree.hints = [NO_HINT if hint in hidden else hint for hint in tree.hints]
-            texts.append(text)
-    if not trees:
-        return _PRIOR
-    pages = _Pages(trees)
-    return fit_tree_model(pages.forest, pages.features(), pages.kinds, pages.states(texts), _PRIOR)
-
-
-def _select_blocks(html: Column | str, is_content) -> Column:
+
+    def describe(batches):
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            forest, features, kinds, states = Pages([parse_page(row["html"])]).examples([row["text"]])
+            nodes = {"parents": forest.parents, "depths": forest.depths, "kinds": kinds, "states": states.astype(int)}
+            yield pa.RecordBatch.from_pylist([{"order": row["order"], "features": features.ravel()} | nodes])
+
+    pages = labelled.where("text != ''").select(whole_text("html").alias("html"), "text")
+    lists = ", ".join(f"{name} array<bigint>" for name in ("parents", "depths", "kinds", "states"))
+    schema = f"order long, features array<float>, {lists}"
+    # A fixed order makes the weights the same for any partitioning.
+    given = pages.withColumn("order", F.xxhash64("html")).mapInArrow(describe, schema).toArrow().sort_by("order")
+    composed = (zip(*map(composed_page, seeds)) for seeds in batched(range(n_composed), _PAGES_PER_STEP))
+    return fit_tree_model(
+        [Pages(list(map(parse_page, htmls))).examples(texts) for htmls, texts in composed],
+        [_joined_examples(some) for some in given.combine_chunks().to_batches(_PAGES_PER_STEP) if some.num_rows],
+    )
+
+
+def _joined_examples(pages: pa.RecordBatch) -> Examples:
+    features, parents, depths, kinds, states = (column.flatten().to_numpy() for column in pages.columns[1:])
+    forest = _forest(parents, depths, pages["parents"].value_lengths().to_numpy())
+    return Examples(forest, features.reshape(len(parents), -1), kinds, states)
+
+
+def _forest(parents: np.ndarray, depths: np.ndarray, sizes: np.ndarray) -> Forest:
+    return Forest(parents + np.repeat(offsets_of(sizes)[:-1], sizes), depths)
+
+
+def _select_blocks(html: Column | str, is_content: Callable[[Pages], np.ndarray]) -> Column:
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array) -> pa.Array:
         texts = []
         for rows in text_slices(htmls):
-            pages = _Pages([parse_page(page) for page in htmls[rows].to_pylist()])
+            pages = Pages([parse_page(page) for page in htmls[rows].to_pylist()])
             texts.append(pa.array(pages.join(is_content(pages)), pa.string()))
         return pa.concat_arrays(texts)
 
@@ -93,60 +98,85 @@ def _select_blocks(html: Column | str, is_content) -> Column:
     return main_text.asNondeterministic()(whole_text(html))
 
 
-class _Pages:
+class Pages:
     """The trees of one or more pages as a single forest."""
 
     def __init__(self, trees: Sequence[PageTree]):
         def joined(name):
             return list(chain.from_iterable(getattr(tree, name) for tree in trees))
 
-        self._offsets = offsets_of([len(tree.parents) for tree in trees])
-        parents = np.array(joined("parents")) + np.repeat(self._offsets[:-1], np.diff(self._offsets))
-        self.forest = forest = Forest(parents, np.array(joined("depths")))
-        self._texts, tags, hints = joined("texts"), joined("tags"), np.array(joined("hints"))
-        self._own_chars = np.fromiter(map(len, self._texts), int)
-        self.kinds = (self._own_chars > 0).astype(int)
-        self._is_paragraph = np.array([tag in PARAGRAPHS for tag in tags])
-        self._chars = forest.sum_below(self._own_chars)
-        self._linked_chars = forest.sum_below(np.array(joined("linked_chars")))
-        self._share_of_page = self._chars / np.maximum(forest.at_root(self._chars), 1)
-
-        # An element around the headline and most of the text is the page's frame, whatever its name says.
-        is_frame = (self._share_of_page > 0.5) & (forest.sum_below(np.isin(tags, ("h1", "main"))) > 0)
-        is_frame &= ~np.isin(tags, ("header", "footer", "nav", "aside"))
-        self.in_clutter = forest.sum_above((hints == CLUTTER_HINT) & ~is_frame) > 0
-        self.in_article = forest.sum_above((hints == ARTICLE_HINT) & ~self.in_clutter) > 0
-
-    def features(self) -> np.ndarray:
-        has_article = self.forest.at_root(self.forest.sum_below(self.in_article)) > 0
-        columns = {
-            "is_element": 1 - self.kinds,
-            "is_text": self.kinds,
-            "in_article": self.in_article & ~self.in_clutter,
-            "beside_article": has_article & ~self.in_article,
-            "in_clutter": self.in_clutter,
-            "link_share": self._linked_chars / np.maximum(self._chars, 1),
-            "text_length": np.log10(1 + self._own_chars / 10),
-            "text_is_paragraph": self.kinds * self._is_paragraph[self.forest.parents],
-            "share_of_page": self._share_of_page * (self.forest.depths > 0),
-        }
-        # How a node looks is evidence only where the markup has not set it aside.
-        looks = ("text_length", "text_is_paragraph", "share_of_page")
-        set_aside = self.in_clutter | columns["beside_article"]
-        return np.column_stack([columns[name] * ~(set_aside & (name in looks)) for name in _PRIOR_WEIGHTS])
-
-    def states(self, main_texts: Iterable[str]) -> np.ndarray:
-        """True for the main blocks and their ancestors, up to the lowest element that holds them all."""
-        is_main = np.zeros(len(self._texts), bool)
+        self._sizes = np.array([len(tree.parents) for tree in trees])
+        self._offsets = offsets_of(self._sizes)
+        self._forest = _forest(np.array(joined("parents")), np.array(joined("depths")), self._sizes)
+        self._texts = joined("texts")
+        self._hints, self._linked_chars = np.array(joined("hints")), np.array(joined("linked_chars"))
+        groups = np.array([_GROUP_NUMBERS[tag] for tag in joined("tags")])
+        self._is = {name: groups == number for number, name in enumerate(TAG_GROUPS)}
+        # Edges above a block of text, above an element for text, and above any other have potentials of their own.
+        self._kinds = np.select([self._is["text"], self._is_any("paragraph", "h1", "heading", "item")], [0, 1], 2)
+
+    def content(self, model: TreeModel) -> np.ndarray:
+        return model.marginals(self._forest, self._features(), self._kinds)[0] > 0.5
+
+    def declared_content(self) -> np.ndarray:
+        inside = self._forest.sum_above(self._is["article"]) > 0
+        is_plain = ((self._kinds < 2) | self._is_any("list", "table", "quote")) & ~self._hints.any(axis=1)
+        return inside & (self._of_page(np.add, inside & ~is_plain) == 1)
+
+    def join(self, is_content: np.ndarray) -> list[str]:
+        kept = (is_content & self._is["text"]).tolist()
+        return [BLOCK_SEPARATOR.join(compress(self._texts[a:b], kept[a:b])) for a, b in pairwise(self._offsets)]
+
+    def examples(self, main_texts: Sequence[str]) -> Examples:
+        """Content are the main blocks, their ancestors up to the first that holds all, and any that hold no other."""
+        forest, is_main = self._forest, np.zeros(len(self._texts), bool)
         for (start, stop), main_text in zip(pairwise(self._offsets), main_texts):
             wanted = main_text.split(BLOCK_SEPARATOR)
             for node in reversed(range(start, stop)):
                 if wanted and self._texts[node] == wanted[-1]:
                     is_main[node] = bool(wanted.pop())
-        below = self.forest.sum_below(is_main)
-        holds_all = (below == self.forest.at_root(below)) & (self.kinds == 0)
-        return (below > 0) & (self.forest.sum_below(holds_all) <= 1)
-
-    def join(self, is_content: np.ndarray) -> list[str]:
-        kept = (is_content & (self.kinds == 1)).tolist()
-        return [BLOCK_SEPARATOR.join(compress(self._texts[a:b], kept[a:b])) for a, b in pairwise(self._offsets)]
+        below = forest.sum_below(is_main)
+        holds_all = (below == forest.at_root(below)) & ~self._is["text"]
+        is_close = (forest.sum_below(holds_all) <= 1) | (below == forest.sum_below(self._is["text"]))
+        return Examples(forest, self._features(), self._kinds, (below > 0) & is_close)
+
+    def _features(self) -> np.ndarray:
+        forest, own_chars = self._forest, np.fromiter(map(len, self._texts), float)
+        chars, linked = forest.sum_below(own_chars), forest.sum_below(self._linked_chars)
+        in_paragraph = (chars - linked) * self._is["paragraph"]
+        prose = self._of_children(in_paragraph + own_chars * (self._kinds[forest.parents] == 2) / 2)
+        prose_share = prose / np.maximum(self._of_page(np.maximum, prose), 1)
+        shares = [linked, self._of_children(own_chars), np.minimum(forest.sum_below(in_paragraph), chars)]
+        amounts = [chars / (chars + 30), chars / (chars + 600), 1 / np.maximum(forest.sum_below(self._is["text"]), 1)]
+        is_named_article = (self._hints[:, 0] > 0) & (shares[-1] > 0)
+        landmarks = [self._is["article"], self._is["main"], self._is["h1"], is_named_article, prose_share == 1]
+        columns = [
+            *self._is.values(),
+            *self._hints.T,
+            *(self._hints.T > 0),
+            *(share / np.maximum(chars, 1) for share in shares),
+            *amounts,
+            chars / np.maximum(forest.at_root(chars), 1),
+            chars - linked == forest.at_root(chars - linked),
+            prose_share,
+            *chain.from_iterable(map(self._around, landmarks)),
+        ]
+        return np.array(columns, np.float32).T
+
+    def _around(self, is_landmark: np.ndarray) -> list[np.ndarray]:
+        """Whether a node has a landmark below it, and whether one of its earlier or of its later siblings holds one."""
+        held = self._forest.sum_below(is_landmark)
+        holders, node = np.flatnonzero((held > 0) & (self._forest.depths > 0)), np.arange(len(held))
+        first, last = np.full_like(node, len(node)), np.zeros_like(node)
+        np.minimum.at(first, self._forest.parents[holders], holders)
+        np.maximum.at(last, self._forest.parents[holders], holders)
+        return [held > is_landmark, first[self._forest.parents] < node, last[self._forest.parents] > node]
+
+    def _is_any(self, *groups: str) -> np.ndarray:
+        return np.any([self._is[group] for group in groups], axis=0)
+
+    def _of_children(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._forest.parents, values, len(values))
+
+    def _of_page(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return np.repeat(combine.reduceat(values.astype(float), self._offsets[:-1]), self._sizes)

@@ -6,38 +6,51 @@ import html as entities
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-
-# What an element's name, class, id or role suggests about it.
-NO_HINT, ARTICLE_HINT, CLUTTER_HINT = range(3)
+from itertools import chain
 
 # Element names of the HTML standard, by how they are parsed or shown.
 _UNSHOWN_TEXT = "script style title textarea noscript noframes iframe".split()
 _UNSHOWN_BLOCKS = frozenset("template svg canvas audio video object select button".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote".split())
-_ARTICLE_TAGS = frozenset("article main".split())
-_CLUTTER_TAGS = frozenset("nav menu header footer aside form search dialog".split())
-_OTHER_BLOCKS = frozenset(
-    "div section center address ul ol li dl dt dd table caption thead tbody tfoot tr td th "
-    "figure figcaption details summary fieldset legend hgroup".split()
-)
-_BLOCKS = PARAGRAPHS | _ARTICLE_TAGS | _CLUTTER_TAGS | _OTHER_BLOCKS
+# The nodes of a tree, in groups that play alike parts on a page.
+TAG_GROUPS = {
+    "text": [""],
+    "page": ["html"],
+    **{tag: [tag] for tag in "article main section header footer form h1".split()},
+    "navigation": "nav menu search".split(),
+    "aside": "aside dialog".split(),
+    "box": "div center address details fieldset hgroup".split(),
+    "paragraph": "p pre".split(),
+    "heading": "h2 h3 h4 h5 h6 summary legend".split(),
+    "list": "ul ol dl".split(),
+    "table": "table thead tbody tfoot tr".split(),
+    "item": "li dt dd caption figcaption".split(),
+    "cell": "td th".split(),
+    "quote": "blockquote figure".split(),
+}
+_BLOCKS = frozenset(chain(*TAG_GROUPS.values())) - {"", "html"}
 
 # The open elements that a start tag ends, besides a paragraph.
 _CELLS = ("td", "th")
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 
-# Words that are customary in class names, ids and roles.
-_ARTICLE_WORDS = frozenset("article main content post entry story".split())
-_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsored".split())
-_CLUTTER_WORDS = _ADVERT_WORDS | frozenset(
-    "sponsor promo banner "
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar "
-    "header masthead footer contentinfo copyright legal "
-    "sidebar side aside complementary widget related recommended share social "
-    "notice alert cookie cookies consent popup modal dialog newsletter subscribe signup login search "
-    "comment comments reply replies".split()
-)
+# Words that are customary in class names, ids and roles, by what they suggest.
+NAME_WORDS = {
+    "article": "article main content post entry story".split(),
+    "advert": "ad ads advert adverts advertisement sponsored".split(),
+    "comment": "comment comments reply replies".split(),
+    "furniture": (
+        "sponsor promo banner "
+        "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar "
+        "header masthead footer contentinfo copyright legal "
+        "sidebar side aside complementary widget related recommended share social "
+        "notice alert cookie cookies consent popup modal dialog newsletter subscribe signup login search"
+    ).split(),
+}
+# For each kind of NAME_WORDS, the largest share that its words have in any one of an element's names.
+Hints = tuple[float, ...]
+_NO_HINTS = (0.0,) * len(NAME_WORDS)
+_ADVERT = list(NAME_WORDS).index("advert")
 
 # An unclosed construct runs to the end of the page, so no position is searched twice.
 _MARKUP = re.compile(
@@ -47,8 +60,6 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-# A name such as `tag-legal` or `has-sidebar` tells what an element is about or holds, and not what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:tag|category|topic|has|with|without|no)[-_][\w-]*+")
 # Letters after a digit are no word of their own, so that a generated name such as `css-1ad2f` means nothing.
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d[\da-z]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -62,15 +73,15 @@ class PageTree:
     parents: list[int] = field(default_factory=lambda: [0])
     depths: list[int] = field(default_factory=lambda: [0])
     tags: list[str] = field(default_factory=lambda: ["html"])
-    hints: list[int] = field(default_factory=lambda: [NO_HINT])
+    hints: list[Hints] = field(default_factory=lambda: [_NO_HINTS])
     texts: list[str] = field(default_factory=lambda: [""])
     linked_chars: list[int] = field(default_factory=lambda: [0])
 
-    def add(self, parent: int, tag: str = "", hint: int = NO_HINT, text: str = "", linked_chars: int = 0) -> int:
+    def add(self, parent: int, tag: str = "", hints: Hints = _NO_HINTS, text: str = "", linked_chars: int = 0) -> int:
         self.parents.append(parent)
         self.depths.append(self.depths[parent] + 1)
         self.tags.append(tag)
-        self.hints.append(hint)
+        self.hints.append(hints)
         self.texts.append(text)
         self.linked_chars.append(linked_chars)
         return len(self.parents) - 1
@@ -89,19 +100,33 @@ def parse_page(html: str) -> PageTree:
         if text:
             builder.text(text)
     builder.end_block()
-    return builder.tree
+    return _without_wrappers(builder.tree)
+
+
+def _without_wrappers(tree: PageTree) -> PageTree:
+    """Leaves out what is evidence of nothing: elements without text, and a `div` without hints or siblings."""
+    has_text, n_children = list(map(bool, tree.texts)), [0] * len(tree.parents)
+    for node in range(len(tree.parents) - 1, 0, -1):
+        has_text[tree.parents[node]] |= has_text[node]
+        n_children[tree.parents[node]] += has_text[node]
+    lean, new_numbers = PageTree(), [0]
+    for node, (parent, *details) in enumerate(zip(tree.parents, tree.tags, tree.hints, tree.texts, tree.linked_chars)):
+        if node:
+            stays = has_text[node] and (n_children[parent] > 1 or details[:2] != ["div", _NO_HINTS])
+            new_numbers.append(lean.add(new_numbers[parent], *details) if stays else new_numbers[parent])
+    return lean
 
 
 class _TreeBuilder:
     def __init__(self):
         self.tree = PageTree()
-        self._open, self._open_tags = [0], Counter()
+        self._open, self._open_tags, self._hidden_blocks = [0], Counter(), set()
         self._pieces, self._linked_chars, self._in_link = [], 0, False
         # The element whose content is being skipped, and the open elements from it inwards.
         self._unshown_tag, self._unshown = "", Counter()
 
     def text(self, text: str) -> None:
-        if not self._unshown:
+        if not (self._unshown or self._hidden_blocks):
             if "&" in text:
                 text = entities.unescape(_LONG_REFERENCE.sub(r"&#0\1", text))
             self._pieces.append(text)
@@ -111,7 +136,7 @@ class _TreeBuilder:
         if self._unshown:
             self._unshown[tag] += 1
             return
-        words, hidden = _read_attributes(attributes)
+        hints, hidden = _read_attributes(attributes) if attributes else (_NO_HINTS, False)
         if tag == "hr":
             self.end_block()
         elif tag in _VOID:
@@ -120,9 +145,11 @@ class _TreeBuilder:
             self.end_block()
             while (current := self.tree.tags[self._open[-1]]) == "p" or current in _ENDS.get(tag, ()):
                 self._close()
-            self._open.append(self.tree.add(self._open[-1], tag, CLUTTER_HINT if hidden else _hint(tag, words)))
+            self._open.append(self.tree.add(self._open[-1], tag, hints))
             self._open_tags[tag] += 1
-        elif tag in _UNSHOWN_BLOCKS or ((hidden or words & _ADVERT_WORDS) and tag not in ("html", "body")):
+            if hidden:
+                self._hidden_blocks.add(self._open[-1])
+        elif tag in _UNSHOWN_BLOCKS or ((hidden or hints[_ADVERT]) and tag not in ("html", "body")):
             if not attributes.endswith("/"):
                 self._unshown_tag, self._unshown[tag] = tag, 1
         elif tag == "a":
@@ -151,24 +178,21 @@ class _TreeBuilder:
             self._pieces, self._linked_chars = [], 0
 
     def _close(self) -> str:
+        self._hidden_blocks.discard(self._open[-1])
         tag = self.tree.tags[self._open.pop()]
         self._open_tags[tag] -= 1
         return tag
 
 
-def _read_attributes(attributes: str) -> tuple[set[str], bool]:
-    """The words in an element's names, and whether it is hidden."""
-    words, hidden = set(), False
+def _read_attributes(attributes: str) -> tuple[Hints, bool]:
+    """What an element's names suggest, and whether it is hidden."""
+    hints, hidden = _NO_HINTS, False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role"):
-            words.update(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", value))))
+            for words in filter(None, map(_NAME_WORD.findall, value.split())):
+                shares = (sum(word.lower() in known for word in words) / len(words) for known in NAME_WORDS.values())
+                hints = tuple(map(max, hints, shares))
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             hidden = True
-    return words, hidden
-
-
-def _hint(tag: str, words: set[str]) -> int:
-    if tag in _CLUTTER_TAGS or words & _CLUTTER_WORDS:
-        return CLUTTER_HINT
-    return ARTICLE_HINT if tag in _ARTICLE_TAGS or words & _ARTICLE_WORDS else NO_HINT
+    return hints, hidden

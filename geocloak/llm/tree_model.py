@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
+from typing import NamedTuple
 
 import numpy as np
 
 from geocloak.llm.arrays import run_starts, sigmoid
 from geocloak.llm.descent import adam
 
-_STEPS, _LEARNING_RATE, _L2_PENALTY = 150, 0.2, 1e-3
+_STEPS, _LEARNING_RATE, _L2_PENALTY = 500, 0.04, 2e-3
+_HIDDEN_UNITS = 24
 
 
 class Forest:
@@ -38,21 +42,37 @@ class Forest:
         return self.sum_above(values * (self.depths == 0))
 
 
+class Examples(NamedTuple):
+    """The nodes of some trees with their features, the kinds of the edges above them, and their true states."""
+
+    forest: Forest
+    features: np.ndarray
+    kinds: np.ndarray
+    states: np.ndarray
+
+
 @dataclass(frozen=True)
 class TreeModel:
-    """The log-potential of a node in state 1 is `features @ node_weights`.
+    """The log-potential of a node in state 1 is its `inputs` times `node_weights`.
 
     That of the edge above it is `edge_weights[kind of the node, state of its parent, its own state]`.
     """
 
     node_weights: np.ndarray
     edge_weights: np.ndarray
+    hidden_weights: np.ndarray | None = None
+
+    def inputs(self, features: np.ndarray) -> np.ndarray:
+        """The features, followed by rectified mixtures of them, with which one feature can overrule another."""
+        if self.hidden_weights is None:
+            return features
+        return np.hstack([features, np.maximum(features @ self.hidden_weights, 0)])
 
     def marginals(self, forest: Forest, features: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each node's probability of state 1, and the joint probabilities of its parent's state and its own."""
         edges = self.edge_weights[kinds]
         # Upward: the log-odds of each node, given what lies below it.
-        odds = features @ self.node_weights
+        odds = (self.inputs(features) @ self.node_weights).astype(float)
         for nodes in reversed(forest.levels):
             message = np.logaddexp(edges[nodes, :, 0], edges[nodes, :, 1] + odds[nodes, None])
             np.add.at(odds, forest.parents[nodes], message[:, 1] - message[:, 0])
@@ -64,24 +84,33 @@ class TreeModel:
         return own, _both_states(own[forest.parents])[:, :, None] * _both_states(given_parent)
 
 
-def fit_tree_model(
-    forest: Forest, features: np.ndarray, kinds: np.ndarray, states: np.ndarray, prior: TreeModel
-) -> TreeModel:
-    """Maximizes the likelihood of the `states`. Weights about which they say nothing stay at the `prior`."""
-    n_features = features.shape[1]
-    edge_kinds = np.eye(len(prior.edge_weights))[kinds] * (forest.depths > 0)[:, None]
-    observed = _both_states(states[forest.parents])[:, :, None] * _both_states(states)[:, None, :]
-    start = np.append(prior.node_weights, prior.edge_weights)
+def fit_tree_model(*sources: Sequence[Examples], n_kinds: int = 3) -> TreeModel:
+    """Maximizes the likelihood of the true states. Each step takes the next examples of every source that has any."""
+    if not (sources := [source for source in sources if source]):
+        raise ValueError("there are no examples to learn from")
+    n_features, steps = sources[0][0].features.shape[1], zip(*map(cycle, sources))
+    ends = np.cumsum([n_features + _HIDDEN_UNITS, 4 * n_kinds, n_features * _HIDDEN_UNITS])
+
+    def model(weights: np.ndarray) -> TreeModel:
+        nodes, edges, hidden = np.split(weights.astype(np.float32), ends[:-1])
+        return TreeModel(nodes, edges.reshape(n_kinds, 2, 2), hidden.reshape(n_features, _HIDDEN_UNITS))
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        return sum(_excess(model(weights), examples) for examples in next(steps)) + _L2_PENALTY * weights
 
-    def model(weights):
-        return TreeModel(weights[:n_features], weights[n_features:].reshape(prior.edge_weights.shape))
+    return model(adam(gradient, np.random.default_rng(0).normal(0, 0.1, ends[-1]), _STEPS, _LEARNING_RATE))
 
-    def gradient(weights):
-        own, joint = model(weights).marginals(forest, features, kinds)
-        excess = np.append((own - states) @ features, edge_kinds.T @ (joint - observed).reshape(-1, 4))
-        return excess / len(forest.roots) + _L2_PENALTY * (weights - start)
 
-    return model(adam(gradient, start, _STEPS, _LEARNING_RATE))
+def _excess(model: TreeModel, examples: Examples) -> np.ndarray:
+    """The slope of the negative log-likelihood per tree: each weight's expected term, less its true one."""
+    forest, features, kinds, states = examples
+    (own, joint), inputs = model.marginals(forest, features, kinds), model.inputs(features)
+    at_nodes, hidden = (own - states).astype(np.float32), slice(features.shape[1], None)
+    at_edges = joint - _both_states(states[forest.parents])[:, :, None] * _both_states(states)[:, None, :]
+    edge_kinds = np.eye(len(model.edge_weights))[kinds] * (forest.depths > 0)[:, None]
+    at_hidden = at_nodes[:, None] * model.node_weights[hidden] * (inputs[:, hidden] > 0)
+    slopes = [at_nodes @ inputs, edge_kinds.T @ at_edges.reshape(-1, 4), features.T @ at_hidden]
+    return np.concatenate([slope.ravel() for slope in slopes]) / len(forest.roots)
 
 
 def _both_states(probability: np.ndarray) -> np.ndarray:

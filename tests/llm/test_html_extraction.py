@@ -1,6 +1,7 @@
 import html
 import itertools
 import re
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from geocloak.llm import jobs
-from geocloak.llm.html_extraction import declared_main_text, extract_main_text, fit_extractor, training_sample
+from geocloak.llm.html_extraction import Pages, declared_main_text, extract_main_text, fit_extractor, training_sample
+from geocloak.llm.page_layouts import composed_page
 from geocloak.llm.page_trees import parse_page
 from geocloak.llm.tree_model import Forest, TreeModel
-from tests.llm.made_up import prose, table
+from tests.llm.made_up import in_any_order, prose, table
 
 # All pages in this file are made up for the tests.
 A, B, C = prose(1, 80), prose(2, 60), prose(3, 150)
@@ -33,6 +35,16 @@ LAYOUTS = {
     "<article>" + f"<p>{A}" * 5000: "\n\n".join([A] * 5000),
     "<article>" + "<div>" * 5000 + A: A,
     f"<nav>{LINKS}</nav><script>{A}": "",
+    f"<article class='post comments-open'><h2>T</h2><p>{A}<p>{B}</article>": f"T\n\n{A}\n\n{B}",
+    f"<div class='layout sidebar-right'><article><h2>T</h2><p>{A}<p>{B}</article></div>": f"T\n\n{A}\n\n{B}",
+    f"<div><h1>T</h1><div class=post-date>3 May</div><p>{A}<p>{B}</div>": f"T\n\n3 May\n\n{A}\n\n{B}",
+    f"<div><h1>T</h1><p>{A}<p>{B}</div><div class=next-post><a href=x>Next one</a></div>": f"T\n\n{A}\n\n{B}",
+    f"<form><h2>T</h2><p>{A}<p>{B}</form>": f"T\n\n{A}\n\n{B}",
+    f"<article><p>{A}</p><section id=social-history><h2>T</h2><p>{B}</section></article>": f"{A}\n\nT\n\n{B}",
+    f"<article><p>{A}<h2 id=binary-search>T</h2><p>{B}</article>": f"{A}\n\nT\n\n{B}",
+    f"<article><header><h1>T</h1></header><p>{A}<p>{B}</article>": f"T\n\n{A}\n\n{B}",
+    f"<main><article><h1>T</h1><p>{A}</article><div class=responses><p>{B}</div></main>": f"T\n\n{A}",
+    f"<div id=content><article><h1>T</h1><p>{A}</article><div id=talk_thread><p>{B}</div></div>": f"T\n\n{A}",
     "": "",
     None: "",
 }
@@ -66,6 +78,34 @@ def test_layouts_that_training_never_saw(spark, sample_dir, n_training_pages):
     assert pages(spark, []).select(extract_main_text("html", model)).count() == 0
 
 
+def test_unseen_layouts_without_telling_names_need_the_edge_potentials(spark):
+    model = fit_extractor(table(spark, [], html=pa.string(), text=pa.string()))
+    htmls, texts = zip(*(composed_page(seed, telling_names=False) for seed in range(10**6, 10**6 + 400)))
+    unseen = Pages(list(map(parse_page, htmls)))
+
+    def share_right(edge_weights):
+        return np.mean(np.equal(unseen.join(unseen.content(replace(model, edge_weights=edge_weights))), texts))
+
+    assert share_right(model.edge_weights) >= 0.9 and share_right(0 * model.edge_weights) < 0.5
+
+
+def test_a_table_of_long_pages_trains_a_model(spark):
+    def page(n):
+        return f"<div><p>{prose(n, 40)}</div><aside>{f'<p>{C}' * 400}</aside>", "\n\n".join([C] * 400)
+
+    assert len(page(0)[0]) > 300 << 10
+    sample = training_sample(table(spark, [page(1), page(2)], html=pa.string(), text=pa.string()))
+    model = fit_extractor(sample, n_composed=0)
+    assert pages(spark, [page(3)[0]]).select(extract_main_text("html", model)).first()[0] == page(3)[1]
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None, "<article><p>Short one."), (1, "u", None), (1, "u", None)]])
+def test_the_job_takes_empty_tables_nulls_and_repeated_rows(spark, tmp_path, rows):
+    table(spark, rows, page_id=pa.int64(), url=pa.string(), html=pa.string()).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = [(page_id, url, *(("Short one.", 10) if html else ("", 0))) for page_id, url, html in rows]
+    assert in_any_order(jobs.page_main_texts(spark, str(tmp_path)).collect()) == in_any_order(expected)
+
+
 def test_labels_decide_what_is_content(spark):
     def page(n):
         return f"<article><p>{prose(n, 30)}</p><div>{prose(-n, 30)}</div><p>End.</p></article>"
