@@ -2,9 +2,10 @@
 
 1. Equal sets are reduced to one representative.
 2. A screen finds the few sets that share enough segment keys with others to have a partner at all.
-3. Each of those suspects joins on its rarest keys, so a passage that many texts quote matches nothing.
-4. Suspects that meet gather in neighbourhoods. Neighbourhoods with a common key are compared in tiles of
-   bounded size: by the Hamming distance of their sketches, and then exactly. A tile emits one edge per set.
+3. Each of those suspects joins on its rarest keys only, in one bucket for each *leader* of those keys.
+4. Suspects with the same first leader are compared in a chain of blocks, which connects most near copies.
+5. A bucket's members that are not yet connected meet in tiles of bounded size, as sketches. Only those within
+   the Hamming distance of another have their sets fetched and compared. A tile emits one edge per set.
 
 No step can lose a link; `parity_sketches` has the argument. Pairs of documents never become rows.
 """
@@ -13,11 +14,19 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from geocloak.llm.arrays import Ragged, run_starts, scramble
-from geocloak.llm.parity_sketches import Similarity, link_sets, segment_keys, set_digests, shingle_sets
+from geocloak.llm.parity_sketches import (
+    Similarity,
+    close_clusters,
+    link_sets,
+    portable_sketches,
+    segment_keys,
+    set_digests,
+    shingle_sets,
+)
 from geocloak.llm.tables import join_narrow, saved
 from geocloak.llm.texts import text_blocks, text_slices
 from geocloak.operators.components import graph_components
@@ -27,10 +36,12 @@ from geocloak.session import shuffle_partitions
 # One task of the screen sorts the keys of about this many shingles.
 SCREEN_SHINGLES = 1 << 22
 
-# A neighbourhood is cut into more and larger blocks as it grows: from one of the small size to any number of
-# the large size, in shingles.
+# A chain is cut into more and larger blocks as it grows: from one of the small size to any number of the large
+# size, in shingles. A bucket's blocks are large.
 SMALL_BLOCK, LARGE_BLOCK = 1 << 14, 1 << 20
 
+# Every pair in a tile costs some time, so a tiny set counts as this many shingles there.
+_LEAST_WEIGHT = 256
 _SCREEN_BYTES = 1 << 22
 _PACK_TYPES = {"keys": "<u4", "doc_ids": "<i8", "sketches": "<u4"}
 _BAND_BITS = 5
@@ -44,7 +55,8 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     Shingles are compared by 64-bit hashes.
 
     A text that is null or has no word has no shingles and links with nothing. Nor does a row with a null id,
-    whose component is null. Rows with the same id are in one component. No rows give no rows.
+    whose component is null. Rows with the same id are in one component. No rows give no rows. Further columns,
+    whatever their names, are not read.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     summaries = saved(_summaries(texts, similarity))
@@ -101,9 +113,10 @@ def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingle(batches):
         for block in text_blocks(batches):
             ids, sets = _distinct_sets(block, similarity)
-            yield pa.record_batch({"doc_id": ids, "size": sets.lengths, "shingles": sets.to_binary()})
+            columns = [ids, sets.lengths, sets.to_binary(), portable_sketches(sets).to_binary()]
+            yield pa.record_batch(columns, ["doc_id", "size", "shingles", "sketch"])
 
-    return texts.mapInArrow(shingle, "doc_id long, size long, shingles binary")
+    return texts.mapInArrow(shingle, "doc_id long, size long, shingles binary, sketch binary")
 
 
 def _screen(texts: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
@@ -158,11 +171,11 @@ def _shared_keys(batches):
         yield pa.record_batch({"doc_id": ids[shared], "sketch": sketches[shared].astype(np.int64)})
 
 
-def _rarest_keys(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `key`s on which each `doc_id` joins, and its neighbourhood `home`.
+def _leaders(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `doc_id` with a key to join on, the distinct `leaders` of those keys.
 
     Partners share `needed` keys, so the rarest of those survives if each drops its `needed` - 1 commonest.
-    Every key has a leader drawn by lot, and a document's home is the first of its keys' leaders.
+    A key's leader is one of its holders, drawn by lot. So the many keys of one passage have few leaders.
     """
 
     def list_keys(batches):
@@ -184,76 +197,83 @@ def _rarest_keys(sets: DataFrame, similarity: Similarity) -> DataFrame:
     counted = salted_join(keys, saved(shared.where("n > 1")), "key").repartition("doc_id")
     commonest_first = Window.partitionBy("doc_id", "sketch").orderBy(F.desc("n"), "key")
     rarest = counted.withColumn("place", F.dense_rank().over(commonest_first)).where("place >= needed")
-    return rarest.select("doc_id", "key", F.min("leader").over(Window.partitionBy("doc_id")).alias("home"))
+    return rarest.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
 
 
 def _links(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges `src`, `dst` that connect exactly what the links between `sets` connect.
-
-    Large neighbourhoods are first compared only from block to block, which takes linear time. Each large
-    component that this finds becomes a settled neighbourhood, which need not be compared with itself.
-    """
-    keys = saved(_rarest_keys(sets, similarity))
-    homes = keys.select("doc_id", "home").distinct()
-    members = saved(homes.join(sets.groupBy("doc_id").agg(F.max("size").alias("size")), "doc_id"))
-
-    large = saved(_neighbourhoods(members).where("blocks > 1"))
-    chain = large.selectExpr("home", "explode(sequence(1, blocks - 1)) AS block")
-    chain = chain.selectExpr("home", "block", "home AS other_home", "block - 1 AS other_block")
-    first_links = _compare(sets, members.withColumn("label", F.col("doc_id")), large, chain, similarity)
+    """Edges `src`, `dst` that connect exactly what the links between `sets` connect."""
+    sizes = sets.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    members = saved(_leaders(sets, similarity).join(sizes, "doc_id"))
+    first_links = _compare(sets, _chain_seats(members), similarity)
 
     found = graph_components(first_links).toDF("doc_id", "label")
     labelled = saved(members.join(found, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
-    heavy = labelled.groupBy("label").agg((F.sum("size") > SMALL_BLOCK).alias("heavy"), F.count("*").alias("n"))
-    settled = heavy.where("heavy AND n > 1").select("label", F.xxhash64("label", "n").alias("settled_home"))
-    moved = salted_join(labelled, settled, "label", "left")
-    moved = saved(moved.withColumn("home", F.coalesce("settled_home", "home")))
+    return first_links.union(_compare(sets, _close_seats(sets, _bucket_seats(labelled), similarity), similarity))
 
-    neighbourhoods = saved(_neighbourhoods(moved, F.every(F.isnotnull("settled_home")).alias("settled")))
-    present = keys.drop("home").join(moved.select("doc_id", "home"), "doc_id").select("key", "home").distinct()
-    return first_links.union(_compare(sets, moved, neighbourhoods, _tiles(present, neighbourhoods), similarity))
 
+def _chain_seats(members: DataFrame) -> DataFrame:
+    """Seats each document in at most two tiles, which takes linear time however many share their first leader."""
+    homes, size = members.selectExpr("doc_id", "size", "array_min(leaders) AS home"), F.sum("size")
+    blocks = F.least(F.ceil(F.greatest(F.sqrt(size / SMALL_BLOCK), size / LARGE_BLOCK)), F.floor(F.count("*") / 2))
+    chains = homes.groupBy("home").agg(blocks.alias("blocks")).where("blocks > 0")
+    return (
+        salted_join(homes, chains, "home")
+        .selectExpr("*", "pmod(hash(doc_id), blocks) AS block", "explode(array(0, 1)) AS side")
+        .where("if(blocks = 1, side = 0, block + side BETWEEN 1 AND blocks - 1)")
+        .selectExpr("doc_id", "doc_id AS label", "xxhash64(home, block + side) AS tile", "side")
+    )
 
-def _neighbourhoods(members: DataFrame, *more: Column) -> DataFrame:
-    size = F.sum("size")
-    blocks = F.ceil(F.greatest(F.sqrt(size / SMALL_BLOCK), size / LARGE_BLOCK))
-    return members.groupBy("home").agg(F.least(blocks, F.ceil(F.count("*") / 2)).alias("blocks"), *more)
 
+def _bucket_seats(members: DataFrame) -> DataFrame:
+    """Seats the members of each bucket so that any two with different labels share a tile, which is two blocks.
 
-def _tiles(present: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    """The pairs of blocks to compare, given the keys that are `present` in each neighbourhood."""
-    meetings = present.join(present.withColumnRenamed("home", "other_home"), "key")
-    pairs = meetings.where("home <= other_home").select("home", "other_home").distinct()
-    others = neighbourhoods.selectExpr("home AS other_home", "blocks AS other_blocks")
-    return (
-        pairs.join(neighbourhoods, "home")
-        .where("home < other_home OR NOT settled")
-        .join(others, "other_home")
-        .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumn("other_block", F.expr("explode(sequence(if(home = other_home, block, 0), other_blocks - 1))"))
-        .select("home", "block", "other_home", "other_block")
+    The bucket's heaviest label has the last blocks to itself, and those never meet each other.
+    """
+    weight = f"greatest(size, {_LEAST_WEIGHT}) / {LARGE_BLOCK} AS weight"
+    entries = members.selectExpr("doc_id", "label", weight, "explode(leaders) AS leader")
+    buckets = (
+        entries.groupBy("leader", "label")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("leader")
+        .agg(F.max(F.struct("weight", "label")).alias("major"), F.sum("weight").alias("total"), F.count("*").alias("n"))
+        .where("n > 1")
+        .selectExpr("leader", "major", "ceil(total - major.weight) AS minor_blocks")
     )
+    major_blocks, lot = "ceil(major.weight)", "hash(doc_id)"
+    block = f"if(label = major.label, minor_blocks + pmod({lot}, {major_blocks}), pmod({lot}, minor_blocks))"
+    others = f"sequence(0, minor_blocks + if(label = major.label, 0, {major_blocks}) - 1)"
+    tile = "xxhash64(leader, least(block, other), greatest(block, other))"
+    seats = salted_join(entries, buckets, "leader").selectExpr("*", f"{block} AS block", f"explode({others}) AS other")
+    return seats.selectExpr("doc_id", "label", f"{tile} AS tile", "int(block > other) AS side")
 
 
-def _compare(
-    sets: DataFrame, members: DataFrame, neighbourhoods: DataFrame, tiles: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Compares the one or two blocks of each tile. Returns an edge for each member whose `label` merges."""
-    sides = tiles.selectExpr(
-        "xxhash64(*) AS tile",
-        "posexplode(array_distinct(array(array(home, block), array(other_home, other_block)))) AS (side, place)",
-    )
-    placed = salted_join(members, neighbourhoods, "home").selectExpr(
-        "doc_id", "label", "array(home, pmod(hash(doc_id), blocks)) AS place"
-    )
-    seats = saved(placed.join(sides, "place").select("doc_id", "label", "tile", "side"))
+def _close_seats(sets: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Makes a new tile of each cluster of close sketches. The same cluster in several buckets is one tile."""
+
+    def regroup(tile: pa.Table) -> pa.Table:
+        ids, sizes, sides, labels = (tile[name].to_numpy() for name in ("doc_id", "size", "side", "label"))
+        clusters = close_clusters(Ragged.from_binary(tile["sketch"], "<u8"), sizes, sides, labels, similarity)
+        names = np.zeros(len(ids), np.uint64)
+        np.add.at(names, clusters, scramble(scramble(~ids.view(np.uint64)) + sides.astype(np.uint64)))
+        regrouped = pa.table({"doc_id": ids, "label": labels, "tile": names.view(np.int64)[clusters], "side": sides})
+        return regrouped.filter(np.bincount(clusters)[clusters] > 1)
+
+    seated = seats.join(sets.select("doc_id", "size", "sketch"), "doc_id")
+    return _by_tile(seated).applyInArrow(regroup, seats.schema.toNullable()).distinct()
+
+
+def _compare(sets: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """Compares the sets on the one or two sides of each tile. Returns an edge for each seat whose `label` merges."""
 
     def compare(tile: pa.Table) -> pa.Table:
         before = tile["label"].to_numpy()
         after = link_sets(Ragged.from_binary(tile["shingles"], "<u8"), tile["side"].to_numpy(), before, similarity)
         return pa.table({"src": before[before != after], "dst": after[before != after]})
 
-    seated = join_narrow(sets, seats, "doc_id").select("tile", "side", "label", "shingles")
+    seated = join_narrow(sets, saved(seats), "doc_id").select("tile", "side", "label", "shingles")
+    return saved(_by_tile(seated).applyInArrow(compare, "src long, dst long"))
+
+
+def _by_tile(seated: DataFrame) -> GroupedData:
     # A tile costs far more time than space, so the partitions must not be merged by size.
-    by_tile = seated.repartition(shuffle_partitions(sets.sparkSession), "tile").groupBy("tile")
-    return saved(by_tile.applyInArrow(compare, "src long, dst long"))
+    return seated.repartition(shuffle_partitions(seated.sparkSession), "tile").groupBy("tile")

@@ -107,6 +107,35 @@ def folded_sketches(sets: Ragged, n_words: int) -> np.ndarray:
     return sketches.reshape(len(sets), n_words)
 
 
+def portable_sketches(sets: Ragged) -> Ragged:
+    """Each set's sketch at a few bits per shingle. Its words are a power of two, so it can be folded further."""
+    n_words = 1 << np.frexp((sets.lengths * _FOLDED_BITS_PER_SHINGLE - 1) // 64)[1].astype(np.int64)
+    sketches, owners = Ragged.of_lengths(np.zeros(n_words.sum(), np.uint64), n_words), sets.owners
+    bits = sets.values % (64 * n_words).view(np.uint64)[owners]
+    np.bitwise_xor.at(sketches.values, sketches.offsets[owners] + (bits >> 6).view(np.int64), 1 << (bits & 63))
+    return sketches
+
+
+def close_clusters(
+    sketches: Ragged, sizes: np.ndarray, sides: np.ndarray, labels: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """Numbers sets by their `portable_sketches` so that any two that `link_sets` could link get the same number."""
+    clusters, widths = np.arange(len(sizes)), sketches.lengths
+    for width in np.unique(widths):
+        rows = np.flatnonzero((widths >= width) & (sizes <= similarity.largest_partner(sizes[widths == width].max())))
+        wider = sketches.take(rows)
+        folded = np.bitwise_xor.reduceat(wider.values.reshape(-1, width), wider.offsets[:-1] // width)
+        side = sides[rows] if sides.any() else np.arange(len(rows))
+        size, label = sizes[rows], labels[rows]
+        for own in np.flatnonzero(widths[rows] == width):
+            others = np.flatnonzero((label != label[own]) & (side != side[own]) & (size >= size[own]))
+            distances = np.bitwise_count(folded[others] ^ folded[own]).sum(axis=1)
+            close = others[distances <= similarity.largest_difference(size[own], size[others])]
+            if len(close):
+                clusters[np.isin(clusters, clusters[rows[close]])] = clusters[rows[own]]
+    return clusters
+
+
 def link_sets(sets: Ragged, sides: np.ndarray, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Merges the `labels` of linked sets. Pairs that already have one label are skipped.
 

@@ -8,10 +8,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from geocloak.llm import jaccard_join, jobs
+from geocloak.llm import jaccard_join, jobs, tables
 from geocloak.llm.arrays import Ragged
 from geocloak.llm.jaccard_join import drop_near_duplicates, jaccard_groups
-from geocloak.llm.parity_sketches import Similarity, folded_sketches, segment_keys, shingle_sets
+from geocloak.llm.parity_sketches import (
+    Similarity,
+    close_clusters,
+    folded_sketches,
+    link_sets,
+    portable_sketches,
+    segment_keys,
+    shingle_sets,
+)
 from tests.llm.graphs import components
 from tests.llm.made_up import documents, in_any_order, odd_documents, prose
 
@@ -56,6 +64,31 @@ def test_groups_equal_brute_force(spark, small_limits, many_partitions, monkeypa
     assert in_any_order(found) == in_any_order(brute_groups(rows, similarity))
 
 
+def test_texts_made_of_common_passages_ship_their_sets_only_a_few_times(spark, monkeypatch):
+    draw, pool, shipped, compare = random.Random(0), [prose(n, 50) for n in range(60)], [], jaccard_join._compare
+    texts = [" ".join(draw.sample(pool, 5)) for _ in range(600)]
+    rows = list(enumerate(texts + [edited(text, seed, 3 + seed % 8) for seed, text in enumerate(texts[:80])]))
+
+    def count_and_compare(sets, seats, similarity):
+        shipped.append(seats.count())
+        return compare(sets, seats, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_compare", count_and_compare)
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
+    assert in_any_order(jaccard_groups(documents(spark, rows)).collect()) == in_any_order(brute_groups(rows))
+    assert sum(shipped) < 1.5 * len(rows)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 140), st.integers(0, 1)), min_size=1, max_size=12))
+def test_sketches_of_different_widths_let_every_linked_set_pass(spans):
+    similarity, sides, labels = Similarity(1, 60), np.array([side for *_, side in spans]), np.arange(len(spans))
+    sets = shingle_sets(pa.array([counting(start, start + length) for start, length, _ in spans]), 1)
+    merged = link_sets(sets, sides, labels, similarity)
+    clusters = close_clusters(portable_sketches(sets), sets.lengths, sides, labels, similarity)
+    assert (clusters[merged] == clusters).all()
+
+
 def test_the_job_equals_brute_force(spark, sample_dir):
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
     expected = brute_groups(list(zip(docs["doc_id"], docs["text"])))
