@@ -7,7 +7,10 @@ is the difference of the two log-densities, computed with Cholesky factors that
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import product
 from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
@@ -16,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geocloak.llm.arrays import sigmoid
-from geocloak.llm.tables import whole_text
+from geocloak.llm.tables import saved, whole_text
 from geocloak.llm.texts import WHITE_SPACE, Words, map_texts, text_blocks
 
 # Each statistic is a share. A text is taken to have a few more words or bytes with this share, which is
@@ -34,6 +37,11 @@ USUAL_SHARES = {
 }
 _PSEUDO_WORDS, _PSEUDO_BYTES = 10, 20
 
+# The choices for `pooling`, the weight of the covariance of both classes in each class's own, and for `shrinkage`,
+# the weight of the diagonal after that. The most cautious come first, and win ties.
+SETTINGS = tuple(product((0.9, 0.7, 0.5, 0.3, 0.1), (0.5, 0.2, 0.05)))
+_FOLDS = 5
+
 # The least variance of a statistic. It keeps a class with one example, or a constant statistic, regular.
 _MIN_VARIANCE = 1e-4
 
@@ -69,17 +77,19 @@ class QualityModel:
     poor: Gaussian
     good: Gaussian
 
+    def probabilities(self, statistics: np.ndarray) -> np.ndarray:
+        return sigmoid(self.good.log_density(statistics) - self.poor.log_density(statistics))
+
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, higher for good text. It depends on the whole text, of any length, and on nothing else.
 
-        A text that is null, empty or all white space scores 0.
+        A text that is null, empty or all white space scores 0. Repeated rows get equal scores, no rows give none,
+        and other columns play no part. A score exactly at a threshold counts as good.
         """
 
         def probabilities(texts: pa.Array) -> np.ndarray:
             words = Words.split(texts)
-            statistics = text_statistics(words)
-            odds = self.good.log_density(statistics) - self.poor.log_density(statistics)
-            return np.where(words.starts.lengths > 0, sigmoid(odds), 0.0)
+            return np.where(words.starts.lengths > 0, self.probabilities(text_statistics(words)), 0.0)
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
@@ -89,30 +99,57 @@ class QualityModel:
         return quality.asNondeterministic()(whole_text(text))
 
 
-def fit_quality(examples: DataFrame, pooling: float = 0.7, shrinkage: float = 0.2) -> QualityModel:
+def fit_quality(examples: DataFrame, settings: Sequence[tuple[float, float]] = SETTINGS) -> QualityModel:
     """Trains on all rows of `examples`: a `text`, and whether it is `good`. Only their sums are collected.
 
-    `pooling` is the weight of the covariance of both classes in each class's own, and `shrinkage` is the
-    weight of the diagonal after that. Rows without a label or without a word are left out, and repeated rows
-    count repeatedly. Unless both classes have examples, every text with a word scores 1.
+    Of the `settings`, the one with the least squared error in a cross-validation on these same rows is used. Rows
+    without a label or without a word are left out, and repeated rows count repeatedly. Unless both classes have
+    examples, every text with a word scores 1.
     """
+    rows = saved(_described(examples))
+    shape = (_FOLDS, 2, len(USUAL_SHARES) + 1, len(USUAL_SHARES) + 1)
+
+    def moments_of(statistics: np.ndarray, good: np.ndarray, fold: np.ndarray) -> np.ndarray:
+        extended = np.column_stack([np.ones(len(good)), statistics])
+        groups = (extended[(fold == own) & (good == label)] for own, label in np.ndindex(shape[:2]))
+        return np.array([group.T @ group for group in groups])
+
+    moments = _sum_over(rows, moments_of, shape)
+    rivals = [[model_from_moments(moments.sum(axis=0) - own, *setting) for own in moments] for setting in settings]
+
+    def errors_of(statistics: np.ndarray, good: np.ndarray, fold: np.ndarray) -> np.ndarray:
+        unseen = (np.choose(fold, [model.probabilities(statistics) for model in by_fold]) for by_fold in rivals)
+        return np.array([np.square(scores - good).sum() for scores in unseen])
+
+    # Rounded, so that the order of the sums cannot decide between settings that are equally good.
+    errors = _sum_over(rows, errors_of, (len(settings),)).round(6)
+    return model_from_moments(moments.sum(axis=0), *settings[errors.argmin()])
+
 
-    def add_up(batches):
-        moments = np.zeros((2, len(USUAL_SHARES) + 1, len(USUAL_SHARES) + 1))
+def _described(examples: DataFrame) -> DataFrame:
+    """The `statistics` of each usable example. Equal texts share their `fold`."""
+
+    def describe(batches):
         for block in text_blocks(batches):
             words = Words.split(block["text"])
-            extended = np.column_stack([np.ones(block.num_rows), text_statistics(words)])
-            for label in (0, 1):
-                own = extended[(np.asarray(block["good"]) == label) & (words.starts.lengths > 0)]
-                moments[label] += own.T @ own
-        yield pa.record_batch({"cell": np.arange(moments.size), "moment": moments.ravel()})
-
-    labelled = examples.where(F.col("good").isNotNull()).select(whole_text("text").alias("text"), "good")
-    cells = labelled.mapInArrow(add_up, "cell long, moment double").groupBy("cell").sum("moment")
-    moments = np.zeros((2, len(USUAL_SHARES) + 1, len(USUAL_SHARES) + 1))
-    for cell, moment in cells.collect():
-        moments.flat[cell] = moment
-    return model_from_moments(moments, pooling, shrinkage)
+            described = block.drop_columns("text").append_column("statistics", pa.array(list(text_statistics(words))))
+            yield described.filter(words.starts.lengths > 0)
+
+    fold = F.pmod(F.hash("text"), _FOLDS).alias("fold")
+    labelled = examples.where(F.col("good").isNotNull()).select(whole_text("text").alias("text"), "good", fold)
+    return labelled.mapInArrow(describe, "good boolean, fold int, statistics array<double>")
+
+
+def _sum_over(rows: DataFrame, term: Callable[..., np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of an array that `term` makes from the statistics, labels and folds of some rows at a time."""
+
+    def terms(batches):
+        for good, fold, statistics in (batch.columns for batch in batches):
+            values = term(statistics.flatten().to_numpy().reshape(len(good), -1), np.asarray(good), fold.to_numpy())
+            yield pa.record_batch({"cell": np.arange(values.size), "value": values.ravel()})
+
+    cells, sums = rows.mapInArrow(terms, "cell long, value double").groupBy("cell").sum("value").toArrow().columns
+    return np.bincount(cells.to_numpy(), sums.to_numpy(), math.prod(shape)).reshape(shape)
 
 
 def model_from_moments(moments: np.ndarray, pooling: float, shrinkage: float) -> QualityModel:

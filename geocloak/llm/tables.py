@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,21 @@ def whole_text(column: Column | str) -> Column:
 
 def saved(df: DataFrame) -> DataFrame:
     """Cuts lineage with a Parquet table, which is smaller than a checkpoint and is read by column."""
-    folder = new_scratch_folder(df.sparkSession, "corpus")
+    return _written(df, new_scratch_folder(df.sparkSession, "corpus"))
+
+
+@contextmanager
+def saved_for_now(df: DataFrame) -> Iterator[DataFrame]:
+    """Like `saved`, for texts that must not stay behind. The folder made here is removed when the block ends."""
+    spark, folder = df.sparkSession, new_scratch_folder(df.sparkSession, "corpus")
+    try:
+        yield _written(df, folder)
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

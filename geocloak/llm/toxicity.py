@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 
 from geocloak.llm.arrays import Ragged, run_starts, scramble, sigmoid
 from geocloak.llm.descent import adam
-from geocloak.llm.tables import saved, whole_text
+from geocloak.llm.tables import saved, saved_for_now, whole_text
 from geocloak.llm.texts import Words, map_texts, text_blocks
 
 # The lengths in bytes of the stems that stand for a word's inflections.
 STEM_BYTES = (4, 5, 6, 7, 8)
-MAX_TERMS = 1 << 12
 
 # A term is picked if it is over three times as common in toxic text, with a log-likelihood ratio of 4.
 _MIN_ENRICHMENT, _MIN_EVIDENCE = 3, 4
@@ -51,7 +50,8 @@ class ToxicityModel:
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, higher for toxic text. It depends on the whole text, however long, and on that alone.
 
-        Null and empty texts get the lowest score, that of a text without any of the terms.
+        Null and empty texts get the lowest score, that of a text without any of the terms. Repeated rows get equal
+        scores, no rows give none, and other columns play no part. A score exactly at a threshold counts as toxic.
         """
 
         def probabilities(texts: pa.Array) -> np.ndarray:
@@ -72,12 +72,17 @@ def fit_toxicity(examples: DataFrame, prior: float) -> ToxicityModel:
     is the share of toxic texts in the corpus. Null flags are false, and repeated rows count repeatedly.
     Without both kinds of example there is nothing to learn, and every text scores 0.
 
-    Up to MAX_TERMS numbers for each example are collected, so pass a sample of bounded size.
+    Every term with enough evidence is kept. Eight bytes for each such term of each example are collected, so pass
+    a sample of bounded size.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be a share from 0 to 1")
     flags = [F.coalesce(flag, F.lit(False)).alias(flag) for flag in ("confirmed", "unlabelled")]
-    examples = saved(examples.select(whole_text("text").alias("text"), *flags))
+    with saved_for_now(examples.select(whole_text("text").alias("text"), *flags)) as texts:
+        return _fit(texts, prior)
+
+
+def _fit(examples: DataFrame, prior: float) -> ToxicityModel:
     n_confirmed, n_unlabelled = examples.agg(F.count_if("confirmed"), F.count_if("unlabelled")).first()
     if not (n_confirmed and n_unlabelled and prior):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
@@ -86,10 +91,11 @@ def fit_toxicity(examples: DataFrame, prior: float) -> ToxicityModel:
     def vectorize(batches):
         for block in text_blocks(batches):
             columns, values = _features(block["text"], terms)
-            matrix = {"columns": columns.to_lists(), "values": columns.with_values(values).to_lists()}
+            narrow = {"columns": columns.values.astype(np.int32), "values": values.astype(np.float32)}
+            matrix = {name: columns.with_values(entries).to_lists() for name, entries in narrow.items()}
             yield pa.record_batch(matrix | {name: block[name] for name in ("confirmed", "unlabelled", "order")})
 
-    schema = "columns array<long>, values array<double>, confirmed boolean, unlabelled boolean, order long"
+    schema = "columns array<int>, values array<float>, confirmed boolean, unlabelled boolean, order long"
     rows = examples.withColumn("order", F.xxhash64(*examples.columns)).mapInArrow(vectorize, schema)
     # A fixed order makes the sums, and so the weights, the same for any partitioning.
     columns, values, confirmed, unlabelled, _ = (c.combine_chunks() for c in rows.toArrow().sort_by("order"))
@@ -153,8 +159,8 @@ def _pick_terms(examples: DataFrame) -> np.ndarray:
 
     evidence = log_ratio("toxic", share) + log_ratio("other", 1 - share)
     enriched = F.col("toxic") * (1 - share) > F.col("other") * share
-    best = counts.where(enriched & (evidence >= _MIN_EVIDENCE)).orderBy(-evidence, "term").limit(MAX_TERMS)
-    return np.array([row.term for row in best.collect()], np.int64).view(np.uint64)
+    best = counts.where(enriched & (evidence >= _MIN_EVIDENCE)).select("term", evidence.alias("evidence")).toArrow()
+    return best.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_numpy().view(np.uint64)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -186,7 +192,7 @@ def _features(texts: pa.Array, known: np.ndarray) -> tuple[Ragged, np.ndarray]:
     columns = by_hash[np.searchsorted(known, table.flat[hits], sorter=by_hash)]
     firsts = run_starts(hits // table.shape[1])
     rows = np.searchsorted(words.starts.offsets, hits[firsts] // table.shape[1], "right") - 1
-    cells, counts = np.unique(rows * MAX_TERMS + np.minimum.reduceat(columns, firsts), return_counts=True)
-    rows, columns = np.divmod(cells, MAX_TERMS)
+    cells, counts = np.unique(rows * len(known) + np.minimum.reduceat(columns, firsts), return_counts=True)
+    rows, columns = np.divmod(cells, len(known))
     scale = np.sqrt(_PSEUDO_WORDS / (words.starts.lengths + _PSEUDO_WORDS))
     return Ragged.of_lengths(columns, np.bincount(rows, minlength=len(texts))), counts * scale[rows]

@@ -1,17 +1,25 @@
+import math
 import random
+import re
 import zlib
+from functools import cache
+from itertools import islice, product
+from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from geocloak.llm import jobs
+from geocloak.llm import jobs, toxicity
 from geocloak.llm.arrays import Ragged, sigmoid
 from geocloak.llm.labels import is_held_out, quality_model, toxicity_model
-from geocloak.llm.quality import model_from_moments
-from geocloak.llm.toxicity import minimize_risk
-from tests.llm.made_up import documents, odd_documents, prose, table
+from geocloak.llm.quality import USUAL_SHARES, fit_quality, model_from_moments
+from geocloak.llm.toxicity import fit_toxicity, minimize_risk
+from geocloak.llm.texts import Words
+from tests.llm.made_up import ODD_TEXTS, documents, odd_documents, prose, table
 
 # Made-up insults and made-up junk.
 INSULTS = ["grobnak", "grobnaks", "zuzzle"]
@@ -68,6 +76,68 @@ def test_the_clean_risk_is_not_driven_below_zero():
     assert (corpus_mass - toxic_mass) @ sigmoid(weights + bias) == pytest.approx(0, abs=0.02)
 
 
+def test_ten_thousand_telling_terms_are_all_kept(spark):
+    insults = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=3), 10_000)]
+    rows = [(" ".join(insults[n % 100 :: 100]), True, False) for n in range(2000)]
+    rows += [(" ".join(map(str, range(1000))), False, True)] * 1000
+    model = fit_toxicity(table(spark, rows, text=pa.string(), confirmed=pa.bool_(), unlabelled=pa.bool_()), prior=0.1)
+    assert len(model.terms) == 10_000
+
+
+def test_toxicity_scores_equal_a_plain_count_of_terms(corpus):
+    _, docs, labels = corpus
+    model = toxicity_model(docs, labels)
+    numbers = {int(term): number for number, term in enumerate(model.terms)}
+
+    @cache
+    def weight(word: str) -> float:
+        [terms] = toxicity._terms(Words.split(pa.array([word]))).tolist()
+        known = [numbers[term] for term in terms if term in numbers]
+        return model.weights[min(known)] if known else 0.0
+
+    for text, score in docs.select("text", model.score("text")).collect():
+        words = regex.findall(r"[\pL\pM\pN]+", (text or "").lower())
+        assert score == pytest.approx(sigmoid(model.bias + sum(map(weight, words)) * (50 / (len(words) + 50)) ** 0.5))
+
+
+def plain_statistics(text: str) -> list[float]:
+    data, words = text.encode() + b" ", text.encode().split()
+    classes = [rb"[A-Z]", rb"[0-9]", rb"""[^A-Za-z0-9!?.,;:'"()\-\s\x80-\xff]""", rb"[!?]", rb"""[.,;:'"()\-]"""]
+    triples = list(zip(words, [None, *words], [None, None, *words]))
+    of_words = [sum(len(word) <= 4 for word in words), sum(len(word) > 15 for word in words)]
+    of_words += [sum(a == b for a, b, _ in triples), len(triples) - len(set(triples))]
+    counts = [(len(re.findall(own, data)), len(data), 20) for own in classes] + [(n, len(words), 10) for n in of_words]
+    shares = [(n + more * usual) / (total + more) for (n, total, more), usual in zip(counts, USUAL_SHARES.values())]
+    return [math.asin(math.sqrt(share)) for share in shares]
+
+
+def test_quality_scores_equal_those_from_plain_statistics_and_moments(spark):
+    labelled = [(text, bool(good)) for _, text, good, _ in map(example, range(200))]
+    labelled += [(text, False) for text in ODD_TEXTS if text and text.strip()]
+    rows = table(spark, [*labelled, (None, True), ("x", None)], text=pa.string(), good=pa.bool_())
+    extended = [np.array([[1, *plain_statistics(text)] for text, good in labelled if good == own]) for own in (0, 1)]
+    expected = model_from_moments(np.array([own.T @ own for own in extended]), 0.5, 0.2)
+    model = fit_quality(rows, [(0.5, 0.2)])
+    assert model.poor.whitening == pytest.approx(expected.poor.whitening, abs=1e-6)
+    texts, scores = zip(*rows.dropna().select("text", model.score("text")).collect())
+    assert scores == pytest.approx(expected.probabilities(np.array(list(map(plain_statistics, texts)))), abs=1e-9)
+
+
+def test_most_toxic_held_out_documents_are_caught(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.1"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
+    flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
+
+
+@pytest.mark.parametrize("threshold", [jobs.TOXIC_FROM, jobs.GOOD_FROM])
+def test_a_score_exactly_at_the_threshold_is_predicted(spark, threshold):
+    score = F.when(F.col("doc_id") == 1, threshold).otherwise(math.nextafter(threshold, 0))
+    found = jobs._predictions(documents(spark, [(0, ""), (1, "")]), score, threshold)
+    assert sorted(found.select("doc_id", "predicted").collect()) == [(0, 0), (1, 1)]
+
+
 def test_log_densities_equal_the_textbook_formula():
     draw = np.random.default_rng(0)
     classes = [draw.standard_normal((n, 3)) @ draw.standard_normal((3, 3)) + n / 50 for n in (50, 150)]
