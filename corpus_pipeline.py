@@ -10,6 +10,7 @@ results that their operators in `geocloak.llm` state.
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from geocloak.llm.jaccard_join import drop_near_duplicates
 from geocloak.llm.labels import quality_model, toxicity_model
 from geocloak.llm.packing import pack_documents
 from geocloak.llm.secrets import redact_secrets
-from geocloak.llm.tables import read_corpus_table, saved
+from geocloak.llm.tables import read_corpus_table, saved, saved_for_now
 from geocloak.llm.vocabularies import tokenizer_file
 from geocloak.session import get_session
 from geocloak.sources.results import write_results
@@ -61,11 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the table `documents`. Each result is written as Parquet and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
-    return docs
+    """Applies all stages to the table `documents`. Each result is written as Parquet and read again.
+
+    Only the last result stays in the shared folder, since earlier ones still hold unmasked credentials.
+    """
+    docs, (*earlier, (_, last)) = read_corpus_table(spark, sf_dir, "documents"), STAGES
+    with ExitStack() as between:
+        for _, stage in earlier:
+            docs = between.enter_context(saved_for_now(stage(spark, docs, sf_dir)))
+        return saved(last(spark, docs, sf_dir))
 
 
 def _training_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
