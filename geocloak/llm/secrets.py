@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from geocloak.llm.expressions import let, running_sums
 from geocloak.llm.tables import saved, whole_text
+from geocloak.sources.scratch import materialize
 
 
 class Kind(NamedTuple):
@@ -84,7 +85,7 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     different kinds may. Parts link if at most `reach` characters lie between them.
 
     Null and empty texts have no spans, and texts may have any length. Repeated rows and rows with a null id
-    are scanned like any other, and no rows give no rows.
+    are scanned like any other, and no rows give no rows. Further columns, whatever their names, are not read.
     """
     rows = docs.select("doc_id", *_document_keys())
     found = rows.join(_spans(_suspects(docs.select("doc_id", "text")), reach), _DOCUMENT, "left")
@@ -125,7 +126,8 @@ def _may_hold_secret() -> Column:
 
 
 def _suspects(docs: DataFrame) -> DataFrame:
-    return saved(docs.where(_may_hold_secret()).select(F.struct("*").alias("row"))).select("row.*")
+    """These texts hold the credentials, so they go into a checkpoint, which Spark releases, and not into a table."""
+    return materialize(docs.where(_may_hold_secret()))
 
 
 def _spans(docs: DataFrame, reach: int) -> DataFrame:

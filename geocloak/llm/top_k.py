@@ -32,7 +32,8 @@ def top_k_search(embeddings: DataFrame, is_query: Column, k: int, scale: float =
     Returns `query_id`, `rank` from 1, `vec_id` and `score`. The score is the inner product after each
     component x has become floor(scale * x); one that a long cannot hold is cut to its range. Ties go to the
     smaller id, and a query with fewer than k candidates gets them all. Only vectors of the same length are
-    compared. `vectors.usable_vectors` says which rows take no part, and how repeated ids count.
+    compared. `vectors.usable_vectors` says which rows take no part, and how repeated ids count. No rows give no
+    rows. Further columns, whatever their names, are not read.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

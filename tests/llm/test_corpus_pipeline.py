@@ -1,11 +1,16 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from geocloak.llm import jobs
+from geocloak.llm import jobs, tables
 from geocloak.llm.tables import read_corpus_table, saved
 from geocloak.llm.vocabularies import ID_TYPE, tokenizer_file
+from geocloak.sources.scratch import shared_folder
 from tests.llm.made_up import documents
 
 
@@ -33,6 +38,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     assert Tokenizer.from_file(tokenizer_file(jobs.BPE_TOKENIZER)).decode(ids) == second + " [REDACTED]"
 
 
+def test_a_run_takes_odd_rows_and_leaves_no_table_with_a_credential(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    good = docs.join(labels, "doc_id").where("lang = 'en' AND quality = 1 AND toxic = 0").orderBy("doc_id").collect()
+    # The password is made up for the test.
+    very_long, other = " ".join(row.text for row in good) + " password=tiger99", f"{good[0].text} {good[1].text}"
+    more = documents(spark, [(10**9, very_long), (None, other), (10**9 + 1, None)]).select("doc_id", "text")
+    docs.unionByName(more, allowMissingColumns=True).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    before = set(scratch.glob("*/*.parquet"))
+    packed = dict(corpus_pipeline.run(spark, str(tmp_path)).groupBy("doc_id").sum("length").collect())
+    assert 600 < len(packed) < 900 and packed[10**9] > 50_000 and None in packed and 10**9 + 1 not in packed
+    assert not any("text" in pq.read_schema(file).names for file in set(scratch.glob("*/*.parquet")) - before)
+
+
 def test_empty_tables_give_no_pieces(spark, sample_dir, tmp_path):
     for name in ("documents", "labels"):
         read_corpus_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from geocloak.llm import embedding_dedup
+from geocloak.llm import embedding_dedup, jobs
 from geocloak.llm.embedding_dedup import audited_beam, embedding_groups
 from geocloak.llm.hnsw import SmallWorld, build_graph
 from tests.llm.graphs import components
@@ -54,6 +54,16 @@ def test_odd_rows(spark):
     assert in_any_order(found.collect()) == in_any_order(expected)
 
 
+def test_the_job_links_at_a_cosine_of_nine_tenths(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    base = draw.standard_normal((40, 16))
+    around_threshold = np.vstack([base, near(draw, base, 0.48)]).astype(np.float32)
+    embeddings(spark, list(enumerate(around_threshold))).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = brute_groups(around_threshold)
+    assert sorted(jobs.embedding_near_duplicates(spark, str(tmp_path)).collect()) == expected
+    assert 20 < sum(n_links for _, n_links, *_ in expected) < 70
+
+
 def test_no_rows_give_no_rows(spark):
     assert embedding_groups(embeddings(spark, [])).count() == 0
 

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import regex
 from hypothesis import given
 from hypothesis import strategies as st
@@ -37,6 +38,13 @@ def test_counts_equal_brute_force(spark):
     assert any(row.n_unknown for row in found)
 
 
+def test_the_job_equals_brute_force(spark, sample_dir):
+    pieces = read_word_pieces(tokenizer_file("piece_bpe_32k.model"))
+    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    expected = [(row["doc_id"], *brute_counts(row["text"], pieces)) for row in docs]
+    assert in_any_order(jobs.word_piece_counts(spark, sample_dir).collect()) == in_any_order(expected)
+
+
 def test_tables_without_words(spark):
     assert count_word_pieces(documents(spark, []), ["a"]).count() == 0
     assert count_word_pieces(documents(spark, [(1, None)]), ["a"]).collect() == [(1, 0, 0, 0)]
