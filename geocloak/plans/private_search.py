@@ -40,7 +40,7 @@ class Search:
         u: the highest user id, or None for no limit.
         k: the number of POIs that each anonymity square must hold.
         p: the highest POI id, or None for no limit.
-        parts: the tasks of every search and the partitions of the nodes and the shuffles, or None to let the work decide.
+        parts: the tasks of every search and the partitions of every shuffle, or None to let the work decide.
         nn: the length of each neighbour list, in which users count themselves.
     """
 

@@ -215,7 +215,8 @@ class NearestElsewhere(Report):
             firsts = np.flatnonzero(np.diff(probe, prepend=-1))
             is_here = (gather(tile.tree.coords, row) == gather(visit.shape.centre, probe)).all(axis=0)
             best = np.lexsort((tile.columns["id"][row], grade == 0.0, probe))[firsts]
-            found = {"weight_here": np.add.reduceat(tile.columns["weight"][row] * is_here, firsts), "grade": grade[best]}
+            weight_here = np.add.reduceat(tile.columns["weight"][row] * is_here, firsts)
+            found = {"weight_here": weight_here, "grade": grade[best]}
             yield probe[firsts], found | tile.describe(row[best], PLACE[:3])
 
     def rim(self, tile):

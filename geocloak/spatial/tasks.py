@@ -150,7 +150,8 @@ class Search:
         tile = None
         for probes in batches if points.num_rows else ():
             tile = tile or self.placement.tile(points)
-            yield from self.question.answer(tile, probes, all_settled if "need" in probes.schema.names else none_settled)
+            is_settled = all_settled if "need" in probes.column_names else none_settled
+            yield from self.question.answer(tile, probes, is_settled)
 
     def answer_at_home(self, batches: Batches) -> Batches:
         """Answers probes from their home tiles, which gives each a limit. Yields packs of four kinds.

@@ -57,7 +57,8 @@ def test_a_draw_from_whole_nodes_equals_the_plain_descent(seed, n, layout):
     rng = np.random.default_rng(seed)
     coords, weights = np.unique(LAYOUTS[layout](rng, n), axis=1, return_counts=True)
     tree, corners = KdTree(coords, np.arange(len(weights)), weights), rng.choice(coords.T, (3, 4))
-    low, high, tickets = np.tile(corners.min(axis=0).T, 2), np.tile(corners.max(axis=0).T, 2), rng.integers(-(2**63), 2**63, 8)
+    low, high = np.tile(corners.min(axis=0).T, 2), np.tile(corners.max(axis=0).T, 2)
+    tickets = rng.integers(-(2**63), 2**63, 8)
     for box, position in enumerate(draws_in_boxes(tree, low, high, tickets)):
         inside = ((low[:, [box]] <= coords) & (coords <= high[:, [box]])).all(axis=0)
         candidates = dict(zip(map(tuple, coords.T[inside].tolist()), weights[inside].tolist()))

@@ -134,8 +134,8 @@ def test_a_small_catalogue_is_broadcast_and_gives_the_same_rows(spark, awkward_d
 
 def test_a_scan_refuses_more_probes_than_it_may_broadcast(spark, monkeypatch):
     monkeypatch.setattr(search, "MAX_BROADCAST_PROBES", 3)
-    points, many = scattered(spark, 50, 5), scattered(spark, 4, 6).selectExpr("id AS box_id", "x AS max_x", "y AS max_y")
-    many = many.selectExpr("*", "0D AS min_x", "0D AS min_y")
+    points, many = scattered(spark, 50, 5), scattered(spark, 4, 6)
+    many = many.selectExpr("id AS box_id", "0D AS min_x", "0D AS min_y", "x AS max_x", "y AS max_y")
     with pytest.raises(ValueError, match="at most 3 probes"):
         search.PointScan(points).pairs(many, ranges.Rectangles, ["box_id"])
     assert ranges.count_in_boxes(many, points).count() == 4

@@ -210,7 +210,8 @@ def test_a_read_before_a_step_asks_for_few_folders_and_lists_none(spark, tmp_pat
 def test_a_batch_of_reports_from_one_town_reads_only_its_pois(spark, small_limits, tmp_path):
     towns = {i: (i % 2 * 50 + i // 40 / 100, i // 2 % 20 / 100) for i in range(800)}
     CloakReports(spark, f"{tmp_path}/job", brute.to_frame(spark, towns), 10, 5)
-    far = [file for file in tmp_path.glob("job.pois/points/region=*/*.parquet") if pq.read_table(file)["x"][0].as_py() > 9]
+    files = tmp_path.glob("job.pois/points/region=*/*.parquet")
+    far = [file for file in files if pq.read_table(file)["x"][0].as_py() > 9]
     for file in far:
         file.write_bytes(b"deliberately corrupted")
     restarted = CloakReports(spark, f"{tmp_path}/job", brute.to_frame(spark, {}), 10, 5)
