@@ -15,13 +15,16 @@ from geocloak.operators.evaluation import compare_neighbors
 from geocloak.operators.knn import knn_join, knn_self_join
 from geocloak.operators.places import Places
 from geocloak.operators.points import node_points, valid_points
+from geocloak.operators.range_nearest import possible_nearest
 from geocloak.operators.ranges import containment_join, count_in_boxes
 from geocloak.session import get_session
 from geocloak.sources.nodes_csv import read_nodes_csv
+from geocloak.sources.regions import RegionStore
 from geocloak.sources.results import read_results, write_results
 
 __all__ = [
     "Places",
+    "RegionStore",
     "anonymity_sets",
     "assign_surrogates",
     "compare_neighbors",
@@ -32,6 +35,7 @@ __all__ = [
     "knn_self_join",
     "nearest_distinct_poi",
     "node_points",
+    "possible_nearest",
     "read_nodes_csv",
     "read_results",
     "squares_for",

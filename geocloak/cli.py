@@ -90,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("u", type=int, help="highest user id")
     search.add_argument("k", type=int, help="POIs that each anonymity square must hold")
     search.add_argument("p", type=int, help="highest POI id")
-    search.add_argument("parts", type=int, help="partitions of the loaded nodes and the shuffles")
+    search.add_argument("parts", type=int, help="tasks of every search and partitions of every shuffle")
     search.add_argument("nn", type=int, help="neighbours per user")
     search.add_argument("--nodes", required=True, help="CSV file or folder with the columns id and geom")
     search.add_argument("--no-score", action="store_true", help="skip the true neighbours and the score")

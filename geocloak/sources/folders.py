@@ -1,6 +1,6 @@
 """Write-once folders on any file system that Spark reads.
 
-Nothing in this library overwrites or deletes data. A folder counts once Spark has put its success
+No stored or published data is overwritten or deleted. A folder counts once Spark has put its success
 marker there, so a stopped write is invisible and the earlier state stays readable.
 """
 

@@ -1,10 +1,10 @@
 """The distributed spatial search that the join operators are built on.
 
 Spark has no nearest-neighbour or range join, and plans a range condition as a nested loop.
-`index.PointIndex` turns both into an ordinary shuffle: points are grouped by tile, each probe is
-sent to the tiles that it can reach, and the partial answers are merged with windows and aggregates.
-`search.PointScan` answers a few probes without moving the points, and `stored.StoredIndex` reads only the
-tiles that it needs from a store. The other modules hold the vectorised work on a single tile.
+`index.PointIndex` turns both into ordinary shuffles: points are grouped by tile, each probe is sent to its home
+tile and on to any other that it can reach, and the partial answers are merged with windows and aggregates.
+`search.PointScan` answers a few probes without moving the points, and `stored.StoredIndex` reads only the tiles
+that it needs from a store. The other modules hold the vectorised work on a single tile.
 """
 
 import sys
