@@ -26,6 +26,7 @@ from geocloak.plans import (
 _MODULES = (
     private_search,
     ingest,
+    stores,
     samples,
     boxes,
     movement,

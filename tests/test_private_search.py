@@ -79,3 +79,10 @@ def test_command_line_runs_a_job_with_options(spark, tables, tmp_path, capsys):
     assert "secret seed" in capsys.readouterr().err
     assert cli.main(["list"]) == 0
     assert "stream_square_exits" in capsys.readouterr().out
+
+
+def test_command_line_stores_a_catalogue_and_searches_it_later(spark, tables, tmp_path):
+    store, later = f"{tmp_path}/catalogue", ["--data", f"{tmp_path}/absent", "--output", f"{tmp_path}/out"]
+    assert cli.main(["run", "store_poi_catalogue", "--data", tables, "--output", store]) == 0
+    assert cli.main(["run", "knn_query", "--set", f"store={store}", "--set", "nn=3", *later]) == 0
+    assert read_results(spark, f"{tmp_path}/out/result").count() == 3
