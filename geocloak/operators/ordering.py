@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geocloak.operators.skew import salted_join
 from geocloak.sources.scratch import materialize
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
@@ -51,6 +52,16 @@ def with_position(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     return positioned.select(*df.columns, F.expr("position + shift AS position")), int(count.sum())
 
 
+def with_position_in_group(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Adds each row's `position` from 0 within its group. Rows whose group is null are left out.
+
+    This is `row_number` for groups of any size: one group may spread over many tasks.
+    """
+    positioned, _ = with_position(df, [group, *order])
+    firsts = positioned.groupBy(group).agg(F.min("position").alias("first_position"))
+    return salted_join(positioned, firsts, group).select(*df.columns, F.expr("position - first_position AS position"))
+
+
 def lower_median(df: DataFrame, group: str, value: str, key: str) -> DataFrame:
     """The exact median `value` of each group, the lower middle one if even. `key` breaks ties."""
     positioned, _ = with_position(df.select(group, value, key), [group, value, key])

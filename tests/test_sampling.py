@@ -22,6 +22,8 @@ def test_order_operators_across_partitions(spark, many_partitions):
     lagged = table.selectExpr("id", "lag(id) OVER (PARTITION BY kind ORDER BY value) AS earlier")
     linked = ordering.with_previous(table, "kind", ["value"])
     assert rows(linked.selectExpr("id", "previous.id AS earlier")) == rows(lagged)
+    numbered = table.selectExpr("*", "row_number() OVER (PARTITION BY kind ORDER BY value) - 1 AS position")
+    assert rows(ordering.with_position_in_group(table, "kind", ["value"])) == rows(numbered)
 
 
 def test_sample_has_its_exact_size_and_true_coordinates(spark, tables):
