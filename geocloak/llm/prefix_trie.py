@@ -8,7 +8,10 @@ Conversations are inserted into z-fast tries in batches:
    A branch is small, since the sample would otherwise have caught one of its conversations.
 4. The branches' totals are added to the crown, and the edges of all tries are expanded to one node per turn.
 
-The sample decides only how the work is divided, and never a result.
+A long conversation is cut into segments. The later ones are inserted into a second trie in the same way, and its
+subtrees are then grafted onto the *joints*, the nodes at which the segments before them end.
+
+The sample and the segments decide only how the work is divided, and never a result.
 """
 
 from __future__ import annotations
@@ -16,32 +19,28 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
-from itertools import accumulate, batched, groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from geocloak.functions.randomness import random_fraction
-from geocloak.llm.tables import saved, whole_text
+from geocloak.llm.conversation_paths import ROOT, ROWS_AT_ONCE, SEGMENT, conversation_paths, in_slices
+from geocloak.llm.tables import join_narrow, saved
 from geocloak.llm.z_fast_trie import Node, Path, Totals, ZFastTrie
 
-# The crown holds about this many turns at most, and no conversation with more than a sixteenth of them.
+# The crown holds about this many turns at most, and no segment with more than a sixteenth of them.
 MAX_CROWN_TURNS = 1 << 20
+SEGMENT_TURNS = 1 << 8
 
-_HASH_BYTES = 16
-_ROOT = Path([bytes(_HASH_BYTES)], [0])
-_EDGES_PER_BATCH = 4096
-
-_PATHS = pa.schema({"conv_id": pa.int64(), "prefixes": pa.list_(pa.binary()), "words": pa.list_(pa.int64())})
 _STEP = pa.struct({"node_id": pa.binary(), "parent_id": pa.binary(), "words_from_here": pa.int64()})
 _TOTALS = ("conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
-_EDGES = pa.schema(
-    {"steps": pa.list_(_STEP)} | dict.fromkeys(("exit_node", "top", "bottom", "parent_conv_id", *_TOTALS), pa.int64())
-)
+_PLACE = ("exit_node", "segment", "top", "bottom", "parent_conv_id")
+_EDGES = pa.schema({"steps": pa.list_(_STEP)} | dict.fromkeys((*_PLACE, *_TOTALS), pa.int64()))
+_SAVED_FROM_TOP = "saved_tokens + (n_convs - 1) * steps[0].words_from_here"
 
 
 @dataclass(frozen=True)
@@ -72,7 +71,9 @@ class PrefixTrie:
         )
 
 
-def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> PrefixTrie:
+def build_prefix_trie(
+    turns: DataFrame, conversations: DataFrame | None = None, segment_turns: int = SEGMENT_TURNS
+) -> PrefixTrie:
     """The trie of the `turns` (`conv_id`, `turn`, `role`, `text`). `conversations` may add `conv_id`s without any.
 
     Turns are equal if their roles and their whole texts are, as told by 128-bit hashes. Null roles and texts are
@@ -80,12 +81,22 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     their hashes, and a repeated row is one more turn. Rows with a null `conv_id` belong to no conversation. Without
     conversations there is no node, not even a root. Further columns, whatever their names, are not read.
 
-    No text is shuffled: a conversation travels as one row with a few bytes per turn.
+    No text is shuffled, and a conversation may be of any length: it travels in segments with a few bytes per turn.
     """
-    paths = saved(_paths(turns, conversations).selectExpr("*", "element_at(prefixes, -1) AS node_id"))
-    crown = ZFastTrie(_ROOT)
+    paths = saved(conversation_paths(turns, conversations, segment_turns))
+    edges, later = _insert(paths.where("segment = 0")), paths.where("segment > 0")
+    if later.isEmpty():
+        return PrefixTrie(edges.drop("segment"), paths.select("conv_id", "node_id"))
+    continued = later.selectExpr("conv_id", "segment - 1 AS segment")
+    ends = join_narrow(paths, continued, SEGMENT, "anti").select("conv_id", "node_id")
+    return PrefixTrie(_graft(edges, _insert(later).where("bottom > 0"), paths, segment_turns), ends)
+
+
+def _insert(paths: DataFrame) -> DataFrame:
+    """The edges of the trie of saved paths."""
+    crown = ZFastTrie(ROOT)
     for row in _first_batch(paths).toArrow().to_pylist():
-        crown.insert(Path(row["prefixes"], row["words"]))
+        crown.insert(_path(row))
 
     located = saved(_locate(_distinct(paths), crown))
     leaving = located.where("branch IS NOT NULL").repartition("branch").sortWithinPartitions("branch")
@@ -93,33 +104,63 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
 
     for exit_node, depth, *totals in _totals_at_exits(located, branches).collect():
         crown.insert(crown.nodes[exit_node].path.up_to(depth)).totals.add(Totals(*totals))
-    upper = turns.sparkSession.createDataFrame(pa.Table.from_pylist(_crown_edges(crown), _EDGES))
+    upper = paths.sparkSession.createDataFrame(pa.Table.from_pylist(_crown_edges(crown), _EDGES))
     parents = upper.selectExpr("element_at(steps, -1).node_id AS exit_id", "conv_id AS exit_conv_id")
     lower = branches.join(F.broadcast(parents), F.expr("steps[0].parent_id = exit_id"), "left")
     lower = lower.withColumn("parent_conv_id", F.coalesce("exit_conv_id", "parent_conv_id"))
-    edges = upper.union(lower.select(upper.columns)).drop("exit_node")
-    return PrefixTrie(edges, paths.select("conv_id", "node_id"))
-
-
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    conv_id, role, text = F.col("conv_id").cast("long"), whole_text("role"), whole_text("text")
-    digest = F.unhex(F.substring(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), 1, 2 * _HASH_BYTES))
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    said = turns.select(conv_id, F.struct("turn", digest.alias("digest"), words.alias("words")).alias("said"))
-    if conversations is not None:
-        said = said.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    ordered = said.dropna(subset="conv_id").groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("said"))
-
-    def extend(prefix: bytes, turn: bytes) -> bytes:
-        return blake2b(prefix + turn, digest_size=_HASH_BYTES).digest()
+    return upper.union(lower.select(upper.columns)).drop("exit_node")
+
+
+def _graft(first: DataFrame, later: DataFrame, paths: DataFrame, segment_turns: int) -> DataFrame:
+    """Hangs the edges of the `later` segments from their joints, and adds their totals to all edges above."""
+    trunks = paths.selectExpr("conv_id", "segment + 1 AS segment", "0L AS top", "node_id AS joint")
+    later = saved(later.join(trunks, [*SEGMENT, "top"], "left"))
+    beneath = (
+        "min(conv_id) AS conv_id",
+        "min(segment) - 1 AS segment",
+        "count(*) AS children",
+        "sum(greatest(n_leaves, 1)) - 1 AS leaves",
+        f"sum({_SAVED_FROM_TOP}) AS saved",
+    )
+    joints = saved(later.where("top = 0").groupBy("joint").agg(*map(F.expr, beneath)))
+
+    members = join_narrow(paths.selectExpr("conv_id", "node_id AS joint"), joints, "joint", "semi")
+    parents = saved(members.groupBy("joint").agg(F.min("conv_id").alias("joint_conv_id")))
+    first_step = F.col("steps")[0].withField("parent_id", F.col("joint"))
+    steps = F.array_prepend(F.slice("steps", 2, F.size("steps")), first_step)
+    hanging = join_narrow(later.where("top = 0"), parents, "joint")
+    hanging = hanging.withColumns({"steps": steps, "parent_conv_id": F.col("joint_conv_id")})
+    edges = first.union(hanging.select(first.columns)).union(later.where("top > 0").select(first.columns))
+
+    edges = edges.withColumn("joint", F.element_at("steps", -1)["node_id"])
+    edges = edges.join(_gains(joints, paths), "joint", "left").join(joints.select("joint", "children"), "joint", "left")
+    whole = {
+        "top": f"top + segment * {segment_turns:d}",
+        "bottom": f"bottom + segment * {segment_turns:d}",
+        "n_children": "coalesce(children, n_children)",
+        "n_leaves": "greatest(n_leaves, 1) + coalesce(leaves, 0)",
+        "saved_tokens": "saved_tokens + coalesce(saved, 0)",
+    }
+    return edges.selectExpr(*(f"{whole.get(name, name)} AS {name}" for name in first.drop("segment").columns))
+
+
+def _gains(joints: DataFrame, paths: DataFrame) -> DataFrame:
+    """The `leaves` and `saved` words that each node gains from all joints in its subtree.
+
+    A joint is booked on one of its members, and counts for every node that this member has passed by then.
+    """
+    booked = join_narrow(paths, joints, "conv_id", "semi")
+    from_the_end = Window.partitionBy("conv_id").orderBy(F.desc("segment"))
+    onward = (F.sum(name).over(from_the_end).alias(name) for name in ("leaves", "saved"))
+    by_segment = booked.select(SEGMENT).join(joints, SEGMENT, "left").select(*SEGMENT, *onward)
+    passed = booked.join(by_segment.where("leaves != 0 OR saved != 0"), SEGMENT)
+    nodes = passed.select(F.explode("prefixes").alias("joint"), "segment", "leaves", "saved")
+    nodes = nodes.where((F.col("segment") == 0) | (F.col("joint") != ROOT.prefixes[0]))
+    return nodes.groupBy("joint").agg(F.sum("leaves").alias("leaves"), F.sum("saved").alias("saved"))
 
-    def chain(batches):
-        for batch in batches:
-            prefixes = [list(accumulate(_ROOT.prefixes + own, extend)) for own in batch["digest"].to_pylist()]
-            words = [list(accumulate(_ROOT.words + own)) for own in batch["words"].to_pylist()]
-            yield pa.record_batch([batch["conv_id"], prefixes, words], _PATHS)
 
-    return ordered.select("conv_id", "said.digest", "said.words").mapInArrow(chain, from_arrow_schema(_PATHS))
+def _path(row: dict) -> Path:
+    return Path(*(row[name] for name in Path._fields))
 
 
 def _distinct(paths: DataFrame) -> DataFrame:
@@ -140,7 +181,7 @@ def _locate(paths: DataFrame, crown: ZFastTrie) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def exit_from_crown(prefixes: pa.Array) -> pa.Array:
-        return pa.array(map(crown.locate, prefixes.to_pylist()), pa.list_(pa.int64()))
+        return pa.array((crown.locate(own.as_py()) for own in prefixes), pa.list_(pa.int64()))
 
     found = paths.withColumn("found", exit_from_crown("prefixes"))
     return found.selectExpr(
@@ -152,17 +193,18 @@ def _insert_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Builds one trie after the other from rows that are sorted by branch, and emits their edges."""
 
     def edges() -> Iterator[dict]:
-        for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("branch")):
+        stream = (row for batch in in_slices(batches) for row in batch.to_pylist())
+        for _, rows in groupby(stream, itemgetter("branch")):
             trie = None
             for row in rows:
-                path = Path(row["prefixes"], row["words"])
+                path = _path(row)
                 trie = trie or ZFastTrie(path.up_to(row["exit_depth"]))
                 trie.insert(path).totals.add(Totals(row["conv_id"], row["n_convs"]))
             trie.add_up()
             for node in trie.nodes[1:]:
                 yield _edge(trie, node) | {"exit_node": None if node.parent else row["exit_node"]}
 
-    return (pa.RecordBatch.from_pylist(some, _EDGES) for some in batched(edges(), _EDGES_PER_BATCH))
+    return (pa.RecordBatch.from_pylist(some, _EDGES) for some in batched(edges(), ROWS_AT_ONCE))
 
 
 def _totals_at_exits(located: DataFrame, branches: DataFrame) -> DataFrame:
@@ -174,7 +216,7 @@ def _totals_at_exits(located: DataFrame, branches: DataFrame) -> DataFrame:
         "n_convs",
         "1 AS n_children",
         "greatest(n_leaves, 1) AS n_leaves",
-        "saved_tokens + (n_convs - 1) * steps[0].words_from_here AS saved_tokens",
+        f"{_SAVED_FROM_TOP} AS saved_tokens",
     )
     ending = located.where("branch IS NULL").selectExpr("exit_node", "exit_depth", "conv_id", "n_convs", "0", "0", "0")
     return hanging.union(ending).groupBy("exit_node", "exit_depth").agg(F.min("conv_id"), *map(F.sum, _TOTALS[1:]))
@@ -183,16 +225,16 @@ def _totals_at_exits(located: DataFrame, branches: DataFrame) -> DataFrame:
 def _crown_edges(crown: ZFastTrie) -> list[dict]:
     """The root counts as the bottom of an edge of its own."""
     crown.add_up()
-    step = {"node_id": _ROOT.prefixes[0], "words_from_here": 0}
-    root = vars(crown.nodes[0].totals) | {"top": -1, "bottom": 0, "steps": [step]}
+    step = {"node_id": ROOT.prefixes[0], "words_from_here": 0}
+    root = vars(crown.nodes[0].totals) | {"segment": 0, "top": -1, "bottom": 0, "steps": [step]}
     return [root, *(_edge(crown, node) for node in crown.nodes[1:])] if root["n_convs"] else []
 
 
 def _edge(trie: ZFastTrie, node: Node) -> dict:
-    prefixes, words = node.path
+    prefixes, words, segment = node.path
     steps = [
         {"node_id": prefixes[at + 1], "parent_id": prefixes[at], "words_from_here": words[node.bottom] - words[at]}
         for at in range(node.top, node.bottom)
     ]
     place = {"top": node.top, "bottom": node.bottom, "parent_conv_id": trie.nodes[node.parent].totals.conv_id}
-    return vars(node.totals) | place | {"steps": steps}
+    return vars(node.totals) | place | {"segment": segment, "steps": steps}

@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 
 class Path(NamedTuple):
-    """A conversation. For each depth from 0: a hash of its turns so far, and the number of words in them."""
+    """A `segment` of a conversation. For each depth from 0: a hash of the turns so far, and its words up to there."""
 
     prefixes: list[bytes]
     words: list[int]
+    segment: int = 0
 
     def up_to(self, depth: int) -> Path:
-        return Path(self.prefixes[: depth + 1], self.words[: depth + 1])
+        return Path(self.prefixes[: depth + 1], self.words[: depth + 1], self.segment)
 
 
 @dataclass

@@ -9,8 +9,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from geocloak.llm import digests, prefix_trie
+from geocloak.llm.conversation_paths import conversation_paths
 from geocloak.llm.jobs import prefix_report
 from geocloak.llm.prefix_trie import build_prefix_trie
 from geocloak.llm.z_fast_trie import Path, ZFastTrie, two_fattest
@@ -79,8 +81,8 @@ def test_the_search_reads_few_prefixes_of_a_path_that_passes_a_thousand_nodes():
     assert trie.locate(prefixes)[1] == 1000 and prefixes.reads <= 13
 
 
-@pytest.mark.parametrize("crown_turns", [1 << 20, 0])
-def test_nodes_equal_brute_force(spark, many_partitions, monkeypatch, crown_turns):
+@pytest.mark.parametrize(("crown_turns", "segment_turns"), [(1 << 20, 256), (0, 256), (1 << 20, 3)])
+def test_nodes_equal_brute_force(spark, many_partitions, monkeypatch, crown_turns, segment_turns):
     monkeypatch.setattr(prefix_trie, "MAX_CROWN_TURNS", crown_turns)
     monkeypatch.setattr(digests, "STRETCH_BITS", 3)
     draw, very_long = random.Random(0), ("user", prose(0, 60_000))
@@ -92,7 +94,8 @@ def test_nodes_equal_brute_force(spark, many_partitions, monkeypatch, crown_turn
     rows = [(i, at or None, *turn) for i, turns in conversations.items() for at, turn in enumerate(turns)]
     ids = table(spark, [(i,) for i in [*conversations, None]], conv_id=pa.int64())
 
-    trie = build_prefix_trie(turns_table(spark, [*draw.sample(rows, len(rows)), (None, 0, "user", "nobody's")]), ids)
+    turns = turns_table(spark, [*draw.sample(rows, len(rows)), (None, 0, "user", "nobody's")])
+    trie = build_prefix_trie(turns, ids, segment_turns)
     assert in_any_order(prefix_report(trie).collect()) == plain_report(conversations)
     nodes = {row.node_id: row for row in trie.nodes().collect()}
     assert all(nodes[row.parent_id].depth == row.depth - 1 for row in nodes.values() if row.depth)
@@ -113,5 +116,19 @@ def test_a_common_first_turn_does_not_gather_its_conversations_in_one_task(spark
     assert sum(per_task) > 3800 and max(per_task) < 2 * 4000 / 8
 
 
+def test_a_huge_conversation_is_spread_over_tasks_and_shares_its_beginning(spark, many_partitions):
+    huge = spark.range(30_000).selectExpr("7 AS conv_id", "0 AS turn", "'user' AS role", "'said again' AS text")
+    forked = huge.limit(1000).withColumn("conv_id", F.lit(5)).union(spark.sql("SELECT 5, 1, 'user', 'enough'"))
+    paths = conversation_paths(huge, None, 256).selectExpr("spark_partition_id() AS task", "size(prefixes) - 1 AS n")
+    per_task = [n for _, n in paths.groupBy("task").sum("n").collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 30_000 / 3
+
+    nodes = build_prefix_trie(huge.union(forked)).nodes().drop("node_id", "parent_id")
+    shared = [(5, at, 5, 2, 1 + (at == 1000), 2, 2 * (1001 - at)) for at in range(1, 1001)]
+    alone = [(7, at, 5 if at == 1001 else 7, 1, int(at < 30_000), 1, 0) for at in range(1001, 30_001)]
+    expected = [(5, 0, None, 2, 1, 2, 2000), *shared, (5, 1001, 5, 1, 0, 1, 0), *alone]
+    assert in_any_order(nodes.collect()) == in_any_order(expected)
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert prefix_report(build_prefix_trie(turns_table(spark, []))).count() == 0
