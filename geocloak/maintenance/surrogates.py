@@ -6,51 +6,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocloak.functions.randomness import random_long
+from geocloak.maintenance.catalogue import PoiCatalogue
+from geocloak.maintenance.neighbors import NeighborTable
 from geocloak.operators import anonymity
-from geocloak.operators.knn import knn_self_join
+from geocloak.operators.knn import within_reach
 from geocloak.operators.places import Places, group_by_place
+from geocloak.operators.points import valid_points
 from geocloak.sources.results import read_results, write_results
-from geocloak.sources.scratch import materialize, materialize_and_count
+from geocloak.sources.scratch import materialize_and_count
 from geocloak.sources.stored import StoredTable
 
-_SCHEMA = "id bigint, x double, y double, surrogate_id bigint, fingerprint array<bigint>"
+_SCHEMA = "id bigint, x double, y double, surrogate_id bigint, fingerprint array<bigint>, reach double"
 
 # A set of candidates is known by the sums of these 24-bit hashes of its POIs, so it is never listed.
 _HASHES = ("hash_0", "hash_1", "hash_2", "hash_3")
 
+# An edit matters only inside the square, or if it is as near to the user as the anchor. Both lie within this
+# distance of every candidate. It is rounded up to a power of two, since the exact value would tell the anchor.
+_HALF_DIAGONAL = "sqrt(d2 * pow(2, rounds))"
+_REACH = f"pow(2, ceil(log2(1.01 * ({_HALF_DIAGONAL} + greatest({_HALF_DIAGONAL}, 2 * sqrt(d2))))))"
+
 
 class PublishedSurrogates:
     """Keeps `<path>/lookup` and `<path>/neighbors` current. Neither holds a true position or an anchor.
 
     Each further draw from a square tells more about its user. So the stored surrogate stays unless the user's
-    candidates have changed.
+    candidates have changed. Squares are grown anew only near an edit, and lists only near a surrogate that moved.
     """
 
     def __init__(self, spark: SparkSession, path: str, users: DataFrame, k: int, nn: int, seed: int):
         self._spark, self._path = spark, path
-        self._users, self._k, self._nn, self._seed = users, k, nn, seed
+        self._users, self._k, self._seed = users, k, seed
         self.draws = StoredTable(spark, f"{path}/draws", _SCHEMA, key=["id"])
+        self._lists = NeighborTable(spark, f"{path}/lists", nn)
+        self._published = StoredTable(spark, f"{path}/published", "n_moved bigint")
+
+    def build(self, pois: DataFrame) -> None:
+        """Draws for everyone from the catalogue's first load and publishes both tables, unless that is done."""
+        if not self.draws.has(0):
+            self.draws.commit(0, self._draw(self._users, pois))
+        self._publish()
 
-    def follow(self, pois: DataFrame, step: int) -> None:
-        """Brings the tables up to date with the POIs as they are after a step of their catalogue."""
-        if self.draws.has(step):
-            return
-        stored = self.draws.read()
-        differences = self.draws.differences(stored, self._draw(pois))
-        changes, n_changes = materialize_and_count(differences.where("NOT old.fingerprint <=> new.fingerprint"))
-        if n_changes or step == 0:
-            redrawn = changes.where("new IS NOT NULL").select("new.*")
-            current = materialize(stored.join(changes, "id", "left_anti").union(redrawn).select("id", "x", "y"))
-            write_results(current.withColumnRenamed("id", "user_id"), f"{self._path}/lookup")
-            write_results(knn_self_join(current, self._nn), f"{self._path}/neighbors")
-            # Last, so that a run that stops earlier is repeated in full.
-            self.draws.commit_differences(step, changes)
+    def follow(self, catalogue: PoiCatalogue) -> None:
+        """Catches up with all merges of the catalogue so far. A run that stopped anywhere can simply be repeated."""
+        first, last = self.draws.next_step(), catalogue.last_step()
+        if first <= last:
+            stored = self.draws.read()
+            safe = stored.join(within_reach(stored, catalogue.moves(first, last)), "id", "left_anti")
+            stale, n_stale = materialize_and_count(self._users.join(safe, "id", "left_anti"))
+            drawn = self._draw(stale, valid_points(catalogue.read(), "poi_id")) if n_stale else stored.limit(0)
+            changes = self.draws.differences(stored.join(stale, "id", "left_semi"), drawn)
+            kept = F.col("old").withField("reach", F.col("new.reach"))
+            new = F.when(F.expr("old.fingerprint = new.fingerprint"), kept).otherwise(F.col("new"))
+            self.draws.commit_differences(last, changes.withColumn("new", new))
+        self._publish()
 
     def neighbors(self) -> DataFrame:
         return read_results(self._spark, f"{self._path}/neighbors")
 
-    def _draw(self, pois: DataFrame) -> DataFrame:
+    def _publish(self) -> None:
+        """Takes the lists through each step of the draws that is still unpublished."""
+        for step in filter(self.draws.has, range(self._published.next_step(), self.draws.next_step())):
+            moved = self.draws.changed_in(step).where("NOT (old.x <=> new.x AND old.y <=> new.y)")
+            moves, n_moved = materialize_and_count(moved)
+            if n_moved or step == 0:
+                self._lists.follow(moves, step)
+                lookup = self.draws.read(before=step + 1).selectExpr("id AS user_id", "x", "y")
+                write_results(lookup, f"{self._path}/lookup")
+                write_results(self._lists.read(before=step + 1), f"{self._path}/neighbors")
+            self._published.commit(step, self._spark.sql(f"SELECT {n_moved:d}L AS n_moved"))
+
+    def _draw(self, users: DataFrame, pois: DataFrame) -> DataFrame:
         sums = (F.sum(F.shiftright(random_long(name, 0, "id", "x", "y"), 40)).alias(name) for name in _HASHES)
         places = Places(pois, group_by_place(pois, *sums))
-        drawn = anonymity.assign_surrogates(self._users, places, self._k, self._seed, sums=_HASHES)
-        return anonymity.surrogate_lookup(drawn, "surrogate_id", f"array({', '.join(_HASHES)}) AS fingerprint")
+        drawn = anonymity.assign_surrogates(users, places, self._k, self._seed, sums=_HASHES)
+        fingerprint = f"array({', '.join(_HASHES)}) AS fingerprint"
+        return anonymity.surrogate_lookup(drawn, "surrogate_id", fingerprint, f"{_REACH} AS reach")

@@ -12,7 +12,6 @@ from geocloak.maintenance.catalogue import PoiCatalogue
 from geocloak.maintenance.surrogates import PublishedSurrogates
 from geocloak.operators import anonymity, social
 from geocloak.operators.knn import knn_join
-from geocloak.operators.points import valid_points
 from geocloak.operators.reports import latest_positions
 from geocloak.plans.inputs import (
     NN,
@@ -63,12 +62,12 @@ def republish_after_poi_changes(
     """
     output = output_folder(spark, output)
     published = PublishedSurrogates(spark, output, read_users(spark, data_dir), k, nn, seed)
-    published.follow(read_pois(spark, data_dir), step=0)
+    published.build(read_pois(spark, data_dir))
 
     catalogue = PoiCatalogue(spark, f"{output}/catalogue")
     catalogue.load(read_table(spark, data_dir, "pois"))
     catalogue.merge(read_table(spark, data_dir, "poi_changes"))
-    published.follow(materialize(valid_points(catalogue.read(), "poi_id")), catalogue.last_step())
+    published.follow(catalogue)
 
     in_order = F.expr("sort_array(collect_list(struct(rank, nearest_neighbor_id))).nearest_neighbor_id")
     lists = published.neighbors().groupBy(F.col("user_id").alias("id")).agg(in_order.alias("neighbor_ids"))

@@ -29,6 +29,11 @@ WHOLE_SCAN_BYTES = 1 << 22
 
 # The reader skips whole pages, so a key costs about this many rows in each folder.
 PAGE_ROWS = 1 << 10
+# A column's dictionary is read whole for any of its pages, so it must not be much larger than one.
+DICTIONARY_BYTES = 1 << 13
+
+# Tables that are sorted by one of these map cells first are also cut into files by it.
+_MAP_CELLS = ("zone", "home")
 
 _log = logging.getLogger(__name__)
 
@@ -65,6 +70,9 @@ class StoredTable:
     def has(self, step: int) -> bool:
         return self._folder("step", step) is not None
 
+    def began_before(self, step: int) -> bool:
+        return self._last_step(step) >= 0
+
     def is_small(self, before: int | None = None) -> bool:
         """Whether the table is read whole, whatever is looked up."""
         return sum(map(self._bytes, self._live_folders(before))) <= WHOLE_SCAN_BYTES
@@ -111,6 +119,15 @@ class StoredTable:
         folders = [self._folder("step", step) for step in wanted if self.has(step)]
         return self._live_rows(self._newest(folders))
 
+    def changed_in(self, step: int) -> DataFrame:
+        """The `differences` that a complete step made, removed keys included."""
+        keys = self._load([self._folder("step", step)]).select(*self._key)
+        return self.differences(self.lookup(keys, before=step), self.written_in(step))
+
+    def first_load_as_stream(self) -> DataFrame:
+        """The rows of step 0, which must be complete, as a stream that delivers them all at once."""
+        return self._live_rows(self._spark.readStream.schema(self._stored_schema).parquet(self._folder("step", 0)))
+
     def _commit(self, step: int, changes: DataFrame) -> None:
         if not self.has(step):
             self._write("step", step, changes)
@@ -120,8 +137,13 @@ class StoredTable:
     def _write(self, kind: str, step: int, rows: DataFrame) -> None:
         # Every attempt gets its own folder, so the remains of a stopped one are never in the way.
         folder = f"{self._path}/{kind}-{step:010d}/{uuid.uuid4().hex}"
-        ordered = rows.selectExpr("*", f"{step:d}L AS _step").sortWithinPartitions(self._order or self.columns[0])
-        write_once(ordered).option("parquet.page.row.count.limit", PAGE_ROWS).parquet(folder)
+        order = self._order or self.columns[:1]
+        if order[0] in _MAP_CELLS:
+            # Otherwise a region would cost a page of every file. The next columns split a crowded cell or key.
+            rows = rows.repartitionByRange(*list(dict.fromkeys(order + self.columns))[:3])
+        ordered = rows.selectExpr("*", f"{step:d}L AS _step").sortWithinPartitions(order)
+        pages = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.dictionary.page.size": DICTIONARY_BYTES}
+        write_once(ordered).options(**pages).parquet(folder)
         _log.info("stored %s", folder)
 
     def _folder(self, kind: str, step: int) -> str | None:
