@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,30 +17,37 @@ _SCHEMA = (
 )
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
+def latest_changes(changes: DataFrame, key: Sequence[str] = ("poi_id",)) -> DataFrame:
     """The winning change of each POI: the latest `changed_at`, then the highest `change_id`."""
     state = "struct(x, y, category, changed_at, change_id, change_kind = 'delete' AS removed)"
     winner = F.expr(f"max_by({state}, struct(changed_at, change_id)) AS winner")
-    return changes.groupBy("poi_id").agg(winner).select("poi_id", "winner.*")
+    return changes.groupBy(*key).agg(winner).select(*key, "winner.*")
 
 
 class PoiCatalogue:
-    """A stored POI table. Step 0 is the first load, and each merge writes only what it changes."""
+    """A stored POI table. Step 0 is the first load, and each merge writes only what it changes.
+
+    With `by_home`, POIs and changes have a column `home` that never changes for a POI, and are stored in its order.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, _SCHEMA, key=["poi_id"])
+    def __init__(self, spark: SparkSession, path: str, by_home: bool = False):
+        self._key = ["home", "poi_id"] if by_home else ["poi_id"]
+        self._table = StoredTable(spark, path, f"home bigint, {_SCHEMA}" if by_home else _SCHEMA, self._key)
 
     def load(self, pois: DataFrame) -> None:
         """Stores the starting rows, which count as older than any change, unless that is done."""
         untouched = ("timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "false AS removed")
         self._table.commit(0, pois.selectExpr("*", *untouched))
 
+    def first_load_as_stream(self) -> DataFrame:
+        return self._table.first_load_as_stream()
+
     def merge(self, changes: DataFrame, step: int | None = None) -> None:
         """Applies the changes that are newer than what is stored, as the given or the next step."""
         step = self._table.next_step() if step is None else step
-        stored = self._table.lookup(changes.select("poi_id"), before=step).where("change_id IS NOT NULL")
+        stored = self._table.lookup(changes.select(self._key), before=step).where("change_id IS NOT NULL")
         newer = (
-            latest_changes(changes)
+            latest_changes(changes, self._key)
             .join(stored.selectExpr("poi_id", "struct(changed_at, change_id) AS stored"), "poi_id", "left")
             .where("stored IS NULL OR struct(changed_at, change_id) > stored")
         )
@@ -54,6 +63,6 @@ class PoiCatalogue:
     def moves(self, first: int, last: int) -> DataFrame:
         """The valid positions that some merges emptied (`delta` -1) and filled (+1), by POI `id`."""
         arrived = self._table.written_in(first, last)
-        left = self._table.lookup(arrived.select("poi_id"), before=first)
+        left = self._table.lookup(arrived.select(self._key), before=first)
         both = left.selectExpr("*", "-1L AS delta").unionByName(arrived.selectExpr("*", "1L AS delta"))
         return valid_points(both.where("NOT removed"), "poi_id", "delta")

@@ -74,10 +74,6 @@ class SquareTable:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def of_users(self, ids: DataFrame) -> DataFrame:
-        """The squares of the users with these `id`s."""
-        return self._table.lookup(ids)
-
     def follow(self, catalogue: PoiCatalogue) -> DataFrame:
         """Upserts the squares so that they match the catalogue, recomputing only those near an edit.
 

@@ -48,9 +48,9 @@ def daily_neighbor_changes(reports: DataFrame, nn: int) -> DataFrame:
     )
 
 
-def square_exits(visits: DataFrame) -> DataFrame:
-    """The reports that are not `inside` although the same user's previous report was."""
+def square_exits(visits: DataFrame, *columns: str) -> DataFrame:
+    """The reports that are not `inside` although the same user's previous report was, with their `columns`."""
     ordered = with_previous(visits, "user_id", ["reported_at", "report_id"])
     return ordered.where("previous.inside AND NOT inside").selectExpr(
-        "report_id", "user_id", "reported_at", "previous.report_id AS previous_report_id"
+        "report_id", "user_id", "reported_at", "previous.report_id AS previous_report_id", *columns
     )

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from geocloak.functions.zones import zone_for_reach, zones_near
 from geocloak.maintenance.catalogue import PoiCatalogue
+from geocloak.operators.ordering import first_per_group
 from geocloak.operators.points import valid_points
 from geocloak.operators.ranges import count_in_boxes, sum_in_boxes
 from geocloak.sources.scratch import materialize
+from geocloak.streaming.homes import home_cell, split_homes, with_homes
 from geocloak.streaming.job import StreamJob
 
 
@@ -20,6 +22,8 @@ class BoxAnonymity(StreamJob):
     `pois` is the raw catalogue, since a change may repair a POI whose position was unusable.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, output: str, boxes: DataFrame, pois: DataFrame, k: int):
         super().__init__(spark, output)
         self._k = k
@@ -27,22 +31,28 @@ class BoxAnonymity(StreamJob):
         self._boxes = self.table("boxes", f"zone bigint, box_id bigint, {bounds}", order=["zone"])
         side = F.expr("greatest(max_x - min_x, max_y - min_y)")
         self._boxes.commit(0, boxes.withColumn("zone", zone_for_reach(side, "min_x", "min_y")))
-        self.catalogue = PoiCatalogue(spark, f"{output}/catalogue")
-        self.catalogue.load(pois)
-        self.counts = self.table("counts", "box_id bigint, n_before bigint, n_after bigint", ["box_id"])
+        self.catalogue = PoiCatalogue(spark, f"{output}/catalogue", by_home=True)
+        self.catalogue.load(pois.withColumn("home", home_cell()))
+        counted = "zone bigint, box_id bigint, n_before bigint, n_after bigint"
+        self.counts = self.table("counts", counted, ["zone", "box_id"])
         if not self.counts.has(0):
-            first = count_in_boxes(boxes, valid_points(pois, "poi_id"))
+            first = count_in_boxes(boxes, valid_points(pois, "poi_id")).join(self._boxes.read(), "box_id")
             self.counts.commit(0, first.selectExpr("*", "n_points AS n_before", "n_points AS n_after"))
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_homes(stream, "poi_id", known=self.catalogue.first_load_as_stream())
+
     def apply(self, batch: DataFrame, step: int) -> None:
-        self.catalogue.merge(batch, step)
+        changes, homes = split_homes(self.spark, batch, "poi_id")
+        latest = first_per_group(changes, ["poi_id"], [F.desc("changed_at"), F.desc("change_id")], 1)
+        self.catalogue.merge(materialize(latest.join(homes, "poi_id")), step)
         moves = materialize(self.catalogue.moves(step, step))
         nearby = self._boxes.lookup(zones_near(moves))
-        deltas = materialize(sum_in_boxes(nearby, moves, "delta").where("delta != 0"))
-        changed = self.counts.lookup(deltas.select("box_id"), before=step).join(deltas, "box_id")
-        self.counts.commit(step, changed.selectExpr("box_id", "n_before", "n_after + delta AS n_after"))
+        deltas = sum_in_boxes(nearby, moves, "delta").where("delta != 0")
+        changed = self.counts.around(zones_near(moves), before=step).join(deltas, "box_id")
+        self.counts.commit(step, changed.withColumn("n_after", F.expr("n_after + delta")))
 
     def result(self) -> DataFrame:
         """The first and the current count, with `lost_anonymity` where it has fallen below k."""
         lost = f"n_before >= {self._k:d} AND n_after < {self._k:d} AS lost_anonymity"
-        return self.counts.read().selectExpr("*", lost)
+        return self.counts.read().selectExpr("* EXCEPT (zone)", lost)

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from geocloak.functions.zones import LEVELS, safe_reach, zone, zone_for_reach, zones_near
+from geocloak.maintenance.neighbors import NeighborTable
 from geocloak.operators.anonymity import assign_surrogates, surrogate_lookup
-from geocloak.operators.knn import as_neighbors, knn_join, within_reach
 from geocloak.operators.places import Places
 from geocloak.operators.points import valid_points
-from geocloak.operators.reports import latest_positions
+from geocloak.operators.reports import latest_positions, tracked_reports
 from geocloak.sources.regions import RegionStore
 from geocloak.sources.scratch import materialize
 from geocloak.spatial.index import fits_broadcast
+from geocloak.streaming.homes import split_homes, with_homes
 from geocloak.streaming.job import StreamJob, unseen
 
 
@@ -68,45 +65,34 @@ class PrivateNeighbors(StreamJob):
 
     The draw belongs to the user, so reporting the same position again reveals no second surrogate.
     A batch searches anew only for the users who moved and those near them, and writes what changed.
-    It looks for their neighbours in their own zones first.
+    It reads only the rows stored under its users' homes and in the zones around their moves.
     True positions are not stored, but `surrogates` names the anchors, so only `neighbors` is for serving.
     """
 
+    output_mode = "update"
+
     def __init__(
         self, spark: SparkSession, output: str, pois: DataFrame | Places, k: int, nn: int, seed: int
     ):
         super().__init__(spark, output)
-        self._pois, self._k, self._nn, self._seed = _catalogue(self, pois), k, nn, seed
-        self._latest = self.table("latest", "id bigint, reported_at timestamp, report_id bigint", ["id"])
-        self.surrogates = self.table(
-            "surrogates", "id bigint, x double, y double, anchor_id bigint, surrogate_id bigint", ["id"]
-        )
-        self.neighbors = self.table(
-            "neighbors",
-            "user_id bigint, rank int, nearest_neighbor_id bigint, distance double",
-            key=["user_id", "rank"],
-        )
-        # Each user under their zone of every level, and under the one zone that suits the reach of their list.
-        located = "zone bigint, id bigint, x double, y double"
-        self._residents = self.table("residents", located, ["zone", "id"])
-        self._watchers = self.table("watchers", f"{located}, reach double", ["zone", "id"])
+        self._pois, self._k, self._seed = _catalogue(self, pois), k, seed
+        user, key = "home bigint, id bigint", ["home", "id"]
+        self._latest = self.table("latest", f"{user}, reported_at timestamp, report_id bigint", key)
+        drawn = "x double, y double, anchor_id bigint, surrogate_id bigint"
+        self.surrogates = self.table("surrogates", f"{user}, {drawn}", key)
+        self.neighbors = NeighborTable(spark, output, nn)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return with_homes(tracked_reports(stream).select("report_id", "user_id", "reported_at", "x", "y"), "user_id")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        reported = self._newer_positions(batch, step)
+        reported = self._newer_positions(*split_homes(self.spark, batch, "user_id"), step)
         drawn = assign_surrogates(reported, self._pois, self._k, self._seed)
-        earlier = self.surrogates.lookup(reported.select("id"), before=step)
-        moves = materialize(self.surrogates.differences(earlier, surrogate_lookup(drawn, "anchor_id", "surrogate_id")))
+        earlier = self.surrogates.lookup(reported.select("home", "id"), before=step)
+        now = surrogate_lookup(drawn, "home", "anchor_id", "surrogate_id")
+        moves = materialize(self.surrogates.differences(earlier, now))
         self.surrogates.commit_differences(step, moves)
-        left, taken = (moves.select("id", f"{side}.x", f"{side}.y").dropna() for side in ("old", "new"))
-        zones = F.explode(F.array(*map(zone, LEVELS)))
-        self._residents.replace(step, left.withColumn("zone", zones), taken.withColumn("zone", zones))
-
-        disturbed = materialize(self._disturbed(left.union(taken), step).join(moves, "id", "left_anti"))
-        before, after = disturbed.union(left), disturbed.union(taken)
-        old_lists = self.neighbors.lookup(before.selectExpr("id AS user_id"), before=step)
-        new_lists = self._search(after, LEVELS[-1:] if self._residents.is_small(step + 1) else LEVELS, step)
-        self.neighbors.replace(step, old_lists, new_lists)
-        self._watchers.replace(step, self._watching(before, old_lists), self._watching(after, new_lists))
+        self.neighbors.follow(moves, step)
 
     def result(self) -> DataFrame:
         """The neighbour table, with each user's `anchor_id` and `surrogate_id`."""
@@ -114,38 +100,16 @@ class PrivateNeighbors(StreamJob):
         both = self.neighbors.read().join(surrogates, "user_id")
         return both.select("user_id", "rank", "anchor_id", "surrogate_id", "nearest_neighbor_id", "distance")
 
-    def _newer_positions(self, batch: DataFrame, step: int) -> DataFrame:
-        """The point table of the users whose latest report so far is in this batch."""
+    def _newer_positions(self, reports: DataFrame, homes: DataFrame, step: int) -> DataFrame:
+        """The point table of the users whose latest report so far is in this batch, with their `home`."""
         moment = "struct(reported_at, report_id)"
-        known = self._latest.lookup(batch.selectExpr("user_id AS id"), before=step)
+        known = self._latest.lookup(homes.selectExpr("home", "user_id AS id"), before=step)
         newer = materialize(
-            latest_positions(batch)
+            latest_positions(reports)
+            .join(homes, "user_id")
             .withColumnRenamed("user_id", "id")
             .join(known.selectExpr("id", f"{moment} AS known"), "id", "left")
             .where(f"known IS NULL OR {moment} > known")
         )
         self._latest.commit(step, newer)
-        return newer.select("id", "x", "y")
-
-    def _disturbed(self, changed: DataFrame, step: int) -> DataFrame:
-        """The users whose list was short, or reached as far as one of the `changed` positions."""
-        near = materialize(self._watchers.lookup(zones_near(changed), before=step))
-        reached = near.join(within_reach(near.dropna(), changed), "id", "left_semi")
-        return reached.unionByName(near.where("reach IS NULL")).select("id", "x", "y")
-
-    def _search(self, asking: DataFrame, levels: Sequence[int], step: int) -> DataFrame:
-        """Searches among the users in the nearest zones, and then in wider ones where that is not enough."""
-        level, *wider = levels
-        near = self._residents.around(zones_near(asking, [level]), before=step + 1)
-        near = near.where(F.col("zone") == zone(level)).drop("zone")
-        lists = materialize(as_neighbors(knn_join(asking, near, self._nn)))
-        is_sure = (F.col("rank") == self._nn) & (F.col("distance") <= safe_reach(level))
-        sure = lists.where(is_sure).select("user_id")
-        unsure = asking.join(sure.toDF("id"), "id", "left_anti")
-        if not wider or unsure.isEmpty():
-            return lists
-        return lists.join(sure, "user_id", "left_semi").union(self._search(materialize(unsure), wider, step))
-
-    def _watching(self, users: DataFrame, lists: DataFrame) -> DataFrame:
-        reach = lists.where(F.col("rank") == self._nn).selectExpr("user_id AS id", "distance AS reach")
-        return users.join(reach, "id", "left").withColumn("zone", zone_for_reach(F.col("reach")))
+        return newer.select("id", "x", "y", "home")

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geocloak.functions.geometry import in_square
+from geocloak.functions.geometry import half_side, in_square
 from geocloak.functions.times import utc_hour_start
-from geocloak.maintenance.squares import SquareTable
+from geocloak.functions.zones import zone_for_reach, zones_near
+from geocloak.operators.anonymity import squares_for
 from geocloak.operators.areas import join_areas
 from geocloak.operators.reports import latest_positions, square_exits, tracked_reports
 from geocloak.operators.skew import HotKeys, salted_join
 from geocloak.sources.scratch import materialize
+from geocloak.streaming.homes import split_homes, with_homes
 from geocloak.streaming.job import StreamJob, unseen
 
+_USER = ["home", "user_id"]
+
 
 class LatestPositions(StreamJob):
     """Upserts each user's latest report. A late report never replaces a newer one."""
@@ -84,54 +88,61 @@ class SquareExits(StreamJob):
 
     Of each report, only its time and whether it was inside are stored. A late report takes its place
     in the user's sequence, which may add an exit or withdraw one. Only then is that user's history read;
-    reports in order need just the user's last visit.
+    reports in order need just the user's last visit. Both are stored under the user's home. Squares are looked up
+    around the reports, so a report that finds none of its user is outside.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, output: str, users: DataFrame, pois: DataFrame, k: int):
         super().__init__(spark, output)
-        self._squares = SquareTable(spark, f"{output}/squares", users, k)
-        self._squares.build(pois)
-        report = "report_id bigint, user_id bigint, reported_at timestamp"
+        square = "zone bigint, user_id bigint, cx double, cy double, d2 double, rounds int"
+        self._squares = self.table("squares", square, order=["zone"])
+        if not self._squares.has(0):
+            squares = squares_for(users.select("id", "x", "y"), pois, k).withColumnRenamed("id", "user_id")
+            self._squares.commit(0, squares.withColumn("zone", zone_for_reach(half_side(), "cx", "cy")))
+        report = "report_id bigint, user_id bigint, reported_at timestamp, home bigint"
         self._seen = self.table("seen", "report_id bigint")
-        self._visits = self.table("visits", f"{report}, inside boolean", order=["user_id"])
-        self._last_visits = self.table("last_visits", f"{report}, inside boolean", key=["user_id"])
-        self.exits = self.table("exits", f"{report}, previous_report_id bigint", ["user_id", "report_id"])
+        self._visits = self.table("visits", f"{report}, inside boolean", order=_USER)
+        self._last_visits = self.table("last_visits", f"{report}, inside boolean", key=_USER)
+        self.exits = self.table("exits", f"{report}, previous_report_id bigint", [*_USER, "report_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return tracked_reports(stream).select("report_id", "user_id", "reported_at", "x", "y")
+        return with_homes(tracked_reports(stream).select("report_id", "user_id", "reported_at", "x", "y"), "user_id")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        fresh = materialize(unseen(batch, ["report_id"], step, self._seen))
+        reports, homes = split_homes(self.spark, batch, "user_id")
+        fresh = materialize(unseen(reports, ["report_id"], step, self._seen))
         self._seen.commit(step, fresh)
-        squares = self._squares.of_users(fresh.selectExpr("user_id AS id"))
-        placed = salted_join(fresh, squares.withColumnRenamed("id", "user_id"), "user_id")
-        self._visits.commit(step, placed.withColumn("inside", in_square("x", "y")))
+        users = homes.join(self._squares.around(zones_near(fresh)), "user_id", "left")
+        inside = F.coalesce(in_square("x", "y"), F.lit(False))
+        self._visits.commit(step, salted_join(fresh, users, "user_id").withColumn("inside", inside))
         self._correct_exits(step)
 
     def result(self) -> DataFrame:
-        return self.exits.read()
+        return self.exits.read().drop("home")
 
     def _correct_exits(self, step: int) -> None:
         """Finds each user's exits anew from their earliest new report on. Nothing before it changes."""
         moment = "struct(reported_at, report_id)"
         arrived = self._visits.written_in(step)
-        last = materialize(self._last_visits.lookup(arrived.select("user_id"), before=step))
+        last = materialize(self._last_visits.lookup(arrived.select(_USER), before=step))
         self._last_visits.commit(step, _last_visits(arrived.unionByName(last)))
 
         starts = arrived.groupBy("user_id").agg(F.expr(f"min({moment}) AS start"))
         is_open = F.expr(f"{moment} >= start")
-        late = materialize(starts.join(last, "user_id").where(is_open).select("user_id", "start"))
-        history = self._visits.around(late.select("user_id"), before=step)
-        by_user = HotKeys(history, "user_id")
+        late = materialize(starts.join(last, "user_id").where(is_open).select(*_USER, "start"))
+        history = self._visits.around(late.select(_USER), before=step)
+        by_user = HotKeys(history, _USER)
         history = by_user.join(history, late)
         settled = _last_visits(history.where(~is_open)).unionByName(last.join(late, "user_id", "left_anti"))
         reopened = history.where(is_open).drop("start")
 
-        new = square_exits(materialize(arrived.unionByName(reopened).unionByName(settled)))
-        old = by_user.join(self.exits.around(late.select("user_id"), before=step), late).where(is_open)
+        new = square_exits(materialize(arrived.unionByName(reopened).unionByName(settled)), "home")
+        old = by_user.join(self.exits.around(late.select(_USER), before=step), late).where(is_open)
         self.exits.replace(step, old, new)
 
 
 def _last_visits(visits: DataFrame) -> DataFrame:
     last = F.expr("max(struct(reported_at, report_id, inside)) AS last")
-    return visits.groupBy("user_id").agg(last).select("user_id", "last.*")
+    return visits.groupBy(_USER).agg(last).select(*_USER, "last.*")

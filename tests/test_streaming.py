@@ -153,8 +153,10 @@ def test_a_user_who_loses_their_square_leaves_all_lists(spark, tmp_path, monkeyp
     only_address = (1.0, 1.0)
     pois = brute.to_frame(spark, {1: only_address, 2: only_address})
     job = PrivateNeighbors(spark, str(tmp_path), pois, k=2, nn=5, seed=1)
-    job.apply(reports_of(spark, {7: (0.0, 0.0), 8: (2.0, 2.0)}, day=1), step=1)
-    job.apply(reports_of(spark, {7: only_address}, day=2), step=2)
+    inbox = Inbox(spark, f"{tmp_path}/inbox", "location_reports")
+    for day, positions in enumerate([{7: (0.0, 0.0), 8: (2.0, 2.0)}, {7: only_address}], 1):
+        inbox.deliver(reports_of(spark, positions, day))
+        job.catch_up(inbox.stream())
     assert rows(job.neighbors.read()) == [(8, 1, 8, 0.0)]
 
 
