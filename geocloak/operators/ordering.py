@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from geocloak.operators.skew import salted_join
 from geocloak.sources.scratch import materialize
 
+# A window sorts each group in one task, which is fine up to this many rows.
+MAX_WINDOW_ROWS = 1 << 12
+
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -55,8 +58,12 @@ def with_position(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
 def with_position_in_group(df: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Adds each row's `position` from 0 within its group. Rows whose group is null are left out.
 
-    This is `row_number` for groups of any size: one group may spread over many tasks.
+    This is `row_number` for groups of any size. They are counted first, and a large one spreads over many tasks.
     """
+    df = df.dropna(subset=group)
+    if df.groupBy(group).count().where(F.col("count") > MAX_WINDOW_ROWS).isEmpty():
+        number = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+        return df.withColumn("position", number.cast("long") - 1)
     positioned, _ = with_position(df, [group, *order])
     firsts = positioned.groupBy(group).agg(F.min("position").alias("first_position"))
     return salted_join(positioned, firsts, group).select(*df.columns, F.expr("position - first_position AS position"))

@@ -14,7 +14,7 @@ from tests.compare import rows, run_sql
 LINE = {3 * i: (i, 0) for i in range(2000)}
 
 
-def test_order_operators_across_partitions(spark, many_partitions):
+def test_order_operators_across_partitions(spark, many_partitions, monkeypatch):
     table = spark.range(900).selectExpr("id", "int(id % 3 = 0) AS kind", "-id AS value")
     positioned, total = ordering.with_position(table, ["value"])
     assert total == 900 and rows(positioned.select("id", "position")) == [(i, 899 - i) for i in range(900)]
@@ -23,7 +23,9 @@ def test_order_operators_across_partitions(spark, many_partitions):
     linked = ordering.with_previous(table, "kind", ["value"])
     assert rows(linked.selectExpr("id", "previous.id AS earlier")) == rows(lagged)
     numbered = table.selectExpr("*", "row_number() OVER (PARTITION BY kind ORDER BY value) - 1 AS position")
-    assert rows(ordering.with_position_in_group(table, "kind", ["value"])) == rows(numbered)
+    for limit in (600, 599):
+        monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", limit)
+        assert rows(ordering.with_position_in_group(table, "kind", ["value"])) == rows(numbered)
 
 
 def test_sample_has_its_exact_size_and_true_coordinates(spark, tables):
