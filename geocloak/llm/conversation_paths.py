@@ -40,7 +40,7 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None, segmen
     """
     if segment_turns < 1:
         raise ValueError("segment_turns must be at least 1")
-    said = _said(turns, conversations)
+    said = saved(_said(turns, conversations))
     long_ones = saved(said.groupBy("conv_id").agg(F.count_if("is_turn").alias("n")).where(F.col("n") > segment_turns))
     short = join_narrow(said, long_ones, "conv_id", "anti").selectExpr("*", "0L AS segment")
     segments = _gathered(short, segment_turns).withColumn("trunk", F.lit(ROOT.prefixes[0]))
