@@ -37,7 +37,7 @@ def with_homes(stream: DataFrame, key: str, known: DataFrame | None = None) -> D
     if not stream.isStreaming:
         raise ValueError("homes last from batch to batch only in a stream")
     # The earliest batch wins, and within it the lowest cell, so a repeated batch gives the same homes.
-    seen = stream.select(key, (F.arrow_udf(_step, "long")(key) * _HOMES + home_cell()).alias("seen"))
+    seen = stream.select(key, (_step(key) * _HOMES + home_cell()).alias("seen"))
     if known is not None:
         seen = seen.union(known.select(key, "home"))
     homes = seen.groupBy(key).agg((F.min("seen") % _HOMES).alias("home"))
@@ -60,5 +60,11 @@ def _in_session(spark: SparkSession, saved: DataFrame) -> DataFrame:
         spark.catalog.dropGlobalTempView(name)
 
 
-def _step(keys: pa.Array) -> pa.Array:
-    return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")) + 1, len(keys))
+def _step(key: str) -> Column:
+    """The number of the running batch, from 1. The function is local, so executors need not have this package."""
+
+    @F.arrow_udf("long")
+    def step(keys: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")) + 1, len(keys))
+
+    return step(key)
