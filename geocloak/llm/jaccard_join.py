@@ -64,7 +64,9 @@ def jaccard_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     firsts = saved(linkable.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("first")))
     copies = salted_join(linkable.drop("n_shingles"), firsts, "digest").where("doc_id != first")
 
-    representatives = join_narrow(texts, firsts.selectExpr("first AS doc_id"), "doc_id", "semi")
+    # Most texts stand for themselves, so naming the others lets them stay where they are.
+    others = saved(summaries.select("doc_id").join(firsts.selectExpr("first AS doc_id"), "doc_id", "anti"))
+    representatives = join_narrow(texts.dropna(subset="doc_id"), others, "doc_id", "anti")
     n_shingles = firsts.agg(F.sum("n_shingles")).first()[0] or 0
     suspects = saved(_screen(representatives, n_shingles, similarity))
     sets = saved(_sets(join_narrow(texts, suspects, "doc_id", "semi"), similarity))

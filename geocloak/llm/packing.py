@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geocloak.llm.arrays import Ragged, offsets_of
-from geocloak.llm.tables import saved, whole_text
+from geocloak.llm.tables import join_narrow, saved, whole_text
 from geocloak.llm.texts import text_blocks, text_slices
 from geocloak.llm.vocabularies import BLOCK_BYTES, ID_TYPE, distinct_words, spell_out
 
@@ -42,7 +42,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int, e
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
     tokens = saved(_number_tokens(docs, tokenizer_path, end_id))
-    placed = tokens.join(F.broadcast(_partition_offsets(tokens)), "partition")
+    placed = join_narrow(tokens, _partition_offsets(tokens), "partition")
 
     first = F.col("partition_offset") + F.col("local_offset")
     end = first + F.col("doc_tokens")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocloak.functions.randomness import random_fraction
+from geocloak.llm import bloom
 from geocloak.sources.scratch import new_scratch_folder
 
 # A table of a few numbers per row is broadcast up to this many rows, which is about 100 MB.
@@ -49,10 +50,18 @@ def _written(df: DataFrame, folder: str) -> DataFrame:
 def join_narrow(wide: DataFrame, narrow: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Joins rows that are costly to move with a saved table of a few numbers per row.
 
-    `narrow` is counted, and broadcast if it is small enough. Otherwise both sides are shuffled.
+    `narrow` is counted, and broadcast if it is small enough. Otherwise a Bloom filter of its keys is, and only the
+    `wide` rows that pass it are shuffled; an anti join then reads `wide` twice. If even that filter would be too
+    large, both sides are shuffled whole.
     """
-    fits = narrow.count() <= MAX_BROADCAST_ROWS
-    return wide.join(F.broadcast(narrow) if fits else narrow, on, how)
+    n_rows = narrow.count()
+    if n_rows <= MAX_BROADCAST_ROWS:
+        return wide.join(F.broadcast(narrow), on, how)
+    if n_rows > bloom.MAX_KEYS or how not in ("inner", "semi", "anti"):
+        return wide.join(narrow, on, how)
+    possible, unmatched = bloom.split_by_filter(wide, narrow, [on] if isinstance(on, str) else on, n_rows)
+    joined = possible.join(narrow, on, how)
+    return joined.unionByName(unmatched) if how == "anti" else joined
 
 
 def bounded_sample(rows: DataFrame, n: int, purpose: str) -> DataFrame:
