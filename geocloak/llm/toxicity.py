@@ -6,12 +6,16 @@ on toxic text. Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk
 estimate from going below zero, which is how a model would otherwise overfit it.
 
 The model is linear in the counts of terms, which are words and word stems. Spark picks the terms that are
-much more common among the toxic examples, so that the numpy training sees a small sparse matrix.
+much more common among the toxic examples, so that the numpy training sees a small sparse matrix. How much more
+common, and the other `Settings`, is chosen by cross-validating the same risk on the training examples.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geocloak.llm.arrays import Ragged, run_starts, scramble, sigmoid
+from geocloak.llm.arrays import Ragged, scramble, sigmoid
 from geocloak.llm.descent import adam
 from geocloak.llm.tables import saved, saved_for_now, whole_text
 from geocloak.llm.texts import Words, map_texts, text_blocks
@@ -27,16 +31,30 @@ from geocloak.llm.texts import Words, map_texts, text_blocks
 # The lengths in bytes of the stems that stand for a word's inflections.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# A term is picked if it is over three times as common in toxic text, with a log-likelihood ratio of 4.
-_MIN_ENRICHMENT, _MIN_EVIDENCE = 3, 4
-# Counts are divided by the root of the number of words plus this, so that one word does not decide a line.
-_PSEUDO_WORDS = 50
-_STEPS, _LEARNING_RATE, _L1_PENALTY = 600, 0.2, 2e-5
+FOLDS = 3
+_STEPS, _LEARNING_RATE = 600, 0.2
 # A negative estimate of the clean loss earns nothing, and is pulled back to zero with this weight.
 _PULL_BACK = 0.1
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _BITMAP_SHIFT = 44
+_FLAGS = ("confirmed", "unlabelled")
+
+
+class Settings(NamedTuple):
+    """A term is picked if it is over `enrichment` times as common in toxic text, with this much `evidence` of that.
+
+    Evidence is a log-likelihood ratio. Counts are divided by the root of the number of words plus `pseudo_words`, so
+    that one word does not decide a line. `penalty` is the price of each unit of weight.
+    """
+
+    enrichment: float
+    evidence: float
+    pseudo_words: float
+    penalty: float
+
+
+CANDIDATE_SETTINGS = tuple(starmap(Settings, product((2, 8), (2, 8), (10, 100), (1e-5, 1e-4))))
 
 
 @dataclass(frozen=True)
@@ -46,6 +64,7 @@ class ToxicityModel:
     terms: np.ndarray
     weights: np.ndarray
     bias: float
+    settings: Settings
 
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, higher for toxic text. It depends on the whole text, however long, and on that alone.
@@ -55,7 +74,9 @@ class ToxicityModel:
         """
 
         def probabilities(texts: pa.Array) -> np.ndarray:
-            return _predict(*_features(texts, self.terms), self.weights, self.bias)
+            rows, numbers, n_words = _known_words(texts, self.terms)
+            columns = Ragged.of_lengths(numbers.min(axis=1), np.bincount(rows, minlength=len(texts)))
+            return _predict(columns, _scale(n_words, self.settings)[rows], self.weights, self.bias)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -65,56 +86,107 @@ class ToxicityModel:
         return toxicity.asNondeterministic()(whole_text(text))
 
 
-def fit_toxicity(examples: DataFrame, prior: float) -> ToxicityModel:
+@dataclass(frozen=True)
+class _Sample:
+    """The examples, cut down to their words that have one of the `terms` which some settings pick.
+
+    `evidence` is by left-out fold and enrichment. `rows`, `numbers` and `counts` have an entry for each such word.
+    """
+
+    terms: np.ndarray
+    evidence: dict[tuple[int, float], np.ndarray]
+    examples: dict[str, np.ndarray]
+    rows: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+    prior: float
+
+    def fit(self, settings: Settings, left_out: int = FOLDS) -> tuple[ToxicityModel, np.ndarray]:
+        """Picks terms and trains without one fold, by default on all. Also gives the scores of all examples."""
+        evidence = self.evidence[left_out, settings.enrichment]
+        best_first, n_terms = np.argsort(-evidence, kind="stable"), np.count_nonzero(evidence >= settings.evidence)
+        best = np.append(np.argsort(best_first), n_terms)[self.numbers].min(axis=1)
+        rows, counts = self.rows[best < n_terms], self.counts[best < n_terms]
+        values = counts * _scale(self.examples["n_words"], settings)[rows]
+
+        # The many examples without any term are alike, and share the matrix's first row.
+        with_terms, lengths = np.unique(rows, return_counts=True)
+        columns, seats = Ragged.of_lengths(best[best < n_terms], np.append(0, lengths)), np.zeros(len(self), int)
+        seats[with_terms] = 1 + np.arange(len(with_terms))
+        masses = (np.bincount(seats, mass, len(columns)) for mass in self._masses(self.examples["fold"] != left_out))
+        weights, bias = minimize_risk(columns, values, n_terms, *masses, settings.penalty)
+        model = ToxicityModel(self.terms[best_first[:n_terms]], weights, bias, settings)
+        return model, _predict(columns, values, weights, bias)[seats]
+
+    def risk(self, settings: Settings) -> float:
+        """The unbiased risk when each example is scored by a model that has not seen its fold."""
+        scores = np.choose(self.examples["fold"], [self.fit(settings, fold)[1] for fold in range(FOLDS)])
+        toxic_mass, corpus_mass = self._masses(np.True_)
+        return toxic_mass @ (1 - scores) + (corpus_mass - toxic_mass) @ scores
+
+    def __len__(self) -> int:
+        return len(self.examples["fold"])
+
+    def _masses(self, is_used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        confirmed, unlabelled = (self.examples[flag] & is_used for flag in _FLAGS)
+        return self.prior * confirmed / max(confirmed.sum(), 1), unlabelled / max(unlabelled.sum(), 1)
+
+
+def fit_toxicity(
+    examples: DataFrame, prior: float, candidates: Sequence[Settings] = CANDIDATE_SETTINGS
+) -> ToxicityModel:
     """Trains on `examples`: a `text`, whether it is `confirmed` as toxic, and whether it is `unlabelled`.
 
     The unlabelled rows are a fair draw from the corpus, toxic texts included, so a row may be both. `prior`
     is the share of toxic texts in the corpus. Null flags are false, and repeated rows count repeatedly.
     Without both kinds of example there is nothing to learn, and every text scores 0.
 
-    Every term with enough evidence is kept. Eight bytes for each such term of each example are collected, so pass
-    a sample of bounded size.
+    Of the `candidates`, the first with the least cross-validated risk is taken. Every term with enough evidence is
+    kept. 28 bytes for each distinct word of an example that has such a term are collected, so pass a bounded sample.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be a share from 0 to 1")
-    flags = [F.coalesce(flag, F.lit(False)).alias(flag) for flag in ("confirmed", "unlabelled")]
-    with saved_for_now(examples.select(whole_text("text").alias("text"), *flags)) as texts:
-        return _fit(texts, prior)
-
+    flags = [F.coalesce(flag, F.lit(False)).alias(flag) for flag in _FLAGS]
+    # Copies of a text share a fold, so that none vouches for another.
+    fold = F.pmod(F.xxhash64(whole_text("text")), F.lit(FOLDS)).alias("fold")
+    with saved_for_now(examples.select(whole_text("text").alias("text"), *flags, fold)) as texts:
+        if not (prior and all(texts.agg(*map(F.count_if, _FLAGS)).first())):
+            return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf, candidates[0])
+        sample = _collect(texts, *_pick_terms(texts, candidates), prior)
+    return sample.fit(min(candidates, key=sample.risk) if len(candidates) > 1 else candidates[0])[0]
 
-def _fit(examples: DataFrame, prior: float) -> ToxicityModel:
-    n_confirmed, n_unlabelled = examples.agg(F.count_if("confirmed"), F.count_if("unlabelled")).first()
-    if not (n_confirmed and n_unlabelled and prior):
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-    terms = _pick_terms(examples)
 
+def _collect(examples: DataFrame, terms: np.ndarray, evidence: dict, prior: float) -> _Sample:
     def vectorize(batches):
         for block in text_blocks(batches):
-            columns, values = _features(block["text"], terms)
-            narrow = {"columns": columns.values.astype(np.int32), "values": values.astype(np.float32)}
-            matrix = {name: columns.with_values(entries).to_lists() for name, entries in narrow.items()}
-            yield pa.record_batch(matrix | {name: block[name] for name in ("confirmed", "unlabelled", "order")})
-
-    schema = "columns array<int>, values array<float>, confirmed boolean, unlabelled boolean, order long"
-    rows = examples.withColumn("order", F.xxhash64(*examples.columns)).mapInArrow(vectorize, schema)
+            rows, numbers, n_words = _known_words(block["text"], terms)
+            distinct, counts = np.unique(np.column_stack([rows, numbers]), axis=0, return_counts=True)
+            entries = np.column_stack([counts, distinct[:, 1:]]).astype(np.int32)
+            lengths = np.bincount(distinct[:, 0], minlength=len(n_words)) * entries.shape[1]
+            own = {"words": Ragged.of_lengths(entries.ravel(), lengths).to_lists(), "n_words": n_words}
+            yield pa.record_batch(own | {name: block[name] for name in (*_FLAGS, "fold", "order")})
+
+    schema = "words array<int>, n_words long, confirmed boolean, unlabelled boolean, fold long, order long"
     # A fixed order makes the sums, and so the weights, the same for any partitioning.
-    columns, values, confirmed, unlabelled, _ = (c.combine_chunks() for c in rows.toArrow().sort_by("order"))
-    weights, bias = minimize_risk(
-        Ragged.from_lists(columns),
-        Ragged.from_lists(values).values,
-        len(terms),
-        prior * np.asarray(confirmed) / n_confirmed,
-        np.asarray(unlabelled) / n_unlabelled,
-    )
-    return ToxicityModel(terms, weights, bias)
+    rows = examples.withColumn("order", F.xxhash64(*examples.columns)).mapInArrow(vectorize, schema)
+    table, width = rows.toArrow().sort_by("order"), 2 + len(STEM_BYTES)
+    words = Ragged.from_lists(table["words"].combine_chunks())
+    entries = words.values.reshape(-1, width)
+    described = {name: table[name].to_numpy() for name in ("n_words", *_FLAGS, "fold")}
+    return _Sample(terms, evidence, described, words.owners[::width], entries[:, 1:], entries[:, 0], prior)
 
 
 def minimize_risk(
-    columns: Ragged, values: np.ndarray, n_terms: int, toxic_mass: np.ndarray, corpus_mass: np.ndarray
+    columns: Ragged,
+    values: np.ndarray,
+    n_terms: int,
+    toxic_mass: np.ndarray,
+    corpus_mass: np.ndarray,
+    penalty: float = 0.0,
 ) -> tuple[np.ndarray, float]:
     """Minimizes the non-negative risk under the sigmoid loss. Returns weights, none negative, and a bias.
 
-    The risk is `toxic_mass @ (1 - scores) + max(0, (corpus_mass - toxic_mass) @ scores)`.
+    The risk is `toxic_mass @ (1 - scores) + max(0, (corpus_mass - toxic_mass) @ scores) + penalty * weights.sum()`.
     """
     rows, clean_mass = columns.owners, corpus_mass - toxic_mass
 
@@ -123,7 +195,7 @@ def minimize_risk(
         clean_weight = 1 if clean_mass @ scores >= 0 else -_PULL_BACK
         slopes = (clean_weight * clean_mass - toxic_mass) * scores * (1 - scores)
         by_term = np.bincount(columns.values, slopes[rows] * values, n_terms)
-        return np.append(by_term + _L1_PENALTY, slopes.sum())
+        return np.append(by_term + penalty, slopes.sum())
 
     lowest = np.append(np.zeros(n_terms), -np.inf)
     parameters = adam(gradient, np.zeros(n_terms + 1), _STEPS, _LEARNING_RATE, lowest)
@@ -134,8 +206,32 @@ def _predict(columns: Ragged, values: np.ndarray, weights: np.ndarray, bias: flo
     return sigmoid(np.bincount(columns.owners, weights[columns.values] * values, len(columns)) + bias)
 
 
-def _pick_terms(examples: DataFrame) -> np.ndarray:
-    """The terms that are enriched in toxic texts, best first. A word counts once for each text."""
+def _pick_terms(examples: DataFrame, candidates: Sequence[Settings]) -> tuple[np.ndarray, dict]:
+    """The terms that some candidate may pick, and their evidence by left-out fold and enrichment."""
+    counts = saved(_term_counts(examples))
+    totals = counts.agg(*(F.sum(name).alias(name) for name in counts.columns[1:])).first()
+
+    def evidence(left_out: int, enrichment: float) -> Column:
+        names = f"toxic_{left_out}", f"other_{left_out}"
+        (toxic, other), (all_toxic, all_other) = map(F.col, names), (totals[name] or 1 for name in names)
+        share = enrichment * all_toxic / (enrichment * all_toxic + all_other)
+
+        def log_ratio(count: Column, expected_share: float) -> Column:
+            return F.coalesce(count * F.log(F.try_divide(count, toxic + other) / expected_share), F.lit(0))
+
+        is_enriched = toxic * (1 - share) > other * share
+        return F.when(is_enriched, log_ratio(toxic, share) + log_ratio(other, 1 - share)).otherwise(0)
+
+    trials = list(product(range(FOLDS + 1), {settings.enrichment for settings in candidates}))
+    weighed = counts.select("term", F.array(*starmap(evidence, trials)).alias("evidence"))
+    least = min(settings.evidence for settings in candidates)
+    terms, weights = weighed.where(F.array_max("evidence") >= least).toArrow().sort_by("term").columns
+    by_trial = weights.combine_chunks().flatten().to_numpy().reshape(-1, len(trials)).T
+    return terms.to_numpy().view(np.uint64), dict(zip(trials, by_trial))
+
+
+def _term_counts(examples: DataFrame) -> DataFrame:
+    """Each term's `toxic_<f>` and `other_<f>` outside fold f, up to FOLDS. A word counts once for each text."""
 
     def count(batches):
         for block in text_blocks(batches):
@@ -143,24 +239,17 @@ def _pick_terms(examples: DataFrame) -> np.ndarray:
             hashes = words.hashes()
             _, firsts = np.unique(hashes.values + hashes.owners.view(np.uint64), return_index=True)
             table = _terms(words)[firsts]
-            toxic = np.repeat(np.asarray(block["confirmed"])[hashes.owners[firsts]], np.count_nonzero(table, 1))
+            kinds = 2 * np.asarray(block["fold"]) + ~np.asarray(block["confirmed"])
+            kinds = np.repeat(kinds[hashes.owners[firsts]], np.count_nonzero(table, 1))
             terms, which = np.unique(table[table != 0], return_inverse=True)
-            counts = [np.bincount(which[side], minlength=len(terms)) for side in (toxic, ~toxic)]
-            yield pa.record_batch([terms.view(np.int64), *counts], ["term", "toxic", "other"])
-
-    sums = [F.sum("toxic").alias("toxic"), F.sum("other").alias("other")]
-    counts = saved(examples.mapInArrow(count, "term long, toxic long, other long").groupBy("term").agg(*sums))
-    all_toxic, all_other = (total or 1 for total in counts.agg(*sums).first())
-    share = _MIN_ENRICHMENT * all_toxic / (_MIN_ENRICHMENT * all_toxic + all_other)
+            counts = np.bincount(kinds * len(terms) + which, minlength=len(names) * len(terms))
+            by_fold = counts.reshape(FOLDS + 1, 2, len(terms))
+            outside = (by_fold.sum(axis=0) - by_fold).reshape(len(names), len(terms))
+            yield pa.record_batch([terms.view(np.int64), *outside], ["term", *names])
 
-    def log_ratio(column, expected_share):
-        ratio = F.col(column) / (F.col("toxic") + F.col("other")) / expected_share
-        return F.coalesce(F.col(column) * F.log(ratio), F.lit(0))
-
-    evidence = log_ratio("toxic", share) + log_ratio("other", 1 - share)
-    enriched = F.col("toxic") * (1 - share) > F.col("other") * share
-    best = counts.where(enriched & (evidence >= _MIN_EVIDENCE)).select("term", evidence.alias("evidence")).toArrow()
-    return best.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_numpy().view(np.uint64)
+    names = [f"{side}_{fold}" for fold in range(FOLDS + 1) for side in ("toxic", "other")]
+    by_block = examples.mapInArrow(count, ", ".join(f"{name} long" for name in ("term", *names)))
+    return by_block.groupBy("term").agg(*(F.sum(name).alias(name) for name in names))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -176,10 +265,11 @@ def _terms(words: Words) -> np.ndarray:
     return np.column_stack([words.hashes().values, *stems])
 
 
-def _features(texts: pa.Array, known: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """A sparse matrix: the numbers of each text's terms, and their scaled counts.
+def _known_words(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word with a `known` term, its text and its terms' numbers, which are `len(known)` for other terms.
 
-    A word counts for the best of its terms only, so that a long word does not outweigh a short one.
+    Such a word counts for the best of its terms only, so that a long word does not outweigh a short one.
+    Also gives each text's number of words.
     """
     words = _words(texts)
     table = _terms(words)
@@ -189,10 +279,11 @@ def _features(texts: pa.Array, known: np.ndarray) -> tuple[Ragged, np.ndarray]:
     hits = np.flatnonzero(bitmap[table >> _BITMAP_SHIFT])
     hits = hits[np.isin(table.flat[hits], known)]
     by_hash = np.argsort(known)
-    columns = by_hash[np.searchsorted(known, table.flat[hits], sorter=by_hash)]
-    firsts = run_starts(hits // table.shape[1])
-    rows = np.searchsorted(words.starts.offsets, hits[firsts] // table.shape[1], "right") - 1
-    cells, counts = np.unique(rows * len(known) + np.minimum.reduceat(columns, firsts), return_counts=True)
-    rows, columns = np.divmod(cells, len(known))
-    scale = np.sqrt(_PSEUDO_WORDS / (words.starts.lengths + _PSEUDO_WORDS))
-    return Ragged.of_lengths(columns, np.bincount(rows, minlength=len(texts))), counts * scale[rows]
+    found, which = np.unique(hits // table.shape[1], return_inverse=True)
+    numbers = np.full((len(found), table.shape[1]), len(known))
+    numbers[which, hits % table.shape[1]] = by_hash[np.searchsorted(known, table.flat[hits], sorter=by_hash)]
+    return np.searchsorted(words.starts.offsets, found, "right") - 1, numbers, words.starts.lengths
+
+
+def _scale(n_words: np.ndarray, settings: Settings) -> np.ndarray:
+    return np.sqrt(settings.pseudo_words / (n_words + settings.pseudo_words))

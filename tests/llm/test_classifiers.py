@@ -17,7 +17,7 @@ from geocloak.llm import jobs, toxicity
 from geocloak.llm.arrays import Ragged, sigmoid
 from geocloak.llm.labels import is_held_out, quality_model, toxicity_model
 from geocloak.llm.quality import USUAL_SHARES, fit_quality, model_from_moments
-from geocloak.llm.toxicity import fit_toxicity, minimize_risk
+from geocloak.llm.toxicity import Settings, fit_toxicity, minimize_risk
 from geocloak.llm.texts import Words
 from tests.llm.made_up import ODD_TEXTS, documents, odd_documents, prose, table
 
@@ -80,8 +80,25 @@ def test_ten_thousand_telling_terms_are_all_kept(spark):
     insults = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=3), 10_000)]
     rows = [(" ".join(insults[n % 100 :: 100]), True, False) for n in range(2000)]
     rows += [(" ".join(map(str, range(1000))), False, True)] * 1000
-    model = fit_toxicity(table(spark, rows, text=pa.string(), confirmed=pa.bool_(), unlabelled=pa.bool_()), prior=0.1)
-    assert len(model.terms) == 10_000
+    assert len(fit_toxicity(toxicity_examples(spark, rows), 0.1, [Settings(3, 4, 50, 2e-5)]).terms) == 10_000
+
+
+def toxicity_examples(spark, rows):
+    return table(spark, rows, text=pa.string(), confirmed=pa.bool_(), unlabelled=pa.bool_())
+
+
+def test_cross_validation_rejects_settings_that_memorize_or_learn_nothing(spark):
+    """Each text has a word of its own, which alone explains the confirmed texts that have no insult."""
+    rows = [
+        (f"{text} {f'q{doc_id}q ' * 9}", doc_id % 2 == 0 and (toxic == 1 or doc_id % 40 == 0), doc_id % 2 == 1)
+        for doc_id, text, _, toxic in map(example, range(900))
+    ]
+    examples = toxicity_examples(spark, [row for row in rows if any(row[1:])])
+    sound = Settings(2, 8, 100, 1e-5)
+    others = [sound._replace(evidence=1e-3), sound._replace(evidence=1e9), sound._replace(penalty=1.0)]
+    chosen, alone = (fit_toxicity(examples, 0.19, candidates) for candidates in ([*others, sound], [sound]))
+    assert chosen.settings == sound
+    assert chosen.terms.tolist() == alone.terms.tolist() and chosen.weights == pytest.approx(alone.weights, abs=1e-3)
 
 
 def test_toxicity_scores_equal_a_plain_count_of_terms(corpus):
@@ -97,7 +114,8 @@ def test_toxicity_scores_equal_a_plain_count_of_terms(corpus):
 
     for text, score in docs.select("text", model.score("text")).collect():
         words = regex.findall(r"[\pL\pM\pN]+", (text or "").lower())
-        assert score == pytest.approx(sigmoid(model.bias + sum(map(weight, words)) * (50 / (len(words) + 50)) ** 0.5))
+        scale = (model.settings.pseudo_words / (len(words) + model.settings.pseudo_words)) ** 0.5
+        assert score == pytest.approx(sigmoid(model.bias + sum(map(weight, words)) * scale))
 
 
 def plain_statistics(text: str) -> list[float]:
