@@ -85,7 +85,7 @@ def union_squares(*batches: DataFrame) -> DataFrame:
 def count_in_squares(squares: DataFrame, points: DataFrame | Places) -> DataFrame:
     """Adds `n_points`, the number of points strictly inside each square, which may be 0."""
     squares = materialize(squares)
-    parts = Places.of(points).index.totals(_as_they_are(squares), Squares, squares.columns)
+    parts = Places.of(points).index.totals(at_present_size(squares), Squares, squares.columns)
     parts = with_empty_parts(parts, squares)
     return parts.groupBy(*squares.columns).agg(F.sum("weight").alias("n_points"))
 
@@ -155,7 +155,7 @@ def candidate_places(
     The columns of `squares` that do not describe the square itself come first.
     """
     keep = [name for name in squares.columns if name not in SQUARE]
-    return Places.of(pois).index.pairs(_as_they_are(squares), Squares, keep, columns).drop("grade")
+    return Places.of(pois).index.pairs(at_present_size(squares), Squares, keep, columns).drop("grade")
 
 
 def anonymity_sets(squares: DataFrame, pois: DataFrame | Places) -> DataFrame:
@@ -190,7 +190,7 @@ def surrogate_lookup(surrogates: DataFrame, *columns: str) -> DataFrame:
     return surrogates.selectExpr("id", "surrogate_x AS x", "surrogate_y AS y", *columns)
 
 
-def _as_they_are(squares: DataFrame) -> DataFrame:
+def at_present_size(squares: DataFrame) -> DataFrame:
     """Probes for the squares at their present size."""
     return squares.withColumn("limit", F.lit(0.0))
 

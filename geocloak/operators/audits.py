@@ -1,7 +1,7 @@
 """Measuring how much privacy the anonymity squares give, over all possible draws.
 
-The audits that must look at every candidate do so once per pair of a user location and a POI
-location, so crowds on either side do not multiply the work.
+Users and POIs are grouped by location, so crowds on either side do not multiply the work. Only the displacement
+looks at every pair of locations; the other audits work on the outlines of the squares.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocloak.functions.geometry import great_circle_km, half_side, in_square
-from geocloak.operators.anonymity import PLACE, SQUARE, candidate_places, count_in_squares, squares_for
+from geocloak.operators.anonymity import SQUARE, at_present_size, candidate_places, count_in_squares, squares_for
 from geocloak.operators.areas import join_areas
 from geocloak.operators.ordering import lower_median
 from geocloak.operators.places import Places, group_by_place
 from geocloak.operators.skew import salted_join
 from geocloak.sources.scratch import materialize
+from geocloak.spatial.index import PointIndex
+from geocloak.spatial.shapes import Squares
+from geocloak.spatial.tallies import Coverage, Tallies
 
 # A quantile's rank is off by at most the number of users divided by this.
 QUANTILE_ACCURACY = 10_000
@@ -67,9 +70,9 @@ def users_per_square(squares: DataFrame, users: DataFrame) -> DataFrame:
 
 def expected_displacement(users: DataFrame, pois: DataFrame | Places, k: int) -> DataFrame:
     """For each `user_id`, the least, mean and greatest great-circle distance to a candidate."""
-    km = great_circle_km("x", "y", "point_x", "point_y")
+    pois, km = Places.of(pois), great_circle_km("x", "y", "point_x", "point_y")
     by_place = (
-        _candidates_by_place(users, Places.of(pois), k)
+        candidate_places(_squares_by_place(users, pois, k).select("id", "x", "y", *SQUARE), pois)
         .withColumn("km", km)
         .groupBy("id", "x", "y")
         .agg(
@@ -86,23 +89,17 @@ def category_diversity(users: DataFrame, pois: DataFrame, k: int) -> DataFrame:
     """For each `user_id`, the candidates' `n_categories`, their `top_category` and its `top_share`.
 
     `pois` has a `category`. A null is no category, but its POI counts towards the share's total.
-    Each place carries its category counts through the search, so the pairs are summed before any shuffle.
+    A square adds up the category counts of the tree nodes inside it, and a place may have any number of categories.
     """
-    places = (
-        pois.groupBy("x", "y", "category")
-        .agg(F.min("id").alias("id"), F.count("*").alias("count"))
-        .groupBy("x", "y")
-        .agg(
-            F.min("id").alias("id"),
-            F.sum("count").alias("weight"),
-            F.collect_list(F.struct("category", "count")).alias("kinds"),
-        )
-    )
+    kinds = pois.groupBy("x", "y", "category").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
+    kinds = PointIndex(kinds)
+    places = kinds.points.groupBy("x", "y").agg(F.min("id").alias("id"), F.sum("weight").alias("weight"))
+    squares = at_present_size(_squares_by_place(users, Places(pois, places), k))
     by_place = (
-        _candidates_by_place(users, Places(pois, places), k, ["kinds"])
-        .select("id", "x", "y", F.inline("point_kinds"))
-        .groupBy("id", "x", "y", "category")
-        .agg(F.sum("count").alias("n"))
+        kinds.search(squares, Squares, ["id", "x", "y"], Tallies("category"))
+        .merged()
+        .groupBy("id", "x", "y", F.col("point_category").alias("category"))
+        .agg(F.sum("weight").alias("n"))
         .groupBy("id", "x", "y")
         .agg(
             F.count("category").alias("n_categories"),
@@ -118,14 +115,19 @@ def reidentification_risk(users: DataFrame, pois: DataFrame | Places, k: int) ->
 
     `n_users` could send it and `expected_senders` sums their chances. `likeliest_user_id` has the
     highest chance, and `confidence` is that chance's share of the sum.
+
+    A square books its users on the tree nodes inside it, and the nodes hand their totals down to the POIs.
     """
     pois = Places.of(pois)
+    squares = _squares_by_place(users, pois, k).withColumn("senders", F.expr("n_users / n_candidates"))
+    coverage = Coverage(("id", "weight"), sums=("n_users", "senders"), order=("n_candidates", "id"))
     by_place = (
-        _candidates_by_place(users, pois, k)
+        pois.index.search(at_present_size(squares), Squares, coverage.order, coverage)
+        .merged()
         .groupBy("point_id", "point_weight")
         .agg(
-            F.expr("sum(n_users) AS n_users"),
-            F.expr("sum(n_users / n_candidates) AS expected_senders"),
+            F.expr("bigint(sum(n_users)) AS n_users"),
+            F.expr("sum(senders) AS expected_senders"),
             F.expr("min(struct(n_candidates, id)) AS likeliest"),
         )
     )
@@ -180,11 +182,10 @@ def area_privacy_report(squares: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def _candidates_by_place(users: DataFrame, pois: Places, k: int, columns: Sequence[str] = PLACE) -> DataFrame:
-    """Pairs each user location, with its `n_users` and their lowest `id`, with its candidate places."""
+def _squares_by_place(users: DataFrame, pois: Places, k: int) -> DataFrame:
+    """The square of each user location, with its `n_users` and their lowest `id`."""
     crowds = group_by_place(users).withColumnRenamed("weight", "n_users")
-    squares = squares_for(crowds, pois, k)
-    return candidate_places(squares.select(*crowds.columns, "n_candidates", *SQUARE), pois, columns)
+    return squares_for(crowds, pois, k).select(*crowds.columns, "n_candidates", *SQUARE)
 
 
 def _for_each_user(users: DataFrame, by_place: DataFrame) -> DataFrame:

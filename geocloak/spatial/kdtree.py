@@ -32,6 +32,12 @@ class Hits(NamedTuple):
     def take(self, rows) -> Hits:
         return Hits(self.probe[rows], self.node[rows], self.grade[rows])
 
+    def in_parts(self, node_sizes: np.ndarray) -> Iterator[Hits]:
+        """The hits of as many whole probes at a time as fit into memory once their nodes are spelled out."""
+        firsts = np.flatnonzero(np.diff(self.probe, prepend=-1))
+        part = np.cumsum(node_sizes[self.node])[firsts] // PAIRS_AT_ONCE
+        return map(self.take, np.split(np.arange(len(self.probe)), firsts[1:][np.diff(part) > 0]))
+
     def sorted(self) -> Hits:
         # Several times faster than `lexsort`, since numpy sorts narrow integers by radix.
         by_grade = np.argsort(self.grade)
@@ -65,6 +71,18 @@ class KdTree:
         counts = np.where(is_leaf, self.size[node], 2)
         return counts, runs(np.where(is_leaf, self.first_point + self.start[node], 2 * node + 1), counts)
 
+    def parents(self, node: np.ndarray) -> np.ndarray:
+        """The parent of each node. That of a single point is its leaf."""
+        leaf = np.searchsorted(self._edges[self.depth], node - self.first_point, "right") - 1
+        return np.where(node < self.first_point, (node - 1) // 2, self.first_point // 2 + leaf)
+
+    def handed_down(self, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
+        """Combines, for every point in the tree's `order`, the values of all nodes that hold it."""
+        above = values[:1]
+        for level in range(1, self.depth + 1):
+            above = combine(np.repeat(above, 2), values[(1 << level) - 1 : (2 << level) - 1])
+        return combine(np.repeat(above, np.diff(self._edges[self.depth])), values[self.first_point :])
+
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Adds up, for every node, values that are given in the tree's `order`."""
         return np.concatenate([np.add.reduceat(values, edge[:-1]) for edge in self._edges])

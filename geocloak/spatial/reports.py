@@ -42,7 +42,7 @@ class Tile:
         self.tree = KdTree(np.stack([given[axis] for axis in axes]), given["id"], given["weight"])
         [self.rows] = points.take(self.tree.order).combine_chunks().to_batches()
         self.columns = to_columns(self.rows)
-        self._sums = {"weight": self.tree.weight}
+        self._sums, self._derived = {"weight": self.tree.weight}, {}
 
     def sums(self, name: str) -> np.ndarray:
         """The sum of a column under every node of the tree."""
@@ -50,16 +50,19 @@ class Tile:
             self._sums[name] = self.tree.sums(self.columns[name])
         return self._sums[name]
 
+    def derived(self, summarize: Callable[[Tile, str], tuple], name: str) -> tuple:
+        """A summary of a column, made once for all batches of probes."""
+        if (summarize, name) not in self._derived:
+            self._derived[summarize, name] = summarize(self, name)
+        return self._derived[summarize, name]
+
     def hits(self, shape: Shape) -> Iterator[Hits]:
         return self.tree.search(shape, np.arange(len(shape.limit)))
 
     def points(self, shape: Shape) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The probe, row and grade of every point found, for as many whole probes at a time as fit into memory."""
         for hits in self.hits(shape):
-            firsts = np.flatnonzero(np.diff(hits.probe, prepend=-1))
-            part = np.cumsum(self.tree.size[hits.node])[firsts] // PAIRS_AT_ONCE
-            for rows in np.split(np.arange(len(hits.probe)), firsts[1:][np.diff(part) > 0]):
-                yield self.tree.single_points(hits.take(rows))
+            yield from map(self.tree.single_points, hits.in_parts(self.tree.size))
 
     def describe(self, rows: np.ndarray, columns: Sequence[str]) -> dict:
         return {f"point_{name}": self.rows[name].take(rows) for name in columns}
