@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from geocloak.llm.tables import join_narrow, saved, whole_text
+from geocloak.llm.texts import Words, map_texts
 from geocloak.llm.z_fast_trie import Path
 from geocloak.operators.ordering import with_position_in_group
 
@@ -57,7 +58,7 @@ def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _said(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     conv_id, role, text = F.col("conv_id").cast("long"), whole_text("role"), whole_text("text")
-    digest, words = _digest(F.concat_ws(":", F.length(role), role, text)), F.regexp_count(text, F.lit(r"\S+"))
+    digest, words = _digest(F.concat_ws(":", F.length(role), role, text)), F.arrow_udf(_word_counts, "int")(text)
     turn = F.struct("turn", digest.alias("digest"), words.alias("words"))
     said = turns.select(conv_id, turn.alias("said"), F.lit(True).alias("is_turn"))
     if conversations is not None:
@@ -85,6 +86,11 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * _HASH_BYTES))
 
 
+def _word_counts(texts: pa.Array) -> pa.Array:
+    """Spark's `regexp_count` would build a string for every word."""
+    return pa.array(map_texts(lambda some: Words.split(some).starts.lengths, texts), pa.int32())
+
+
 def _extend(prefix: bytes, digest: bytes) -> bytes:
     return blake2b(prefix + digest, digest_size=_HASH_BYTES).digest()
 
