@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geocloak.llm.arrays import Ragged, scramble, sigmoid
@@ -122,7 +122,7 @@ class _Sample:
         """The unbiased risk when each example is scored by a model that has not seen its fold."""
         scores = np.choose(self.examples["fold"], [self.fit(settings, fold)[1] for fold in range(FOLDS)])
         toxic_mass, corpus_mass = self._masses(np.True_)
-        return toxic_mass @ (1 - scores) + (corpus_mass - toxic_mass) @ scores
+        return np.sum(toxic_mass * (1 - scores) + (corpus_mass - toxic_mass) * scores)
 
     def __len__(self) -> int:
         return len(self.examples["fold"])
@@ -153,7 +153,20 @@ def fit_toxicity(
         if not (prior and all(texts.agg(*map(F.count_if, _FLAGS)).first())):
             return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf, candidates[0])
         sample = _collect(texts, *_pick_terms(texts, candidates), prior)
-    return sample.fit(min(candidates, key=sample.risk) if len(candidates) > 1 else candidates[0])[0]
+    return sample.fit(_least_risky(examples.sparkSession, sample, candidates))[0]
+
+
+def _least_risky(spark: SparkSession, sample: _Sample, candidates: Sequence[Settings]) -> Settings:
+    """Each candidate is tried by a task of its own."""
+    if len(candidates) == 1:
+        return candidates[0]
+
+    @F.arrow_udf("double")
+    def risk(numbers: pa.Array) -> pa.Array:
+        return pa.array([sample.risk(candidates[number]) for number in numbers.to_pylist()])
+
+    _, best = min(spark.range(len(candidates), numPartitions=len(candidates)).select(risk("id"), "id").collect())
+    return candidates[best]
 
 
 def _collect(examples: DataFrame, terms: np.ndarray, evidence: dict, prior: float) -> _Sample:
@@ -191,8 +204,9 @@ def minimize_risk(
     rows, clean_mass = columns.owners, corpus_mass - toxic_mass
 
     def gradient(parameters):
-        scores = _predict(columns, values, parameters[:-1], parameters[-1])
-        clean_weight = 1 if clean_mass @ scores >= 0 else -_PULL_BACK
+        scores = sigmoid(np.bincount(rows, parameters[columns.values] * values, len(columns)) + parameters[-1])
+        # A dot product would keep a BLAS thread spinning on every core between the steps.
+        clean_weight = 1 if np.sum(clean_mass * scores) >= 0 else -_PULL_BACK
         slopes = (clean_weight * clean_mass - toxic_mass) * scores * (1 - scores)
         by_term = np.bincount(columns.values, slopes[rows] * values, n_terms)
         return np.append(by_term + penalty, slopes.sum())
