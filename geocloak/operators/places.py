@@ -92,8 +92,11 @@ class Places:
     def _shared_points(self, asking: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that ask for places, and the `member_id`s of at least the shared ones, by `point_id`."""
         shared = self.index.points.where("weight > 1").withColumnRenamed("id", "point_id")
+        members = self.points.withColumnRenamed("id", "member_id")
+        if self._members_are_few:
+            return asking, members.join(F.broadcast(shared.select("point_id", "x", "y", "weight")), ["x", "y"])
         join = salted_join if self.index.max_weight > BUCKET_POINTS else DataFrame.join
-        return asking, join(self.points.withColumnRenamed("id", "member_id"), shared, ["x", "y"])
+        return asking, join(members, shared, ["x", "y"])
 
     def _identify(self, rows: DataFrame, members: DataFrame, part: str, fan_out: int = 1) -> DataFrame:
         """A lone point's rows carry its id already, and are never shuffled.
