@@ -28,16 +28,18 @@ SAMPLE_PER_TILE = 1024
 MAX_SAMPLE = 1 << 21
 MAX_BOXES = 1 << 16
 
-# A tile is what one task holds in memory. It outgrows the usual size only when the boxes run out.
+# A tile is what one task holds in memory, at some hundred bytes a point. It outgrows the usual size only when the
+# boxes run out.
 MIN_TILE_POINTS = 1 << 12
-USUAL_TILE_POINTS = 1 << 18
+USUAL_TILE_POINTS = 1 << 16
 MAX_TILE_POINTS = 1 << 22
-# A table of numbers that is no larger than a usual tile is not cut up, but sent whole to the probes.
+# A table of numbers of up to this many rows is not cut up, but sent whole to the probes.
 MAX_BROADCAST_ROWS = 1 << 18
 
 # Work is counted in plain lookups. Unless a number of tasks is asked for, each gets between these amounts.
+# All packs of a task may reach Python in a single batch, so the upper one bounds its memory too.
 MIN_TASK_WORK = 1 << 15
-MAX_TASK_WORK = 1 << 22
+MAX_TASK_WORK = 1 << 19
 WORK_PER_POINT = 0.25
 # The work for each tile is estimated from a sample that has this many probes of the smallest task.
 SAMPLE_PER_TASK = 512

@@ -15,13 +15,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 PACK_ROWS = 256
 # Costly probes travel in smaller packs, so that a few of them can still be spread over tasks.
 PACK_WORK = 1 << 13
-# A task gathers this many rows before it packs them, so that packs fill up even with many tiles.
-BLOCK_ROWS = 1 << 20
+# A task gathers enough rows to fill a pack for every tile, within these bounds. Packing copies them several times.
+MIN_BLOCK_ROWS = 1 << 16
+MAX_BLOCK_ROWS = 1 << 18
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def in_blocks(batches: Batches, rows: int = BLOCK_ROWS) -> Iterator[pa.Table]:
+def block_rows(n_tiles: int) -> int:
+    """How many rows to gather before packing them."""
+    return min(max(PACK_ROWS * n_tiles, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+
+
+def in_slices(batches: Batches, rows: int) -> Batches:
+    """Cuts batches down to at most the given number of rows, and leaves out the empty ones."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+
+
+def in_blocks(batches: Batches, rows: int) -> Iterator[pa.Table]:
     """Joins batches until they have the given number of rows."""
     block, size = [], 0
     for batch in batches:

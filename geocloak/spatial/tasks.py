@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from geocloak.spatial.packs import Batches, in_blocks, pack, unpack
+from geocloak.spatial.packs import Batches, block_rows, in_blocks, in_slices, pack, unpack
 from geocloak.spatial.quadtree import scramble
 from geocloak.spatial.reports import Report, Tile, Visit, all_settled, none_settled, to_columns
 from geocloak.spatial.shapes import Columns, Shape
@@ -21,6 +21,8 @@ MakeShape = Callable[[Columns], Shape]
 
 # A smaller tile is sent whole, since finding its rim would take longer.
 MIN_RIM_POINTS = 1 << 11
+# Spark counts a pack as one row, so one of its batches may hold millions of probes. A visit takes this many.
+PROBES_PER_VISIT = 1 << 16
 
 
 class Share(NamedTuple):
@@ -47,8 +49,12 @@ class Placement:
         tile = self.tiling.locate(np.stack([columns[axis] for axis in self.axes]), lots)
         return points.append_column("tile", pa.array(tile))
 
+    def in_blocks(self, batches: Batches) -> Iterator[pa.Table]:
+        """The rows that are packed together."""
+        return in_blocks(batches, block_rows(self.tiling.n_tiles))
+
     def pack_points(self, batches: Batches, spare_as_probes: bool = False) -> Batches:
-        for block in in_blocks(map(self.locate, batches)):
+        for block in self.in_blocks(map(self.locate, batches)):
             is_spare = self._is_spare(block)
             yield from pack(block.filter(~is_spare), "points")
             if spare_as_probes:
@@ -68,11 +74,11 @@ class Placement:
                 points.append(unpack(packs["points"]))
                 probes.append(unpack(packs["points"].filter(packs["asks"])))
             tile = self.tile(pa.Table.from_batches(points)) if points else None
-            asking = filter(len, chain(probes, (unpack(later["probes"]) for later in stretches)))
+            asking = in_slices(chain(probes, (unpack(later["probes"]) for later in stretches)), PROBES_PER_VISIT)
             yield Share(number, tile, asking, packs["leads"][0].as_py())
 
     def tile(self, points: pa.Table) -> Tile:
-        return Tile(points.filter(~self._is_spare(points)), self.axes)
+        return Tile(points.filter(~self._is_spare(points)) if self.copies else points, self.axes)
 
     def _is_spare(self, points: pa.Table) -> np.ndarray:
         is_spare = np.zeros(points.num_rows, bool)
@@ -123,7 +129,7 @@ class Search:
             work = self.question.report.effort(in_reach, np.zeros(len(rows), bool))
             return _extend(probes, rows, {"tile": tile, "work": work})
 
-        for block in in_blocks(map(address, batches)):
+        for block in self.placement.in_blocks(map(address, batches)):
             yield from pack(block, "probes")
 
     def send_everywhere(self, batches: Batches) -> Batches:
@@ -136,7 +142,7 @@ class Search:
             for probe, tile in chain([(rows[stays], home[stays])], self._tiling.reach(shape, rows[~stays])):
                 yield self._addressed(probes, shape, probe, tile)
 
-        for block in in_blocks(chain.from_iterable(map(address, batches))):
+        for block in self.placement.in_blocks(chain.from_iterable(map(address, batches))):
             yield from pack(block, "probes")
 
     def answer(self, batches: Batches) -> Batches:
