@@ -250,8 +250,10 @@ class PointIndex(PointSearch):
         """Every task of a tile gets its rim or, if it `is_whole`, all its points, and then a share of its probes."""
         work = work + WORK_PER_POINT * self._sizes * is_whole
         # Several tasks for each shuffle partition, so that none holds up the stage.
-        per_task = min(MIN_TASK_WORK + work.sum() / shuffle_partitions(packs.sparkSession) / 2, MAX_TASK_WORK)
-        n_tasks = self._parts or max(math.ceil(work.sum() / per_task), int(np.count_nonzero(self._sizes[is_whole])), 2)
+        enough = 2 * shuffle_partitions(packs.sparkSession)
+        per_task = min(MIN_TASK_WORK + work.sum() / enough, MAX_TASK_WORK)
+        one_per_tile = min(int(np.count_nonzero(self._sizes[is_whole])), enough)
+        n_tasks = self._parts or max(math.ceil(work.sum() / per_task), one_per_tile, 2)
         _log.info("work of %d lookups in %d tiles takes %d tasks", work.sum(), np.count_nonzero(work), n_tasks)
         first, count = (f"{array_sql(numbers)}[tile]" for numbers in share_out(work, n_tasks))
         return (

@@ -1,12 +1,17 @@
 """What a search task holds at once must not grow with the tables."""
 
 import tracemalloc
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
-from geocloak.spatial.tasks import Placement
+from geocloak.spatial.index import plan_tiles
+from geocloak.spatial.packs import pack
+from geocloak.spatial.reports import Nearest
+from geocloak.spatial.shapes import Balls, Discs
+from geocloak.spatial.tasks import Placement, Question, Search
 from geocloak.spatial.tiling import Tiling
 
 
@@ -33,3 +38,10 @@ def peak_bytes(function, kind: str, n_batches: int) -> int:
 def test_packing_ten_times_the_points_takes_no_more_memory():
     peak = partial(peak_bytes, placement().pack_points, "points")
     assert peak(10) * 1.5 > peak(100)
+
+
+def test_a_huge_batch_of_packs_is_answered_in_short_visits():
+    [packs] = pack(points(500_000).append_column("tile", pa.repeat(0, 500_000)), "probes")
+    packs = packs.append_column("points", pa.nulls(len(packs))).append_column("leads", pa.repeat(True, len(packs)))
+    visits = [len(probes) for share in placement().tiles([packs]) for probes in share.asking]
+    assert sum(visits) == 500_000 and max(visits) < 100_000
