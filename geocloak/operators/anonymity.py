@@ -180,7 +180,7 @@ def assign_surrogates(
     the seed, the user's id, k and the candidates alone. Keep the seed secret: whoever knows it can replay the draws.
     `sums` names further columns of the places to add up over the candidates.
     """
-    pois, ticket = Places.of(pois), random_long("surrogate", seed, "id", as_column(k))
+    pois, ticket = Places.of(pois).for_one_search(), random_long("surrogate", seed, "id", as_column(k))
     drawn = _cloak(users, pois.index, k, Sums(("weight", *sums), draws=True), colocated, boundary, ticket=ticket)
     return pois.pick(drawn).withColumnsRenamed({f"point_{c}": f"surrogate_{c}" for c in ("id", "x", "y")})
 

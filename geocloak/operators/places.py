@@ -48,6 +48,10 @@ class Places:
     def n_points(self) -> int:
         return self.index.weight
 
+    def for_one_search(self) -> Places:
+        """The same catalogue, but only for the ids of what its own index finds. A store then knows where to look."""
+        return self
+
     def expand(self, found: DataFrame, at_most: int | None = None) -> DataFrame:
         """Repeats each row for every point of the place `point_id`, which becomes that point's id.
 

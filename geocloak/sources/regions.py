@@ -142,10 +142,15 @@ class _StoredPlaces(Places):
         super().__init__(store.read(), index)
         self._store = store
 
+    def for_one_search(self) -> Places:
+        return _StoredPlaces(self._store, self.index.recording())
+
     def _shared_points(self, asking: DataFrame) -> tuple[DataFrame, DataFrame]:
         tiling = self.index.tiling
         is_wanted = np.ones(tiling.n_tiles, bool)
-        if tiling.region.any() and "point_x" in asking.columns:
+        if self.index.visited is not None:
+            is_wanted = self.index.visited
+        elif tiling.region.any() and "point_x" in asking.columns:
             asking = asking if is_stored(asking) else materialize(asking)
             places = asking.where("point_weight > 1").selectExpr("point_id AS id", "point_x AS x", "point_y AS y")
             tiles = _with_tile(places, tiling).select("tile").distinct().toArrow()

@@ -57,7 +57,8 @@ class Tile:
         return self._derived[summarize, name]
 
     def hits(self, shape: Shape) -> Iterator[Hits]:
-        return self.tree.search(shape, np.arange(len(shape.limit)))
+        # Probes that lie close together touch the same nodes and share their pools, so they are searched together.
+        return self.tree.search(shape, np.argsort(shape.centre[0], kind="stable"))
 
     def points(self, shape: Shape) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The probe, row and grade of every point found, for as many whole probes at a time as fit into memory."""

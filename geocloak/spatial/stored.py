@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable
 
 import numpy as np
@@ -19,6 +20,8 @@ class StoredIndex(PointIndex):
     heaviest place. A tile that a count covers whole is taken from the tiling, and is not read at all.
     """
 
+    visited: np.ndarray | None = None
+
     def __init__(
         self, read: Callable[[np.ndarray], DataFrame], tiling: Tiling, max_weight: int, parts: int | None = None
     ):
@@ -31,6 +34,12 @@ class StoredIndex(PointIndex):
         other._columns += (columns,) if columns else ()
         return other
 
+    def recording(self) -> StoredIndex:
+        """The same index, which marks as `visited` the tiles that its searches reach from now on."""
+        other = copy.copy(self)
+        other.visited = np.zeros(self.tiling.n_tiles, bool)
+        return other
+
     def _measure(self):
         return self.points, self._totals
 
@@ -38,6 +47,8 @@ class StoredIndex(PointIndex):
         return self.tiling
 
     def _points_for(self, is_visited, is_opened):
+        if self.visited is not None:
+            self.visited |= is_visited
         points = self._read(is_visited if self._columns else is_opened)
         for columns in self._columns:
             points = points.withColumns(columns)

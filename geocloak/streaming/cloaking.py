@@ -47,7 +47,7 @@ class CloakReports(StreamJob):
         return valid_points(stream, "report_id", "report_id", "user_id", "reported_at")
 
     def apply(self, batch: DataFrame, step: int) -> None:
-        fresh = unseen(batch, ["report_id"], step, self.cloaked).drop("report_id")
+        fresh = unseen(batch, ["report_id"], step, self.cloaked, is_cheap=True).drop("report_id")
         drawn = assign_surrogates(fresh, self._pois, self._k, self._seed)
         drawn = drawn.withColumnRenamed("id", "report_id")
         drawn = materialize(drawn.select(*self.cloaked.columns, "anchor_id", "n_candidates"))

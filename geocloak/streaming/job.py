@@ -55,9 +55,13 @@ class StreamJob(ABC):
         return StoredTable(self.spark, f"{self.output}/{name}", schema, key, order)
 
 
-def unseen(batch: DataFrame, key: Sequence[str], step: int, *tables: StoredTable) -> DataFrame:
-    """The distinct rows of a batch whose `key` none of the tables held before this step."""
-    fresh = batch = materialize(batch.distinct())
+def unseen(batch: DataFrame, key: Sequence[str], step: int, *tables: StoredTable, is_cheap: bool = False) -> DataFrame:
+    """The distinct rows of a batch whose `key` none of the tables held before this step.
+
+    The batch is read several times, so it is saved first unless it `is_cheap`.
+    """
+    batch = batch if is_cheap else materialize(batch.distinct())
+    fresh = batch.distinct() if is_cheap else batch
     for table in tables:
-        fresh = fresh.join(table.lookup(batch.select(*key), before=step), list(key), "left_anti")
+        fresh = fresh.join(table.around(batch.select(*key), before=step), list(key), "left_anti")
     return fresh
