@@ -20,7 +20,8 @@ class NeighborTable:
     """The `nn` nearest of each point, itself included. It always equals `knn_self_join` of the present positions.
 
     A step searches anew only for the points that moved and for those whose list reached one of their positions.
-    All rows are stored by map zone, so it reads only the surroundings of the moves.
+    All rows are stored by map zone, so it reads only the surroundings of the moves. When most points move, nearly
+    every list is affected, and one search of them all is much cheaper than finding out which.
     """
 
     def __init__(self, spark: SparkSession, path: str, nn: int):
@@ -33,16 +34,15 @@ class NeighborTable:
     def follow(self, moves: DataFrame, step: int) -> None:
         """Applies saved `moves`: an `id` with the structs `old` and `new` of `x` and `y`, null if it is absent."""
         left, taken = (moves.select("id", f"{side}.x", f"{side}.y").dropna() for side in ("old", "new"))
-        zones = F.explode(F.array(*map(zone, LEVELS)))
-        self._residents.replace(step, left.withColumn("zone", zones), taken.withColumn("zone", zones))
-        if not self._lists.began_before(step):
-            self._lists.commit(step, knn_self_join(_zoned(taken), self._nn))
-            self._watchers.commit(step, self._watching(taken, self.written_in(step)))
+        if not self._lists.began_before(step) or 2 * moves.count() > self._watchers.stored_rows(step):
+            stayed = self._watchers.read(step).join(moves, "id", "left_anti").select("id", "x", "y")
+            self._rebuild(materialize(stayed.union(taken)), step)
             return
 
+        self._residents.replace(step, _at_all_levels(left), _at_all_levels(taken))
         disturbed = materialize(self._disturbed(left.union(taken), step).join(moves, "id", "left_anti"))
-        before, after = _zoned(disturbed.union(left)), _zoned(disturbed.union(taken))
-        old_lists = self._lists.lookup(before.selectExpr("zone", "id AS user_id"), before=step)
+        before, after = materialize(_zoned(disturbed.union(left))), _zoned(disturbed.union(taken))
+        old_lists = materialize(self._lists.lookup(before.selectExpr("zone", "id AS user_id"), before=step))
         new_lists = self._search(after, LEVELS[-1:] if self._residents.is_small(step + 1) else LEVELS, step)
         self._lists.replace(step, old_lists, new_lists)
         self._watchers.replace(step, self._watching(before, old_lists), self._watching(after, new_lists))
@@ -55,6 +55,11 @@ class NeighborTable:
         """The rows that a step added or replaced."""
         return self._lists.written_in(step).drop("zone")
 
+    def _rebuild(self, points: DataFrame, step: int) -> None:
+        self._residents.rewrite(step, _at_all_levels(points))
+        self._lists.rewrite(step, knn_self_join(_zoned(points), self._nn))
+        self._watchers.rewrite(step, self._watching(points, self.read(before=step + 1)))
+
     def _disturbed(self, changed: DataFrame, step: int) -> DataFrame:
         """The points whose list was short, or reached as far as one of the `changed` positions."""
         near = materialize(self._watchers.lookup(zones_near(changed), before=step))
@@ -81,3 +86,7 @@ class NeighborTable:
 
 def _zoned(points: DataFrame) -> DataFrame:
     return points.withColumn("zone", zone(LEVELS[0]))
+
+
+def _at_all_levels(points: DataFrame) -> DataFrame:
+    return points.withColumn("zone", F.explode(F.array(*map(zone, LEVELS))))

@@ -35,11 +35,14 @@ DICTIONARY_BYTES = 1 << 13
 # Tables that are sorted by one of these map cells first are also cut into files by it.
 _MAP_CELLS = ("zone", "home")
 
+# Ends the name of a folder that holds the whole table, so that no earlier one is read with it.
+_WHOLE = "-whole"
+
 _log = logging.getLogger(__name__)
 
 
 class StoredTable:
-    """A table with one writer. Each step adds a folder with only the rows that changed.
+    """A table with one writer. Each step adds a folder with only the rows that changed, unless it is a `rewrite`.
 
     A step is either complete or invisible, and repeating a complete one does nothing. A job that
     derives step n from the tables `before` n can therefore stop anywhere and simply run it again.
@@ -77,10 +80,18 @@ class StoredTable:
         """Whether the table is read whole, whatever is looked up."""
         return sum(map(self._bytes, self._live_folders(before))) <= WHOLE_SCAN_BYTES
 
+    def stored_rows(self, before: int | None = None) -> int:
+        """At least the number of rows, from the files' footers alone. Outdated ones count too."""
+        return self._load(self._live_folders(before)).count()
+
     def commit(self, step: int, rows: DataFrame) -> None:
         """Adds or replaces `rows`, unless this step is already complete."""
         self._commit(step, rows.selectExpr(*self.columns, "false AS _deleted"))
 
+    def rewrite(self, step: int, rows: DataFrame) -> None:
+        """Like `commit`, but `rows` are the whole table. Where most of it changes, that spares all comparing."""
+        self._commit(step, rows.selectExpr(*self.columns, "false AS _deleted"), is_whole=True)
+
     def differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The keys whose rows differ, with the structs `old` and `new`; null for a missing row."""
         row = f"struct({', '.join(self.columns)})"
@@ -117,10 +128,13 @@ class StoredTable:
         """The rows that one step, or all from `first` to `last` together, added or replaced."""
         wanted = range(first, (first if last is None else last) + 1)
         folders = [self._folder("step", step) for step in wanted if self.has(step)]
-        return self._live_rows(self._newest(folders))
+        start = max((i for i, folder in enumerate(folders) if _is_whole(folder)), default=0)
+        return self._live_rows(self._newest(folders[start:]))
 
     def changed_in(self, step: int) -> DataFrame:
         """The `differences` that a complete step made, removed keys included."""
+        if _is_whole(self._folder("step", step)):
+            return self.differences(self.read(before=step), self.written_in(step))
         keys = self._load([self._folder("step", step)]).select(*self._key)
         return self.differences(self.lookup(keys, before=step), self.written_in(step))
 
@@ -128,15 +142,16 @@ class StoredTable:
         """The rows of step 0, which must be complete, as a stream that delivers them all at once."""
         return self._live_rows(self._spark.readStream.schema(self._stored_schema).parquet(self._folder("step", 0)))
 
-    def _commit(self, step: int, changes: DataFrame) -> None:
+    def _commit(self, step: int, changes: DataFrame, is_whole: bool = False) -> None:
         if not self.has(step):
-            self._write("step", step, changes)
-            if (span := _merged_steps(step)) > 1:
-                self._write("merged", step, self._newest(self._live_folders(step + 1, step - span)).drop("_step"))
+            self._write("step", step, changes, is_whole)
+            if (span := _merged_steps(step)) > 1 and not is_whole:
+                folders = self._live_folders(step + 1, step - span)
+                self._write("merged", step, self._newest(folders).drop("_step"), _is_whole(folders[0]))
 
-    def _write(self, kind: str, step: int, rows: DataFrame) -> None:
+    def _write(self, kind: str, step: int, rows: DataFrame, is_whole: bool) -> None:
         # Every attempt gets its own folder, so the remains of a stopped one are never in the way.
-        folder = f"{self._path}/{kind}-{step:010d}/{uuid.uuid4().hex}"
+        folder = f"{self._path}/{kind}-{step:010d}/{uuid.uuid4().hex}{_WHOLE * is_whole}"
         order = self._order or self.columns[:1]
         if order[0] in _MAP_CELLS:
             # Otherwise a region would cost a page of every file. The next columns split a crowded cell or key.
@@ -168,6 +183,8 @@ class StoredTable:
         while (step := self._last_step(before)) > after:
             merged = _merged_steps(step) > 1 and self._folder("merged", step)
             folders.insert(0, merged or self._folder("step", step))
+            if _is_whole(folders[0]):
+                break
             before = step + 1 - (_merged_steps(step) if merged else 1)
         return folders
 
@@ -193,6 +210,10 @@ class StoredTable:
         return stored.where("NOT _deleted").select(*self.columns)
 
 
+def _is_whole(folder: str) -> bool:
+    return folder.endswith(_WHOLE)
+
+
 def _merged_steps(step: int) -> int:
     """How many steps, up to this one, are merged after it. Step 0, the first load, is never rewritten."""
     span = 1
@@ -214,7 +235,20 @@ def _covering(keys: DataFrame, column: str) -> str:
         return "false"
     gaps = np.sort(np.argsort(-np.diff(blocks.astype(float)))[: MAX_KEY_RANGES - 1])
     firsts, lasts = blocks[np.append(0, gaps + 1)] << bits, blocks[np.append(gaps, -1)] << bits | (1 << bits) - 1
-    ranges = " OR ".join(f"{column} >= {literal(a)} AND {column} <= {literal(b)}" for a, b in zip(firsts, lasts))
+    ranges = _in_ranges(column, [(literal(first), literal(last)) for first, last in zip(firsts, lasts)])
     if bits or not MAX_KEY_RANGES < len(blocks) <= MAX_NAMED_KEYS:
         return f"({ranges})"
     return f"({ranges}) AND {column} IN ({', '.join(map(literal, blocks))})"
+
+
+def _in_ranges(column: str, ranges: Sequence[tuple[str, str]]) -> str:
+    """A condition for lying in one of some sorted ranges. It halves them, so a row is compared with only a few."""
+
+    def between_gaps(some: Sequence[tuple[str, str]]) -> str:
+        if len(some) == 1:
+            return "true"
+        lower, upper = some[: len(some) // 2], some[len(some) // 2 :]
+        below = f"{column} <= {lower[-1][1]} AND {between_gaps(lower)}"
+        return f"({below} OR {column} >= {upper[0][0]} AND {between_gaps(upper)})"
+
+    return f"{column} >= {ranges[0][0]} AND {column} <= {ranges[-1][1]} AND {between_gaps(ranges)}"
