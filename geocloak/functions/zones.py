@@ -33,11 +33,14 @@ def zone_for_reach(reach: Column, x: Column | str = "x", y: Column | str = "y")
 
 
 def zones_near(points: DataFrame, levels: Sequence[int] = LEVELS) -> DataFrame:
-    """The four nearest `zone`s of each level, for each position `x`, `y`."""
+    """The four nearest `zone`s of each level, for the positions `x`, `y`. A zone may come several times."""
+    # All positions in one quarter of a finest cell have the same zones, so its centre stands for them.
+    width = 2.0 ** min(levels) / 2
+    centres = (((F.floor(F.col(axis) / width) + 0.5) * width).alias(axis) for axis in "xy")
     zones = (
         zone(level, F.col("x") + dx * 2.0**level, F.col("y") + dy * 2.0**level)
         for level in levels
         for dx in (-0.5, 0.5)
         for dy in (-0.5, 0.5)
     )
-    return points.select(F.explode(F.array(*zones)).alias("zone"))
+    return points.select(*centres).distinct().select(F.explode(F.array(*zones)).alias("zone"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geocloak.session import shuffle_partitions
-from geocloak.sources.scratch import materialize
+from geocloak.sources.scratch import materialize_and_measure
 
 # A key is hot if it has more than this many rows, and more than this share of the rows of all such keys.
 # The share bounds the number of hot keys, so that their table can be broadcast.
@@ -35,9 +35,10 @@ class HotKeys:
         frequent = sample.groupBy("key_hash").count().where(f"count > {_SAMPLED_ROWS}")
 
         self._salts = None
-        if total := frequent.agg(F.sum("count")).first()[0]:
+        frequent, measures = materialize_and_measure(frequent, total="sum(count)")
+        if total := measures["total"]:
             hot = frequent.where(F.col("count") > MIN_HOT_SHARE * total)
-            self._salts = materialize(hot.selectExpr("key_hash", f"least(count, {8 * self._partitions}) AS salts"))
+            self._salts = hot.selectExpr("key_hash", f"least(count, {8 * self._partitions}) AS salts")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join that spreads the `rows` of each hot key and copies its `lookup` rows."""

@@ -20,6 +20,8 @@ MERGE_FAN_IN = 8
 
 # A lookup tells the Parquet reader this many ranges that hold its keys, leaving out the widest gaps between them.
 MAX_KEY_RANGES = 1 << 6
+# Every range slows the reader down, so gaps stay in while together they widen the ranges by at most this share.
+NEGLIGIBLE_GAPS = 0.05
 # Up to this many keys are also named one by one, and up to this many are collected to find those gaps.
 MAX_NAMED_KEYS = 1 << 13
 MAX_COLLECTED_KEYS = 1 << 20
@@ -233,14 +235,22 @@ def _covering(keys: DataFrame, column: str) -> str:
             break
     if not len(blocks := np.sort(blocks)):
         return "false"
-    gaps = np.sort(np.argsort(-np.diff(blocks.astype(float)))[: MAX_KEY_RANGES - 1])
+    gaps = _wide_gaps(blocks)
     firsts, lasts = blocks[np.append(0, gaps + 1)] << bits, blocks[np.append(gaps, -1)] << bits | (1 << bits) - 1
     ranges = _in_ranges(column, [(literal(first), literal(last)) for first, last in zip(firsts, lasts)])
-    if bits or not MAX_KEY_RANGES < len(blocks) <= MAX_NAMED_KEYS:
+    if bits or not len(firsts) < len(blocks) <= MAX_NAMED_KEYS:
         return f"({ranges})"
     return f"({ranges}) AND {column} IN ({', '.join(map(literal, blocks))})"
 
 
+def _wide_gaps(numbers: np.ndarray) -> np.ndarray:
+    """The positions among sorted numbers after which a range should end."""
+    widths = np.diff(numbers.astype(np.uint64)).astype(float) - 1
+    widest = np.argsort(widths)[1 - MAX_KEY_RANGES :]
+    covered = len(numbers) + np.delete(widths, widest).sum()
+    return np.sort(widest[np.cumsum(widths[widest]) > NEGLIGIBLE_GAPS * covered])
+
+
 def _in_ranges(column: str, ranges: Sequence[tuple[str, str]]) -> str:
     """A condition for lying in one of some sorted ranges. It halves them, so a row is compared with only a few."""
 

@@ -112,7 +112,7 @@ class SquareExits(StreamJob):
 
     def apply(self, batch: DataFrame, step: int) -> None:
         reports, homes = split_homes(self.spark, batch, "user_id")
-        fresh = materialize(unseen(reports, ["report_id"], step, self._seen))
+        fresh = materialize(unseen(reports, ["report_id"], step, self._seen, is_cheap=True))
         self._seen.commit(step, fresh)
         users = homes.join(self._squares.around(zones_near(fresh)), "user_id", "left")
         inside = F.coalesce(in_square("x", "y"), F.lit(False))
