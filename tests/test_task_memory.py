@@ -45,3 +45,12 @@ def test_a_huge_batch_of_packs_is_answered_in_short_visits():
     packs = packs.append_column("points", pa.nulls(len(packs))).append_column("leads", pa.repeat(True, len(packs)))
     visits = [len(probes) for share in placement().tiles([packs]) for probes in share.asking]
     assert sum(visits) == 500_000 and max(visits) < 100_000
+
+
+def test_sending_ten_times_the_probes_home_takes_no_more_memory():
+    search = Search(placement(), Question(Balls, ["id"], Nearest(1, ["id"])))
+
+    def send(batches):
+        return search.send_home(batch.rename_columns({"weight": "need"}) for batch in batches)
+
+    assert peak_bytes(send, "probes", 10) * 1.5 > peak_bytes(send, "probes", 100)
