@@ -54,3 +54,8 @@ def test_sending_ten_times_the_probes_home_takes_no_more_memory():
         return search.send_home(batch.rename_columns({"weight": "need"}) for batch in batches)
 
     assert peak_bytes(send, "probes", 10) * 1.5 > peak_bytes(send, "probes", 100)
+
+
+def test_thinning_ten_times_the_points_of_a_self_join_takes_no_more_memory():
+    peak = partial(peak_bytes, partial(replace(placement(), copies=5).pack_points, spare_as_probes=True), "points")
+    assert peak(10) * 1.5 > peak(100)
