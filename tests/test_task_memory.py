@@ -59,3 +59,12 @@ def test_sending_ten_times_the_probes_home_takes_no_more_memory():
 def test_thinning_ten_times_the_points_of_a_self_join_takes_no_more_memory():
     peak = partial(peak_bytes, partial(replace(placement(), copies=5).pack_points, spare_as_probes=True), "points")
     assert peak(10) * 1.5 > peak(100)
+
+
+def test_tiles_of_a_layered_search_stop_growing_with_the_table(spark):
+    def largest(n):
+        table = spark.range(n).selectExpr("id", "rand(1) AS x", "rand(2) AS y", "id % 3 * 1e30 AS layer")
+        tiling = plan_tiles(table, ("x", "y", "layer"), {"rows": n})
+        return tiling.size[tiling.boxes].max()
+
+    assert largest(30_000_000) < 1.5 * largest(3_000_000)
