@@ -68,3 +68,10 @@ def test_tiles_of_a_layered_search_stop_growing_with_the_table(spark):
         return tiling.size[tiling.boxes].max()
 
     assert largest(30_000_000) < 1.5 * largest(3_000_000)
+
+
+def test_tiles_of_a_catalogue_stop_growing_with_it(spark):
+    table = spark.range(30_000_000).selectExpr("id", "rand(1) AS x", "rand(2) AS y")
+    totals = {"rows": 30_000_000, "min_x": 0, "min_y": 0, "max_x": 1, "max_y": 1}
+    tiling = plan_tiles(table, ("x", "y"), totals, quadtree=True)
+    assert tiling.size[tiling.boxes].max() < 150_000
