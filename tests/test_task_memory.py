@@ -75,3 +75,9 @@ def test_tiles_of_a_catalogue_stop_growing_with_it(spark):
     totals = {"rows": 30_000_000, "min_x": 0, "min_y": 0, "max_x": 1, "max_y": 1}
     tiling = plan_tiles(table, ("x", "y"), totals, quadtree=True)
     assert tiling.size[tiling.boxes].max() < 150_000
+
+
+def test_sending_ten_times_the_probes_across_borders_takes_no_more_memory():
+    search = Search(placement(), Question(partial(Discs, radius2=0.0), ["id"], Nearest(1, ["id"])))
+    peak = partial(peak_bytes, search.send_everywhere, "probes")
+    assert peak(10) * 1.5 > peak(100)
