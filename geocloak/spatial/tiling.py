@@ -16,8 +16,8 @@ from geocloak.spatial.quadtree import first_cuts
 from geocloak.spatial.shapes import Columns, Shape, gather
 
 MIN_SAMPLE_PER_TILE = 16
-# Bounds the memory of routing even if every probe reaches every tile.
-VISITS_AT_ONCE = 1 << 23
+# Bounds the memory of routing, at some hundred bytes a visit, even if every probe reaches every tile.
+VISITS_AT_ONCE = 1 << 16
 # Stands in for an unbounded side. It is finite so that it can be squared and averaged.
 FAR_AWAY = 1e100
 # A box keeps this many quantiles of each axis, by which to guess how much of it a probe holds.
@@ -178,21 +178,14 @@ class Tiling:
 
         A box whose known rows meet a probe's need lowers that limit, however empty the probe's surroundings are.
         """
-        for probe in np.array_split(rows, len(rows) * self.n_tiles // VISITS_AT_ONCE + 1):
-            box = np.zeros_like(probe)
-            found = [(probe[:0], box[:0])]
-            while len(probe):
-                if shape.need is not None:
-                    near, far = shape.span(probe, gather(self.known_low, box), gather(self.known_high, box))
-                    enough = (self.known[box] >= shape.need[probe]) & (near > shape.free_grade)
-                    np.minimum.at(shape.limit, probe, np.where(enough, far, np.inf))
-                probe, box = self._reached(shape, probe, box)
-                is_final = self.n_dealt[box] > 0
-                found.append((probe[is_final], box[is_final]))
-                probe, lower = probe[~is_final], self.lower[box[~is_final]]
-                probe, box = np.tile(probe, 2), np.concatenate([lower, lower + 1])
-            probe, box = self._reached(shape, *map(np.concatenate, zip(*found)))
-            yield np.repeat(probe, self.n_dealt[box]), runs(self.first_tile[box], self.n_dealt[box]).astype(np.int32)
+        pending = [rows]
+        while pending:
+            rows = pending.pop()
+            visits = self._visits(shape, rows)
+            if visits is None:
+                pending += np.array_split(rows, min(len(rows), 4))
+            else:
+                yield visits
 
     def span(self, shape: Shape, probe: np.ndarray, box: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest grade that a point of each box can have."""
@@ -209,6 +202,26 @@ class Tiling:
         start, end = (self.quantiles[_QUANTILES * axis + step.astype(int) + later, box] for later in (0, 1))
         return self.size[box] * (shape.grade(probe, start + share * (end - start)) <= shape.limit[probe])
 
+    def _visits(self, shape: Shape, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
+        """Walks down the cuts with all probes level by level. Gives None if their visits are too many to hold."""
+        probe, box = rows, np.zeros_like(rows)
+        found, n_visits = [(probe[:0], box[:0])], 0
+        while len(probe):
+            if shape.need is not None:
+                near, far = shape.span(probe, gather(self.known_low, box), gather(self.known_high, box))
+                enough = (self.known[box] >= shape.need[probe]) & (near > shape.free_grade)
+                np.minimum.at(shape.limit, probe, np.where(enough, far, np.inf))
+            probe, box = self._reached(shape, probe, box)
+            is_final = self.n_dealt[box] > 0
+            found.append((probe[is_final], box[is_final]))
+            n_visits += self.n_dealt[box].sum()
+            probe, lower = probe[~is_final], self.lower[box[~is_final]]
+            probe, box = np.tile(probe, 2), np.concatenate([lower, lower + 1])
+            if n_visits + len(probe) > VISITS_AT_ONCE and len(rows) > 1:
+                return None
+        probe, box = self._reached(shape, *map(np.concatenate, zip(*found)))
+        return np.repeat(probe, self.n_dealt[box]), runs(self.first_tile[box], self.n_dealt[box]).astype(np.int32)
+
     def _reached(self, shape: Shape, probe: np.ndarray, box: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         live = np.flatnonzero(self.span(shape, probe, box)[0] <= shape.limit[probe])
         return probe[live], box[live]

@@ -9,8 +9,8 @@ import pyarrow as pa
 
 from geocloak.spatial.index import plan_tiles
 from geocloak.spatial.packs import pack
-from geocloak.spatial.reports import Nearest
-from geocloak.spatial.shapes import Balls, Discs
+from geocloak.spatial.reports import Nearest, Sums
+from geocloak.spatial.shapes import Balls, Discs, Squares
 from geocloak.spatial.tasks import Placement, Question, Search
 from geocloak.spatial.tiling import Tiling
 
@@ -81,3 +81,27 @@ def test_sending_ten_times_the_probes_across_borders_takes_no_more_memory():
     search = Search(placement(), Question(partial(Discs, radius2=0.0), ["id"], Nearest(1, ["id"])))
     peak = partial(peak_bytes, search.send_everywhere, "probes")
     assert peak(10) * 1.5 > peak(100)
+
+
+def traced(function):
+    """What a function returns, and the most bytes that numpy holds meanwhile."""
+    tracemalloc.start()
+    try:
+        return function(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_squares_that_cover_ten_times_the_tiles_take_no_more_memory_to_send():
+    n = 2000
+    squares = points(n).rename_columns({"x": "cx", "y": "cy", "weight": "rounds"})
+    squares = squares.append_column("d2", pa.repeat(100.0, n)).append_column("limit", pa.repeat(0.0, n))
+
+    def peak(n_tiles):
+        tiling = Tiling.balanced(np.random.default_rng(0).random((2, 50 * n_tiles)), 1.0, 50, np.inf)
+        sent = Search(Placement(tiling, ("x", "y")), Question(Squares, ["id"], Sums())).send_everywhere([squares])
+        n_visits, most = traced(lambda: sum(len(some["probes"].flatten()) for some in sent))
+        assert n_visits == n * tiling.n_tiles
+        return most
+
+    assert peak(100) * 2 > peak(1000)
