@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,9 @@ from geocloak.spatial.reports import to_columns
 
 DRAWN = ("point_id", "slot", "point_x", "point_y", "point_weight")
 
+# Spark counts a probe as one row, though it has a finalist from every tile that it reaches. A draw takes this many.
+FINALISTS_AT_ONCE = 1 << 15
+
 
 def with_empty_parts(parts: DataFrame, probes: DataFrame) -> DataFrame:
     """Adds a part of weight 0 for every probe, so that one that found nothing keeps its row."""
@@ -65,6 +69,13 @@ def _outline_winners(places: pa.Array, bounds: pa.Array) -> pa.Array:
 
 
 def _winners(finalists: pa.Array) -> pa.Array:
+    part = np.cumsum(finalists.value_lengths().to_numpy()) // FINALISTS_AT_ONCE
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    drawn = [_draw_among(finalists[start:stop]) for start, stop in pairwise(edges)]
+    return pa.chunked_array(drawn, pa.int32()).combine_chunks()
+
+
+def _draw_among(finalists: pa.Array) -> pa.Array:
     entries, counts = to_columns(unpack(finalists)), finalists.value_lengths().to_numpy()
     firsts = np.cumsum(counts) - counts
     tree = KdTree(np.stack([entries["point_x"], entries["point_y"]]), entries["point_id"], entries["pool"])

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from geocloak.spatial.index import plan_tiles
+from geocloak.spatial.merge import _winners
 from geocloak.spatial.packs import pack
 from geocloak.spatial.reports import Nearest, Sums
 from geocloak.spatial.shapes import Balls, Discs, Squares
@@ -105,3 +106,18 @@ def test_squares_that_cover_ten_times_the_tiles_take_no_more_memory_to_send():
         return most
 
     assert peak(100) * 2 > peak(1000)
+
+
+def test_drawing_among_the_finalists_of_ten_times_the_tiles_takes_no_more_memory():
+    n = 2000
+
+    def peak(n_tiles):
+        entries = points(n * n_tiles).rename_columns(["point_id", "point_x", "point_y", "pool"])
+        entries = entries.append_column("ticket", pa.array(np.repeat(np.arange(n), n_tiles)))
+        finalists = pa.ListArray.from_arrays(np.arange(n + 1) * n_tiles, entries.to_struct_array())
+        winners, most = traced(partial(_winners, finalists))
+        assert len(winners) == n
+        assert winners.to_pylist()[::97] == [_winners(finalists[i : i + 1])[0].as_py() for i in range(0, n, 97)]
+        return most
+
+    assert peak(30) * 1.5 > peak(300)
