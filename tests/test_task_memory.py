@@ -121,3 +121,21 @@ def test_drawing_among_the_finalists_of_ten_times_the_tiles_takes_no_more_memory
         return most
 
     assert peak(30) * 1.5 > peak(300)
+
+
+def test_probes_with_no_neighbor_at_home_take_no_more_memory_among_ten_times_the_tiles():
+    n = 2000
+    probes = points(n).rename_columns({"weight": "need"}).append_column("layer", pa.repeat(10.0, n))
+    [packs] = pack(probes.append_column("limit", pa.repeat(4.0, n)).append_column("tile", pa.repeat(0, n)), "probes")
+    packs = packs.append_column("points", pa.nulls(len(packs))).append_column("leads", pa.repeat(True, len(packs)))
+
+    def peak(n_tiles):
+        # The sample has missed the probes' layer, so any tile may hold their nearest point.
+        axes, sample = ("x", "y", "layer"), np.random.default_rng(0).random((3, 50 * n_tiles)) * [[1], [1], [0]]
+        tiling = Tiling.balanced(sample, 1.0, 50, np.inf)
+        search = Search(Placement(tiling, axes), Question(partial(Balls, centre=axes), ["id"], Nearest(1, ["id"])))
+        n_visits, most = traced(lambda: sum(len(some["probes"].flatten()) for some in search.answer_at_home([packs])))
+        assert n_visits == n * (tiling.n_tiles - 1)
+        return most
+
+    assert peak(100) * 2 > peak(1000)
