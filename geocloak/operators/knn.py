@@ -198,7 +198,7 @@ def _nearest_points(
     extras = {name: f"target_{name}" for name in _extras(targets) if name != within}
     index = PointIndex(targets.withColumns(axes).withColumnsRenamed(extras), list(axes), copies=need, parts=parts)
     probes, shape = queries.withColumns(axes | _wishes(need, within)), partial(_SHAPES[metric], centre=list(axes))
-    report = Nearest(k, ["id", "x", "y", *extras.values()], not include_self, metric == "euclidean" and not within)
+    report = Nearest(k, ["id", "x", "y", *extras.values()], not include_self, metric == "euclidean")
     if metric == "great_circle":
         km = great_circle_km("x", "y", "point_x", "point_y")
         found = index.search(probes, shape, [*key, "x", "y"], report).merged()
@@ -220,7 +220,7 @@ def _among_themselves(
     axes, need = _axes("euclidean", within), k + (not include_self)
     own = [F.col(name).alias(f"own_{name}") for name in _extras(points)]
     asking = points.select("id", *own, *(value.alias(name) for name, value in (axes | _wishes(need, within)).items()))
-    key, report = asking.columns[: 1 + len(own)], Nearest(k, ["id"], not include_self, has_rim=not within)
+    key, report = asking.columns[: 1 + len(own)], Nearest(k, ["id"], not include_self, has_rim=True)
     index = PointIndex(asking, list(axes), copies=need, parts=parts)
     found = index.search_from_points(partial(Balls, centre=list(axes)), key, report, exact)
     return found.merged(partial(_ranked, key=key, k=k)).selectExpr(

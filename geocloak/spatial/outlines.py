@@ -19,6 +19,8 @@ TOLERANCE = 1e-10
 # The margin of a list of neighbours against rounding, as a share of the largest coordinate or of a full circle.
 _SLACK = 1e-12
 _PIECES = 4
+# A layer with a smaller share of a tile's points is all rim, which bounds the number of trees built for one tile.
+_MIN_LAYER_SHARE = 1 / 32
 
 
 def sides(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -28,8 +30,20 @@ def sides(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rim(tree: KdTree, k: int) -> np.ndarray:
-    """The positions in the tree's order of all points that are among the `k` nearest of any place outside its box."""
-    return np.unique(near_segments(tree, *sides(tree.low[:, :1], tree.high[:, :1]), k, pieces=32)[1])
+    """The positions in the tree's order of all points that are among the `k` nearest of any place outside its box.
+
+    A third axis tells apart layers that do not see each other, such as days. Each has a box and a rim of its own.
+    """
+    if len(tree.coords) == 2:
+        return np.unique(near_segments(tree, *sides(tree.low[:, :1], tree.high[:, :1]), k, pieces=32)[1])
+    _, layer, sizes = np.unique(tree.coords[2], return_inverse=True, return_counts=True)
+    is_thin = sizes < _MIN_LAYER_SHARE * len(layer)
+    on_rim = is_thin[layer]
+    for number in np.flatnonzero(~is_thin):
+        rows = np.flatnonzero(layer == number)
+        flat = KdTree(gather(tree.coords[:2], rows), rows, np.ones_like(rows))
+        on_rim[rows[flat.order[rim(flat, k)]]] = True
+    return np.flatnonzero(on_rim)
 
 
 def near_segments(tree: KdTree, start: np.ndarray, end: np.ndarray, k: int, pieces: int = 1):

@@ -86,6 +86,27 @@ def test_only_the_borders_of_a_self_join_travel_twice(spark, home_visits):
     assert listed == [(i, rank, other) for i in crossing for rank, other in enumerate(expected[i], 1)]
 
 
+@pytest.mark.parametrize("is_self_join", [True, False])
+def test_only_the_borders_of_each_day_travel_twice(spark, monkeypatch, home_visits, is_self_join):
+    # Two full days, one of them on a grid with many ties, between a thin day and one that the sample misses.
+    day = "CASE WHEN id < 4 THEN 0 WHEN id < 60 THEN 3 ELSE 1 + id % 2 END AS day"
+    points = scattered(spark, N, 8).selectExpr("*", day)
+    points = points.withColumns({a: F.expr(f"if(day = 2, floor({a} * 32) / 32, {a})") for a in "xy"})
+
+    def search_days():
+        if is_self_join:
+            return knn.knn_self_join(points, 5, include_self=False, within="day")
+        return knn.knn_join(points.withColumn("x", F.col("x") * 1.01), points, 5, within="day")
+
+    found = search_days()
+    [visit] = home_visits
+    assert 0 < (packed(visit, "points") or 0) < 0.2 * N
+
+    monkeypatch.setattr(index, "MAX_BROADCAST_ROWS", N)
+    order = [(name, "ascending") for name in found.columns]
+    assert found.toArrow().sort_by(order).columns == search_days().toArrow().sort_by(order).columns
+
+
 def test_tiles_that_many_tasks_share_offer_their_rim_once(spark):
     points = scattered(spark, 20_000, 7)
     assert rows(knn.knn_self_join(points, 3, parts=12)) == rows(knn.knn_self_join(points, 3, parts=1))
