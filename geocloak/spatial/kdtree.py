@@ -15,6 +15,8 @@ WHOLE_NODE_POINTS = 32
 # These two bound the memory of a search.
 PROBES_AT_ONCE = 4096
 PAIRS_AT_ONCE = 1 << 20
+# Grading a point takes several times the memory of a hit, and most points of a leaf are no hits.
+LEAVES_AT_ONCE = 1 << 11
 
 
 def runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -175,12 +177,18 @@ class KdTree:
             if level < self.depth:
                 probe, node = np.tile(probe, 2), np.concatenate([2 * node + 1, 2 * node + 2])
 
-        sizes = self.size[node]
-        probe, node = np.repeat(probe, sizes), self.first_point + runs(self.start[node], sizes)
-        grade = shape.grade(probe, gather(self.low, node))
-        found.append(Hits(probe, node, grade).take(np.flatnonzero(grade <= shape.limit[probe])))
+        for first in range(0, max(len(node), 1), LEAVES_AT_ONCE):
+            some = slice(first, first + LEAVES_AT_ONCE)
+            found.append(self._open_leaves(shape, probe[some], node[some]))
         return Hits(*map(np.concatenate, zip(*found)))
 
+    def _open_leaves(self, shape: Shape, probe: np.ndarray, leaf: np.ndarray) -> Hits:
+        """The points of each leaf that lie within its probe's limit."""
+        sizes = self.size[leaf]
+        probe, node = np.repeat(probe, sizes), self.first_point + runs(self.start[leaf], sizes)
+        grade = shape.grade(probe, gather(self.low, node))
+        return Hits(probe, node, grade).take(np.flatnonzero(grade <= shape.limit[probe]))
+
     def _trim_to_need(self, shape: Shape, hits: Hits) -> Hits:
         """Drops the grades beyond the one at which each probe has gathered its need."""
         weight = self.weight[hits.node] * (hits.grade > shape.free_grade)

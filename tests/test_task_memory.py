@@ -10,7 +10,7 @@ import pyarrow as pa
 from geocloak.spatial.index import plan_tiles
 from geocloak.spatial.merge import _winners
 from geocloak.spatial.packs import pack
-from geocloak.spatial.reports import Nearest, Sums
+from geocloak.spatial.reports import Nearest, Sums, Tile
 from geocloak.spatial.shapes import Balls, Discs, Squares
 from geocloak.spatial.tasks import Placement, Question, Search
 from geocloak.spatial.tiling import Tiling
@@ -139,3 +139,16 @@ def test_probes_with_no_neighbor_at_home_take_no_more_memory_among_ten_times_the
         return most
 
     assert peak(100) * 2 > peak(1000)
+
+
+def test_grading_many_points_for_few_hits_takes_little_memory():
+    # Seen from the middle of a ring, all points are about equally far, so no leaf is ruled out unopened.
+    angle, n = np.linspace(0, 2 * np.pi, 256, endpoint=False), 4000
+    x, y = 1000 * np.cos(angle), 1000 * np.sin(angle)
+    tile = Tile(pa.table({"id": np.arange(256), "x": x, "y": y, "weight": np.ones(256, int)}), ("x", "y"))
+    probes = points(n).rename_columns({"weight": "need"})
+    answers, most = traced(lambda: list(Question(Balls, ["id"], Nearest(1, ["id"])).answer(tile, probes)))
+
+    d2 = (probes["x"].to_numpy()[:, None] - x) ** 2 + (probes["y"].to_numpy()[:, None] - y) ** 2
+    assert pa.Table.from_batches(answers).sort_by("id")["point_id"].to_pylist() == d2.argmin(axis=1).tolist()
+    assert most < 20e6
