@@ -41,6 +41,8 @@ MAX_BROADCAST_ROWS = 1 << 18
 MIN_TASK_WORK = 1 << 15
 MAX_TASK_WORK = 1 << 19
 WORK_PER_POINT = 0.25
+# A point is less work than a probe but takes as much room, so about this many fill a task as well.
+MAX_TASK_POINTS = 1 << 18
 # The work for each tile is estimated from a sample that has this many probes of the smallest task.
 SAMPLE_PER_TASK = 512
 
@@ -248,14 +250,16 @@ class PointIndex(PointSearch):
 
     def _to_tasks(self, packs: DataFrame, work: np.ndarray, is_whole: np.ndarray, asks: bool = False) -> DataFrame:
         """Every task of a tile gets its rim or, if it `is_whole`, all its points, and then a share of its probes."""
-        work = work + WORK_PER_POINT * self._sizes * is_whole
+        n_points = self._sizes * is_whole
+        work = work + WORK_PER_POINT * n_points
         # Several tasks for each shuffle partition, so that none holds up the stage.
         enough = 2 * shuffle_partitions(packs.sparkSession)
         per_task = min(MIN_TASK_WORK + work.sum() / enough, MAX_TASK_WORK)
+        load = work if self._parts else np.maximum(work, per_task * np.minimum(n_points / MAX_TASK_POINTS, 1))
         one_per_tile = min(int(np.count_nonzero(self._sizes[is_whole])), enough)
-        n_tasks = self._parts or max(math.ceil(work.sum() / per_task), one_per_tile, 2)
+        n_tasks = self._parts or max(math.ceil(load.sum() / per_task), one_per_tile, 2)
         _log.info("work of %d lookups in %d tiles takes %d tasks", work.sum(), np.count_nonzero(work), n_tasks)
-        first, count = (f"{array_sql(numbers)}[tile]" for numbers in share_out(work, n_tasks))
+        first, count = (f"{array_sql(numbers)}[tile]" for numbers in share_out(load, n_tasks))
         return (
             packs.selectExpr("*", f"{first} AS first", f"{count} AS count")
             .where("count > 0")

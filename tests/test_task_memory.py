@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 
-from geocloak.spatial.index import plan_tiles
+from geocloak.spatial.index import PointIndex, plan_tiles
 from geocloak.spatial.merge import _winners
 from geocloak.spatial.packs import pack
 from geocloak.spatial.reports import Nearest, Sums, Tile
@@ -152,3 +152,23 @@ def test_grading_many_points_for_few_hits_takes_little_memory():
     d2 = (probes["x"].to_numpy()[:, None] - x) ** 2 + (probes["y"].to_numpy()[:, None] - y) ** 2
     assert pa.Table.from_batches(answers).sort_by("id")["point_id"].to_pylist() == d2.argmin(axis=1).tolist()
     assert most < 20e6
+
+
+def test_a_task_gets_no_more_points_from_a_catalogue_three_times_the_size(spark, monkeypatch):
+    shared_out, to_tasks = [], PointIndex._to_tasks
+
+    def record(*arguments):
+        shared_out.append(to_tasks(*arguments))
+        return shared_out[-1]
+
+    monkeypatch.setattr(PointIndex, "_to_tasks", record)
+    monkeypatch.setattr("geocloak.spatial.index.shuffle_partitions", lambda _: 1)
+
+    def largest(n):
+        catalogue = PointIndex(spark.range(n).selectExpr("id", "rand(1) AS x", "rand(2) AS y"), distinct=True)
+        middle = spark.range(1).selectExpr("id", "0.5D AS x", "0.5D AS y")
+        assert catalogue.totals(middle, partial(Discs, radius2=1.0), ["id"]).groupBy().sum("weight").first()[0] == n
+        packs = shared_out.pop().selectExpr("task", "array_size(points) AS n")
+        return max(n_points for _, n_points in packs.groupBy("task").sum("n").collect())
+
+    assert largest(1_500_000) < 1.5 * largest(500_000)
